@@ -3,35 +3,21 @@
 Windows here run over accidents already summed per calendar unit, so the calendar bounds their size.
 """
 
-import calendar
-from collections.abc import Iterable
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.functions import dates
+from roadtoll.functions.dates import is_weekend, school_holiday_year
 from roadtoll.functions.risk import is_night
 from roadtoll.functions.values import flag, overall, percent, rate, significance, sums
-from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Silver
 from roadtoll.tables.casualties import IS_SEVERE, KILLED, VICTIMS, accident_totals, with_casualties
+from roadtoll.tables.dimensions import describe_days
 from roadtoll.tables.marts import week_of
 
-# French school holidays as they usually fall: from the first Saturday on or after (month, day), for so many
-# weeks. Winter and spring span the weeks in which at least one of the three school zones is off.
-USUAL_SCHOOL_HOLIDAYS = {
-    "Hiver": (2, 6, 4),
-    "Printemps": (4, 6, 4),
-    "Été": (7, 2, 8),
-    "Toussaint": (10, 17, 2),
-    "Noël": (12, 17, 2),
-}
-
 
 def victims_by_hour(silver: Silver) -> DataFrame:
     """Accidents and victims for each hour of weekdays and of weekends."""
-    by = ["heure", dates.is_weekend("date_accident").alias("est_weekend")]
+    by = ["heure", is_weekend("date_accident").alias("est_weekend")]
     hours = accident_totals(silver.accidents, silver.usagers, by, nb_victimes=VICTIMS)
     return hours.withColumn("victimes_par_accident", rate("nb_victimes", "nb_accidents"))
 
@@ -41,7 +27,7 @@ def severe_accidents_by_flags(silver: Silver) -> DataFrame:
     counted = with_casualties(silver.accidents, silver.usagers, is_severe=IS_SEVERE, nb_tues=KILLED)
     flags = (
         is_night(F.col("luminosite")).alias("est_nuit"),
-        dates.is_weekend("date_accident").alias("est_weekend"),
+        is_weekend("date_accident").alias("est_weekend"),
         (F.col("nb_tues") > 0).alias("est_accident_mortel"),
         flag("en_agglomeration").alias("en_agglomeration"),
     )
@@ -95,61 +81,46 @@ def department_monthly_trend(accidents: DataFrame) -> DataFrame:
     )
 
 
-def _every_day(silver: Silver) -> DataFrame:
-    """Accidents and deaths on each day from the first accident to the last, quiet days included."""
-    daily = accident_totals(silver.accidents, silver.usagers, ["date_accident"], nb_tues=KILLED)
-    span = silver.accidents.agg(F.sequence(F.min("date_accident"), F.max("date_accident")).alias("days"))
-    return span.select(F.explode("days").alias("date_accident")).join(daily, "date_accident", "left").fillna(0)
+def calendar_of(accidents: DataFrame) -> DataFrame:
+    """The date dimension from the day of the first accident to that of the last."""
+    span = accidents.agg(F.sequence(F.min("date_accident"), F.max("date_accident")).alias("days"))
+    return describe_days(span.select(F.explode("days").alias("date_complete")))
 
 
-def daily_rates_by_calendar(silver: Silver) -> DataFrame:
-    """Accidents and deaths per day, by season, weekday and public holiday."""
-    day = "date_accident"
-    kind_of_day = (
-        dates.season(day).alias("saison"),
-        dates.iso_weekday(day).alias("jour_semaine"),
-        F.isnotnull(dates.public_holiday(day)).alias("est_jour_ferie"),
-    )
+def _daily_totals(silver: Silver, calendar: DataFrame) -> DataFrame:
+    day = F.col("date_accident").alias("date_complete")
+    daily = accident_totals(silver.accidents, silver.usagers, [day], nb_tues=KILLED)
+    return calendar.join(daily, "date_complete", "left").fillna(0, ["nb_accidents", "nb_tues"])
+
+
+def daily_rates(silver: Silver, calendar: DataFrame) -> DataFrame:
+    """Accidents and deaths per day of `calendar`, quiet days included, by season, weekday and public holiday."""
     return (
-        _every_day(silver)
-        .groupBy(*kind_of_day)
+        _daily_totals(silver, calendar)
+        .groupBy("saison", "jour_semaine", "est_jour_ferie")
         .agg(F.count("*").alias("nb_jours"), *sums("nb_accidents", "nb_tues"))
         .withColumn("accidents_par_jour", rate("nb_accidents", "nb_jours"))
         .withColumn("tues_par_jour", rate("nb_tues", "nb_jours"))
     )
 
 
-def usual_school_holidays(spark: SparkSession, years: Iterable[int]) -> DataFrame:
-    """An approximate calendar of `periode_vacances, first_day, last_day`, for want of the official one."""
-    periods = []
-    for year in years:
-        for name, (month, day, weeks) in USUAL_SCHOOL_HOLIDAYS.items():
-            earliest = date(year, month, day)
-            saturday = earliest + timedelta((calendar.SATURDAY - earliest.weekday()) % 7)
-            periods.append((name, saturday, saturday + timedelta(weeks=weeks, days=1)))
-    return constant_table(spark, periods, "periode_vacances string, first_day date, last_day date")
-
-
-def school_holiday_effect(silver: Silver, holidays: DataFrame) -> DataFrame:
-    """Whether each school holiday had unusually many or few accidents.
+def school_holiday_effect(silver: Silver, calendar: DataFrame) -> DataFrame:
+    """Whether each school holiday of `calendar` had unusually many or few accidents.
 
     A day is expected to have as many accidents and deaths as the term-time days of its year and weekday.
     The z-score treats counts as Poisson, and allows for the expectation being an estimate too.
-
-    Args:
-        holidays: one row of `periode_vacances, first_day, last_day` per holiday.
     """
-    days = _every_day(silver).selectExpr("*", "year(date_accident) AS annee", "weekday(date_accident) AS weekday")
-    days_off = holidays.withColumn("date_accident", F.expr("explode(sequence(first_day, last_day))"))
-    in_term = "{}(IF(periode_vacances IS NULL, {}, NULL)) OVER (PARTITION BY annee, weekday)"
+    in_term = "{}(IF(periode_vacances IS NULL, {}, NULL)) OVER (PARTITION BY annee, jour_semaine)"
     return (
-        days.join(days_off, "date_accident", "left")
+        _daily_totals(silver, calendar)
         .withColumn("nb_accidents_expected", F.expr(in_term.format("avg", "nb_accidents")))
         .withColumn("nb_tues_expected", F.expr(in_term.format("avg", "nb_tues")))
         .withColumn("term_weeks", F.expr(in_term.format("count", "1")))
         .where("periode_vacances IS NOT NULL AND term_weeks > 0")
-        .groupBy("periode_vacances", "first_day", "last_day")
+        .groupBy(school_holiday_year("date_complete").alias("annee"), "periode_vacances")
         .agg(
+            F.min("date_complete").alias("first_day"),
+            F.max("date_complete").alias("last_day"),
             F.count("*").alias("nb_jours"),
             *sums("nb_accidents", "nb_accidents_expected", "nb_tues", "nb_tues_expected"),
             F.expr("sum(nb_accidents_expected) * (1 + count(*) / (7 * avg(term_weeks))) AS variance"),

@@ -9,5 +9,9 @@ class IntegrityError(RuntimeError):
     """Written rows failed a check, so they were not published."""
 
 
+class RefreshError(RuntimeError):
+    """A mart could not be refreshed and has kept its old content."""
+
+
 class ConcurrentUpdateError(RuntimeError):
     """Another job published to the same layer first."""

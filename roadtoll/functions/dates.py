@@ -27,6 +27,16 @@ FIXED_HOLIDAYS = {
 }
 EASTER_HOLIDAYS = {1: "Lundi de Pâques", 39: "Ascension", 50: "Lundi de Pentecôte"}
 
+# French school holidays as they usually fall: from the first Saturday after (month, day), for so many weeks.
+# Winter and spring span the weeks in which at least one of the three school zones is off.
+USUAL_SCHOOL_HOLIDAYS = {
+    "Hiver": (2, 5, 4),
+    "Printemps": (4, 5, 4),
+    "Été": (7, 1, 8),
+    "Toussaint": (10, 16, 2),
+    "Noël": (12, 16, 2),
+}
+
 
 def iso_day(text: Column | str) -> Column:
     """A real day of the years 1000-9999 written yyyy-mm-dd; else null."""
@@ -99,3 +109,17 @@ def public_holiday(day: Column | str) -> Column:
         lookup(F.month(day) * 100 + F.dayofmonth(day), fixed, "string"),
         lookup(F.datediff(day, easter_sunday(F.year(day))), EASTER_HOLIDAYS, "string"),
     )
+
+
+def school_holiday_year(day: Column | str) -> Column:
+    """The year in which a school holiday on that day began: January belongs to the Christmas before."""
+    return F.year(F.add_months(day, -1))
+
+
+def school_holiday(day: Column | str) -> Column:
+    """The name of the school holiday that usually covers that day, or null. The official dates may differ."""
+    year, periods = school_holiday_year(day), []
+    for name, (month, day_of_month, weeks) in USUAL_SCHOOL_HOLIDAYS.items():
+        first_day = F.next_day(F.make_date(year, F.lit(month), F.lit(day_of_month)), "Saturday")
+        periods.append(F.when(F.datediff(day, first_day).between(0, 7 * weeks + 1), name))
+    return F.coalesce(*periods)

@@ -9,9 +9,13 @@ PADDING = " \t\r\n\xa0"
 BLANKS = ("", "nan", "none")
 
 
+def unpadded(text: Column | str) -> Column:
+    return F.btrim(text, F.lit(PADDING))
+
+
 def clean(text: Column | str) -> Column:
     """The text without outer padding; null if it is then a blank."""
-    trimmed = F.btrim(text, F.lit(PADDING))
+    trimmed = unpadded(text)
     # The length test spares nearly every value the case conversion.
     is_longer_than_blanks = F.octet_length(trimmed) > max(map(len, BLANKS))
     return F.when(is_longer_than_blanks | ~F.lower(trimmed).isin(*BLANKS), trimmed)
@@ -34,13 +38,13 @@ def whole_number(text: Column | str) -> Column:
 
 
 def fold_case(text: Column | str) -> Column:
-    """Clean text in lower case, with no-break spaces read as spaces."""
-    return F.replace(F.lower(clean(text)), F.lit("\xa0"), F.lit(" "))
+    """The text without outer padding, in lower case, with no-break spaces read as spaces."""
+    return F.replace(F.lower(unpadded(text)), F.lit("\xa0"), F.lit(" "))
 
 
 def fold_wording(text: Column | str) -> Column:
     """As `fold_case`, also reading typographic apostrophes and dashes as plain ones."""
-    return F.translate(F.lower(clean(text)), "\xa0’–", " '-")
+    return F.translate(F.lower(unpadded(text)), "\xa0’–", " '-")
 
 
 def piece(text: Column | str, separator: str, position: int) -> Column:

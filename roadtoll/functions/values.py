@@ -1,7 +1,7 @@
 """Small general expressions: constant lookups, flags, rates and tiers."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ def lookup(key: Column | str, entries: Mapping, value_type: str) -> Column:
     return F.try_element_at(constant, as_column(key).cast("string"))
 
 
+def out_of_line(value: Column | str, expression: Callable[[Column], Column]) -> Column:
+    """`expression(value)`, interpreted instead of compiled. Meant for bulky branches that are rarely taken.
+
+    Spark generates one Java method for a whole stage, and the JVM never compiles a method above 8,000 bytes.
+    A projection that contains this wrapper gets small methods of its own instead.
+    """
+    return F.get(F.transform(F.array(value), expression), 0)
+
+
 def flag(condition: Column | str) -> Column:
     """A condition in which unknown counts as false."""
     return F.coalesce(condition, F.lit(False))

@@ -44,7 +44,8 @@ def learn_centres(profiles: DataFrame, segments: int = 5) -> DataFrame:
     if not profiles.isEmpty():
         laid_out = profiles.repartition(TRAINING_PARTITIONS, "com_code").sortWithinPartitions("com_code")
         points = laid_out.select(array_to_vector(F.array(*SHARES)).alias("features"))
-        centres = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS).fit(points).clusterCenters()
+        # Only the row solver copes with fewer distinct profiles than segments.
+        centres = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, solver="row").fit(points).clusterCenters()
     numbered = ((segment, *centre) for segment, centre in enumerate(sorted(c.tolist() for c in centres)))
     return constant_table(profiles.sparkSession, numbered, SEGMENT_CENTRES.ddl)
 

@@ -43,14 +43,16 @@ def train(persons: DataFrame) -> PipelineModel | None:
     """A logistic regression on the hashed predictors, or None if there is nobody to learn from.
 
     Hashing needs no vocabulary, so missing values and codes first seen when scoring simply add nothing.
+    Persons who are alike become one weighted row, so the iterations don't grow with the data.
     """
     if persons.isEmpty():
         return None
     hasher = FeatureHasher(
         inputCols=PREDICTORS, categoricalCols=PREDICTORS, outputCol="features", numFeatures=HASHED_FEATURES
     )
-    regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(persons.withColumn("label", F.col(LABEL).cast("double")))
+    regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
+    alike = persons.groupBy(*PREDICTORS, F.col(LABEL).cast("double").alias("label")).count()
+    return Pipeline(stages=[hasher, regression]).fit(alike)
 
 
 def score(persons: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from roadtoll.functions.text import fold_wording, whole_number
-from roadtoll.functions.values import lookup
+from roadtoll.functions.text import clean, fold_wording, whole_number
+from roadtoll.functions.values import lookup, out_of_line
 
 INLINE_LIMIT = 2_000
 
@@ -22,7 +22,7 @@ class Codebook:
     """
 
     def __init__(self, labels: DataFrame, inline_limit: int = INLINE_LIMIT):
-        self._labels = labels.withColumn("folded", fold_wording("libelle"))
+        self._labels = labels.withColumn("folded", fold_wording(clean("libelle")))
         head = self._labels.take(inline_limit + 1)
         self._inlined = sorted(head, key=lambda entry: entry.label_id) if len(head) <= inline_limit else None
 
@@ -73,10 +73,13 @@ class Codebook:
         entries = self._entries(field)
         worded = [entry for entry in entries if entry.folded is not None]
         by_folded = {entry.folded: entry.code for entry in reversed(worded)}
-        # Most values are spelled exactly as in the dictionary and never reach the costlier attempts.
         as_spelled = {entry.libelle: by_folded[entry.folded] for entry in worded}
-        return F.coalesce(
-            lookup(field, as_spelled, "int"),
-            lookup(fold_wording(field), by_folded, "int"),
-            lookup(whole_number(field), {entry.code: entry.code for entry in entries}, "int"),
-        )
+        by_numeral = {entry.code: entry.code for entry in entries}
+
+        def tolerant_code(text: Column) -> Column:
+            worded_code = lookup(fold_wording(text), by_folded, "int")
+            return F.coalesce(worded_code, lookup(whole_number(text), by_numeral, "int"))
+
+        # Nearly all values are a wording or a code spelled just as in the dictionary.
+        exact = as_spelled | {str(code): by_folded.get(str(code), code) for code in by_numeral}
+        return F.coalesce(lookup(field, exact, "int"), F.when(F.isnotnull(field), out_of_line(field, tolerant_code)))

@@ -11,13 +11,7 @@ BLOCKS_PER_PARTITION = 16
 
 
 def with_dense_id(
-    rows: DataFrame,
-    name: str,
-    key: Sequence[str],
-    *,
-    after: int = 0,
-    block: Column | None = None,
-    id_type: str = "bigint",
+    rows: DataFrame, name: str, key: Sequence[str], *, after: int = 0, block: Column | None = None
 ) -> DataFrame:
     """Number the rows `after + 1`, `after + 2` and so on, in a new first column.
 
@@ -42,11 +36,16 @@ def with_dense_id(
     return (
         dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("_block").orderBy(*key)))
         .join(offsets, "_block", "left")
-        .selectExpr(f"CAST({after} + _offset + _rank AS {id_type}) AS `{name}`", "*")
+        .selectExpr(f"{after} + _offset + _rank AS `{name}`", "*")
         .drop("_block", "_rank", "_offset")
     )
 
 
+def with_list_id(entries: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
+    """Number the entries of a code list from 1, in key order. They meet in one task: a lookup must bound them."""
+    return entries.select(F.row_number().over(Window.orderBy(*key)).alias(name), "*")
+
+
 def highest(rows: DataFrame, id_column: str) -> int:
     """The highest id in use, after which new ones start; 0 for an empty table."""
     return rows.agg(F.max(id_column)).first()[0] or 0

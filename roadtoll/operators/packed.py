@@ -23,6 +23,8 @@ def unpack(rows: DataFrame, lists: Sequence[str], keep: Sequence[str]) -> DataFr
     A shorter list gives null and the surplus of a longer one is lost. Every list is split once per input
     row, and nothing is shuffled.
     """
-    aligned = F.slice(F.arrays_zip(*(items(name).alias(name) for name in lists)), 1, item_count(lists[0]))
+    lead, *followers = lists
+    arrays = (F.expr(f"coalesce(split(`{name}`, ','), array()) AS `{name}`") for name in followers)
+    aligned = F.slice(F.arrays_zip(items(lead).alias(lead), *arrays), 1, item_count(lead))
     entries = rows.select(*keep, F.posexplode(aligned).alias("list_position", "_entry"))
     return entries.select(*keep, "list_position", "_entry.*")

@@ -13,11 +13,10 @@ from roadtoll.schemas import FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES, Table
 from roadtoll.session import concurrently
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Inputs, Silver
-from roadtoll.sources.layer import Layer, Snapshot
+from roadtoll.sources.layer import Layer
 from roadtoll.sources.scratch import materialize
 from roadtoll.tables import dimensions, facts
-
-ACCIDENT_DIMENSIONS = (schemas.DIM_GEOGRAPHIE, schemas.DIM_CONDITIONS, schemas.DIM_ROUTE)
+from roadtoll.tables.facts import AccidentDimensions
 
 
 def complete_dimensions(silver: Silver, lookups: Inputs) -> dict[Table, DataFrame]:
@@ -33,10 +32,6 @@ def complete_dimensions(silver: Silver, lookups: Inputs) -> dict[Table, DataFram
     }
 
 
-def _accident_fact(silver: Silver, gold: Snapshot) -> DataFrame:
-    return facts.fait_accidents(silver, *map(gold.read, ACCIDENT_DIMENSIONS))
-
-
 def build_gold(silver: Silver, lookups: Inputs, layer: Layer, **notes: Any) -> DataFrame:
     """Replace the dimensions, the facts and the rejected rows, and publish them together once verified.
 
@@ -55,9 +50,10 @@ def build_gold(silver: Silver, lookups: Inputs, layer: Layer, **notes: Any) -> D
             layer.spark,
             [lambda: update.replace_all(independent), lambda: materialize(facts.numbered_vehicles(silver))],
         )
+        keyed = AccidentDimensions.stored(update)
         counts |= update.replace_all(
             {
-                FAIT_ACCIDENTS: _accident_fact(silver, update),
+                FAIT_ACCIDENTS: facts.fait_accidents(facts.numbered_accidents(silver), silver, keyed),
                 FAIT_VEHICULES: facts.fait_vehicules(vehicles, silver.usagers, update.read(schemas.DIM_VEHICULE)),
                 FAIT_USAGERS: facts.fait_usagers(silver.usagers, vehicles),
             }
@@ -78,22 +74,21 @@ def build_gold(silver: Silver, lookups: Inputs, layer: Layer, **notes: Any) -> D
     return constant_table(layer.spark, report, "table_name string, nb_lignes bigint, nb_rejected bigint")
 
 
-def reload_year(fact: DataFrame, year: int, layer: Layer) -> int:
-    """Replace the partition of the stored accident fact that holds `year`, and no other file.
+def reload_year(silver: Silver, keyed: AccidentDimensions, year: int, layer: Layer) -> int:
+    """Rebuild the partition of the stored accident fact that holds `year`, and touch no other file.
 
-    An accident that is already stored keeps its id, since the other facts point to it. New ones get the
-    next ids. Returns the rows of the partition.
+    An accident that is already in it keeps its id, since the other facts point to it. New ones get the next
+    ids. Returns the rows of the partition.
     """
     partition = facts.partition_of(year)
+    accidents = silver.accidents.where(facts.partition_name("date_accident") == partition)
     with layer.update() as update:
         stored = update.read(FAIT_ACCIDENTS)
-        rows = fact.where(F.col("partition_name") == partition).drop("accident_id")
-        ids = stored.where(F.col("partition_name") == partition).select("num_acc", "accident_id")
-        matched = materialize(rows.join(ids, "num_acc", "left"))
-        added = matched.where("accident_id IS NULL").drop("accident_id")
-        numbered = with_dense_id(added, "accident_id", ["num_acc"], after=highest(stored, "accident_id"))
-        reloaded = matched.where("accident_id IS NOT NULL").unionByName(numbered)
-        return update.replace_partitions(FAIT_ACCIDENTS, reloaded, [partition])
+        old_ids = stored.where(F.col("partition_name") == partition).select("accident_id", "num_acc")
+        added = accidents.select("num_acc").join(old_ids, "num_acc", "left_anti")
+        new_ids = with_dense_id(added, "accident_id", ["num_acc"], after=highest(stored, "accident_id"))
+        fact = facts.fait_accidents(accidents.join(old_ids.union(new_ids), "num_acc"), silver, keyed)
+        return update.replace_partitions(FAIT_ACCIDENTS, fact, [partition])
 
 
 def partition_report(fact: DataFrame) -> DataFrame:

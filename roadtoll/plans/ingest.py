@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtoll.operators.keys import highest
 from roadtoll.plans.dimensions import reload_observed_dimensions
 from roadtoll.quality.integrity import key_report
-from roadtoll.schemas import BRONZE, DIMENSIONS, EXPORT, LANDED, UNREADABLE
+from roadtoll.schemas import DIMENSIONS, EXPORT, LANDED, UNREADABLE
 from roadtoll.sources.deliveries import Delivery, parquet_export
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.layer import Layer
@@ -19,12 +19,11 @@ LANDED_DELIVERIES = "landed_deliveries"
 
 
 def open_bronze(inputs: Inputs, path: str) -> Layer:
-    """The Bronze layer at `path`. A new one starts from the input Bronze table, which is not copied."""
+    """The Bronze layer at `path`. A new one starts from the Bronze rows of the inputs, which are not copied."""
     bronze = Layer(inputs.spark, path)
     if LANDED not in bronze.snapshot():
-        BRONZE.verify(inputs.as_written(BRONZE), allow_undeclared=True)
         with bronze.update() as update:
-            update.attach(LANDED, inputs.path(BRONZE))
+            update.attach(LANDED, inputs.bronze_locations())
     return bronze
 
 

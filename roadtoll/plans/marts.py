@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import schemas
+from roadtoll.errors import RefreshError
 from roadtoll.quality.integrity import verify_keys
 from roadtoll.schemas import CONDITION_MART, VEHICLE_MART, WEEKLY_MART, ZONE_MART, Table
 from roadtoll.sources.constants import constant_table
@@ -52,7 +53,7 @@ def from_silver(silver: Silver, lookups: Inputs) -> MartBuilders:
 
     @cache
     def accidents() -> DataFrame:
-        return materialize(facts.accident_measures(silver).drop("adresse", "latitude", "longitude"))
+        return materialize(facts.accident_measures(silver).select(*marts.ACCIDENT_COLUMNS))
 
     def vehicles() -> DataFrame:
         return facts.vehicle_measures(facts.linked_vehicles(silver.vehicules, silver.accidents), silver.usagers)
@@ -85,6 +86,12 @@ def refresh_marts(builders: MartBuilders, layer: Layer) -> list[RefreshStatus]:
     return statuses
 
 
+def raise_on_failure(statuses: list[RefreshStatus]) -> None:
+    for status in statuses:
+        if status.statut != OK:
+            raise RefreshError(f"{status.vue_name}: {status.statut}")
+
+
 def status_report(spark: SparkSession, statuses: list[RefreshStatus]) -> DataFrame:
     ddl = "vue_name string, refresh_order int, statut string, nb_rows bigint, duree_secondes double"
     return constant_table(spark, statuses, ddl)

@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from roadtoll.errors import IntegrityError
 from roadtoll.plans import marts
 from roadtoll.plans.gold import build_gold
+from roadtoll.plans.ingest import open_bronze
 from roadtoll.plans.silver import refresh_silver
 from roadtoll.quality.indicators import QUALITY_KPIS, accident_fact_kpis
 from roadtoll.schemas import BRONZE, CODE_LABELS, COMMUNES, FAIT_ACCIDENTS, VEHICLE_CATEGORIES
@@ -18,28 +18,32 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse(NamedTuple):
+    bronze: Layer
     silver: Layer
     gold: Layer
     marts: Layer
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str) -> "Warehouse":
-        return cls(*(Layer(spark, f"{path}/{name}") for name in cls._fields))
+    def open(cls, inputs: Inputs, path: str) -> "Warehouse":
+        """The layers under `path`. Bronze starts from the inputs and has whatever has landed in it since."""
+        derived = (Layer(inputs.spark, f"{path}/{name}") for name in ("silver", "gold", "marts"))
+        return cls(open_bronze(inputs, f"{path}/bronze"), *derived)
 
 
 def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
     """Build Silver, Gold, the marts and the quality indicators under `target`, each from the layer before.
 
     A finished layer notes what it was built from, in the same step that publishes it with its row counts.
-    A later run skips the layers whose note still holds: after a stop it resumes, and after the input files
-    have changed it starts over.
+    A later run skips the layers whose note still holds: after a stop it resumes, and after a delivery or
+    a change to a lookup it rebuilds the layers concerned.
     """
     inputs = Inputs(spark, source, verify=True)
-    warehouse = Warehouse.at(spark, target)
+    warehouse = Warehouse.open(inputs, target)
 
-    origin = inputs.fingerprint(BRONZE, CODE_LABELS)
+    bronze = warehouse.bronze.snapshot()
+    origin = f"bronze {bronze.version}, {inputs.fingerprint(BRONZE, CODE_LABELS)}"
     if _is_due(warehouse.silver, origin):
-        refresh_silver(inputs.bronze, inputs.codebook, warehouse.silver, built_from=origin)
+        refresh_silver(bronze.read(BRONZE), inputs.codebook, warehouse.silver, built_from=origin)
 
     silver = warehouse.silver.snapshot()
     origin = f"silver {silver.version}, {inputs.fingerprint(COMMUNES, VEHICLE_CATEGORIES)}"
@@ -50,8 +54,7 @@ def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
     origin = f"gold {gold.version}"
     if _is_due(warehouse.marts, origin):
         statuses = marts.refresh_marts(marts.from_gold(gold), warehouse.marts)
-        if statuses[-1].statut != marts.OK:
-            raise IntegrityError(f"{statuses[-1].vue_name}: {statuses[-1].statut}")
+        marts.raise_on_failure(statuses)
         with warehouse.marts.update() as update:
             update.replace(QUALITY_KPIS, accident_fact_kpis(gold.read(FAIT_ACCIDENTS)))
             update.notes.update(built_from=origin, nb_rows={status.vue_name: status.nb_rows for status in statuses})

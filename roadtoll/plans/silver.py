@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roadtoll.errors import IntegrityError
 from roadtoll.functions.text import clean
 from roadtoll.operators.codebook import Codebook
-from roadtoll.operators.keys import highest, with_dense_id
+from roadtoll.operators.keys import highest
 from roadtoll.operators.packed import item_count, items
 from roadtoll.quality.integrity import SILVER_LINKS, row_counts, verify_keys
 from roadtoll.schemas import ACCIDENTS, LIEUX, QUARANTINE, SILVER_TABLES, STORED_TABLES, USAGERS, VEHICULES
@@ -24,7 +24,7 @@ from roadtoll.sources.layer import Layer, Update
 from roadtoll.sources.scratch import materialize
 from roadtoll.tables import triage
 from roadtoll.tables.facts import VEHICLE_KEY, accident_measures
-from roadtoll.tables.silver import normalise, with_derived_columns
+from roadtoll.tables.silver import SOURCE_COLUMNS, normalise, with_derived_columns
 
 # Notes saved with the layer: the latest Bronze load time read, and the highest person id ever given.
 MARK = "mark"
@@ -118,27 +118,25 @@ def load_increment(bronze: DataFrame, codebook: Codebook, layer: Layer) -> int:
     if new_mark is None:
         return 0
     with layer.update() as update:
-        absent = triage.accepted_rows(new_rows).join(update.read(ACCIDENTS), "num_acc", "left_anti")
+        accepted = triage.accepted_rows(new_rows).select(*SOURCE_COLUMNS)
+        absent = materialize(accepted.join(update.read(ACCIDENTS), "num_acc", "left_anti"))
         update.notes[MARK] = new_mark
-        return insert_accidents(absent, codebook, update)
+        return _insert_accidents(absent, codebook, update)
 
 
-def insert_accidents(accepted: DataFrame, codebook: Codebook, update: Update) -> int:
-    """Append accidents that Silver lacks, with their road, vehicles and persons, in place of any orphans."""
-    new = normalise(accepted, codebook)
-    numbers = materialize(accepted.select("num_acc"))
+def _insert_accidents(absent: DataFrame, codebook: Codebook, update: Update) -> int:
+    """Append accepted rows that Silver lacks, with road, vehicles and persons, in place of any orphans."""
     children = update.read_all((LIEUX, VEHICULES, USAGERS))
-    orphans = row_counts({table: rows.join(numbers, "num_acc", "left_semi") for table, rows in children.items()})
-    last_person_id = _note_last_person_id(update, children[USAGERS])
-    persons = with_dense_id(
-        new.usagers.drop("id_usager"), "id_usager", ["num_acc", "list_position"], after=last_person_id
-    )
+    first_person_id = note_last_person_id(update, children[USAGERS]) + 1
+    new = normalise(absent, codebook, first_person_id)
+
     # Orphans are rare, and only a table that has some in the way is rewritten.
-    update.replace_all({t: rows.join(numbers, "num_acc", "left_anti") for t, rows in children.items() if orphans[t]})
-    return update.append_all(dict(zip(SILVER_TABLES, new._replace(usagers=persons))))[ACCIDENTS]
+    in_the_way = row_counts({table: rows.join(absent, "num_acc", "left_semi") for table, rows in children.items()})
+    update.replace_all({t: rows.join(absent, "num_acc", "left_anti") for t, rows in children.items() if in_the_way[t]})
+    return update.append_all(dict(zip(SILVER_TABLES, new)))[ACCIDENTS]
 
 
-def _note_last_person_id(update: Update, usagers: DataFrame) -> int:
+def note_last_person_id(update: Update, usagers: DataFrame) -> int:
     """Remember the highest id before any person is removed, so that it is never given again."""
     update.notes[LAST_PERSON_ID] = max(highest(usagers, "id_usager"), update.notes.get(LAST_PERSON_ID, 0))
     return update.notes[LAST_PERSON_ID]
@@ -175,7 +173,7 @@ def delete_accidents(numbers: DataFrame, silver: Silver, layer: Layer) -> DataFr
 
     before = row_counts(dict(zip(SILVER_TABLES, silver)))
     with layer.update() as update:
-        _note_last_person_id(update, silver.usagers)
+        note_last_person_id(update, silver.usagers)
         after = update.replace_all(dict(zip(SILVER_TABLES, remaining)))
         verify_keys(update.read_all(SILVER_TABLES), SILVER_LINKS)
     return constant_table(

@@ -47,26 +47,26 @@ def row_counts(tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
     return {table: counts.get(table.name, 0) for table in tables}
 
 
-def key_report(tables: Mapping[Table, DataFrame], links: Sequence[Link] = ()) -> DataFrame:
-    """Per table: `nb_rows`, `nb_distinct_ids`, and `nb_dangling`, the links to it that find no row.
+def _key_counts(tables: Mapping[Table, DataFrame], links: Sequence[Link]) -> DataFrame:
+    """Every key, held or pointed to, goes into one aggregation.
 
-    Every key, held or pointed to, goes into one aggregation. So each table is read once and there is one
-    large shuffle, however many links there are, and a key that many rows point to is summed before it.
+    So each table is read once and there is one large shuffle, however many links there are, and a key that
+    many rows point to is summed before it.
     """
     key_types = {table.types[column] for table in tables for column in table.key}
     key_type = "bigint" if key_types <= {"int", "bigint"} else "string"
 
     def mention(of: Table, columns: Sequence[str], is_held: bool) -> str:
-        key = f"CAST(array({', '.join(columns)}) AS array<{key_type}>)"
-        return f"struct('{of.name}' AS table_name, {key} AS key, {is_held} AS is_held)"
-
-    mentions = []
-    for table, rows in tables.items():
-        pointed_to = (mention(link.parent, link.columns, False) for link in links if link.child == table)
-        mentions.append(rows.selectExpr(f"inline(array({', '.join((mention(table, table.key, True), *pointed_to))}))"))
-    counts = (
-        reduce(DataFrame.union, mentions)
-        .where("is_held OR array_compact(key) = key")
+        key = ", ".join(f"CAST({column} AS {key_type})" for column in columns)
+        return f"struct('{of.name}' AS table_name, array({key}) AS key, {is_held} AS is_held)"
+
+    def mentions_in(table: Table) -> DataFrame:
+        pointed_to = [mention(link.parent, link.columns, False) for link in links if link.child == table]
+        return tables[table].selectExpr(f"inline(array({', '.join([mention(table, table.key, True), *pointed_to])}))")
+
+    return (
+        reduce(DataFrame.union, map(mentions_in, tables))
+        .where("is_held OR get(sort_array(key), 0) IS NOT NULL")
         .groupBy("table_name", "key")
         .agg(F.count_if("is_held").alias("holders"), F.count("*").alias("mentions"))
         .groupBy("table_name")
@@ -76,20 +76,24 @@ def key_report(tables: Mapping[Table, DataFrame], links: Sequence[Link] = ()) ->
             F.expr("sum(IF(holders = 0, mentions, 0)) AS nb_dangling"),
         )
     )
+
+
+def key_report(tables: Mapping[Table, DataFrame], links: Sequence[Link] = ()) -> DataFrame:
+    """Per table: `nb_rows`, `nb_distinct_ids`, and `nb_dangling`, the links to it that find no row."""
+    counts = _key_counts(tables, links)
     names = constant_table(counts.sparkSession, ((table.name,) for table in tables), "table_name string")
     return names.join(counts, "table_name", "left").fillna(0)
 
 
 def verify_keys(tables: Mapping[Table, DataFrame], links: Sequence[Link] = ()) -> None:
     """Raise IntegrityError if a key repeats or a link finds no row."""
-    faults = key_report(tables, links).where("nb_rows > nb_distinct_ids OR nb_dangling > 0").collect()
+    faults = [
+        f"{name}: {rows - distinct} repeated keys, {dangling} links to missing rows"
+        for name, rows, distinct, dangling in _key_counts(tables, links).collect()
+        if rows > distinct or dangling
+    ]
     if faults:
-        raise IntegrityError(
-            "; ".join(
-                f"{name}: {rows - distinct} repeated keys, {dangling} links to missing rows"
-                for name, rows, distinct, dangling in faults
-            )
-        )
+        raise IntegrityError("; ".join(sorted(faults)))
 
 
 def orphan_rows(silver: Silver) -> DataFrame:

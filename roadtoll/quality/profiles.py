@@ -129,26 +129,19 @@ def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     compared = sorted(set(BRONZE_TEXT_COLUMNS) - {"num_acc"})
     repeated = materialize(repeated_accidents(bronze).selectExpr("clean_num_acc AS num_acc"))
     versions = (
-        bronze.select("row_id", clean("num_acc").alias("num_acc"), F.array(*compared).alias("version"))
+        bronze.withColumn("num_acc", clean("num_acc"))
         .join(repeated, "num_acc", "left_semi")
-        .groupBy("num_acc", "version")
+        .groupBy("num_acc", *compared)
         .agg(F.count("*").alias("nb_rows"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
     )
-    # Wrapped in an array, a null is a value like any other to min and max.
-    by_column = (
-        versions.select("*", F.posexplode("version").alias("position", "value"))
-        .groupBy("num_acc", "position")
-        .agg(
-            F.expr("min(array(value)) != max(array(value)) AS differs"),
-            F.expr("count(*) AS nb_versions"),
-            F.expr("sum(nb_rows) AS nb_rows"),
-            F.expr("min(first) AS first_row_id"),
-            F.expr("max(last) AS last_row_id"),
-        )
+    differs = "IF(min(`{0}`) != max(`{0}`) OR count(`{0}`) NOT IN (0, count(*)), '{0}', NULL)"
+    return versions.groupBy("num_acc").agg(
+        *sums("nb_rows"),
+        F.min("first").alias("first_row_id"),
+        F.max("last").alias("last_row_id"),
+        F.count("*").alias("nb_versions"),
+        F.expr(f"concat_ws(',', {', '.join(map(differs.format, compared))}) AS changed_columns"),
     )
-    changed = F.when(F.col("differs"), lookup("position", dict(enumerate(compared)), "string"))
-    by_accident = by_column.groupBy("num_acc", "nb_rows", "first_row_id", "last_row_id", "nb_versions")
-    return by_accident.agg(F.array_join(F.sort_array(F.collect_list(changed)), ",").alias("changed_columns"))
 
 
 def list_alignment(bronze: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.analyses import conditions, geography, hotspots, road_users, timing, vehicles
 from roadtoll.sources.inputs import Inputs
-from roadtoll.tables.triage import FIRST_YEAR, LAST_YEAR
 
 
 def _persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +122,14 @@ def department_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and deaths per day, by season, weekday and public holiday."""
-    return timing.daily_rates_by_calendar(Inputs(spark, data_dir).silver)
+    silver = Inputs(spark, data_dir).silver
+    return timing.daily_rates(silver, timing.calendar_of(silver.accidents))
 
 
 def school_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each school holiday, on its usual dates, had more or fewer accidents than term time."""
-    holidays = timing.usual_school_holidays(spark, range(FIRST_YEAR - 1, LAST_YEAR + 1))
-    return timing.school_holiday_effect(Inputs(spark, data_dir).silver, holidays)
+    silver = Inputs(spark, data_dir).silver
+    return timing.school_holiday_effect(silver, timing.calendar_of(silver.accidents))
 
 
 def user_category_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:

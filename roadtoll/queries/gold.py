@@ -26,15 +26,9 @@ def _set_aside(rejected: DataFrame, table: Table) -> None:
         update.replace(table, rejected)
 
 
-def _accident_fact(inputs: Inputs) -> DataFrame:
-    roads = materialize(dimensions.silver_roads(inputs.silver.lieux))
-    geography = dimensions.registered_geography(inputs.communes)
-    return facts.fait_accidents(inputs.silver, geography, dimensions.standard_conditions(inputs.spark), roads)
-
-
 def dim_date_observed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the date dimension of the days found in Bronze, with French names, holidays and seasons."""
-    return _reloaded(spark, data_dir, schemas.DIM_DATE)
+    return _reloaded(spark, data_dir, schemas.DIM_DATE).drop("periode_vacances")
 
 
 def dim_date_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +37,7 @@ def dim_date_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension_jobs.load_calendar(layer)
     days = dimensions.observed_days(inputs.bronze).union(dimensions.accident_days(inputs.silver.accidents))
     dimension_jobs.insert_days(days, "observed", layer)
-    return layer.read(dimension_jobs.GROWING_DIM_DATE)
+    return layer.read(dimension_jobs.GROWING_DIM_DATE).drop("periode_vacances")
 
 
 def dim_geographie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +86,9 @@ def dim_vehicule_observed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fait_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accident fact: dimension keys, context flags, casualty counts and severity score."""
-    return _accident_fact(Inputs(spark, data_dir)).drop("partition_name")
+    inputs = Inputs(spark, data_dir)
+    keyed = facts.AccidentDimensions.derived(inputs.silver, inputs.communes)
+    return facts.fait_accidents(facts.numbered_accidents(inputs.silver), inputs.silver, keyed).drop("partition_name")
 
 
 def fait_vehicules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +108,11 @@ def fait_usagers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fait_accidents_year_partitions(spark: SparkSession, data_dir: str, reloaded_year: int = 2016) -> DataFrame:
     """Store the accident fact by year, load one year again on its own, and summarise each partition."""
-    fact, layer = _accident_fact(Inputs(spark, data_dir)), new_layer(spark, "gold")
+    inputs, layer = Inputs(spark, data_dir), new_layer(spark, "gold")
+    silver, keyed = inputs.silver, facts.AccidentDimensions.derived(inputs.silver, inputs.communes)
     with layer.update() as update:
-        update.replace(schemas.FAIT_ACCIDENTS, fact)
-    jobs.reload_year(fact, reloaded_year, layer)
+        update.replace(schemas.FAIT_ACCIDENTS, facts.fait_accidents(facts.numbered_accidents(silver), silver, keyed))
+    jobs.reload_year(silver, keyed, reloaded_year, layer)
     return jobs.partition_report(layer.read(schemas.FAIT_ACCIDENTS))
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtoll import schemas
 from roadtoll.plans.gold import build_gold
 from roadtoll.quality import indicators, integrity, profiles, rules, sketches
+from roadtoll.queries import gold
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.scratch import new_layer
-from roadtoll.tables import dimensions, facts
+from roadtoll.tables import facts
 from roadtoll.tables.triage import accepted_rows
 
 
@@ -90,17 +91,14 @@ def rejected_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold, and count the values of its eight tables that break a range or presence rule."""
-    inputs, gold = Inputs(spark, data_dir, verify=True), new_layer(spark, "gold")
-    build_gold(inputs.silver, inputs, gold)
-    return rules.rule_violations(gold.snapshot().read_all(rules.GOLD_RULES), rules.GOLD_RULES)
+    inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "gold")
+    build_gold(inputs.silver, inputs, layer)
+    return rules.rule_violations(layer.snapshot().read_all(rules.GOLD_RULES), rules.GOLD_RULES)
 
 
 def quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four quality indicators of the accident fact, with their alerts."""
-    inputs = Inputs(spark, data_dir)
-    geography, roads = dimensions.registered_geography(inputs.communes), dimensions.silver_roads(inputs.silver.lieux)
-    fact = facts.fait_accidents(inputs.silver, geography, dimensions.standard_conditions(spark), roads)
-    return indicators.accident_fact_kpis(fact)
+    return indicators.accident_fact_kpis(gold.fait_accidents(spark, data_dir))
 
 
 def department_victims_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:

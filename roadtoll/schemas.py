@@ -164,7 +164,7 @@ DIM_DATE = Table(
     "dim_date",
     """date_id int, date_complete date, annee int, mois int, jour int, trimestre int, semestre int,
     jour_semaine int, nom_jour string, nom_mois string, semaine_annee int, jour_annee int,
-    est_weekend boolean, est_jour_ferie boolean, nom_jour_ferie string, saison string""",
+    est_weekend boolean, est_jour_ferie boolean, nom_jour_ferie string, saison string, periode_vacances string""",
     key=("date_id",),
 )
 DIM_GEOGRAPHIE = Table(

@@ -20,7 +20,10 @@ PAGE_SCHEMA = f"""
         geometry struct<type string, coordinates array<double>>
     >>,
     _corrupt_record string"""
-_CORRUPT_RECORD = {"columnNameOfCorruptRecord": "_corrupt_record"}
+
+# Spark's CSV parser guesses its way past a stray quote, which would land a changed value.
+_CSV_FIELD = f'(?:"(?:[^"]++|"")*+"|(?!")[^{CSV_SEPARATOR}]*+)'
+_WELL_FORMED_LINE = rf"^{_CSV_FIELD}(?:{CSV_SEPARATOR}{_CSV_FIELD}){{{len(EXPORT.columns) - 1}}}\z"
 
 
 class Delivery(NamedTuple):
@@ -71,7 +74,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def csv_lines(lines: DataFrame) -> Delivery:
     """Lines of semicolon-separated files that start with a header.
 
-    Empty lines, and lines that were cut off, have extra fields or an open quote, are set aside. So is
+    Empty lines, and lines that were cut off, have extra fields or a stray quote, are set aside. So is
     every line of a file whose header names other columns, since its values would land in the wrong ones.
     """
     text, is_header = F.col("line_text"), F.col("line_no") == 1
@@ -81,22 +84,20 @@ def csv_lines(lines: DataFrame) -> Delivery:
         .selectExpr("source_file", "true AS is_foreign")
         .distinct()
     )
-    options = {"sep": CSV_SEPARATOR, "escape": '"', **_CORRUPT_RECORD}
     reason = (
         F.when(F.col("is_foreign"), "unexpected_header")
         .when(F.coalesce(F.trim(text), F.lit("")) == "", "empty_line")
-        .when(F.isnotnull("record._corrupt_record"), "malformed_line")
+        .when(~text.rlike(_WELL_FORMED_LINE), "malformed_line")
     )
     judged = (
         lines.join(foreign_files, "source_file", "left")
         .where(~is_header | F.col("is_foreign"))
-        .withColumn("record", F.from_csv(text, f"{EXPORT.ddl}, _corrupt_record string", options))
         .withColumn("reason", reason)
         .withColumnsRenamed({"line_no": "position", "line_text": "content"})
     )
-    records = judged.where("reason IS NULL").select("source_file", "position", "record.*")
-    unreadable = UNREADABLE.conform(judged.where("reason IS NOT NULL"))
-    return _in_file_order(records.drop("_corrupt_record"), unreadable)
+    record = F.from_csv("content", EXPORT.ddl, {"sep": CSV_SEPARATOR, "escape": '"'})
+    records = judged.where("reason IS NULL").withColumn("record", record).select("source_file", "position", "record.*")
+    return _in_file_order(records, UNREADABLE.conform(judged.where("reason IS NOT NULL")))
 
 
 def api_pages(pages: DataFrame) -> Delivery:
@@ -113,7 +114,7 @@ def api_pages(pages: DataFrame) -> Delivery:
     judged = pages.withColumns(
         {
             "source_file": F.concat(F.lit("page "), "page_id"),
-            "page": F.from_json("body", PAGE_SCHEMA, _CORRUPT_RECORD),
+            "page": F.from_json("body", PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}),
         }
     ).withColumn("reason", reason)
     records = (

@@ -17,17 +17,20 @@ class Folder:
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
+    def _entries(self, name: str):
+        return self._fs.listStatus(self._child(name)) if self.has(name) else []
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder, without those Spark treats as hidden."""
-        folder = self._child(subfolder)
-        if not self._fs.exists(folder):
-            return []
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(folder))
+        names = (entry.getPath().getName() for entry in self._entries(subfolder))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def listing(self, name: str) -> list[tuple[str, int, int]]:
         """The name, size and modification time of a file, or of each entry of a subfolder."""
-        entries = self._fs.listStatus(self._child(name))
+        entries = self._entries(name)
         return sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
 
     def read_text(self, name: str) -> str:

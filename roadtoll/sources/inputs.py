@@ -10,7 +10,7 @@ from roadtoll import schemas
 from roadtoll.operators.codebook import Codebook
 from roadtoll.schemas import Table
 from roadtoll.sources.files import Folder
-from roadtoll.sources.layer import Snapshot
+from roadtoll.sources.layer import Layer, Snapshot
 
 
 class Silver(NamedTuple):
@@ -30,6 +30,8 @@ class Silver(NamedTuple):
 class Inputs:
     """A folder that holds each input table as a file or folder `<name>.parquet`.
 
+    Where the folder also has a `bronze` or `silver` layer, that layer takes the place of the plain tables.
+
     Tables are opened on first use. By default they are read with their declared schema, which costs no
     Spark job. Jobs that write pass `verify=True` to compare the files' own schema with the declared one
     first, since Parquet would otherwise read a missing column as nulls.
@@ -37,11 +39,11 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str, *, verify: bool = False):
         self.spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, folder)
         self._verify = verify
 
     def path(self, table: Table) -> str:
-        return f"{self._folder}/{table.name}.parquet"
+        return f"{self._folder.path}/{table.name}.parquet"
 
     def as_written(self, table: Table) -> DataFrame:
         """The table with the columns its files have, declared or not."""
@@ -54,18 +56,30 @@ class Inputs:
 
     def fingerprint(self, *tables: Table) -> str:
         """A name for the tables as they are now, which changes when one of their files does."""
-        folder = Folder(self.spark, self._folder)
-        listings = [folder.listing(f"{table.name}.parquet") for table in tables]
-        digest = hashlib.sha256(repr((folder.path, listings)).encode()).hexdigest()
+        listings = [self._folder.listing(f"{table.name}.parquet") for table in tables]
+        digest = hashlib.sha256(repr((self._folder.path, listings)).encode()).hexdigest()
         return f"{'+'.join(table.name for table in tables)}@{digest[:16]}"
 
+    def bronze_locations(self) -> list[str]:
+        """Where this folder's Bronze rows lie; nowhere if nothing was delivered yet."""
+        layer = self._layer("bronze")
+        if layer.version or not self._folder.has(f"{schemas.BRONZE.name}.parquet"):
+            return layer.locations(schemas.BRONZE)
+        schemas.BRONZE.verify(self.as_written(schemas.BRONZE), allow_undeclared=True)
+        return [self.path(schemas.BRONZE)]
+
+    def _layer(self, name: str) -> Snapshot:
+        return Layer(self.spark, f"{self._folder.path}/{name}").snapshot()
+
     @cached_property
     def bronze(self) -> DataFrame:
-        return self.read(schemas.BRONZE)
+        layer = self._layer("bronze")
+        return layer.read(schemas.BRONZE) if layer.version else self.read(schemas.BRONZE)
 
     @cached_property
     def silver(self) -> Silver:
-        return Silver(*map(self.read, schemas.STORED_TABLES))
+        layer = self._layer("silver")
+        return Silver.of(layer) if layer.version else Silver(*map(self.read, schemas.STORED_TABLES))
 
     @cached_property
     def communes(self) -> DataFrame:

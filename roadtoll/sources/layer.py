@@ -58,15 +58,22 @@ class Snapshot:
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
+    def locations(self, table: Table) -> list[str]:
+        """The paths of the table's Parquet folders, for other readers."""
+        return self._paths(table, self._folders.get(table.name, []))
+
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        base = f"{self._folder.path}/{table.name}"
         reader = self.spark.read.schema(table.ddl)
-        if table.partition_by:
-            reader = reader.option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{name}" if name.startswith("load=") else name for name in folders))
-        return rows.selectExpr(*(f"`{column}`" for column in table.columns))
+        if not table.partition_by:
+            return reader.parquet(*self._paths(table, folders))
+        reader = reader.option("basePath", f"{self._folder.path}/{table.name}")
+        return reader.parquet(*self._paths(table, folders)).selectExpr(*table.columns)
+
+    def _paths(self, table: Table, folders: list[str]) -> list[str]:
+        """The layer's own folders are saved relative to it, so that it can be moved."""
+        return [f"{self._folder.path}/{table.name}/{name}" if name.startswith("load=") else name for name in folders]
 
 
 class Update(Snapshot):
@@ -80,9 +87,9 @@ class Update(Snapshot):
         self.version += 1
         self.run_log = {}
 
-    def attach(self, table: Table, path: str) -> None:
+    def attach(self, table: Table, paths: Iterable[str]) -> None:
         """Make existing Parquet files part of an unpartitioned table, where they are and without a copy."""
-        self._folders.setdefault(table.name, []).append(Folder(self.spark, path).path)
+        self._folders.setdefault(table.name, []).extend(Folder(self.spark, path).path for path in paths)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         self._folders[table.name], count = self._write(table, rows)

@@ -1,4 +1,4 @@
-"""Feeding the Silver accident table from Bronze files as they arrive."""
+"""Feeding Silver from Bronze files as they arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,41 +6,51 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadtoll.functions.text import clean
 from roadtoll.operators.codebook import Codebook
-from roadtoll.schemas import ACCIDENTS, QUARANTINE
-from roadtoll.sources.layer import Layer, Snapshot
+from roadtoll.plans.silver import note_last_person_id
+from roadtoll.schemas import ACCIDENTS, QUARANTINE, SILVER_TABLES, USAGERS
+from roadtoll.sources.layer import Layer, Snapshot, Update
 from roadtoll.sources.scratch import materialize
 from roadtoll.streaming.runner import start
 from roadtoll.tables import silver, triage
 
 LAST_BATCH = "last_bronze_batch"
+# Stands for the Bronze row of an accident that is already stored, which comes before any that arrives.
+BEFORE_ALL_ROWS = -(2**63)
 
 
-def feed_accidents(bronze: DataFrame, codebook: Codebook, layer: Layer, every: str | None = None) -> StreamingQuery:
-    """Insert each accident of a Bronze stream once, and put every other row in quarantine.
+def feed_silver(
+    bronze: DataFrame, codebook: Codebook, layer: Layer, every: str | None = None, *, accidents_only: bool = False
+) -> StreamingQuery:
+    """Insert each accident of a Bronze stream once, from its first delivery, and quarantine every other row.
 
-    Files must arrive in the order of their `row_id`s. A repeat may come any time later, so no watermark
-    could bound a list of the numbers seen; the stored tables are that list. The batch's id is published
-    with its rows, so a batch that is replayed after a stop is skipped.
+    If files arrive in the order of their `row_id`s, the tables equal those of a full refresh. A repeat may
+    come any time later, so no watermark could bound a list of the numbers seen: the stored tables are that
+    list. A batch's id is published with its rows, so a batch that is replayed after a stop is skipped.
     """
 
+    def insert(batch: DataFrame, update: Update) -> None:
+        rows = triage.triage(batch, materialize(_repeated(batch, update)))
+        accepted = rows.where(F.col("status") == triage.ACCEPTED).withColumn("num_acc", F.col("clean_num_acc"))
+        if accidents_only:
+            tables = {ACCIDENTS: silver.accidents(accepted, codebook)}
+        else:
+            first_person_id = note_last_person_id(update, update.read(USAGERS)) + 1
+            tables = dict(zip(SILVER_TABLES, silver.normalise(accepted, codebook, first_person_id)))
+        update.append_all({**tables, QUARANTINE: triage.rejected(rows)})
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= layer.snapshot().notes.get(LAST_BATCH, -1):
-            return
-        with layer.update() as update:
-            rows = triage.triage(batch, materialize(_repeated(batch, update)))
-            accepted = rows.where(F.col("status") == triage.ACCEPTED).withColumn("num_acc", F.col("clean_num_acc"))
-            update.append_all({ACCIDENTS: silver.accidents(accepted, codebook), QUARANTINE: triage.rejected(rows)})
-            update.notes[LAST_BATCH] = batch_id
+        if batch_id > layer.snapshot().notes.get(LAST_BATCH, -1):
+            with layer.update() as update:
+                insert(batch, update)
+                update.notes[LAST_BATCH] = batch_id
 
     return start(bronze, ACCIDENTS, layer, write, every)
 
 
 def _repeated(batch: DataFrame, stored: Snapshot) -> DataFrame:
     """The batch's accidents that repeat within it or were delivered before, accepted or not."""
-    numbered = batch.select(clean("num_acc").alias("num_acc"), "row_id")
-    accepted = stored.read(ACCIDENTS).select("num_acc", "source_row_id")
+    numbered = materialize(batch.select(clean("num_acc").alias("num_acc"), "row_id"))
     badly_dated = stored.read(QUARANTINE).where(F.col("status").isin(triage.NO_DATE, triage.YEAR_OUT_OF_RANGE))
-    earlier = accepted.union(badly_dated.select(clean("num_acc"), "row_id")).join(
-        numbered.select("num_acc"), "num_acc", "left_semi"
-    )
-    return triage.repeated_accidents(numbered.union(earlier))
+    seen = stored.read(ACCIDENTS).select("num_acc").union(badly_dated.select(clean("num_acc")))
+    earlier = seen.join(numbered.select("num_acc").distinct(), "num_acc", "left_semi")
+    return triage.repeated_accidents(numbered.union(earlier.withColumn("row_id", F.lit(BEFORE_ALL_ROWS))))

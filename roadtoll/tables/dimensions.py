@@ -17,7 +17,7 @@ from roadtoll.functions.text import clean, fold_case, whole_number, zero_pad
 from roadtoll.functions.values import flag, lookup, rate
 from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.dedup import first_per_key
-from roadtoll.operators.keys import with_dense_id
+from roadtoll.operators.keys import with_dense_id, with_list_id
 from roadtoll.operators.packed import items
 from roadtoll.schemas import DIM_CONDITIONS, DIM_GEOGRAPHIE, DIM_ROUTE
 from roadtoll.sources.constants import constant_table
@@ -52,6 +52,14 @@ PROTECTION_LEVELS = {"Faible": 1, "Intermédiaire": 2, "Élevée": 3, "Elevée":
 RoadRisk = Callable[[Column, Column, Column], Column]
 
 
+def _non_null(value: Column) -> Column:
+    """Select the value, and drop the rows where it is null.
+
+    A filter would be pushed below the `distinct` before it, and compute the value for every Bronze row.
+    """
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def calendar_days(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
     """Every day of the range, as `date_complete`."""
     offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
@@ -61,8 +69,7 @@ def calendar_days(spark: SparkSession, first: date = CALENDAR_START, last: date
 def observed_days(bronze: DataFrame) -> DataFrame:
     """Each real day that the year, month and day of a Bronze row make, as `date_complete`."""
     spellings = bronze.select("an", "mois", "jour").distinct()
-    # Exploding drops the nulls here. A filter would be pushed below `distinct` and parse every Bronze row.
-    return spellings.select(F.explode(F.array_compact(F.array(rebuilt_day()))).alias("date_complete")).distinct()
+    return spellings.select(_non_null(rebuilt_day()).alias("date_complete")).distinct()
 
 
 def accident_days(accidents: DataFrame) -> DataFrame:
@@ -90,6 +97,7 @@ def describe_days(days: DataFrame) -> DataFrame:
         F.isnotnull("nom_jour_ferie").alias("est_jour_ferie"),
         "nom_jour_ferie",
         dates.season(day).alias("saison"),
+        dates.school_holiday(day).alias("periode_vacances"),
     )
 
 
@@ -130,7 +138,7 @@ def registered_geography(communes: DataFrame) -> DataFrame:
 def _resolve_entries(rows: DataFrame, field: str, entries: DataFrame) -> DataFrame:
     """Add the entry that a code or wording stands for. A code without entry gets a neutral description."""
     code, label, entry_flag = entries.columns
-    wordings = entries.groupBy(fold_case(label).alias("wording")).agg(F.min(code).alias("worded_code"))
+    wordings = entries.groupBy(fold_case(clean(label)).alias("wording")).agg(F.min(code).alias("worded_code"))
     return (
         rows.join(wordings, fold_case(field) == F.col("wording"), "left")
         .withColumn(code, F.coalesce(whole_number(field), "worded_code"))
@@ -140,17 +148,14 @@ def _resolve_entries(rows: DataFrame, field: str, entries: DataFrame) -> DataFra
     )
 
 
-def _conditions(pairs: DataFrame) -> DataFrame:
-    return DIM_CONDITIONS.conform(with_dense_id(pairs, "condition_id", CONDITION_CODES))
-
-
 def observed_conditions(bronze: DataFrame, documents: DataFrame) -> DataFrame:
     """The light and weather pairs found in Bronze, as codes or wordings, rated by the documents' flags."""
     pairs = bronze.select("lum", "atm").where("lum IS NOT NULL AND atm IS NOT NULL").distinct()
     pairs = _resolve_entries(pairs, "lum", light_entries(documents))
     pairs = _resolve_entries(pairs, "atm", weather_entries(documents))
     rating = risk.conditions_risk_from_flags(F.col("est_nuit"), F.col("est_intemperie"))
-    return _conditions(pairs.dropna(subset=list(CONDITION_CODES)).distinct().withColumn("niveau_risque", rating))
+    rated = pairs.dropna(subset=list(CONDITION_CODES)).distinct().withColumn("niveau_risque", rating)
+    return DIM_CONDITIONS.conform(with_dense_id(rated, "condition_id", CONDITION_CODES))
 
 
 def _rate_conditions(pairs: DataFrame) -> DataFrame:
@@ -178,7 +183,7 @@ def documented_conditions(documents: DataFrame) -> DataFrame:
         .selectExpr("inline(lights)", "weathers")
         .selectExpr("*", "inline(weathers)")
     )
-    return _conditions(_rate_conditions(grid.drop("weathers")))
+    return DIM_CONDITIONS.conform(with_list_id(_rate_conditions(grid), "condition_id", CONDITION_CODES))
 
 
 def standard_conditions(spark: SparkSession) -> DataFrame:
@@ -203,21 +208,18 @@ def describe_roads(
     return described.withColumn("niveau_risque_route", level)
 
 
-def _numbered_roads(roads: DataFrame) -> DataFrame:
-    return with_dense_id(roads.select(*ROAD_CODES).distinct(), "route_id", ROAD_CODES, id_type="int")
-
-
 def observed_roads(bronze: DataFrame, codebook: Codebook) -> DataFrame:
     """The combinations of road class, profile, bend and surface found in Bronze, rated on five levels."""
     fields = {code: ROAD_FIELDS[attribute] for attribute, code in zip(ROAD_ATTRIBUTES, ROAD_CODES)}
     decoded = codebook.decode(bronze.select(*fields.values()).distinct(), fields)
-    roads = _numbered_roads(decoded.where("categorie_route_code IS NOT NULL"))
+    codes = _non_null(F.when(F.isnotnull("categorie_route_code"), F.struct(*ROAD_CODES))).alias("codes")
+    roads = with_list_id(decoded.select(codes).select("codes.*").distinct(), "route_id", ROAD_CODES)
     return DIM_ROUTE.conform(describe_roads(roads, codebook, risk.five_level_road_risk))
 
 
 def silver_roads(lieux: DataFrame) -> DataFrame:
     """The combinations of road codes found in Silver, each with the `route_id` that the facts point to."""
-    return _numbered_roads(road_codes(lieux))
+    return with_dense_id(road_codes(lieux).select(*ROAD_CODES).distinct(), "route_id", ROAD_CODES)
 
 
 def describe_categories(categories: DataFrame) -> DataFrame:
@@ -245,7 +247,7 @@ def silver_categories(categories: DataFrame) -> DataFrame:
 
 def registered_vehicles(categories: DataFrame) -> DataFrame:
     """Every vehicle category."""
-    return with_dense_id(describe_categories(categories), "vehicule_id", ["code"], id_type="int")
+    return with_list_id(describe_categories(categories), "vehicule_id", ["code"])
 
 
 def observed_vehicles(bronze: DataFrame, categories: DataFrame) -> DataFrame:
@@ -260,4 +262,4 @@ def observed_vehicles(bronze: DataFrame, categories: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("nb_mentions"))
     )
     matched = first_per_key(named, ["name"], ["categorie_code", "code"]).join(mentions, "name").drop("name")
-    return with_dense_id(matched, "vehicule_id", ["code"], id_type="int")
+    return with_list_id(matched, "vehicule_id", ["code"])

@@ -5,8 +5,9 @@ Silver use these and don't pay for surrogate keys, which the `fait_*` functions
 """
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions import people
@@ -14,9 +15,11 @@ from roadtoll.functions.dates import date_key, is_weekend
 from roadtoll.functions.risk import LIGHT_CODES, WEATHER_CODES, is_night
 from roadtoll.functions.values import flag
 from roadtoll.operators.keys import with_dense_id
-from roadtoll.schemas import FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES
+from roadtoll.schemas import DIM_CONDITIONS, DIM_GEOGRAPHIE, DIM_ROUTE, FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES
 from roadtoll.sources.inputs import Silver
-from roadtoll.tables import casualties
+from roadtoll.sources.layer import Snapshot
+from roadtoll.sources.scratch import materialize
+from roadtoll.tables import casualties, dimensions
 from roadtoll.tables.casualties import with_casualties
 from roadtoll.tables.dimensions import CONDITION_CODES, ROAD_CODES, by_silver_category, road_codes
 
@@ -116,35 +119,54 @@ def person_measures(persons: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_accidents(silver: Silver) -> DataFrame:
-    """The same accidents always get the same `accident_id`, so the facts can be built independently."""
+class AccidentDimensions(NamedTuple):
+    """The dimensions whose surrogate keys the accident fact holds."""
+
+    geography: DataFrame
+    conditions: DataFrame
+    roads: DataFrame
+
+    @classmethod
+    def stored(cls, gold: Snapshot) -> "AccidentDimensions":
+        return cls(*map(gold.read, (DIM_GEOGRAPHIE, DIM_CONDITIONS, DIM_ROUTE)))
+
+    @classmethod
+    def derived(cls, silver: Silver, communes: DataFrame) -> "AccidentDimensions":
+        """Without a Gold layer. The roads are materialized, or Spark would take them to be as large as Silver."""
+        roads = materialize(dimensions.silver_roads(silver.lieux))
+        return cls(dimensions.registered_geography(communes), dimensions.standard_conditions(roads.sparkSession), roads)
+
+
+def numbered_accidents(silver: Silver) -> DataFrame:
+    """The accidents with an `accident_id`. It is the same every time, so the facts can be built independently."""
     return with_dense_id(silver.accidents, "accident_id", ["num_acc"])
 
 
 def numbered_vehicles(silver: Silver) -> DataFrame:
     """The linked vehicles with `vehicule_id` and `accident_fk`, which the two lower facts share."""
-    vehicles = linked_vehicles(silver.vehicules, _numbered_accidents(silver), "accident_id")
+    vehicles = linked_vehicles(silver.vehicules, numbered_accidents(silver), "accident_id")
     return with_dense_id(vehicles.withColumnRenamed("accident_id", "accident_fk"), "vehicule_id", VEHICLE_KEY)
 
 
-def fait_accidents(silver: Silver, geography: DataFrame, conditions: DataFrame, roads: DataFrame) -> DataFrame:
-    """The accident fact. An accident that a dimension doesn't cover stays, with a null key."""
+def fait_accidents(accidents: DataFrame, silver: Silver, keyed: AccidentDimensions) -> DataFrame:
+    """The accident fact, from `numbered_accidents`. One that a dimension doesn't cover stays, with a null key."""
     road = F.struct(*ROAD_CODES).alias("road")
-    route_ids = road_codes(silver.lieux).select("num_acc", road).join(roads.select(road, "route_id"), "road")
-    condition_ids = conditions.select("condition_id", *CONDITION_CODES).toDF("condition_id", *_CONDITION_COLUMNS)
-    year = F.year("date_accident")
-    has_own_partition = year.between(PARTITIONED_YEARS[0], PARTITIONED_YEARS[-1])
+    route_ids = road_codes(silver.lieux).select("num_acc", road).join(keyed.roads.select(road, "route_id"), "road")
+    condition_ids = keyed.conditions.select("condition_id", *CONDITION_CODES).toDF("condition_id", *_CONDITION_COLUMNS)
     fact = (
-        accident_measures(silver._replace(accidents=_numbered_accidents(silver)))
+        accident_measures(silver._replace(accidents=accidents))
         .join(route_ids.drop("road"), "num_acc", "left")
-        .join(geography.select("com_code", "geo_id"), "com_code", "left")
+        .join(keyed.geography.select("com_code", "geo_id"), "com_code", "left")
         .join(condition_ids, _CONDITION_COLUMNS, "left")
-        .withColumn("date_id", date_key("date_accident"))
-        .withColumn("partition_name", F.when(has_own_partition, year.cast("string")).otherwise(DEFAULT_PARTITION))
+        .withColumns({"date_id": date_key("date_accident"), "partition_name": partition_name("date_accident")})
     )
     return FAIT_ACCIDENTS.conform(fact)
 
 
+def partition_name(day: str) -> Column:
+    return F.when(F.year(day).isin(*PARTITIONED_YEARS), F.year(day).cast("string")).otherwise(DEFAULT_PARTITION)
+
+
 def partition_of(year: int) -> str:
     return str(year) if year in PARTITIONED_YEARS else DEFAULT_PARTITION
 

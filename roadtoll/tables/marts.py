@@ -22,6 +22,11 @@ MIN_CATEGORY_VEHICLES = 5
 # Weights in the composite risk score.
 MEAN_SCORE_WEIGHT, SEVERE_SHARE_WEIGHT, LETHALITY_WEIGHT = 0.005, 0.3, 0.2
 
+# All that the marts read from the accident measures.
+ACCIDENT_COLUMNS = """num_acc date_accident com_code luminosite conditions_atmospheriques est_accident_mortel
+    est_accident_grave est_weekend est_nuit en_agglomeration nb_vehicules nb_tues_total nb_blesses_hosp_total
+    nb_blesses_legers_total nb_victimes_total nb_indemnes_total score_gravite_total""".split()
+
 # Aggregates over accident facts. A fact has each accident once, so none needs a distinct count.
 ACCIDENT_TOTALS = {
     "nb_accidents": "count(*)",

@@ -51,6 +51,17 @@ PERSON_FIELDS = {
     "equipment_use": "secu_utl",
 }
 
+# All that the four tables read from an accepted row.
+SOURCE_COLUMNS = sorted(
+    {
+        *"row_id num_acc date_accident hrmn dep com agg adr lat long voie nbv lartpc larrout env1".split(),
+        *CIRCUMSTANCE_FIELDS.values(),
+        *ROAD_FIELDS.values(),
+        *VEHICLE_LISTS,
+        *PERSON_LISTS,
+    }
+)
+
 
 def with_circumstances(bronze: DataFrame, codebook: Codebook) -> DataFrame:
     """Add the codes for light, weather, junction and collision, and `en_agglomeration`."""
@@ -143,15 +154,15 @@ def vehicules(accepted: DataFrame, codebook: Codebook) -> DataFrame:
     return first_per_key(decoded, ["num_acc", "num_veh"], ["list_position"])
 
 
-def usagers(accepted: DataFrame, codebook: Codebook) -> DataFrame:
-    """One row per person, under an `id_usager` that is unique but has gaps.
+def usagers(accepted: DataFrame, codebook: Codebook, first_id: int = 1) -> DataFrame:
+    """One row per person, under an `id_usager` that is unique, at least `first_id`, and has gaps.
 
     Deliveries don't say which vehicle a person was in, so each takes the mark at their own position.
     """
     listed = unpack(accepted, PERSON_LISTS, keep=["num_acc", "date_accident"])
     decoded = codebook.decode(listed, PERSON_FIELDS).withColumn("annee_naissance", whole_number("an_nais"))
     return decoded.select(
-        F.monotonically_increasing_id().alias("id_usager"),
+        (F.monotonically_increasing_id() + first_id).alias("id_usager"),
         "num_acc",
         "list_position",
         clean("num_veh").alias("num_veh"),
@@ -169,9 +180,14 @@ def usagers(accepted: DataFrame, codebook: Codebook) -> DataFrame:
     )
 
 
-def normalise(accepted: DataFrame, codebook: Codebook) -> Silver:
+def normalise(accepted: DataFrame, codebook: Codebook, first_person_id: int = 1) -> Silver:
     """All four tables. Each reads only its own Bronze columns, so together they scan Bronze about once."""
-    return Silver(*(build(accepted, codebook) for build in (accidents, lieux, vehicules, usagers)))
+    return Silver(
+        accidents(accepted, codebook),
+        lieux(accepted, codebook),
+        vehicules(accepted, codebook),
+        usagers(accepted, codebook, first_person_id),
+    )
 
 
 def with_derived_columns(silver: Silver) -> Silver:

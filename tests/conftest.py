@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from roadtoll.operators.codebook import Codebook
 from roadtoll.session import session_builder
+from roadtoll.sources.inputs import Inputs
+from roadtoll.sources.layer import Layer
+from tests.datasets import odd_tables, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +28,48 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir) -> Inputs:
+    return Inputs(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def codebook(odd) -> Codebook:
+    return odd.codebook
+
+
+@pytest.fixture
+def layer(spark, tmp_path) -> Layer:
+    return Layer(spark, str(tmp_path / "layer"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change Spark settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
