@@ -1,47 +1,64 @@
-"""Each department's expected accidents per month, as a baseline for the latest year."""
+"""Each department's expected accidents per month, as a baseline for the latest year.
 
-from pyspark.sql import DataFrame
+The expectation is a yearly level, times the growth that a linear trend gives, times the month's share. All
+three are learned from earlier years only, recent ones weighing more. A department with little history borrows
+its growth and seasons from the nation.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from roadtoll.functions.values import lookup
 from roadtoll.sources.scratch import materialize
 
-# What a year weighs compared with the one after it.
-YEARLY_DECAY = 0.7
-# So many accidents' worth of trust in the wider pattern: a flat year for the nation, the nation's seasons for
-# a department. A history much larger than this speaks for itself.
+# The last year before the target weighs this much, and each year before it one less.
+MEMORY_YEARS = 10
+# So many accidents' worth of trust in the wider pattern. A much larger history speaks for itself.
 PRIOR_ACCIDENTS = 1_000
 
 
 def monthly_forecast(accidents: DataFrame) -> DataFrame:
-    """Observed and expected accidents per department and month of the latest year.
-
-    The expectation is the department's yearly level times its share for that month, both learned from
-    earlier years only, with recent ones weighing more. Small departments borrow their seasons from the nation.
-    """
+    """Observed and expected accidents for each department and month of the latest year."""
     month_of = (F.year("date_accident").alias("annee"), F.month("date_accident").alias("mois"))
     counts = materialize(accidents.groupBy("departement_code", *month_of).count())
     *past_years, target_year = sorted(year for (year,) in counts.select("annee").distinct().collect()) or [0]
-    total_weight = sum(YEARLY_DECAY ** (past_years[-1] - year) for year in past_years) or 1
+    weights = {year: max(MEMORY_YEARS - (past_years[-1] - year), 0) for year in past_years}
 
-    weight = f"pow({YEARLY_DECAY}D, {max(past_years, default=0)} - annee)"
+    # Whole-number weights keep the sums, and so the forecast, independent of the order of the rows.
+    weighted = F.col("count") * lookup("annee", weights, "int")
     history = counts.groupBy("departement_code", "mois").agg(
         F.expr(f"sum(IF(annee = {target_year}, count, 0)) AS nb_accidents"),
-        F.expr(f"sum(IF(annee < {target_year}, count * {weight}, 0)) AS past"),
+        F.sum(weighted).alias("past"),
+        F.sum(weighted * F.col("annee")).alias("past_by_year"),
     )
-    departments = counts.where("departement_code IS NOT NULL").select("departement_code").distinct()
-    national_share = f"(sum(past) OVER (PARTITION BY mois) + {PRIOR_ACCIDENTS} / 12) / (sum(past) OVER () + {PRIOR_ACCIDENTS})"
-    own_share = f"(past + {PRIOR_ACCIDENTS} * national_share) / (own_past + {PRIOR_ACCIDENTS})"
+    departments = counts.select("departement_code").dropna().distinct()
+    months = departments.withColumn("mois", F.expr("explode(sequence(1, 12))"))
     return (
-        departments.withColumn("mois", F.expr("explode(sequence(1, 12))"))
-        .join(history, ["departement_code", "mois"], "left")
+        months.join(history, ["departement_code", "mois"], "left")
         .fillna(0)
-        .withColumn("national_share", F.expr(national_share))
-        .withColumn("own_past", F.expr("sum(past) OVER (PARTITION BY departement_code)"))
-        .selectExpr(
-            "departement_code",
-            f"{target_year} AS annee",
-            "mois",
-            "nb_accidents",
-            f"own_past / {total_weight}D * {own_share} AS nb_expected",
-        )
+        .select("departement_code", F.lit(target_year).alias("annee"), "mois", "nb_accidents", _expected(weights))
     )
+
+
+def _shrunk(part: Column, whole: Column, towards: Column | float) -> Column:
+    """The ratio of part to whole, pulled towards a wider one while the whole is small."""
+    return (part + PRIOR_ACCIDENTS * towards) / (whole + PRIOR_ACCIDENTS)
+
+
+def _expected(weights: dict[int, int]) -> Column:
+    total_weight = sum(weights.values()) or 1
+    mean_year = sum(weight * year for year, weight in weights.items()) / total_weight
+    spread = sum(weight * (year - mean_year) ** 2 for year, weight in weights.items())
+    leverage = (max(weights) + 1 - mean_year) / spread if spread else 0
+
+    def level(over: WindowSpec) -> Column:
+        return F.sum("past").over(over) / total_weight
+
+    def next_on_trend(over: WindowSpec) -> Column:
+        """The weighted least-squares line, one year after the history ends."""
+        return level(over) + leverage * (F.sum("past_by_year").over(over) - mean_year * F.sum("past").over(over))
+
+    nation, month, department = Window.partitionBy(), Window.partitionBy("mois"), Window.partitionBy("departement_code")
+    growth = _shrunk(next_on_trend(department), level(department), _shrunk(next_on_trend(nation), level(nation), 1))
+    share = _shrunk(F.col("past") / total_weight, level(department), _shrunk(level(month), level(nation), 1 / 12))
+    return F.greatest(level(department) * growth * share, F.lit(0.0)).alias("nb_expected")

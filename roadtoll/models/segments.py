@@ -53,8 +53,6 @@ def learn_centres(profiles: DataFrame, segments: int = 5) -> DataFrame:
 def assign_segments(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the `segment` whose centre is nearest to each profile."""
     distance = " + ".join(f"pow({share} - centre.{share}, 2)" for share in SHARES)
-    return (
-        profiles.withColumn("centres", centres.agg(F.collect_list(F.struct("*"))).scalar())
-        .withColumn("segment", F.expr(f"array_min(transform(centres, centre -> ({distance}, centre.segment AS id))).id"))
-        .drop("centres")
-    )
+    nearest = F.expr(f"array_min(transform(centres, centre -> ({distance}, centre.segment AS segment))).segment")
+    all_centres = centres.agg(F.collect_list(F.struct("*"))).scalar()
+    return profiles.withColumn("centres", all_centres).withColumn("segment", nearest).drop("centres")

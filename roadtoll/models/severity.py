@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions import people
 from roadtoll.sources.inputs import Silver
+from roadtoll.sources.scratch import materialize
 from roadtoll.tables.facts import VEHICLE_KEY
 
 LABEL = "est_blesse_grave"
 # All are categories. None identifies anybody or tells how anybody was hurt.
-PREDICTORS = (
-    *("categorie_usager", "sexe", "tranche_age", "equipement_securite"),
-    *("categorie_vehicule", "obstacle_fixe", "obstacle_mobile", "point_choc"),
-    *("categorie_route", "trace_plan", "etat_surface"),
-    *("en_agglomeration", "luminosite", "conditions_atmospheriques", "type_collision"),
-)
+PERSON_PREDICTORS = ("categorie_usager", "sexe", "tranche_age", "equipement_securite")
+VEHICLE_PREDICTORS = ("categorie_vehicule", "obstacle_fixe", "obstacle_mobile", "point_choc")
+ROAD_PREDICTORS = ("categorie_route", "trace_plan", "etat_surface")
+ACCIDENT_PREDICTORS = ("en_agglomeration", "luminosite", "conditions_atmospheriques", "type_collision")
+PREDICTORS = (*PERSON_PREDICTORS, *VEHICLE_PREDICTORS, *ROAD_PREDICTORS, *ACCIDENT_PREDICTORS)
+
 HASHED_FEATURES = 1 << 13
 REGULARISATION = 0.01
 MAX_ITERATIONS = 30
@@ -29,10 +30,13 @@ UNINFORMED_PROBABILITY = 0.5
 def labelled_persons(silver: Silver) -> DataFrame:
     """Each person with a known injury and accident, with the label and the predictors."""
     injury = F.col("gravite")
+    scenes = silver.accidents.join(silver.lieux, "num_acc", "left")
+    # Spark splits a dominant accident's persons over tasks only if the other side is a table, not a join.
+    scenes = materialize(scenes.select("num_acc", "date_accident", *ROAD_PREDICTORS, *ACCIDENT_PREDICTORS))
     return (
         silver.usagers.where(injury.isin(*people.SEVERITY_POINTS))
         .join(silver.vehicules, VEHICLE_KEY, "left")
-        .join(silver.accidents.join(silver.lieux, "num_acc", "left"), "num_acc")
+        .join(scenes, "num_acc")
         .withColumn("age", people.age_in(F.year("date_accident"), "annee_naissance"))
         .withColumns({"tranche_age": people.age_band("age"), LABEL: injury.isin(*people.SEVERELY_HURT)})
         .select("id_usager", "num_acc", "date_accident", LABEL, *PREDICTORS)

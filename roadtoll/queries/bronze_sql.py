@@ -12,7 +12,6 @@ from roadtoll.queries.sql_parts import (
     REBUILT_DAY,
     VALID_POSITION,
     clean,
-    pieces,
     written_day,
 )
 

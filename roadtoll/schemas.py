@@ -287,4 +287,3 @@ VEHICLE_MART = Table(
     manoeuvre_la_plus_frequente int""",
     key=("categorie_code",),
 )
-MARTS = (WEEKLY_MART, ZONE_MART, CONDITION_MART, VEHICLE_MART)

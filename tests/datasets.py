@@ -70,7 +70,8 @@ WORDINGS = [
 ]
 COORDINATES = [
     *("48.8566", "48,8566", "4872760", "-247876", "-2478760", "23522190", "-23522190", "12345", "0", "48", "-4"),
-    *("90", "-180,0", "90,0", "90.0001", "5", ".5", "5.", ",5", "-", ".", "1.2.3", "1,2.3", "1.0d", "9" * 400, " 47,5 "),
+    *("90", "-180,0", "90,0", "90.0001", "5", ".5", "5.", ",5", "-", ".", "1.2.3", "1,2.3", "1.0d", "9" * 400),
+    " 47,5 ",
 ]
 TIMES = ["14:05", "1405", "9:5", "7", "07", "905", "24:00", "23:60", "2460", "10:20:30", "8h15", ":5", "5:", " 0:00\n"]
 WORDED_FIELDS = "lum atm agg intsect col catr circ vosp prof plan surf infra situ".split()
@@ -131,6 +132,7 @@ def bronze_rows(rng: random.Random, count: int) -> list[dict]:
 
     loads = [None, *(datetime(year, 1, 1) + timedelta(microseconds=m) for year in (2016, 2017) for m in (-1, 0, 1))]
     days = ["2016-01-01", "2004-12-31", "2030-12-31", "2031-01-01", "2015-02-30", "0999-01-01", "2016-1-1", "1/2/2016"]
+    years = ["2016", "2016", "2019.0", "2005", "2008", "2027", "1000", "9999", "999", "10000", "-2016"]
     rows = []
     for row_id in rng.sample(range(-count, 10 * count), count):
         number = str(rng.randrange(count))
@@ -145,7 +147,7 @@ def bronze_rows(rng: random.Random, count: int) -> list[dict]:
                 "num_acc": "hot" if rng.random() < 1 / 3 else value([number, f" {number}\xa0", f"a{number}", "HOT"]),
                 "num_veh": packed(["A01", "B01", "C01", "a01", " A01"]),
                 "an_nais": packed(["1990", "1896", "1895", "2016", "2040", "1980.0", "x", "-999999999"]),
-                "an": value(["2016", "2016", "2019.0", "2005", "2008", "2027", "1000", "9999", "999", "10000", "-2016"]),
+                "an": value(years),
                 "mois": value(["1", "02", "2", "5", "5.0", "12", "13", "0", "-1"]),
                 "jour": value(["1", "01", "8", "16", "29", "31", "32", "101"]),
                 "date": value([*days, *(str(date(2015, 12, 1) + timedelta(rng.randrange(90))) for _ in range(9))]),

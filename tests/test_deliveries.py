@@ -2,6 +2,7 @@
 
 import csv
 import json
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,8 +32,8 @@ def page(*records: dict) -> str:
 
 def readable_lines(folder: str) -> tuple[list[tuple], set]:
     records, unreadable = [], set()
-    lines = pq.read_table(f"{folder}/csv_lines.parquet").sort_by([("source_file", "ascending"), ("line_no", "ascending")])
-    for row in lines.to_pylist():
+    lines = pq.read_table(f"{folder}/csv_lines.parquet").to_pylist()
+    for row in sorted(lines, key=itemgetter("source_file", "line_no")):
         try:
             fields = next(csv.reader([row["line_text"] or ""], delimiter=";", strict=True))
         except csv.Error:
@@ -104,7 +105,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configur
 
 
 def test_odd_pages(spark):
-    first = {"recordid": "r1", "fields": {"num_acc": "1", "nbv": 2, "unknown": "x"}, "geometry": {"coordinates": [2, 48.5]}}
+    fields = {"num_acc": "1", "nbv": 2, "unknown": "x"}
+    first = {"recordid": "r1", "fields": fields, "geometry": {"coordinates": [2, 48.5]}}
     unidentified = {"fields": {"num_acc": "2"}}
     pages = [
         (2, 200, page({"recordid": "r1", "fields": {"num_acc": "again"}}, unidentified)),
@@ -120,7 +122,8 @@ def test_odd_pages(spark):
         (1, "2", None, None),
         (2, "2", None, None),
     ]
-    assert rows_of(delivery.unreadable, "position", "reason") == [(4, "malformed_page"), (5, "http_429"), (6, "no_body")]
+    reasons = rows_of(delivery.unreadable, "position", "reason")
+    assert reasons == [(4, "malformed_page"), (5, "http_429"), (6, "no_body")]
 
 
 def test_an_export_that_lacks_a_column_is_refused(spark, tmp_path):

@@ -12,7 +12,7 @@ from roadtoll.plans.gold import build_gold, reload_year
 from roadtoll.quality.rules import GOLD_RULES, rule_violations
 from roadtoll.queries import gold as queries
 from roadtoll.queries import marts_sql
-from roadtoll.schemas import BRONZE, FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES
+from roadtoll.schemas import BRONZE, FAIT_ACCIDENTS, FAIT_VEHICULES
 from roadtoll.sources.layer import Layer, Snapshot
 from roadtoll.tables import dimensions, facts
 from tests.comparison import assert_matches_sql, rows_of
@@ -111,12 +111,14 @@ def test_gold_with_a_dangling_key_is_not_published(spark, odd, layer, monkeypatc
 
 
 def test_reloading_a_year_keeps_ids_and_the_files_of_other_years(spark, odd, layer):
-    before = [("kept", date(2016, 1, 1)), ("gone", date(2016, 2, 1)), ("2015", date(2015, 1, 1)), ("late", date(2031, 1, 1))]
+    years = {"kept": 2016, "gone": 2016, "earlier": 2015, "far later": 2031}
+    before = [(number, date(year, 1, 1)) for number, year in years.items()]
     silver = silver_of(spark, accidents=before)
     keyed = facts.AccidentDimensions.derived(silver, odd.communes)
     with layer.update() as update:
         update.replace(FAIT_ACCIDENTS, facts.fait_accidents(facts.numbered_accidents(silver), silver, keyed))
-    ids, files = dict(rows_of(layer.read(FAIT_ACCIDENTS), "num_acc", "accident_id")), layer.read(FAIT_ACCIDENTS).inputFiles()
+    stored = layer.read(FAIT_ACCIDENTS)
+    ids, files = dict(rows_of(stored, "num_acc", "accident_id")), stored.inputFiles()
 
     amended = silver_of(spark, accidents=[("added", date(2016, 3, 1)), before[0], ("other year", date(2015, 2, 1))])
     assert reload_year(amended, keyed, 2016, layer) == 2
@@ -161,7 +163,7 @@ def test_offering_the_same_days_again_changes_nothing(spark, layer):
 
 def test_a_renamed_commune_keeps_its_row_and_key(spark, layer):
     def load(number: int, *mentions: tuple) -> int:
-        rows = ({"row_id": row_id, "com_code": code, "dep_code": "1", "com_name": name} for row_id, code, name in mentions)
+        rows = ({"row_id": n, "com_code": code, "dep_code": "1", "com_name": name} for n, code, name in mentions)
         return dimension_jobs.insert_communes(frame(spark, BRONZE, rows), number, layer)
 
     second = [(3, "b", "Renamed"), (4, "a", "New")]

@@ -40,7 +40,8 @@ def test_late_accidents_change_only_their_weeks_however_often_they_are_applied(s
     silver = silver_of(spark, accidents=days.items())
     for _ in range(2):
         refreshed = jobs.refresh_weeks(silver, silver.accidents.where("num_acc IN ('late', 'new')"), layer)
-        assert rows_of(refreshed, "semaine_annee", "nb_accidents_before", "nb_accidents", "nb_tues", "refresh_action") == [
+        shown = ("semaine_annee", "nb_accidents_before", "nb_accidents", "nb_tues", "refresh_action")
+        assert rows_of(refreshed, *shown) == [
             (1, 1, 1, 99, "unchanged"),
             (23, 0, 1, 0, "inserted"),
             (53, 1, 2, 0, "updated"),
@@ -74,7 +75,8 @@ def test_the_commonest_manoeuvre_is_the_lowest_on_ties_and_never_null(spark, odd
     silver = silver_of(spark, vehicules=vehicules)
     vehicles = facts.vehicle_measures(silver.vehicules, silver.usagers)
     mart = marts.vehicle_risk(vehicles, silver_categories(odd.vehicle_categories))
-    assert rows_of(mart, "categorie_code", "nb_accidents_impliques", "manoeuvre_la_plus_frequente") == [(1, 1, None), (7, 1, 1)]
+    categories = rows_of(mart, "categorie_code", "nb_accidents_impliques", "manoeuvre_la_plus_frequente")
+    assert categories == [(1, 1, None), (7, 1, 1)]
 
 
 def test_a_stopped_run_resumes_without_redoing_finished_layers(spark, odd_dir, tmp_path, monkeypatch):
@@ -97,5 +99,5 @@ def test_a_stopped_run_resumes_without_redoing_finished_layers(spark, odd_dir, t
     assert_matches_sql(warehouse.marts.read(WEEKLY_MART), MEDALLION_END_TO_END, odd_dir)
     alerts = dict(rows_of(warehouse.marts.read(QUALITY_KPIS), "kpi", "is_alert"))
     assert alerts == {"accident_uniqueness": False, "geo_orphans": True, "geolocation": True, "score_coherence": False}
-    persons = warehouse.silver.read(schemas.USAGERS)
-    assert persons.select("id_usager").dropna().distinct().count() == warehouse.silver.snapshot().run_log["usagers"]["nb_rows"]
+    person_ids = warehouse.silver.read(schemas.USAGERS).select("id_usager").dropna().distinct()
+    assert person_ids.count() == warehouse.silver.snapshot().run_log["usagers"]["nb_rows"]

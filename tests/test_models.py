@@ -13,7 +13,7 @@ from roadtoll.plans import models as jobs
 from roadtoll.queries import models as queries
 from roadtoll.sources.inputs import Inputs, Silver
 from tests.comparison import assert_same_rows, rows_of
-from tests.datasets import silver_of
+from tests.datasets import frame, silver_of
 
 SCORED_FROM = date(2020, 1, 1)
 
@@ -100,6 +100,14 @@ def test_the_forecast_beats_repeating_last_year(spark, data_root, scale):
     assert error <= 0.9 * naive_error
 
 
+def test_a_large_department_gets_its_own_trend_and_seasons(spark):
+    counts = {(year, month): 20_000 * (year - 2015) * month for year in range(2017, 2022) for month in (1, 2)}
+    days = frame(spark, "date_accident date, n int", ((date(*month, 1), n) for month, n in counts.items()))
+    accidents = days.selectExpr("'01' AS departement_code", "date_accident", "explode(sequence(1, n))")
+    expected = dict(rows_of(monthly_forecast(accidents), "mois", "nb_expected"))
+    assert [expected[1], expected[2]] == pytest.approx([counts[2021, 1], counts[2021, 2]], rel=0.001)
+
+
 def test_the_forecast_never_sees_its_target_year(spark):
     def forecast(*accidents: tuple) -> dict:
         rows = ({"departement_code": department, "date_accident": day} for department, day in accidents)

@@ -6,7 +6,7 @@ import pytest
 from roadtoll.errors import IntegrityError, SchemaError
 from roadtoll.plans import silver as jobs
 from roadtoll.queries.silver import silver_full_refresh
-from roadtoll.schemas import ACCIDENTS, BRONZE, LIEUX, QUARANTINE, SILVER_TABLES, USAGERS, VEHICULES
+from roadtoll.schemas import ACCIDENTS, BRONZE, QUARANTINE, SILVER_TABLES, USAGERS
 from roadtoll.sources.inputs import Silver
 from roadtoll.sources.layer import Layer, Update
 from roadtoll.tables import silver as tables
@@ -95,10 +95,11 @@ def test_increments_insert_once_replace_orphans_and_survive_a_stop(spark, codebo
 
     assert jobs.load_increment(bronze, codebook, layer) == 1
     assert layer.snapshot().notes[jobs.MARK] == "2021-01-01 00:00:00"
-    assert rows_of(layer.read(ACCIDENTS), "num_acc", "annee", "source_row_id") == [("new", 2016, 3), ("stored", 2015, None)]
-    assert rows_of(layer.read(LIEUX), "num_acc") == [("new",)]
-    assert rows_of(layer.read(VEHICULES), "num_acc", "num_veh") == [("new", "A01"), ("new", "B01"), ("still orphaned", "A01")]
-    kept, *added = rows_of(layer.read(USAGERS), "id_usager", "age_au_moment_accident")
+    accidents, lieux, vehicules, usagers = Silver.of(layer.snapshot())
+    assert rows_of(accidents, "num_acc", "annee", "source_row_id") == [("new", 2016, 3), ("stored", 2015, None)]
+    assert rows_of(lieux, "num_acc") == [("new",)]
+    assert rows_of(vehicules, "num_acc", "num_veh") == [("new", "A01"), ("new", "B01"), ("still orphaned", "A01")]
+    kept, *added = rows_of(usagers, "id_usager", "age_au_moment_accident")
     assert kept == (7, 15)
     assert len({person for person, _ in added if person > 500}) == len(added) == 3
 

@@ -36,7 +36,7 @@ def _scatter() -> set:
         pytest.param(_scatter(), id="scattered over tile borders"),
         pytest.param({(step, -2 * step + side) for step in range(-9000, 9001) for side in (0, 1)}, id="long chain"),
         pytest.param({(-1, -1), (0, 0), (-1, 128), (0, 127), (5, 5), (5, 7)}, id="touching only at tile corners"),
-        pytest.param({(row, column) for row in range(300) for column in (0, 4)} | {(300, 1), (301, 2), (300, 3)}, id="u"),
+        pytest.param({*product(range(300), (0, 4)), (300, 1), (301, 2), (300, 3)}, id="joined in another tile"),
         pytest.param(set(), id="none"),
     ],
 )
@@ -66,7 +66,7 @@ def test_neighbours_within(spark, leaf_size):
 
     expected = []
     for number, latitude, longitude, first, last in probes:
-        in_time = ((metres((latitude, longitude), point[:2]), point[2]) for point in points if first <= point[2] <= last)
+        in_time = ((metres((latitude, longitude), site), day) for *site, day in points if first <= day <= last)
         found = [(distance, day) for distance, day in in_time if distance <= 250]
         if found:
             expected.append((number, len(found), max(day for _, day in found), min(found)[0]))
@@ -89,7 +89,8 @@ def test_school_proximity(spark):
         "placeholder": (0.0, 0.0),
         "unlocated": (None, 5.0),
     }
-    accidents = frame(spark, "num_acc string, latitude double, longitude double", ((n, *p) for n, p in positions.items()))
+    located = ((number, *position) for number, position in positions.items())
+    accidents = frame(spark, "num_acc string, latitude double, longitude double", located)
     schools = frame(spark, "latitude double, longitude double", [(45.0, 5.0), (45.001, 5.0), (0.0, 0.0), (None, None)])
     assert_same_rows(
         rows_of(school_proximity(accidents, schools)),
