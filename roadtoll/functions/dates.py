@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadtoll.functions.text import capture, whole_number
+from roadtoll.functions.text import capture, padded
 from roadtoll.functions.values import flag, lookup, within
 
 DAY_NAMES = tuple("Lundi Mardi Mercredi Jeudi Vendredi Samedi Dimanche".split())
@@ -37,6 +37,9 @@ USUAL_SCHOOL_HOLIDAYS = {
     "Noël": (12, 16, 2),
 }
 
+# Whole numbers have up to nine digits, leading zeros included.
+_YEAR_DIGITS, _TWO_DIGITS = r"0{0,5}([1-9]\d{3})", r"0{0,7}(\d\d?)"
+
 
 def iso_day(text: Column | str) -> Column:
     """A real day of the years 1000-9999 written yyyy-mm-dd; else null."""
@@ -45,8 +48,11 @@ def iso_day(text: Column | str) -> Column:
 
 def day_from_parts(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """The real day of the years 1000-9999 that three whole numbers in text make; else null."""
-    parts = F.concat_ws("-", whole_number(year), whole_number(month), whole_number(day))
-    return F.regexp_extract(parts, r"^\d{4}-\d\d?-\d\d?\z", 0).try_cast("date")
+    # One pattern for all three, where `whole_number` would take three passes and much more generated code.
+    numbers = "/".join(padded(rf"{digits}(?:\.0++)?") for digits in (_YEAR_DIGITS, _TWO_DIGITS, _TWO_DIGITS))
+    parts = F.concat(year, F.lit("/"), month, F.lit("/"), day)
+    written = F.regexp_replace(parts, rf"(?s)^(?:{numbers}|.*)\z", "$1-$2-$3")
+    return F.nullif(written, F.lit("--")).try_cast("date")
 
 
 def hour_of(time_text: Column | str) -> Column:

@@ -21,10 +21,15 @@ def clean(text: Column | str) -> Column:
     return F.when(is_longer_than_blanks | ~F.lower(trimmed).isin(*BLANKS), trimmed)
 
 
+def padded(pattern: str) -> str:
+    """A regular expression that also matches padding around `pattern`."""
+    any_padding = f"[{PADDING.encode('unicode_escape').decode()}]*+"
+    return any_padding + pattern + any_padding
+
+
 def capture(text: Column | str, pattern: str) -> Column:
     """The first group of `pattern` if the whole text matches it, outer padding aside; else null."""
-    whole_text = rf"^[{PADDING}]*+{pattern}[{PADDING}]*+\z"
-    return F.nullif(F.regexp_extract(text, whole_text, 1), F.lit(""))
+    return F.nullif(F.regexp_extract(text, rf"^{padded(pattern)}\z", 1), F.lit(""))
 
 
 def number(text: Column | str) -> Column:

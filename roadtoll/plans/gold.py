@@ -1,5 +1,6 @@
 """Building Gold: five dimensions and three facts that share them."""
 
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -88,7 +89,13 @@ def reload_year(silver: Silver, keyed: AccidentDimensions, year: int, layer: Lay
         added = accidents.select("num_acc").join(old_ids, "num_acc", "left_anti")
         new_ids = with_dense_id(added, "accident_id", ["num_acc"], after=highest(stored, "accident_id"))
         fact = facts.fait_accidents(accidents.join(old_ids.union(new_ids), "num_acc"), silver, keyed)
-        return update.replace_partitions(FAIT_ACCIDENTS, fact, [partition])
+        count = update.replace_partition(FAIT_ACCIDENTS, partition, fact)
+
+        whole_year = date(year, 1, 1), date(year, 12, 31)
+        in_silver = silver.accidents.where(F.col("date_accident").between(*whole_year)).count()
+        if facts.accidents_between(update.read(FAIT_ACCIDENTS), *whole_year).count() != in_silver:
+            raise IntegrityError(f"{FAIT_ACCIDENTS.name}: {year} does not have the {in_silver} accidents of Silver")
+    return count
 
 
 def partition_report(fact: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def train_and_score_severity(silver: Silver, scored_from: date, layer: Layer) ->
 
 
 def _store_model(model: PipelineModel, layer: Layer) -> str:
-    folder = Folder(layer.spark, layer.path).new_subfolder("severity", temporary=False)
+    folder = Folder(layer.spark, layer.path).new_subfolder("severity")
     model.save(f"{folder}/model")
     return f"{folder}/model"
 

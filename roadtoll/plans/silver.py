@@ -109,7 +109,8 @@ def import_silver(stored: Silver, loaded_until: datetime, layer: Layer) -> None:
 def load_increment(bronze: DataFrame, codebook: Codebook, layer: Layer) -> int:
     """Insert the absent accidents among the Bronze rows loaded after the mark, and move the mark.
 
-    Returns the number of accidents inserted. Rows without a load time only come in with a full refresh.
+    The new rows are triaged among themselves, and the rejected ones added to the quarantine. Rows without a load
+    time only come in with a full refresh. Returns the number of accidents inserted.
     """
     mark = layer.snapshot().notes.get(MARK)
     loaded_at = F.col("load_timestamp")
@@ -118,14 +119,18 @@ def load_increment(bronze: DataFrame, codebook: Codebook, layer: Layer) -> int:
     if new_mark is None:
         return 0
     with layer.update() as update:
-        accepted = triage.accepted_rows(new_rows).select(*SOURCE_COLUMNS)
-        absent = materialize(accepted.join(update.read(ACCIDENTS), "num_acc", "left_anti"))
+        steps = [
+            lambda: _insert_absent(triage.accepted_rows(new_rows), codebook, update),
+            lambda: update.append(QUARANTINE, triage.rejected(triaged(new_rows))),
+        ]
+        inserted, _ = concurrently(layer.spark, steps)
         update.notes[MARK] = new_mark
-        return _insert_accidents(absent, codebook, update)
+    return inserted
 
 
-def _insert_accidents(absent: DataFrame, codebook: Codebook, update: Update) -> int:
-    """Append accepted rows that Silver lacks, with road, vehicles and persons, in place of any orphans."""
+def _insert_absent(accepted: DataFrame, codebook: Codebook, update: Update) -> int:
+    """Append the accidents that Silver lacks, with road, vehicles and persons, in place of any orphans."""
+    absent = materialize(accepted.select(*SOURCE_COLUMNS).join(update.read(ACCIDENTS), "num_acc", "left_anti"))
     children = update.read_all((LIEUX, VEHICULES, USAGERS))
     first_person_id = note_last_person_id(update, children[USAGERS]) + 1
     new = normalise(absent, codebook, first_person_id)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.text import clean
 from roadtoll.schemas import Table
+from roadtoll.sources.constants import constant_table
 
 DISTINCT_SKETCHES = Table(
     "distinct_sketches",
@@ -38,13 +39,15 @@ def distinct_sketches(bronze: DataFrame, columns: Sequence[str] = SKETCHED_COLUM
     )
 
 
-def distinct_estimates(sketches: DataFrame) -> DataFrame:
+def distinct_estimates(sketches: DataFrame, columns: Sequence[str] = SKETCHED_COLUMNS) -> DataFrame:
     """Distinct values per column and load year, and over 'all' years, from the sketches alone.
 
     Sketches of later loads may simply be appended: those of one year are merged here.
     """
+    zeros = ((column, "all", 0, None) for column in columns)
     return (
         sketches.withColumn("load_year", F.expr("explode(array(load_year, 'all'))"))
+        .unionByName(constant_table(sketches.sparkSession, zeros, DISTINCT_SKETCHES.ddl))
         .groupBy("column_name", "load_year")
         .agg(
             F.sum("nb_values").alias("nb_values"),

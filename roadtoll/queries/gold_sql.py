@@ -143,7 +143,7 @@ FROM (SELECT DISTINCT {ROAD_CODES} FROM stored_lieux WHERE categorie_route IS NO
 DIM_VEHICULE_OBSERVED = f"""
 WITH mentions AS (
     SELECT (
-        SELECT arg_min(code, ({whole("code")}, code)) FROM vehicle_categories
+        SELECT min(code) FROM vehicle_categories
         WHERE {whole("code")} IS NOT NULL AND lower({clean("libelle")}) = lower({clean("item")})
     ) AS code
     FROM (SELECT unnest({pieces("catv")}) AS item FROM raw_accidents)

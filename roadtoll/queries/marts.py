@@ -21,8 +21,9 @@ def mart_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_iso_weekly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly mart by ISO year, in which the weeks around New Year stay whole."""
-    return marts.weekly_stats(facts.accident_measures(Inputs(spark, data_dir).silver), iso_year=True)
+    """The weekly mart by ISO year, in which the weeks around New Year stay whole, as a series in time order."""
+    weeks = marts.weekly_stats(facts.accident_measures(Inputs(spark, data_dir).silver), iso_year=True)
+    return weeks.orderBy(*WEEKLY_MART.key)
 
 
 def mart_risk_zones(spark: SparkSession, data_dir: str) -> DataFrame:

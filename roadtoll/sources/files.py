@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,21 +19,21 @@ class Folder:
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
-    def _entries(self, name: str):
-        return self._fs.listStatus(self._child(name)) if self.has(name) else []
-
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder, without those Spark treats as hidden."""
-        names = (entry.getPath().getName() for entry in self._entries(subfolder))
+        entries = self._fs.listStatus(self._child(subfolder)) if self.has(subfolder) else []
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def listing(self, name: str) -> list[tuple[str, int, int]]:
-        """The name, size and modification time of a file, or of each entry of a subfolder."""
-        entries = self._entries(name)
-        return sorted((entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries)
+    def summary(self, name: str) -> tuple[int, ...]:
+        """The number of files, bytes and modification time of a file or subfolder; nothing if it is absent."""
+        if not self.has(name):
+            return ()
+        content, status = self._fs.getContentSummary(self._child(name)), self._fs.getFileStatus(self._child(name))
+        return content.getFileCount(), content.getLength(), status.getModificationTime()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -53,10 +55,19 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(target.toString())
 
-    def new_subfolder(self, prefix: str, *, temporary: bool) -> str:
-        """Make a subfolder under a new name. A temporary one is removed when the application ends."""
+    def new_subfolder(self, prefix: str, *, until_exit: bool = False) -> str:
+        """Make a subfolder under a new name. With `until_exit` it is removed when the application ends."""
         subfolder = self._child(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(subfolder)
-        if temporary:
+        if until_exit:
             self._fs.deleteOnExit(subfolder)
         return subfolder.toString()
+
+    @contextmanager
+    def temporary_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder under a new name, and remove it after the block."""
+        subfolder = self.new_subfolder(prefix)
+        try:
+            yield subfolder
+        finally:
+            self._fs.delete(self._as_path(subfolder), True)

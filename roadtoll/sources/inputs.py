@@ -55,9 +55,9 @@ class Inputs:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def fingerprint(self, *tables: Table) -> str:
-        """A name for the tables as they are now, which changes when one of their files does."""
-        listings = [self._folder.listing(f"{table.name}.parquet") for table in tables]
-        digest = hashlib.sha256(repr((self._folder.path, listings)).encode()).hexdigest()
+        """A name for the tables as they are now, which changes when they are written again or added to."""
+        summaries = [self._folder.summary(f"{table.name}.parquet") for table in tables]
+        digest = hashlib.sha256(repr((self._folder.path, summaries)).encode()).hexdigest()
         return f"{'+'.join(table.name for table in tables)}@{digest[:16]}"
 
     def bronze_locations(self) -> list[str]:

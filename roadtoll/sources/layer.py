@@ -27,8 +27,6 @@ from roadtoll.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class Snapshot:
     """One version of a layer. Version 0 is a layer to which nothing was published yet.
@@ -112,25 +110,16 @@ class Update(Snapshot):
         """Append the rows whose key the table lacks. `rows` must hold each key once."""
         return self.append(table, _without_keys_of(rows, self.read(table), table.key))
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[Any]) -> int:
-        """Replace the named partitions by their part of `rows`. The others keep their files."""
-        partitions = list(partitions)
-        written, count = self._write(table, rows.where(F.col(table.partition_by).isin(partitions)))
-        self._swap(table, self._folders_of(table, partitions), written)
-        return count
-
     def upsert(self, table: Table, rows: DataFrame) -> int:
-        """Insert `rows` in place of any with the same key, rewriting only the partitions they fall in.
-
-        A key must always fall in the same partition. `rows` is read several times.
-        """
-        touched = self._folders.get(table.name, [])
-        if table.partition_by and touched:
-            partitions = [value for (value,) in rows.select(table.partition_by).distinct().collect()]
-            touched = self._folders_of(table, partitions)
-        kept = _without_keys_of(self._read(table, touched), rows, table.key)
-        written, count = self._write(table, kept.unionByName(table.conform(rows)))
-        self._swap(table, touched, written)
+        """Rewrite the table with `rows` in place of any with the same key. `rows` is read twice."""
+        return self.replace(table, _without_keys_of(self.read(table), rows, table.key).unionByName(rows))
+
+    def replace_partition(self, table: Table, partition: str, rows: DataFrame) -> int:
+        """Replace one partition by its part of `rows`. The others keep their files."""
+        written, count = self._write(table, rows.where(F.col(table.partition_by) == partition))
+        stored = self._folders.get(table.name, [])
+        kept = [folder for folder in stored if not folder.endswith(f"/{table.partition_by}={partition}")]
+        self._folders[table.name] = kept + written
         return count
 
     def publish(self) -> None:
@@ -144,14 +133,6 @@ class Update(Snapshot):
         counts = concurrently(self.spark, (partial(write, table, rows) for table, rows in contents.items()))
         return dict(zip(contents, counts))
 
-    def _folders_of(self, table: Table, partitions: list[Any]) -> list[str]:
-        values = (NULL_PARTITION if value is None else value for value in partitions)
-        endings = tuple(f"/{table.partition_by}={value}" for value in values)
-        return [folder for folder in self._folders.get(table.name, []) if folder.endswith(endings)]
-
-    def _swap(self, table: Table, old: list[str], new: list[str]) -> None:
-        self._folders[table.name] = sorted(set(self._folders.get(table.name, [])) - set(old)) + new
-
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
         started = time.monotonic()
         load = f"load=v{self.version}-{uuid.uuid4().hex[:12]}"

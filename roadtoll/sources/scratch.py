@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir`, for the output of a job that was given no target."""
-    return _shared_folder(spark).new_subfolder(f"roadtoll-{purpose}", temporary=False)
+    return _shared_folder(spark).new_subfolder(f"roadtoll-{purpose}")
 
 
 def new_layer(spark: SparkSession, purpose: str) -> Layer:
@@ -35,7 +37,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. In addition later reads prune columns, and Spark knows the
     true size when it chooses between a broadcast and a shuffle. The files go when the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{_shared_folder(spark).new_subfolder('roadtoll-scratch', temporary=True)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, _shared_folder(rows.sparkSession).new_subfolder("roadtoll-scratch", until_exit=True))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but the files go after the block. For applications that never end, such as streams."""
+    with _shared_folder(rows.sparkSession).temporary_subfolder("roadtoll-scratch") as folder:
+        yield _write_and_read(rows, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -15,7 +15,7 @@ from roadtoll.quality.indicators import MIN_PCT_LOCATED
 from roadtoll.schemas import Table
 from roadtoll.sources.layer import Layer
 from roadtoll.sources.scratch import materialize
-from roadtoll.streaming.runner import keep_current
+from roadtoll.streaming.runner import replace_each_batch, upsert_each_batch
 from roadtoll.tables.casualties import HOSPITALISED, IS_SEVERE, KILLED, SCORE, SLIGHTLY_INJURED, totals
 from roadtoll.tables.silver import with_coordinates
 from roadtoll.tables.triage import accident_day
@@ -32,13 +32,11 @@ DEPARTMENT_WEEKS = Table(
     nb_tues bigint, score_total bigint""",
     key=("departement_code", "week_start"),
 )
-# This list grows with the data, so it is divided and a batch rewrites only the years that it touches.
 SEVERE_ACCIDENTS = Table(
     "severe_accidents",
     """num_acc string, date_accident date, departement_code string, nb_tues bigint, nb_blesses_hosp bigint,
-    nb_blesses_legers bigint, score_gravite_total bigint, annee int""",
+    nb_blesses_legers bigint, score_gravite_total bigint""",
     key=("num_acc",),
-    partition_by="annee",
 )
 
 
@@ -60,7 +58,7 @@ def monitor_loads(bronze: DataFrame, layer: Layer, every: str | None = None) ->
         .withColumn("pct_located", percent("nb_located", "nb_rows"))
         .withColumn("is_alert", F.col("pct_located") < MIN_PCT_LOCATED)
     )
-    return keep_current(days, LOAD_MONITOR, layer, every)
+    return replace_each_batch(days, LOAD_MONITOR, layer, every)
 
 
 def count_department_weeks(
@@ -78,7 +76,7 @@ def count_department_weeks(
         .groupBy("departement_code", F.trunc("date_accident", "week").alias("week_start"))
         .agg(F.count("*").alias("nb_accidents"), *sums(*measures))
     )
-    return keep_current(weeks, DEPARTMENT_WEEKS, layer, every)
+    return replace_each_batch(weeks, DEPARTMENT_WEEKS, layer, every)
 
 
 def list_severe_accidents(
@@ -87,6 +85,7 @@ def list_severe_accidents(
     """Keep `SEVERE_ACCIDENTS` from a stream of accidents and a stream of persons, in whichever order.
 
     Both streams fold into one small state row per accident, where a join would have to keep every person.
+    Read the list with `latest_rows`.
     """
     records = accidents.select("num_acc", "date_accident", "departement_code").unionByName(
         _victims(usagers).select("num_acc", "gravite"), allowMissingColumns=True
@@ -98,6 +97,5 @@ def list_severe_accidents(
         records.groupBy("num_acc")
         .agg(*(F.max(column).alias(column) for column in ("date_accident", "departement_code")), *casualties)
         .where("date_accident IS NOT NULL AND nb_tues + nb_blesses_hosp > 0")
-        .withColumn("annee", F.year("date_accident"))
     )
-    return keep_current(severe, SEVERE_ACCIDENTS, layer, every)
+    return upsert_each_batch(severe, SEVERE_ACCIDENTS, layer, every)

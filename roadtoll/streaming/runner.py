@@ -3,11 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadtoll.operators.dedup import first_per_key
 from roadtoll.schemas import Table
-from roadtoll.sources.layer import Layer
-from roadtoll.sources.scratch import materialize
+from roadtoll.sources.layer import Layer, Snapshot, Update
+
+BATCHES_PER_COMPACTION = 100
 
 
 def read_arrivals(spark: SparkSession, table: Table, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,29 +22,67 @@ def read_arrivals(spark: SparkSession, table: Table, inbox: str, files_per_batch
 
 
 def start(
-    stream: DataFrame, table: Table, layer: Layer, write: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame,
+    output_mode: str,
+    store: Callable[[DataFrame, int, Update], None],
+    name: str,
+    layer: Layer,
+    every: str | None,
 ) -> StreamingQuery:
-    """Pass each batch to `write`: at the interval `every`, or if that is None until the stream has caught up.
+    """Let `store` write each batch, exactly once, at the interval `every` or else until the stream has caught up.
 
-    The stream's checkpoint lies in the layer that it feeds, so the two are kept or lost together.
+    A batch's id is published together with what it wrote, so a batch that Spark replays after a stop is
+    recognised. The checkpoint lies in the layer, so that the two are kept or lost together.
     """
+    last_batch = f"last_batch_of_{name}"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= layer.snapshot().notes.get(last_batch, -1):
+            # The rows are stored already, but the stream's state only advances when they are computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with layer.update() as update:
+            store(batch, batch_id, update)
+            update.notes[last_batch] = batch_id
+
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{layer.path}/checkpoints/{table.name}")
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{layer.path}/checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(write)
+        .foreachBatch(publish)
         .start()
     )
 
 
-def keep_current(aggregates: DataFrame, table: Table, layer: Layer, every: str | None) -> StreamingQuery:
-    """Merge the rows of a streaming aggregation into a stored table whenever they change.
+def replace_each_batch(totals: DataFrame, table: Table, layer: Layer, every: str | None) -> StreamingQuery:
+    """Store the whole of a streaming aggregation after each batch. For reports that the calendar bounds."""
+    return start(totals, "complete", lambda rows, _, update: update.replace(table, rows), table.name, layer, every)
 
-    A batch carries the new totals of its keys and not increments, so replaying it counts nothing twice.
+
+def upsert_each_batch(totals: DataFrame, table: Table, layer: Layer, every: str | None) -> StreamingQuery:
+    """Insert or update just the changed rows of a streaming aggregation. Read the table with `latest_rows`.
+
+    Changed rows are appended and supersede their earlier versions, so a batch costs only its own size however
+    large the table is. Now and then the superseded versions are cleared out.
     """
+    versions = _versioned(table)
+
+    def store(changed: DataFrame, batch_id: int, update: Update) -> None:
+        update.append(versions, changed.withColumn("batch_id", F.lit(batch_id)))
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            update.replace(versions, _latest_versions(update, table))
+
+    return start(totals, "update", store, table.name, layer, every)
+
+
+def latest_rows(layer: Layer, table: Table) -> DataFrame:
+    """The current row of each key, in a table that `upsert_each_batch` keeps."""
+    return _latest_versions(layer.snapshot(), table).drop("batch_id")
+
+
+def _versioned(table: Table) -> Table:
+    return table.extended("batch_id bigint")
 
-    def write(changed: DataFrame, _batch_id: int) -> None:
-        with layer.update() as update:
-            update.upsert(table, materialize(changed))
 
-    return start(aggregates, table, layer, write, every)
+def _latest_versions(snapshot: Snapshot, table: Table) -> DataFrame:
+    return first_per_key(snapshot.read(_versioned(table)), table.key, [F.desc("batch_id")])

@@ -9,11 +9,10 @@ from roadtoll.operators.codebook import Codebook
 from roadtoll.plans.silver import note_last_person_id
 from roadtoll.schemas import ACCIDENTS, QUARANTINE, SILVER_TABLES, USAGERS
 from roadtoll.sources.layer import Layer, Snapshot, Update
-from roadtoll.sources.scratch import materialize
+from roadtoll.sources.scratch import materialized
 from roadtoll.streaming.runner import start
 from roadtoll.tables import silver, triage
 
-LAST_BATCH = "last_bronze_batch"
 # Stands for the Bronze row of an accident that is already stored, which comes before any that arrives.
 BEFORE_ALL_ROWS = -(2**63)
 
@@ -23,13 +22,11 @@ def feed_silver(
 ) -> StreamingQuery:
     """Insert each accident of a Bronze stream once, from its first delivery, and quarantine every other row.
 
-    If files arrive in the order of their `row_id`s, the tables equal those of a full refresh. A repeat may
-    come any time later, so no watermark could bound a list of the numbers seen: the stored tables are that
-    list. A batch's id is published with its rows, so a batch that is replayed after a stop is skipped.
+    If files arrive in the order of their `row_id`s, the tables equal those of a full refresh. A repeat may come
+    any time later, so no watermark could bound a list of the numbers seen: the stored tables are that list.
     """
 
-    def insert(batch: DataFrame, update: Update) -> None:
-        rows = triage.triage(batch, materialize(_repeated(batch, update)))
+    def insert(rows: DataFrame, update: Update) -> None:
         accepted = rows.where(F.col("status") == triage.ACCEPTED).withColumn("num_acc", F.col("clean_num_acc"))
         if accidents_only:
             tables = {ACCIDENTS: silver.accidents(accepted, codebook)}
@@ -38,19 +35,20 @@ def feed_silver(
             tables = dict(zip(SILVER_TABLES, silver.normalise(accepted, codebook, first_person_id)))
         update.append_all({**tables, QUARANTINE: triage.rejected(rows)})
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > layer.snapshot().notes.get(LAST_BATCH, -1):
-            with layer.update() as update:
-                insert(batch, update)
-                update.notes[LAST_BATCH] = batch_id
+    def store(batch: DataFrame, _batch_id: int, update: Update) -> None:
+        # Spark can't prune the columns of a batch, so the passes that need only its numbers get a narrow copy.
+        with (
+            materialized(batch.select("num_acc", "row_id")) as numbers,
+            materialized(_repeated(numbers, update)) as repeated,
+        ):
+            insert(triage.triage(batch, repeated), update)
 
-    return start(bronze, ACCIDENTS, layer, write, every)
+    return start(bronze, "append", store, "silver", layer, every)
 
 
 def _repeated(batch: DataFrame, stored: Snapshot) -> DataFrame:
     """The batch's accidents that repeat within it or were delivered before, accepted or not."""
-    numbered = materialize(batch.select(clean("num_acc").alias("num_acc"), "row_id"))
     badly_dated = stored.read(QUARANTINE).where(F.col("status").isin(triage.NO_DATE, triage.YEAR_OUT_OF_RANGE))
     seen = stored.read(ACCIDENTS).select("num_acc").union(badly_dated.select(clean("num_acc")))
-    earlier = seen.join(numbered.select("num_acc").distinct(), "num_acc", "left_semi")
-    return triage.repeated_accidents(numbered.union(earlier.withColumn("row_id", F.lit(BEFORE_ALL_ROWS))))
+    earlier = seen.join(batch.select(clean("num_acc").alias("num_acc")).distinct(), "num_acc", "left_semi")
+    return triage.repeated_accidents(batch.unionByName(earlier.withColumn("row_id", F.lit(BEFORE_ALL_ROWS))))

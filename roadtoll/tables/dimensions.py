@@ -261,5 +261,5 @@ def observed_vehicles(bronze: DataFrame, categories: DataFrame) -> DataFrame:
         .groupBy(F.lower(clean("item")).alias("name"))
         .agg(F.sum("count").alias("nb_mentions"))
     )
-    matched = first_per_key(named, ["name"], ["categorie_code", "code"]).join(mentions, "name").drop("name")
+    matched = first_per_key(named, ["name"], ["code"]).join(mentions, "name").drop("name")
     return with_list_id(matched, "vehicule_id", ["code"])

@@ -8,8 +8,9 @@ from roadtoll.functions.dates import date_key, hour_of, iso_day, iso_weekday, mi
 from roadtoll.functions.text import clean, piece, zero_pad
 from roadtoll.functions.values import flag
 from roadtoll.operators.codebook import Codebook
-from roadtoll.operators.packed import items, unpack
+from roadtoll.operators.packed import item_count, items, unpack
 from roadtoll.schemas import VEHICLE_LISTS
+from roadtoll.session import shuffle_partitions
 from roadtoll.tables.silver import CIRCUMSTANCE_FIELDS, with_circumstances, with_coordinates
 from roadtoll.tables.triage import rebuilt_day
 
@@ -102,13 +103,20 @@ def vehicules(bronze: DataFrame) -> DataFrame:
     return listed.select("row_id", "list_position", "num_acc", *(clean(c).alias(c) for c in VEHICLE_LISTS))
 
 
-def person_vehicle_candidates(accepted: DataFrame) -> DataFrame:
+def person_vehicle_candidates(accepted: DataFrame, pile_up_above: int = 100_000) -> DataFrame:
     """Every vehicle each person could have been in, and whether it is the one that Silver assumes.
 
-    Candidates come from the lists of the person's own Bronze row, so no rows are joined.
+    Candidates come from the lists of the person's own Bronze row, so no rows are joined. The persons of a very
+    large pile-up are spread over all tasks first.
     """
-    with_marks = accepted.withColumn("marks", items("num_veh"))
-    persons = unpack(with_marks, ["an_nais", "place"], keep=["num_acc", "marks"])
+
+    def persons_of(accidents: DataFrame) -> DataFrame:
+        return unpack(accidents.withColumn("marks", items("num_veh")), ["an_nais", "place"], keep=["num_acc", "marks"])
+
+    is_pile_up = item_count("an_nais").cast("bigint") * item_count("num_veh") > pile_up_above
+    tasks = shuffle_partitions(accepted.sparkSession)
+    spread = persons_of(accepted.where(is_pile_up)).repartition(tasks, "num_acc", "list_position")
+    persons = persons_of(accepted.where(~is_pile_up)).union(spread)
     return persons.select("*", F.posexplode("marks").alias("vehicle_position", "mark")).select(
         "num_acc",
         F.col("list_position").alias("person_position"),

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds on large and skewed tables."""
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from roadtoll.schemas import BRONZE, STORED_ACCIDENTS, STORED_LIEUX, STORED_USAG
 from roadtoll.sources.inputs import Silver
 from roadtoll.sources.scratch import materialize
 from roadtoll.tables import facts
+from roadtoll.tables.staging import person_vehicle_candidates
+from roadtoll.tables.triage import accepted_rows
+from tests.datasets import frame
 
 QUERIES = catalogue()
 JIT_LIMIT_BYTES = 8_000
@@ -34,7 +38,6 @@ def plan_of(rows: DataFrame) -> str:
         "silver_lieux": 1,
         "silver_vehicules": 1,
         "silver_usagers": 1,
-        "staging_person_vehicle_pairs": 1,
         "victims_by_hour": 3,
         "mart_weekly_stats": 4,
         "mart_condition_risk": 4,
@@ -91,6 +94,21 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JIT_LIMIT_BYTES
 
 
+def test_a_pile_up_is_spread_over_tasks_and_bronze_is_still_shuffled_once(spark):
+    sizes = {"pile-up": 30, "ordinary": 2}
+    lists = {number: ",".join(map(str, range(size))) for number, size in sizes.items()}
+    rows = ({"num_acc": n, "date": "2016-01-01", "an_nais": items, "num_veh": items} for n, items in lists.items())
+    pairs = person_vehicle_candidates(accepted_rows(materialize(frame(spark, BRONZE, rows))), pile_up_above=100)
+    placed = pairs.selectExpr("*", "spark_partition_id() AS task")
+    found = placed.collect()
+
+    expected = [(number, *pair) for number, size in sizes.items() for pair in product(range(size), repeat=2)]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+    assert len({row.task for row in found if row.num_acc == "pile-up"}) > 4
+    assert plan_of(placed).count("FileScan") == 1
+    assert plan_of(placed).count("- Exchange ") == 2
+
+
 @pytest.fixture(scope="module")
 def flooded(spark) -> tuple[DataFrame, Silver]:
     """Bronze and Silver in which one accident has a third of the deliveries, vehicles and persons."""

@@ -44,7 +44,7 @@ def test_conformance_fails_on_another_set_of_columns(spark):
         profiles.schema_conformance(BRONZE.empty(spark).withColumnRenamed("intsect", "int"))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_distinct_estimates_are_close_to_the_exact_counts(spark, request, tables):
     folder = request.getfixturevalue(tables)
     exact = database(folder).sql(
@@ -60,6 +60,11 @@ def test_distinct_estimates_are_close_to_the_exact_counts(spark, request, tables
         assert abs(estimate - count) <= max(2, 0.05 * count)
 
 
+def test_an_empty_table_has_overall_estimates_of_zero(spark, empty_dir):
+    estimates = rows_of(queries.approx_distinct_profile(spark, empty_dir))
+    assert estimates == [(column, "all", 0, 0) for column in ("adr", "com_code", "num_acc")]
+
+
 def test_sketches_of_separate_loads_combine(spark):
     loads = [frame(spark, BRONZE, ({"num_acc": str(n)} for n in numbers)) for numbers in (range(60), range(30, 90))]
     first, second = map(sketches.distinct_sketches, loads)

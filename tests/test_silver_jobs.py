@@ -102,6 +102,7 @@ def test_increments_insert_once_replace_orphans_and_survive_a_stop(spark, codebo
     kept, *added = rows_of(usagers, "id_usager", "age_au_moment_accident")
     assert kept == (7, 15)
     assert len({person for person, _ in added if person > 500}) == len(added) == 3
+    assert rows_of(layer.read(QUARANTINE), "row_id", "status") == [(4, "no_num_acc")]
 
     after_first_run = contents(layer)
     assert jobs.load_increment(bronze, codebook, layer) == 0

@@ -8,7 +8,7 @@ from roadtoll.errors import ConcurrentUpdateError, SchemaError
 from roadtoll.schemas import COMMUNES, Table
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.layer import Layer
-from roadtoll.sources.scratch import materialize, new_workspace
+from roadtoll.sources.scratch import materialize, materialized, new_workspace
 from tests.comparison import rows_of
 from tests.datasets import frame, write_file
 
@@ -60,19 +60,17 @@ def test_insert_absent_leaves_stored_rows_alone(spark, layer):
     assert rows_of(layer.read(PLAIN)) == [(None, 1), ("a", 1), ("b", 2)]
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, layer):
-    store(layer, YEARLY, [(2015, "a", 1), (2016, "b", 1), (2016, "c", 1), (None, "d", 1)])
-    files_before = set(layer.read(YEARLY).inputFiles())
+def test_upsert_replaces_by_key(spark, layer):
+    store(layer, PLAIN, [("a", 1), ("b", 1), (None, 1)])
     with layer.update() as update:
-        update.upsert(YEARLY, frame(spark, YEARLY, [(2016, "b", 2), (2017, "e", 2), (None, "d", 2)]))
-    assert rows_of(layer.read(YEARLY), "key", "amount") == [("a", 1), ("b", 2), ("c", 1), ("d", 2), ("e", 2)]
-    assert {Path(file).parent.name for file in files_before & set(layer.read(YEARLY).inputFiles())} == {"annee=2015"}
+        update.upsert(PLAIN, frame(spark, PLAIN, [("b", 2), ("c", 2), (None, 2)]))
+    assert rows_of(layer.read(PLAIN)) == [(None, 2), ("a", 1), ("b", 2), ("c", 2)]
 
 
 def test_a_partition_can_be_replaced_by_nothing(spark, layer):
     store(layer, YEARLY, [(2015, "a", 1), (2016, "b", 1)])
     with layer.update() as update:
-        update.replace_partitions(YEARLY, frame(spark, YEARLY, [(2015, "ignored", 2)]), [2016])
+        update.replace_partition(YEARLY, "2016", frame(spark, YEARLY, [(2015, "ignored", 2)]))
     assert rows_of(layer.read(YEARLY)) == [(2015, "a", 1)]
 
 
@@ -102,6 +100,13 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in rows.inputFiles())
 
 
+def test_rows_materialized_for_a_block_go_with_it(spark):
+    with materialized(spark.range(3)) as rows:
+        files = [Path(file.removeprefix("file:")) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

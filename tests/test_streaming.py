@@ -11,7 +11,7 @@ from roadtoll.queries import silver_sql
 from roadtoll.schemas import BRONZE, STORED_ACCIDENTS, STORED_USAGERS
 from roadtoll.sources.layer import Update
 from roadtoll.streaming import reports, reports_sql
-from roadtoll.streaming.runner import read_arrivals
+from roadtoll.streaming.runner import latest_rows, read_arrivals
 from roadtoll.streaming.silver import feed_silver
 from tests.comparison import assert_matches_sql
 from tests.datasets import odd_tables, write_file
@@ -73,7 +73,8 @@ def test_department_weeks(replay, layer, odd, odd_dir):
     assert_matches_sql(layer.read(reports.DEPARTMENT_WEEKS), reports_sql.DEPARTMENT_WEEKS, odd_dir)
 
 
-def test_severe_accidents(replay, layer, odd_dir):
+def test_severe_accidents(replay, layer, odd_dir, monkeypatch):
+    monkeypatch.setattr("roadtoll.streaming.runner.BATCHES_PER_COMPACTION", 2)
     arriving = {table: shuffled(table) for table in (STORED_ACCIDENTS, STORED_USAGERS)}
     replay(arriving, lambda accidents, usagers: reports.list_severe_accidents(accidents, usagers, layer))
-    assert_matches_sql(layer.read(reports.SEVERE_ACCIDENTS), reports_sql.SEVERE_ACCIDENTS, odd_dir, ("annee",))
+    assert_matches_sql(latest_rows(layer, reports.SEVERE_ACCIDENTS), reports_sql.SEVERE_ACCIDENTS, odd_dir)
