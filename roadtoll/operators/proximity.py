@@ -1,12 +1,13 @@
 """Exact counts of the points near each probe, in space and time, without listing all the pairs.
 
 Positions become x, y, z in metres, so poles and the date line are places like any other. Space is cut into
-cells twice as wide as the search radius, and a probe visits the cells its radius touches.
+cells twice as wide as the search radius, and a probe visits the cells that its radius touches.
 
-In a cell with few points, the probe measures each of them. A crowded cell is cut into smaller boxes, in space
-and in time, as in a range tree: a box wholly within reach counts by its total, a box out of reach is skipped,
-and only a box on the border, or one that may hold the nearest point, is visited in turn. So no probe meets
-more than `leaf_size` points in one cell, even if a third of all points lie at one crossroads.
+In a cell with few points, the probe measures each of them. A crowded cell is cut into smaller boxes, as in an
+octree, and each box keeps a running total of its points by day. A box wholly within reach is counted from
+those totals, a box out of reach is skipped, and only a box on the border, or one that may hold the nearest
+point, is visited in turn. So no probe meets more than `leaf_size` points in one cell, even if a third of all
+points lie at one crossroads.
 """
 
 import math
@@ -15,13 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.session import shuffle_partitions
 from roadtoll.sources.scratch import materialize
 
 EARTH_RADIUS_M = 6_371_000
-LEAF_SIZE = 2_000
-# Each level cuts a box in four along every axis. Time starts in boxes of 1,024 days.
-CUTS = 4
-FIRST_BOX_DAYS = 1_024
+# Cutting a cell costs a probe about as much as measuring this many points.
+LEAF_SIZE = 5_000
+CUTS_PER_AXIS = 4
 # Boxes are micrometres wide by then. Whatever is still crowded is measured point by point.
 MAX_DEPTH = 14
 
@@ -29,9 +30,7 @@ _AXES = ("x", "y", "z")
 _PROBE_COLUMNS = ("probe_id", "probe_x", "probe_y", "probe_z", "first_day", "last_day")
 
 
-def neighbours_within(
-    probes: DataFrame, points: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE
-) -> DataFrame:
+def neighbours_within(probes: DataFrame, points: DataFrame, radius_m: float, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """For each probe, the points within `radius_m` along the great circle and within its range of days.
 
     Args:
@@ -41,7 +40,8 @@ def neighbours_within(
     Returns:
         `probe_id, nb_neighbours, latest_day, nearest_m` for the probes that have a neighbour.
     """
-    reach = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+    diameter = 2 * EARTH_RADIUS_M
+    reach = diameter * math.sin(radius_m / diameter)
     visits = _first_visits(probes, reach)
     points = points.select("day", *_cartesian("")).withColumn("cell", _cell(reach, depth=0))
 
@@ -51,15 +51,14 @@ def neighbours_within(
         if crowded.isEmpty() or visits.isEmpty():
             break
         crowded = materialize(crowded)
-        findings.append(_measure_points(visits, points.join(crowded, "cell", "left_anti"), reach))
+        findings.append(_measure_points(visits, points.join(crowded, "cell", "left_anti")))
         points = materialize(points.join(crowded, "cell", "left_semi").withColumn("box", _cell(reach, depth)))
-        met = materialize(_measure_boxes(visits, points, reach))
-        findings.append(_findings(met.where("is_inside"), size="size", day="max_day", chord="farthest"))
+        met = _measure_boxes(visits, materialize(_boxes(points)), reach)
+        findings.append(_findings(met.where("is_inside"), size="size", chord="farthest"))
         visits = _next_visits(met)
         points = points.drop("cell").withColumnRenamed("box", "cell")
-    findings.append(_measure_points(visits, points, reach))
+    findings.append(_measure_points(visits, points))
 
-    diameter = 2 * EARTH_RADIUS_M
     by_probe = reduce(DataFrame.union, findings).groupBy("probe_id")
     return by_probe.agg(
         F.sum("size").alias("nb_neighbours"),
@@ -78,62 +77,80 @@ def _cartesian(prefix: str) -> list[Column]:
 
 
 def _index(metres: str, reach: float, depth: int) -> str:
-    return f"floor(({metres}) / {2 * reach / CUTS**depth!r}D)"
+    return f"floor(({metres}) / {2 * reach / CUTS_PER_AXIS**depth!r}D)"
 
 
 def _cell(reach: float, depth: int) -> Column:
     """A point's cell at that depth. The cells of one depth nest in those of the depth before."""
-    period = f"floor(day / {max(FIRST_BOX_DAYS // CUTS ** (depth - 1), 1)})" if depth else "0L"
-    indices = (f"{_index(axis, reach, depth)} AS {axis}" for axis in _AXES)
-    return F.expr(f"struct({', '.join(indices)}, {period} AS period)")
+    return F.struct(*(F.expr(_index(axis, reach, depth)).alias(axis) for axis in _AXES))
+
+
+def _chord(gap: str) -> Column:
+    """The straight distance that a gap along each axis makes. `{0}` in `gap` stands for the axis."""
+    squares = (f"({gap}) * ({gap})".format(axis) for axis in _AXES)
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 def _first_visits(probes: DataFrame, reach: float) -> DataFrame:
+    """One row per probe and cell. Only points up to `limit` away matter, and they count unless `is_counted`."""
     visits = probes.select("probe_id", "first_day", "last_day", *_cartesian("probe_"))
     for axis in _AXES:
         low, high = (_index(f"probe_{axis} {sign} {reach!r}D", reach, depth=0) for sign in "-+")
         visits = visits.withColumn(axis, F.expr(f"explode(sequence({low}, {high}))"))
-    return visits.selectExpr(*_PROBE_COLUMNS, "struct(x, y, z, 0L AS period) AS cell", "false AS is_counted")
+    return visits.selectExpr(*_PROBE_COLUMNS, "struct(x, y, z) AS cell", "false AS is_counted", f"{reach!r}D AS limit")
 
 
-def _chord(gap: str) -> Column:
-    """The straight distance that a gap along each axis makes. `{0}` in `gap` stands for the axis."""
-    return F.expr(f"sqrt({' + '.join(f'({gap}) * ({gap})'.format(axis) for axis in _AXES)})")
+def _next_visits(met: DataFrame) -> DataFrame:
+    """Boxes on the border, and counted boxes that may hold a point nearer than one that is known to exist."""
+    nearest_at_most = "min(IF(is_inside, farthest, NULL)) OVER (PARTITION BY probe_id)"
+    limited = met.withColumn("limit", F.expr(f"IF(is_inside, least({nearest_at_most}, limit), limit)"))
+    worthwhile = limited.where("NOT is_inside OR closest < limit")
+    visits = materialize(worthwhile.selectExpr(*_PROBE_COLUMNS, "box AS cell", "is_inside AS is_counted", "limit"))
+    # Visits are few bytes and much work, so their size says little about the tasks they need.
+    return visits.repartition(shuffle_partitions(met.sparkSession), "probe_id")
 
 
-def _findings(met: DataFrame, size: str, day: str, chord: str) -> DataFrame:
-    """A box that was counted whole is searched on only for its nearest point, and doesn't count again."""
-    return met.selectExpr("probe_id", f"IF(is_counted, 0, {size}) AS size", f"{day} AS day", f"{chord} AS chord")
+def _findings(met: DataFrame, size: str, chord: str) -> DataFrame:
+    totals = (f"sum(IF(is_counted, 0, {size})) AS size", "max(day) AS day", f"min({chord}) AS chord")
+    return met.groupBy("probe_id").agg(*map(F.expr, totals))
 
 
-def _measure_points(visits: DataFrame, points: DataFrame, reach: float) -> DataFrame:
-    met = (
-        visits.join(points, "cell")
-        .where("day BETWEEN first_day AND last_day")
-        .withColumn("chord", _chord("{0} - probe_{0}"))
-        .where(F.col("chord") <= reach)
-    )
-    return _findings(met, size="1L", day="day", chord="chord")
+def _measure_points(visits: DataFrame, points: DataFrame) -> DataFrame:
+    met = visits.join(points, "cell").withColumn("chord", _chord("{0} - probe_{0}"))
+    return _findings(met.where("day BETWEEN first_day AND last_day AND chord <= limit"), size="1", chord="chord")
 
 
-def _measure_boxes(visits: DataFrame, points: DataFrame, reach: float) -> DataFrame:
-    """Each probe with the boxes of its visited cells that are partly or wholly (`is_inside`) within reach."""
-    extents = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in (*_AXES, "day") for end in ("min", "max"))
-    boxes = materialize(points.groupBy("cell", "box").agg(F.count("*").alias("size"), *extents))
-    is_inside = f"farthest <= {reach!r}D AND min_day >= first_day AND max_day <= last_day AS is_inside"
+def _boxes(points: DataFrame) -> DataFrame:
+    """Each box's extent, its `days` with a point in order, and the running `totals` of points up to each."""
+    ends = [(end, axis) for axis in _AXES for end in ("min", "max")]
     return (
-        visits.join(boxes, "cell")
-        .where("min_day <= last_day AND max_day >= first_day")
-        .withColumn("closest", _chord("greatest(min_{0} - probe_{0}, probe_{0} - max_{0}, 0)"))
-        .withColumn("farthest", _chord("greatest(probe_{0} - min_{0}, max_{0} - probe_{0})"))
-        .where(F.col("closest") <= reach)
-        .selectExpr(*_PROBE_COLUMNS, "box", "is_counted", "size", "max_day", "closest", "farthest", is_inside)
+        points.groupBy("cell", "box", "day")
+        .agg(F.count("*").alias("size"), *(F.expr(f"{end}({axis}) AS {end}_{axis}") for end, axis in ends))
+        .withColumn("total", F.expr("sum(size) OVER (PARTITION BY box ORDER BY day)"))
+        .groupBy("cell", "box")
+        .agg(
+            F.sort_array(F.collect_list("day")).alias("days"),
+            F.sort_array(F.collect_list("total")).alias("totals"),
+            *(F.expr(f"{end}({end}_{axis}) AS {end}_{axis}") for end, axis in ends),
+        )
     )
 
 
-def _next_visits(met: DataFrame) -> DataFrame:
-    nearest_at_most = F.expr("min(IF(is_inside, farthest, NULL)) OVER (PARTITION BY probe_id)")
-    worth_a_visit = met.withColumn("bound", nearest_at_most).where("NOT is_inside OR closest < bound")
-    return materialize(
-        worth_a_visit.selectExpr(*_PROBE_COLUMNS, "box AS cell", "is_counted OR is_inside AS is_counted")
+def _measure_boxes(visits: DataFrame, boxes: DataFrame, reach: float) -> DataFrame:
+    """Each probe with the boxes within its limit: how many points they have in its days, and the latest day."""
+    met = (
+        visits.join(boxes, "cell")
+        .withColumn("closest", _chord("greatest(min_{0} - probe_{0}, probe_{0} - max_{0}, 0)"))
+        .withColumn("farthest", _chord("greatest(probe_{0} - min_{0}, max_{0} - probe_{0})"))
+        .where("closest <= limit")
+        .selectExpr("*", f"farthest <= {reach!r}D AS is_inside", "0 AS start", "0 AS stop")
     )
+    # Two binary searches for the ends of the probe's days, unrolled so that the arrays are never copied.
+    most_days = boxes.agg(F.max(F.size("days"))).first()[0]
+    for step in (1 << bit for bit in reversed(range(most_days.bit_length()))):
+        start = F.expr(f"start | IF(get(days, start | {step - 1}) < first_day, {step}, 0)")
+        stop = F.expr(f"stop | IF(get(days, stop | {step - 1}) <= last_day, {step}, 0)")
+        met = met.withColumns({"start": start, "stop": stop})
+    in_days = ("get(totals, stop - 1) - coalesce(get(totals, start - 1), 0) AS size", "get(days, stop - 1) AS day")
+    kept = (*_PROBE_COLUMNS, "box", "is_counted", "limit", "closest", "farthest", "is_inside", *in_days)
+    return materialize(met.selectExpr(*kept)).where("size > 0")

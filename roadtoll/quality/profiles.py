@@ -3,7 +3,7 @@
 Each profile reads Bronze once, however many columns it covers.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions.dates import iso_day
 from roadtoll.functions.geo import POSITION_STATUSES, position_status
 from roadtoll.functions.text import clean, number, piece, whole_number
-from roadtoll.functions.values import lookup, percent, sums
+from roadtoll.functions.values import flag, percent, sums
 from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.packed import item_count, items
 from roadtoll.schemas import BRONZE, BRONZE_TEXT_COLUMNS, PERSON_LISTS, VEHICLE_LISTS
@@ -33,7 +33,7 @@ TEXT_LENGTHS = {
     "gps": 1,
     **dict.fromkeys(("com_name", "com_arm_name", "dep_name", "epci_name", "reg_name"), 100),
 }
-DECLARED_TYPES = {
+STRICT_TYPES = {
     **dict.fromkeys(INTEGER_COLUMNS, "integer"),
     **dict.fromkeys(DECIMAL_COLUMNS, "decimal"),
     "date": "date",
@@ -44,15 +44,20 @@ WORDED_COLUMNS = ("agg", *silver.CIRCUMSTANCE_FIELDS.values(), *silver.ROAD_FIEL
 WORDED_LISTS = (*silver.VEHICLE_FIELDS.values(), *silver.PERSON_FIELDS.values())
 
 
+def _by_position(columns: Iterable[str]) -> Column:
+    """One row of `position, value` per column. Grouping by position is much faster than by name."""
+    return F.expr(f"posexplode(array({', '.join(columns)})) AS (position, value)")
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str] = BRONZE_TEXT_COLUMNS) -> DataFrame:
     """Nulls, disguised blanks, exact distinct clean values and the longest value of each text column."""
     profile = (
-        rows.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
+        rows.select(_by_position(columns))
+        .groupBy("position", "value")
         .count()
-        .groupBy("column_name", clean("value").alias("clean_value"), F.isnull("value").alias("is_null"))
+        .groupBy("position", clean("value").alias("clean_value"), F.isnull("value").alias("is_null"))
         .agg(*sums("count"), F.max(F.length("value")).alias("length"))
-        .groupBy("column_name")
+        .groupBy("position")
         .agg(
             F.expr("sum(count) AS nb_rows"),
             F.expr("sum(IF(is_null, count, 0)) AS nb_null"),
@@ -63,8 +68,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = BRONZE_TEXT_COLUMNS
     )
     missing = percent(F.expr("nb_null + nb_blank"), "nb_rows").alias("pct_missing")
     return (
-        constant_table(rows.sparkSession, zip(columns), "column_name string")
-        .join(profile, "column_name", "left")
+        constant_table(rows.sparkSession, enumerate(columns), "position int, column_name string")
+        .join(profile, "position", "left")
         .fillna(0, ["nb_rows", "nb_null", "nb_blank", "nb_distinct"])
         .select("column_name", "nb_rows", "nb_null", "nb_blank", missing, "nb_distinct", "max_length")
     )
@@ -77,18 +82,24 @@ def schema_conformance(bronze: DataFrame) -> DataFrame:
         SchemaError: if `bronze` lacks a declared column or has an undeclared one.
     """
     BRONZE.verify(bronze)
-    name = F.col("column_name")
+    declared = constant_table(
+        bronze.sparkSession,
+        ((position, name, kind, TEXT_LENGTHS.get(name)) for position, (name, kind) in enumerate(STRICT_TYPES.items())),
+        "position int, column_name string, declared_type string, max_length int",
+    )
+    kind = F.col("declared_type")
     fits = (
-        F.when(name.isin(*INTEGER_COLUMNS), F.isnotnull(whole_number("value")))
-        .when(name.isin(*DECIMAL_COLUMNS), F.abs(number("value")) < DECIMALS_BELOW)
-        .when(name == "date", F.isnotnull(iso_day("value")))
-        .otherwise(F.length("value") <= lookup(name, TEXT_LENGTHS, "int"))
+        F.when(kind == "text", F.length("value") <= F.col("max_length"))
+        .when(kind == "integer", F.isnotnull(whole_number("value")))
+        .when(kind == "decimal", flag(F.abs(number("value")) < DECIMALS_BELOW))
+        .otherwise(F.isnotnull(iso_day("value")))
     )
     counts = (
-        bronze.unpivot("row_id", list(DECLARED_TYPES), "column_name", "value")
+        bronze.select("row_id", _by_position(STRICT_TYPES))
         .withColumn("value", clean("value"))
-        .withColumn("fits", F.when(F.isnotnull("value"), fits.eqNullSafe(True)))
-        .groupBy("column_name")
+        .join(F.broadcast(declared), "position")
+        .withColumn("fits", F.when(F.isnotnull("value"), fits))
+        .groupBy("position")
         .agg(
             F.expr("count_if(fits IS NULL) AS nb_missing"),
             F.expr("count_if(fits) AS nb_fitting"),
@@ -96,8 +107,8 @@ def schema_conformance(bronze: DataFrame) -> DataFrame:
             F.expr("min(IF(NOT fits, row_id, NULL)) AS first_failing_row_id"),
         )
     )
-    declared = constant_table(bronze.sparkSession, DECLARED_TYPES.items(), "column_name string, declared_type string")
-    return declared.join(counts, "column_name", "left").fillna(0, ["nb_missing", "nb_fitting", "nb_failing"])
+    report = declared.join(counts, "position", "left").drop("position", "max_length")
+    return report.fillna(0, ["nb_missing", "nb_fitting", "nb_failing"])
 
 
 def time_fields() -> dict[str, Column]:
@@ -153,16 +164,18 @@ def list_alignment(bronze: DataFrame) -> DataFrame:
     counts = (
         bronze.withColumns({f"{lead}_size": item_count(lead) for lead, *_ in groups})
         .selectExpr(f"stack({len(pairs)}, {stacked}) AS (lead_column, list_column, lead_size, packed)")
+        .groupBy("lead_column", "list_column", "lead_size", "packed")
+        .count()
         .withColumn("excess", F.when(F.isnotnull(clean("packed")), item_count("packed") - F.col("lead_size")))
         .withColumn("lost", F.when(F.col("excess") > 0, F.size(F.array_compact(F.transform(surplus, clean)))))
         .groupBy("lead_column", "list_column")
         .agg(
-            F.expr("count_if(excess IS NULL) AS nb_missing"),
-            F.expr("count_if(excess < 0) AS nb_shorter"),
-            F.expr("count_if(excess = 0) AS nb_equal"),
-            F.expr("count_if(excess > 0) AS nb_longer"),
-            F.expr("sum(greatest(-excess, 0)) AS nb_items_padded"),
-            F.expr("sum(lost) AS nb_items_lost"),
+            F.expr("sum(count) FILTER (WHERE excess IS NULL) AS nb_missing"),
+            F.expr("sum(count) FILTER (WHERE excess < 0) AS nb_shorter"),
+            F.expr("sum(count) FILTER (WHERE excess = 0) AS nb_equal"),
+            F.expr("sum(count) FILTER (WHERE excess > 0) AS nb_longer"),
+            F.expr("sum(count * greatest(-excess, 0)) AS nb_items_padded"),
+            F.expr("sum(count * lost) AS nb_items_lost"),
         )
     )
     declared = constant_table(bronze.sparkSession, pairs, "lead_column string, list_column string")

@@ -50,7 +50,9 @@ class Table:
 
     def verify(self, rows: DataFrame, *, allow_undeclared: bool = False) -> None:
         """Fail, naming them, on columns of `rows` that are missing, of another type or undeclared."""
-        declared, found = self.types, dict(rows.dtypes)
+        declared = self.types
+        # Whether a Parquet timestamp is seen with a time zone depends on the session, not on the file alone.
+        found = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in rows.dtypes}
         faults = {
             "missing": [column for column in declared if column not in found],
             "mistyped": [column for column, kind in declared.items() if found.get(column, kind) != kind],
