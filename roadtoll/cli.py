@@ -61,7 +61,7 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build Gold from the target's Silver, or if it has none from the source's."""
     inputs, warehouse = _open(spark, args)
     own_silver = warehouse.silver.snapshot()
-    silver = Silver.of(own_silver) if own_silver.version else inputs.silver
+    silver = Silver(own_silver.read) if own_silver.version else inputs.silver
     if args.year:
         keyed = AccidentDimensions.stored(warehouse.gold.snapshot())
         print(reload_year(silver, keyed, args.year, warehouse.gold), "accidents reloaded")

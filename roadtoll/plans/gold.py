@@ -14,11 +14,13 @@ from roadtoll.schemas import FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES, Table
 from roadtoll.session import concurrently
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Inputs, Silver
-from roadtoll.sources.layer import Layer
+from roadtoll.sources.layer import Layer, Snapshot
 from roadtoll.sources.scratch import materialize
 from roadtoll.tables import dimensions, facts
 from roadtoll.tables.facts import AccidentDimensions
 
+CONSTELLATION = (*schemas.DIMENSIONS, *schemas.FACTS)
+
 
 def complete_dimensions(silver: Silver, lookups: Inputs) -> dict[Table, DataFrame]:
     """The dimensions that the facts point to: full calendar, register and code lists, and Silver's roads."""
@@ -41,45 +43,49 @@ def build_gold(silver: Silver, lookups: Inputs, layer: Layer, **notes: Any) -> D
     Raises:
         IntegrityError: if a key repeats, a link finds no row, or a Silver row is neither kept nor rejected.
     """
+    first_tables = {
+        **complete_dimensions(silver, lookups),
+        schemas.REJECTED_VEHICULES: facts.rejected_vehicles(silver),
+        schemas.REJECTED_USAGERS: facts.rejected_persons(silver),
+    }
     with layer.update() as update:
-        independent = {
-            **complete_dimensions(silver, lookups),
-            schemas.REJECTED_VEHICULES: facts.rejected_vehicles(silver),
-            schemas.REJECTED_USAGERS: facts.rejected_persons(silver),
-        }
-        counts, vehicles = concurrently(
-            layer.spark,
-            [lambda: update.replace_all(independent), lambda: materialize(facts.numbered_vehicles(silver))],
-        )
-        keyed = AccidentDimensions.stored(update)
-        counts |= update.replace_all(
-            {
-                FAIT_ACCIDENTS: facts.fait_accidents(facts.numbered_accidents(silver), silver, keyed),
-                FAIT_VEHICULES: facts.fait_vehicules(vehicles, silver.usagers, update.read(schemas.DIM_VEHICULE)),
-                FAIT_USAGERS: facts.fait_usagers(silver.usagers, vehicles),
-            }
-        )
+        first_steps = [lambda: update.replace_all(first_tables), lambda: materialize(facts.numbered_vehicles(silver))]
+        counts, vehicles = concurrently(layer.spark, first_steps)
+        counts |= update.replace_all(_facts(silver, vehicles, update))
         rejected = {FAIT_VEHICULES: counts[schemas.REJECTED_VEHICULES], FAIT_USAGERS: counts[schemas.REJECTED_USAGERS]}
-
-        constellation = update.read_all((*schemas.DIMENSIONS, *schemas.FACTS))
-        sources = dict(zip(schemas.FACTS, (silver.accidents, silver.vehicules, silver.usagers)))
-        source_counts, _ = concurrently(
-            layer.spark, [lambda: row_counts(sources), lambda: verify_keys(constellation, GOLD_LINKS)]
-        )
-        for fact, count in source_counts.items():
-            if counts[fact] + rejected.get(fact, 0) != count:
-                raise IntegrityError(f"{fact.name}: kept and rejected rows don't add up to Silver's {count}")
+        accounted_for = {fact: counts[fact] + rejected.get(fact, 0) for fact in schemas.FACTS}
+        checks = [
+            lambda: verify_keys(update.read_all(CONSTELLATION), GOLD_LINKS),
+            lambda: _verify_counts(accounted_for, silver),
+        ]
+        concurrently(layer.spark, checks)
         update.notes.update(notes)
 
-    report = ((table.name, counts[table], rejected.get(table, 0)) for table in constellation)
+    report = ((table.name, counts[table], rejected.get(table, 0)) for table in CONSTELLATION)
     return constant_table(layer.spark, report, "table_name string, nb_lignes bigint, nb_rejected bigint")
 
 
+def _facts(silver: Silver, vehicles: DataFrame, gold: Snapshot) -> dict[Table, DataFrame]:
+    return {
+        FAIT_ACCIDENTS: facts.fait_accidents(facts.numbered_accidents(silver), silver, AccidentDimensions.stored(gold)),
+        FAIT_VEHICULES: facts.fait_vehicules(vehicles, silver.usagers, gold.read(schemas.DIM_VEHICULE)),
+        FAIT_USAGERS: facts.fait_usagers(silver.usagers, vehicles),
+    }
+
+
+def _verify_counts(accounted_for: dict[Table, int], silver: Silver) -> None:
+    sources = {FAIT_ACCIDENTS: silver.accidents, FAIT_VEHICULES: silver.vehicules, FAIT_USAGERS: silver.usagers}
+    for fact, count in row_counts(sources).items():
+        if accounted_for[fact] != count:
+            raise IntegrityError(f"{fact.name}: kept or rejected {accounted_for[fact]} rows, but Silver has {count}")
+
+
 def reload_year(silver: Silver, keyed: AccidentDimensions, year: int, layer: Layer) -> int:
     """Rebuild the partition of the stored accident fact that holds `year`, and touch no other file.
 
     An accident that is already in it keeps its id, since the other facts point to it. New ones get the next
-    ids. Returns the rows of the partition.
+    ids. The dimensions and the other facts stay as they are until the next `build_gold`, so a road combination
+    that is new since the last one gives a null key. Returns the rows of the partition.
     """
     partition = facts.partition_of(year)
     accidents = silver.accidents.where(facts.partition_name("date_accident") == partition)

@@ -21,9 +21,9 @@ LANDED_DELIVERIES = "landed_deliveries"
 def open_bronze(inputs: Inputs, path: str) -> Layer:
     """The Bronze layer at `path`. A new one starts from the Bronze rows of the inputs, which are not copied."""
     bronze = Layer(inputs.spark, path)
-    if LANDED not in bronze.snapshot():
+    if LANDED not in bronze.snapshot() and (locations := inputs.bronze_locations()):
         with bronze.update() as update:
-            update.attach(LANDED, inputs.bronze_locations())
+            update.attach(LANDED, locations)
     return bronze
 
 

@@ -109,7 +109,7 @@ def refresh_weeks(silver: Silver, arrivals: DataFrame, layer: Layer) -> DataFram
     affected = silver.accidents.select("*", F.struct(*marts.week_of()).alias("week")).join(
         touched.select(F.struct(*week).alias("week")), "week", "left_semi"
     )
-    recomputed = materialize(marts.weekly_stats(facts.accident_measures(silver._replace(accidents=affected))))
+    recomputed = materialize(marts.weekly_stats(facts.accident_measures(silver.with_accidents(affected))))
     with layer.update() as update:
         update.upsert(WEEKLY_MART, recomputed)
 

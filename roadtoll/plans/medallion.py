@@ -33,6 +33,8 @@ class Warehouse(NamedTuple):
 def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
     """Build Silver, Gold, the marts and the quality indicators under `target`, each from the layer before.
 
+    Layers and tables that don't exist yet are created, with their declared schemas.
+
     A finished layer notes what it was built from, in the same step that publishes it with its row counts.
     A later run skips the layers whose note still holds: after a stop it resumes, and after a delivery or
     a change to a lookup it rebuilds the layers concerned.
@@ -48,7 +50,7 @@ def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
     silver = warehouse.silver.snapshot()
     origin = f"silver {silver.version}, {inputs.fingerprint(COMMUNES, VEHICLE_CATEGORIES)}"
     if _is_due(warehouse.gold, origin):
-        build_gold(Silver.of(silver), inputs, warehouse.gold, built_from=origin)
+        build_gold(Silver(silver.read), inputs, warehouse.gold, built_from=origin)
 
     gold = warehouse.gold.snapshot()
     origin = f"gold {gold.version}"

@@ -16,7 +16,7 @@ from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.keys import highest
 from roadtoll.operators.packed import item_count, items
 from roadtoll.quality.integrity import SILVER_LINKS, row_counts, verify_keys
-from roadtoll.schemas import ACCIDENTS, LIEUX, QUARANTINE, SILVER_TABLES, STORED_TABLES, USAGERS, VEHICULES
+from roadtoll.schemas import ACCIDENTS, LIEUX, QUARANTINE, SILVER_TABLES, STORED_AS, USAGERS, VEHICULES
 from roadtoll.session import concurrently
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Silver
@@ -30,8 +30,13 @@ from roadtoll.tables.silver import SOURCE_COLUMNS, normalise, with_derived_colum
 MARK = "mark"
 LAST_PERSON_ID = "last_id_usager"
 
+REFRESH_REPORT = """table_name string, nb_candidates bigint, nb_loaded bigint, nb_dropped bigint,
+    nb_without_num_veh bigint"""
+DELETION_REPORT = "table_name string, nb_before bigint, nb_deleted bigint, nb_after bigint"
+
 
 def triaged(bronze: DataFrame) -> DataFrame:
+    """Every Bronze row with its verdict. The repeated accidents are found right away, in a narrow pass."""
     return triage.triage(bronze, materialize(triage.repeated_accidents(bronze)))
 
 
@@ -46,35 +51,28 @@ def refresh_quarantine(bronze: DataFrame, layer: Layer) -> DataFrame:
 def refresh_silver(bronze: DataFrame, codebook: Codebook, layer: Layer, **notes: Any) -> DataFrame:
     """Replace the four tables and the quarantine by what Bronze gives, and account for every row.
 
-    Returns, per table, the candidate rows, those loaded and dropped, and those without a vehicle mark.
+    Returns, per table, the candidate rows, those loaded and dropped, and those without a vehicle mark. The rows
+    and duration of each write are also saved, as the new version's `run_log`.
 
     Raises:
-        IntegrityError: if the rows read back don't add up to those counted in Bronze.
+        IntegrityError: if a table, read back, doesn't have the rows counted for it in Bronze.
     """
+    rows = triaged(bronze)
+    contents = {**normalise(triage.accepted_rows(bronze), codebook).by_table(), QUARANTINE: triage.rejected(rows)}
     with layer.update() as update:
-
-        def load_tables() -> dict:
-            silver = normalise(triage.accepted_rows(bronze), codebook)
-            return update.replace_all(dict(zip(SILVER_TABLES, silver)))
-
-        def set_aside_and_count() -> tuple[int, Row]:
-            rows = triaged(bronze)
-            return update.replace(QUARANTINE, triage.rejected(rows)), _census(rows)
-
-        loaded, (nb_rejected, census) = concurrently(layer.spark, [load_tables, set_aside_and_count])
-        loaded[QUARANTINE] = nb_rejected
+        loaded, census = concurrently(layer.spark, [lambda: update.replace_all(contents), lambda: _census(rows)])
         for table, count in loaded.items():
             if count != census[table.name]:
                 raise IntegrityError(f"{table.name}: read back {count} rows, but Bronze gives {census[table.name]}")
         update.notes = {MARK: census.mark, **notes}
 
+    candidates = dict(zip(SILVER_TABLES, (census.delivered, census.delivered, census.listed_vehicles, census.usagers)))
     unmarked = row_counts({table: update.read(table).where("num_veh IS NULL") for table in (VEHICULES, USAGERS)})
-    candidates = zip(SILVER_TABLES, (census.delivered, census.delivered, census.listed_vehicles, census.usagers))
-    return constant_table(
-        layer.spark,
-        ((t.name, count, loaded[t], count - loaded[t], unmarked.get(t, 0)) for t, count in candidates),
-        "table_name string, nb_candidates bigint, nb_loaded bigint, nb_dropped bigint, nb_without_num_veh bigint",
+    report = (
+        (table.name, count, loaded[table], count - loaded[table], unmarked.get(table, 0))
+        for table, count in candidates.items()
     )
+    return constant_table(layer.spark, report, REFRESH_REPORT)
 
 
 def _latest_load() -> Column:
@@ -102,7 +100,7 @@ def _census(rows: DataFrame) -> Row:
 def import_silver(stored: Silver, loaded_until: datetime, layer: Layer) -> None:
     """Start a layer from a copy of tables built elsewhere, which cover Bronze up to `loaded_until`."""
     with layer.update() as update:
-        update.replace_all(dict(zip(SILVER_TABLES, with_derived_columns(stored))))
+        update.replace_all(with_derived_columns(stored).by_table())
         update.notes = {MARK: str(loaded_until)}
 
 
@@ -137,8 +135,10 @@ def _insert_absent(accepted: DataFrame, codebook: Codebook, update: Update) -> i
 
     # Orphans are rare, and only a table that has some in the way is rewritten.
     in_the_way = row_counts({table: rows.join(absent, "num_acc", "left_semi") for table, rows in children.items()})
-    update.replace_all({t: rows.join(absent, "num_acc", "left_anti") for t, rows in children.items() if in_the_way[t]})
-    return update.append_all(dict(zip(SILVER_TABLES, new)))[ACCIDENTS]
+    update.replace_all(
+        {table: rows.join(absent, "num_acc", "left_anti") for table, rows in children.items() if in_the_way[table]}
+    )
+    return update.append_all(new.by_table())[ACCIDENTS]
 
 
 def note_last_person_id(update: Update, usagers: DataFrame) -> int:
@@ -171,18 +171,16 @@ def delete_accidents(numbers: DataFrame, silver: Silver, layer: Layer) -> DataFr
     `silver` may be the layer's own content. Returns each table's rows before, deleted and after.
     """
     accidents = materialize(silver.accidents.join(numbers, "num_acc", "left_anti"))
-    lieux, vehicules, usagers = (rows.join(accidents, "num_acc", "left_semi") for rows in silver[1:])
-    marks = vehicules.selectExpr(*VEHICLE_KEY, "true AS has_vehicle")
+    children = (silver.lieux, silver.vehicules, silver.usagers)
+    lieux, vehicules, usagers = (rows.join(accidents, "num_acc", "left_semi") for rows in children)
+    marks = silver.vehicules.selectExpr(*VEHICLE_KEY, "true AS has_vehicle")
     usagers = usagers.join(marks, VEHICLE_KEY, "left").where("num_veh IS NULL OR has_vehicle")
-    remaining = with_derived_columns(Silver(accidents, lieux, vehicules, usagers))
+    remaining = with_derived_columns(Silver.of(accidents, lieux, vehicules, usagers))
 
-    before = row_counts(dict(zip(SILVER_TABLES, silver)))
+    before = row_counts(silver.by_table())
     with layer.update() as update:
         note_last_person_id(update, silver.usagers)
-        after = update.replace_all(dict(zip(SILVER_TABLES, remaining)))
+        after = update.replace_all(remaining.by_table())
         verify_keys(update.read_all(SILVER_TABLES), SILVER_LINKS)
-    return constant_table(
-        layer.spark,
-        ((stored.name, before[t], before[t] - after[t], after[t]) for stored, t in zip(STORED_TABLES, SILVER_TABLES)),
-        "table_name string, nb_before bigint, nb_deleted bigint, nb_after bigint",
-    )
+    report = ((STORED_AS[table].name, count, count - after[table], after[table]) for table, count in before.items())
+    return constant_table(layer.spark, report, DELETION_REPORT)

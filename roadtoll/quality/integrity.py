@@ -98,7 +98,7 @@ def verify_keys(tables: Mapping[Table, DataFrame], links: Sequence[Link] = ()) -
 
 def orphan_rows(silver: Silver) -> DataFrame:
     """Every Silver row whose parent is missing, and every accident without road, vehicle or person."""
-    accidents, lieux, vehicules, usagers = silver
+    accidents, lieux, vehicules, usagers = silver.by_table().values()
     by_accident, by_vehicle = ["num_acc"], ["num_acc", "num_veh"]
     problems = {
         "lieu_without_accident": (lieux, accidents, by_accident),

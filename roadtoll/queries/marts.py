@@ -73,7 +73,7 @@ def mart_weekly_late_refresh(
     """Store the weekly mart of a first load, then merge in the weeks that a second load touches."""
     silver, layer = Inputs(spark, data_dir).silver, new_layer(spark, "marts")
     in_first_load = is_before("date_chargement", second_load_from)
-    first_load = silver._replace(accidents=silver.accidents.where(in_first_load))
+    first_load = silver.with_accidents(silver.accidents.where(in_first_load))
     with layer.update() as update:
         update.replace(WEEKLY_MART, marts.weekly_stats(facts.accident_measures(first_load)))
     return jobs.refresh_weeks(silver, silver.accidents.where(~in_first_load), layer)

@@ -12,6 +12,10 @@ from roadtoll.tables import facts
 from roadtoll.tables.triage import accepted_rows
 
 
+def _stored_tables(spark: SparkSession, data_dir: str) -> dict[schemas.Table, DataFrame]:
+    return {schemas.STORED_AS[table]: rows for table, rows in Inputs(spark, data_dir).silver.by_table().items()}
+
+
 def bronze_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each single-valued Bronze column would survive a strictly typed load."""
     return profiles.schema_conformance(Inputs(spark, data_dir).as_written(schemas.BRONZE))
@@ -62,21 +66,18 @@ def approx_load_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def check_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver values outside each column's range, under the original and the relaxed limits."""
-    silver = dict(zip(schemas.STORED_TABLES, Inputs(spark, data_dir).silver))
-    return rules.rule_violations(silver, rules.SILVER_RANGES)
+    return rules.rule_violations(_stored_tables(spark, data_dir), rules.SILVER_RANGES)
 
 
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows that lack a value which Gold needs, or have only half of a position."""
-    silver = dict(zip(schemas.STORED_TABLES, Inputs(spark, data_dir).silver))
-    report = rules.rule_violations(silver, rules.SILVER_PRESENCE)
+    report = rules.rule_violations(_stored_tables(spark, data_dir), rules.SILVER_PRESENCE)
     return report.selectExpr("table_name", "column_name", "nb_rows", "nb_violations_base AS nb_violations")
 
 
 def silver_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each Silver table, its rows, its distinct keys, and the links to it that find no row."""
-    silver = dict(zip(schemas.SILVER_TABLES, Inputs(spark, data_dir).silver))
-    return integrity.key_report(silver, integrity.SILVER_LINKS)
+    return integrity.key_report(Inputs(spark, data_dir).silver.by_table(), integrity.SILVER_LINKS)
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:

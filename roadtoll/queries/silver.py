@@ -51,7 +51,7 @@ def silver_incremental_load(spark: SparkSession, data_dir: str, mark: datetime =
     inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "silver")
     jobs.import_silver(inputs.silver, mark, layer)
     jobs.load_increment(inputs.bronze, inputs.codebook, layer)
-    return jobs.accident_origins(Silver.of(layer.snapshot()))
+    return jobs.accident_origins(Silver(layer.snapshot().read))
 
 
 def silver_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,7 @@ LIEUX = replace(STORED_LIEUX, name="lieux")
 VEHICULES = STORED_VEHICULES.extended("list_position int", name="vehicules")
 USAGERS = STORED_USAGERS.extended("list_position int, age_au_moment_accident int", name="usagers")
 SILVER_TABLES = (ACCIDENTS, LIEUX, VEHICULES, USAGERS)
+STORED_AS = dict(zip(SILVER_TABLES, STORED_TABLES))
 QUARANTINE = BRONZE.extended("status string", name="quarantine")
 
 # Gold dimensions

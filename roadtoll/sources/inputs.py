@@ -1,8 +1,8 @@
 """The folder of input tables from which jobs and queries start."""
 
 import hashlib
-from functools import cached_property
-from typing import NamedTuple
+from collections.abc import Callable
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,18 +13,41 @@ from roadtoll.sources.files import Folder
 from roadtoll.sources.layer import Layer, Snapshot
 
 
-class Silver(NamedTuple):
-    """The four normalised tables, wherever they come from."""
+class Silver:
+    """The four normalised tables, wherever they come from: `Silver(snapshot.read)` are those of a layer.
 
-    accidents: DataFrame
-    lieux: DataFrame
-    vehicules: DataFrame
-    usagers: DataFrame
+    Each is opened on first use, since merely listing the files of a large table takes a while.
+    """
+
+    def __init__(self, open_table: Callable[[Table], DataFrame]):
+        self._open = cache(open_table)
 
     @classmethod
-    def of(cls, snapshot: Snapshot) -> "Silver":
-        """The tables of a Silver layer."""
-        return cls(*map(snapshot.read, schemas.SILVER_TABLES))
+    def of(cls, accidents: DataFrame, lieux: DataFrame, vehicules: DataFrame, usagers: DataFrame) -> "Silver":
+        return cls(dict(zip(schemas.SILVER_TABLES, (accidents, lieux, vehicules, usagers))).get)
+
+    @property
+    def accidents(self) -> DataFrame:
+        return self._open(schemas.ACCIDENTS)
+
+    @property
+    def lieux(self) -> DataFrame:
+        return self._open(schemas.LIEUX)
+
+    @property
+    def vehicules(self) -> DataFrame:
+        return self._open(schemas.VEHICULES)
+
+    @property
+    def usagers(self) -> DataFrame:
+        return self._open(schemas.USAGERS)
+
+    def by_table(self) -> dict[Table, DataFrame]:
+        return {table: self._open(table) for table in schemas.SILVER_TABLES}
+
+    def with_accidents(self, accidents: DataFrame) -> "Silver":
+        """The same roads, vehicles and persons, under other accident rows."""
+        return Silver(lambda table: accidents if table == schemas.ACCIDENTS else self._open(table))
 
 
 class Inputs:
@@ -79,7 +102,7 @@ class Inputs:
     @cached_property
     def silver(self) -> Silver:
         layer = self._layer("silver")
-        return Silver.of(layer) if layer.version else Silver(*map(self.read, schemas.STORED_TABLES))
+        return Silver(layer.read if layer.version else lambda table: self.read(schemas.STORED_AS[table]))
 
     @cached_property
     def communes(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadtoll.functions.text import clean
 from roadtoll.operators.codebook import Codebook
 from roadtoll.plans.silver import note_last_person_id
-from roadtoll.schemas import ACCIDENTS, QUARANTINE, SILVER_TABLES, USAGERS
+from roadtoll.schemas import ACCIDENTS, QUARANTINE, USAGERS
 from roadtoll.sources.layer import Layer, Snapshot, Update
 from roadtoll.sources.scratch import materialized
 from roadtoll.streaming.runner import start
@@ -32,7 +32,7 @@ def feed_silver(
             tables = {ACCIDENTS: silver.accidents(accepted, codebook)}
         else:
             first_person_id = note_last_person_id(update, update.read(USAGERS)) + 1
-            tables = dict(zip(SILVER_TABLES, silver.normalise(accepted, codebook, first_person_id)))
+            tables = silver.normalise(accepted, codebook, first_person_id).by_table()
         update.append_all({**tables, QUARANTINE: triage.rejected(rows)})
 
     def store(batch: DataFrame, _batch_id: int, update: Update) -> None:

@@ -154,7 +154,7 @@ def fait_accidents(accidents: DataFrame, silver: Silver, keyed: AccidentDimensio
     route_ids = road_codes(silver.lieux).select("num_acc", road).join(keyed.roads.select(road, "route_id"), "road")
     condition_ids = keyed.conditions.select("condition_id", *CONDITION_CODES).toDF("condition_id", *_CONDITION_COLUMNS)
     fact = (
-        accident_measures(silver._replace(accidents=accidents))
+        accident_measures(silver.with_accidents(accidents))
         .join(route_ids.drop("road"), "num_acc", "left")
         .join(keyed.geography.select("com_code", "geo_id"), "com_code", "left")
         .join(condition_ids, _CONDITION_COLUMNS, "left")

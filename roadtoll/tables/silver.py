@@ -157,6 +157,7 @@ def vehicules(accepted: DataFrame, codebook: Codebook) -> DataFrame:
 def usagers(accepted: DataFrame, codebook: Codebook, first_id: int = 1) -> DataFrame:
     """One row per person, under an `id_usager` that is unique, at least `first_id`, and has gaps.
 
+    Each partition numbers its persons in a range of its own, so a task that runs again can't cause a clash.
     Deliveries don't say which vehicle a person was in, so each takes the mark at their own position.
     """
     listed = unpack(accepted, PERSON_LISTS, keep=["num_acc", "date_accident"])
@@ -182,7 +183,7 @@ def usagers(accepted: DataFrame, codebook: Codebook, first_id: int = 1) -> DataF
 
 def normalise(accepted: DataFrame, codebook: Codebook, first_person_id: int = 1) -> Silver:
     """All four tables. Each reads only its own Bronze columns, so together they scan Bronze about once."""
-    return Silver(
+    return Silver.of(
         accidents(accepted, codebook),
         lieux(accepted, codebook),
         vehicules(accepted, codebook),
@@ -196,7 +197,7 @@ def with_derived_columns(silver: Silver) -> Silver:
         return silver
     unknown = F.lit(None)
     days = silver.accidents.select("num_acc", "date_accident")
-    return Silver(
+    return Silver.of(
         silver.accidents.select("*", *_date_parts(), unknown.alias("source_row_id")),
         silver.lieux,
         silver.vehicules.withColumn("list_position", unknown),

@@ -44,7 +44,7 @@ def frame(spark: SparkSession, table: Table | str, rows: Iterable[Mapping | tupl
 
 def silver_of(spark: SparkSession, accidents=(), lieux=(), vehicules=(), usagers=()) -> Silver:
     tables = zip(schemas.STORED_TABLES, (accidents, lieux, vehicules, usagers))
-    return Silver(*(frame(spark, table, rows) for table, rows in tables))
+    return Silver.of(*(frame(spark, table, rows) for table, rows in tables))
 
 
 def write_file(path: Path, table: Table, rows: Iterable[Mapping]) -> None:

@@ -33,7 +33,7 @@ def test_segments_are_tight_and_settled(spark, data_root, scale):
 
 def test_segments_do_not_depend_on_the_layout_of_the_input(spark, sample_dir, layer):
     inputs = Inputs(spark, sample_dir)
-    reshuffled = Silver(*(rows.repartition(11) for rows in inputs.silver))
+    reshuffled = Silver.of(*(rows.repartition(11) for rows in inputs.silver.by_table().values()))
     first, second = (jobs.segment_communes(silver, inputs.communes, layer) for silver in (inputs.silver, reshuffled))
     assert rows_of(first) == rows_of(second)
     assert layer.read(segments.SEGMENT_CENTRES).count() == 5
@@ -76,10 +76,18 @@ def test_scores_ignore_the_scored_labels_and_come_back_from_the_stored_model(odd
     assert_same_rows(probabilities(severity.score(later, jobs.load_severity_model(layer))), original)
 
     all_killed = F.when(F.col("id_usager").isin([person for person, _ in original]), 2).otherwise(F.col("gravite"))
-    relabelled = odd.silver._replace(usagers=odd.silver.usagers.withColumn("gravite", all_killed))
+    *others, usagers = odd.silver.by_table().values()
+    relabelled = Silver.of(*others, usagers.withColumn("gravite", all_killed))
     assert_same_rows(probabilities(jobs.train_and_score_severity(relabelled, SCORED_FROM, layer)), original)
 
 
+@pytest.mark.parametrize(("injury", "probability"), [(1, 0.0), (2, 1.0)])
+def test_a_history_with_one_outcome_predicts_that_outcome(spark, layer, injury, probability):
+    persons = [{"id_usager": 1, "num_acc": "old", "gravite": injury}, {"id_usager": 2, "num_acc": "new", "gravite": 4}]
+    silver = silver_of(spark, accidents=[("old", date(2019, 12, 31)), ("new", SCORED_FROM)], usagers=persons)
+    assert rows_of(jobs.train_and_score_severity(silver, SCORED_FROM, layer)) == [(2, "new", False, probability)]
+
+
 def test_without_history_every_probability_is_a_half(spark, layer):
     persons = [{"id_usager": n, "num_acc": number, "gravite": n} for n, number in [(2, "1"), (3, "orphan"), (9, "1")]]
     silver = silver_of(spark, accidents=[("1", SCORED_FROM)], usagers=persons)

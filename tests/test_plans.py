@@ -118,7 +118,7 @@ def flooded(spark) -> tuple[DataFrame, Silver]:
         return materialize(declared.conform(spark.range(0, 60_000, numPartitions=8).selectExpr(*columns)))
 
     hot = "md5(string(IF(id % 3 = 0, 0, id)))"
-    return table(BRONZE, row_id="xxhash64(id)", num_acc=hot), Silver(
+    return table(BRONZE, row_id="xxhash64(id)", num_acc=hot), Silver.of(
         table(STORED_ACCIDENTS, num_acc="md5(string(id))", date_accident="current_date()"),
         table(STORED_LIEUX, num_acc="md5(string(id))"),
         table(STORED_VEHICULES, num_acc=hot, num_veh="md5(string(id))"),

@@ -27,7 +27,7 @@ def delivered(row_id: int, num_acc: str | None, loaded_in: int = 2020, **values:
 
 
 def contents(layer: Layer) -> list:
-    return [rows_of(rows) for rows in Silver.of(layer.snapshot())]
+    return [rows_of(rows) for rows in map(layer.read, SILVER_TABLES)]
 
 
 def stop(*_):
@@ -95,7 +95,7 @@ def test_increments_insert_once_replace_orphans_and_survive_a_stop(spark, codebo
 
     assert jobs.load_increment(bronze, codebook, layer) == 1
     assert layer.snapshot().notes[jobs.MARK] == "2021-01-01 00:00:00"
-    accidents, lieux, vehicules, usagers = Silver.of(layer.snapshot())
+    accidents, lieux, vehicules, usagers = map(layer.read, SILVER_TABLES)
     assert rows_of(accidents, "num_acc", "annee", "source_row_id") == [("new", 2016, 3), ("stored", 2015, None)]
     assert rows_of(lieux, "num_acc") == [("new",)]
     assert rows_of(vehicules, "num_acc", "num_veh") == [("new", "A01"), ("new", "B01"), ("still orphaned", "A01")]
@@ -115,10 +115,10 @@ def test_deleted_accidents_take_their_rows_along_and_can_be_loaded_again(spark,
     ids_ever_given = rows_of(layer.read(USAGERS), "id_usager")
 
     numbers = jobs.delivered_numbers(frame(spark, BRONZE, second))
-    report = jobs.delete_accidents(numbers, Silver.of(layer.snapshot()), layer)
+    report = jobs.delete_accidents(numbers, Silver(layer.snapshot().read), layer)
     assert [counts for _, *counts in rows_of(report)] == [[2, 1, 1], [2, 1, 1], [6, 3, 3], [4, 2, 2]]
     remaining = contents(layer)
-    assert rows_of(jobs.delete_accidents(numbers, Silver.of(layer.snapshot()), layer), "nb_deleted") == 4 * [(0,)]
+    assert rows_of(jobs.delete_accidents(numbers, Silver(layer.snapshot().read), layer), "nb_deleted") == 4 * [(0,)]
     assert contents(layer) == remaining
 
     jobs.load_increment(frame(spark, BRONZE, first + second), codebook, layer)
