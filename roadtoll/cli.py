@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,9 +84,19 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query, and show its first rows or write them all."""
-    result = catalogue()[args.name](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
+    _output(catalogue()[args.name](spark, args.source), args.output)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the tables of the layers, and show its first rows or write them all."""
+    _, warehouse = _open(spark, args)
+    warehouse.create_views()
+    _output(spark.sql(args.statement), args.output)
+
+
+def _output(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         _show(result)
 
@@ -96,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def command(name: str, action, *, has_target: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *, has_target: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
         options.add_argument("--source", required=True, help="the folder of input tables")
@@ -106,7 +116,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, has_target=False)
     query.add_argument("name", choices=catalogue(), metavar="name")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
+    for options in (query, sql):
+        options.add_argument("--output", help="a new folder for the result, as Parquet")
     landing = command("land", _land)
     landing.add_argument("format", choices=DELIVERY_READERS)
     landing.add_argument("delivery", help="the delivered file or folder")

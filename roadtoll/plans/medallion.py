@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from roadtoll import schemas
 from roadtoll.plans import marts
 from roadtoll.plans.gold import build_gold
 from roadtoll.plans.ingest import open_bronze
@@ -29,6 +30,18 @@ class Warehouse(NamedTuple):
         derived = (Layer(inputs.spark, f"{path}/{name}") for name in ("silver", "gold", "marts"))
         return cls(open_bronze(inputs, f"{path}/bronze"), *derived)
 
+    def create_views(self) -> None:
+        """Make the current version of every table a temporary view of its name, for Spark SQL."""
+        contents = {
+            self.bronze: (schemas.LANDED, schemas.UNREADABLE),
+            self.silver: (*schemas.SILVER_TABLES, schemas.QUARANTINE),
+            self.gold: (*schemas.DIMENSIONS, *schemas.FACTS, schemas.REJECTED_VEHICULES, schemas.REJECTED_USAGERS),
+            self.marts: (*schemas.MARTS, QUALITY_KPIS),
+        }
+        for layer, tables in contents.items():
+            for table, rows in layer.snapshot().read_all(tables).items():
+                rows.createOrReplaceTempView(table.name)
+
 
 def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
     """Build Silver, Gold, the marts and the quality indicators under `target`, each from the layer before.

@@ -35,7 +35,11 @@ def test_from_first_delivery_to_analysis(spark, tmp_path):
     roadtoll("gold", "--year", 2016)
     roadtoll("marts")
     roadtoll("query", "victims_by_hour", "--output", tmp_path / "hours")
+    star = """SELECT d.nom_jour, count(*), sum(f.score_gravite_total) AS score
+        FROM fait_accidents f JOIN dim_date d ON d.date_id = f.date_id GROUP BY d.nom_jour"""
+    roadtoll("sql", star, "--output", tmp_path / "weekdays")
 
+    assert rows_of(spark.read.parquet(str(tmp_path / "weekdays"))) == [("Lundi", 2, 220)]
     weekly = Layer(spark, str(home / "marts")).read(schemas.WEEKLY_MART)
     assert rows_of(weekly, "annee", "semaine_annee", "nb_accidents", "nb_tues") == [(2016, 1, 2, 2)]
     assert rows_of(spark.read.parquet(str(tmp_path / "hours")), "heure", "nb_victimes") == [(8, 2), (23, 2)]

@@ -72,7 +72,18 @@ def test_sketches_of_separate_loads_combine(spark):
     assert rows_of(overall) == [("adr", 0, 0), ("com_code", 0, 0), ("num_acc", 120, 90)]
 
 
-def test_delay_quantiles_are_within_their_rank_error(spark):
+def assert_within_rank_error(report: list[tuple], delays: dict) -> None:
+    assert {name: (count, longest) for name, count, *_, longest in report} == {
+        name: (len(listed), max(listed)) for name, listed in delays.items()
+    }
+    for name, count, *quantiles, _ in report:
+        for share, quantile in zip((0.5, 0.75, 0.95), quantiles, strict=True):
+            assert quantile in delays[name]
+            assert sum(delay < quantile for delay in delays[name]) / count <= share + 0.01
+            assert sum(delay <= quantile for delay in delays[name]) / count >= share - 0.01
+
+
+def test_delay_quantiles_of_large_and_tiny_groups(spark):
     rng, day = random.Random(2), date(2016, 1, 1)
     delays = {"large": [int(rng.expovariate(0.01)) - 5 for _ in range(20_000)], None: [3], "pair": [-2, 7]}
     accidents = [
@@ -81,13 +92,14 @@ def test_delay_quantiles_are_within_their_rank_error(spark):
         for delay in listed
     ]
     accidents.append({"departement_code": "never loaded", "date_accident": day})
-    report = rows_of(sketches.load_delay_quantiles(frame(spark, STORED_ACCIDENTS, accidents).repartition(7)))
+    report = sketches.load_delay_quantiles(frame(spark, STORED_ACCIDENTS, accidents).repartition(7))
+    assert_within_rank_error(rows_of(report), delays)
 
-    assert [(name, count, longest) for name, count, *_, longest in report] == [
-        (name, len(delays[name]), max(delays[name])) for name in (None, "large", "pair")
-    ]
-    for name, count, *quantiles, _ in report:
-        for share, quantile in zip((0.5, 0.75, 0.95), quantiles, strict=True):
-            assert quantile in delays[name]
-            assert sum(delay < quantile for delay in delays[name]) / count <= share + 0.01
-            assert sum(delay <= quantile for delay in delays[name]) / count >= share - 0.01
+
+def test_delay_quantiles_of_the_sample_tables(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    delays = database(folder).sql(
+        """SELECT departement_code, list(date_chargement::DATE - date_accident)
+        FROM stored_accidents WHERE date_chargement IS NOT NULL GROUP BY ALL"""
+    )
+    assert_within_rank_error(rows_of(queries.approx_load_delay_quantiles(spark, folder)), dict(delays.fetchall()))
