@@ -50,32 +50,34 @@ def accident_fact_kpis(fact: DataFrame) -> DataFrame:
 def victims_by_grain(silver: Silver) -> DataFrame:
     """Victims per department as each fact counts them. A lower grain loses the persons it can't link.
 
-    The person count is taken twice: by each person's own accident number, and by that of their vehicle.
-    The query fails if the two disagree.
+    Persons are counted along both of their links: straight to their accident, and through their vehicle. The
+    query fails if the two disagree, as they do when a vehicle is stored twice.
     """
+    key = facts.VEHICLE_KEY
     in_person_fact = Measure(f"count_if({facts.HAS_VALID_CODES})")
     victims = silver.usagers.where(F.col("gravite").isin(*people.VICTIMS))
-    by_mark = victims.groupBy(*facts.VEHICLE_KEY).agg(*totals(victims=VICTIMS, valid=in_person_fact))
-    vehicles = silver.vehicules.selectExpr("num_acc AS vehicle_num_acc", "num_veh AS vehicle_num_veh")
-    links = """stack(2,
-        num_acc, victims, 0L, IF(vehicle_num_acc IS NULL, 0, valid), 0L,
-        vehicle_num_acc, 0L, victims, 0L, valid
-    ) AS (num_acc, nb_accident_grain, nb_vehicle_grain, nb_direct, nb_through_vehicle)"""
-    counts = ("nb_accident_grain", "nb_vehicle_grain", "nb_direct", "nb_through_vehicle")
+    by_mark = victims.groupBy(*key).agg(*totals(victims=VICTIMS, valid=in_person_fact))
+
     by_accident = (
-        by_mark.join(vehicles, F.expr("num_acc = vehicle_num_acc AND num_veh = vehicle_num_veh"), "left")
-        .selectExpr(links)
+        by_mark.join(silver.vehicules.selectExpr(*key, "true AS has_vehicle").distinct(), key, "left")
         .groupBy("num_acc")
-        .agg(*sums(*counts))
+        .agg(F.expr("sum(victims) AS nb_accident_grain"), F.expr("sum(IF(has_vehicle, valid, 0)) AS nb_direct"))
+    )
+    direct = silver.accidents.select("num_acc", "departement_code").join(by_accident, "num_acc", "left")
+    through_vehicles = (
+        facts.linked_vehicles(silver.vehicules, silver.accidents, "departement_code")
+        .join(by_mark, key)
+        .selectExpr("departement_code", "victims AS nb_vehicle_grain", "valid AS nb_through_vehicles")
     )
-    verified = F.when(F.expr("nb_direct = nb_through_vehicle"), F.col("nb_direct")).otherwise(
-        F.raise_error("Persons reach other accidents directly than through their vehicles.")
+
+    verified = F.when(F.expr("nb_direct = nb_through_vehicles"), F.col("nb_direct")).otherwise(
+        F.raise_error("The persons linked directly and those linked through vehicles differ in number.")
     )
     return (
-        silver.accidents.join(by_accident, "num_acc", "left")
-        .fillna(0, list(counts))
+        direct.unionByName(through_vehicles, allowMissingColumns=True)
         .groupBy("departement_code")
-        .agg(*sums(*counts))
+        .agg(*sums("nb_accident_grain", "nb_vehicle_grain", "nb_direct", "nb_through_vehicles"))
+        .fillna(0)
         .select("departement_code", "nb_accident_grain", "nb_vehicle_grain", verified.alias("nb_person_grain"))
         .withColumn("nb_lost", F.expr("nb_accident_grain - nb_person_grain"))
     )

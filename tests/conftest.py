@@ -18,7 +18,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

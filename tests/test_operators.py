@@ -47,6 +47,16 @@ def test_dense_ids_have_no_gaps_and_ignore_the_partitioning(spark):
     assert rows_of(with_dense_id(keys.repartition(13), "id", ["key"], after=10)) == numbered
 
 
+def test_dense_ids_survive_the_loss_of_all_shuffle_output_halfway(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    numbered = with_dense_id(spark.range(5_000).toDF("key").repartition(7), "id", ["key"])
+    partition_by_partition = numbered.toLocalIterator()
+    first = next(partition_by_partition)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(row.id for row in (first, *partition_by_partition)) == list(range(1, 5_001))
+
+
 def test_dense_ids_follow_the_key_if_the_blocks_do(spark):
     keys = spark.range(-300, 300, 7).toDF("key").repartition(5)
     numbered = with_dense_id(keys, "id", ["key"], block=F.shiftright("key", 5))

@@ -2,15 +2,16 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from roadtoll.errors import IntegrityError, SchemaError
 from roadtoll.quality import integrity, profiles, sketches
-from roadtoll.quality.indicators import accident_fact_kpis
+from roadtoll.quality.indicators import accident_fact_kpis, victims_by_grain
 from roadtoll.queries import quality as queries
 from roadtoll.queries.sql_parts import clean
 from roadtoll.schemas import BRONZE, FAIT_ACCIDENTS, STORED_ACCIDENTS, Table
 from tests.comparison import database, rows_of
-from tests.datasets import frame
+from tests.datasets import frame, silver_of
 
 PARENTS = Table("parents", "id int", key=("id",))
 CHILDREN = Table("children", "id bigint, parent int", key=("id",))
@@ -39,6 +40,13 @@ def test_indicators_catch_a_damaged_fact_and_respect_their_thresholds(spark):
     ]
 
 
+def test_a_vehicle_stored_twice_makes_the_two_links_disagree(spark):
+    victim = {"num_acc": "1", "num_veh": "A01", "categorie_usager": 1, "gravite": 2}
+    silver = silver_of(spark, accidents=[("1",)], vehicules=2 * [("1", "A01")], usagers=[victim])
+    with pytest.raises(SparkRuntimeException, match="differ in number"):
+        victims_by_grain(silver).collect()
+
+
 def test_conformance_fails_on_another_set_of_columns(spark):
     with pytest.raises(SchemaError, match="missing columns intsect; undeclared columns int"):
         profiles.schema_conformance(BRONZE.empty(spark).withColumnRenamed("intsect", "int"))
