@@ -43,15 +43,19 @@ def build_gold(silver: Silver, lookups: Inputs, layer: Layer, **notes: Any) -> D
     Raises:
         IntegrityError: if a key repeats, a link finds no row, or a Silver row is neither kept nor rejected.
     """
+    accidents = facts.numbered_accidents(silver)
     first_tables = {
         **complete_dimensions(silver, lookups),
         schemas.REJECTED_VEHICULES: facts.rejected_vehicles(silver),
         schemas.REJECTED_USAGERS: facts.rejected_persons(silver),
     }
     with layer.update() as update:
-        first_steps = [lambda: update.replace_all(first_tables), lambda: materialize(facts.numbered_vehicles(silver))]
+        first_steps = [
+            lambda: update.replace_all(first_tables),
+            lambda: materialize(facts.numbered_vehicles(accidents, silver)),
+        ]
         counts, vehicles = concurrently(layer.spark, first_steps)
-        counts |= update.replace_all(_facts(silver, vehicles, update))
+        counts |= update.replace_all(_facts(accidents, vehicles, silver, update))
         rejected = {FAIT_VEHICULES: counts[schemas.REJECTED_VEHICULES], FAIT_USAGERS: counts[schemas.REJECTED_USAGERS]}
         accounted_for = {fact: counts[fact] + rejected.get(fact, 0) for fact in schemas.FACTS}
         checks = [
@@ -65,9 +69,9 @@ def build_gold(silver: Silver, lookups: Inputs, layer: Layer, **notes: Any) -> D
     return constant_table(layer.spark, report, "table_name string, nb_lignes bigint, nb_rejected bigint")
 
 
-def _facts(silver: Silver, vehicles: DataFrame, gold: Snapshot) -> dict[Table, DataFrame]:
+def _facts(accidents: DataFrame, vehicles: DataFrame, silver: Silver, gold: Snapshot) -> dict[Table, DataFrame]:
     return {
-        FAIT_ACCIDENTS: facts.fait_accidents(facts.numbered_accidents(silver), silver, AccidentDimensions.stored(gold)),
+        FAIT_ACCIDENTS: facts.fait_accidents(accidents, silver, AccidentDimensions.stored(gold)),
         FAIT_VEHICULES: facts.fait_vehicules(vehicles, silver.usagers, gold.read(schemas.DIM_VEHICULE)),
         FAIT_USAGERS: facts.fait_usagers(silver.usagers, vehicles),
     }

@@ -4,6 +4,7 @@ The four tables, the quarantine and the load mark are always published together.
 layer as it was, and can simply be run again.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
@@ -16,7 +17,7 @@ from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.keys import highest
 from roadtoll.operators.packed import item_count, items
 from roadtoll.quality.integrity import SILVER_LINKS, row_counts, verify_keys
-from roadtoll.schemas import ACCIDENTS, LIEUX, QUARANTINE, SILVER_TABLES, STORED_AS, USAGERS, VEHICULES
+from roadtoll.schemas import ACCIDENTS, LIEUX, QUARANTINE, SILVER_TABLES, USAGERS, VEHICULES, Table
 from roadtoll.session import concurrently
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Silver
@@ -165,22 +166,28 @@ def delivered_numbers(bronze: DataFrame) -> DataFrame:
     return bronze.select(clean("num_acc").alias("num_acc")).distinct()
 
 
-def delete_accidents(numbers: DataFrame, silver: Silver, layer: Layer) -> DataFrame:
+def delete_accidents(
+    numbers: DataFrame, silver: Silver, layer: Layer, tables: Sequence[Table] = SILVER_TABLES
+) -> DataFrame:
     """Store `silver` in the layer without the accidents in `numbers`, and without any orphans.
 
-    `silver` may be the layer's own content. Returns each table's rows before, deleted and after.
+    `silver` may be the layer's own content, and `tables` declares its four tables. Returns the rows of each
+    before, deleted and after.
     """
-    accidents = materialize(silver.accidents.join(numbers, "num_acc", "left_anti"))
-    children = (silver.lieux, silver.vehicules, silver.usagers)
-    lieux, vehicules, usagers = (rows.join(accidents, "num_acc", "left_semi") for rows in children)
-    marks = silver.vehicules.selectExpr(*VEHICLE_KEY, "true AS has_vehicle")
-    usagers = usagers.join(marks, VEHICLE_KEY, "left").where("num_veh IS NULL OR has_vehicle")
-    remaining = with_derived_columns(Silver.of(accidents, lieux, vehicules, usagers))
-
-    before = row_counts(silver.by_table())
+    before = row_counts(dict(zip(tables, silver.by_table().values())))
+    accident_table, *child_tables = tables
     with layer.update() as update:
         note_last_person_id(update, silver.usagers)
-        after = update.replace_all(remaining.by_table())
-        verify_keys(update.read_all(SILVER_TABLES), SILVER_LINKS)
-    report = ((STORED_AS[table].name, count, count - after[table], after[table]) for table, count in before.items())
+        after = update.replace_all({accident_table: silver.accidents.join(numbers, "num_acc", "left_anti")})
+        children = _children_of(update.read(accident_table), silver)
+        after |= update.replace_all(dict(zip(child_tables, children)))
+        verify_keys(Silver.of(*map(update.read, tables)).by_table(), SILVER_LINKS)
+    report = ((table.name, before[table], before[table] - after[table], after[table]) for table in tables)
     return constant_table(layer.spark, report, DELETION_REPORT)
+
+
+def _children_of(accidents: DataFrame, silver: Silver) -> list[DataFrame]:
+    """The roads, vehicles and persons of these accidents. A person who names a vehicle needs it to exist."""
+    marks = silver.vehicules.selectExpr(*VEHICLE_KEY, "true AS has_vehicle")
+    usagers = silver.usagers.join(marks, VEHICLE_KEY, "left").where("num_veh IS NULL OR has_vehicle")
+    return [rows.join(accidents, "num_acc", "left_semi") for rows in (silver.lieux, silver.vehicules, usagers)]

@@ -95,15 +95,16 @@ def fait_vehicules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicle fact: category, casualties and collision flags. Orphan vehicles are set aside."""
     inputs = Inputs(spark, data_dir)
     _set_aside(facts.rejected_vehicles(inputs.silver), schemas.REJECTED_VEHICULES)
+    vehicles = facts.numbered_vehicles(facts.numbered_accidents(inputs.silver), inputs.silver)
     categories = dimensions.registered_vehicles(inputs.vehicle_categories)
-    return facts.fait_vehicules(facts.numbered_vehicles(inputs.silver), inputs.silver.usagers, categories)
+    return facts.fait_vehicules(vehicles, inputs.silver.usagers, categories)
 
 
 def fait_usagers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person fact: age band, equipment, score and flags. Persons it can't take are set aside."""
     silver = Inputs(spark, data_dir).silver
     _set_aside(facts.rejected_persons(silver), schemas.REJECTED_USAGERS)
-    return facts.fait_usagers(silver.usagers, facts.numbered_vehicles(silver))
+    return facts.fait_usagers(silver.usagers, facts.numbered_vehicles(facts.numbered_accidents(silver), silver))
 
 
 def fait_accidents_year_partitions(spark: SparkSession, data_dir: str, reloaded_year: int = 2016) -> DataFrame:

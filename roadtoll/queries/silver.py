@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.plans import silver as jobs
+from roadtoll.schemas import STORED_TABLES
 from roadtoll.sources.inputs import Inputs, Silver
 from roadtoll.sources.scratch import new_layer
 from roadtoll.tables import silver
@@ -57,4 +58,5 @@ def silver_incremental_load(spark: SparkSession, data_dir: str, mark: datetime =
 def silver_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored tables without the accidents that Bronze delivers again, and without orphans."""
     inputs = Inputs(spark, data_dir, verify=True)
-    return jobs.delete_accidents(jobs.delivered_numbers(inputs.bronze), inputs.silver, new_layer(spark, "silver"))
+    numbers = jobs.delivered_numbers(inputs.bronze)
+    return jobs.delete_accidents(numbers, inputs.silver, new_layer(spark, "silver"), STORED_TABLES)

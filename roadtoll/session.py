@@ -1,7 +1,8 @@
 """Creating a Spark session for the jobs, and sharing one between concurrent actions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.schemas import EXPORT, UNREADABLE
+from roadtoll.sources.scratch import materialize
 
 CSV_SEPARATOR = ";"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -79,7 +80,8 @@ def csv_lines(lines: DataFrame) -> Delivery:
     """
     text, is_header = F.col("line_text"), F.col("line_no") == 1
     header = F.translate(text, f'{BYTE_ORDER_MARK}"\r', "")
-    foreign_files = (
+    # Materialized, so that Spark sees how few they are and doesn't shuffle all lines by file.
+    foreign_files = materialize(
         lines.where(is_header & (header != CSV_SEPARATOR.join(EXPORT.columns)))
         .selectExpr("source_file", "true AS is_foreign")
         .distinct()

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.schemas import Table
+from roadtoll.session import setting
 from roadtoll.sources.layer import Layer, Snapshot, Update
 
+REPORT_PARTITIONS = 4
 BATCHES_PER_COMPACTION = 100
 
 
@@ -56,7 +58,13 @@ def start(
 
 def replace_each_batch(totals: DataFrame, table: Table, layer: Layer, every: str | None) -> StreamingQuery:
     """Store the whole of a streaming aggregation after each batch. For reports that the calendar bounds."""
-    return start(totals, "complete", lambda rows, _, update: update.replace(table, rows), table.name, layer, every)
+
+    def store(rows: DataFrame, _batch_id: int, update: Update) -> None:
+        update.replace(table, rows)
+
+    # A stream keeps the shuffle width it starts with. The cluster's would mean thousands of tiny files per batch.
+    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", REPORT_PARTITIONS):
+        return start(totals, "complete", store, table.name, layer, every)
 
 
 def upsert_each_batch(totals: DataFrame, table: Table, layer: Layer, every: str | None) -> StreamingQuery:

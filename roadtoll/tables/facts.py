@@ -138,13 +138,13 @@ class AccidentDimensions(NamedTuple):
 
 
 def numbered_accidents(silver: Silver) -> DataFrame:
-    """The accidents with an `accident_id`. It is the same every time, so the facts can be built independently."""
+    """The accidents with their `accident_id`. Every evaluation of the result gives the same ids."""
     return with_dense_id(silver.accidents, "accident_id", ["num_acc"])
 
 
-def numbered_vehicles(silver: Silver) -> DataFrame:
-    """The linked vehicles with `vehicule_id` and `accident_fk`, which the two lower facts share."""
-    vehicles = linked_vehicles(silver.vehicules, numbered_accidents(silver), "accident_id")
+def numbered_vehicles(accidents: DataFrame, silver: Silver) -> DataFrame:
+    """The vehicles of `numbered_accidents` with `vehicule_id` and `accident_fk`, which the two lower facts share."""
+    vehicles = linked_vehicles(silver.vehicules, accidents, "accident_id")
     return with_dense_id(vehicles.withColumnRenamed("accident_id", "accident_fk"), "vehicule_id", VEHICLE_KEY)
 
 
