@@ -171,3 +171,18 @@ def rule_violations(tables: Mapping[Table, DataFrame], rules: Mapping[Table, Seq
         )
         reports.append(rows.agg(F.expr(f"array({counts}) AS rules")).select(F.inline("rules")))
     return reduce(DataFrame.union, reports)
+
+
+def breaches(tables: Mapping[Table, DataFrame], rules: Mapping[Table, Sequence[Rule]]) -> DataFrame:
+    """One row per value that breaks its rule even when relaxed, with the key of its row, its parts joined by '/'."""
+    reports = []
+    for table, rows in tables.items():
+        broken = {rule.column: f"NOT ({rule.relaxed or rule.condition})" for rule in rules[table]}
+        judged = ", ".join(f"'{column}', {is_broken}" for column, is_broken in broken.items())
+        offenders = rows.where(" OR ".join(broken.values())).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"concat_ws('/', {', '.join(table.key)}) AS row_key",
+            f"stack({len(broken)}, {judged}) AS (column_name, is_broken)",
+        )
+        reports.append(offenders.where("is_broken").drop("is_broken"))
+    return reduce(DataFrame.union, reports)

@@ -69,6 +69,11 @@ def check_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rule_violations(_stored_tables(spark, data_dir), rules.SILVER_RANGES)
 
 
+def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row and column of every Silver value outside even the relaxed limits, to have it corrected."""
+    return rules.breaches(_stored_tables(spark, data_dir), rules.SILVER_RANGES)
+
+
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows that lack a value which Gold needs, or have only half of a position."""
     report = rules.rule_violations(_stored_tables(spark, data_dir), rules.SILVER_PRESENCE)

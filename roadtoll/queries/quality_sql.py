@@ -147,19 +147,30 @@ _LIMITS = {
 }
 
 
-def _violations(table: str, column: str, *limits: str) -> str:
+def _outside(column: str, low: str, high: str) -> str:
     reading = {"date_accident": "year", "largeur_terre_plein": "floor", "largeur_chaussee": "floor"}
     value = f"{reading.get(column, '')}({column})"
+    return f"{value} < {low} OR {value} > {high}"
+
+
+def _violations(table: str, column: str, *limits: str) -> str:
     return f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS nb_rows,
         {count(f"{column} IS NULL")} AS nb_null,
-        {count(f"{value} < {limits[0]} OR {value} > {limits[1]}")} AS nb_violations_base,
-        {count(f"{value} < {limits[-2]} OR {value} > {limits[-1]}")} AS nb_violations_relaxed
+        {count(_outside(column, *limits[:2]))} AS nb_violations_base,
+        {count(_outside(column, *limits[-2:]))} AS nb_violations_relaxed
     FROM {table}"""
 
 
-CHECK_RULE_VIOLATIONS = " UNION ALL ".join(
-    _violations(table, *rule.split()) for table, rules in _LIMITS.items() for rule in rules.split(",")
+_RULES = [(table, *rule.split()) for table, rules in _LIMITS.items() for rule in rules.split(",")]
+_ROW_KEYS = {"stored_vehicules": "num_acc || '/' || num_veh", "stored_usagers": "id_usager::VARCHAR"}
+
+CHECK_RULE_VIOLATIONS = " UNION ALL ".join(_violations(*rule) for rule in _RULES)
+
+OUT_OF_RANGE_VALUES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {_ROW_KEYS.get(table, "num_acc")} AS row_key, '{column}' AS column_name
+    FROM {table} WHERE {_outside(column, *limits[-2:])}"""
+    for table, column, *limits in _RULES
 )
 
 MISSING_REQUIRED_VALUES = " UNION ALL ".join(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtoll.operators.dedup import first_per_key
-from roadtoll.schemas import EXPORT, UNREADABLE
+from roadtoll.schemas import EXPORT, PUBLISHER_NAMES, UNREADABLE
 from roadtoll.sources.scratch import materialize
 
 CSV_SEPARATOR = ";"
@@ -49,8 +49,8 @@ def _in_file_order(records: DataFrame, unreadable: DataFrame) -> Delivery:
 
 
 def parquet_export(spark: SparkSession, path: str) -> Delivery:
-    """A Parquet export. Rows that repeat in full stay: Silver decides what counts."""
-    export = spark.read.parquet(path)
+    """A Parquet export, under the publisher's or Bronze's column names. Repeats stay, for Silver to judge."""
+    export = spark.read.parquet(path).withColumnsRenamed(PUBLISHER_NAMES)
     EXPORT.require(export, (column for column in EXPORT.columns if column != "datetime"))
     records = export.selectExpr("*", "_metadata.file_path AS source_file", "_metadata.row_index AS position")
     return _in_file_order(records, UNREADABLE.empty(spark))

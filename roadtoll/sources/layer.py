@@ -39,8 +39,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: Folder):
         self.spark = spark
         self._folder = folder
-        versions = folder.names("versions")
-        saved = json.loads(folder.read_text(f"versions/{versions[-1]}")) if versions else {}
+        latest = folder.last_name("versions/*.json")
+        saved = json.loads(folder.read_text(f"versions/{latest}")) if latest else {}
         self.version: int = saved.get("version", 0)
         self.notes: dict[str, Any] = saved.get("notes", {})
         self.run_log: dict[str, dict[str, float]] = saved.get("run_log", {})

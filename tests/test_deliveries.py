@@ -14,6 +14,7 @@ from roadtoll.schemas import API_PAGES, BRONZE, CSV_LINES, EXPORT, LANDED, UNREA
 from roadtoll.sources import deliveries
 from roadtoll.sources.documents import light_entries, read_documents
 from roadtoll.sources.inputs import Inputs
+from roadtoll.tables.bronze import landed_rows
 from tests.comparison import rows_of
 from tests.datasets import frame, write_file, write_inputs
 
@@ -67,6 +68,11 @@ def test_a_delivery_lands_unchanged_in_order_after_the_stored_rows(spark, sample
     assert rows_of(query(spark, sample_dir), "row_id", *IN_BRONZE) == expected
 
 
+def test_flattened_records_keep_their_order_and_values(spark, sample_dir):
+    records = rows_of(queries.api_records(spark, sample_dir), "page_id", "position", *DELIVERED)
+    assert [record[2:] for record in records] == readable_pages(sample_dir)[0]
+
+
 def test_everything_that_does_not_land_is_listed(spark, sample_dir):
     listed = rows_of(queries.unreadable_deliveries(spark, sample_dir), "source_file", "position")
     assert listed == sorted(readable_lines(sample_dir)[1] | readable_pages(sample_dir)[1])
@@ -132,6 +138,13 @@ def test_an_export_that_lacks_a_column_is_refused(spark, tmp_path):
         deliveries.parquet_export(spark, str(tmp_path / "export.parquet"))
 
 
+def test_a_typed_export_under_bronze_names_lands_as_text(spark, tmp_path):
+    export = Table("export", ", ".join(f"{column} {'int' if column == 'an' else 'string'}" for column in IN_BRONZE))
+    write_file(tmp_path / "export.parquet", export, [{"intsect": "x", "an": 2016}])
+    landed = landed_rows(deliveries.parquet_export(spark, str(tmp_path / "export.parquet")), after_row_id=0)
+    assert rows_of(landed, "row_id", "intsect", "an", "trace_plan") == [(1, "x", "2016", None)]
+
+
 def test_a_delivery_lands_once_with_its_unreadable_lines(spark, tmp_path):
     inputs = Inputs(spark, write_inputs(tmp_path / "inputs", {BRONZE: [{"row_id": 41, "num_acc": "stored"}]}))
     bronze = open_bronze(inputs, str(tmp_path / "bronze"))

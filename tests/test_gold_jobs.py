@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
@@ -9,9 +10,10 @@ from roadtoll.errors import IntegrityError
 from roadtoll.plans import dimensions as dimension_jobs
 from roadtoll.plans import marts
 from roadtoll.plans.gold import build_gold, reload_year
-from roadtoll.quality.rules import GOLD_RULES, rule_violations
+from roadtoll.quality.rules import GOLD_RULES
 from roadtoll.queries import gold as queries
 from roadtoll.queries import marts_sql
+from roadtoll.queries.quality import gold_rule_violations
 from roadtoll.schemas import BRONZE, FAIT_ACCIDENTS, FAIT_VEHICULES
 from roadtoll.sources.layer import Layer, Snapshot
 from roadtoll.tables import dimensions, facts
@@ -85,17 +87,16 @@ def test_marts_from_gold_equal_those_from_silver(gold, odd_dir, mart, statement)
     assert_matches_sql(marts.from_gold(gold)[mart](), statement, odd_dir)
 
 
-def test_gold_breaks_rules_only_with_codes_copied_from_silver(gold):
-    report = rule_violations(gold.read_all(GOLD_RULES), GOLD_RULES).where("nb_violations_base > 0")
-    broken = {(table, column): count for table, column, _, _, count, _ in rows_of(report)}
-    copied = {column for table in (*schemas.STORED_TABLES, schemas.COMMUNES) for column in table.columns}
-    assert {column.removesuffix("_code") for _, column in broken} - copied <= {
-        "categorie",
-        "densite_population",
-        "atm_libelle",
-    }
-    hours = [hour for (hour,) in rows_of(gold.read(FAIT_ACCIDENTS), "heure")]
-    assert broken["fait_accidents", "heure"] == sum(hour not in (None, *range(24)) for hour in hours)
+def test_rule_violations_equal_a_count_rule_by_rule_on_the_stored_files(spark, odd_dir, gold):
+    expected = []
+    for table, rules in GOLD_RULES.items():
+        files = [f"{folder.removeprefix('file:')}/*.parquet" for folder in gold.locations(table)]
+        rows = duckdb.read_parquet(files)
+        for column, condition, relaxed in rules:
+            filters = ("true", f"{column} IS NULL", f"NOT ({condition})", f"NOT ({relaxed or condition})")
+            expected.append((table.name, column, *(len(rows.filter(kept).fetchall()) for kept in filters)))
+    assert any(violations for *_, violations in expected)
+    assert rows_of(gold_rule_violations(spark, odd_dir)) == sorted(expected)
 
 
 def test_a_vehicle_is_rejected_for_the_first_reason_that_applies(spark):

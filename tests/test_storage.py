@@ -46,6 +46,21 @@ def test_a_failed_write_publishes_neither_other_tables_nor_notes(spark, layer):
     assert layer.snapshot().notes == {}
 
 
+def test_the_latest_of_many_versions_is_read(layer):
+    for number in range(1, 31):
+        with layer.update() as update:
+            update.notes["number"] = number
+        assert (layer.snapshot().version, layer.snapshot().notes) == (number, {"number": number})
+
+
+def test_the_draft_of_a_job_that_died_while_publishing_is_ignored(spark, layer, tmp_path):
+    (tmp_path / "layer" / "versions").mkdir(parents=True)
+    (tmp_path / "layer" / "versions" / ".draft-1").write_text('{"version": 1, "tab')
+    assert layer.snapshot().version == 0
+    store(layer, PLAIN, [("a", 1)])
+    assert rows_of(layer.read(PLAIN)) == [("a", 1)]
+
+
 def test_the_later_of_two_concurrent_jobs_fails(spark, layer):
     with pytest.raises(ConcurrentUpdateError), layer.update() as slower:
         slower.replace(PLAIN, frame(spark, PLAIN, [("slower", 1)]))
