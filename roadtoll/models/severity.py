@@ -1,5 +1,7 @@
 """The chance that a person in an accident is killed or hospitalised."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -9,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions import people
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.sources.inputs import Silver
-from roadtoll.sources.scratch import materialize
 from roadtoll.tables.facts import VEHICLE_KEY
 
 LABEL = "est_blesse_grave"
@@ -30,13 +32,10 @@ UNINFORMED_PROBABILITY = 0.5
 def labelled_persons(silver: Silver) -> DataFrame:
     """Each person with a known injury and accident, with the label and the predictors."""
     injury = F.col("gravite")
-    scenes = silver.accidents.join(silver.lieux, "num_acc", "left")
-    # Spark splits a dominant accident's persons over tasks only if the other side is a table, not a join.
-    scenes = materialize(scenes.select("num_acc", "date_accident", *ROAD_PREDICTORS, *ACCIDENT_PREDICTORS))
+    join = partial(join_to_parents, spread_by="id_usager", sample_from=silver.usagers)
+    seated = join(silver.usagers.where(injury.isin(*people.SEVERITY_POINTS)), silver.vehicules, VEHICLE_KEY, "left")
     return (
-        silver.usagers.where(injury.isin(*people.SEVERITY_POINTS))
-        .join(silver.vehicules, VEHICLE_KEY, "left")
-        .join(scenes, "num_acc")
+        join(seated, silver.accidents.join(silver.lieux, "num_acc", "left"), ["num_acc"])
         .withColumn("age", people.age_in(F.year("date_accident"), "annee_naissance"))
         .withColumns({"tranche_age": people.age_band("age"), LABEL: injury.isin(*people.SEVERELY_HURT)})
         .select("id_usager", "num_acc", "date_accident", LABEL, *PREDICTORS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadtoll.errors import IntegrityError
 from roadtoll.functions.text import clean
 from roadtoll.operators.codebook import Codebook
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.keys import highest
 from roadtoll.operators.packed import item_count, items
 from roadtoll.quality.integrity import SILVER_LINKS, row_counts, verify_keys
@@ -130,16 +131,23 @@ def load_increment(bronze: DataFrame, codebook: Codebook, layer: Layer) -> int:
 def _insert_absent(accepted: DataFrame, codebook: Codebook, update: Update) -> int:
     """Append the accidents that Silver lacks, with road, vehicles and persons, in place of any orphans."""
     absent = materialize(accepted.select(*SOURCE_COLUMNS).join(update.read(ACCIDENTS), "num_acc", "left_anti"))
-    children = update.read_all((LIEUX, VEHICULES, USAGERS))
-    first_person_id = note_last_person_id(update, children[USAGERS]) + 1
-    new = normalise(absent, codebook, first_person_id)
+    first_person_id = note_last_person_id(update, update.read(USAGERS)) + 1
 
     # Orphans are rare, and only a table that has some in the way is rewritten.
-    in_the_way = row_counts({table: rows.join(absent, "num_acc", "left_semi") for table, rows in children.items()})
-    update.replace_all(
-        {table: rows.join(absent, "num_acc", "left_anti") for table, rows in children.items() if in_the_way[table]}
-    )
-    return update.append_all(new.by_table())[ACCIDENTS]
+    children = update.read_all((LIEUX, VEHICULES, USAGERS))
+    in_the_way = row_counts(_by_accident(children, absent, "left_semi"))
+    blocked = {table: rows for table, rows in children.items() if in_the_way[table]}
+    update.replace_all(_by_accident(blocked, absent, "left_anti"))
+    return update.append_all(normalise(absent, codebook, first_person_id).by_table())[ACCIDENTS]
+
+
+def _by_accident(children: dict[Table, DataFrame], accidents: DataFrame, how: str) -> dict[Table, DataFrame]:
+    """Each table's rows that belong ('left_semi') or don't belong ('left_anti') to one of the accidents."""
+    numbers = accidents.select("num_acc")
+    return {
+        table: join_to_parents(rows, numbers, ["num_acc"], how, spread_by=table.key[-1])
+        for table, rows in children.items()
+    }
 
 
 def note_last_person_id(update: Update, usagers: DataFrame) -> int:
@@ -188,6 +196,8 @@ def delete_accidents(
 
 def _children_of(accidents: DataFrame, silver: Silver) -> list[DataFrame]:
     """The roads, vehicles and persons of these accidents. A person who names a vehicle needs it to exist."""
+    children = {LIEUX: silver.lieux, VEHICULES: silver.vehicules, USAGERS: silver.usagers}
+    lieux, vehicules, usagers = _by_accident(children, accidents, "left_semi").values()
     marks = silver.vehicules.selectExpr(*VEHICLE_KEY, "true AS has_vehicle")
-    usagers = silver.usagers.join(marks, VEHICLE_KEY, "left").where("num_veh IS NULL OR has_vehicle")
-    return [rows.join(accidents, "num_acc", "left_semi") for rows in (silver.lieux, silver.vehicules, usagers)]
+    usagers = join_to_parents(usagers, marks, VEHICLE_KEY, "left", spread_by="id_usager", sample_from=silver.usagers)
+    return [lieux, vehicules, usagers.where("num_veh IS NULL OR has_vehicle")]

@@ -1,7 +1,7 @@
 """Unique keys and the links between tables."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.errors import IntegrityError
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.schemas import Table
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Silver
@@ -99,18 +100,18 @@ def verify_keys(tables: Mapping[Table, DataFrame], links: Sequence[Link] = ()) -
 def orphan_rows(silver: Silver) -> DataFrame:
     """Every Silver row whose parent is missing, and every accident without road, vehicle or person."""
     accidents, lieux, vehicules, usagers = silver.by_table().values()
-    by_accident, by_vehicle = ["num_acc"], ["num_acc", "num_veh"]
+    without = partial(join_to_parents, how="left_anti")
     problems = {
-        "lieu_without_accident": (lieux, accidents, by_accident),
-        "vehicule_without_accident": (vehicules, accidents, by_accident),
-        "usager_without_accident": (usagers, accidents, by_accident),
-        "usager_without_vehicule": (usagers, vehicules, by_vehicle),
-        "accident_without_lieu": (accidents, lieux, by_accident),
-        "accident_without_vehicule": (accidents, vehicules.select("num_acc").distinct(), by_accident),
-        "accident_without_usager": (accidents, usagers.select("num_acc").distinct(), by_accident),
+        "lieu_without_accident": lieux.join(accidents, "num_acc", "left_anti"),
+        "vehicule_without_accident": without(vehicules, accidents, ["num_acc"], spread_by="num_veh"),
+        "usager_without_accident": without(usagers, accidents, ["num_acc"], spread_by="id_usager"),
+        "usager_without_vehicule": without(usagers, vehicules, ["num_acc", "num_veh"], spread_by="id_usager"),
+        "accident_without_lieu": accidents.join(lieux, "num_acc", "left_anti"),
+        "accident_without_vehicule": accidents.join(vehicules.select("num_acc").distinct(), "num_acc", "left_anti"),
+        "accident_without_usager": accidents.join(usagers.select("num_acc").distinct(), "num_acc", "left_anti"),
     }
     reports = []
-    for problem, (rows, others, key) in problems.items():
+    for problem, rows in problems.items():
         identity = [column for column in ("num_acc", "num_veh", "id_usager") if column in rows.columns]
-        reports.append(rows.join(others, key, "left_anti").select(F.lit(problem).alias("problem"), *identity))
+        reports.append(rows.select(F.lit(problem).alias("problem"), *identity))
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), reports)

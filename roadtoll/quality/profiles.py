@@ -13,6 +13,7 @@ from roadtoll.functions.geo import POSITION_STATUSES, position_status
 from roadtoll.functions.text import clean, number, piece, whole_number
 from roadtoll.functions.values import flag, percent, sums
 from roadtoll.operators.codebook import Codebook
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.packed import item_count, items
 from roadtoll.schemas import BRONZE, BRONZE_TEXT_COLUMNS, PERSON_LISTS, VEHICLE_LISTS
 from roadtoll.sources.constants import constant_table
@@ -139,9 +140,9 @@ def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     """
     compared = sorted(set(BRONZE_TEXT_COLUMNS) - {"num_acc"})
     repeated = materialize(repeated_accidents(bronze).selectExpr("clean_num_acc AS num_acc"))
+    numbered = bronze.withColumn("num_acc", clean("num_acc"))
     versions = (
-        bronze.withColumn("num_acc", clean("num_acc"))
-        .join(repeated, "num_acc", "left_semi")
+        join_to_parents(numbered, repeated, ["num_acc"], "left_semi", spread_by="row_id")
         .groupBy("num_acc", *compared)
         .agg(F.count("*").alias("nb_rows"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
     )

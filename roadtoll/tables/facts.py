@@ -5,6 +5,7 @@ Silver use these and don't pay for surrogate keys, which the `fait_*` functions
 """
 
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from roadtoll.functions import people
 from roadtoll.functions.dates import date_key, is_weekend
 from roadtoll.functions.risk import LIGHT_CODES, WEATHER_CODES, is_night
 from roadtoll.functions.values import flag
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.keys import with_dense_id
 from roadtoll.schemas import DIM_CONDITIONS, DIM_GEOGRAPHIE, DIM_ROUTE, FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES
 from roadtoll.sources.inputs import Silver
@@ -72,7 +74,7 @@ def with_condition_and_road_codes(accidents: DataFrame, lieux: DataFrame) -> Dat
 def linked_vehicles(vehicules: DataFrame, accidents: DataFrame, *inherited: str) -> DataFrame:
     """The vehicles that have a mark and an accident, with its `date_accident` and any `inherited` columns."""
     parents = accidents.select("num_acc", "date_accident", *inherited)
-    return vehicules.where("num_veh IS NOT NULL").join(parents, "num_acc")
+    return join_to_parents(vehicules.where("num_veh IS NOT NULL"), parents, ["num_acc"], spread_by="num_veh")
 
 
 def vehicle_measures(vehicles: DataFrame, usagers: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def vehicle_measures(vehicles: DataFrame, usagers: DataFrame) -> DataFrame:
 
 def linked_persons(usagers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The persons with a valid role and injury in one of the linked `vehicles`, with their `age`."""
-    persons = usagers.where(HAS_VALID_CODES).join(vehicles, VEHICLE_KEY)
+    persons = join_to_parents(usagers.where(HAS_VALID_CODES), vehicles, VEHICLE_KEY, spread_by="id_usager")
     return persons.withColumn("age", people.age_in(F.year("date_accident"), "annee_naissance"))
 
 
@@ -193,28 +195,24 @@ def fait_usagers(usagers: DataFrame, vehicles: DataFrame) -> DataFrame:
     return FAIT_USAGERS.conform(persons.withColumnsRenamed(keys))
 
 
-def _with_has_accident(rows: DataFrame, accidents: DataFrame) -> DataFrame:
-    return rows.join(accidents.selectExpr("num_acc", "true AS has_accident"), "num_acc", "left")
-
-
 def rejected_vehicles(silver: Silver) -> DataFrame:
     """The vehicles that the vehicle fact leaves out, with the `reason`."""
+    accidents = silver.accidents.selectExpr("num_acc", "true AS has_accident")
+    vehicles = join_to_parents(silver.vehicules, accidents, ["num_acc"], "left", spread_by="num_veh")
     reason = F.when(F.isnull("has_accident"), "no_accident").when(F.isnull("num_veh"), "no_num_veh")
-    judged = _with_has_accident(silver.vehicules, silver.accidents).withColumn("reason", reason)
-    return judged.where("reason IS NOT NULL").drop("has_accident")
+    return vehicles.withColumn("reason", reason).where("reason IS NOT NULL").drop("has_accident")
 
 
 def rejected_persons(silver: Silver) -> DataFrame:
     """The persons that the person fact leaves out, with the first `reason` that applies."""
+    join = partial(join_to_parents, how="left", spread_by="id_usager", sample_from=silver.usagers)
     vehicles = linked_vehicles(silver.vehicules, silver.accidents).selectExpr(*VEHICLE_KEY, "true AS is_linked")
-    left_out = silver.usagers.join(vehicles, VEHICLE_KEY, "left").where(
-        f"(is_linked AND {HAS_VALID_CODES}) IS NOT TRUE"
-    )
+    left_out = join(silver.usagers, vehicles, VEHICLE_KEY).where(f"(is_linked AND {HAS_VALID_CODES}) IS NOT TRUE")
     reason = (
         F.when(F.isnull("has_accident"), "no_accident")
         .when(F.isnull("is_linked"), "no_vehicule")
         .when(F.col("gravite").isin(*people.SEVERITY_POINTS), "invalid_categorie_usager")
         .otherwise("invalid_gravite")
     )
-    judged = _with_has_accident(left_out, silver.accidents).withColumn("reason", reason)
-    return judged.drop("has_accident", "is_linked")
+    judged = join(left_out, silver.accidents.selectExpr("num_acc", "true AS has_accident"), ["num_acc"])
+    return judged.withColumn("reason", reason).drop("has_accident", "is_linked")

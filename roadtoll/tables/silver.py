@@ -10,6 +10,7 @@ from roadtoll.functions.text import clean, number, whole_number
 from roadtoll.functions.values import lookup
 from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.dedup import first_per_key
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.packed import unpack
 from roadtoll.schemas import PERSON_LISTS, VEHICLE_LISTS
 from roadtoll.sources.inputs import Silver
@@ -197,9 +198,10 @@ def with_derived_columns(silver: Silver) -> Silver:
         return silver
     unknown = F.lit(None)
     days = silver.accidents.select("num_acc", "date_accident")
+    dated_persons = join_to_parents(silver.usagers, days, ["num_acc"], "left", spread_by="id_usager")
     return Silver.of(
         silver.accidents.select("*", *_date_parts(), unknown.alias("source_row_id")),
         silver.lieux,
         silver.vehicules.withColumn("list_position", unknown),
-        silver.usagers.join(days, "num_acc", "left").select("*", _age(), unknown.alias("list_position")),
+        dated_persons.select("*", _age(), unknown.alias("list_position")),
     )

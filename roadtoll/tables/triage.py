@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions.dates import day_from_parts, iso_day
 from roadtoll.functions.text import clean
 from roadtoll.operators.dedup import first_per_key
+from roadtoll.operators.joins import join_to_parents
 
 FIRST_YEAR, LAST_YEAR = 2005, 2030
 ACCEPTED = "accepted"
@@ -48,8 +49,7 @@ def triage(bronze: DataFrame, repeated: DataFrame) -> DataFrame:
     """Every Bronze row, unchanged, with `clean_num_acc`, `first_row_id`, `date_accident` and `status`.
 
     Args:
-        repeated: the result of `repeated_accidents`. Pass it materialized: Spark then broadcasts it while
-            it is small, and beyond that can split the rows of an accident that floods Bronze.
+        repeated: the result of `repeated_accidents`. Pass it materialized, so that Spark sees how small it is.
     """
     status = (
         F.when(F.isnull("clean_num_acc"), NO_NUMBER)
@@ -58,9 +58,9 @@ def triage(bronze: DataFrame, repeated: DataFrame) -> DataFrame:
         .when(~_is_in_range(), YEAR_OUT_OF_RANGE)
         .otherwise(ACCEPTED)
     )
+    dated = bronze.withColumns({"clean_num_acc": clean("num_acc"), "date_accident": accident_day()})
     return (
-        bronze.withColumns({"clean_num_acc": clean("num_acc"), "date_accident": accident_day()})
-        .join(repeated, "clean_num_acc", "left")
+        join_to_parents(dated, repeated, ["clean_num_acc"], "left", spread_by="row_id")
         .withColumn("first_row_id", F.when(F.isnotnull("clean_num_acc"), F.coalesce("first_row_id", "row_id")))
         .withColumn("status", status)
     )

@@ -2,6 +2,7 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -45,15 +46,16 @@ WITHOUT_STATEMENT = {
 }
 
 
+def assert_query_matches_its_statement(spark, name: str, folder: str) -> None:
+    query = QUERIES[name]
+    statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
+    assert_matches_sql(query(spark, folder), statement, folder, UNSTATED_COLUMNS.get(name, ()))
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected cases, started side by side: on small tables Spark mostly waits for its own planning."""
-
-    def compare(name: str, folder: str) -> None:
-        query = QUERIES[name]
-        statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-        assert_matches_sql(query(spark, folder), statement, folder, UNSTATED_COLUMNS.get(name, ()))
-
+    compare = partial(assert_query_matches_its_statement, spark)
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
