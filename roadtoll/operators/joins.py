@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.session import fits_broadcast, shuffle_partitions
@@ -39,15 +39,20 @@ def join_to_parents(
         return children.join(parents, list(key), how)
 
     many = SALTS_PER_PARTITION * shuffle_partitions(children.sparkSession)
-    salts = F.when(F.xxhash64(*key).isin(hot), many).otherwise(1)
+    salts = F.when(_hash(key).isin(hot), many).otherwise(1)
     dealt = children.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
+def _hash(key: Sequence[str]) -> Column:
+    """Taken over text, so that an int on one side and a bigint on the other agree."""
+    return F.xxhash64(*(F.col(column).cast("string") for column in key))
+
+
 def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """The keys with at least half the rows of an average task."""
-    hashes = rows.select(*key).sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*key).alias("hash"))
+    hashes = rows.select(*key).sample(SAMPLED_SHARE, seed=0).select(_hash(key).alias("hash"))
     frequent = hashes.rollup("hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
     counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     per_task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)

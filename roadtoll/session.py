@@ -1,4 +1,4 @@
-"""Creating a Spark session for the jobs, and sharing one between concurrent actions."""
+"""Creating a Spark session for the jobs, reading its limits, and sharing it between concurrent actions."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor

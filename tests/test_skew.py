@@ -109,6 +109,11 @@ def test_salting_changes_no_row(spark, how):
     assert rows_of(salted) == rows_of(children.join(parents, "key", how))
 
 
+def test_salting_matches_keys_of_different_widths(spark):
+    children = spark.range(20_000).selectExpr("id", "int(id % 2) AS key")
+    assert join_to_parents(children, spark.range(2).toDF("key"), ["key"], spread_by="id").count() == 20_000
+
+
 @pytest.mark.parametrize(
     "name",
     [
