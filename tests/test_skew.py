@@ -1,8 +1,10 @@
 """One accident holds a third of the rows, nothing is broadcast, and Spark's own skew handling is off."""
 
 import shutil
+from contextlib import suppress
 
 import pytest
+from pyspark.errors import ArrayIndexOutOfBoundsException
 from pyspark.sql import SparkSession
 
 from roadtoll.models.severity import labelled_persons
@@ -54,18 +56,22 @@ def shuffles(spark: SparkSession) -> dict:
     return dict(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(statuses.clone()))
 
 
+def partition_sizes(shuffle) -> list[int]:
+    """The bytes in each partition. A shuffle doesn't tell how many it has, and a global total has just one."""
+    outputs, sizes = [output for output in shuffle.mapStatuses() if output], []
+    with suppress(ArrayIndexOutOfBoundsException):
+        for partition in range(PARTITIONS):
+            sizes.append(sum(output.getSizeForBlock(partition) for output in outputs))
+    return sizes
+
+
 def largest_task_share(spark: SparkSession, action) -> float:
     """The largest share that one partition has of any large shuffle that the action causes."""
     earlier = max(shuffles(spark), default=-1)
     rows = action()
     rows.toArrow()
-    shares = []
-    for number, shuffle in shuffles(spark).items():
-        outputs = [output for output in shuffle.mapStatuses() if output] if number > earlier else []
-        sizes = [sum(output.getSizeForBlock(part) for output in outputs) for part in range(PARTITIONS)]
-        if sum(sizes) > LARGE_SHUFFLE_BYTES:
-            shares.append(max(sizes) / sum(sizes))
-    return max(shares)
+    caused = (partition_sizes(shuffle) for number, shuffle in shuffles(spark).items() if number > earlier)
+    return max(max(sizes) / sum(sizes) for sizes in caused if sum(sizes) > LARGE_SHUFFLE_BYTES)
 
 
 @pytest.mark.parametrize(
