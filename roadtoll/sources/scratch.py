@@ -7,9 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll.session import setting
 from roadtoll.sources.files import Folder
 from roadtoll.sources.layer import Layer
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
@@ -40,6 +43,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, _shared_folder(rows.sparkSession).new_subfolder("roadtoll-scratch", until_exit=True))
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """As `materialize`, and free the shuffle files that led to the rows. For jobs of many large steps."""
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return materialize(rows)
+
+
+def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Write a file under `spark.checkpoint.dir` and return its path. It goes when the application ends."""
+    folder = Folder(spark, _shared_folder(spark).new_subfolder("roadtoll-scratch", until_exit=True))
+    folder.create_file(name, content)
+    return f"{folder.path}/{name}"
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, but the files go after the block. For applications that never end, such as streams."""
