@@ -1,9 +1,14 @@
 """Each corpus operator applied to the whole tables of a folder, with a compact row of results for each document."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll.llm.bpe import Lexicon
+from roadtoll.llm.language_model import train_language_model
 from roadtoll.llm.near_duplicates import near_duplicate_groups
+from roadtoll.llm.neighbours import nearest_neighbours
 from roadtoll.llm.packing import measure_documents, pack_documents
 from roadtoll.llm.repeated_passages import remove_repeated_passages
 from roadtoll.llm.secrets import RULES, with_findings
@@ -40,6 +45,12 @@ def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each one whose id is a multiple of 100, with their distance as `score`."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0")).withColumnRenamed("distance", "score")
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chance that each document is toxic, and whether that rejects it."""
     score = toxicity_model(spark, sf_dir).score("text").alias("score")
@@ -47,6 +58,26 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is under a model of four fifths of them, and under their token counts alone."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out(5)))
+    held_out, train_tokens = is_held_out(5).alias("held_out"), F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoding."""
+    docs = read_table(spark, sf_dir, "documents")
+    lexicon = Lexicon.compile(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return lexicon.encode(docs, decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 1,024 words that repeat no source and no text."""
     return pack_documents(measure_documents(read_table(spark, sf_dir, "documents")))
