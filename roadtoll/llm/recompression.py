@@ -78,5 +78,5 @@ def _name_pairs(symbols: Symbols, seed: int) -> tuple[Symbols, np.ndarray]:
 def _context(symbols: Symbols, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What settles the symbols from `firsts` to `lasts`. One past either end lies outside every passage."""
     starts = np.append(symbols.context_starts, np.int32(-1))
-    ends = np.append(symbols.context_ends, symbols.context_ends[-1] + np.int32(1))
+    ends = np.append(symbols.context_ends, symbols.lengths.sum(dtype=np.int32) + np.int32(1))
     return starts[firsts], ends[lasts]

@@ -76,14 +76,16 @@ class _Search:
 
 
 class _ParsedShard:
-    """The texts are parsed as one sequence. Symbols that depend on two of them are interior to no window."""
+    """The texts are parsed as one sequence. Their order differs between visits, so symbols that depend on two go."""
 
     def __init__(self, rows: pa.Table, search: _Search):
         self._search = search
         self._ids = rows["doc_id"].to_numpy()
         self.words = Texts.from_arrow(rows["text"]).words()
         self._tokens = self.words.hashes()
-        self._symbols = interior_symbols(self._tokens, search.window, MIN_SYMBOL_WORDS)
+        symbols = interior_symbols(self._tokens, search.window, MIN_SYMBOL_WORDS)
+        owners = np.concatenate([[-1], self.words.owners, [-2]])
+        self._symbols = symbols.take(np.flatnonzero(owners[symbols.context_starts + 1] == owners[symbols.context_ends]))
         # Half a name is enough here: a collision only sends some more windows to the second census.
         names = self._symbols.names
         no_claims = np.zeros(len(names), np.uint8)

@@ -7,10 +7,10 @@ import pytest
 from roadtoll.llm.arrays import mix
 from roadtoll.llm.queries import passage_dedup
 from roadtoll.llm.recompression import interior_symbols
-from roadtoll.llm.repeated_passages import remove_repeated_passages
+from roadtoll.llm.repeated_passages import _Search, remove_repeated_passages
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import frame, patchwork, prose, read_docs
+from tests.llm.corpora import documents_table, frame, patchwork, prose, read_docs
 
 
 @pytest.mark.parametrize("alphabet", [2, 3, 1000])
@@ -40,6 +40,12 @@ def test_cuts_what_brute_force_cuts(spark, window, shard_bytes):
         assert row.n_removed or row.text == dict(docs)[row.doc_id]
 
 
+def test_a_shard_votes_alike_in_whatever_order_its_rows_arrive():
+    docs, search = patchwork(seed=0), _Search(window=13, n_buckets=3)
+    ballots = [search.symbol_ballot(documents_table(rows)).rows(shard=0) for rows in (docs, docs[::-1])]
+    assert [list(column) for column in ballots[0]] == [list(column) for column in ballots[1]]
+
+
 def test_repeated_and_missing_ids_and_a_very_long_text(spark):
     text = prose(random.Random(0), 200_000)
     docs = [(1, text), (1, text), (None, text), (2, f"new\n{text[-999:]}  end ")]
