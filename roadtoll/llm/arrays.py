@@ -4,14 +4,14 @@ import numpy as np
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND = np.uint64(0x94D049BB133111EB)
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit integers one to one. Each seed gives another scrambling."""
-    mixed = values.astype(np.uint64, copy=False) + np.uint64((seed + 1) * int(_GOLDEN) % 2**64)
+    mixed = values.astype(np.uint64, copy=False) + np.uint64((seed + 1) * int(GOLDEN) % 2**64)
     mixed ^= mixed >> 30
     mixed *= _FIRST
     mixed ^= mixed >> 27
@@ -22,7 +22,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def pair_hash(left: np.ndarray, right: np.ndarray, seed: int = 0) -> np.ndarray:
     """A hash of each ordered pair whose left member is a hash. Pairs that collide under one seed don't under others."""
-    return mix(left * np.uint64((2 * seed + 1) * int(_GOLDEN) % 2**64) + right.astype(np.uint64, copy=False), seed)
+    return mix(left * np.uint64((2 * seed + 1) * int(GOLDEN) % 2**64) + right.astype(np.uint64, copy=False), seed)
 
 
 def offsets_of(lengths) -> np.ndarray:

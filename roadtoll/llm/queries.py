@@ -10,6 +10,7 @@ from roadtoll.llm.language_model import train_language_model
 from roadtoll.llm.near_duplicates import near_duplicate_groups
 from roadtoll.llm.neighbours import nearest_neighbours
 from roadtoll.llm.packing import measure_documents, pack_documents
+from roadtoll.llm.repeated_bytes import remove_repeated_bytes
 from roadtoll.llm.repeated_passages import remove_repeated_passages
 from roadtoll.llm.secrets import RULES, with_findings
 from roadtoll.llm.toxicity import ToxicityModel, train_toxicity
@@ -83,6 +84,13 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_documents(measure_documents(read_table(spark, sf_dir, "documents")))
 
 
+def byte_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes each document loses to 100-byte strings that occur earlier, with a digest of what it keeps."""
+    cut = remove_repeated_bytes(read_table(spark, sf_dir, "documents"))
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets in each document: counts by kind and by verdict, their spans, and a digest of the certain ones."""
 

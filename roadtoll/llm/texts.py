@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from roadtoll.llm.arrays import list_sums, mix, offsets_of, owners, pair_hash, ranges
+from roadtoll.llm.arrays import GOLDEN, list_sums, mix, offsets_of, owners, pair_hash, ranges
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -79,6 +79,19 @@ class Texts:
         """The first bytes, eight at most, of each stretch of `data`, as an integer."""
         return self._eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
+    def head_hashes(self, start: int, end: int) -> np.ndarray:
+        """A cheap 32-bit hash of the eight bytes at each position in a range of `data`. Its high bits are the best."""
+        return (self._eight_bytes[start:end] * GOLDEN >> 32).astype(np.uint32)
+
+    def window_hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """A 64-bit hash of the `width` bytes, eight or more, from each start."""
+        hashes = np.zeros(len(starts), np.uint64)
+        for skipped in (*range(0, width - 8, 8), width - 8):
+            hashes += self._eight_bytes[skipped:][starts]
+            hashes *= GOLDEN
+            hashes ^= hashes >> 29
+        return mix(hashes)
+
     def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each whole stretch of `data`."""
         hashes = pair_hash(mix(self.heads(starts, lengths)), lengths)
