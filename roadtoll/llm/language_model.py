@@ -135,13 +135,14 @@ class LanguageModel:
         # No key of this join can be hot in the training corpus: it would be one of the frequent tokens.
         rare = partial.select("row", F.explode("rare").alias("key")).join(self.counts, "key")
         rare = rare.groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("logs"))
-        log_counts = F.col("log_counts") + F.zeroifnull("logs")
+        n_unknown = F.col("n_rare") - F.zeroifnull("n")
+        log_counts = F.col("log_counts") + F.zeroifnull("logs") + n_unknown * math.log10(SMOOTHING)
         log_total = math.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
-        sized = partial.withColumn("n_frequent", F.col("n_tokens") - F.size("rare")).drop("rare")
+        sized = partial.withColumn("n_rare", F.size("rare")).drop("rare")
         return sized.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_frequent") + F.zeroifnull("n")).alias("n_known"),
+            (F.col("n_tokens") - n_unknown).alias("n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
             (log_counts + F.col("per_count")).alias("score"),
         )
