@@ -1,6 +1,7 @@
 """Small corpora, made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,3 +63,8 @@ def frame(spark: SparkSession, docs: Docs) -> DataFrame:
 def read_docs(folder: str) -> Docs:
     table = pq.read_table(f"{folder}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+def write_docs(folder: Path, docs: Docs) -> str:
+    pq.write_table(documents_table(docs), folder / "documents.parquet")
+    return str(folder)
