@@ -1,8 +1,8 @@
 """Each department's expected accidents per month, as a baseline for the latest year.
 
 The expectation is a yearly level, times the growth that a linear trend gives, times the month's share. All
-three are learned from earlier years only, recent ones weighing more. A department with little history borrows
-its growth and seasons from the nation.
+three are learned from all earlier years: the first weighs 1, and each later one 1 more. A department with little
+history borrows its growth and seasons from the nation.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from roadtoll.functions.values import lookup
 from roadtoll.sources.scratch import materialize
 
-# The last year before the target weighs this much, and each year before it one less.
-MEMORY_YEARS = 10
 # So many accidents' worth of trust in the wider pattern. A much larger history speaks for itself.
 PRIOR_ACCIDENTS = 1_000
 
@@ -22,7 +20,7 @@ def monthly_forecast(accidents: DataFrame) -> DataFrame:
     month_of = (F.year("date_accident").alias("annee"), F.month("date_accident").alias("mois"))
     counts = materialize(accidents.groupBy("departement_code", *month_of).count())
     *past_years, target_year = sorted(year for (year,) in counts.select("annee").distinct().collect()) or [0]
-    weights = {year: max(MEMORY_YEARS - (past_years[-1] - year), 0) for year in past_years}
+    weights = {year: year - past_years[0] + 1 for year in past_years}
 
     # Whole-number weights keep the sums, and so the forecast, independent of the order of the rows.
     weighted = F.col("count") * lookup("annee", weights, "int")
@@ -36,7 +34,8 @@ def monthly_forecast(accidents: DataFrame) -> DataFrame:
     return (
         months.join(history, ["departement_code", "mois"], "left")
         .fillna(0)
-        .select("departement_code", F.lit(target_year).alias("annee"), "mois", "nb_accidents", _expected(weights))
+        .withColumn("annee", F.lit(target_year))
+        .select("departement_code", "annee", "mois", "nb_accidents", _expected(weights, target_year))
     )
 
 
@@ -45,20 +44,20 @@ def _shrunk(part: Column, whole: Column, towards: Column | float) -> Column:
     return (part + PRIOR_ACCIDENTS * towards) / (whole + PRIOR_ACCIDENTS)
 
 
-def _expected(weights: dict[int, int]) -> Column:
+def _expected(weights: dict[int, int], target_year: int) -> Column:
     total_weight = sum(weights.values()) or 1
     mean_year = sum(weight * year for year, weight in weights.items()) / total_weight
     spread = sum(weight * (year - mean_year) ** 2 for year, weight in weights.items())
-    leverage = (max(weights) + 1 - mean_year) / spread if spread else 0
+    leverage = (target_year - mean_year) / spread if spread else 0
 
     def level(over: WindowSpec) -> Column:
         return F.sum("past").over(over) / total_weight
 
-    def next_on_trend(over: WindowSpec) -> Column:
-        """The weighted least-squares line, one year after the history ends."""
+    def on_trend(over: WindowSpec) -> Column:
+        """The weighted least-squares line, in the target year."""
         return level(over) + leverage * (F.sum("past_by_year").over(over) - mean_year * F.sum("past").over(over))
 
     nation, month, department = Window.partitionBy(), Window.partitionBy("mois"), Window.partitionBy("departement_code")
-    growth = _shrunk(next_on_trend(department), level(department), _shrunk(next_on_trend(nation), level(nation), 1))
+    growth = _shrunk(on_trend(department), level(department), _shrunk(on_trend(nation), level(nation), 1))
     share = _shrunk(F.col("past") / total_weight, level(department), _shrunk(level(month), level(nation), 1 / 12))
     return F.greatest(level(department) * growth * share, F.lit(0.0)).alias("nb_expected")

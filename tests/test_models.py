@@ -115,6 +115,23 @@ def test_a_large_department_gets_its_own_trend_and_seasons(spark):
     assert [expected[1], expected[2]] == pytest.approx([counts[2021, 1], counts[2021, 2]], rel=0.001)
 
 
+def yearly_forecast(spark, counts: dict[int, int]) -> float:
+    days = frame(spark, "date_accident date, n int", ((date(year, 1, 1), n) for year, n in counts.items()))
+    accidents = days.selectExpr("'01' AS departement_code", "date_accident", "explode(sequence(1, n))")
+    return sum(expected for (expected,) in rows_of(monthly_forecast(accidents), "nb_expected"))
+
+
+def test_the_oldest_year_of_a_long_history_still_counts(spark):
+    steady = dict.fromkeys(range(2005, 2026), 1000)
+    assert yearly_forecast(spark, steady) == pytest.approx(1000)
+    assert yearly_forecast(spark, steady | {2005: 5000}) != pytest.approx(1000, rel=0.01)
+
+
+def test_the_trend_is_carried_across_a_gap_to_the_target_year(spark):
+    rising = {year: 20_000 * (year - 2010) for year in range(2011, 2016)}
+    assert yearly_forecast(spark, rising | {2021: 1}) == pytest.approx(220_000, rel=0.001)
+
+
 def test_the_forecast_never_sees_its_target_year(spark):
     def forecast(*accidents: tuple) -> dict:
         rows = ({"departement_code": department, "date_accident": day} for department, day in accidents)
