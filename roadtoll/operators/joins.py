@@ -10,8 +10,6 @@ from roadtoll.session import fits_broadcast, shuffle_partitions
 SAMPLED_SHARE = 0.01
 # Fewer sampled rows than this are too little work to spread, and too few to trust.
 MIN_SAMPLED_ROWS = 50
-# Any further key has less than a thousandth of the rows, and is joined as it is.
-MAX_HOT_KEYS = 1_000
 SALTS_PER_PARTITION = 8
 
 
@@ -51,9 +49,8 @@ def _hash(key: Sequence[str]) -> Column:
 
 
 def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """The keys with at least half the rows of an average task."""
-    hashes = rows.select(*key).sample(SAMPLED_SHARE, seed=0).select(_hash(key).alias("hash"))
-    frequent = hashes.rollup("hash").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    per_task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return [key_hash for key_hash, count in counts.items() if count >= per_task / 2]
+    """The keys with at least half the rows of an average task. There can be no more than twice the tasks."""
+    counts = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(_hash(key).alias("hash")).count()
+    half_a_task = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
+    hot = counts.where(F.col("count") >= F.greatest(half_a_task, F.lit(MIN_SAMPLED_ROWS)))
+    return [row.hash for row in hot.collect()]

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from roadtoll.operators.codebook import INLINE_LIMIT, Codebook
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.keys import highest, with_dense_id
+from roadtoll.operators.membership import narrowed
 from roadtoll.operators.packed import unpack
 from roadtoll.operators.ranking import top
 from roadtoll.schemas import CODE_LABELS
@@ -103,3 +104,11 @@ def test_a_dictionary_too_large_to_inline_gives_the_same_table(odd):
     assert rows_of(silver.usagers(accepted, joined).drop("id_usager")) == rows_of(
         silver.usagers(accepted, odd.codebook).drop("id_usager")
     )
+
+
+def test_a_key_filter_passes_every_key_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("IF(id = 7, NULL, string(id)) AS key")
+    keys = rows.where("hash(key) % 10 = 0 OR key IS NULL")
+    passed, wanted = set(rows_of(narrowed(rows, keys, "key"))), set(rows_of(keys.dropna()))
+    assert wanted <= passed and len(passed - wanted) < 1000
+    assert narrowed(rows, keys.limit(0), "key").isEmpty()
