@@ -15,3 +15,7 @@ class RefreshError(RuntimeError):
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job published to the same layer first."""
+
+
+class RebuildNeededError(RuntimeError):
+    """What a layer was built from has changed in a way that no increment can follow."""

@@ -14,12 +14,16 @@ from roadtoll.errors import SchemaError
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as `name type` pairs, its key and the column that divides its files."""
+    """A table's name, its columns as `name type` pairs, its key and the name by which its files are divided.
+
+    `partition_by` is one of the columns, unless `partition_value` gives an SQL expression for it.
+    """
 
     name: str
     ddl: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    partition_value: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -85,10 +89,13 @@ PERSON_LISTS = tuple("an_nais place catu grav sexe trajet secu secu_utl locp act
 # Bronze columns that the publisher calls otherwise.
 PUBLISHER_NAMES = {"intsect": "int"}
 
+UNKNOWN_MONTH = "unknown"
 BRONZE = Table(
     "raw_accidents",
     f"row_id bigint, {_as_text(BRONZE_TEXT_COLUMNS)}, load_timestamp timestamp_ntz",
     key=("row_id",),
+    partition_by="load_month",
+    partition_value=f"coalesce(left(string(load_timestamp), 7), '{UNKNOWN_MONTH}')",
 )
 LANDED = BRONZE.extended("source_file string")
 EXPORT = Table(
@@ -116,6 +123,13 @@ VEHICLE_CATEGORIES = Table(
     key=("code",),
 )
 CODE_DOCUMENTS = Table("reference_files", "file_name string, json_text string", key=("file_name",))
+SCHOOLS = Table("schools", "school_id bigint, latitude double, longitude double", key=("school_id",))
+SCHOOL_ZONES = Table("school_zones", "departement_code string, zone string", key=("departement_code",))
+SCHOOL_CALENDAR = Table(
+    "school_calendar",
+    "periode_id bigint, zone string, periode_vacances string, date_debut date, date_fin date",
+    key=("periode_id",),
+)
 
 # Silver as its readers need it
 
@@ -159,7 +173,7 @@ VEHICULES = STORED_VEHICULES.extended("list_position int", name="vehicules")
 USAGERS = STORED_USAGERS.extended("list_position int, age_au_moment_accident int", name="usagers")
 SILVER_TABLES = (ACCIDENTS, LIEUX, VEHICULES, USAGERS)
 STORED_AS = dict(zip(SILVER_TABLES, STORED_TABLES))
-QUARANTINE = BRONZE.extended("status string", name="quarantine")
+QUARANTINE = BRONZE.extended("status string", name="quarantine", partition_by=None, partition_value=None)
 
 # Gold dimensions
 
@@ -197,6 +211,12 @@ DIM_VEHICULE = Table(
     key=("vehicule_id",),
 )
 DIMENSIONS = (DIM_DATE, DIM_GEOGRAPHIE, DIM_CONDITIONS, DIM_ROUTE, DIM_VEHICULE)
+# Holidays differ by zone, so they stand beside the date dimension, which keeps one row per day.
+SCHOOL_PERIODS = Table(
+    "date_school_periods",
+    "zone string, date_id int, est_vacances boolean, periode_id bigint, periode_vacances string",
+    key=("zone", "date_id"),
+)
 
 # Gold facts
 

@@ -27,11 +27,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._child(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the files that match a glob pattern."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[-1].getPath().getName() if matches else None
-
     def summary(self, name: str) -> tuple[int, ...]:
         """The number of files, bytes and modification time of a file or subfolder; nothing if it is absent."""
         if not self.has(name):

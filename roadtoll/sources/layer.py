@@ -3,16 +3,17 @@
     <layer>/<table>/load=<id>/[<partition>=<value>/]part-*.parquet
     <layer>/versions/<number>.json
 
-The highest version file names the folders that make up each table. Published files are never changed or
+The highest version file names the folders, or files, of each table. Published files are never changed or
 removed, so a reader sees one complete version whatever happens to a job, and a job may read the table it is
 replacing. A layer takes one writing job at a time.
 """
 
+import bisect
 import json
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -20,13 +21,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.errors import ConcurrentUpdateError
+from roadtoll.errors import ConcurrentUpdateError, RebuildNeededError
 from roadtoll.schemas import Table
 from roadtoll.session import concurrently
 from roadtoll.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+MAX_FOLDERS = 32
+
 
 class Snapshot:
     """One version of a layer. Version 0 is a layer to which nothing was published yet.
@@ -36,12 +39,11 @@ class Snapshot:
         run_log: `nb_rows` and `seconds` for each table that this version wrote.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder):
+    def __init__(self, spark: SparkSession, folder: Folder, version: int | None = None):
         self.spark = spark
         self._folder = folder
-        latest = folder.last_name("versions/*.json")
-        saved = json.loads(folder.read_text(f"versions/{latest}")) if latest else {}
-        self.version: int = saved.get("version", 0)
+        self.version = _latest_version(folder) if version is None else version
+        saved = json.loads(folder.read_text(_version_file(self.version))) if self.version else {}
         self.notes: dict[str, Any] = saved.get("notes", {})
         self.run_log: dict[str, dict[str, float]] = saved.get("run_log", {})
         self._folders: dict[str, list[str]] = saved.get("tables", {})
@@ -56,6 +58,23 @@ class Snapshot:
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
+    def read_partitions(self, table: Table, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of some partitions, and those of attached files, which lie in none."""
+        placed = ((folder, _partition_of(table, folder)) for folder in self._folders.get(table.name, []))
+        return self._read(table, [folder for folder, partition in placed if partition is None or is_wanted(partition)])
+
+    def read_added(self, table: Table, since_version: int) -> DataFrame:
+        """The rows that were appended after an earlier version. No older file is opened.
+
+        Raises:
+            RebuildNeededError: if rows of that version have been replaced since.
+        """
+        earlier = set(Snapshot(self.spark, self._folder, since_version)._folders.get(table.name, []))
+        current = self._folders.get(table.name, [])
+        if not earlier.issubset(current):
+            raise RebuildNeededError(f"{table.name} was rewritten after version {since_version}")
+        return self._read(table, [folder for folder in current if folder not in earlier])
+
     def locations(self, table: Table) -> list[str]:
         """The paths of the table's Parquet folders, for other readers."""
         return self._paths(table, self._folders.get(table.name, []))
@@ -64,7 +83,7 @@ class Snapshot:
         if not folders:
             return table.empty(self.spark)
         reader = self.spark.read.schema(table.ddl)
-        if not table.partition_by:
+        if table.partition_by not in table.columns:
             return reader.parquet(*self._paths(table, folders))
         reader = reader.option("basePath", f"{self._folder.path}/{table.name}")
         return reader.parquet(*self._paths(table, folders)).selectExpr(*table.columns)
@@ -86,7 +105,7 @@ class Update(Snapshot):
         self.run_log = {}
 
     def attach(self, table: Table, paths: Iterable[str]) -> None:
-        """Make existing Parquet files part of an unpartitioned table, where they are and without a copy."""
+        """Make existing Parquet files part of a table with no partition column, where they are and without a copy."""
         self._folders.setdefault(table.name, []).extend(Folder(self.spark, path).path for path in paths)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -114,18 +133,36 @@ class Update(Snapshot):
         """Rewrite the table with `rows` in place of any with the same key. `rows` is read twice."""
         return self.replace(table, _without_keys_of(self.read(table), rows, table.key).unionByName(rows))
 
-    def replace_partition(self, table: Table, partition: str, rows: DataFrame) -> int:
-        """Replace one partition by its part of `rows`. The others keep their files."""
-        written, count = self._write(table, rows.where(F.col(table.partition_by) == partition))
+    def replace_partitions(self, table: Table, partitions: Collection[str], rows: DataFrame) -> int:
+        """Replace some partitions by their part of `rows`. The others keep their files."""
+        written, count = self._write(table, rows.where(F.col(table.partition_by).isin(*partitions)))
         stored = self._folders.get(table.name, [])
-        kept = [folder for folder in stored if not folder.endswith(f"/{table.partition_by}={partition}")]
-        self._folders[table.name] = kept + written
+        self._folders[table.name] = [name for name in stored if _partition_of(table, name) not in partitions] + written
         return count
 
+    def rewrite_files(self, table: Table, names: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the files of an unpartitioned table that have these names by what `change` makes of their rows."""
+        kept, changed = [], []
+        for folder in self._folders[table.name]:
+            listed = [] if folder.endswith(".parquet") else self._folder.names(f"{table.name}/{folder}")
+            files = [f"{folder}/{name}" for name in listed] or [folder]
+            others = [file for file in files if file.rpartition("/")[2] not in names]
+            kept += [folder] if others == files else others
+            changed += sorted(set(files) - set(others))
+        self._folders[table.name] = kept + self._write(table, change(self._read(table, changed)))[0]
+
+    def compact(self, table: Table) -> None:
+        """If an unpartitioned table has more than `MAX_FOLDERS` folders, merge the smaller half of them into one."""
+        folders = self._folders.get(table.name, [])
+        if len(folders) > MAX_FOLDERS:
+            by_size = sorted(folders, key=lambda folder: self._folder.summary(f"{table.name}/{folder}")[1])
+            small, large = by_size[: -(MAX_FOLDERS // 2)], by_size[-(MAX_FOLDERS // 2) :]
+            self._folders[table.name] = large + self._write(table, self._read(table, small).hint("rebalance"))[0]
+
     def publish(self) -> None:
         saved = dict(version=self.version, tables=self._folders, notes=self.notes, run_log=self.run_log)
         try:
-            self._folder.create_text(f"versions/{self.version:012d}.json", json.dumps(saved, indent=1))
+            self._folder.create_text(_version_file(self.version), json.dumps(saved, indent=1))
         except FileExistsError as error:
             raise ConcurrentUpdateError(f"{self._folder.path} changed while this job ran") from error
 
@@ -137,6 +174,8 @@ class Update(Snapshot):
         started = time.monotonic()
         load = f"load=v{self.version}-{uuid.uuid4().hex[:12]}"
         rows = table.conform(rows)
+        if table.partition_value:
+            rows = rows.withColumn(table.partition_by, F.expr(table.partition_value))
         if table.partition_by:
             # Gathers each partition into files of a good size, and splits a dominant one over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
@@ -175,6 +214,23 @@ class Layer:
         update.publish()
 
 
+def _version_file(version: int) -> str:
+    return f"versions/{version:012d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a search finds the last without listing the many that a stream leaves."""
+    beyond = 1
+    while folder.has(_version_file(beyond)):
+        beyond *= 2
+    versions = range(beyond // 2 + 1, beyond)
+    return beyond // 2 + bisect.bisect(versions, False, key=lambda version: not folder.has(_version_file(version)))
+
+
+def _partition_of(table: Table, folder: str) -> str | None:
+    return folder.partition(f"/{table.partition_by}=")[2] or None
+
+
 def _without_keys_of(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The rows whose key `others` lacks. Nulls in the key equal each other."""
     taken = others.selectExpr(*(f"`{column}` AS `_taken_{column}`" for column in key))

@@ -85,7 +85,7 @@ def test_upsert_replaces_by_key(spark, layer):
 def test_a_partition_can_be_replaced_by_nothing(spark, layer):
     store(layer, YEARLY, [(2015, "a", 1), (2016, "b", 1)])
     with layer.update() as update:
-        update.replace_partition(YEARLY, "2016", frame(spark, YEARLY, [(2015, "ignored", 2)]))
+        update.replace_partitions(YEARLY, ["2016"], frame(spark, YEARLY, [(2015, "ignored", 2)]))
     assert rows_of(layer.read(YEARLY)) == [(2015, "a", 1)]
 
 
@@ -126,3 +126,15 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_workspace(cluster, "anything")
+
+
+def test_many_small_appends_keep_few_folders_and_all_rows(spark, layer, monkeypatch):
+    monkeypatch.setattr("roadtoll.sources.layer.MAX_FOLDERS", 4)
+    numbers = Table("numbers", "id bigint")
+    for number in range(11):
+        with layer.update() as update:
+            update.append(numbers, spark.range(number, number + 1, numPartitions=1))
+            update.compact(numbers)
+        assert layer.snapshot().version == number + 1
+        assert len(layer.snapshot().locations(numbers)) <= 4
+    assert rows_of(layer.read(numbers)) == [(number,) for number in range(11)]
