@@ -70,6 +70,11 @@ def is_before(timestamp: str, moment: datetime) -> Column:
     return flag(F.col(timestamp) < F.lit(str(moment)).cast("timestamp_ntz"))
 
 
+def is_after(timestamp: str, moment: datetime | str | None) -> Column:
+    """As a filter, which a scan can apply. An unknown time is not after; any known time is after None."""
+    return F.col(timestamp) > F.lit(str(moment)).cast("timestamp_ntz") if moment else F.isnotnull(timestamp)
+
+
 def date_key(day: Column | str) -> Column:
     """The day as the integer yyyymmdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

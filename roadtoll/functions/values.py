@@ -36,6 +36,11 @@ def flag(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def unnamed(code: Column | str) -> Column:
+    """The label of a code that has no wording."""
+    return F.concat(F.lit("Code "), code)
+
+
 def within(value: Column, low: int, high: int) -> Column:
     """The value if it lies in the range, ends included; else null."""
     return F.when(value.between(low, high), value)

@@ -1,16 +1,20 @@
 """Landing deliveries in Bronze."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadtoll.functions.dates import is_after
+from roadtoll.functions.text import clean
 from roadtoll.operators.keys import highest
 from roadtoll.plans.dimensions import reload_observed_dimensions
 from roadtoll.quality.integrity import key_report
-from roadtoll.schemas import DIMENSIONS, EXPORT, LANDED, UNREADABLE
+from roadtoll.schemas import BRONZE, DIMENSIONS, EXPORT, LANDED, UNKNOWN_MONTH, UNREADABLE
 from roadtoll.sources.deliveries import Delivery, parquet_export
 from roadtoll.sources.inputs import Inputs
-from roadtoll.sources.layer import Layer
+from roadtoll.sources.layer import Layer, Snapshot
 from roadtoll.tables.bronze import landed_rows
 
 log = logging.getLogger(__name__)
@@ -27,6 +31,12 @@ def open_bronze(inputs: Inputs, path: str) -> Layer:
     return bronze
 
 
+def import_bronze(rows: DataFrame, bronze: Layer) -> int:
+    """Replace Bronze by a copy of `rows`, divided by the month of their load time. They may be the layer's own."""
+    with bronze.update() as update:
+        return update.replace(LANDED if "source_file" in rows.columns else BRONZE, rows)
+
+
 def land(delivery: Delivery, name: str, bronze: Layer) -> int:
     """Append a delivery to Bronze, keep what was unreadable beside it, and return the rows added.
 
@@ -43,6 +53,23 @@ def land(delivery: Delivery, name: str, bronze: Layer) -> int:
     return counts[LANDED]
 
 
+def loaded_after(bronze: Snapshot, mark: datetime | str | None) -> DataFrame:
+    """The rows whose load time is after `mark`, or all that have one. Months before the mark's aren't opened."""
+    first_month = str(mark or "")[:7]
+    months = bronze.read_partitions(BRONZE, lambda month: month != UNKNOWN_MONTH and month >= first_month)
+    return months.where(is_after("load_timestamp", mark))
+
+
+def load_days(bronze: Snapshot, mark: datetime) -> DataFrame:
+    """Each load day's rows and row ids, and how many rows and accident numbers a read after `mark` gives of it."""
+    day = F.col("load_timestamp").cast("date").alias("load_day")
+    stored = bronze.read(BRONZE).groupBy(day)
+    stored = stored.agg(*map(F.expr, ("count(*) nb_rows", "min(row_id) first_row_id", "max(row_id) last_row_id")))
+    new = loaded_after(bronze, mark).groupBy(day)
+    new = new.agg(F.count("*").alias("nb_new_rows"), F.count_distinct(clean("num_acc")).alias("nb_new_num_acc"))
+    return stored.join(new, "load_day", "left").fillna(0, ["nb_new_rows", "nb_new_num_acc"])
+
+
 def ingest(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Land the export in `<target>/bronze`, then reload the dimensions in `<target>/dimensions` from it.
 

@@ -1,20 +1,23 @@
 """Landing deliveries, and reading Bronze row by row."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.plans import ingest
 from roadtoll.schemas import API_PAGES, CSV_LINES, EXPORT, LANDED, Table
 from roadtoll.sources import deliveries
 from roadtoll.sources.inputs import Inputs
-from roadtoll.sources.scratch import new_workspace
+from roadtoll.sources.scratch import new_layer, new_workspace
 from roadtoll.tables import staging
 from roadtoll.tables.triage import accepted_rows
 
 
 def _land(inputs: Inputs, table: Table, delivery: deliveries.Delivery) -> DataFrame:
     bronze = ingest.open_bronze(inputs, new_workspace(inputs.spark, "bronze"))
+    version_before = bronze.snapshot().version
     ingest.land(delivery, inputs.fingerprint(table), bronze)
-    return bronze.read(LANDED).where("source_file IS NOT NULL")
+    return bronze.snapshot().read_added(LANDED, version_before)
 
 
 def bronze_ingest_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,13 @@ def unreadable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.unreadable.union(pages.unreadable)
 
 
+def bronze_new_loads(spark: SparkSession, data_dir: str, mark: datetime = datetime(2021, 6, 15, 2, 30)) -> DataFrame:
+    """Store Bronze by load month, and count each load day's rows and those that a read after `mark` gives."""
+    bronze = new_layer(spark, "bronze")
+    ingest.import_bronze(Inputs(spark, data_dir, verify=True).bronze, bronze)
+    return ingest.load_days(bronze.snapshot(), mark)
+
+
 def bronze_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export in Bronze, reload the five dimensions from it, and count their rows and keys."""
     return ingest.ingest(spark, data_dir, new_workspace(spark, "ingest"))

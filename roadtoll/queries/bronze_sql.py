@@ -89,3 +89,9 @@ SELECT num_acc, p.list_position AS person_position, v.list_position AS vehicle_p
 FROM {unpacked("accepted", "num_acc", "an_nais place")} p
 JOIN {unpacked("accepted", "num_acc", "num_veh")} v USING (num_acc)
 """
+
+BRONZE_NEW_LOADS = f"""
+SELECT load_timestamp::DATE AS load_day, count(*) AS nb_rows, min(row_id) AS first_row_id, max(row_id) AS last_row_id,
+    count(*) FILTER (is_new) AS nb_new_rows, count(DISTINCT {clean("num_acc")}) FILTER (is_new) AS nb_new_num_acc
+FROM (SELECT *, load_timestamp > TIMESTAMP '2021-06-15 02:30:00' AS is_new FROM raw_accidents) GROUP BY 1
+"""

@@ -13,15 +13,14 @@ CSV_SEPARATOR = ";"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 HTTP_OK = 200
 
-PAGE_SCHEMA = f"""
-    records array<struct<
-        recordid string,
-        fields struct<{EXPORT.ddl}>,
-        record_timestamp string,
-        geometry struct<type string, coordinates array<double>>
-    >>,
-    _corrupt_record string"""
-
+# Records and geometries are first read as JSON text, so that an odd one affects nothing around it.
+PAGE_SCHEMA = "records array<string>, _corrupt_record string"
+RECORD_SCHEMA = f"""
+    recordid string, fields struct<{EXPORT.ddl}>, record_timestamp string, geometry string, _corrupt_record string"""
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+
+# With a marker for null that no line can hold, only an unquoted empty field is null, and a quoted one stays empty.
+_CSV_OPTIONS = {"sep": CSV_SEPARATOR, "escape": '"', "nullValue": "\n\0"}
 # Spark's CSV parser guesses its way past a stray quote, which would land a changed value.
 _CSV_FIELD = f'(?:"(?:[^"]++|"")*+"|(?!")[^{CSV_SEPARATOR}]*+)'
 _WELL_FORMED_LINE = rf"^{_CSV_FIELD}(?:{CSV_SEPARATOR}{_CSV_FIELD}){{{len(EXPORT.columns) - 1}}}\z"
@@ -75,17 +74,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def csv_lines(lines: DataFrame) -> Delivery:
     """Lines of semicolon-separated files that start with a header.
 
-    Empty lines, and lines that were cut off, have extra fields or a stray quote, are set aside. So is
-    every line of a file whose header names other columns, since its values would land in the wrong ones.
+    Empty lines, and lines that were cut off, have extra fields or a stray quote, are set aside. So is every line
+    of a file whose header is missing, null or names other columns, since its values might land in the wrong ones.
     """
     text, is_header = F.col("line_text"), F.col("line_no") == 1
-    header = F.translate(text, f'{BYTE_ORDER_MARK}"\r', "")
+    is_expected = F.translate(text, f'{BYTE_ORDER_MARK}"\r', "").eqNullSafe(CSV_SEPARATOR.join(EXPORT.columns))
+    files = lines.groupBy("source_file").agg(F.bool_and(F.when(is_header, is_expected)).alias("has_header"))
     # Materialized, so that Spark sees how few they are and doesn't shuffle all lines by file.
-    foreign_files = materialize(
-        lines.where(is_header & (header != CSV_SEPARATOR.join(EXPORT.columns)))
-        .selectExpr("source_file", "true AS is_foreign")
-        .distinct()
-    )
+    foreign_files = materialize(files.where("has_header IS NOT TRUE").selectExpr("source_file", "true AS is_foreign"))
     reason = (
         F.when(F.col("is_foreign"), "unexpected_header")
         .when(F.coalesce(F.trim(text), F.lit("")) == "", "empty_line")
@@ -97,7 +93,7 @@ def csv_lines(lines: DataFrame) -> Delivery:
         .withColumn("reason", reason)
         .withColumnsRenamed({"line_no": "position", "line_text": "content"})
     )
-    record = F.from_csv("content", EXPORT.ddl, {"sep": CSV_SEPARATOR, "escape": '"'})
+    record = F.from_csv("content", EXPORT.ddl, _CSV_OPTIONS)
     records = judged.where("reason IS NULL").withColumn("record", record).select("source_file", "position", "record.*")
     return _in_file_order(records, UNREADABLE.conform(judged.where("reason IS NOT NULL")))
 
@@ -106,7 +102,8 @@ def api_pages(pages: DataFrame) -> Delivery:
     """Saved answers of the paged web service, flattened to one row per record.
 
     Paging over a changing dataset repeats records, so each `recordid` is kept from its first page only.
-    Failed requests and bodies that were cut off are set aside, to be fetched again.
+    Failed requests and bodies that were cut off are set aside, to be fetched again. So is a record that is no
+    object or whose fields are none, without harm to its page. An unreadable coordinate is null.
     """
     reason = (
         F.when(F.col("http_status") != HTTP_OK, F.concat(F.lit("http_"), "http_status"))
@@ -114,27 +111,27 @@ def api_pages(pages: DataFrame) -> Delivery:
         .when(F.isnotnull("page._corrupt_record") | F.isnull("page.records"), "malformed_page")
     )
     judged = pages.withColumns(
-        {
-            "source_file": F.concat(F.lit("page "), "page_id"),
-            "page": F.from_json("body", PAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}),
-        }
+        {"source_file": F.concat(F.lit("page "), "page_id"), "page": F.from_json("body", PAGE_SCHEMA, _JSON_OPTIONS)}
     ).withColumn("reason", reason)
-    records = (
-        judged.selectExpr("page_id", "source_file", "posexplode(IF(reason IS NULL, page.records, NULL))")
-        .toDF("page_id", "source_file", "position", "record")
-        .selectExpr(
-            "source_file",
-            "page_id",
-            "position",
-            "record.recordid",
-            "record.record_timestamp",
-            "get(record.geometry.coordinates, 1) AS geometry_latitude",
-            "get(record.geometry.coordinates, 0) AS geometry_longitude",
-            "record.fields.*",
-            "IF(record.recordid IS NULL, struct(page_id, position), NULL) AS _if_unidentified",
-        )
+    listed = judged.selectExpr(
+        "source_file", "page_id", "posexplode(IF(reason IS NULL, page.records, NULL)) AS (position, content)"
+    )
+    # Through a generator, so that the filters below don't make Spark parse each record again.
+    listed = listed.select("*", F.inline(F.array(F.from_json("content", RECORD_SCHEMA, _JSON_OPTIONS))))
+    is_readable = F.isnotnull("fields") & F.isnull("_corrupt_record")
+    records = listed.where(is_readable).selectExpr(
+        "source_file",
+        "page_id",
+        "position",
+        "recordid",
+        "record_timestamp",
+        "try_cast(get_json_object(geometry, '$.coordinates[1]') AS double) AS geometry_latitude",
+        "try_cast(get_json_object(geometry, '$.coordinates[0]') AS double) AS geometry_longitude",
+        "fields.*",
+        "IF(recordid IS NULL, struct(page_id, position), NULL) AS _if_unidentified",
     )
     order = ("page_id", "position")
     once = first_per_key(records, ["recordid", "_if_unidentified"], order).drop("_if_unidentified")
     failed = judged.where("reason IS NOT NULL").withColumnsRenamed({"page_id": "position", "body": "content"})
-    return Delivery(once, order, F.shiftright("page_id", 10), UNREADABLE.conform(failed))
+    odd = listed.where(~is_readable).withColumn("reason", F.lit("malformed_record"))
+    return Delivery(once, order, F.shiftright("page_id", 10), UNREADABLE.conform(failed).union(UNREADABLE.conform(odd)))

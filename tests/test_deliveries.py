@@ -2,13 +2,14 @@
 
 import csv
 import json
+from datetime import datetime
 from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
 
 from roadtoll.errors import SchemaError
-from roadtoll.plans.ingest import ingest, land, open_bronze
+from roadtoll.plans.ingest import import_bronze, ingest, land, loaded_after, open_bronze
 from roadtoll.queries import bronze as queries
 from roadtoll.schemas import API_PAGES, BRONZE, CSV_LINES, EXPORT, LANDED, UNREADABLE, Table
 from roadtoll.sources import deliveries
@@ -32,16 +33,19 @@ def page(*records: dict) -> str:
 
 
 def readable_lines(folder: str) -> tuple[list[tuple], set]:
-    records, unreadable = [], set()
+    records, unreadable, with_header = [], set(), set()
     lines = pq.read_table(f"{folder}/csv_lines.parquet").to_pylist()
     for row in sorted(lines, key=itemgetter("source_file", "line_no")):
+        text = (row["line_text"] or "").removeprefix(deliveries.BYTE_ORDER_MARK)
         try:
-            fields = next(csv.reader([row["line_text"] or ""], delimiter=";", strict=True))
+            fields = next(csv.reader([text], delimiter=";", quoting=csv.QUOTE_NOTNULL, strict=True))
         except csv.Error:
             fields = []
-        if row["line_no"] > 1 and len(fields) == len(EXPORT.columns):
-            records.append(tuple(field or None for field in fields[:-1]))
-        elif row["line_no"] > 1:
+        if row["line_no"] == 1 and fields == EXPORT.columns:
+            with_header.add(row["source_file"])
+        elif row["source_file"] in with_header and len(fields) == len(EXPORT.columns):
+            records.append(tuple(fields[:-1]))
+        else:
             unreadable.add((row["source_file"], row["line_no"]))
     return records, unreadable
 
@@ -102,6 +106,50 @@ def test_odd_csv_lines(spark):
     assert reasons == 2 * ["empty_line"] + 4 * ["malformed_line"] + 2 * ["unexpected_header"]
 
 
+def test_no_line_lands_without_a_verified_header(spark):
+    rows = [("null.csv", 1, None), ("null.csv", 2, line(num_acc="1")), ("absent.csv", 2, line(num_acc="2"))]
+    delivery = deliveries.csv_lines(frame(spark, CSV_LINES, rows))
+    assert delivery.records.isEmpty()
+    assert rows_of(delivery.unreadable) == sorted((*place, "unexpected_header", text) for *place, text in rows)
+
+
+def test_a_quoted_empty_field_stays_empty(spark):
+    lines = frame(spark, CSV_LINES, [("a.csv", 1, HEADER), ("a.csv", 2, line(adr='""'))])
+    assert rows_of(deliveries.csv_lines(lines).records, "num_acc", "adr", "gps") == [(None, "", None)]
+
+
+def test_an_odd_record_costs_its_page_nothing(spark):
+    geometries = [{"coordinates": ["2.5", "north"]}, "nowhere", {"coordinates": [[1, 2]]}]
+    good = [{"fields": {"num_acc": str(number)}, "geometry": geometry} for number, geometry in enumerate(geometries)]
+    delivery = deliveries.api_pages(frame(spark, API_PAGES, [(7, 200, page({"fields": [1]}, *good, None, 5))]))
+    assert rows_of(delivery.records, "num_acc", "geometry_longitude", "geometry_latitude") == [
+        ("0", 2.5, None),
+        ("1", None, None),
+        ("2", None, None),
+    ]
+    listed = rows_of(delivery.unreadable, "source_file", "position", "reason")
+    assert listed == [("page 7", position, "malformed_record") for position in (0, 4, 5)]
+
+
+def test_a_second_landing_returns_only_its_own_rows(spark, tmp_path):
+    folder = write_inputs(tmp_path, {EXPORT: [{"num_acc": "second"}]})
+    first = deliveries.csv_lines(frame(spark, CSV_LINES, [("a.csv", 1, HEADER), ("a.csv", 2, line(num_acc="first"))]))
+    land(first, "monday", open_bronze(Inputs(spark, folder), f"{folder}/bronze"))
+    assert rows_of(queries.bronze_ingest_export(spark, folder), "row_id", "num_acc") == [(2, "second")]
+
+
+def test_a_read_after_a_mark_opens_no_earlier_month_and_a_load_changes_no_file(spark, layer, tmp_path):
+    times = [None, datetime(2021, 5, 31, 23), datetime(2021, 6, 1), datetime(2021, 6, 15), datetime(2021, 6, 16)]
+    import_bronze(frame(spark, BRONZE, ({"row_id": n, "load_timestamp": time} for n, time in enumerate(times))), layer)
+    files = set(layer.read(LANDED).inputFiles())
+    land(deliveries.csv_lines(frame(spark, CSV_LINES, [("a.csv", 1, HEADER), ("a.csv", 2, line())])), "today", layer)
+    assert files < set(layer.read(LANDED).inputFiles())
+    for month in ("2021-05", "unknown"):
+        # Made-up damage: a read that opened this month would fail.
+        next(tmp_path.rglob(f"load_month={month}/*.parquet")).write_text("not Parquet")
+    assert rows_of(loaded_after(layer.snapshot(), times[3]), "row_id") == [(4,), (5,)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     for name in ("a.csv", "b.csv"):
