@@ -5,25 +5,29 @@ layer as it was, and can simply be run again.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadtoll.errors import IntegrityError
+from roadtoll.functions.dates import is_after
 from roadtoll.functions.text import clean
 from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.keys import highest
+from roadtoll.operators.membership import KeyFilter, narrowed
 from roadtoll.operators.packed import item_count, items
 from roadtoll.quality.integrity import SILVER_LINKS, row_counts, verify_keys
 from roadtoll.schemas import ACCIDENTS, LIEUX, QUARANTINE, SILVER_TABLES, USAGERS, VEHICULES, Table
-from roadtoll.session import concurrently
+from roadtoll.session import concurrently, shuffle_partitions
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Silver
 from roadtoll.sources.layer import Layer, Update
-from roadtoll.sources.scratch import materialize
+from roadtoll.sources.scratch import materialize, materialized
 from roadtoll.tables import triage
 from roadtoll.tables.facts import VEHICLE_KEY, accident_measures
 from roadtoll.tables.silver import SOURCE_COLUMNS, normalise, with_derived_columns
@@ -37,17 +41,12 @@ REFRESH_REPORT = """table_name string, nb_candidates bigint, nb_loaded bigint, n
 DELETION_REPORT = "table_name string, nb_before bigint, nb_deleted bigint, nb_after bigint"
 
 
-def triaged(bronze: DataFrame) -> DataFrame:
-    """Every Bronze row with its verdict. The repeated accidents are found right away, in a narrow pass."""
-    return triage.triage(bronze, materialize(triage.repeated_accidents(bronze)))
-
-
 def refresh_quarantine(bronze: DataFrame, layer: Layer) -> DataFrame:
     """Store the rejected Bronze rows unchanged, with their status, and return the verdict on every row."""
-    rows = triaged(bronze)
+    sorting = triage.Sorting(bronze, materialize)
     with layer.update() as update:
-        update.replace(QUARANTINE, triage.rejected(rows))
-    return rows.selectExpr("row_id", "clean_num_acc AS num_acc", "first_row_id", "date_accident", "status")
+        update.replace(QUARANTINE, sorting.rejected)
+    return sorting.verdicts
 
 
 def refresh_silver(bronze: DataFrame, codebook: Codebook, layer: Layer, **notes: Any) -> DataFrame:
@@ -59,10 +58,12 @@ def refresh_silver(bronze: DataFrame, codebook: Codebook, layer: Layer, **notes:
     Raises:
         IntegrityError: if a table, read back, doesn't have the rows counted for it in Bronze.
     """
-    rows = triaged(bronze)
-    contents = {**normalise(triage.accepted_rows(bronze), codebook).by_table(), QUARANTINE: triage.rejected(rows)}
+    sorting = triage.Sorting(bronze, materialize)
+    accepted = materialize(sorting.accepted.select(*SOURCE_COLUMNS))
+    contents = {**normalise(accepted, codebook).by_table(), QUARANTINE: sorting.rejected}
     with layer.update() as update:
-        loaded, census = concurrently(layer.spark, [lambda: update.replace_all(contents), lambda: _census(rows)])
+        steps = [lambda: update.replace_all(contents), lambda: _census(bronze, accepted)]
+        loaded, census = concurrently(layer.spark, steps)
         for table, count in loaded.items():
             if count != census[table.name]:
                 raise IntegrityError(f"{table.name}: read back {count} rows, but Bronze gives {census[table.name]}")
@@ -81,28 +82,36 @@ def _latest_load() -> Column:
     return F.expr("string(max(load_timestamp)) AS mark")
 
 
-def _census(rows: DataFrame) -> Row:
-    """The rows that each table must get, counted on triaged Bronze without building the table."""
-
-    def over_accepted(count: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("status") == triage.ACCEPTED, count)), F.lit(0))
-
+def _census(bronze: DataFrame, accepted: DataFrame) -> Row:
+    """The rows that each table must get, counted without building it. What isn't accepted must be quarantined."""
+    lists = accepted.select(
+        item_count("num_veh").alias("listed"),
+        F.size(F.array_distinct(F.transform(items("num_veh"), clean))).alias("marks"),
+        item_count("an_nais").alias("persons"),
+    )
     counts = {
-        "delivered": F.count("*"),
-        "listed_vehicles": over_accepted(item_count("num_veh")),
-        ACCIDENTS.name: over_accepted(F.lit(1)),
-        LIEUX.name: over_accepted(F.lit(1)),
-        VEHICULES.name: over_accepted(F.size(F.array_distinct(F.transform(items("num_veh"), clean)))),
-        USAGERS.name: over_accepted(item_count("an_nais")),
-        QUARANTINE.name: F.count_if(F.col("status") != triage.ACCEPTED),
+        "delivered": "count(is_delivered)",
+        "listed_vehicles": "zeroifnull(sum(listed))",
+        ACCIDENTS.name: "count(listed)",
+        LIEUX.name: "count(listed)",
+        VEHICULES.name: "zeroifnull(sum(marks))",
+        USAGERS.name: "zeroifnull(sum(persons))",
+        QUARANTINE.name: "count(is_delivered) - count(listed)",
     }
-    return rows.agg(_latest_load(), *(count.alias(name) for name, count in counts.items())).first()
+    rows = bronze.selectExpr("load_timestamp", "true AS is_delivered").unionByName(lists, allowMissingColumns=True)
+    return rows.agg(_latest_load(), *(F.expr(count).alias(name) for name, count in counts.items())).first()
 
 
 def import_silver(stored: Silver, loaded_until: datetime, layer: Layer) -> None:
-    """Start a layer from a copy of tables built elsewhere, which cover Bronze up to `loaded_until`."""
+    """Start a layer from a copy of tables built elsewhere, which cover Bronze up to `loaded_until`.
+
+    Each file gets a range of accident numbers, so that an increment skips the files outside its own range.
+    """
+    n_files, tables = shuffle_partitions(layer.spark), {}
+    for table, rows in with_derived_columns(stored).by_table().items():
+        tables[table] = rows.repartitionByRange(n_files, "num_acc", table.key[-1])
     with layer.update() as update:
-        update.replace_all(with_derived_columns(stored).by_table())
+        update.replace_all(tables)
         update.notes = {MARK: str(loaded_until)}
 
 
@@ -112,33 +121,69 @@ def load_increment(bronze: DataFrame, codebook: Codebook, layer: Layer) -> int:
     The new rows are triaged among themselves, and the rejected ones added to the quarantine. Rows without a load
     time only come in with a full refresh. Returns the number of accidents inserted.
     """
-    mark = layer.snapshot().notes.get(MARK)
-    loaded_at = F.col("load_timestamp")
-    new_rows = bronze.where(loaded_at > F.lit(mark).cast("timestamp_ntz") if mark else F.isnotnull(loaded_at))
+    new_rows = bronze.where(is_after("load_timestamp", layer.snapshot().notes.get(MARK)))
     new_mark = new_rows.agg(_latest_load()).first().mark
     if new_mark is None:
         return 0
+    sorting = triage.Sorting(new_rows, materialize)
     with layer.update() as update:
-        steps = [
-            lambda: _insert_absent(triage.accepted_rows(new_rows), codebook, update),
-            lambda: update.append(QUARANTINE, triage.rejected(triaged(new_rows))),
-        ]
-        inserted, _ = concurrently(layer.spark, steps)
+        stored = narrowed(update.read(ACCIDENTS), sorting.verdicts, "num_acc")
+        absent = materialize(sorting.accepted.select(*SOURCE_COLUMNS).join(stored, "num_acc", "left_anti"))
+        inserted = _insert(absent, sorting.rejected, codebook, update, SILVER_TABLES)
         update.notes[MARK] = new_mark
     return inserted
 
 
-def _insert_absent(accepted: DataFrame, codebook: Codebook, update: Update) -> int:
-    """Append the accidents that Silver lacks, with road, vehicles and persons, in place of any orphans."""
-    absent = materialize(accepted.select(*SOURCE_COLUMNS).join(update.read(ACCIDENTS), "num_acc", "left_anti"))
-    first_person_id = note_last_person_id(update, update.read(USAGERS)) + 1
+def load_deliveries(new_rows: DataFrame, codebook: Codebook, layer: Layer, **notes: Any) -> int:
+    """Publish `append_deliveries`, with the mark moved past the new rows."""
+    with layer.update() as update:
+        inserted = append_deliveries(new_rows, codebook, update)
+        marks = update.notes.get(MARK), new_rows.agg(_latest_load()).first().mark
+        update.notes.update({MARK: max(filter(None, marks), default=None), **notes})
+    return inserted
+
+
+def append_deliveries(
+    new_rows: DataFrame, codebook: Codebook, update: Update, tables: Sequence[Table] = SILVER_TABLES
+) -> int:
+    """Add Bronze rows that follow all those in Silver, with the result that a full refresh would give.
+
+    A number that was delivered before adds no accident, even if it was rejected then. Returns the accidents added.
+    """
+    with ExitStack() as scratch:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(rows))
+
+        numbers = keep(delivered_numbers(new_rows))
+        badly_dated = update.read(QUARANTINE).where(F.col("status").isin(triage.NO_DATE, triage.YEAR_OUT_OF_RANGE))
+        seen = update.read(ACCIDENTS).select("num_acc").union(badly_dated.select(clean("num_acc")))
+        sorting = triage.Sorting(new_rows, keep, delivered_before=narrowed(seen, numbers, "num_acc"))
+        return _insert(keep(sorting.accepted.select(*SOURCE_COLUMNS)), sorting.rejected, codebook, update, tables)
+
+
+def _insert(
+    accepted: DataFrame, rejected: DataFrame, codebook: Codebook, update: Update, tables: Sequence[Table]
+) -> int:
+    """Append accidents that Silver lacks, with road, vehicles and persons in place of any orphans of their numbers."""
+    first_person_id = note_last_person_id(update, update.read(USAGERS)) + 1 if USAGERS in update else 1
+    _remove_children(accepted, [table for table in tables if table != ACCIDENTS and update.locations(table)], update)
+    built = normalise(accepted, codebook, first_person_id).by_table()
+    return update.append_all({table: built[table] for table in tables} | {QUARANTINE: rejected})[ACCIDENTS]
+
+
+def _remove_children(accidents: DataFrame, tables: Sequence[Table], update: Update) -> None:
+    """Only the files that hold a row of one of these accidents are rewritten."""
+    may_belong = KeyFilter(accidents, "num_acc").may_hold("num_acc") if tables else None
+
+    def remove(table: Table) -> None:
+        suspects = update.read(table).where(may_belong).select("num_acc", "_metadata.file_name").distinct()
+        files = suspects.join(accidents, "num_acc", "left_semi").select("file_name").distinct().collect()
+        if files:
+            names = {file.file_name for file in files}
+            update.rewrite_files(table, names, lambda rows: _by_accident({table: rows}, accidents, "left_anti")[table])
 
-    # Orphans are rare, and only a table that has some in the way is rewritten.
-    children = update.read_all((LIEUX, VEHICULES, USAGERS))
-    in_the_way = row_counts(_by_accident(children, absent, "left_semi"))
-    blocked = {table: rows for table, rows in children.items() if in_the_way[table]}
-    update.replace_all(_by_accident(blocked, absent, "left_anti"))
-    return update.append_all(normalise(absent, codebook, first_person_id).by_table())[ACCIDENTS]
+    concurrently(update.spark, (partial(remove, table) for table in tables))
 
 
 def _by_accident(children: dict[Table, DataFrame], accidents: DataFrame, how: str) -> dict[Table, DataFrame]:

@@ -1,20 +1,13 @@
 """Feeding Silver from Bronze files as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadtoll.functions.text import clean
 from roadtoll.operators.codebook import Codebook
-from roadtoll.plans.silver import note_last_person_id
-from roadtoll.schemas import ACCIDENTS, QUARANTINE, USAGERS
-from roadtoll.sources.layer import Layer, Snapshot, Update
-from roadtoll.sources.scratch import materialized
+from roadtoll.plans.silver import append_deliveries
+from roadtoll.schemas import ACCIDENTS, QUARANTINE, SILVER_TABLES
+from roadtoll.sources.layer import Layer, Update
 from roadtoll.streaming.runner import start
-from roadtoll.tables import silver, triage
-
-# Stands for the Bronze row of an accident that is already stored, which comes before any that arrives.
-BEFORE_ALL_ROWS = -(2**63)
 
 
 def feed_silver(
@@ -24,31 +17,13 @@ def feed_silver(
 
     If files arrive in the order of their `row_id`s, the tables equal those of a full refresh. A repeat may come
     any time later, so no watermark could bound a list of the numbers seen: the stored tables are that list.
+    The small folders that batches add are merged now and then.
     """
-
-    def insert(rows: DataFrame, update: Update) -> None:
-        accepted = rows.where(F.col("status") == triage.ACCEPTED).withColumn("num_acc", F.col("clean_num_acc"))
-        if accidents_only:
-            tables = {ACCIDENTS: silver.accidents(accepted, codebook)}
-        else:
-            first_person_id = note_last_person_id(update, update.read(USAGERS)) + 1
-            tables = silver.normalise(accepted, codebook, first_person_id).by_table()
-        update.append_all({**tables, QUARANTINE: triage.rejected(rows)})
+    tables = (ACCIDENTS,) if accidents_only else SILVER_TABLES
 
     def store(batch: DataFrame, _batch_id: int, update: Update) -> None:
-        # Spark can't prune the columns of a batch, so the passes that need only its numbers get a narrow copy.
-        with (
-            materialized(batch.select("num_acc", "row_id")) as numbers,
-            materialized(_repeated(numbers, update)) as repeated,
-        ):
-            insert(triage.triage(batch, repeated), update)
+        append_deliveries(batch, codebook, update, tables)
+        for table in (*tables, QUARANTINE):
+            update.compact(table)
 
     return start(bronze, "append", store, "silver", layer, every)
-
-
-def _repeated(batch: DataFrame, stored: Snapshot) -> DataFrame:
-    """The batch's accidents that repeat within it or were delivered before, accepted or not."""
-    badly_dated = stored.read(QUARANTINE).where(F.col("status").isin(triage.NO_DATE, triage.YEAR_OUT_OF_RANGE))
-    seen = stored.read(ACCIDENTS).select("num_acc").union(badly_dated.select(clean("num_acc")))
-    earlier = seen.join(batch.select(clean("num_acc").alias("num_acc")).distinct(), "num_acc", "left_semi")
-    return triage.repeated_accidents(batch.unionByName(earlier.withColumn("row_id", F.lit(BEFORE_ALL_ROWS))))

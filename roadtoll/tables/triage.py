@@ -3,6 +3,8 @@
 The first delivery decides alone. If it is rejected, no later repeat takes its place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from roadtoll.functions.dates import day_from_parts, iso_day
 from roadtoll.functions.text import clean
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
+from roadtoll.operators.membership import split_by_keys
 
 FIRST_YEAR, LAST_YEAR = 2005, 2030
 ACCEPTED = "accepted"
 NO_NUMBER, REPEAT, NO_DATE, YEAR_OUT_OF_RANGE = "no_num_acc", "repeat", "no_date", "year_out_of_range"
+# Stands for the Bronze row of an earlier delivery, which comes before any that is being judged.
+BEFORE_ALL_ROWS = -(2**63)
 
 
 def rebuilt_day() -> Column:
@@ -29,10 +34,14 @@ def _is_in_range() -> Column:
     return F.year("date_accident").between(FIRST_YEAR, LAST_YEAR)
 
 
+def _with_number_and_day(bronze: DataFrame) -> DataFrame:
+    return bronze.withColumns({"num_acc": clean("num_acc"), "date_accident": accident_day()})
+
+
 def accepted_rows(bronze: DataFrame) -> DataFrame:
     """The accepted Bronze rows, with a clean `num_acc` and their `date_accident`. Costs one shuffle."""
-    dated = bronze.withColumns({"num_acc": clean("num_acc"), "date_accident": accident_day()})
-    return first_per_key(dated, ["num_acc"], ["row_id"]).where(F.isnotnull("num_acc") & _is_in_range())
+    firsts = first_per_key(_with_number_and_day(bronze), ["num_acc"], ["row_id"])
+    return firsts.where(F.isnotnull("num_acc") & _is_in_range())
 
 
 def repeated_accidents(bronze: DataFrame) -> DataFrame:
@@ -45,26 +54,53 @@ def repeated_accidents(bronze: DataFrame) -> DataFrame:
     )
 
 
-def triage(bronze: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Every Bronze row, unchanged, with `clean_num_acc`, `first_row_id`, `date_accident` and `status`.
+def deciding_columns(bronze: DataFrame) -> DataFrame:
+    """All that the verdict on a Bronze row depends on: its `row_id`, clean `num_acc` and `date_accident`."""
+    return bronze.select("row_id", clean("num_acc").alias("num_acc"), accident_day().alias("date_accident"))
+
+
+def verdicts(rows: DataFrame, delivered_before: DataFrame | None = None) -> DataFrame:
+    """The `deciding_columns` of each row, with its accident's `first_row_id` and its `status`.
 
     Args:
-        repeated: the result of `repeated_accidents`. Pass it materialized, so that Spark sees how small it is.
+        rows: read several times.
+        delivered_before: the `num_acc`s that count as repeats in any case.
     """
+    numbers = rows.select("num_acc", "row_id")
+    if delivered_before is not None:
+        numbers = numbers.union(delivered_before.select("num_acc", F.lit(BEFORE_ALL_ROWS)))
+    repeated = repeated_accidents(numbers).withColumnRenamed("clean_num_acc", "num_acc")
     status = (
-        F.when(F.isnull("clean_num_acc"), NO_NUMBER)
+        F.when(F.isnull("num_acc"), NO_NUMBER)
         .when(F.expr("row_id != first_row_id"), REPEAT)
         .when(F.isnull("date_accident"), NO_DATE)
         .when(~_is_in_range(), YEAR_OUT_OF_RANGE)
         .otherwise(ACCEPTED)
     )
-    dated = bronze.withColumns({"clean_num_acc": clean("num_acc"), "date_accident": accident_day()})
     return (
-        join_to_parents(dated, repeated, ["clean_num_acc"], "left", spread_by="row_id")
-        .withColumn("first_row_id", F.when(F.isnotnull("clean_num_acc"), F.coalesce("first_row_id", "row_id")))
-        .withColumn("status", status)
+        join_to_parents(rows, repeated, ["num_acc"], "left", spread_by="row_id")
+        .withColumn("first_row_id", F.when(F.isnotnull("num_acc"), F.coalesce("first_row_id", "row_id")))
+        .select("row_id", "num_acc", "first_row_id", "date_accident", status.alias("status"))
     )
 
 
-def rejected(triaged: DataFrame) -> DataFrame:
-    return triaged.where(F.col("status") != ACCEPTED)
+class Sorting:
+    """Bronze rows sorted into accepted and rejected ones, without a shuffle of the many that are accepted.
+
+    The verdict is reached on three narrow columns. Only rows that a filter of the rejected ids lets through are
+    joined to their status.
+
+    Args:
+        keep: `materialize`, or a function like it.
+    """
+
+    def __init__(
+        self, bronze: DataFrame, keep: Callable[[DataFrame], DataFrame], delivered_before: DataFrame | None = None
+    ):
+        self.verdicts = verdicts(keep(deciding_columns(bronze)), delivered_before)
+        refused = keep(self.verdicts.where(F.col("status") != ACCEPTED).select("row_id", "status"))
+        suspects, others = split_by_keys(bronze, refused, "row_id")
+        suspects = keep(suspects.join(refused, "row_id", "left"))
+        self.rejected = suspects.where("status IS NOT NULL")
+        cleared = suspects.where("status IS NULL").drop("status")
+        self.accepted = _with_number_and_day(others.unionByName(cleared))
