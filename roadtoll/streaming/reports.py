@@ -1,7 +1,7 @@
 """Reports that stay current while records arrive.
 
 None sets a watermark: a record counts however late it comes. Batches are summed before they are shuffled, so
-a dominant key reaches the state store as one row per task.
+a dominant key arrives as one row per task.
 """
 
 from pyspark.sql import DataFrame
@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from roadtoll.functions import people
 from roadtoll.functions.text import clean
 from roadtoll.functions.values import percent, sums
+from roadtoll.operators.membership import narrowed
 from roadtoll.quality.indicators import MIN_PCT_LOCATED
 from roadtoll.schemas import Table
 from roadtoll.sources.layer import Layer
 from roadtoll.sources.scratch import materialize
-from roadtoll.streaming.runner import replace_each_batch, upsert_each_batch
+from roadtoll.streaming.runner import add_each_batch, upsert_each_batch
 from roadtoll.tables.casualties import HOSPITALISED, IS_SEVERE, KILLED, SCORE, SLIGHTLY_INJURED, totals
 from roadtoll.tables.silver import with_coordinates
 from roadtoll.tables.triage import accident_day
@@ -38,6 +39,7 @@ SEVERE_ACCIDENTS = Table(
     nb_blesses_legers bigint, score_gravite_total bigint""",
     key=("num_acc",),
 )
+_WEEKLY_MEASURES = {"nb_accidents_graves": IS_SEVERE, "nb_tues": KILLED, "score_total": SCORE}
 
 
 def _victims(usagers: DataFrame) -> DataFrame:
@@ -46,19 +48,20 @@ def _victims(usagers: DataFrame) -> DataFrame:
 
 def monitor_loads(bronze: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
     """Keep `LOAD_MONITOR`: each load day's rows without number or date, and an alert if few are located."""
-    days = (
-        with_coordinates(bronze)
-        .groupBy(F.col("load_timestamp").cast("date").alias("load_day"))
-        .agg(
-            F.count("*").alias("nb_rows"),
-            F.count_if(F.isnull(clean("num_acc"))).alias("nb_no_num_acc"),
-            F.count_if(F.isnull(accident_day())).alias("nb_no_date"),
-            F.count("latitude").alias("nb_located"),
-        )
-        .withColumn("pct_located", percent("nb_located", "nb_rows"))
-        .withColumn("is_alert", F.col("pct_located") < MIN_PCT_LOCATED)
+    checked = with_coordinates(bronze).select(
+        F.col("load_timestamp").cast("date").alias("load_day"),
+        F.lit(1).alias("nb_rows"),
+        F.isnull(clean("num_acc")).cast("int").alias("nb_no_num_acc"),
+        F.isnull(accident_day()).cast("int").alias("nb_no_date"),
+        F.isnotnull("latitude").cast("int").alias("nb_located"),
     )
-    return replace_each_batch(days, LOAD_MONITOR, layer, every)
+
+    def by_day(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("load_day").agg(*sums(*batch.columns[1:]))
+
+    share = percent("nb_located", "nb_rows")
+    derived = {"pct_located": share, "is_alert": share < MIN_PCT_LOCATED}
+    return add_each_batch(checked, by_day, LOAD_MONITOR, layer, every, **derived)
 
 
 def count_department_weeks(
@@ -66,17 +69,20 @@ def count_department_weeks(
 ) -> StreamingQuery:
     """Keep `DEPARTMENT_WEEKS` from a stream of accidents and a fixed table of persons.
 
-    The persons are summed per accident once, not again for every batch.
+    The persons are summed per accident once. Each batch then shuffles only the sums of its own accidents.
     """
-    measures = {"nb_accidents_graves": IS_SEVERE, "nb_tues": KILLED, "score_total": SCORE}
-    casualties = materialize(_victims(usagers).groupBy("num_acc").agg(*totals(**measures)))
-    weeks = (
-        accidents.join(casualties, "num_acc", "left")
-        .fillna(0, list(measures))
+    casualties = materialize(_victims(usagers).groupBy("num_acc").agg(*totals(**_WEEKLY_MEASURES)))
+    arriving = accidents.select("num_acc", "departement_code", "date_accident")
+    return add_each_batch(arriving, lambda batch: department_weeks(batch, casualties), DEPARTMENT_WEEKS, layer, every)
+
+
+def department_weeks(accidents: DataFrame, casualties: DataFrame) -> DataFrame:
+    return (
+        accidents.join(narrowed(casualties, accidents, "num_acc"), "num_acc", "left")
+        .fillna(0, list(_WEEKLY_MEASURES))
         .groupBy("departement_code", F.trunc("date_accident", "week").alias("week_start"))
-        .agg(F.count("*").alias("nb_accidents"), *sums(*measures))
+        .agg(F.count("*").alias("nb_accidents"), *sums(*_WEEKLY_MEASURES))
     )
-    return replace_each_batch(weeks, DEPARTMENT_WEEKS, layer, every)
 
 
 def list_severe_accidents(

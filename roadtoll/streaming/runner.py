@@ -2,16 +2,15 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadtoll.functions.values import sums
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.schemas import Table
-from roadtoll.session import setting
 from roadtoll.sources.layer import Layer, Snapshot, Update
 
-REPORT_PARTITIONS = 4
 BATCHES_PER_COMPACTION = 100
 
 
@@ -56,15 +55,27 @@ def start(
     )
 
 
-def replace_each_batch(totals: DataFrame, table: Table, layer: Layer, every: str | None) -> StreamingQuery:
-    """Store the whole of a streaming aggregation after each batch. For reports that the calendar bounds."""
+def add_each_batch(
+    stream: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    table: Table,
+    layer: Layer,
+    every: str | None,
+    **derived: Column,
+) -> StreamingQuery:
+    """Add the sums that `summarise` makes of each batch to those stored under the same key, and derive the rest.
+
+    For reports that the calendar bounds. The stored table is the stream's whole state, so a batch is summarised at
+    the session's width, and yet the report is one file.
+    """
 
-    def store(rows: DataFrame, _batch_id: int, update: Update) -> None:
-        update.replace(table, rows)
+    def store(batch: DataFrame, _batch_id: int, update: Update) -> None:
+        added = summarise(batch)
+        both = added.unionByName(update.read(table).select(*added.columns))
+        totals = both.groupBy(*table.key).agg(*sums(*added.drop(*table.key).columns))
+        update.replace(table, totals.withColumns(derived).coalesce(1))
 
-    # A stream keeps the shuffle width it starts with. The cluster's would mean thousands of tiny files per batch.
-    with setting(totals.sparkSession, "spark.sql.shuffle.partitions", REPORT_PARTITIONS):
-        return start(totals, "complete", store, table.name, layer, every)
+    return start(stream, "append", store, table.name, layer, every)
 
 
 def upsert_each_batch(totals: DataFrame, table: Table, layer: Layer, every: str | None) -> StreamingQuery:

@@ -11,7 +11,7 @@ from roadtoll.queries import silver_sql
 from roadtoll.schemas import BRONZE, STORED_ACCIDENTS, STORED_USAGERS
 from roadtoll.sources.layer import Update
 from roadtoll.streaming import reports, reports_sql
-from roadtoll.streaming.runner import REPORT_PARTITIONS, latest_rows, read_arrivals
+from roadtoll.streaming.runner import latest_rows, read_arrivals
 from roadtoll.streaming.silver import feed_silver
 from tests.comparison import assert_matches_sql
 from tests.datasets import odd_tables, write_file
@@ -65,7 +65,7 @@ def test_load_monitor(replay, layer, odd_dir, configure):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "5000"})
     replay({BRONZE: shuffled(BRONZE)}, lambda bronze: reports.monitor_loads(bronze, layer))
     assert_matches_sql(layer.read(reports.LOAD_MONITOR), reports_sql.LOAD_MONITOR, odd_dir)
-    assert len(layer.read(reports.LOAD_MONITOR).inputFiles()) <= REPORT_PARTITIONS
+    assert len(layer.read(reports.LOAD_MONITOR).inputFiles()) == 1
     assert layer.spark.conf.get("spark.sql.shuffle.partitions") == "5000"
 
 
