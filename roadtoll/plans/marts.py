@@ -2,7 +2,9 @@
 
 import logging
 import time
+from calendar import isleap
 from collections.abc import Callable, Mapping
+from datetime import date, timedelta
 from functools import cache
 from typing import NamedTuple
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.errors import RefreshError
+from roadtoll.operators.membership import KeyFilter
 from roadtoll.quality.integrity import verify_keys
 from roadtoll.schemas import CONDITION_MART, VEHICLE_MART, WEEKLY_MART, ZONE_MART, Table
 from roadtoll.sources.constants import constant_table
@@ -106,10 +109,7 @@ def refresh_weeks(silver: Silver, arrivals: DataFrame, layer: Layer) -> DataFram
     """
     week = list(WEEKLY_MART.key)
     touched = materialize(arrivals.groupBy(*marts.week_of()).agg(F.count("*").alias("nb_arrivals")))
-    affected = silver.accidents.select("*", F.struct(*marts.week_of()).alias("week")).join(
-        touched.select(F.struct(*week).alias("week")), "week", "left_semi"
-    )
-    recomputed = materialize(marts.weekly_stats(facts.accident_measures(silver.with_accidents(affected))))
+    recomputed = materialize(marts.weekly_stats(facts.accident_measures(_in_weeks(silver, touched.select(*week)))))
     with layer.update() as update:
         update.upsert(WEEKLY_MART, recomputed)
 
@@ -125,3 +125,14 @@ def refresh_weeks(silver: Silver, arrivals: DataFrame, layer: Layer) -> DataFram
         .withColumn("refresh_action", action)
         .drop("nb_arrivals")
     )
+
+
+def _in_weeks(silver: Silver, weeks: DataFrame) -> Silver:
+    """The accidents of these weeks, and hardly any vehicles and persons but theirs. The calendar bounds the weeks."""
+    wanted = set(map(tuple, weeks.collect()))
+    in_years = (date(year, 1, 1) + timedelta(day) for year in dict(wanted) for day in range(365 + isleap(year)))
+    days = sorted(day for day in in_years if (day.year, day.isocalendar().week) in wanted)
+    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    accidents = silver.accidents.where(f"date_accident IN ({listed})")
+    may_belong = KeyFilter(accidents, "num_acc").may_hold("num_acc")
+    return Silver.of(accidents, *(rows.where(may_belong) for rows in (silver.lieux, silver.vehicules, silver.usagers)))
