@@ -52,21 +52,3 @@ def fatal_site_history(silver: Silver, radius_m: float = 250, days_back: int = 1
         "date_from_unix_date(latest_day) AS last_earlier_date",
         "nearest_m",
     )
-
-
-def school_proximity(accidents: DataFrame, schools: DataFrame, radius_m: float = 500) -> DataFrame:
-    """Whether each accident happened near a school; null where its position is unknown.
-
-    Args:
-        schools: one row per school, with `latitude` and `longitude`.
-    """
-    probes = accidents.where(is_located()).selectExpr("*", "num_acc AS probe_id", "0 AS first_day", "0 AS last_day")
-    sites = schools.where(is_located()).selectExpr("latitude", "longitude", "0 AS day")
-    nearby = neighbours_within(probes, sites, radius_m).withColumnRenamed("probe_id", "num_acc")
-    count = F.when(is_located(), F.coalesce("nb_neighbours", F.lit(0)))
-    return accidents.join(nearby, "num_acc", "left").select(
-        "num_acc",
-        (count > 0).alias("proximite_ecole"),
-        count.alias("nb_schools"),
-        F.col("nearest_m").alias("nearest_school_m"),
-    )

@@ -7,7 +7,7 @@ In a cell with few points, the probe measures each of them. A crowded cell is cu
 octree, and each box keeps a running total of its points by day. A box wholly within reach is counted from
 those totals, a box out of reach is skipped, and only a box on the border, or one that may hold the nearest
 point, is visited in turn. So no probe meets more than `leaf_size` points in one cell, even if a third of all
-points lie at one crossroads.
+points lie at one crossroads. The probes of a busy cell are dealt over all tasks.
 """
 
 import math
@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.session import shuffle_partitions
 from roadtoll.sources.scratch import materialize
 
@@ -43,7 +44,8 @@ def neighbours_within(probes: DataFrame, points: DataFrame, radius_m: float, lea
     diameter = 2 * EARTH_RADIUS_M
     reach = diameter * math.sin(radius_m / diameter)
     visits = _first_visits(probes, reach)
-    points = points.select("day", *_cartesian("")).withColumn("cell", _cell(reach, depth=0))
+    points = points.select("day", *_cartesian(""), F.hash(*points.columns).alias("spread"))
+    points = points.withColumn("cell", _cell(reach, depth=0))
 
     findings = []
     for depth in range(1, MAX_DEPTH + 1):
@@ -51,8 +53,9 @@ def neighbours_within(probes: DataFrame, points: DataFrame, radius_m: float, lea
         if crowded.isEmpty() or visits.isEmpty():
             break
         crowded = materialize(crowded)
-        findings.append(_measure_points(visits, points.join(crowded, "cell", "left_anti")))
-        points = materialize(points.join(crowded, "cell", "left_semi").withColumn("box", _cell(reach, depth)))
+        marked = join_to_parents(points, crowded, ["cell"], "left", spread_by="spread")
+        findings.append(_measure_points(visits, marked.where("count IS NULL")))
+        points = materialize(marked.where("count IS NOT NULL").drop("count").withColumn("box", _cell(reach, depth)))
         met = _measure_boxes(visits, materialize(_boxes(points)), reach)
         findings.append(_findings(met.where("is_inside"), size="size", chord="farthest"))
         visits = _next_visits(met)
@@ -67,6 +70,36 @@ def neighbours_within(probes: DataFrame, points: DataFrame, radius_m: float, lea
     )
 
 
+def sites_within(probes: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """For each probe, the sites of a register that are less than `radius_m` away along the great circle.
+
+    Sites at one position are merged and copied to the cells that their radius touches, so a probe stays one row.
+
+    Args:
+        probes: `probe_id, latitude, longitude`.
+        sites: `site_id, latitude, longitude`.
+
+    Returns:
+        `probe_id, nb_sites, nearest_id, nearest_m` for the probes that have a site. Ties go to the lowest id.
+    """
+    diameter = 2 * EARTH_RADIUS_M
+    reach = diameter * math.sin(radius_m / diameter)
+    places = sites.groupBy(*_cartesian("")).agg(F.count("*").alias("size"), F.min("site_id").alias("site_id"))
+    visits = probes.select("probe_id", *_cartesian("probe_")).withColumn("cell", _cell(reach, 0, "probe_"))
+    met = _meet(visits, _in_touched_cells(places, "", reach)).withColumn("chord", _chord("{0} - probe_{0}"))
+    # Distances that differ by less than a micrometre differ only by rounding.
+    closeness = F.struct(F.round("chord", 6), "site_id")
+    return met.where(F.col("chord") < reach).groupBy("probe_id").agg(
+        F.sum("size").alias("nb_sites"),
+        F.min_by("site_id", closeness).alias("nearest_id"),
+        (diameter * F.asin(F.min("chord") / diameter)).alias("nearest_m"),
+    )
+
+
+def _meet(visits: DataFrame, contents: DataFrame) -> DataFrame:
+    return join_to_parents(visits, contents, ["cell"], spread_by="probe_id")
+
+
 def _cartesian(prefix: str) -> list[Column]:
     from_axis = f"{EARTH_RADIUS_M} * cos(radians(latitude))"
     return [
@@ -80,9 +113,9 @@ def _index(metres: str, reach: float, depth: int) -> str:
     return f"floor(({metres}) / {2 * reach / CUTS_PER_AXIS**depth!r}D)"
 
 
-def _cell(reach: float, depth: int) -> Column:
+def _cell(reach: float, depth: int, prefix: str = "") -> Column:
     """A point's cell at that depth. The cells of one depth nest in those of the depth before."""
-    return F.struct(*(F.expr(_index(axis, reach, depth)).alias(axis) for axis in _AXES))
+    return F.struct(*(F.expr(_index(prefix + axis, reach, depth)).alias(axis) for axis in _AXES))
 
 
 def _chord(gap: str) -> Column:
@@ -91,13 +124,20 @@ def _chord(gap: str) -> Column:
     return F.expr(f"sqrt({' + '.join(squares)})")
 
 
+def _in_touched_cells(rows: DataFrame, prefix: str, reach: float) -> DataFrame:
+    """A copy of each row for each `cell` that has a place within reach of its position."""
+    copies = rows
+    for axis in _AXES:
+        low, high = (_index(f"{prefix}{axis} {sign} {reach!r}D", reach, depth=0) for sign in "-+")
+        copies = copies.withColumn(f"cell_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
+    return copies.select(*rows.columns, F.struct(*(F.col(f"cell_{axis}").alias(axis) for axis in _AXES)).alias("cell"))
+
+
 def _first_visits(probes: DataFrame, reach: float) -> DataFrame:
     """One row per probe and cell. Only points up to `limit` away matter, and they count unless `is_counted`."""
-    visits = probes.select("probe_id", "first_day", "last_day", *_cartesian("probe_"))
-    for axis in _AXES:
-        low, high = (_index(f"probe_{axis} {sign} {reach!r}D", reach, depth=0) for sign in "-+")
-        visits = visits.withColumn(axis, F.expr(f"explode(sequence({low}, {high}))"))
-    return visits.selectExpr(*_PROBE_COLUMNS, "struct(x, y, z) AS cell", "false AS is_counted", f"{reach!r}D AS limit")
+    placed = probes.select("probe_id", "first_day", "last_day", *_cartesian("probe_"))
+    visits = _in_touched_cells(placed, "probe_", reach)
+    return visits.selectExpr(*_PROBE_COLUMNS, "cell", "false AS is_counted", f"{reach!r}D AS limit")
 
 
 def _next_visits(met: DataFrame) -> DataFrame:
@@ -116,7 +156,7 @@ def _findings(met: DataFrame, size: str, chord: str) -> DataFrame:
 
 
 def _measure_points(visits: DataFrame, points: DataFrame) -> DataFrame:
-    met = visits.join(points, "cell").withColumn("chord", _chord("{0} - probe_{0}"))
+    met = _meet(visits, points).withColumn("chord", _chord("{0} - probe_{0}"))
     return _findings(met.where("day BETWEEN first_day AND last_day AND chord <= limit"), size="1", chord="chord")
 
 
@@ -139,7 +179,7 @@ def _boxes(points: DataFrame) -> DataFrame:
 def _measure_boxes(visits: DataFrame, boxes: DataFrame, reach: float) -> DataFrame:
     """Each probe with the boxes within its limit: how many points they have in its days, and the latest day."""
     met = (
-        visits.join(boxes, "cell")
+        _meet(visits, boxes)
         .withColumn("closest", _chord("greatest(min_{0} - probe_{0}, probe_{0} - max_{0}, 0)"))
         .withColumn("farthest", _chord("greatest(probe_{0} - min_{0}, max_{0} - probe_{0})"))
         .where("closest <= limit")

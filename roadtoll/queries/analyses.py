@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.analyses import conditions, geography, hotspots, road_users, timing, vehicles
+from roadtoll.analyses import conditions, geography, hotspots, road_users, schools, timing, vehicles
+from roadtoll.schemas import SCHOOLS
 from roadtoll.sources.inputs import Inputs
 
 
@@ -95,6 +96,19 @@ def fatal_site_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.fatal_site_history(Inputs(spark, data_dir).silver)
 
 
+def school_proximity_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each accident lies within 500 metres of a school, of how many, and which is the nearest."""
+    inputs = Inputs(spark, data_dir)
+    positions = inputs.silver.accidents.select("num_acc", "latitude", "longitude")
+    return schools.school_proximity(positions, inputs.read(SCHOOLS)).drop("latitude", "longitude")
+
+
+def school_proximity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity and child victims near schools and elsewhere, by the recorded marker and by measured distance."""
+    inputs = Inputs(spark, data_dir)
+    return schools.severity_near_schools(inputs.silver, inputs.read(SCHOOLS))
+
+
 def victims_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents and victims for each hour of weekdays and of weekends."""
     return timing.victims_by_hour(Inputs(spark, data_dir).silver)

@@ -337,3 +337,32 @@ FROM in_pairs a JOIN in_pairs b ON a.num_acc = b.num_acc AND a.num_veh != b.num_
 LEFT JOIN stored_usagers u ON u.num_acc = a.num_acc AND u.num_veh = a.num_veh AND categorie_usager IN (1, 2)
 GROUP BY 1, 2
 """
+
+SCHOOL_PROXIMITY_FLAG = f"""
+WITH pairs AS (
+    SELECT num_acc, school_id, {metres_between("a", "s")} AS metres
+    FROM (FROM stored_accidents WHERE {LOCATED}) a
+    JOIN (FROM schools WHERE {LOCATED}) s ON s.latitude BETWEEN a.latitude - 0.005 AND a.latitude + 0.005
+)
+SELECT num_acc, {LOCATED} IS TRUE AS est_localise, count(school_id) > 0 AS proximite_ecole,
+    count(school_id) AS nb_ecoles, first(school_id ORDER BY round(metres, 6), school_id) AS nearest_school_id,
+    min(metres) AS nearest_m
+FROM stored_accidents LEFT JOIN (FROM pairs WHERE metres < 500) USING (num_acc) GROUP BY ALL
+"""
+
+SCHOOL_PROXIMITY_SEVERITY = f"""
+WITH {ACCIDENTS},
+classed AS (
+    SELECT a.*, l.proximite_ecole AS recorded, IF(est_localise, m.proximite_ecole, NULL) AS measured,
+        (
+            SELECT count(*) FROM stored_usagers u WHERE u.num_acc = a.num_acc AND gravite IN (2, 3, 4)
+                AND year(date_accident) - annee_naissance BETWEEN 0 AND 14
+        ) AS children
+    FROM accidents a JOIN ({SCHOOL_PROXIMITY_FLAG}) m USING (num_acc) LEFT JOIN stored_lieux l USING (num_acc)
+)
+SELECT source, IF(source = 'recorded', recorded, measured) AS proximite_ecole, count(*) AS nb_accidents,
+    {count("recorded = measured")} AS nb_agreeing, {count("severe")} AS nb_accidents_graves,
+    {total("killed")} AS nb_tues, {total("children")} AS nb_enfants_victimes,
+    100 * avg(severe::INT) AS pct_accidents_graves, avg(score) AS gravite_moyenne
+FROM (SELECT *, unnest(['recorded', 'measured']) AS source FROM classed) GROUP BY 1, 2
+"""

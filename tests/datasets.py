@@ -17,6 +17,7 @@ from roadtoll.sources.inputs import Silver
 INPUT_TABLES = (
     *(schemas.BRONZE, schemas.EXPORT, schemas.CSV_LINES, schemas.API_PAGES, *schemas.STORED_TABLES),
     *(schemas.COMMUNES, schemas.CODE_LABELS, schemas.VEHICLE_CATEGORIES, schemas.CODE_DOCUMENTS),
+    *(schemas.SCHOOLS, schemas.SCHOOL_ZONES, schemas.SCHOOL_CALENDAR),
 )
 ARROW_TYPES = {
     "string": pa.string(),
@@ -94,6 +95,7 @@ def code_labels() -> list[dict]:
 
 def _lookups() -> dict[Table, list[dict]]:
     lights = [("1", "Alpha", False), ("03", "L'été - tôt", True), ("3", "Late", False), ("x", "Delta", True)]
+    lights.append(("4", None, None))
     weathers = [("2", " Gamma\xa0ray", True), ("4", "twin", True), ("1", "Twin", False), ("9", "Alpha", False)]
     documents = {
         "a.json": '{"conditions_meteo": [{"code": "8", "libelle": "Delta", "est_intemperie": true}], "cut": [',
@@ -121,6 +123,27 @@ def _lookups() -> dict[Table, list[dict]]:
     }
 
 
+def _school_tables() -> dict[Table, list[dict]]:
+    """Schools at and around the crowded sites, and holidays that repeat, overlap or have no proper end."""
+    positions = [(latitude - step * 0.002, longitude) for latitude, longitude in SITES for step in (0, 0, 1, 3)]
+    positions += [(None, None), (48.85, None), (0.0, 0.0), (91.0, 2.35), (float("nan"), 1.0)]
+    periods = [
+        ("Z1", "Noël", date(2015, 12, 19), date(2016, 1, 3)),
+        ("Z1", "Noël again", date(2015, 12, 19), date(2016, 1, 3)),
+        ("Z1", "Noël moved", date(2015, 12, 26), date(2016, 1, 10)),
+        ("Z2", "No end", date(2016, 2, 6), None),
+        ("Z2", "Reversed", date(2016, 4, 20), date(2016, 4, 6)),
+        ("Z2", "Endless", date(2025, 7, 1), date(9999, 12, 31)),
+        ("z1", "No such zone", date(2016, 7, 1), date(2016, 8, 31)),
+    ]
+    rows = {
+        schemas.SCHOOLS: [(-number, *position) for number, position in enumerate(positions)],
+        schemas.SCHOOL_ZONES: [("01", "Z1"), ("2A", "Z1"), ("75", "Z2"), ("99", "Z3")],
+        schemas.SCHOOL_CALENDAR: [(-number, *period) for number, period in enumerate(periods)],
+    }
+    return {table: [dict(zip(table.columns, row)) for row in own] for table, own in rows.items()}
+
+
 def bronze_rows(rng: random.Random, count: int) -> list[dict]:
     """Bronze rows full of junk, of which a third repeat one accident."""
 
@@ -246,4 +269,5 @@ def odd_tables(seed: int = 1) -> dict[Table, list[dict]]:
     """Small tables that keep their keys and are hostile in every other way."""
     rng = random.Random(seed)
     export = [{**row, "int": row["intsect"], "datetime": "unused"} for row in bronze_rows(rng, 40)]
-    return {schemas.BRONZE: bronze_rows(rng, 900), schemas.EXPORT: export, **_stored_tables(rng, 1200), **_lookups()}
+    delivered = {schemas.BRONZE: bronze_rows(rng, 900), schemas.EXPORT: export}
+    return delivered | _stored_tables(rng, 1200) | _lookups() | _school_tables()

@@ -1,4 +1,4 @@
-"""One accident holds a third of the rows, nothing is broadcast, and Spark's own skew handling is off."""
+"""One accident or place holds a third of the rows, nothing is broadcast, and Spark's own skew handling is off."""
 
 import shutil
 from contextlib import suppress
@@ -8,9 +8,10 @@ from pyspark.errors import ArrayIndexOutOfBoundsException
 from pyspark.sql import SparkSession
 
 from roadtoll.models.severity import labelled_persons
+from roadtoll.operators import joins
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.queries import catalogue
-from roadtoll.schemas import BRONZE, STORED_ACCIDENTS, STORED_LIEUX, STORED_USAGERS, STORED_VEHICULES, Table
+from roadtoll.schemas import BRONZE, SCHOOLS, STORED_ACCIDENTS, STORED_LIEUX, STORED_USAGERS, STORED_VEHICULES, Table
 from roadtoll.sources.inputs import Inputs
 from roadtoll.tables.facts import rejected_vehicles
 from tests.comparison import rows_of
@@ -42,7 +43,10 @@ def flooded_dir(spark, odd_dir, tmp_path_factory) -> str:
 
     own, hot = "md5(string(id))", "md5(string(IF(id % 3 = 0, 0, id)))"
     write(BRONZE, row_id="xxhash64(id)", num_acc=hot, date="'2016-01-01'", lat=own)
-    write(STORED_ACCIDENTS, num_acc=own, date_accident="DATE '2020-01-01'")
+    scattered = {"latitude": "40 + pmod(xxhash64(id), 1000000) / 1e5", "longitude": "pmod(hash(id), 1000000) / 1e5"}
+    crossroads = {axis: f"IF(id % 3 = 1, 5 + ({degrees}) / 1e6, {degrees})" for axis, degrees in scattered.items()}
+    write(STORED_ACCIDENTS, num_acc=own, date_accident="DATE '2020-01-01'", **crossroads)
+    write(SCHOOLS, school_id="id", **{axis: f"IF(id = 0, 5, {degrees})" for axis, degrees in scattered.items()})
     write(STORED_LIEUX, num_acc=own)
     write(STORED_VEHICULES, num_acc=hot, num_veh=own)
     write(STORED_USAGERS, id_usager="xxhash64(id)", num_acc=hot, num_veh=hot, gravite="2", categorie_usager="1")
@@ -88,6 +92,8 @@ def largest_task_share(spark: SparkSession, action) -> float:
         "rejected_persons",
         "orphan_rows",
         "silver_key_integrity",
+        "school_proximity_flag",
+        "fatal_site_history",
     ],
 )
 def test_no_task_gets_twice_its_share(spark, flooded_dir, name):
@@ -115,6 +121,13 @@ def test_salting_changes_no_row(spark, how):
     assert rows_of(salted) == rows_of(children.join(parents, "key", how))
 
 
+def test_every_key_above_half_a_task_s_share_is_hot_however_many_there_are(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    configure({"spark.sql.shuffle.partitions": "1500"})
+    rows = spark.range(0, 200_000, numPartitions=2).selectExpr("IF(id < 150000, id % 1500, id) AS key")
+    assert len(joins._hot_key_hashes(rows, ["key"])) == 1500
+
+
 def test_salting_matches_keys_of_different_widths(spark):
     children = spark.range(20_000).selectExpr("id", "int(id % 2) AS key")
     assert join_to_parents(children, spark.range(2).toDF("key"), ["key"], spread_by="id").count() == 20_000
@@ -130,6 +143,8 @@ def test_salting_matches_keys_of_different_widths(spark):
         "orphan_rows",
         "silver_cascade_delete",
         "silver_incremental_load",
+        "school_proximity_flag",
+        "fatal_site_history",
     ],
 )
 def test_salted_queries_return_what_their_statements_say(spark, odd_dir, monkeypatch, name):

@@ -6,9 +6,10 @@ from itertools import product
 
 import pytest
 
-from roadtoll.analyses.hotspots import school_proximity
+from roadtoll.analyses.schools import school_proximity
 from roadtoll.operators.grid import connected_areas
 from roadtoll.operators.proximity import neighbours_within
+from roadtoll.schemas import SCHOOLS
 from tests.comparison import assert_same_rows, rows_of
 from tests.datasets import frame
 
@@ -91,14 +92,14 @@ def test_school_proximity(spark):
     }
     located = ((number, *position) for number, position in positions.items())
     accidents = frame(spark, "num_acc string, latitude double, longitude double", located)
-    schools = frame(spark, "latitude double, longitude double", [(45.0, 5.0), (45.001, 5.0), (0.0, 0.0), (None, None)])
+    sites = [(4, 45.0, 5.0), (3, 45.0, 5.0), (2, 45.001, 5.0), (1, 0.0, 0.0), (0, None, None)]
     assert_same_rows(
-        rows_of(school_proximity(accidents, schools)),
+        rows_of(school_proximity(accidents, frame(spark, SCHOOLS, sites)).drop("latitude", "longitude")),
         [
-            ("at the gate", True, 2, 0.0),
-            ("just inside", True, 1, 499.9),
-            ("just outside", False, 0, None),
-            ("placeholder", None, None, None),
-            ("unlocated", None, None, None),
+            ("at the gate", True, True, 3, 3, 0.0),
+            ("just inside", True, True, 2, 3, 499.9),
+            ("just outside", True, False, 0, None, None),
+            ("placeholder", False, False, 0, None, None),
+            ("unlocated", False, False, 0, None, None),
         ],
     )
