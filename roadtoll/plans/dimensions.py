@@ -57,6 +57,13 @@ def insert_days(days: DataFrame, origin: str, layer: Layer) -> int:
         return update.insert_absent(GROWING_DIM_DATE, offered)
 
 
+def store_school_periods(zones: DataFrame, calendar: DataFrame, layer: Layer) -> None:
+    """Replace the school holidays by zone that stand beside the layer's date dimension."""
+    with layer.update() as update:
+        periods = dimensions.school_periods(update.read(schemas.DIM_DATE), zones, calendar)
+        update.replace(schemas.SCHOOL_PERIODS, periods)
+
+
 def insert_communes(bronze: DataFrame, load_no: int, layer: Layer) -> int:
     """Insert the communes that the geography dimension lacks, and return how many there were.
 

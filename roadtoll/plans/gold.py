@@ -1,6 +1,7 @@
 """Building Gold: five dimensions and three facts that share them."""
 
-from datetime import date
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,29 +9,41 @@ from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.errors import IntegrityError
+from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.keys import highest, with_dense_id
+from roadtoll.operators.membership import narrowed
 from roadtoll.quality.integrity import GOLD_LINKS, row_counts, verify_keys
-from roadtoll.schemas import FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES, Table
+from roadtoll.schemas import (
+    DIM_DATE,
+    DIM_GEOGRAPHIE,
+    DIM_ROUTE,
+    FAIT_ACCIDENTS,
+    FAIT_USAGERS,
+    FAIT_VEHICULES,
+    REJECTED_USAGERS,
+    REJECTED_VEHICULES,
+    Table,
+)
 from roadtoll.session import concurrently
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Inputs, Silver
-from roadtoll.sources.layer import Layer, Snapshot
+from roadtoll.sources.layer import Layer, Update
 from roadtoll.sources.scratch import materialize
 from roadtoll.tables import dimensions, facts
 from roadtoll.tables.facts import AccidentDimensions
 
 CONSTELLATION = (*schemas.DIMENSIONS, *schemas.FACTS)
+REJECTED_FROM = {FAIT_VEHICULES: REJECTED_VEHICULES, FAIT_USAGERS: REJECTED_USAGERS}
 
 
 def complete_dimensions(silver: Silver, lookups: Inputs) -> dict[Table, DataFrame]:
     """The dimensions that the facts point to: full calendar, register and code lists, and Silver's roads."""
-    days = dimensions.calendar_days(lookups.spark).union(dimensions.accident_days(silver.accidents))
     conditions, roads = dimensions.standard_conditions(lookups.spark), dimensions.silver_roads(silver.lieux)
     return {
-        schemas.DIM_DATE: dimensions.describe_days(days.distinct()),
-        schemas.DIM_GEOGRAPHIE: dimensions.registered_geography(lookups.communes),
+        DIM_DATE: dimensions.describe_days(dimensions.all_days(silver.accidents)),
+        DIM_GEOGRAPHIE: dimensions.registered_geography(lookups.communes),
         schemas.DIM_CONDITIONS: dimensions.describe_conditions(conditions, lookups.codebook),
-        schemas.DIM_ROUTE: dimensions.describe_roads(roads, lookups.codebook),
+        DIM_ROUTE: dimensions.describe_roads(roads, lookups.codebook),
         schemas.DIM_VEHICULE: dimensions.registered_vehicles(lookups.vehicle_categories),
     }
 
@@ -43,38 +56,75 @@ def build_gold(silver: Silver, lookups: Inputs, layer: Layer, **notes: Any) -> D
     Raises:
         IntegrityError: if a key repeats, a link finds no row, or a Silver row is neither kept nor rejected.
     """
-    accidents = facts.numbered_accidents(silver)
-    first_tables = {
-        **complete_dimensions(silver, lookups),
-        schemas.REJECTED_VEHICULES: facts.rejected_vehicles(silver),
-        schemas.REJECTED_USAGERS: facts.rejected_persons(silver),
-    }
     with layer.update() as update:
-        first_steps = [
-            lambda: update.replace_all(first_tables),
-            lambda: materialize(facts.numbered_vehicles(accidents, silver)),
-        ]
-        counts, vehicles = concurrently(layer.spark, first_steps)
-        counts |= update.replace_all(_facts(accidents, vehicles, silver, update))
-        rejected = {FAIT_VEHICULES: counts[schemas.REJECTED_VEHICULES], FAIT_USAGERS: counts[schemas.REJECTED_USAGERS]}
-        accounted_for = {fact: counts[fact] + rejected.get(fact, 0) for fact in schemas.FACTS}
-        checks = [
-            lambda: verify_keys(update.read_all(CONSTELLATION), GOLD_LINKS),
-            lambda: _verify_counts(accounted_for, silver),
-        ]
-        concurrently(layer.spark, checks)
+        counts = _write_facts(silver, update, update.replace_all, lambda: complete_dimensions(silver, lookups))
+        _verify(update.read_all(CONSTELLATION), counts, silver)
         update.notes.update(notes)
-
-    report = ((table.name, counts[table], rejected.get(table, 0)) for table in CONSTELLATION)
+    report = ((table.name, counts[table], counts.get(REJECTED_FROM.get(table), 0)) for table in CONSTELLATION)
     return constant_table(layer.spark, report, "table_name string, nb_lignes bigint, nb_rejected bigint")
 
 
-def _facts(accidents: DataFrame, vehicles: DataFrame, silver: Silver, gold: Snapshot) -> dict[Table, DataFrame]:
-    return {
-        FAIT_ACCIDENTS: facts.fait_accidents(accidents, silver, AccidentDimensions.stored(gold)),
-        FAIT_VEHICULES: facts.fait_vehicules(vehicles, silver.usagers, gold.read(schemas.DIM_VEHICULE)),
-        FAIT_USAGERS: facts.fait_usagers(silver.usagers, vehicles),
-    }
+def extend_gold(added: Silver, codebook: Codebook, layer: Layer, **notes: Any) -> int:
+    """Append the facts of accidents that Gold lacks, and the days and roads that are new with them.
+
+    No stored row changes. New ids follow the highest ones in use. Returns the number of accidents added.
+
+    Raises:
+        IntegrityError: as `build_gold`, or if Gold has one of the accidents or person ids already.
+    """
+    with layer.update() as update:
+        before, stored = update.version - 1, update.read_all(CONSTELLATION)
+
+        def new_entries() -> dict[Table, DataFrame]:
+            days = dimensions.accident_days(added.accidents).join(stored[DIM_DATE], "date_complete", "left_anti")
+            roads = dimensions.further_roads(added.lieux, stored[DIM_ROUTE])
+            return {DIM_DATE: dimensions.describe_days(days), DIM_ROUTE: dimensions.describe_roads(roads, codebook)}
+
+        last_ids = highest(stored[FAIT_ACCIDENTS], "accident_id"), highest(stored[FAIT_VEHICULES], "vehicule_id")
+        counts = _write_facts(added, update, update.append_all, new_entries, *last_ids)
+        new_facts = {fact: update.read_added(fact, before) for fact in schemas.FACTS}
+        _verify(update.read_all(schemas.DIMENSIONS) | new_facts, counts, added)
+        for fact, key in ((FAIT_ACCIDENTS, "num_acc"), (FAIT_USAGERS, "usager_id")):
+            if not narrowed(stored[fact], new_facts[fact], key).join(new_facts[fact], key, "left_semi").isEmpty():
+                raise IntegrityError(f"{fact.name}: an added {key} is stored already")
+        update.notes.update(notes)
+    return counts[FAIT_ACCIDENTS]
+
+
+def _write_facts(
+    silver: Silver,
+    gold: Update,
+    write: Callable[[dict[Table, DataFrame]], dict[Table, int]],
+    dimension_rows: Callable[[], dict[Table, DataFrame]],
+    last_accident_id: int = 0,
+    last_vehicle_id: int = 0,
+) -> dict[Table, int]:
+    """Accidents and vehicles are numbered once, while the dimensions are written. The three facts then share that."""
+
+    def number() -> tuple[DataFrame, facts.Linked]:
+        numbered = materialize(facts.numbered_accidents(silver, last_accident_id).drop("adresse"))
+        return numbered, facts.link_vehicles(silver.vehicules, facts.accident_keys(numbered), last_vehicle_id)
+
+    def upper_facts() -> dict[Table, DataFrame]:
+        return {
+            FAIT_ACCIDENTS: facts.fait_accidents(accidents, silver, AccidentDimensions.stored(gold)),
+            FAIT_VEHICULES: facts.fait_vehicules(vehicles.kept, silver.usagers, gold.read(schemas.DIM_VEHICULE)),
+            REJECTED_VEHICULES: vehicles.rejected,
+        }
+
+    def person_fact() -> dict[Table, DataFrame]:
+        persons = facts.link_persons(silver.usagers, vehicles.kept, accidents)
+        return {FAIT_USAGERS: facts.fait_usagers(persons.kept), REJECTED_USAGERS: persons.rejected}
+
+    counts, (accidents, vehicles) = concurrently(gold.spark, [lambda: write(dimension_rows()), number])
+    upper, lower = concurrently(gold.spark, [lambda: write(upper_facts()), lambda: write(person_fact())])
+    return counts | upper | lower
+
+
+def _verify(written: dict[Table, DataFrame], counts: dict[Table, int], silver: Silver) -> None:
+    accounted_for = {fact: counts[fact] + counts.get(REJECTED_FROM.get(fact), 0) for fact in schemas.FACTS}
+    checks = [lambda: verify_keys(written, GOLD_LINKS), lambda: _verify_counts(accounted_for, silver)]
+    concurrently(silver.accidents.sparkSession, checks)
 
 
 def _verify_counts(accounted_for: dict[Table, int], silver: Silver) -> None:
@@ -84,27 +134,49 @@ def _verify_counts(accounted_for: dict[Table, int], silver: Silver) -> None:
             raise IntegrityError(f"{fact.name}: kept or rejected {accounted_for[fact]} rows, but Silver has {count}")
 
 
-def reload_year(silver: Silver, keyed: AccidentDimensions, year: int, layer: Layer) -> int:
-    """Rebuild the partition of the stored accident fact that holds `year`, and touch no other file.
+def store_accident_fact(silver: Silver, keyed: AccidentDimensions, layer: Layer) -> None:
+    """Start a layer with just the accident fact, divided by year, and the geography that it points to."""
+    fact = facts.fait_accidents(facts.numbered_accidents(silver), silver, keyed)
+    with layer.update() as update:
+        update.replace_all({FAIT_ACCIDENTS: fact, DIM_GEOGRAPHIE: keyed.geography})
+
+
+def fill_unions(bronze: DataFrame, layer: Layer) -> None:
+    """Give each commune of the stored geography the union of communes and the district that Bronze first names."""
+    with layer.update() as update:
+        update.replace(DIM_GEOGRAPHIE, dimensions.with_unions(update.read(DIM_GEOGRAPHIE), bronze))
+        verify_keys(update.read_all([DIM_GEOGRAPHIE]))
+
+
+def reload_years(silver: Silver, keyed: AccidentDimensions, years: Iterable[int], layer: Layer) -> int:
+    """Rebuild the partitions of the stored accident fact that hold `years`, and touch no other file.
+
+    A stored accident keeps its id, since the other facts point to it. New ones get the next ids. The dimensions
+    and the other facts stay as they are until the next `build_gold`, so a road combination that is new since the
+    last one gives a null key. Returns the rows of the partitions.
 
-    An accident that is already in it keeps its id, since the other facts point to it. New ones get the next
-    ids. The dimensions and the other facts stay as they are until the next `build_gold`, so a road combination
-    that is new since the last one gives a null key. Returns the rows of the partition.
+    Raises:
+        IntegrityError: if an accident would then be in two years (reload both together), or if vehicles or persons
+            would point to an accident that is gone (build Gold anew).
     """
-    partition = facts.partition_of(year)
-    accidents = silver.accidents.where(facts.partition_name("date_accident") == partition)
+    partitions = {facts.partition_of(year) for year in years}
+    accidents = silver.accidents.where(facts.partition_name("date_accident").isin(*partitions))
     with layer.update() as update:
         stored = update.read(FAIT_ACCIDENTS)
-        old_ids = stored.where(F.col("partition_name") == partition).select("accident_id", "num_acc")
-        added = accidents.select("num_acc").join(old_ids, "num_acc", "left_anti")
+        ids = materialize(accidents.select("num_acc").join(stored.select("num_acc", "accident_id"), "num_acc", "left"))
+        added = ids.where("accident_id IS NULL").drop("accident_id")
         new_ids = with_dense_id(added, "accident_id", ["num_acc"], after=highest(stored, "accident_id"))
-        fact = facts.fait_accidents(accidents.join(old_ids.union(new_ids), "num_acc"), silver, keyed)
-        count = update.replace_partition(FAIT_ACCIDENTS, partition, fact)
+        numbered = accidents.join(ids.dropna().unionByName(new_ids), "num_acc")
+        count = update.replace_partitions(FAIT_ACCIDENTS, partitions, facts.fait_accidents(numbered, silver, keyed))
 
-        whole_year = date(year, 1, 1), date(year, 12, 31)
-        in_silver = silver.accidents.where(F.col("date_accident").between(*whole_year)).count()
-        if facts.accidents_between(update.read(FAIT_ACCIDENTS), *whole_year).count() != in_silver:
-            raise IntegrityError(f"{FAIT_ACCIDENTS.name}: {year} does not have the {in_silver} accidents of Silver")
+        if count != (in_silver := accidents.count()):
+            raise IntegrityError(f"{FAIT_ACCIDENTS.name}: reloaded {count} accidents, but Silver has {in_silver}")
+        links = [link for link in GOLD_LINKS if link.parent == FAIT_ACCIDENTS]
+        checks = [
+            lambda: verify_keys({replace(FAIT_ACCIDENTS, key=("num_acc",)): update.read(FAIT_ACCIDENTS)}),
+            lambda: verify_keys(update.read_all(schemas.FACTS), links),
+        ]
+        concurrently(layer.spark, checks)
     return count
 
 

@@ -1,19 +1,24 @@
 """The Gold dimensions and facts, and the jobs that load them."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import schemas
 from roadtoll.analyses.conditions import accidents_by_conditions
+from roadtoll.analyses.schools import accidents_by_zone_and_day
 from roadtoll.functions.dates import is_before
 from roadtoll.plans import dimensions as dimension_jobs
 from roadtoll.plans import gold as jobs
 from roadtoll.schemas import Table
 from roadtoll.sources.inputs import Inputs
+from roadtoll.sources.layer import Layer
 from roadtoll.sources.scratch import new_layer
 from roadtoll.tables import dimensions, facts
 
+log = logging.getLogger(__name__)
+
 
 def _reloaded(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:
     inputs, layer = Inputs(spark, data_dir), new_layer(spark, "dimensions")
@@ -21,9 +26,10 @@ def _reloaded(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame
     return layer.read(dimension)
 
 
-def _set_aside(rejected: DataFrame, table: Table) -> None:
-    with new_layer(rejected.sparkSession, "gold").update() as update:
-        update.replace(table, rejected)
+def _set_aside(rejected: DataFrame, table: Table, target: str | None) -> None:
+    layer = Layer(rejected.sparkSession, target) if target else new_layer(rejected.sparkSession, "gold")
+    with layer.update() as update:
+        log.info("%d rows set aside as %s in %s", update.replace(table, rejected), table.name, layer.path)
 
 
 def dim_date_observed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +46,16 @@ def dim_date_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer.read(dimension_jobs.GROWING_DIM_DATE).drop("periode_vacances")
 
 
+def dim_date_school_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each zone's school holidays beside the date dimension, and count the zone's accidents on each day."""
+    inputs, layer = Inputs(spark, data_dir), new_layer(spark, "dimensions")
+    accidents, zones = inputs.silver.accidents, inputs.read(schemas.SCHOOL_ZONES)
+    dimension_jobs.insert_days(dimensions.all_days(accidents), "calendar", layer)
+    dimension_jobs.store_school_periods(zones, inputs.read(schemas.SCHOOL_CALENDAR), layer)
+    days = layer.read(schemas.DIM_DATE).select("date_id", "date_complete")
+    return accidents_by_zone_and_day(days.join(layer.read(schemas.SCHOOL_PERIODS), "date_id"), zones, accidents)
+
+
 def dim_geographie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimension of the communes found in Bronze, with population, density and zone type."""
     return _reloaded(spark, data_dir, schemas.DIM_GEOGRAPHIE)
@@ -91,29 +107,32 @@ def fait_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fait_accidents(facts.numbered_accidents(inputs.silver), inputs.silver, keyed).drop("partition_name")
 
 
-def fait_vehicules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle fact: category, casualties and collision flags. Orphan vehicles are set aside."""
+def fait_vehicules(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The vehicle fact: category, casualties and collision flags. Orphan vehicles are set aside in `target`."""
     inputs = Inputs(spark, data_dir)
-    _set_aside(facts.rejected_vehicles(inputs.silver), schemas.REJECTED_VEHICULES)
-    vehicles = facts.numbered_vehicles(facts.numbered_accidents(inputs.silver), inputs.silver)
+    silver = inputs.silver
+    vehicles = facts.link_vehicles(silver.vehicules, facts.accident_keys(facts.numbered_accidents(silver)))
+    _set_aside(vehicles.rejected, schemas.REJECTED_VEHICULES, target)
     categories = dimensions.registered_vehicles(inputs.vehicle_categories)
-    return facts.fait_vehicules(vehicles, inputs.silver.usagers, categories)
+    return facts.fait_vehicules(vehicles.kept, silver.usagers, categories)
 
 
-def fait_usagers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person fact: age band, equipment, score and flags. Persons it can't take are set aside."""
+def fait_usagers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The person fact: age band, equipment, score and flags. Persons it can't take are set aside in `target`."""
     silver = Inputs(spark, data_dir).silver
-    _set_aside(facts.rejected_persons(silver), schemas.REJECTED_USAGERS)
-    return facts.fait_usagers(silver.usagers, facts.numbered_vehicles(facts.numbered_accidents(silver), silver))
+    accidents = facts.accident_keys(facts.numbered_accidents(silver))
+    vehicles = facts.link_vehicles(silver.vehicules.select(*facts.VEHICLE_KEY), accidents)
+    persons = facts.link_persons(silver.usagers, vehicles.kept, silver.accidents)
+    _set_aside(persons.rejected, schemas.REJECTED_USAGERS, target)
+    return facts.fait_usagers(persons.kept)
 
 
 def fait_accidents_year_partitions(spark: SparkSession, data_dir: str, reloaded_year: int = 2016) -> DataFrame:
     """Store the accident fact by year, load one year again on its own, and summarise each partition."""
     inputs, layer = Inputs(spark, data_dir), new_layer(spark, "gold")
     silver, keyed = inputs.silver, facts.AccidentDimensions.derived(inputs.silver, inputs.communes)
-    with layer.update() as update:
-        update.replace(schemas.FAIT_ACCIDENTS, facts.fait_accidents(facts.numbered_accidents(silver), silver, keyed))
-    jobs.reload_year(silver, keyed, reloaded_year, layer)
+    jobs.store_accident_fact(silver, keyed, layer)
+    jobs.reload_years(silver, keyed, [reloaded_year], layer)
     return jobs.partition_report(layer.read(schemas.FAIT_ACCIDENTS))
 
 

@@ -107,9 +107,10 @@ pairs AS (
         {_documented_code("atm", "weathers")} AS atm_code
     FROM raw_accidents
 )
-SELECT pairs.*, coalesce(l.libelle, 'Code ' || luminosite_code) AS luminosite_libelle,
-    coalesce(w.libelle, 'Code ' || atm_code) AS atm_libelle, l.flag IS TRUE AS est_nuit,
-    w.flag IS TRUE AS est_intemperie, [1, 4, 5][1 + est_nuit::INT + est_intemperie::INT] AS niveau_risque
+SELECT pairs.*, IF(l.code IS NULL, 'Code ' || luminosite_code, l.libelle) AS luminosite_libelle,
+    IF(w.code IS NULL, 'Code ' || atm_code, w.libelle) AS atm_libelle, l.code IS NOT NULL AND l.flag AS est_nuit,
+    w.code IS NOT NULL AND w.flag AS est_intemperie,
+    [1, 4, 5][1 + (l.flag IS TRUE)::INT + (w.flag IS TRUE)::INT] AS niveau_risque
 FROM pairs LEFT JOIN lights l ON l.code = luminosite_code LEFT JOIN weathers w ON w.code = atm_code
 WHERE luminosite_code IS NOT NULL AND atm_code IS NOT NULL
 """
@@ -209,3 +210,20 @@ GOLD_CONSTELLATION_BUILD = " UNION ALL ".join(
         _size("fait_usagers", FAIT_USAGERS, "stored_usagers"),
     ]
 )
+
+DIM_DATE_SCHOOL_PERIODS = f"""
+WITH days(date_complete) AS ({_CALENDAR} UNION SELECT date_accident FROM stored_accidents),
+zone_days AS (
+    SELECT *, (
+        SELECT min(periode_id) FROM school_calendar c
+        WHERE c.zone = z.zone AND date_complete BETWEEN date_debut AND date_fin
+    ) AS periode_id
+    FROM days, (SELECT DISTINCT zone FROM school_zones) z
+)
+SELECT d.*, strftime(date_complete, '%Y%m%d')::INT AS date_id, periode_id IS NOT NULL AS est_vacances, periode_vacances,
+    (
+        SELECT count(*) FROM stored_accidents JOIN school_zones z USING (departement_code)
+        WHERE z.zone = d.zone AND date_accident = date_complete
+    ) AS nb_accidents
+FROM zone_days d LEFT JOIN school_calendar USING (periode_id)
+"""

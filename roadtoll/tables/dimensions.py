@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from roadtoll.functions import dates, risk
 from roadtoll.functions.geo import zone_type
 from roadtoll.functions.text import clean, fold_case, whole_number, zero_pad
-from roadtoll.functions.values import flag, lookup, rate
+from roadtoll.functions.values import flag, lookup, rate, unnamed
 from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.dedup import first_per_key
-from roadtoll.operators.keys import with_dense_id, with_list_id
+from roadtoll.operators.keys import highest, with_dense_id, with_list_id
 from roadtoll.operators.packed import items
-from roadtoll.schemas import DIM_CONDITIONS, DIM_GEOGRAPHIE, DIM_ROUTE
+from roadtoll.schemas import DIM_CONDITIONS, DIM_GEOGRAPHIE, DIM_ROUTE, SCHOOL_PERIODS
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.documents import light_entries, weather_entries
 from roadtoll.tables.silver import ROAD_FIELDS
@@ -44,6 +44,8 @@ COMMUNE_COLUMNS = {
     "epci_code": "epci_code",
     "epci_name": "epci_name",
 }
+# The district and the union of communes (EPCI), which only Bronze knows.
+UNREGISTERED_COLUMNS = ("com_arm_name", "epci_code", "epci_name")
 
 BICYCLE = 1
 # How well a vehicle protects its occupants, in the spellings that the category list uses.
@@ -77,6 +79,21 @@ def accident_days(accidents: DataFrame) -> DataFrame:
     return accidents.selectExpr("date_accident AS date_complete").distinct()
 
 
+def all_days(accidents: DataFrame) -> DataFrame:
+    """The days of the standard calendar, and any other with a Silver accident, as `date_complete`."""
+    return calendar_days(accidents.sparkSession).union(accident_days(accidents)).distinct()
+
+
+def school_periods(days: DataFrame, zones: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each zone and each day of a date dimension, the school holiday with the lowest id that covers it, if any."""
+    all_zones = zones.agg(F.collect_set("zone")).scalar()
+    zone_days = days.select("date_id", "date_complete", F.explode(all_zones).alias("zone"))
+    periods = calendar.withColumnRenamed("zone", "period_zone")
+    covers = F.expr("zone = period_zone AND date_complete BETWEEN date_debut AND date_fin")
+    covering = first_per_key(zone_days.join(periods, covers, "left"), SCHOOL_PERIODS.key, ["periode_id"])
+    return SCHOOL_PERIODS.conform(covering.withColumn("est_vacances", F.isnotnull("periode_id")))
+
+
 def describe_days(days: DataFrame) -> DataFrame:
     """The date dimension for the days in `date_complete`."""
     day = "date_complete"
@@ -131,10 +148,16 @@ def observed_geography(mentions: DataFrame, communes: DataFrame) -> DataFrame:
 
 def registered_geography(communes: DataFrame) -> DataFrame:
     """Every commune of the register, which knows neither districts nor unions of communes."""
-    unknown = dict.fromkeys(["com_arm_name", "epci_code", "epci_name"], F.lit(None).cast("string"))
+    unknown = dict.fromkeys(UNREGISTERED_COLUMNS, F.lit(None).cast("string"))
     return _geography(communes.withColumns(unknown))
 
 
+def with_unions(geography: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The same communes under the same ids, with district and union from their first mention in Bronze."""
+    mentions = first_commune_mentions(bronze).select("com_code", *UNREGISTERED_COLUMNS)
+    return geography.drop(*UNREGISTERED_COLUMNS).join(mentions, "com_code", "left")
+
+
 def _resolve_entries(rows: DataFrame, field: str, entries: DataFrame) -> DataFrame:
     """Add the entry that a code or wording stands for. A code without entry gets a neutral description."""
     code, label, entry_flag = entries.columns
@@ -143,8 +166,10 @@ def _resolve_entries(rows: DataFrame, field: str, entries: DataFrame) -> DataFra
         rows.join(wordings, fold_case(field) == F.col("wording"), "left")
         .withColumn(code, F.coalesce(whole_number(field), "worded_code"))
         .drop(field, "wording", "worded_code")
-        .join(entries, code, "left")
-        .withColumns({label: F.coalesce(label, F.concat(F.lit("Code "), code)), entry_flag: flag(entry_flag)})
+        .join(entries.withColumn("has_entry", F.lit(True)), code, "left")
+        .withColumn(label, F.when(F.col("has_entry"), F.col(label)).otherwise(unnamed(code)))
+        .withColumn(entry_flag, F.when(F.col("has_entry"), F.col(entry_flag)).otherwise(False))
+        .drop("has_entry")
     )
 
 
@@ -153,7 +178,7 @@ def observed_conditions(bronze: DataFrame, documents: DataFrame) -> DataFrame:
     pairs = bronze.select("lum", "atm").where("lum IS NOT NULL AND atm IS NOT NULL").distinct()
     pairs = _resolve_entries(pairs, "lum", light_entries(documents))
     pairs = _resolve_entries(pairs, "atm", weather_entries(documents))
-    rating = risk.conditions_risk_from_flags(F.col("est_nuit"), F.col("est_intemperie"))
+    rating = risk.conditions_risk_from_flags(flag("est_nuit"), flag("est_intemperie"))
     rated = pairs.dropna(subset=list(CONDITION_CODES)).distinct().withColumn("niveau_risque", rating)
     return DIM_CONDITIONS.conform(with_dense_id(rated, "condition_id", CONDITION_CODES))
 
@@ -222,6 +247,12 @@ def silver_roads(lieux: DataFrame) -> DataFrame:
     return with_dense_id(road_codes(lieux).select(*ROAD_CODES).distinct(), "route_id", ROAD_CODES)
 
 
+def further_roads(lieux: DataFrame, stored: DataFrame) -> DataFrame:
+    """The combinations of road codes that a stored dimension lacks, under the ids that follow its own."""
+    absent = road_codes(lieux).select(*ROAD_CODES).distinct().subtract(stored.select(*ROAD_CODES))
+    return with_dense_id(absent, "route_id", ROAD_CODES, after=highest(stored, "route_id"))
+
+
 def describe_categories(categories: DataFrame) -> DataFrame:
     """The vehicle categories with the attributes of the vehicle dimension."""
     return categories.withColumn("categorie_code", whole_number("code")).select(

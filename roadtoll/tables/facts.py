@@ -5,7 +5,6 @@ Silver use these and don't pay for surrogate keys, which the `fait_*` functions
 """
 
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +34,7 @@ DEFAULT_PARTITION = "default"
 
 _CONDITION_COLUMNS = ["luminosite", "conditions_atmospheriques"]
 HAS_VALID_CODES = "categorie_usager BETWEEN 1 AND 4 AND gravite BETWEEN 1 AND 4"
+_IS_KEPT = f"is_linked AND {HAS_VALID_CODES}"
 
 
 def accident_measures(silver: Silver) -> DataFrame:
@@ -99,7 +99,10 @@ def vehicle_measures(vehicles: DataFrame, usagers: DataFrame) -> DataFrame:
 
 def linked_persons(usagers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The persons with a valid role and injury in one of the linked `vehicles`, with their `age`."""
-    persons = join_to_parents(usagers.where(HAS_VALID_CODES), vehicles, VEHICLE_KEY, spread_by="id_usager")
+    return _with_age(join_to_parents(usagers.where(HAS_VALID_CODES), vehicles, VEHICLE_KEY, spread_by="id_usager"))
+
+
+def _with_age(persons: DataFrame) -> DataFrame:
     return persons.withColumn("age", people.age_in(F.year("date_accident"), "annee_naissance"))
 
 
@@ -139,15 +142,35 @@ class AccidentDimensions(NamedTuple):
         return cls(dimensions.registered_geography(communes), dimensions.standard_conditions(roads.sparkSession), roads)
 
 
-def numbered_accidents(silver: Silver) -> DataFrame:
+class Linked(NamedTuple):
+    """The Silver rows that a fact keeps, with their parents' keys, and those that it leaves out, with the `reason`."""
+
+    kept: DataFrame
+    rejected: DataFrame
+
+
+def numbered_accidents(silver: Silver, after: int = 0) -> DataFrame:
     """The accidents with their `accident_id`. Every evaluation of the result gives the same ids."""
-    return with_dense_id(silver.accidents, "accident_id", ["num_acc"])
+    return with_dense_id(silver.accidents, "accident_id", ["num_acc"], after=after)
+
+
+def accident_keys(accidents: DataFrame) -> DataFrame:
+    """What the two lower facts need of `numbered_accidents`."""
+    return accidents.selectExpr("num_acc", "accident_id AS accident_fk", "date_accident")
+
+
+def link_vehicles(vehicules: DataFrame, accidents: DataFrame, after: int = 0) -> Linked:
+    """Join the vehicles to their `accident_keys`, once, and give those that are kept a `vehicule_id`."""
+    joined = materialize(_judged_vehicles(vehicules, accidents))
+    kept = with_dense_id(joined.where("reason IS NULL").drop("reason"), "vehicule_id", VEHICLE_KEY, after=after)
+    return Linked(kept, joined.where("reason IS NOT NULL"))
 
 
-def numbered_vehicles(accidents: DataFrame, silver: Silver) -> DataFrame:
-    """The vehicles of `numbered_accidents` with `vehicule_id` and `accident_fk`, which the two lower facts share."""
-    vehicles = linked_vehicles(silver.vehicules, accidents, "accident_id")
-    return with_dense_id(vehicles.withColumnRenamed("accident_id", "accident_fk"), "vehicule_id", VEHICLE_KEY)
+def link_persons(usagers: DataFrame, vehicles: DataFrame, accidents: DataFrame) -> Linked:
+    """Join the persons to the kept vehicles, once. Only those left out are then looked up in `accidents`."""
+    keys = vehicles.select(*VEHICLE_KEY, "vehicule_id", "accident_fk", "date_accident")
+    joined = materialize(_with_vehicle(usagers, keys))
+    return Linked(_with_age(joined.where(_IS_KEPT)), _left_out(joined, accidents, usagers))
 
 
 def fait_accidents(accidents: DataFrame, silver: Silver, keyed: AccidentDimensions) -> DataFrame:
@@ -181,38 +204,50 @@ def accidents_between(fact: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def fait_vehicules(vehicles: DataFrame, usagers: DataFrame, dim_vehicule: DataFrame) -> DataFrame:
-    """The vehicle fact, from `numbered_vehicles`."""
+    """The vehicle fact, from those that `link_vehicles` keeps."""
     types = by_silver_category(dim_vehicule).selectExpr(
         "categorie_vehicule", "categorie_code", "vehicule_id AS vehicule_type_id"
     )
     return FAIT_VEHICULES.conform(vehicle_measures(vehicles, usagers).join(types, "categorie_vehicule", "left"))
 
 
-def fait_usagers(usagers: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """The person fact, from `numbered_vehicles`."""
-    persons = person_measures(linked_persons(usagers, vehicles))
+def fait_usagers(persons: DataFrame) -> DataFrame:
+    """The person fact, from those that `link_persons` keeps."""
     keys = {"id_usager": "usager_id", "vehicule_id": "vehicule_fk"}
-    return FAIT_USAGERS.conform(persons.withColumnsRenamed(keys))
+    return FAIT_USAGERS.conform(person_measures(persons).withColumnsRenamed(keys))
 
 
 def rejected_vehicles(silver: Silver) -> DataFrame:
-    """The vehicles that the vehicle fact leaves out, with the `reason`."""
-    accidents = silver.accidents.selectExpr("num_acc", "true AS has_accident")
-    vehicles = join_to_parents(silver.vehicules, accidents, ["num_acc"], "left", spread_by="num_veh")
-    reason = F.when(F.isnull("has_accident"), "no_accident").when(F.isnull("num_veh"), "no_num_veh")
-    return vehicles.withColumn("reason", reason).where("reason IS NOT NULL").drop("has_accident")
+    """The vehicles that the vehicle fact leaves out, with the `reason`, without building that fact."""
+    return _judged_vehicles(silver.vehicules, silver.accidents.select("num_acc")).where("reason IS NOT NULL")
 
 
 def rejected_persons(silver: Silver) -> DataFrame:
-    """The persons that the person fact leaves out, with the first `reason` that applies."""
-    join = partial(join_to_parents, how="left", spread_by="id_usager", sample_from=silver.usagers)
-    vehicles = linked_vehicles(silver.vehicules, silver.accidents).selectExpr(*VEHICLE_KEY, "true AS is_linked")
-    left_out = join(silver.usagers, vehicles, VEHICLE_KEY).where(f"(is_linked AND {HAS_VALID_CODES}) IS NOT TRUE")
+    """The persons that the person fact leaves out, with the first `reason` that applies, without building that fact."""
+    vehicles = linked_vehicles(silver.vehicules, silver.accidents).select(*VEHICLE_KEY)
+    return _left_out(_with_vehicle(silver.usagers, vehicles), silver.accidents, silver.usagers)
+
+
+def _judged_vehicles(vehicules: DataFrame, accidents: DataFrame) -> DataFrame:
+    marked = accidents.withColumn("has_accident", F.lit(True))
+    joined = join_to_parents(vehicules, marked, ["num_acc"], "left", spread_by="num_veh")
+    reason = F.when(F.isnull("has_accident"), "no_accident").when(F.isnull("num_veh"), "no_num_veh")
+    return joined.withColumn("reason", reason).drop("has_accident")
+
+
+def _with_vehicle(usagers: DataFrame, vehicles: DataFrame) -> DataFrame:
+    marked = vehicles.withColumn("is_linked", F.lit(True))
+    return join_to_parents(usagers, marked, VEHICLE_KEY, "left", spread_by="id_usager")
+
+
+def _left_out(joined: DataFrame, accidents: DataFrame, usagers: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("has_accident"), "no_accident")
         .when(F.isnull("is_linked"), "no_vehicule")
         .when(F.col("gravite").isin(*people.SEVERITY_POINTS), "invalid_categorie_usager")
         .otherwise("invalid_gravite")
     )
-    judged = join(left_out, silver.accidents.selectExpr("num_acc", "true AS has_accident"), ["num_acc"])
+    left_out = joined.where(f"({_IS_KEPT}) IS NOT TRUE")
+    marked = accidents.selectExpr("num_acc", "true AS has_accident")
+    judged = join_to_parents(left_out, marked, ["num_acc"], "left", spread_by="id_usager", sample_from=usagers)
     return judged.withColumn("reason", reason).drop("has_accident", "is_linked")
