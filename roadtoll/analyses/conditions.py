@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.functions.values import overall, percent, rate, relative_rate, significance, tier
+from roadtoll.functions.values import percent, rate, relative_rate, significance, sums, tier
 from roadtoll.operators.ranking import top
 from roadtoll.schemas import CONDITION_MART
 from roadtoll.session import shuffle_partitions
@@ -14,6 +14,7 @@ from roadtoll.tables.dimensions import CONDITION_CODES
 from roadtoll.tables.facts import with_condition_and_road_codes
 
 DANGER_TIERS = {3: "TRÈS DANGEREUX", 2: "DANGEREUX", 1.5: "RISQUE ÉLEVÉ"}
+RANKED_CODES = ["conditions_atmospheriques", "luminosite", "categorie_route", "etat_surface"]
 
 # Short names of the circumstances that risk factors are made of, and their Silver columns.
 FACTORS = {
@@ -45,23 +46,34 @@ def highest_composite_risk(condition_mart: DataFrame, n: int = 10) -> DataFrame:
 
 def deadliest_conditions(silver: Silver, min_accidents: int = 50, n: int = 20) -> DataFrame:
     """The weather, light, road class and surface with the most deaths per accident, against the nation."""
-    codes = ["conditions_atmospheriques", "luminosite", "categorie_route", "etat_surface"]
-    groups = (
-        accident_totals(_with_roads(silver), silver.usagers, codes, nb_tues=KILLED)
-        .withColumns({"all_accidents": overall("nb_accidents"), "all_tues": overall("nb_tues")})
-        .dropna(subset=codes)
-        .where(F.col("nb_accidents") >= min_accidents)
-        .withColumns(
-            {
-                "taux_mortalite": percent("nb_tues", "nb_accidents"),
-                "taux_national": percent("all_tues", "all_accidents"),
-                "ratio_surmortalite": relative_rate("nb_tues", "nb_accidents", "all_tues", "all_accidents"),
-            }
+    groups = accident_totals(_with_roads(silver), silver.usagers, RANKED_CODES, nb_tues=KILLED)
+    return rank_conditions(groups, min_accidents, n)
+
+
+def rank_conditions(groups: DataFrame, min_accidents: int = 50, n: int = 20) -> DataFrame:
+    """`deadliest_conditions`, from the `nb_accidents` and `nb_tues` of all accidents by `RANKED_CODES` or finer.
+
+    The nation's row goes through the top list ahead of the others, so only the `n` that are left meet it.
+    """
+    codes, is_nation = RANKED_CODES, F.col("is_nation")
+    totals = groups.groupingSets([codes, []], *codes).agg(
+        *sums("nb_accidents", "nb_tues"), (F.grouping_id() > 0).alias("is_nation")
+    )
+    is_ranked = (F.col("nb_accidents") >= min_accidents) & F.forall(F.array(*codes), F.isnotnull)
+    rated = totals.where(is_nation | is_ranked).withColumn("taux_mortalite", percent("nb_tues", "nb_accidents"))
+    national = {f"all_{count}": F.expr(f"max(nb_{count}) OVER ()") for count in ("accidents", "tues")}
+    return (
+        top(rated, n + 1, [is_nation.desc(), F.desc("taux_mortalite"), F.desc("nb_accidents"), *codes])
+        .withColumns(national)
+        .where(~is_nation)
+        .select(
+            (F.col("rang") - 1).alias("rang"),
+            *(*codes, "nb_accidents", "nb_tues", "taux_mortalite"),
+            percent("all_tues", "all_accidents").alias("taux_national"),
+            relative_rate("nb_tues", "nb_accidents", "all_tues", "all_accidents").alias("ratio_surmortalite"),
         )
         .withColumn("classement", tier("ratio_surmortalite", DANGER_TIERS, "NORMAL"))
-        .drop("all_accidents", "all_tues")
     )
-    return top(groups, n, [F.desc("taux_mortalite"), F.desc("nb_accidents"), *codes]).select("rang", *groups.columns)
 
 
 def mean_score_by_conditions_and_road(silver: Silver, more_than: int = 100) -> DataFrame:
@@ -77,10 +89,10 @@ def severe_share_significance(silver: Silver, min_accidents: int = 50) -> DataFr
     """A z-test of each light, weather and road class's share of severe accidents against the national one."""
     codes = ["luminosite", "conditions_atmospheriques", "categorie_route"]
     standard_error = F.expr("sqrt(national_share * (1 - national_share) / nb_accidents)")
+    groups = materialize(accident_totals(_with_roads(silver), silver.usagers, codes, nb_accidents_graves=IS_SEVERE))
     return (
-        accident_totals(_with_roads(silver), silver.usagers, codes, nb_accidents_graves=IS_SEVERE)
-        .withColumn("severe_share", rate("nb_accidents_graves", "nb_accidents"))
-        .withColumn("national_share", overall("nb_accidents_graves") / overall("nb_accidents"))
+        groups.withColumn("severe_share", rate("nb_accidents_graves", "nb_accidents"))
+        .withColumn("national_share", groups.selectExpr("sum(nb_accidents_graves) / sum(nb_accidents)").scalar())
         .dropna(subset=codes)
         .where(F.col("nb_accidents") >= min_accidents)
         .withColumn("z_score", rate(F.expr("severe_share - national_share"), standard_error))

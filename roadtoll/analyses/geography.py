@@ -35,6 +35,13 @@ def department_typology(silver: Silver, volume_quantile: float = 0.5, severity_q
     """Class each department by whether its number of accidents and its share of severe ones are high."""
     placed = silver.accidents.where("departement_code IS NOT NULL")
     departments = accident_totals(placed, silver.usagers, ["departement_code"], nb_accidents_graves=IS_SEVERE)
+    return class_departments(departments, volume_quantile, severity_quantile)
+
+
+def class_departments(
+    departments: DataFrame, volume_quantile: float = 0.5, severity_quantile: float = 0.75
+) -> DataFrame:
+    """`department_typology`, from each department's `nb_accidents` and `nb_accidents_graves`."""
     is_busy, is_severe = F.expr("nb_accidents >= seuil_volume"), F.expr("taux_graves >= seuil_gravite")
     typology = (
         F.when(is_busy & is_severe, "TRÈS PRIORITAIRE")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = ("bronze", "silver", "gold", "marts", "analyses", "quality", "models")
+TOPICS = ("bronze", "silver", "gold", "marts", "reports", "analyses", "quality", "models")
 
 
 def catalogue() -> dict[str, Query]:

@@ -9,12 +9,14 @@ from roadtoll import schemas
 from roadtoll.errors import IntegrityError
 from roadtoll.plans import dimensions as dimension_jobs
 from roadtoll.plans import marts
-from roadtoll.plans.gold import build_gold, reload_year
+from roadtoll.plans.gold import build_gold, fill_unions, reload_years
+from roadtoll.plans.reports import audit_links, publish_headlines
+from roadtoll.quality.links import BROKEN_LINKS
 from roadtoll.quality.rules import GOLD_RULES
 from roadtoll.queries import gold as queries
 from roadtoll.queries import marts_sql
 from roadtoll.queries.quality import gold_rule_violations
-from roadtoll.schemas import BRONZE, FAIT_ACCIDENTS, FAIT_VEHICULES
+from roadtoll.schemas import BRONZE, FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES
 from roadtoll.sources.layer import Layer, Snapshot
 from roadtoll.tables import dimensions, facts
 from tests.comparison import assert_matches_sql, rows_of
@@ -122,7 +124,7 @@ def test_reloading_a_year_keeps_ids_and_the_files_of_other_years(spark, odd, lay
     ids, files = dict(rows_of(stored, "num_acc", "accident_id")), stored.inputFiles()
 
     amended = silver_of(spark, accidents=[("added", date(2016, 3, 1)), before[0], ("other year", date(2015, 2, 1))])
-    assert reload_year(amended, keyed, 2016, layer) == 2
+    assert reload_years(amended, keyed, [2016], layer) == 2
 
     fact = layer.read(FAIT_ACCIDENTS)
     del ids["gone"]
@@ -131,6 +133,58 @@ def test_reloading_a_year_keeps_ids_and_the_files_of_other_years(spark, odd, lay
     assert untouched == {"partition_name=2015", "partition_name=default"}
 
 
+def test_a_reload_publishes_no_accident_twice_and_no_dangling_key(spark, odd, layer):
+    crashed, other = ("crashed", date(2016, 6, 1)), ("other", date(2014, 1, 1))
+    silver = silver_of(spark, accidents=[("moved", date(2015, 12, 31)), crashed, other], vehicules=[("crashed", "A01")])
+    build_gold(silver, odd, layer)
+    keyed, stored = facts.AccidentDimensions.stored(layer.snapshot()), layer.read(FAIT_ACCIDENTS)
+    corrected = silver_of(spark, accidents=[("moved", date(2016, 1, 1)), crashed, other])
+
+    with pytest.raises(IntegrityError, match="1 repeated keys"):
+        reload_years(corrected, keyed, [2016], layer)
+    with pytest.raises(IntegrityError, match="1 links to missing rows"):
+        reload_years(silver_of(spark, accidents=[other]), keyed, [2016], layer)
+    assert layer.snapshot().version == 1
+
+    assert reload_years(corrected, keyed, [2015, 2016], layer) == 2
+    fact = layer.read(FAIT_ACCIDENTS)
+    assert rows_of(fact, "num_acc", "accident_id") == rows_of(stored, "num_acc", "accident_id")
+    assert [Path(file).parent.name for file in {*stored.inputFiles()} & {*fact.inputFiles()}] == ["partition_name=2014"]
+
+
+def test_the_audit_stores_and_names_each_planted_wrong_key(spark, layer, tmp_path):
+    vehicles = [(1, 1, "a"), (2, 2, "b"), (3, 1, "b")]
+    persons = [(10, 1, 1, "a"), (11, 2, 1, "a"), (12, 1, 9, "a"), (13, None, 2, "b")]
+    with layer.update() as update:
+        planted = {FAIT_ACCIDENTS: [(1, "a"), (2, "b")], FAIT_VEHICULES: vehicles, FAIT_USAGERS: persons}
+        update.replace_all({fact: frame(spark, fact, rows) for fact, rows in planted.items()})
+    target = Layer(spark, str(tmp_path / "audit"))
+    with pytest.raises(IntegrityError, match="fait_usagers.vehicule_fk: 1 disagreeing; fait_vehicules.accident_fk"):
+        audit_links(layer.snapshot(), target)
+    assert rows_of(target.read(BROKEN_LINKS), "row_key", "link", "problem") == [
+        (3, "fait_vehicules.accident_fk", "disagreeing"),
+        (11, "fait_usagers.vehicule_fk", "disagreeing"),
+        (12, "fait_usagers.accident_fk", "dangling"),
+        (13, "fait_usagers.vehicule_fk", "dangling"),
+    ]
+
+
+def test_the_headline_report_logs_the_time_of_each_analysis(gold, codebook, layer):
+    publish_headlines(gold, codebook, layer)
+    run_log = layer.snapshot().run_log
+    assert len(run_log) == 3 and all(entry["seconds"] > 0 and entry["nb_rows"] for entry in run_log.values())
+
+
+def test_filling_the_unions_keeps_every_commune_s_id(gold, odd, layer):
+    geography = gold.read(schemas.DIM_GEOGRAPHIE)
+    with layer.update() as update:
+        update.replace(schemas.DIM_GEOGRAPHIE, geography)
+    fill_unions(odd.bronze, layer)
+    filled = layer.read(schemas.DIM_GEOGRAPHIE)
+    assert rows_of(filled, "geo_id", "com_code") == rows_of(geography, "geo_id", "com_code")
+    assert not filled.dropna(subset="epci_code").isEmpty()
+
+
 def test_a_date_range_opens_only_the_years_concerned(spark, layer, tmp_path):
     days = {20151231: "2015", 20201230: "2020", 20201231: "2020", 20210101: "default", 20210102: "default"}
     with layer.update() as update:
