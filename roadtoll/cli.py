@@ -8,16 +8,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.plans import marts
-from roadtoll.plans.gold import build_gold, reload_year
-from roadtoll.plans.ingest import ingest, land
-from roadtoll.plans.medallion import Warehouse, run_medallion
-from roadtoll.plans.silver import load_increment, refresh_silver
+from roadtoll.plans.gold import build_gold, fill_unions, reload_years
+from roadtoll.plans.ingest import ingest, land, loaded_after
+from roadtoll.plans.medallion import Warehouse, run_medallion, run_nightly
+from roadtoll.plans.reports import audit_links, publish_headlines
+from roadtoll.plans.silver import MARK, load_increment, refresh_silver
 from roadtoll.quality.indicators import QUALITY_KPIS
 from roadtoll.queries import catalogue
 from roadtoll.schemas import API_PAGES, BRONZE
 from roadtoll.session import session_builder
 from roadtoll.sources import deliveries
 from roadtoll.sources.inputs import Inputs, Silver
+from roadtoll.sources.layer import Layer
 from roadtoll.tables.facts import AccidentDimensions
 
 DELIVERY_READERS = {
@@ -50,11 +52,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load Silver from Bronze."""
     inputs, warehouse = _open(spark, args)
-    bronze = warehouse.bronze.read(BRONZE)
     if args.incremental:
-        print(load_increment(bronze, inputs.codebook, warehouse.silver), "accidents inserted")
+        new_rows = loaded_after(warehouse.bronze.snapshot(), warehouse.silver.snapshot().notes.get(MARK))
+        print(load_increment(new_rows, inputs.codebook, warehouse.silver), "accidents inserted")
     else:
-        _show(refresh_silver(bronze, inputs.codebook, warehouse.silver))
+        _show(refresh_silver(warehouse.bronze.read(BRONZE), inputs.codebook, warehouse.silver))
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,9 +66,11 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     silver = Silver(own_silver.read) if own_silver.version else inputs.silver
     if args.year:
         keyed = AccidentDimensions.stored(warehouse.gold.snapshot())
-        print(reload_year(silver, keyed, args.year, warehouse.gold), "accidents reloaded")
+        print(reload_years(silver, keyed, args.year, warehouse.gold), "accidents reloaded")
     else:
         _show(build_gold(silver, inputs, warehouse.gold))
+    if args.unions:
+        fill_unions(warehouse.bronze.read(BRONZE), warehouse.gold)
 
 
 def _marts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,6 +86,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(run_medallion(spark, args.source, args.target or args.source).marts.read(QUALITY_KPIS))
 
 
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land a delivery and carry only its rows through Silver, Gold and the marts, keeping all keys."""
+    delivery = DELIVERY_READERS[args.format](spark, args.delivery)
+    _show(run_nightly(delivery, args.delivery, args.source, args.target or args.source).marts.read(QUALITY_KPIS))
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Audit the links of stored Gold, and publish its headline report."""
+    inputs, warehouse = _open(spark, args)
+    gold, reports = warehouse.gold.snapshot(), Layer(spark, f"{args.target or args.source}/gold_reports")
+    audit_links(gold, reports)
+    _show(publish_headlines(gold, inputs.codebook, reports))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query, and show its first rows or write them all."""
     _output(catalogue()[args.name](spark, args.source), args.output)
@@ -120,12 +138,15 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for options in (query, sql):
         options.add_argument("--output", help="a new folder for the result, as Parquet")
-    landing = command("land", _land)
-    landing.add_argument("format", choices=DELIVERY_READERS)
-    landing.add_argument("delivery", help="the delivered file or folder")
+    for landing in (command("land", _land), command("nightly", _nightly)):
+        landing.add_argument("format", choices=DELIVERY_READERS)
+        landing.add_argument("delivery", help="the delivered file or folder")
     command("ingest", _ingest)
     command("silver", _silver).add_argument("--incremental", action="store_true", help="read only new Bronze rows")
-    command("gold", _gold).add_argument("--year", type=int, help="reload only this year of the accident fact")
+    gold = command("gold", _gold)
+    gold.add_argument("--year", type=int, nargs="+", help="reload only these years of the accident fact")
+    gold.add_argument("--unions", action="store_true", help="then fill unions of communes and districts from Bronze")
+    command("report", _report)
     command("marts", _marts)
     command("run", _run)
     return parser

@@ -1,23 +1,33 @@
-"""The whole chain from Bronze to the marts, as one job that resumes where it stopped."""
+"""The whole chain from Bronze to the marts, in full or for one delivery, as jobs that resume where they stopped."""
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.plans import marts
-from roadtoll.plans.gold import build_gold
-from roadtoll.plans.ingest import open_bronze
-from roadtoll.plans.silver import refresh_silver
+from roadtoll.plans.gold import build_gold, extend_gold
+from roadtoll.plans.ingest import LANDED_DELIVERIES, land, open_bronze
+from roadtoll.plans.silver import load_deliveries, refresh_silver
 from roadtoll.quality.indicators import QUALITY_KPIS, accident_fact_kpis
-from roadtoll.schemas import BRONZE, CODE_LABELS, COMMUNES, FAIT_ACCIDENTS, VEHICLE_CATEGORIES
+from roadtoll.schemas import BRONZE, CODE_LABELS, COMMUNES, FAIT_ACCIDENTS, VEHICLE_CATEGORIES, WEEKLY_MART
+from roadtoll.sources.deliveries import Delivery
 from roadtoll.sources.inputs import Inputs, Silver
 from roadtoll.sources.layer import Layer
+from roadtoll.tables.marts import week_of
 
 log = logging.getLogger(__name__)
 
 
+class Origin(NamedTuple):
+    """What a layer was built from: a version of the layer before it, and a fingerprint of the other inputs."""
+
+    version: int
+    inputs: str = ""
+
+
 class Warehouse(NamedTuple):
     bronze: Layer
     silver: Layer
@@ -56,27 +66,90 @@ def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
     warehouse = Warehouse.open(inputs, target)
 
     bronze = warehouse.bronze.snapshot()
-    origin = f"bronze {bronze.version}, {inputs.fingerprint(BRONZE, CODE_LABELS)}"
+    origin = Origin(bronze.version, inputs.fingerprint(BRONZE, CODE_LABELS))
     if _is_due(warehouse.silver, origin):
         refresh_silver(bronze.read(BRONZE), inputs.codebook, warehouse.silver, built_from=origin)
 
     silver = warehouse.silver.snapshot()
-    origin = f"silver {silver.version}, {inputs.fingerprint(COMMUNES, VEHICLE_CATEGORIES)}"
+    origin = Origin(silver.version, inputs.fingerprint(COMMUNES, VEHICLE_CATEGORIES))
     if _is_due(warehouse.gold, origin):
         build_gold(Silver(silver.read), inputs, warehouse.gold, built_from=origin)
 
+    _update_marts(warehouse)
+    return warehouse
+
+
+def run_nightly(delivery: Delivery, name: str, source: str, target: str) -> Warehouse:
+    """Land a delivery under `target`, carry only its rows through Silver and Gold, and refresh the marts.
+
+    The layers then equal a full rebuild, except that no key has changed. Each layer takes what the one before it
+    has gained since the version that it notes. So a stopped run resumes, and repeating a finished one does nothing.
+    A warehouse without Gold is built in full first. Changed lookups take effect with the next `run_medallion`.
+
+    Raises:
+        RebuildNeededError: if another job has rewritten Bronze or Silver since the layer after it was built.
+    """
+    inputs = Inputs(delivery.records.sparkSession, source, verify=True)
+    warehouse = Warehouse.open(inputs, target)
+    if not (_origin_of(warehouse.silver) and _origin_of(warehouse.gold)):
+        run_medallion(inputs.spark, source, target)
+    land(delivery, name, warehouse.bronze)
+
+    bronze, built = warehouse.bronze.snapshot(), _origin_of(warehouse.silver)
+    if _is_due(warehouse.silver, origin := built._replace(version=bronze.version)):
+        load_deliveries(bronze.read_added(BRONZE, built.version), inputs.codebook, warehouse.silver, built_from=origin)
+
+    silver, built = warehouse.silver.snapshot(), _origin_of(warehouse.gold)
+    if _is_due(warehouse.gold, origin := built._replace(version=silver.version)):
+        added = Silver.of(*(silver.read_added(table, built.version) for table in schemas.SILVER_TABLES))
+        extend_gold(added, inputs.codebook, warehouse.gold, built_from=origin)
+
+    _update_marts(warehouse)
+    return warehouse
+
+
+def _update_marts(warehouse: Warehouse) -> None:
     gold = warehouse.gold.snapshot()
-    origin = f"gold {gold.version}"
-    if _is_due(warehouse.marts, origin):
+    if _is_due(warehouse.marts, origin := Origin(gold.version)):
         statuses = marts.refresh_marts(marts.from_gold(gold), warehouse.marts)
         marts.raise_on_failure(statuses)
         with warehouse.marts.update() as update:
             update.replace(QUALITY_KPIS, accident_fact_kpis(gold.read(FAIT_ACCIDENTS)))
             update.notes.update(built_from=origin, nb_rows={status.vue_name: status.nb_rows for status in statuses})
-    return warehouse
 
 
-def _is_due(layer: Layer, origin: str) -> bool:
-    is_due = layer.snapshot().notes.get("built_from") != origin
+def _origin_of(layer: Layer) -> Origin | None:
+    noted = layer.snapshot().notes.get("built_from")
+    return Origin(*noted) if isinstance(noted, list) else None
+
+
+def _is_due(layer: Layer, origin: Origin) -> bool:
+    is_due = _origin_of(layer) != origin
     log.info("%s: %s", layer.path, "building" if is_due else "up to date")
     return is_due
+
+
+def accident_lineage(warehouse: Warehouse) -> DataFrame:
+    """Each stored accident with its Bronze row and load, its totals, its linked persons and its week in the mart.
+
+    Deliveries are numbered from 1 as they landed. What Bronze started with is load 0.
+    """
+    gold, landed = warehouse.gold.snapshot(), warehouse.bronze.snapshot().notes.get(LANDED_DELIVERIES, {})
+    first_rows = F.lit([load["first_row_id"] for load in landed.values()]).cast("array<bigint>")
+    sources = warehouse.silver.read(schemas.ACCIDENTS).select("num_acc", "source_row_id", *week_of())
+    persons = gold.read(schemas.FAIT_USAGERS).groupBy(F.col("accident_fk").alias("accident_id")).count()
+    weeks = warehouse.marts.read(WEEKLY_MART).selectExpr(*WEEKLY_MART.key, "nb_accidents AS nb_accidents_semaine")
+    return (
+        gold.read(FAIT_ACCIDENTS)
+        .join(sources, "num_acc")
+        .join(persons, "accident_id", "left")
+        .join(weeks, list(WEEKLY_MART.key), "left")
+        .select(
+            "accident_id",
+            "num_acc",
+            F.size(F.filter(first_rows, lambda first: first <= F.col("source_row_id"))).alias("load_no"),
+            *("source_row_id", "date_id", "nb_vehicules", "nb_usagers_total", "nb_tues_total", "score_gravite_total"),
+            F.zeroifnull("count").alias("nb_usagers_lies"),
+            "nb_accidents_semaine",
+        )
+    )

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtoll.analyses.conditions import highest_composite_risk
 from roadtoll.functions.dates import is_before
 from roadtoll.plans import marts as jobs
-from roadtoll.plans.medallion import run_medallion
+from roadtoll.plans.medallion import accident_lineage, run_medallion, run_nightly
 from roadtoll.quality.indicators import marts_summary
-from roadtoll.schemas import VEHICLE_MART, WEEKLY_MART
+from roadtoll.schemas import API_PAGES, CSV_LINES, VEHICLE_MART, WEEKLY_MART
+from roadtoll.sources import deliveries
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.scratch import new_layer, new_workspace
 from roadtoll.tables import dimensions, facts, marts
@@ -82,3 +83,12 @@ def mart_weekly_late_refresh(
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver, Gold and the marts from Bronze, and return the weekly mart."""
     return run_medallion(spark, data_dir, new_workspace(spark, "warehouse")).marts.read(WEEKLY_MART)
+
+
+def medallion_nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the CSV and then the web delivery through a built warehouse, and trace each accident through its layers."""
+    inputs, target = Inputs(spark, data_dir, verify=True), new_workspace(spark, "warehouse")
+    warehouse = run_medallion(spark, data_dir, target)
+    for table, read in ((CSV_LINES, deliveries.csv_lines), (API_PAGES, deliveries.api_pages)):
+        run_nightly(read(inputs.read(table)), inputs.fingerprint(table), data_dir, target)
+    return accident_lineage(warehouse)

@@ -27,12 +27,14 @@ def test_from_first_delivery_to_analysis(spark, tmp_path):
     (tmp_path / "monday.csv").write_text("\n".join(map(";".join, lines)))
     roadtoll("land", "csv", tmp_path / "monday.csv")
     roadtoll("run")
+    roadtoll("nightly", "csv", tmp_path / "monday.csv")
+    roadtoll("report")
 
     body = json.dumps({"records": [{"fields": record}, {"fields": record | {"num_acc": "2", "hrmn": "2300"}}]})
     write_file(tmp_path / "tuesday.parquet", schemas.API_PAGES, [{"page_id": 1, "http_status": 200, "body": body}])
     roadtoll("land", "api", tmp_path / "tuesday.parquet")
     roadtoll("silver", "--incremental")
-    roadtoll("gold", "--year", 2016)
+    roadtoll("gold", "--year", 2016, "--unions")
     roadtoll("marts")
     roadtoll("query", "victims_by_hour", "--output", tmp_path / "hours")
     star = """SELECT d.nom_jour, count(*), sum(f.score_gravite_total) AS score

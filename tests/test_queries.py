@@ -36,6 +36,7 @@ WITHOUT_STATEMENT = {
     "bronze_ingest_api",
     "api_records",
     "unreadable_deliveries",
+    "medallion_nightly_load",
     "school_holiday_effect",
     "approx_distinct_profile",
     "approx_load_delay_quantiles",
