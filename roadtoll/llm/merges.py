@@ -61,7 +61,7 @@ class Merges:
         return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
 
     def _apply_to_one(self, ids: list[int]) -> list[int]:
-        """On a linked list with a heap of possible merges. -1 stands before the piece, after it and in merged places."""
+        """On a linked list with a heap of possible merges. -1 stands at both ends and in absorbed places."""
         ids = [-1, *ids, -1]
         before, after, heap = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1)), []
 

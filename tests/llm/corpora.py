@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 Docs = list[tuple[int | None, str | None]]
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï çödé\u00a0nbsp 😀 \u2003 İ ΣΑΣ", "a " * 300, "x" * 3000, "\x00 \x1c\x85"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï çödé\u00a0nbsp 😀 \u2003 İ ΣΑΣ"]
+ODD_TEXTS += ["a " * 300, "x" * 3000, "\x00 \x1c\x85"]
 # Names that the operators use for columns of their own.
-CLASHING = ["shard", "bucket", "score", "findings", "kept", "n_tokens", "component_id", "owner", "group", "_salt", "a.b"]
+CLASHING = "shard bucket score findings kept n_tokens component_id owner group _salt a.b".split()
 
 
 def prose(rng: random.Random, n_words: int, vocabulary: int = 5000) -> str:

@@ -37,11 +37,12 @@ def test_a_larger_factor_prunes_more_within_its_guarantee():
 
 def test_factor_one_is_exact_with_ties_copies_and_unusable_vectors(spark):
     rng = np.random.default_rng(1)
-    points = [*rng.integers(1, 6, size=(600, 3)).astype(float).tolist(), *[[2.0, 2.0, 2.0]] * 300, [1.0], [4.0], [1.0] * 5]
+    points = [*rng.integers(1, 6, size=(600, 3)).astype(float).tolist(), *[[2.0, 2.0, 2.0]] * 300]
+    points += [[1.0], [4.0], [1.0] * 5]
     usable = list(zip(rng.permutation(len(points)).tolist(), points))
     usable.append(usable[0])
-    unusable = list(enumerate([None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [math.inf] * 3], 2000))
-    unusable.append((None, [1.0, 1.0, 1.0]))
+    broken = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, math.nan, 1.0], [math.inf] * 3]
+    unusable = [*enumerate(broken, 2000), (None, [1.0, 1.0, 1.0])]
     asked = [*usable[:-1:9], *usable[-3:-1]]
     vectors, queries = (
         spark.createDataFrame(rows + unusable, VECTORS).selectExpr("*", "0 AS shard", "0 AS length", "0 AS rank")
@@ -62,4 +63,5 @@ def test_query_recalls_the_true_neighbours(spark, data_root):
     expected = {(q, v): d for q, _, v, d in brute_force(vectors, [row for row in vectors if row[0] % 100 == 0])}
     found = {(q, v): d for q, _, v, d in embedding_neighbours(spark, str(data_root / "sf0.1")).collect()}
     assert len(found) == len(expected)
-    assert np.mean([found.get(pair) == pytest.approx(distance, rel=1e-12) for pair, distance in expected.items()]) >= 0.99
+    recalled = [found.get(pair) == pytest.approx(distance, rel=1e-12) for pair, distance in expected.items()]
+    assert np.mean(recalled) >= 0.99
