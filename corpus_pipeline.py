@@ -14,6 +14,7 @@ from roadtoll.llm.queries import TOXIC_FROM, read_table, toxicity_model
 from roadtoll.llm.repeated_passages import remove_repeated_passages
 from roadtoll.llm.secrets import masked, with_findings
 from roadtoll.operators.dedup import first_per_key
+from roadtoll.operators.membership import split_by_keys
 from roadtoll.sources.scratch import settle
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -26,8 +27,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id in each group of near duplicates."""
-    kept = docs.select(*COLUMNS).join(near_duplicate_groups(docs).where("kept"), "doc_id", "left_semi")
-    return first_per_key(kept, ["doc_id"], [F.desc(column) for column in COLUMNS[1:]])
+    by_id = near_duplicate_groups(docs).groupBy("doc_id")
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    affected = settle(verdicts.where("NOT kept OR n_rows > 1"))
+    suspects, others = split_by_keys(docs.select(*COLUMNS).dropna(subset="doc_id"), affected, "doc_id")
+    spared = suspects.join(affected.where("NOT kept"), "doc_id", "left_anti")
+    return others.union(first_per_key(spared, ["doc_id"], [F.desc(column) for column in COLUMNS[1:]]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
