@@ -4,17 +4,19 @@ Documents with equal shingle sets share one representative. Representatives that
 signatures share a bucket, and each member of a bucket is compared with the bucket's hub on their full sets.
 
 A star alone would miss two members that resemble each other but not the hub. So hubs then leave their buckets,
-and a bucket that still spans several groups gets new hubs, until none does. Before that, members that share too
-few shingles with other groups to reach the threshold are taken out, which settles the large buckets that mere
-boilerplate makes without comparing their members.
+and a bucket that still spans several groups gets new hubs, until none does. Boilerplate, and the outliers of a
+large family, would need many. The documents left open by the first stars therefore move to finer buckets, one for
+each of their rarest shingles. Resembling documents always share one of those (Xiao et al., "Efficient similarity
+joins for near duplicate detection", 2008), so no link is lost.
 """
 
 import itertools
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import list_array, list_sums, mix
@@ -24,6 +26,7 @@ from roadtoll.llm.tasks import identified, map_slices
 from roadtoll.llm.texts import Texts
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
+from roadtoll.operators.membership import narrowed
 from roadtoll.operators.ranking import top
 from roadtoll.sources.scratch import settle
 
@@ -71,7 +74,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     sketches = settle(map_slices(docs, resemblance.sketch, _SKETCH))
     representatives = settle(first_per_key(sketches.where("n_shingles > 0"), _SET_DIGEST, ["doc_id"]))
     members = settle(_members_of_shared_buckets(representatives))
-    candidates = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = narrowed(docs, members, "doc_id").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = settle(map_slices(candidates, resemblance.full_sets, "doc_id long, shingles array<long>"))
 
     groups = representatives.join(_link_by_stars(members, sets, resemblance), "doc_id", "left")
@@ -82,40 +85,31 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
 
 
 def _members_of_shared_buckets(representatives: DataFrame) -> DataFrame:
-    """The first hubs are the documents with the most bucket mates: in a family of copies, that is the original."""
+    """A member has `n_shared` shingles at most in common with those that it needs to meet in this bucket.
+
+    Members that `may_lead` become hubs in the order of their `turn`. The first are the documents with the most
+    bucket mates: in a family of copies, that is the original.
+    """
     entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    entries = settle(join_to_parents(entries, shared, ["bucket"], spread_by="doc_id"))
-    return _by_bucket(
-        entries.groupBy("doc_id", "n_shingles").agg(
-            F.collect_set("bucket").alias("buckets"),
-            F.col("n_shingles").alias("n_shared"),
-            F.col("doc_id").alias("component_id"),
-            (-F.sum("count")).alias("turn"),
-        )
+    shared = settle(entries.groupBy("bucket").count().where("count > 1"))
+    entries = join_to_parents(settle(narrowed(entries, shared, "bucket")), shared, ["bucket"], spread_by="doc_id")
+    documents = entries.groupBy("doc_id", "n_shingles").agg(
+        F.collect_set("bucket").alias("buckets"), (-F.sum("count")).alias("turn")
     )
-
-
-def _by_bucket(documents: DataFrame) -> DataFrame:
-    """`n_shared` bounds the shingles that a member has in common with any other group. Hubs go by `turn`."""
-    columns = ["doc_id", "n_shingles", "n_shared", "component_id", "turn"]
-    return documents.select(F.explode("buckets").alias("bucket"), *columns)
+    fresh = "n_shingles AS n_shared", "doc_id AS component_id", "true AS may_lead"
+    return documents.selectExpr("explode(buckets) AS bucket", "doc_id", "n_shingles", "turn", *fresh)
 
 
 def _link_by_stars(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    links = None
+    links = []
     for n_hubs in itertools.chain(HUBS_BY_PASS, itertools.repeat(HUBS_BY_PASS[-1])):
-        hubs = settle(top(members, n_hubs, ["turn", "doc_id"], per=["bucket"]))
-        confirmed = settle(_confirm(_stars(members, hubs, resemblance), sets, resemblance))
-        links = confirmed if links is None else links.union(confirmed)
-        components = connected_components(links)
-
-        members = members.join(hubs, ["bucket", "doc_id"], "left_anti").drop("component_id")
-        members = members.join(components, "doc_id", "left")
-        members = _still_open(members.withColumn("component_id", F.coalesce("component_id", "doc_id")), resemblance)
-        if not members.isEmpty():
-            sets = settle(sets.join(members, "doc_id", "left_semi"))
-            members = _still_open(_with_shared_counts(members, sets), resemblance)
+        hubs = settle(top(members.where("may_lead"), n_hubs, ["turn", "doc_id"], per=["bucket"]))
+        links.append(settle(_confirm(_stars(members, hubs, resemblance), sets, resemblance)))
+        components = connected_components(reduce(DataFrame.union, links))
+        groups = _with_sizes(components)
+        members = _still_open(members.join(hubs, ["bucket", "doc_id"], "left_anti"), groups, resemblance)
+        if len(links) == 1 and not members.isEmpty():
+            members = _still_open(_by_rare_shingles(members, sets), groups, resemblance)
         if members.isEmpty():
             return components
 
@@ -131,31 +125,52 @@ def _stars(members: DataFrame, hubs: DataFrame, resemblance: Resemblance) -> Dat
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    others = sets.toDF("other_id", "other_shingles")
-    both = join_to_parents(pairs.join(sets, "doc_id"), others, ["other_id"], spread_by="doc_id", sample_from=pairs)
+    own, others = narrowed(sets, pairs, "doc_id"), narrowed(sets.toDF("other_id", "other_shingles"), pairs, "other_id")
+    both = join_to_parents(pairs.join(own, "doc_id"), others, ["other_id"], spread_by="doc_id", sample_from=pairs)
     arrays = (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles")
     sizes = (F.size(array).cast("long") for array in arrays)
     return both.where(resemblance.is_reached(*sizes)).select("doc_id", "other_id")
 
 
-def _still_open(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The members that may yet resemble a member of another group in their bucket."""
-    members = settle(members.where(resemblance.is_reached(F.col("n_shared"), F.col("n_shingles"), F.col("n_shared"))))
+def _with_sizes(components: DataFrame) -> DataFrame:
+    sizes = components.groupBy("component_id").agg(F.count("*").alias("group_size"))
+    return settle(join_to_parents(components, settle(sizes), ["component_id"], spread_by="doc_id"))
+
+
+def _still_open(members: DataFrame, groups: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The members that may yet resemble a member of another group in their bucket.
+
+    Small groups give the next hubs. A bucket's largest group gives none: it has been met once the others have led.
+    """
+    n_shared, n_shingles = F.col("n_shared"), F.col("n_shingles")
+    members = members.where(resemblance.is_reached(n_shared, n_shingles, n_shared))
+    members = members.select("bucket", "doc_id", n_shingles, n_shared).join(groups, "doc_id", "left")
+    regrouped = {"component_id": F.coalesce("component_id", "doc_id"), "turn": F.coalesce("group_size", F.lit(1))}
+    members = settle(members.withColumns(regrouped).drop("group_size"))
+
     buckets = members.groupBy("bucket").agg(
-        (F.min("component_id") < F.max("component_id")).alias("is_mixed"), F.min("n_shingles").alias("smallest")
+        (F.min("component_id") < F.max("component_id")).alias("is_mixed"),
+        F.min("n_shingles").alias("smallest_set"),
+        F.max_by("component_id", "turn").alias("largest_group"),
     )
-    mixed = join_to_parents(members, buckets.where("is_mixed"), ["bucket"], spread_by="doc_id")
-    is_possible = resemblance.is_reached(F.col("n_shared"), F.col("n_shingles"), F.col("smallest"))
-    return settle(mixed.where(is_possible).select(*members.columns))
+    mixed = join_to_parents(members, settle(buckets.where("is_mixed")), ["bucket"], spread_by="doc_id")
+    hopeful = mixed.where(resemblance.is_reached(n_shared, n_shingles, F.col("smallest_set")))
+    return settle(hopeful.selectExpr(*members.columns, "component_id != largest_group AS may_lead"))
 
 
-def _with_shared_counts(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Count each member's shingles that occur in another group, and make the small groups the next hubs."""
-    documents = members.groupBy("doc_id", "n_shingles", "component_id").agg(F.collect_set("bucket").alias("buckets"))
-    group_sizes = documents.groupBy("component_id").agg(F.count("*").alias("turn"))
-    documents = settle(join_to_parents(documents, group_sizes, ["component_id"], spread_by="doc_id"))
+def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members' documents in a bucket for each shingle that several groups have.
 
-    shingles = sets.join(documents, "doc_id").select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component_id") < F.max("component_id")).alias("is_shared"))
-    shared = join_to_parents(shingles, spread.where("is_shared"), ["shingle"], "left_semi", spread_by="doc_id")
-    return _by_bucket(documents.join(shared.groupBy("doc_id").agg(F.count("*").alias("n_shared")), "doc_id"))
+    Two documents need to meet only at the rarest shingle that they share. So there they can have no more in common
+    than that shingle and their more frequent ones, which for all but a document's rarest shingles is too little.
+    """
+    documents = members.select("doc_id", "component_id").distinct()
+    sets = settle(narrowed(sets, members, "doc_id").join(documents, "doc_id"))
+    sets = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
+    entries = sets.select("doc_id", "component_id", "n_shingles", F.explode("shingles").alias("bucket"))
+    shingles = entries.groupBy("bucket").agg(
+        F.count("*").alias("frequency"), (F.min("component_id") < F.max("component_id")).alias("is_mixed")
+    )
+    shared = join_to_parents(entries, settle(shingles.where("is_mixed")), ["bucket"], spread_by="doc_id")
+    from_the_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket")
+    return shared.withColumn("n_shared", F.row_number().over(from_the_commonest).cast("long"))

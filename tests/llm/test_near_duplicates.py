@@ -50,19 +50,34 @@ def test_members_that_resemble_each_other_but_no_hub_are_linked(spark, monkeypat
     assert rows_of(groups) == brute_force.near_duplicate_groups(docs)
 
 
-def test_boilerplate_makes_few_comparisons(spark, monkeypatch):
-    compared, confirm = [], near_duplicates._confirm
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """How many pairs each pass compares."""
+    counts, confirm = [], near_duplicates._confirm
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return counts
+
+
+def test_boilerplate_makes_few_comparisons(spark, comparisons):
     rng = random.Random(3)
     boilerplate = prose(rng, 100)
     docs = [(doc_id, f"{boilerplate} {prose(rng, 20)}") for doc_id in range(1000)]
     assert near_duplicate_groups(frame(spark, docs)).where("kept").count() == len(docs)
-    assert sum(compared) < 5 * len(docs)
+    assert sum(comparisons) < 5 * len(docs)
+
+
+def test_outliers_of_a_large_family_link_through_shared_edits_with_few_comparisons(spark, comparisons):
+    rng = random.Random(4)
+    original = prose(rng, 150).split()
+    omissions = (rng.sample(range(150), rng.randrange(8)) for _ in range(600))
+    docs = list(enumerate(" ".join(w for place, w in enumerate(original) if place not in gaps) for gaps in omissions))
+    assert rows_of(near_duplicate_groups(frame(spark, docs))) == brute_force.near_duplicate_groups(docs)
+    assert sum(comparisons) < len(docs) ** 2 / 30
 
 
 def test_empty_table(spark):
