@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions.values import as_column
+from roadtoll.session import fits_broadcast
 
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 4
@@ -45,11 +46,17 @@ class KeyFilter:
 
 
 def narrowed(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows whose value of `column` is among those of `keys`, and a few others."""
-    return rows.where(KeyFilter(keys, column).may_hold(column))
+    """The rows whose value of `column` is among those of `keys`, and few others. No row is shuffled."""
+    return rows if fits_broadcast(rows) else split_by_keys(rows, keys, column)[0]
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that `narrowed` gives, and the others, which can go around a join with `keys`."""
-    may_match = KeyFilter(keys, column).may_hold(column)
+    """The rows that may match one of `keys`, and the others, which can go around a join with them.
+
+    Keys that are small enough to be broadcast are joined as they are. Larger ones make a `KeyFilter`.
+    """
+    keys = keys.select(F.col(column).alias("_key"))
+    if fits_broadcast(keys):
+        return tuple(rows.join(keys, F.col(column) == F.col("_key"), how) for how in ("left_semi", "left_anti"))
+    may_match = KeyFilter(keys, "_key").may_hold(column)
     return rows.where(may_match), rows.where(~may_match)

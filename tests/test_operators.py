@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from roadtoll.operators.codebook import INLINE_LIMIT, Codebook
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.keys import highest, with_dense_id
-from roadtoll.operators.membership import narrowed
+from roadtoll.operators.membership import split_by_keys
 from roadtoll.operators.packed import unpack
 from roadtoll.operators.ranking import top
 from roadtoll.schemas import CODE_LABELS
@@ -106,9 +106,12 @@ def test_a_dictionary_too_large_to_inline_gives_the_same_table(odd):
     )
 
 
-def test_a_key_filter_passes_every_key_and_few_others(spark):
-    rows = spark.range(100_000).selectExpr("IF(id = 7, NULL, string(id)) AS key")
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_splitting_by_keys_passes_every_key_and_few_others(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    rows = spark.range(20_000).selectExpr("IF(id = 7, NULL, string(id)) AS key")
     keys = rows.where("hash(key) % 10 = 0 OR key IS NULL")
-    passed, wanted = set(rows_of(narrowed(rows, keys, "key"))), set(rows_of(keys.dropna()))
-    assert wanted <= passed and len(passed - wanted) < 1000
-    assert narrowed(rows, keys.limit(0), "key").isEmpty()
+    passed, others, wanted = (set(rows_of(part)) for part in (*split_by_keys(rows, keys, "key"), keys.dropna()))
+    assert wanted <= passed and len(passed - wanted) < 200
+    assert len(passed) + len(others) == len(passed | others) == 20_000
+    assert split_by_keys(rows, keys.limit(0), "key")[0].isEmpty()
