@@ -49,8 +49,9 @@ def neighbours_within(probes: DataFrame, points: DataFrame, radius_m: float, lea
 
     findings = []
     for depth in range(1, MAX_DEPTH + 1):
+        points = points.limit(0) if visits.isEmpty() else points
         crowded = points.groupBy("cell").count().where(F.col("count") > leaf_size)
-        if crowded.isEmpty() or visits.isEmpty():
+        if crowded.isEmpty():
             break
         crowded = materialize(crowded)
         marked = join_to_parents(points, crowded, ["cell"], "left", spread_by="spread")
