@@ -12,21 +12,24 @@ symbol. That is one more than their successors share, so common prefixes are ind
 Queues spill to disk and long arrays are mapped from disk, so memory doesn't limit the length of the text.
 """
 
-from collections.abc import Iterable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from roadtoll.llm.arrays import starts_run
+from roadtoll.llm.arrays import offsets_of, ranges, starts_run
 from roadtoll.llm.external import BucketQueue, Tape, blocks, zeros
 
 MEMORY_BYTES = 8 << 20
 _PREFIX_BITS = 15
 MAX_DEPTH = (1 << _PREFIX_BITS) - 1
 # A large alphabet is cut into about this many ranges, so that few suffixes induce one of their own range.
-_N_RANGES = 24
+_N_RANGES = 16
+# The order of the suffixes under one symbol: queued by earlier buckets, induced within their own, and given.
+_QUEUED, _INDUCED, _SEED = range(3)
 
 
 class Suffixes(NamedTuple):
@@ -65,20 +68,33 @@ class _Text:
         return max(self.memory_bytes // 64, 2)
 
     def buckets(self, symbols: np.ndarray) -> np.ndarray:
-        ranges = symbols.astype(np.int64) // self.width
-        return 2 * ranges + (symbols == self.greatest[ranges])
+        if self.width == 1:
+            return 2 * symbols.astype(np.int16) + 1
+        numbers = (symbols // self.width).astype(np.int64)
+        return 2 * numbers + (symbols == self.greatest.take(numbers))
+
+    def are_in(self, symbols: np.ndarray, shared_bucket: int) -> np.ndarray:
+        return (symbols >= shared_bucket // 2 * self.width) & (symbols < int(self.greatest[shared_bucket // 2]))
 
     def matching(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int) -> np.ndarray:
         """How many symbols, up to `limit`, are equal from each pair of positions on."""
-        limit = np.minimum(limit, len(self.symbols) - np.maximum(left, right))
-        matched, going, skipped = np.zeros(len(left), np.int64), np.flatnonzero(limit > 0), 0
+
+        def are_equal(pairs: np.ndarray, steps: np.ndarray) -> np.ndarray:
+            return np.equal(*(self.symbols.take(side[pairs] + steps, mode="clip") for side in (left, right)))
+
+        return self.count_steps(are_equal, np.minimum(limit, len(self.symbols) - np.maximum(left, right)))
+
+    def count_steps(self, holds: Callable[[np.ndarray, np.ndarray], np.ndarray], limits: np.ndarray) -> np.ndarray:
+        """For how many steps from 0 on `holds(items, steps)` is true of each item. Long walks take longer strides."""
+        counts, going, taken = np.zeros(len(limits), np.int64), np.flatnonzero(limits > 0), 0
         while len(going):
-            steps = skipped + np.arange(1 if skipped < 4 else min(skipped, 1 + self.batch_length // len(going)))
-            sides = (self.symbols.take(side[going] + steps[:, None], mode="clip") for side in (left, right))
-            reached = skipped + np.logical_and.accumulate(np.equal(*sides)).sum(axis=0)
-            matched[going], skipped = reached, skipped + len(steps)
-            going = going[(reached == skipped) & (limit[going] > skipped)]
-        return np.minimum(matched, np.maximum(limit, 0))
+            stride = min(max(taken, 3), 1 + 2 * self.batch_length // len(going))
+            passed = holds(going, taken + np.arange(stride)[:, None])
+            for earlier, later in itertools.pairwise(passed):
+                later &= earlier
+            counts[going], taken = taken + passed.sum(axis=0, dtype=np.int32), taken + stride
+            going = going.take(np.flatnonzero(passed[-1] & (limits.take(going) > taken)))
+        return np.minimum(counts, np.maximum(limits, 0))
 
 
 def _sort(text: _Text, depth: int) -> Iterator[Suffixes]:
@@ -134,8 +150,8 @@ def _name_stretches(text: _Text, valleys: np.ndarray) -> tuple[_Text, bool]:
     n_greater = Tape(np.int64, text.memory_bytes)
     n_seen, n_distinct, previous, previous_length = 0, 0, 0, 0
     for positions, _, is_seed in _induce(text, seeds, depth=0):
-        rising = positions[~is_seed & (positions > 0)]
-        found = rising[text.symbols[rising - 1] > text.symbols[rising]]
+        rising = positions.compress(~is_seed & (positions > 0))
+        found = rising.compress(text.symbols.take(rising - 1) > text.symbols.take(rising))
         if len(found):
             own_numbers = numbers[found // 2]
             lengths = valleys[own_numbers + 1] - found + 1
@@ -147,7 +163,7 @@ def _name_stretches(text: _Text, valleys: np.ndarray) -> tuple[_Text, bool]:
             previous, previous_length = found[-1], lengths[-1]
     n_greater.append([count])
 
-    width = min(max(count // _N_RANGES, 2048), text.batch_length)
+    width = min(max(count // _N_RANGES, 4096), text.batch_length)
     names, not_smaller, greatest = from_top, n_greater.finish(), np.full(count // width + 1, -1)
     for block in blocks(count, text.batch_length):
         names[block] = own = count - not_smaller[from_top[block]]
@@ -196,32 +212,38 @@ class _Sweep:
         text = self._text
         queued, seeds = (self._queue.pop(2 * bucket + is_seed, text.width) for is_seed in (0, 1))
         positions, prefixes = _unpack(np.concatenate([queued, seeds]))
-        waves, successors, is_seed, start = [positions], [], np.arange(len(positions)) >= len(queued), 0
-        while len(waves[-1]):
-            inducing, before = self._predecessors(waves[-1], is_seed, text.symbols[waves[-1]])
-            inside = inducing[text.buckets(before) == bucket]
-            successors.append(start + inside)
-            start, is_seed = start + len(waves[-1]), np.False_
-            waves.append(waves[-1][inside] - 1)
-
-        n_given, positions, successors = len(positions), np.concatenate(waves), np.concatenate(successors)
-        kinds = np.repeat([0, 2, 1], [len(queued), len(seeds), len(successors)])
+        roots, lengths = self._chains(positions, np.arange(len(positions)) >= len(queued), bucket)
+        successors = len(positions) - 1 + np.arange(lengths.sum())
+        successors[offsets_of(lengths)[:-1]] = roots
+        positions = np.concatenate([positions, -ranges(1 - positions[roots], lengths)])
+
+        kinds = np.repeat([_QUEUED, _SEED, _INDUCED], [len(queued), len(seeds), len(successors)])
         local_symbols = text.symbols[positions] - bucket // 2 * text.width
         keys = 3 * (text.width - local_symbols if self._descending else local_symbols) + kinds
         order = _stable_order(keys)
-        ranks, slots = np.empty_like(order), np.flatnonzero(kinds[order] == 1)
-        ranks[order] = np.arange(len(order))
-        for _ in waves[2:]:
-            order[slots] = n_given + np.argsort(keys[n_given:] << 32 | ranks[successors])
-            ranks[order[slots]] = slots
-
-        batch = Suffixes(positions[order], np.pad(prefixes, (0, len(successors)))[order], kinds[order] == 2)
-        batch = self._seamed(batch, np.flatnonzero(starts_run(keys[order]) | (kinds[order] == 1)))
+        keys, kinds = keys[order], kinds[order]
+        _order_by_successors(order, keys, np.flatnonzero(kinds == _INDUCED), successors)
+
+        batch = Suffixes(positions[order], np.pad(prefixes, (0, len(successors)))[order], kinds == _SEED)
+        batch = self._seamed(batch, np.flatnonzero(starts_run(keys) | (kinds == _INDUCED)))
         inducing, before = self._predecessors(batch.positions, batch.is_seed, text.symbols[batch.positions])
-        is_outside = text.buckets(before) != bucket
+        is_outside = ~text.are_in(before, bucket)
         self._queue_predecessors(batch, inducing[is_outside], before[is_outside])
         return batch
 
+    def _chains(self, positions: np.ndarray, is_seed: np.ndarray, bucket: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which suffixes induce one in their own bucket, and how many in a row each of them does."""
+        text = self._text
+        inducing, before = self._predecessors(positions, is_seed, text.symbols[positions])
+        roots = inducing[text.are_in(before, bucket)]
+        firsts = positions[roots] - 1
+
+        def continues(chains: np.ndarray, steps: np.ndarray) -> np.ndarray:
+            own, earlier = (text.symbols.take(firsts[chains] - steps - back, mode="clip") for back in (0, 1))
+            return (earlier <= own if self._descending else earlier >= own) & text.are_in(earlier, bucket)
+
+        return roots, 1 + text.count_steps(continues, firsts)
+
     def _seamed(self, batch: Suffixes, seams: np.ndarray) -> Suffixes:
         """Measure the prefixes of the suffixes that weren't queued right after the one they now follow."""
         if self._depth:
@@ -232,14 +254,14 @@ class _Sweep:
 
     def _predecessors(self, positions: np.ndarray, is_seed: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
         """Which suffixes have a predecessor for this sweep to place, and the first symbols of those predecessors."""
-        before = self._text.symbols[positions - 1]
+        before = self._text.symbols.take(positions - 1)
         is_later = before < own if self._descending else before > own
         inducing = np.flatnonzero((is_later | ((before == own) & ~is_seed)) & (positions > 0))
-        return inducing, before[inducing]
+        return inducing, before.take(inducing)
 
     def _queue_predecessors(self, batch: Suffixes, inducing: np.ndarray, symbols: np.ndarray) -> None:
         order = _stable_order(symbols)
-        inducing, symbols = inducing[order], symbols[order]
+        inducing, symbols = inducing.take(order), symbols.take(order)
         prefixes = self._induced_prefixes(batch.prefixes.astype(np.int16), inducing, symbols) if self._depth else 0
         self._queue.push(2 * self._text.buckets(symbols), _pack(batch.positions[inducing] - 1, prefixes))
 
@@ -261,6 +283,23 @@ class _Sweep:
         return np.minimum(shared + 1, self._depth)
 
 
+def _order_by_successors(order: np.ndarray, keys: np.ndarray, slots: np.ndarray, successors: np.ndarray) -> None:
+    """Among equal `keys`, put the items in `slots` of `order`, which are the last items, in their successors' order.
+
+    A successor may be such an item too. Each pass looks twice as far along these chains, for what is still tied.
+    """
+    ranks, ahead = np.empty_like(order), np.concatenate([np.arange(len(order) - len(successors)), successors])
+    ranks[order] = np.arange(len(order))
+    is_first = starts_run(keys[slots])
+    while len(slots):
+        ranks[order[slots]] = np.maximum.accumulate(slots * is_first)
+        slots = slots[~(is_first & np.roll(is_first, -1))]
+        tied = order[slots]
+        refined = ranks[tied] << 32 | ranks[ahead[tied]]
+        ahead[tied], by_refined = ahead[ahead[tied]], np.argsort(refined)
+        order[slots], is_first = tied[by_refined], starts_run(refined[by_refined])
+
+
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """From a table of the minima over each power of two."""
     levels = np.frexp((ends - starts).astype(np.float32))[1].astype(np.int64) - 1
