@@ -197,7 +197,9 @@ def _by_accident(children: dict[Table, DataFrame], accidents: DataFrame, how: st
 
 def note_last_person_id(update: Update, usagers: DataFrame) -> int:
     """Remember the highest id before any person is removed, so that it is never given again."""
-    update.notes[LAST_PERSON_ID] = max(highest(usagers, "id_usager"), update.notes.get(LAST_PERSON_ID, 0))
+    noted = update.notes.get(LAST_PERSON_ID, 0)
+    # The filter lets the scan skip the files that were there at the last note.
+    update.notes[LAST_PERSON_ID] = max(highest(usagers.where(F.col("id_usager") > noted), "id_usager"), noted)
     return update.notes[LAST_PERSON_ID]
 
 

@@ -153,11 +153,13 @@ class Update(Snapshot):
 
     def compact(self, table: Table) -> None:
         """If an unpartitioned table has more than `MAX_FOLDERS` folders, merge the smaller half of them into one."""
-        folders = self._folders.get(table.name, [])
+        stored = self._folders.get(table.name, [])
+        folders = [name for name in stored if not name.endswith(".parquet")]
         if len(folders) > MAX_FOLDERS:
             by_size = sorted(folders, key=lambda folder: self._folder.summary(f"{table.name}/{folder}")[1])
-            small, large = by_size[: -(MAX_FOLDERS // 2)], by_size[-(MAX_FOLDERS // 2) :]
-            self._folders[table.name] = large + self._write(table, self._read(table, small).hint("rebalance"))[0]
+            small = by_size[: -(MAX_FOLDERS // 2)]
+            merged, _ = self._write(table, self._read(table, small).hint("rebalance"))
+            self._folders[table.name] = [name for name in stored if name not in small] + merged
 
     def publish(self) -> None:
         saved = dict(version=self.version, tables=self._folders, notes=self.notes, run_log=self.run_log)
