@@ -14,7 +14,7 @@ from roadtoll.llm.queries import TOXIC_FROM, read_table, toxicity_model
 from roadtoll.llm.repeated_passages import remove_repeated_passages
 from roadtoll.llm.secrets import masked, with_findings
 from roadtoll.operators.dedup import first_per_key
-from roadtoll.operators.membership import split_by_keys
+from roadtoll.operators.membership import narrowed, split_by_keys
 from roadtoll.sources.scratch import settle
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -26,12 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of near duplicates."""
+    """Keep the document with the smallest id in each group of near duplicates.
+
+    Only the texts that the key filters leave in doubt are shuffled to meet their verdict.
+    """
     by_id = near_duplicate_groups(docs).groupBy("doc_id")
-    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    verdicts = settle(by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows")))
     affected = settle(verdicts.where("NOT kept OR n_rows > 1"))
+    in_doubt = settle(split_by_keys(verdicts.where("kept"), affected, "doc_id")[0])
     suspects, others = split_by_keys(docs.select(*COLUMNS).dropna(subset="doc_id"), affected, "doc_id")
-    spared = suspects.join(affected.where("NOT kept"), "doc_id", "left_anti")
+    spared = narrowed(suspects, in_doubt, "doc_id").join(in_doubt, "doc_id", "left_semi")
     return others.union(first_per_key(spared, ["doc_id"], [F.desc(column) for column in COLUMNS[1:]]))
 
 
