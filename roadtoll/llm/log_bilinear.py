@@ -68,8 +68,8 @@ class LogBilinear:
 
         gradient = np.zeros_like(self.parameters)
         for_vectors, for_offset, for_turns, *for_contexts = self._tables(gradient)
-        _add_rows(for_vectors, symbols, true_pull * predictions)
-        _add_rows(for_vectors, noise.ravel(), -(noise_push.transpose(0, 2, 1) @ grouped))
+        for_noise = -(noise_push.transpose(0, 2, 1) @ grouped)
+        _add_rows(for_vectors, np.append(symbols, noise), np.append(true_pull * predictions, for_noise))
         for_offset[:], for_turns[:] = for_predictions.sum(axis=0), inputs.T @ for_predictions
         for table, context, turn in zip(for_contexts, contexts, np.split(turns, len(contexts))):
             _add_rows(table, context, for_predictions @ turn.T)
@@ -95,5 +95,6 @@ class Trainer:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """`np.add.at` is fast only in one dimension."""
-    np.add.at(table.ravel(), (rows[:, None] * table.shape[1] + np.arange(table.shape[1])).ravel(), values.ravel())
+    """As `np.add.at`, which is ten times slower on rows, and on any array that was pickled."""
+    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    table += np.bincount(cells.ravel(), values.ravel(), table.size).astype(table.dtype).reshape(table.shape)
