@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import list_array, list_sums, mix, offsets_of, ranges
+from roadtoll.llm.frequent import most_frequent
 from roadtoll.llm.log_bilinear import LogBilinear, Trainer
 from roadtoll.llm.tasks import Output, id_and_text, map_slices, slices
 from roadtoll.llm.texts import Texts
@@ -166,11 +167,11 @@ def train_language_model(
         predicted, context: the symbols for a token, and for the tokens before it, nearest first. One normaliser
             is computed and broadcast for each combination of context symbols.
         n_averagings: the documents are learned in this many parts, with an averaging after each.
-        n_frequent: how many counts are broadcast. The others are joined.
+        n_frequent: how many counts are broadcast at most. The others are joined.
     """
     docs = id_and_text(docs)
     counts = settle(_count_tokens(docs, predicted))
-    frequent = counts.orderBy(F.desc("n"), "key").limit(n_frequent).toArrow()
+    frequent = most_frequent(counts, n_frequent)
     keys, classes, frequent_counts = (frequent[column].to_numpy() for column in ("key", "class", "n"))
     predicted, *context = (replace(one, n_tokens=min(one.n_tokens, len(keys))) for one in (predicted, *context))
     coder = _Coder(keys, frequent_counts, predicted, tuple(context))
