@@ -3,7 +3,8 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from roadtoll.sources.files import Folder
 from roadtoll.sources.layer import Layer
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_open_steps: ContextVar[ExitStack | None] = ContextVar("open_steps", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> Folder:
@@ -45,8 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """As `materialize`, and free the shuffle files that led to the rows. For jobs of many large steps."""
+    steps = _open_steps.get()
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialize(rows)
+        return steps.enter_context(materialized(rows)) if steps else materialize(rows)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """What `settle` writes within the block goes after it. Keep the block's result with `materialize`."""
+    with ExitStack() as steps:
+        steps.callback(_open_steps.reset, _open_steps.set(steps))
+        yield
 
 
 def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:

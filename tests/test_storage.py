@@ -1,6 +1,7 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -8,7 +9,7 @@ from roadtoll.errors import ConcurrentUpdateError, SchemaError
 from roadtoll.schemas import COMMUNES, Table
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.layer import Layer
-from roadtoll.sources.scratch import materialize, materialized, new_workspace
+from roadtoll.sources.scratch import materialize, materialized, new_workspace, settle, temporary_steps
 from tests.comparison import rows_of
 from tests.datasets import frame, write_file
 
@@ -138,3 +139,11 @@ def test_many_small_appends_keep_few_folders_and_all_rows(spark, layer, monkeypa
         assert layer.snapshot().version == number + 1
         assert len(layer.snapshot().locations(numbers)) <= 4
     assert rows_of(layer.read(numbers)) == [(number,) for number in range(11)]
+
+
+def test_temporary_steps_go_after_their_block_and_the_result_stays(spark):
+    with temporary_steps():
+        step = settle(spark.range(3))
+        result, files = materialize(step), step.inputFiles()
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+    assert rows_of(result) == rows_of(settle(spark.range(3)))
