@@ -45,7 +45,7 @@ def refresh_quarantine(bronze: DataFrame, layer: Layer) -> DataFrame:
     """Store the rejected Bronze rows unchanged, with their status, and return the verdict on every row."""
     sorting = triage.Sorting(bronze, materialize)
     with layer.update() as update:
-        update.replace(QUARANTINE, sorting.rejected)
+        update.replace(QUARANTINE, sorting.rejected())
     return sorting.verdicts
 
 
@@ -58,9 +58,8 @@ def refresh_silver(bronze: DataFrame, codebook: Codebook, layer: Layer, **notes:
     Raises:
         IntegrityError: if a table, read back, doesn't have the rows counted for it in Bronze.
     """
-    sorting = triage.Sorting(bronze, materialize)
-    accepted = materialize(sorting.accepted.select(*SOURCE_COLUMNS))
-    contents = {**normalise(accepted, codebook).by_table(), QUARANTINE: sorting.rejected}
+    accepted, rejected = triage.Sorting(bronze, materialize).accepted_and_rejected(SOURCE_COLUMNS)
+    contents = {**normalise(accepted, codebook).by_table(), QUARANTINE: rejected}
     with layer.update() as update:
         steps = [lambda: update.replace_all(contents), lambda: _census(bronze, accepted)]
         loaded, census = concurrently(layer.spark, steps)
@@ -125,11 +124,11 @@ def load_increment(bronze: DataFrame, codebook: Codebook, layer: Layer) -> int:
     new_mark = new_rows.agg(_latest_load()).first().mark
     if new_mark is None:
         return 0
-    sorting = triage.Sorting(new_rows, materialize)
+    accepted, rejected = triage.Sorting(new_rows, materialize).accepted_and_rejected(SOURCE_COLUMNS)
     with layer.update() as update:
-        stored = narrowed(update.read(ACCIDENTS), sorting.verdicts, "num_acc")
-        absent = materialize(sorting.accepted.select(*SOURCE_COLUMNS).join(stored, "num_acc", "left_anti"))
-        inserted = _insert(absent, sorting.rejected, codebook, update, SILVER_TABLES)
+        stored = narrowed(update.read(ACCIDENTS).select("num_acc"), accepted, "num_acc")
+        absent = materialize(accepted.join(stored, "num_acc", "left_anti"))
+        inserted = _insert(absent, rejected, codebook, update, SILVER_TABLES)
         update.notes[MARK] = new_mark
     return inserted
 
@@ -152,14 +151,14 @@ def append_deliveries(
     """
     with ExitStack() as scratch:
 
-        def keep(rows: DataFrame) -> DataFrame:
-            return scratch.enter_context(materialized(rows))
+        def keep(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+            return scratch.enter_context(materialized(rows, rows_per_file))
 
         numbers = keep(delivered_numbers(new_rows))
         badly_dated = update.read(QUARANTINE).where(F.col("status").isin(triage.NO_DATE, triage.YEAR_OUT_OF_RANGE))
         seen = update.read(ACCIDENTS).select("num_acc").union(badly_dated.select(clean("num_acc")))
         sorting = triage.Sorting(new_rows, keep, delivered_before=narrowed(seen, numbers, "num_acc"))
-        return _insert(keep(sorting.accepted.select(*SOURCE_COLUMNS)), sorting.rejected, codebook, update, tables)
+        return _insert(*sorting.accepted_and_rejected(SOURCE_COLUMNS), codebook, update, tables)
 
 
 def _insert(

@@ -36,13 +36,15 @@ def new_layer(spark: SparkSession, purpose: str) -> Layer:
     return Layer(spark, new_workspace(spark, purpose))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` once, into Parquet under `spark.checkpoint.dir`, and read them back.
 
     This cuts the lineage as a checkpoint does. In addition later reads prune columns, and Spark knows the
     true size when it chooses between a broadcast and a shuffle. The files go when the application ends.
+    Each task writes one file, unless `rows_per_file` is given.
     """
-    return _write_and_read(rows, _shared_folder(rows.sparkSession).new_subfolder("roadtoll-scratch", until_exit=True))
+    folder = _shared_folder(rows.sparkSession).new_subfolder("roadtoll-scratch", until_exit=True)
+    return _write_and_read(rows, folder, rows_per_file)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -68,12 +70,12 @@ def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, rows_per_file: int = 0) -> Iterator[DataFrame]:
     """As `materialize`, but the files go after the block. For applications that never end, such as streams."""
     with _shared_folder(rows.sparkSession).temporary_subfolder("roadtoll-scratch") as folder:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, rows_per_file)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _write_and_read(rows: DataFrame, folder: str, rows_per_file: int) -> DataFrame:
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -3,7 +3,7 @@
 The first delivery decides alone. If it is rejected, no later repeat takes its place.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,14 @@ from roadtoll.functions.text import clean
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.membership import split_by_keys
+from roadtoll.session import concurrently, shuffle_partitions
 
 FIRST_YEAR, LAST_YEAR = 2005, 2030
 ACCEPTED = "accepted"
 NO_NUMBER, REPEAT, NO_DATE, YEAR_OUT_OF_RANGE = "no_num_acc", "repeat", "no_date", "year_out_of_range"
 # Stands for the Bronze row of an earlier delivery, which comes before any that is being judged.
 BEFORE_ALL_ROWS = -(2**63)
+MIN_ROWS_PER_FILE = 20_000
 
 
 def rebuilt_day() -> Column:
@@ -94,13 +96,26 @@ class Sorting:
         keep: `materialize`, or a function like it.
     """
 
-    def __init__(
-        self, bronze: DataFrame, keep: Callable[[DataFrame], DataFrame], delivered_before: DataFrame | None = None
-    ):
-        self.verdicts = verdicts(keep(deciding_columns(bronze)), delivered_before)
+    def __init__(self, bronze: DataFrame, keep: Callable[..., DataFrame], delivered_before: DataFrame | None = None):
+        self._keep, self._deciding = keep, keep(deciding_columns(bronze))
+        self.verdicts = verdicts(self._deciding, delivered_before)
         refused = keep(self.verdicts.where(F.col("status") != ACCEPTED).select("row_id", "status"))
-        suspects, others = split_by_keys(bronze, refused, "row_id")
-        suspects = keep(suspects.join(refused, "row_id", "left"))
-        self.rejected = suspects.where("status IS NOT NULL")
-        cleared = suspects.where("status IS NULL").drop("status")
-        self.accepted = _with_number_and_day(others.unionByName(cleared))
+        suspects, self._others = split_by_keys(bronze, refused, "row_id")
+        self._suspects = suspects.join(refused, "row_id", "left")
+
+    def rejected(self) -> DataFrame:
+        """The rejected rows, unchanged, with their `status`."""
+        return self._suspects.where("status IS NOT NULL")
+
+    def accepted_and_rejected(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """`columns` of the `accepted_rows`, and the `rejected` rows. Reading either scans Bronze no more."""
+        spark = self._others.sparkSession
+
+        def keep_others() -> DataFrame:
+            # A Bronze of few files would otherwise leave the decoding to as few tasks.
+            rows_per_file = max(self._deciding.count() // shuffle_partitions(spark) + 1, MIN_ROWS_PER_FILE)
+            return self._keep(_with_number_and_day(self._others).select(*columns), rows_per_file)
+
+        suspects, others = concurrently(spark, [lambda: self._keep(self._suspects), keep_others])
+        cleared = _with_number_and_day(suspects.where("status IS NULL")).select(*columns)
+        return others.union(cleared), suspects.where("status IS NOT NULL")
