@@ -15,7 +15,9 @@ LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For each `doc_id` at either end of a link, the smallest id that it reaches, as `component_id`.
+    """For each `doc_id` at either end of a link, the smallest id that it reaches and how many it reaches.
+
+    These are `component_id` and `component_size`, and both include the document itself.
 
     Each pass merges every node into the neighbour with the least hash, which shrinks any graph, chains included,
     by a constant factor (Łącki et al., "Connected components at scale via local contractions", 2018). What is
@@ -45,21 +47,23 @@ def _components(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
         F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
     )
 
-    roots = _components(settle(contracted.distinct()), links_per_task, depth + 1).toDF("leader", "root")
+    roots = _components(settle(contracted.distinct()), links_per_task, depth + 1)
+    roots = roots.selectExpr("doc_id AS leader", "component_id AS root")
     rooted = join_to_parents(leaders, roots, ["leader"], "left", spread_by="doc_id")
     rooted = settle(rooted.select("doc_id", F.coalesce("root", "leader").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return settle(join_to_parents(rooted, smallest, ["root"], spread_by="doc_id").select("doc_id", "component_id"))
+    named = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("component_size"))
+    return settle(join_to_parents(rooted, named, ["root"], spread_by="doc_id").drop("root"))
 
 
 def _solve_in_memory(links: DataFrame) -> DataFrame:
-    output = Output(links.sparkSession, "doc_id long, component_id long")
+    output = Output(links.sparkSession, "doc_id long, component_id long, component_size long")
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if ends:
             ids, nodes = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-            yield output.batch([ids, ids[_least_reachable(*nodes.reshape(2, -1), len(ids))]])
+            roots = _least_reachable(*nodes.reshape(2, -1), len(ids))
+            yield output.batch([ids, ids[roots], np.bincount(roots)[roots]])
 
     return links.coalesce(1).mapInArrow(solve, output.schema)
 

@@ -28,7 +28,7 @@ from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.membership import narrowed
 from roadtoll.operators.ranking import top
-from roadtoll.sources.scratch import settle
+from roadtoll.sources.scratch import materialize, settle, temporary_steps
 
 # Hubs per bucket in the first passes. The last number holds for all further ones.
 HUBS_BY_PASS = (1, 16, 256)
@@ -70,11 +70,15 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     `component_id` is the smallest id that a chain of resembling documents reaches. A text without words resembles
     nothing. Rows without an id are left out; rows that repeat an id are all returned, and link as one document.
     """
-    docs = identified(docs)
+    with temporary_steps():
+        return materialize(_groups(identified(docs), resemblance))
+
+
+def _groups(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     sketches = settle(map_slices(docs, resemblance.sketch, _SKETCH))
     representatives = settle(first_per_key(sketches.where("n_shingles > 0"), _SET_DIGEST, ["doc_id"]))
     members = settle(_members_of_shared_buckets(representatives))
-    candidates = narrowed(docs, members, "doc_id").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = narrowed(docs, members, "doc_id")
     sets = settle(map_slices(candidates, resemblance.full_sets, "doc_id long, shingles array<long>"))
 
     groups = representatives.join(_link_by_stars(members, sets, resemblance), "doc_id", "left")
@@ -105,13 +109,12 @@ def _link_by_stars(members: DataFrame, sets: DataFrame, resemblance: Resemblance
     for n_hubs in itertools.chain(HUBS_BY_PASS, itertools.repeat(HUBS_BY_PASS[-1])):
         hubs = settle(top(members.where("may_lead"), n_hubs, ["turn", "doc_id"], per=["bucket"]))
         links.append(settle(_confirm(_stars(members, hubs, resemblance), sets, resemblance)))
-        components = connected_components(reduce(DataFrame.union, links))
-        groups = _with_sizes(components)
+        groups = connected_components(reduce(DataFrame.union, links))
         members = _still_open(members.join(hubs, ["bucket", "doc_id"], "left_anti"), groups, resemblance)
         if len(links) == 1 and not members.isEmpty():
             members = _still_open(_by_rare_shingles(members, sets), groups, resemblance)
         if members.isEmpty():
-            return components
+            return groups
 
 
 def _stars(members: DataFrame, hubs: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -132,11 +135,6 @@ def _confirm(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> Dat
     return both.where(resemblance.is_reached(*sizes)).select("doc_id", "other_id")
 
 
-def _with_sizes(components: DataFrame) -> DataFrame:
-    sizes = components.groupBy("component_id").agg(F.count("*").alias("group_size"))
-    return settle(join_to_parents(components, settle(sizes), ["component_id"], spread_by="doc_id"))
-
-
 def _still_open(members: DataFrame, groups: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The members that may yet resemble a member of another group in their bucket.
 
@@ -145,8 +143,8 @@ def _still_open(members: DataFrame, groups: DataFrame, resemblance: Resemblance)
     n_shared, n_shingles = F.col("n_shared"), F.col("n_shingles")
     members = members.where(resemblance.is_reached(n_shared, n_shingles, n_shared))
     members = members.select("bucket", "doc_id", n_shingles, n_shared).join(groups, "doc_id", "left")
-    regrouped = {"component_id": F.coalesce("component_id", "doc_id"), "turn": F.coalesce("group_size", F.lit(1))}
-    members = settle(members.withColumns(regrouped).drop("group_size"))
+    regrouped = {"component_id": F.coalesce("component_id", "doc_id"), "turn": F.coalesce("component_size", F.lit(1))}
+    members = settle(members.withColumns(regrouped).drop("component_size"))
 
     buckets = members.groupBy("bucket").agg(
         (F.min("component_id") < F.max("component_id")).alias("is_mixed"),

@@ -87,7 +87,8 @@ def test_empty_table(spark):
 def test_contraction_finds_the_components_of_chains_and_stars(spark):
     links = [(node, node + 1) for node in range(60)] + [(500, node) for node in range(400, 460)] + [(-7, 900), (3, 3)]
     found = connected_components(spark.createDataFrame(links, "doc_id long, other_id long"), links_per_task=20)
-    assert dict(found.collect()) == brute_force.components({node for link in links for node in link}, links)
+    expected = brute_force.components({node for link in links for node in link}, links)
+    assert rows_of(found) == sorted((node, root, [*expected.values()].count(root)) for node, root in expected.items())
 
 
 def test_query_matches_brute_force(spark, sample_dir):
