@@ -36,8 +36,9 @@ def pack_documents(sized: DataFrame, capacity: int = 1024, *, pieces_per_group:
     """Place every token in a bin of `capacity` tokens, with no two pieces of one source or one cluster in a bin.
 
     A document is cut only if it is longer than a bin: into full bins and a rest. The pieces are dealt by hash into
-    groups of about `pieces_per_group`, which spreads a large source or cluster evenly, and each group is packed
-    from its longest piece down. A null source or cluster conflicts with nothing, so null sources lift that rule.
+    groups of about `pieces_per_group`, which spreads a large source or cluster evenly. In each group, the pieces of
+    the commonest source need a bin apiece anyway and go first. The others follow from the longest down. A null source
+    or cluster conflicts with nothing, so null sources lift that rule.
 
     Args:
         sized: `doc_id`, `source`, `cluster_id` and `n_tokens`. Each row is packed, whatever its id.
@@ -56,7 +57,7 @@ def pack_documents(sized: DataFrame, capacity: int = 1024, *, pieces_per_group:
     output = Output(sized.sparkSession, _PLACED)
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("n_tokens", "descending"), *((column, "ascending") for column in _PIECE_COLUMNS[:4])])
+        group = _in_packing_order(group)
         sizes, bins = group["n_tokens"].to_numpy(), Bins(capacity)
         conflicts = conflict_bitmaps(group["source"].to_pylist(), group["cluster_id"].to_pylist())
         places = np.array([bins.place(size, bits) if size else (0, 0) for size, bits in zip(sizes.tolist(), conflicts)])
@@ -68,6 +69,14 @@ def pack_documents(sized: DataFrame, capacity: int = 1024, *, pieces_per_group:
     return grouped.repartitionById(n_groups, "group").groupBy("group").applyInArrow(pack, output.schema)
 
 
+def _in_packing_order(pieces: pa.Table) -> pa.Table:
+    pieces = pieces.sort_by([("n_tokens", "descending"), *((column, "ascending") for column in _PIECE_COLUMNS[:4])])
+    sources = pieces["source"].to_pylist()
+    counts = Counter(source for source in sources if source is not None)
+    commonest = max(counts, key=counts.get, default=None)
+    return pieces.take(np.argsort([source != commonest for source in sources], kind="stable"))
+
+
 def conflict_bitmaps(*labellings: Sequence[Hashable]) -> list[int]:
     """A bitmap for each piece, with a bit for each label that it shares with another piece."""
     bitmaps, n_bits = [0] * len(labellings[0]), 0

@@ -51,6 +51,13 @@ def test_a_dominant_source_and_cluster_are_spread_and_every_token_is_placed(spar
     assert rows_of(pack_documents(sized.repartition(5), capacity=100, pieces_per_group=1500)) == rows_of(packed)
 
 
+def test_a_dominant_source_costs_no_bin_beyond_one_for_each_of_its_pieces(spark):
+    rng = random.Random(2)
+    rows = [(i, f"s{i % 40}" if i % 2 else "hot", i, min(int(rng.expovariate(1 / 30)) + 1, 90)) for i in range(2000)]
+    packed = pack_documents(spark.createDataFrame(rows, SIZED), capacity=100)
+    assert packed.select("bin_id").distinct().count() == 1000
+
+
 def test_documents_without_tokens_are_in_no_bin(spark):
     sized = spark.createDataFrame([(1, "s", 1, 0), (2, "s", 1, None)], SIZED)
     assert rows_of(pack_documents(sized), "doc_id", "n_tokens", "bin_id") == [(1, 0, None), (2, 0, None)]
