@@ -8,8 +8,6 @@ import pyarrow as pa
 
 from roadtoll.llm.arrays import GOLDEN, list_sums, mix, offsets_of, owners, pair_hash, ranges
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -55,7 +53,7 @@ class Texts:
         return Texts(self.data[is_kept], self.offsets - cut_before)
 
     def words(self) -> "Words":
-        """The matches of `WORD_PATTERN`."""
+        """Runs of bytes other than the space and the five controls from tab to carriage return."""
         return self._runs((self.data != 32) & (self.data - np.uint8(9) > 4))
 
     def bare_words(self) -> "Words":
