@@ -11,6 +11,7 @@ joins for near duplicate detection", 2008), so no link is lost.
 """
 
 import itertools
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,10 +29,12 @@ from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.membership import narrowed
 from roadtoll.operators.ranking import top
+from roadtoll.session import shuffle_partitions
 from roadtoll.sources.scratch import materialize, settle, temporary_steps
 
 # Hubs per bucket in the first passes. The last number holds for all further ones.
 HUBS_BY_PASS = (1, 16, 256)
+PARTITIONS_PER_FILE = 12
 
 _SET_DIGEST = ["digest_a", "digest_b"]
 _SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, buckets array<long>"
@@ -77,7 +80,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
 def _groups(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     sketches = settle(map_slices(docs, resemblance.sketch, _SKETCH))
     representatives = settle(first_per_key(sketches.where("n_shingles > 0"), _SET_DIGEST, ["doc_id"]))
-    members = settle(_members_of_shared_buckets(representatives))
+    members = _settle_narrow(_members_of_shared_buckets(representatives))
     candidates = narrowed(docs, members, "doc_id")
     sets = settle(map_slices(candidates, resemblance.full_sets, "doc_id long, shingles array<long>"))
 
@@ -88,6 +91,11 @@ def _groups(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def _settle_narrow(rows: DataFrame) -> DataFrame:
+    """Tables of ids are small beside the texts for which the shuffle is sized, so they get fewer files."""
+    return settle(rows.repartition(math.ceil(shuffle_partitions(rows.sparkSession) / PARTITIONS_PER_FILE)))
+
+
 def _members_of_shared_buckets(representatives: DataFrame) -> DataFrame:
     """A member has `n_shared` shingles at most in common with those that it needs to meet in this bucket.
 
@@ -95,7 +103,7 @@ def _members_of_shared_buckets(representatives: DataFrame) -> DataFrame:
     bucket mates: in a family of copies, that is the original.
     """
     entries = representatives.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
-    shared = settle(entries.groupBy("bucket").count().where("count > 1"))
+    shared = _settle_narrow(entries.groupBy("bucket").count().where("count > 1"))
     entries = join_to_parents(settle(narrowed(entries, shared, "bucket")), shared, ["bucket"], spread_by="doc_id")
     documents = entries.groupBy("doc_id", "n_shingles").agg(
         F.collect_set("bucket").alias("buckets"), (-F.sum("count")).alias("turn")
@@ -107,8 +115,8 @@ def _members_of_shared_buckets(representatives: DataFrame) -> DataFrame:
 def _link_by_stars(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     links = []
     for n_hubs in itertools.chain(HUBS_BY_PASS, itertools.repeat(HUBS_BY_PASS[-1])):
-        hubs = settle(top(members.where("may_lead"), n_hubs, ["turn", "doc_id"], per=["bucket"]))
-        links.append(settle(_confirm(_stars(members, hubs, resemblance), sets, resemblance)))
+        hubs = _settle_narrow(top(members.where("may_lead"), n_hubs, ["turn", "doc_id"], per=["bucket"]))
+        links.append(_settle_narrow(_confirm(_stars(members, hubs, resemblance), sets, resemblance)))
         groups = connected_components(reduce(DataFrame.union, links))
         members = _still_open(members.join(hubs, ["bucket", "doc_id"], "left_anti"), groups, resemblance)
         if len(links) == 1 and not members.isEmpty():
@@ -124,7 +132,8 @@ def _stars(members: DataFrame, hubs: DataFrame, resemblance: Resemblance) -> Dat
     )
     is_possible = resemblance.is_reached(F.least("n_shared", "hub_shared"), F.col("n_shingles"), F.col("hub_size"))
     pairs = join_to_parents(members, hubs, ["bucket"], spread_by="doc_id")
-    return settle(pairs.where(is_possible).where("component_id != hub_group").select("doc_id", "other_id").distinct())
+    worthwhile = pairs.where(is_possible).where("component_id != hub_group")
+    return _settle_narrow(worthwhile.select("doc_id", "other_id").distinct())
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -144,16 +153,16 @@ def _still_open(members: DataFrame, groups: DataFrame, resemblance: Resemblance)
     members = members.where(resemblance.is_reached(n_shared, n_shingles, n_shared))
     members = members.select("bucket", "doc_id", n_shingles, n_shared).join(groups, "doc_id", "left")
     regrouped = {"component_id": F.coalesce("component_id", "doc_id"), "turn": F.coalesce("component_size", F.lit(1))}
-    members = settle(members.withColumns(regrouped).drop("component_size"))
+    members = _settle_narrow(members.withColumns(regrouped).drop("component_size"))
 
     buckets = members.groupBy("bucket").agg(
         (F.min("component_id") < F.max("component_id")).alias("is_mixed"),
         F.min("n_shingles").alias("smallest_set"),
         F.max_by("component_id", "turn").alias("largest_group"),
     )
-    mixed = join_to_parents(members, settle(buckets.where("is_mixed")), ["bucket"], spread_by="doc_id")
+    mixed = join_to_parents(members, _settle_narrow(buckets.where("is_mixed")), ["bucket"], spread_by="doc_id")
     hopeful = mixed.where(resemblance.is_reached(n_shared, n_shingles, F.col("smallest_set")))
-    return settle(hopeful.selectExpr(*members.columns, "component_id != largest_group AS may_lead"))
+    return _settle_narrow(hopeful.selectExpr(*members.columns, "component_id != largest_group AS may_lead"))
 
 
 def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -169,6 +178,6 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
     shingles = entries.groupBy("bucket").agg(
         F.count("*").alias("frequency"), (F.min("component_id") < F.max("component_id")).alias("is_mixed")
     )
-    shared = join_to_parents(entries, settle(shingles.where("is_mixed")), ["bucket"], spread_by="doc_id")
+    shared = join_to_parents(entries, _settle_narrow(shingles.where("is_mixed")), ["bucket"], spread_by="doc_id")
     from_the_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket")
     return shared.withColumn("n_shared", F.row_number().over(from_the_commonest).cast("long"))
