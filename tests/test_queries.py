@@ -57,7 +57,7 @@ def assert_query_matches_its_statement(spark, name: str, folder: str) -> None:
 def comparisons(request, spark):
     """The selected cases, started side by side: on small tables Spark mostly waits for its own planning."""
     compare = partial(assert_query_matches_its_statement, spark)
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["tables"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
