@@ -51,7 +51,7 @@ def test_members_that_resemble_each_other_but_no_hub_are_linked(spark, monkeypat
 
 
 @pytest.fixture
-def comparisons(monkeypatch) -> list[int]:
+def pairs_by_pass(monkeypatch) -> list[int]:
     """How many pairs each pass compares."""
     counts, confirm = [], near_duplicates._confirm
 
@@ -63,21 +63,21 @@ def comparisons(monkeypatch) -> list[int]:
     return counts
 
 
-def test_boilerplate_makes_few_comparisons(spark, comparisons):
+def test_boilerplate_makes_few_comparisons(spark, pairs_by_pass):
     rng = random.Random(3)
     boilerplate = prose(rng, 100)
     docs = [(doc_id, f"{boilerplate} {prose(rng, 20)}") for doc_id in range(1000)]
     assert near_duplicate_groups(frame(spark, docs)).where("kept").count() == len(docs)
-    assert sum(comparisons) < 5 * len(docs)
+    assert sum(pairs_by_pass) < 5 * len(docs)
 
 
-def test_outliers_of_a_large_family_link_through_shared_edits_with_few_comparisons(spark, comparisons):
+def test_outliers_of_a_large_family_link_through_shared_edits_with_few_comparisons(spark, pairs_by_pass):
     rng = random.Random(4)
     original = prose(rng, 150).split()
     omissions = (rng.sample(range(150), rng.randrange(8)) for _ in range(600))
     docs = list(enumerate(" ".join(w for place, w in enumerate(original) if place not in gaps) for gaps in omissions))
     assert rows_of(near_duplicate_groups(frame(spark, docs))) == brute_force.near_duplicate_groups(docs)
-    assert sum(comparisons) < len(docs) ** 2 / 30
+    assert sum(pairs_by_pass) < len(docs) ** 2 / 30
 
 
 def test_empty_table(spark):
