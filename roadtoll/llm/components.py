@@ -62,13 +62,13 @@ def _solve_in_memory(links: DataFrame) -> DataFrame:
         ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if ends:
             ids, nodes = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-            roots = _least_reachable(*nodes.reshape(2, -1), len(ids))
+            roots = least_reachable(*nodes.reshape(2, -1), len(ids))
             yield output.batch([ids, ids[roots], np.bincount(roots)[roots]])
 
     return links.coalesce(1).mapInArrow(solve, output.schema)
 
 
-def _least_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_reachable(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
     """Hook the greater root of each link under the lesser, and flatten the trees, until no link joins two."""
     roots = np.arange(n_nodes)
     while (left != right).any():

@@ -125,6 +125,13 @@ class Words:
     def hashes(self) -> np.ndarray:
         return self.texts.hashes(self.starts, self.ends - self.starts)
 
+    def numbered(self) -> tuple[np.ndarray, Texts]:
+        """Each word's place among the distinct words, which are compared byte by byte, and those words."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.texts.data))
+        words_and_gaps = Texts(self.texts.data, edges).to_arrow(pa.binary())
+        encoded = words_and_gaps.take(2 * np.arange(len(self))).dictionary_encode()
+        return encoded.indices.to_numpy(), Texts.from_arrow(encoded.dictionary)
+
     def prefix_hashes(self, n_bytes: int) -> np.ndarray:
         """A hash of each word's first bytes, of which there may be eight at most."""
         return mix(self.texts.heads(self.starts, np.minimum(self.ends - self.starts, n_bytes)), seed=n_bytes)
