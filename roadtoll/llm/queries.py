@@ -5,7 +5,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll.llm.alignment import align_tokens, with_link_support
 from roadtoll.llm.bpe import Lexicon
+from roadtoll.llm.jaccard_join import jaccard_classes
 from roadtoll.llm.language_model import train_language_model
 from roadtoll.llm.near_duplicates import near_duplicate_groups
 from roadtoll.llm.neighbours import nearest_neighbours
@@ -13,6 +15,8 @@ from roadtoll.llm.packing import measure_documents, pack_documents
 from roadtoll.llm.repeated_bytes import remove_repeated_bytes
 from roadtoll.llm.repeated_passages import remove_repeated_passages
 from roadtoll.llm.secrets import RULES, with_findings
+from roadtoll.llm.spelling import group_spellings, letter_runs
+from roadtoll.llm.tokenizer_files import ByteLevelBpe, SentencePieceBpe
 from roadtoll.llm.toxicity import ToxicityModel, train_toxicity
 
 TOXIC_FROM = 0.7
@@ -109,3 +113,23 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed(F.col("findings")).alias("spans"),
         *(F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")),
     )
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each frequent word of five letters or more, with the commoner word that it may be a misspelling of."""
+    return group_spellings(letter_runs(read_table(spark, sf_dir, "documents"), min_length=5))
+
+
+def jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class, among those that have nine tenths of their three-word shingles in common."""
+    return jaccard_classes(read_table(spark, sf_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    a, b = ByteLevelBpe(f"{folder}/byte_bpe_50k.json"), SentencePieceBpe(f"{folder}/piece_bpe_32k.model")
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

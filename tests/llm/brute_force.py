@@ -1,7 +1,8 @@
 """The operators' definitions in plain Python."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 from tests.llm.corpora import Docs
 
@@ -74,3 +75,40 @@ def kept_bytes(docs: Docs, width: int) -> list[tuple[int, bytes, list[tuple[int,
         edges = [0, *(edge for span in spans for edge in span), len(data)]
         result.append((doc_id, b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2])), spans))
     return result
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-z\u00c0-\u00ff]+", (text or "").translate(_LOWER_CASE))
+
+
+def spelling_groups(occurrences: Iterable[str], min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """Word, form, root, n, n_near and form_n. Near words are found by blanking out and deleting each letter."""
+    n = {word: count for word, count in Counter(occurrences).items() if len(word) >= min_length and count >= min_count}
+    near, around_a_blank = defaultdict(set), defaultdict(set)
+    for word in n:
+        for before, after in ((word[:place], word[place + 1 :]) for place in range(len(word))):
+            for other in around_a_blank[before, after] | ({before + after} & n.keys()):
+                near[word].add(other)
+                near[other].add(word)
+            around_a_blank[before, after].add(word)
+    best = {word: min(others, key=lambda other: (-n[other], other)) for word, others in near.items()}
+    forms = {word: other for word, other in best.items() if n[other] >= 2 * n[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return sorted((word, forms.get(word), root(word), n[word], len(near[word]), n.get(forms.get(word))) for word in n)
+
+
+def jaccard_classes(docs: Docs, width: int = 3, percent: int = 90) -> list[tuple]:
+    """Each row's id, number of shingles, class and number of links, from every pair of rows."""
+    sets = [shingles(text, width) for _, text in docs]
+    links = [
+        (one, other)
+        for one, own in enumerate(sets)
+        for other in range(one)
+        if (common := len(own & sets[other])) and 100 * common >= percent * (len(own) + len(sets[other]) - common)
+    ]
+    ids, n_links = [doc_id for doc_id, _ in docs], Counter(row for link in links for row in link)
+    group = components(ids, ((ids[one], ids[other]) for one, other in links))
+    return sorted((ids[row], len(own), group[ids[row]], n_links[row]) for row, own in enumerate(sets))
