@@ -1,6 +1,6 @@
 """Joining rows to their parents when one parent may have a large share of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 50
 SALTS_PER_PARTITION = 8
 
+# `join_to_parents`, or a function like it.
+ParentJoin = Callable[..., DataFrame]
+
 
 def join_to_parents(
     children: DataFrame,

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions.values import as_column
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.session import fits_broadcast
 
 KEYS_PER_WORD = 4
@@ -60,3 +61,19 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFr
         return tuple(rows.join(keys, F.col(column) == F.col("_key"), how) for how in ("left_semi", "left_anti"))
     may_match = KeyFilter(keys, "_key").may_hold(column)
     return rows.where(may_match), rows.where(~may_match)
+
+
+def separate_by_keys(rows: DataFrame, keys: DataFrame, column: str, *, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Exactly the rows that match one of `keys`, and the others. Only those that may match are ever shuffled.
+
+    Args:
+        spread_by: a column that tells the rows of one key apart.
+    """
+    keys = keys.select(column)
+    suspects, others = split_by_keys(rows, keys, column)
+    if fits_broadcast(keys):
+        return suspects, others
+    matching, cleared = (
+        join_to_parents(suspects, keys, [column], how, spread_by=spread_by) for how in ("left_semi", "left_anti")
+    )
+    return matching.select(*rows.columns), others.unionByName(cleared)

@@ -1,6 +1,6 @@
 """Columns that pack one value per vehicle or per person into a comma list."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,29 @@ def unpack(rows: DataFrame, lists: Sequence[str], keep: Sequence[str]) -> DataFr
     A shorter list gives null and the surplus of a longer one is lost. Every list is split once per input
     row, and nothing is shuffled.
     """
+    entries = rows.select(*keep, F.posexplode(_aligned(lists)).alias("list_position", "_entry"))
+    return entries.select(*keep, "list_position", "_entry.*")
+
+
+def unpack_with_repeats(
+    rows: DataFrame, lists: Sequence[str], keep: Sequence[str], key: Callable[[Column], Column]
+) -> DataFrame:
+    """As `unpack`, with `is_repeat`: whether an earlier item of the first list has the same `key`, null included.
+
+    Each row sorts its own entries, which puts equal keys side by side without a shuffle.
+    """
+    keys, positions = F.transform(items(lists[0]), key), F.sequence(F.lit(0), item_count(lists[0]) - 1)
+    numbered = F.arrays_zip(keys.alias("key"), positions.alias("list_position"), _aligned(lists).alias("entry"))
+    paired = "arrays_zip(_sorted, slice(array_prepend(_sorted.key, NULL), 1, size(_sorted)))"
+    return (
+        rows.select(*keep, F.sort_array(numbered).alias("_sorted"))
+        .selectExpr(*keep, f"posexplode({paired}) AS (_rank, _pair)")
+        .selectExpr(*keep, "_pair._sorted.*", "_rank > 0 AND _pair._sorted.key <=> _pair.`1` AS is_repeat")
+        .select(*keep, "list_position", "entry.*", "is_repeat")
+    )
+
+
+def _aligned(lists: Sequence[str]) -> Column:
     lead, *followers = lists
     arrays = (F.expr(f"coalesce(split(`{name}`, ','), array()) AS `{name}`") for name in followers)
-    aligned = F.slice(F.arrays_zip(items(lead).alias(lead), *arrays), 1, item_count(lead))
-    entries = rows.select(*keep, F.posexplode(aligned).alias("list_position", "_entry"))
-    return entries.select(*keep, "list_position", "_entry.*")
+    return F.slice(F.arrays_zip(items(lead).alias(lead), *arrays), 1, item_count(lead))

@@ -55,12 +55,12 @@ def setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = 32) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks don't idle the cluster.
 
     All of them end before the first failure is raised.
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most) as pool:
         running = [pool.submit(action) for action in actions]
     return [action.result() for action in running]

@@ -2,13 +2,14 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtoll.session import setting
+from roadtoll.session import concurrently, setting
 from roadtoll.sources.files import Folder
 from roadtoll.sources.layer import Layer
 
@@ -36,15 +37,16 @@ def new_layer(spark: SparkSession, purpose: str) -> Layer:
     return Layer(spark, new_workspace(spark, purpose))
 
 
-def materialize(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+def materialize(rows: DataFrame | Sequence[DataFrame], rows_per_file: int = 0) -> DataFrame:
     """Compute `rows` once, into Parquet under `spark.checkpoint.dir`, and read them back.
 
     This cuts the lineage as a checkpoint does. In addition later reads prune columns, and Spark knows the
     true size when it chooses between a broadcast and a shuffle. The files go when the application ends.
-    Each task writes one file, unless `rows_per_file` is given.
+    Each task writes one file, unless `rows_per_file` is given. Rows that come in parts get a job for each part.
     """
-    folder = _shared_folder(rows.sparkSession).new_subfolder("roadtoll-scratch", until_exit=True)
-    return _write_and_read(rows, folder, rows_per_file)
+    parts = [rows] if isinstance(rows, DataFrame) else rows
+    folder = _shared_folder(parts[0].sparkSession).new_subfolder("roadtoll-scratch", until_exit=True)
+    return _write_and_read(parts, folder, rows_per_file)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -70,12 +72,19 @@ def scratch_file(spark: SparkSession, name: str, content: bytes) -> str:
 
 
 @contextmanager
-def materialized(rows: DataFrame, rows_per_file: int = 0) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame | Sequence[DataFrame], rows_per_file: int = 0) -> Iterator[DataFrame]:
     """As `materialize`, but the files go after the block. For applications that never end, such as streams."""
-    with _shared_folder(rows.sparkSession).temporary_subfolder("roadtoll-scratch") as folder:
-        yield _write_and_read(rows, folder, rows_per_file)
-
-
-def _write_and_read(rows: DataFrame, folder: str, rows_per_file: int) -> DataFrame:
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    parts = [rows] if isinstance(rows, DataFrame) else rows
+    with _shared_folder(parts[0].sparkSession).temporary_subfolder("roadtoll-scratch") as folder:
+        yield _write_and_read(parts, folder, rows_per_file)
+
+
+def _write_and_read(parts: Sequence[DataFrame], folder: str, rows_per_file: int) -> DataFrame:
+    spark, paths = parts[0].sparkSession, [f"{folder}/rows-{number}" for number in range(len(parts))]
+    writers = (part.write.option("maxRecordsPerFile", rows_per_file) for part in parts)
+    writes = [partial(writer.parquet, path) for writer, path in zip(writers, paths)]
+    if len(writes) > 1:
+        concurrently(spark, writes)
+    else:
+        writes[0]()
+    return spark.read.schema(parts[0].schema).parquet(*paths)
