@@ -16,7 +16,8 @@ from roadtoll.errors import SchemaError
 class Table:
     """A table's name, its columns as `name type` pairs, its key and the name by which its files are divided.
 
-    `partition_by` is one of the columns, unless `partition_value` gives an SQL expression for it.
+    `partition_by` is one of the columns, unless `partition_value` gives an SQL expression for it. A table that is
+    `searched_by` a column is written in the order given, in small row groups with a Bloom filter of that column.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     partition_value: str | None = None
+    searched_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -103,6 +105,11 @@ EXPORT = Table(
     _as_text(PUBLISHER_NAMES.get(column, column) for column in BRONZE_TEXT_COLUMNS if column != "trace_plan"),
 ).extended("datetime string")
 CSV_LINES = Table("csv_lines", "source_file string, line_no int, line_text string")
+CSV_RECORDS = Table(
+    "csv_records",
+    f"source_file string, first_line bigint, nb_lines bigint, {_as_text(BRONZE_TEXT_COLUMNS)}",
+    key=("source_file", "first_line"),
+)
 API_PAGES = Table("api_pages", "page_id bigint, http_status int, body string", key=("page_id",))
 UNREADABLE = Table("unreadable", "source_file string, position bigint, reason string, content string")
 
@@ -174,6 +181,8 @@ USAGERS = STORED_USAGERS.extended("list_position int, age_au_moment_accident int
 SILVER_TABLES = (ACCIDENTS, LIEUX, VEHICULES, USAGERS)
 STORED_AS = dict(zip(SILVER_TABLES, STORED_TABLES))
 QUARANTINE = BRONZE.extended("status string", name="quarantine", partition_by=None, partition_value=None)
+# Each change to a stored accident: the Bronze row that corrected it, or none if it was withdrawn.
+AMENDMENTS = Table("amendments", "num_acc string, row_id bigint")
 
 # Gold dimensions
 
@@ -211,6 +220,12 @@ DIM_VEHICULE = Table(
     key=("vehicule_id",),
 )
 DIMENSIONS = (DIM_DATE, DIM_GEOGRAPHIE, DIM_CONDITIONS, DIM_ROUTE, DIM_VEHICULE)
+# What the first Bronze row of each commune says of its district and union, which the register doesn't know.
+COMMUNE_MENTIONS = Table(
+    "commune_mentions",
+    "com_code string, source_row_id bigint, com_arm_name string, epci_code string, epci_name string",
+    key=("com_code",),
+)
 # Holidays differ by zone, so they stand beside the date dimension, which keeps one row per day.
 SCHOOL_PERIODS = Table(
     "date_school_periods",

@@ -21,14 +21,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.errors import ConcurrentUpdateError, RebuildNeededError
+from roadtoll.errors import ConcurrentUpdateError, RebuildNeededError, SchemaError
 from roadtoll.schemas import Table
 from roadtoll.session import concurrently
+from roadtoll.sources.alterations import history, read_altered
 from roadtoll.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 MAX_FOLDERS = 32
+SEARCHED_ROW_GROUP_ROWS = 250_000
 
 
 class Snapshot:
@@ -75,11 +77,32 @@ class Snapshot:
             raise RebuildNeededError(f"{table.name} was rewritten after version {since_version}")
         return self._read(table, [folder for folder in current if folder not in earlier])
 
+    def read_changes(self, table: Table, since_version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that the table has lost since an earlier version, and of those that it has gained."""
+        earlier = Snapshot(self.spark, self._folder, since_version)
+        before, after = (set(snapshot._folders.get(table.name, [])) for snapshot in (earlier, self))
+        lost, gained = before - after, after - before
+        if lost:
+            lost, gained = ({file for name in names for file in self._files(table, name)} for names in (lost, gained))
+        return self._read(table, sorted(lost - gained)), self._read(table, sorted(gained - lost))
+
     def locations(self, table: Table) -> list[str]:
         """The paths of the table's Parquet folders, for other readers."""
         return self._paths(table, self._folders.get(table.name, []))
 
+    def declaration(self, table: Table) -> Table:
+        """The table with the columns that alterations have left it."""
+        alterations = history(table, self.notes)
+        return alterations[-1].after if alterations else table
+
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        if not (alterations := history(table, self.notes)):
+            return self._read_as_written(table, folders)
+        rows = read_altered(alterations, {folder: _version_of(folder) for folder in folders}, self._read_as_written)
+        table.verify(rows, allow_undeclared=True)
+        return rows.select(*table.columns)
+
+    def _read_as_written(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
         reader = self.spark.read.schema(table.ddl)
@@ -88,6 +111,10 @@ class Snapshot:
         reader = reader.option("basePath", f"{self._folder.path}/{table.name}")
         return reader.parquet(*self._paths(table, folders)).selectExpr(*table.columns)
 
+    def _files(self, table: Table, folder: str) -> list[str]:
+        listed = [] if folder.endswith(".parquet") else self._folder.names(f"{table.name}/{folder}")
+        return [f"{folder}/{name}" for name in listed] or [folder]
+
     def _paths(self, table: Table, folders: list[str]) -> list[str]:
         """The layer's own folders are saved relative to it, so that it can be moved."""
         return [f"{self._folder.path}/{table.name}/{name}" if name.startswith("load=") else name for name in folders]
@@ -104,9 +131,10 @@ class Update(Snapshot):
         self.version += 1
         self.run_log = {}
 
-    def attach(self, table: Table, paths: Iterable[str]) -> None:
-        """Make existing Parquet files part of a table with no partition column, where they are and without a copy."""
-        self._folders.setdefault(table.name, []).extend(Folder(self.spark, path).path for path in paths)
+    def attach(self, table: Table, paths: Iterable[str], *, alone: bool = False) -> None:
+        """Make existing Parquet files part, or all, of a table with no partition column, without a copy."""
+        kept = [] if alone else self._folders.get(table.name, [])
+        self._folders[table.name] = kept + [Folder(self.spark, path).path for path in paths]
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         self._folders[table.name], count = self._write(table, rows)
@@ -141,11 +169,10 @@ class Update(Snapshot):
         return count
 
     def rewrite_files(self, table: Table, names: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files of an unpartitioned table that have these names by what `change` makes of their rows."""
+        """Replace the files that have these names by what `change` makes of their rows."""
         kept, changed = [], []
         for folder in self._folders[table.name]:
-            listed = [] if folder.endswith(".parquet") else self._folder.names(f"{table.name}/{folder}")
-            files = [f"{folder}/{name}" for name in listed] or [folder]
+            files = self._files(table, folder)
             others = [file for file in files if file.rpartition("/")[2] not in names]
             kept += [folder] if others == files else others
             changed += sorted(set(files) - set(others))
@@ -173,15 +200,18 @@ class Update(Snapshot):
         return dict(zip(contents, counts))
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], int]:
+        if self.declaration(table).types != table.types:
+            raise SchemaError(f"{table.name} was altered, and is now declared as: {self.declaration(table).ddl}")
         started = time.monotonic()
         load = f"load=v{self.version}-{uuid.uuid4().hex[:12]}"
         rows = table.conform(rows)
         if table.partition_value:
             rows = rows.withColumn(table.partition_by, F.expr(table.partition_value))
-        if table.partition_by:
+        if table.partition_by and not table.searched_by:
             # Gathers each partition into files of a good size, and splits a dominant one over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
-        rows.write.parquet(f"{self._folder.path}/{table.name}/{load}", partitionBy=table.partition_by)
+        writer = rows.write.options(**_search_options(table.searched_by) if table.searched_by else {})
+        writer.parquet(f"{self._folder.path}/{table.name}/{load}", partitionBy=table.partition_by)
         folders = [load]
         if table.partition_by:
             folders = [f"{load}/{partition}" for partition in self._folder.names(f"{table.name}/{load}")]
@@ -201,9 +231,9 @@ class Layer:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def snapshot(self) -> Snapshot:
-        """The latest version. Read several tables from one snapshot to have them agree."""
-        return Snapshot(self.spark, self._folder)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The latest version, or an earlier one. Read several tables from one snapshot to have them agree."""
+        return Snapshot(self.spark, self._folder, version)
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -216,6 +246,15 @@ class Layer:
         update.publish()
 
 
+def _search_options(column: str) -> dict[str, Any]:
+    return {
+        "parquet.block.row.count.limit": SEARCHED_ROW_GROUP_ROWS,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.001,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
+
+
 def _version_file(version: int) -> str:
     return f"versions/{version:012d}.json"
 
@@ -229,8 +268,13 @@ def _latest_version(folder: Folder) -> int:
     return beyond // 2 + bisect.bisect(versions, False, key=lambda version: not folder.has(_version_file(version)))
 
 
+def _version_of(folder: str) -> int:
+    """The version that wrote a folder. Attached files count as older than any."""
+    return int(folder.removeprefix("load=v").partition("-")[0]) if folder.startswith("load=") else 0
+
+
 def _partition_of(table: Table, folder: str) -> str | None:
-    return folder.partition(f"/{table.partition_by}=")[2] or None
+    return folder.partition(f"/{table.partition_by}=")[2].partition("/")[0] or None
 
 
 def _without_keys_of(rows: DataFrame, others: DataFrame, key: tuple[str, ...]) -> DataFrame:
