@@ -7,10 +7,9 @@ layer as it was, and can simply be run again.
 from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime
-from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.errors import IntegrityError
@@ -19,22 +18,26 @@ from roadtoll.functions.text import clean
 from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.keys import highest
-from roadtoll.operators.membership import KeyFilter, narrowed
+from roadtoll.operators.membership import narrowed
+from roadtoll.operators.meters import Meters
 from roadtoll.operators.packed import item_count, items
+from roadtoll.plans.removal import remove_accidents
 from roadtoll.quality.integrity import SILVER_LINKS, row_counts, verify_keys
-from roadtoll.schemas import ACCIDENTS, LIEUX, QUARANTINE, SILVER_TABLES, USAGERS, VEHICULES, Table
-from roadtoll.session import concurrently, shuffle_partitions
+from roadtoll.schemas import ACCIDENTS, AMENDMENTS, LIEUX, QUARANTINE, SILVER_TABLES, USAGERS, VEHICULES, Table
+from roadtoll.session import shuffle_partitions
 from roadtoll.sources.constants import constant_table
 from roadtoll.sources.inputs import Silver
-from roadtoll.sources.layer import Layer, Update
+from roadtoll.sources.layer import Layer, Snapshot, Update
 from roadtoll.sources.scratch import materialize, materialized
 from roadtoll.tables import triage
 from roadtoll.tables.facts import VEHICLE_KEY, accident_measures
-from roadtoll.tables.silver import SOURCE_COLUMNS, normalise, with_derived_columns
+from roadtoll.tables.silver import SOURCE_COLUMNS, UNPACKED_VEHICLES, normalise, with_derived_columns
 
-# Notes saved with the layer: the latest Bronze load time read, and the highest person id ever given.
+# Notes saved with the layer: the latest Bronze load time read, the highest person id ever given, and the rows that
+# went into and came out of each step of the last full refresh.
 MARK = "mark"
 LAST_PERSON_ID = "last_id_usager"
+ROW_ACCOUNTS = "row_accounts"
 
 REFRESH_REPORT = """table_name string, nb_candidates bigint, nb_loaded bigint, nb_dropped bigint,
     nb_without_num_veh bigint"""
@@ -52,53 +55,62 @@ def refresh_quarantine(bronze: DataFrame, layer: Layer) -> DataFrame:
 def refresh_silver(bronze: DataFrame, codebook: Codebook, layer: Layer, **notes: Any) -> DataFrame:
     """Replace the four tables and the quarantine by what Bronze gives, and account for every row.
 
-    Returns, per table, the candidate rows, those loaded and dropped, and those without a vehicle mark. The rows
-    and duration of each write are also saved, as the new version's `run_log`.
+    Rows are counted by the jobs that write them, so the accounts cost no scan. Returns, per table, the candidate
+    rows, those loaded and dropped, and those without a vehicle mark. The new version also has `row_accounts`, and
+    the rows and duration of each write as its `run_log`.
 
     Raises:
         IntegrityError: if a table, read back, doesn't have the rows counted for it in Bronze.
     """
-    accepted, rejected = triage.Sorting(bronze, materialize).accepted_and_rejected(SOURCE_COLUMNS)
-    contents = {**normalise(accepted, codebook).by_table(), QUARANTINE: rejected}
+    meters = Meters()
+    accepted, rejected = triage.Sorting(bronze, materialize, meter=meters).accepted_and_rejected(
+        SOURCE_COLUMNS,
+        vehicles=F.sum(item_count("num_veh")),
+        marks=F.sum(F.size(F.array_distinct(F.transform(items("num_veh"), clean)))),
+        persons=F.sum(item_count("an_nais")),
+    )
+    delivered = meters.total(triage.DELIVERED)
+    accidents, vehicles, marks, persons = (
+        meters.total(triage.ACCEPTED, measure) for measure in ("nb_rows", "vehicles", "marks", "persons")
+    )
+    expected = dict(zip(SILVER_TABLES, (accidents, accidents, marks, persons))) | {QUARANTINE: delivered - accidents}
+
+    contents = normalise(accepted, codebook, meter=meters).by_table()
+    for table in (VEHICULES, USAGERS):
+        contents[table] = meters(contents[table], table.name, unmarked=F.count_if(F.isnull("num_veh")))
     with layer.update() as update:
-        steps = [lambda: update.replace_all(contents), lambda: _census(bronze, accepted)]
-        loaded, census = concurrently(layer.spark, steps)
+        loaded = update.replace_all({**contents, QUARANTINE: rejected})
         for table, count in loaded.items():
-            if count != census[table.name]:
-                raise IntegrityError(f"{table.name}: read back {count} rows, but Bronze gives {census[table.name]}")
-        update.notes = {MARK: census.mark, **notes}
+            if count != expected[table]:
+                raise IntegrityError(f"{table.name}: read back {count} rows, but Bronze gives {expected[table]}")
+        mark = max(meters.readings(triage.DELIVERED, "latest_load"), default=None)
+        update.notes = {MARK: mark, ROW_ACCOUNTS: _accounts(meters), **notes}
 
-    candidates = dict(zip(SILVER_TABLES, (census.delivered, census.delivered, census.listed_vehicles, census.usagers)))
-    unmarked = row_counts({table: update.read(table).where("num_veh IS NULL") for table in (VEHICULES, USAGERS)})
     report = (
-        (table.name, count, loaded[table], count - loaded[table], unmarked.get(table, 0))
-        for table, count in candidates.items()
+        (table.name, count, loaded[table], count - loaded[table], meters.total(table.name, "unmarked"))
+        for table, count in zip(SILVER_TABLES, (delivered, delivered, vehicles, persons))
     )
     return constant_table(layer.spark, report, REFRESH_REPORT)
 
 
-def _latest_load() -> Column:
-    return F.expr("string(max(load_timestamp)) AS mark")
+def _accounts(meters: Meters) -> list[tuple[str, int, int]]:
+    steps = {
+        "triage": (triage.DELIVERED, triage.ACCEPTED),
+        "unpack_vehicules": (triage.ACCEPTED, UNPACKED_VEHICLES),
+        "deduplicate_vehicules": (UNPACKED_VEHICLES, VEHICULES.name),
+        "unpack_usagers": (triage.ACCEPTED, USAGERS.name),
+    }
+    return [(step, meters.total(before), meters.total(after)) for step, (before, after) in steps.items()]
 
 
-def _census(bronze: DataFrame, accepted: DataFrame) -> Row:
-    """The rows that each table must get, counted without building it. What isn't accepted must be quarantined."""
-    lists = accepted.select(
-        item_count("num_veh").alias("listed"),
-        F.size(F.array_distinct(F.transform(items("num_veh"), clean))).alias("marks"),
-        item_count("an_nais").alias("persons"),
-    )
-    counts = {
-        "delivered": "count(is_delivered)",
-        "listed_vehicles": "zeroifnull(sum(listed))",
-        ACCIDENTS.name: "count(listed)",
-        LIEUX.name: "count(listed)",
-        VEHICULES.name: "zeroifnull(sum(marks))",
-        USAGERS.name: "zeroifnull(sum(persons))",
-        QUARANTINE.name: "count(is_delivered) - count(listed)",
-    }
-    rows = bronze.selectExpr("load_timestamp", "true AS is_delivered").unionByName(lists, allowMissingColumns=True)
-    return rows.agg(_latest_load(), *(F.expr(count).alias(name) for name, count in counts.items())).first()
+def row_accounts(silver: Snapshot) -> DataFrame:
+    """The rows into and out of each step of the last full refresh that changes their number."""
+    ddl = "step string, nb_rows_in bigint, nb_rows_out bigint"
+    return constant_table(silver.spark, silver.notes.get(ROW_ACCOUNTS, []), ddl)
+
+
+def _latest_load() -> Column:
+    return F.expr("string(max(load_timestamp)) AS mark")
 
 
 def import_silver(stored: Silver, loaded_until: datetime, layer: Layer) -> None:
@@ -147,7 +159,8 @@ def append_deliveries(
 ) -> int:
     """Add Bronze rows that follow all those in Silver, with the result that a full refresh would give.
 
-    A number that was delivered before adds no accident, even if it was rejected then. Returns the accidents added.
+    A number that was delivered before adds no accident, even if it was rejected then or withdrawn since. Returns the
+    accidents added.
     """
     with ExitStack() as scratch:
 
@@ -156,7 +169,8 @@ def append_deliveries(
 
         numbers = keep(delivered_numbers(new_rows))
         badly_dated = update.read(QUARANTINE).where(F.col("status").isin(triage.NO_DATE, triage.YEAR_OUT_OF_RANGE))
-        seen = update.read(ACCIDENTS).select("num_acc").union(badly_dated.select(clean("num_acc")))
+        withdrawn = update.read(AMENDMENTS).where("row_id IS NULL").select("num_acc")
+        seen = update.read(ACCIDENTS).select("num_acc").union(badly_dated.select(clean("num_acc"))).union(withdrawn)
         sorting = triage.Sorting(new_rows, keep, delivered_before=narrowed(seen, numbers, "num_acc"))
         return _insert(*sorting.accepted_and_rejected(SOURCE_COLUMNS), codebook, update, tables)
 
@@ -166,34 +180,11 @@ def _insert(
 ) -> int:
     """Append accidents that Silver lacks, with road, vehicles and persons in place of any orphans of their numbers."""
     first_person_id = note_last_person_id(update, update.read(USAGERS)) + 1 if USAGERS in update else 1
-    _remove_children(accepted, [table for table in tables if table != ACCIDENTS and update.locations(table)], update)
+    remove_accidents(accepted, [table for table in tables if table != ACCIDENTS], update)
     built = normalise(accepted, codebook, first_person_id).by_table()
     return update.append_all({table: built[table] for table in tables} | {QUARANTINE: rejected})[ACCIDENTS]
 
 
-def _remove_children(accidents: DataFrame, tables: Sequence[Table], update: Update) -> None:
-    """Only the files that hold a row of one of these accidents are rewritten."""
-    may_belong = KeyFilter(accidents, "num_acc").may_hold("num_acc") if tables else None
-
-    def remove(table: Table) -> None:
-        suspects = update.read(table).where(may_belong).select("num_acc", "_metadata.file_name").distinct()
-        files = suspects.join(accidents, "num_acc", "left_semi").select("file_name").distinct().collect()
-        if files:
-            names = {file.file_name for file in files}
-            update.rewrite_files(table, names, lambda rows: _by_accident({table: rows}, accidents, "left_anti")[table])
-
-    concurrently(update.spark, (partial(remove, table) for table in tables))
-
-
-def _by_accident(children: dict[Table, DataFrame], accidents: DataFrame, how: str) -> dict[Table, DataFrame]:
-    """Each table's rows that belong ('left_semi') or don't belong ('left_anti') to one of the accidents."""
-    numbers = accidents.select("num_acc")
-    return {
-        table: join_to_parents(rows, numbers, ["num_acc"], how, spread_by=table.key[-1])
-        for table, rows in children.items()
-    }
-
-
 def note_last_person_id(update: Update, usagers: DataFrame) -> int:
     """Remember the highest id before any person is removed, so that it is never given again."""
     noted = update.notes.get(LAST_PERSON_ID, 0)
@@ -243,7 +234,10 @@ def delete_accidents(
 def _children_of(accidents: DataFrame, silver: Silver) -> list[DataFrame]:
     """The roads, vehicles and persons of these accidents. A person who names a vehicle needs it to exist."""
     children = {LIEUX: silver.lieux, VEHICULES: silver.vehicules, USAGERS: silver.usagers}
-    lieux, vehicules, usagers = _by_accident(children, accidents, "left_semi").values()
+    lieux, vehicules, usagers = (
+        join_to_parents(rows, accidents.select("num_acc"), ["num_acc"], "left_semi", spread_by=table.key[-1])
+        for table, rows in children.items()
+    )
     marks = silver.vehicules.selectExpr(*VEHICLE_KEY, "true AS has_vehicle")
     usagers = join_to_parents(usagers, marks, VEHICLE_KEY, "left", spread_by="id_usager", sample_from=silver.usagers)
     return [lieux, vehicules, usagers.where("num_veh IS NULL OR has_vehicle")]

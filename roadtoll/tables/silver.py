@@ -9,9 +9,9 @@ from roadtoll.functions.people import age_in
 from roadtoll.functions.text import clean, number, whole_number
 from roadtoll.functions.values import lookup
 from roadtoll.operators.codebook import Codebook
-from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
-from roadtoll.operators.packed import unpack
+from roadtoll.operators.meters import Meter, unmetered
+from roadtoll.operators.packed import unpack, unpack_with_repeats
 from roadtoll.schemas import PERSON_LISTS, VEHICLE_LISTS
 from roadtoll.sources.inputs import Silver
 
@@ -19,6 +19,8 @@ CENTIMETRES_PER_METRE = 100
 BUILT_UP_BY_CODE = {1: False, 2: True}
 # The code for "none", which infrastructure, situation and moving obstacle take when they are unreadable.
 NONE = 0
+# The step at which vehicles are metered before their repeats go.
+UNPACKED_VEHICLES = "unpacked vehicles"
 
 # Code columns and the Bronze fields they are decoded from.
 CIRCUMSTANCE_FIELDS = {
@@ -134,13 +136,11 @@ def lieux(accepted: DataFrame, codebook: Codebook) -> DataFrame:
     )
 
 
-def vehicules(accepted: DataFrame, codebook: Codebook) -> DataFrame:
-    """One row per vehicle. Of an accident's vehicles with the same mark, the first listed stays.
-
-    Accepted rows arrive partitioned by accident, so removing repeated marks needs no further shuffle.
-    """
-    listed = unpack(accepted, VEHICLE_LISTS, keep=["num_acc"]).withColumn("num_veh", clean("num_veh"))
-    decoded = codebook.decode(listed, VEHICLE_FIELDS).select(
+def vehicules(accepted: DataFrame, codebook: Codebook, meter: Meter = unmetered) -> DataFrame:
+    """One row per vehicle, without a shuffle. Of an accident's vehicles with the same mark, the first listed stays."""
+    listed = meter(unpack_with_repeats(accepted, VEHICLE_LISTS, keep=["num_acc"], key=clean), UNPACKED_VEHICLES)
+    distinct = listed.where("NOT is_repeat").withColumn("num_veh", clean("num_veh"))
+    return codebook.decode(distinct, VEHICLE_FIELDS).select(
         "num_acc",
         "list_position",
         "num_veh",
@@ -152,7 +152,6 @@ def vehicules(accepted: DataFrame, codebook: Codebook) -> DataFrame:
         "manoeuvre",
         whole_number("occutc").alias("nb_occupants_tc"),
     )
-    return first_per_key(decoded, ["num_acc", "num_veh"], ["list_position"])
 
 
 def usagers(accepted: DataFrame, codebook: Codebook, first_id: int = 1) -> DataFrame:
@@ -182,12 +181,12 @@ def usagers(accepted: DataFrame, codebook: Codebook, first_id: int = 1) -> DataF
     )
 
 
-def normalise(accepted: DataFrame, codebook: Codebook, first_person_id: int = 1) -> Silver:
+def normalise(accepted: DataFrame, codebook: Codebook, first_person_id: int = 1, meter: Meter = unmetered) -> Silver:
     """All four tables. Each reads only its own Bronze columns, so together they scan Bronze about once."""
     return Silver.of(
         accidents(accepted, codebook),
         lieux(accepted, codebook),
-        vehicules(accepted, codebook),
+        vehicules(accepted, codebook, meter),
         usagers(accepted, codebook, first_person_id),
     )
 

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.dates import day_from_parts, iso_day
 from roadtoll.functions.text import clean
+from roadtoll.operators.bitmaps import ORIGIN, flag_rows, origin
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
-from roadtoll.operators.membership import split_by_keys
+from roadtoll.operators.meters import Meter, unmetered
 from roadtoll.session import concurrently, shuffle_partitions
 
 FIRST_YEAR, LAST_YEAR = 2005, 2030
 ACCEPTED = "accepted"
 NO_NUMBER, REPEAT, NO_DATE, YEAR_OUT_OF_RANGE = "no_num_acc", "repeat", "no_date", "year_out_of_range"
+# The step at which every row is metered.
+DELIVERED = "delivered"
 # Stands for the Bronze row of an earlier delivery, which comes before any that is being judged.
 BEFORE_ALL_ROWS = -(2**63)
 MIN_ROWS_PER_FILE = 20_000
@@ -40,6 +43,11 @@ def _with_number_and_day(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns({"num_acc": clean("num_acc"), "date_accident": accident_day()})
 
 
+def validly_dated(bronze: DataFrame) -> DataFrame:
+    """The Bronze rows that Silver would accept if they came first, with a clean `num_acc` and their `date_accident`."""
+    return _with_number_and_day(bronze).where(F.isnotnull("num_acc") & _is_in_range())
+
+
 def accepted_rows(bronze: DataFrame) -> DataFrame:
     """The accepted Bronze rows, with a clean `num_acc` and their `date_accident`. Costs one shuffle."""
     firsts = first_per_key(_with_number_and_day(bronze), ["num_acc"], ["row_id"])
@@ -56,66 +64,72 @@ def repeated_accidents(bronze: DataFrame) -> DataFrame:
     )
 
 
-def deciding_columns(bronze: DataFrame) -> DataFrame:
-    """All that the verdict on a Bronze row depends on: its `row_id`, clean `num_acc` and `date_accident`."""
-    return bronze.select("row_id", clean("num_acc").alias("num_acc"), accident_day().alias("date_accident"))
-
+def _status(number: Column, is_repeat: Column) -> Column:
+    return (
+        F.when(F.isnull(number), NO_NUMBER)
+        .when(is_repeat, REPEAT)
+        .when(F.isnull("date_accident"), NO_DATE)
+        .when(~_is_in_range(), YEAR_OUT_OF_RANGE)
+        .otherwise(ACCEPTED)
+    )
 
-def verdicts(rows: DataFrame, delivered_before: DataFrame | None = None) -> DataFrame:
-    """The `deciding_columns` of each row, with its accident's `first_row_id` and its `status`.
 
-    Args:
-        rows: read several times.
-        delivered_before: the `num_acc`s that count as repeats in any case.
-    """
+def _with_verdicts(rows: DataFrame, delivered_before: DataFrame | None) -> DataFrame:
+    """Add the accident's `first_row_id` and the `status` to rows of `row_id`, clean `num_acc` and `date_accident`."""
     numbers = rows.select("num_acc", "row_id")
     if delivered_before is not None:
         numbers = numbers.union(delivered_before.select("num_acc", F.lit(BEFORE_ALL_ROWS)))
     repeated = repeated_accidents(numbers).withColumnRenamed("clean_num_acc", "num_acc")
-    status = (
-        F.when(F.isnull("num_acc"), NO_NUMBER)
-        .when(F.expr("row_id != first_row_id"), REPEAT)
-        .when(F.isnull("date_accident"), NO_DATE)
-        .when(~_is_in_range(), YEAR_OUT_OF_RANGE)
-        .otherwise(ACCEPTED)
-    )
     return (
         join_to_parents(rows, repeated, ["num_acc"], "left", spread_by="row_id")
         .withColumn("first_row_id", F.when(F.isnotnull("num_acc"), F.coalesce("first_row_id", "row_id")))
-        .select("row_id", "num_acc", "first_row_id", "date_accident", status.alias("status"))
+        .withColumn("status", _status(F.col("num_acc"), F.expr("row_id != first_row_id")))
     )
 
 
 class Sorting:
-    """Bronze rows sorted into accepted and rejected ones, without a shuffle of the many that are accepted.
+    """Bronze rows sorted into accepted and rejected ones, without a shuffle of any of them.
 
-    The verdict is reached on three narrow columns. Only rows that a filter of the rejected ids lets through are
-    joined to their status.
+    The verdict is reached on three narrow columns, and comes back to the whole rows as bitmaps of their ids.
 
     Args:
         keep: `materialize`, or a function like it.
+        delivered_before: the `num_acc`s that count as repeats in any case.
+        meter: gets all rows as `DELIVERED`, with their `latest_load`, and the accepted ones as `ACCEPTED`.
     """
 
-    def __init__(self, bronze: DataFrame, keep: Callable[..., DataFrame], delivered_before: DataFrame | None = None):
-        self._keep, self._deciding = keep, keep(deciding_columns(bronze))
-        self.verdicts = verdicts(self._deciding, delivered_before)
-        refused = keep(self.verdicts.where(F.col("status") != ACCEPTED).select("row_id", "status"))
-        suspects, self._others = split_by_keys(bronze, refused, "row_id")
-        self._suspects = suspects.join(refused, "row_id", "left")
+    def __init__(
+        self,
+        bronze: DataFrame,
+        keep: Callable[..., DataFrame],
+        delivered_before: DataFrame | None = None,
+        meter: Meter = unmetered,
+    ):
+        self._keep, self._meter, self._columns = keep, meter, bronze.columns
+        dated = _with_number_and_day(bronze.select("*", origin(bronze, "row_id")))
+        dated = meter(dated, DELIVERED, latest_load=F.max("load_timestamp").cast("string"))
+        self._deciding = keep(dated.select(ORIGIN, "row_id", "num_acc", "date_accident"))
+        judged = _with_verdicts(self._deciding, delivered_before)
+        self.verdicts = judged.select("row_id", "num_acc", "first_row_id", "date_accident", "status")
+
+        flags = {"is_rejected": F.lit(True), "is_repeat": F.col("status") == REPEAT}
+        refused = judged.where(F.col("status") != ACCEPTED).withColumns(flags)
+        self._parts = flag_rows(bronze, refused, "row_id", list(flags), keep)
 
     def rejected(self) -> DataFrame:
         """The rejected rows, unchanged, with their `status`."""
-        return self._suspects.where("status IS NOT NULL")
+        status = _status(clean("num_acc"), F.col("is_repeat")).alias("status")
+        dated = (part.where("is_rejected").withColumn("date_accident", accident_day()) for part in self._parts)
+        return self._keep([part.select(*self._columns, status) for part in dated])
 
-    def accepted_and_rejected(self, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """`columns` of the `accepted_rows`, and the `rejected` rows. Reading either scans Bronze no more."""
-        spark = self._others.sparkSession
+    def accepted_and_rejected(self, columns: Sequence[str], **measures: Column) -> tuple[DataFrame, DataFrame]:
+        """`columns` of the `accepted_rows`, metered with `measures`, and the `rejected` rows. Both are stored."""
+        spark = self._deciding.sparkSession
 
-        def keep_others() -> DataFrame:
+        def accepted() -> DataFrame:
             # A Bronze of few files would otherwise leave the decoding to as few tasks.
             rows_per_file = max(self._deciding.count() // shuffle_partitions(spark) + 1, MIN_ROWS_PER_FILE)
-            return self._keep(_with_number_and_day(self._others).select(*columns), rows_per_file)
+            parts = (_with_number_and_day(part.where("NOT is_rejected")).select(*columns) for part in self._parts)
+            return self._keep([self._meter(part, ACCEPTED, **measures) for part in parts], rows_per_file)
 
-        suspects, others = concurrently(spark, [lambda: self._keep(self._suspects), keep_others])
-        cleared = _with_number_and_day(suspects.where("status IS NULL")).select(*columns)
-        return others.union(cleared), suspects.where("status IS NOT NULL")
+        return tuple(concurrently(spark, [accepted, self.rejected]))

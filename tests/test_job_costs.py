@@ -4,13 +4,16 @@ from datetime import date, datetime
 
 import pytest
 
+from roadtoll.operators import bitmaps
 from roadtoll.plans import marts as mart_jobs
 from roadtoll.plans import silver as silver_jobs
 from roadtoll.queries import catalogue
-from roadtoll.schemas import BRONZE, QUARANTINE, SILVER_TABLES, STORED_ACCIDENTS, USAGERS
+from roadtoll.schemas import BRONZE, SILVER_TABLES, STORED_ACCIDENTS, USAGERS
 from roadtoll.sources.inputs import Inputs
+from roadtoll.sources.scratch import materialize
 from roadtoll.streaming import reports
 from roadtoll.streaming.runner import read_arrivals
+from roadtoll.tables import triage
 from tests.comparison import rows_of
 from tests.datasets import frame, write_file
 from tests.executions import recorded
@@ -22,12 +25,25 @@ def inputs(spark, sample_dir, configure) -> Inputs:
     return Inputs(spark, sample_dir)
 
 
-def test_a_full_refresh_shuffles_hardly_more_wide_rows_than_it_rejects(spark, inputs, layer):
+def test_a_full_refresh_scans_bronze_three_times_and_shuffles_no_wide_row(spark, inputs, layer):
     with recorded(spark) as executions:
         silver_jobs.refresh_silver(inputs.bronze, inputs.codebook, layer)
-    assert sum(len(one.matching("FileScan.*raw_accidents")) for one in executions) <= 4
-    wide = [rows for one in executions if one.matching("FileScan.*adr#.*raw_accidents") for rows in one.shuffled_rows()]
-    assert 0 < max(wide) < 1.2 * layer.read(QUARANTINE).count()
+    assert sum(len(one.matching("FileScan.*raw_accidents")) for one in executions) == 3
+    wide = [one for one in executions if one.matching("FileScan.*(adr|num_veh)#")]
+    assert len(wide) >= 6 and not any(one.shuffled_rows() for one in wide)
+
+
+def test_bitmaps_of_any_size_reach_only_their_own_files(spark, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(bitmaps, "BLOCKS_PER_GROUP", 12)
+    inputs.bronze.repartitionByRange(12, "row_id").write.parquet(str(tmp_path / "raw_accidents.parquet"))
+    bronze = Inputs(spark, str(tmp_path)).bronze
+    sorting = triage.Sorting(bronze, materialize)
+    with recorded(spark) as executions:
+        rejected = sorting.rejected()
+    assert len(executions) > 1 and not any(one.shuffled_rows() for one in executions)
+    assert sum(sum(one.scanned_rows("adr#")) for one in executions) == bronze.count()
+    refused = sorting.verdicts.where("status != 'accepted'")
+    assert rows_of(rejected, "row_id", "status") == rows_of(refused, "row_id", "status")
 
 
 @pytest.mark.parametrize(("name", "shuffles"), {"fait_vehicules": 7, "fait_usagers": 0}.items())
