@@ -34,17 +34,25 @@ def accident_fact_kpis(fact: DataFrame) -> DataFrame:
         "accident_uniqueness": F.count_distinct("num_acc"),
         "geo_orphans": F.count_if(F.isnull("geo_id")),
     }
+    counted = fact.agg(F.count("*").alias("nb_rows"), *(count.alias(kpi) for kpi, count in matching.items()))
+    return _rated(counted.unpivot("nb_rows", list(matching), "kpi", "nb_matching"))
+
+
+def changed_kpis(kpis: DataFrame, gained: DataFrame, lost: DataFrame) -> DataFrame:
+    """The indicators of a fact after it has lost some rows, and gained others under numbers that it then lacks."""
+    taken_away = accident_fact_kpis(lost).withColumns({count: -F.col(count) for count in ("nb_rows", "nb_matching")})
+    parts = kpis.union(accident_fact_kpis(gained)).union(taken_away)
+    return _rated(parts.groupBy("kpi").agg(*sums("nb_rows", "nb_matching")))
+
+
+def _rated(counts: DataFrame) -> DataFrame:
     is_alert = (
         F.when(F.col("kpi") == "geolocation", F.col("pct") < MIN_PCT_LOCATED)
         .when(F.col("kpi") == "geo_orphans", F.col("pct") >= MAX_PCT_GEO_ORPHANS)
         .otherwise(F.expr("nb_matching < nb_rows"))
     )
-    return (
-        fact.agg(F.count("*").alias("nb_rows"), *(count.alias(kpi) for kpi, count in matching.items()))
-        .unpivot("nb_rows", list(matching), "kpi", "nb_matching")
-        .select("kpi", "nb_rows", "nb_matching", percent("nb_matching", "nb_rows").alias("pct"))
-        .withColumn("is_alert", flag(is_alert))
-    )
+    rated = counts.select("kpi", "nb_rows", "nb_matching", percent("nb_matching", "nb_rows").alias("pct"))
+    return rated.withColumn("is_alert", flag(is_alert))
 
 
 def victims_by_grain(silver: Silver) -> DataFrame:

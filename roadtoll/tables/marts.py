@@ -1,10 +1,11 @@
 """The four marts: by week, by commune, by conditions and road, and by vehicle category.
 
 Each aggregates a fact on its keys first and describes the few resulting rows afterwards. The fact may be the
-stored one, with surrogate keys, or the measures computed from Silver, with natural keys.
+stored one, with surrogate keys, or the measures computed from Silver, with natural keys. With other `totals`, it
+may be a table of partial sums.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,9 +58,15 @@ VEHICLE_TOTALS = {
     "nb_avec_obstacle_fixe": "count_if(a_heurte_obstacle_fixe)",
     "nb_ayant_heurte_pieton": "count_if(a_heurte_pieton)",
 }
+# Over rows that count the vehicles of each manoeuvre.
+COMMONEST_MANOEUVRE = {
+    "manoeuvre_la_plus_frequente": (
+        "min_by(manoeuvre, (-nb_vehicules_impliques, manoeuvre)) FILTER (WHERE manoeuvre IS NOT NULL)"
+    )
+}
 
 
-def _aggregates(definitions: dict[str, str]) -> list[Column]:
+def aggregates(definitions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{definition} AS {name}") for name, definition in definitions.items()]
 
 
@@ -76,12 +83,14 @@ def week_of(day: str = "date_accident", *, iso_year: bool = False) -> list[Colum
     return [year.alias("annee"), F.weekofyear(day).alias("semaine_annee")]
 
 
-def weekly_stats(accidents: DataFrame, *, iso_year: bool = False) -> DataFrame:
+def weekly_stats(
+    accidents: DataFrame, *, iso_year: bool = False, totals: Mapping[str, str] = ACCIDENT_TOTALS
+) -> DataFrame:
     """Accidents, casualties, severity and mortality for each week, from facts with `date_accident`."""
     weeks = accidents.groupBy(*week_of(iso_year=iso_year)).agg(
         F.min("date_accident").alias("date_debut_semaine"),
         F.max("date_accident").alias("date_fin_semaine"),
-        *_aggregates(ACCIDENT_TOTALS),
+        *aggregates(totals),
     )
     mart = weeks.withColumns(
         {
@@ -94,13 +103,15 @@ def weekly_stats(accidents: DataFrame, *, iso_year: bool = False) -> DataFrame:
     return WEEKLY_MART.conform(mart)
 
 
-def risk_zones(accidents: DataFrame, geography: DataFrame, on: str = "com_code") -> DataFrame:
+def risk_zones(
+    accidents: DataFrame, geography: DataFrame, on: str = "com_code", totals: Mapping[str, str] = ACCIDENT_TOTALS
+) -> DataFrame:
     """Accident counts and rates per inhabitant for each commune with enough accidents."""
     zones = accidents.groupBy(on).agg(
         F.min("date_accident").alias("premiere_date"),
         F.max("date_accident").alias("derniere_date"),
         F.count_distinct(F.year("date_accident")).alias("nb_annees_observees"),
-        *_aggregates(ACCIDENT_TOTALS),
+        *aggregates(totals),
     )
     summed = ("nb_accidents", "nb_tues", "nb_blesses_hosp", "nb_blesses_legers", "nb_victimes")
     mart = (
@@ -120,13 +131,13 @@ def risk_zones(accidents: DataFrame, geography: DataFrame, on: str = "com_code")
     return ZONE_MART.conform(mart)
 
 
-def _condition_profiles(accidents: DataFrame, key: Sequence[str]) -> DataFrame:
+def _condition_profiles(accidents: DataFrame, key: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
     composite = (
         MEAN_SCORE_WEIGHT * F.col("gravite_moyenne")
         + SEVERE_SHARE_WEIGHT * rate("nb_accidents_graves", "nb_accidents")
         + LETHALITY_WEIGHT * rate("nb_tues", "nb_victimes")
     )
-    groups = accidents.groupBy(*key).agg(*_aggregates(ACCIDENT_TOTALS))
+    groups = accidents.groupBy(*key).agg(*aggregates(totals))
     return groups.where(F.col("nb_accidents") >= MIN_CONDITION_ACCIDENTS).withColumns(
         {
             "pct_accidents_graves": percent("nb_accidents_graves", "nb_accidents"),
@@ -144,13 +155,18 @@ def _condition_mart(described: DataFrame) -> DataFrame:
 
 def condition_risk(accidents: DataFrame, lieux: DataFrame, codebook: Codebook) -> DataFrame:
     """The risk profile of each light, weather and road combination with enough accidents."""
-    profiles = _condition_profiles(facts.with_condition_and_road_codes(accidents, lieux), CONDITION_MART.key)
+    return coded_condition_risk(facts.with_condition_and_road_codes(accidents, lieux), codebook, ACCIDENT_TOTALS)
+
+
+def coded_condition_risk(accidents: DataFrame, codebook: Codebook, totals: Mapping[str, str]) -> DataFrame:
+    """As `condition_risk`, from rows that have their six codes."""
+    profiles = _condition_profiles(accidents, CONDITION_MART.key, totals)
     return _condition_mart(dimensions.describe_roads(dimensions.describe_conditions(profiles, codebook), codebook))
 
 
 def condition_risk_by_id(fact: DataFrame, conditions: DataFrame, roads: DataFrame) -> DataFrame:
     """As `condition_risk`, from the stored fact and its two dimensions."""
-    profiles = _condition_profiles(fact, ["condition_id", "route_id"])
+    profiles = _condition_profiles(fact, ["condition_id", "route_id"], ACCIDENT_TOTALS)
     return _condition_mart(profiles.join(conditions, "condition_id").join(roads, "route_id"))
 
 
@@ -164,11 +180,14 @@ def vehicle_risk(vehicles: DataFrame, categories: DataFrame, on: str = "categori
     over_groups = {
         **{name: f"sum({name}) FILTER (WHERE num_acc IS NOT NULL)" for name in VEHICLE_TOTALS},
         "nb_accidents_impliques": "count(num_acc)",
-        "manoeuvre_la_plus_frequente": (
-            "min_by(manoeuvre, (-nb_vehicules_impliques, manoeuvre)) FILTER (WHERE manoeuvre IS NOT NULL)"
-        ),
+        **COMMONEST_MANOEUVRE,
     }
-    by_category = groups.agg(*_aggregates(VEHICLE_TOTALS)).groupBy(on).agg(*_aggregates(over_groups))
+    by_category = groups.agg(*aggregates(VEHICLE_TOTALS)).groupBy(on).agg(*aggregates(over_groups))
+    return category_risk(by_category, categories, on)
+
+
+def category_risk(by_category: DataFrame, categories: DataFrame, on: str = "categorie_vehicule") -> DataFrame:
+    """As `vehicle_risk`, from each category's totals, accidents and commonest manoeuvre."""
     mart = (
         by_category.where(F.col("nb_vehicules_impliques") >= MIN_CATEGORY_VEHICLES)
         .join(categories, on)

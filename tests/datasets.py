@@ -2,7 +2,8 @@
 
 import json
 import random
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -60,6 +61,20 @@ def write_inputs(folder: Path, contents: Mapping[Table, Iterable[Mapping]]) -> s
     return str(folder)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Made-up damage for the length of a block: a job that opens one of the files fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_text("not Parquet")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 BLANKS = [None, "", " ", "nan", "NaN", " NONE\t", "\xa0", "\r\n"]
 NUMBERS = [
     *("0", "1", "2", "03", "3.0", "-1", " 2\xa0", "-0", "999.99", "1000", "999999999", "-999999999"),
