@@ -14,9 +14,11 @@ from roadtoll.analyses.geography import class_departments
 from roadtoll.analyses.road_users import vulnerability
 from roadtoll.functions.values import rate, sums, unnamed
 from roadtoll.operators.codebook import Codebook
-from roadtoll.schemas import DIM_CONDITIONS, DIM_GEOGRAPHIE, DIM_ROUTE, FAIT_ACCIDENTS, FAIT_USAGERS
+from roadtoll.operators.joins import join_to_parents
+from roadtoll.schemas import DIM_CONDITIONS, DIM_GEOGRAPHIE, DIM_ROUTE, FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES
 from roadtoll.sources.layer import Snapshot
 from roadtoll.tables.facts import accidents_between
+from roadtoll.tables.layout import Selection
 from roadtoll.tables.marts import ACCIDENT_TOTALS
 from roadtoll.tables.silver import CIRCUMSTANCE_FIELDS, PERSON_FIELDS, ROAD_FIELDS
 
@@ -94,3 +96,28 @@ def union_severity(gold: Snapshot) -> DataFrame:
         .withColumn("gravite_moyenne", rate("score_total", "nb_accidents"))
         .withColumn("taux_accidents_pour_10k_hab", rate("nb_accidents", "population", per=10_000))
     )
+
+
+def fetch_accidents(gold: Snapshot, selection: Selection) -> DataFrame:
+    """Each selected accident with its place, the marks of its vehicles, and the number and score of its persons."""
+    found = selection.read(gold)
+    marks = F.array_join(F.sort_array(F.collect_list("num_veh")), ",").alias("vehicules")
+    totals = F.count("*").alias("nb_usagers_lies"), F.sum("score_gravite_usager").alias("score_usagers")
+    accident_id = F.col("accident_fk").alias("accident_id")
+    return (
+        join_to_parents(found[FAIT_ACCIDENTS], gold.read(DIM_GEOGRAPHIE), ["geo_id"], "left", spread_by="accident_id")
+        .join(found[FAIT_VEHICULES].groupBy(accident_id).agg(marks), "accident_id", "left")
+        .join(found[FAIT_USAGERS].groupBy(accident_id).agg(*totals), "accident_id", "left")
+        .fillna({"vehicules": "", "nb_usagers_lies": 0, "score_usagers": 0})
+        .select(
+            *("num_acc", "date_id", "score_gravite_total", "com_code", "com_arm_name", "epci_code"),
+            *("vehicules", "nb_usagers_lies", "score_usagers"),
+        )
+    )
+
+
+def worst_of_each_year(gold: Snapshot) -> list[str]:
+    """The number of each calendar year's accident with the highest score; the lowest on ties."""
+    by_year = gold.read(FAIT_ACCIDENTS).groupBy(F.expr("date_id DIV 10000"))
+    worst = by_year.agg(F.min(F.struct(-F.col("score_gravite_total"), "num_acc"))["num_acc"].alias("num_acc"))
+    return [row.num_acc for row in worst.collect()]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.errors import IntegrityError
+from roadtoll.functions.dates import date_key
 from roadtoll.operators.codebook import Codebook
-from roadtoll.operators.keys import highest, with_dense_id
+from roadtoll.operators.dedup import first_per_key
+from roadtoll.operators.joins import join_to_parents
+from roadtoll.operators.keys import highest
 from roadtoll.operators.membership import narrowed
+from roadtoll.plans.removal import remove_accidents, rows_of_accidents
 from roadtoll.quality.integrity import GOLD_LINKS, row_counts, verify_keys
 from roadtoll.schemas import (
+    COMMUNE_MENTIONS,
     DIM_DATE,
     DIM_GEOGRAPHIE,
     DIM_ROUTE,
@@ -31,9 +37,12 @@ from roadtoll.sources.layer import Layer, Update
 from roadtoll.sources.scratch import materialize
 from roadtoll.tables import dimensions, facts
 from roadtoll.tables.facts import AccidentDimensions
+from roadtoll.tables.layout import CLUSTERED, FACTS_AGREE, clustered
 
 CONSTELLATION = (*schemas.DIMENSIONS, *schemas.FACTS)
 REJECTED_FROM = {FAIT_VEHICULES: REJECTED_VEHICULES, FAIT_USAGERS: REJECTED_USAGERS}
+# A note of the layer: the highest key that each fact has ever had.
+LAST_IDS = "last_ids"
 
 
 def complete_dimensions(silver: Silver, lookups: Inputs) -> dict[Table, DataFrame]:
@@ -48,83 +57,158 @@ def complete_dimensions(silver: Silver, lookups: Inputs) -> dict[Table, DataFram
     }
 
 
-def build_gold(silver: Silver, lookups: Inputs, layer: Layer, **notes: Any) -> DataFrame:
+def build_gold(
+    silver: Silver, lookups: Inputs, layer: Layer, bronze: DataFrame | None = None, **notes: Any
+) -> DataFrame:
     """Replace the dimensions, the facts and the rejected rows, and publish them together once verified.
 
-    Returns, per table, the rows read back and the rows of its Silver source that it leaves out.
+    Communes get their union and district from `bronze`; without it they keep those that they have. Returns, per
+    table, the rows read back and the rows of its Silver source that it leaves out.
 
     Raises:
         IntegrityError: if a key repeats, a link finds no row, or a Silver row is neither kept nor rejected.
     """
     with layer.update() as update:
-        counts = _write_facts(silver, update, update.replace_all, lambda: complete_dimensions(silver, lookups))
-        _verify(update.read_all(CONSTELLATION), counts, silver)
-        update.notes.update(notes)
+
+        def write_dimensions() -> dict[Table, int]:
+            if bronze is not None:
+                update.replace(COMMUNE_MENTIONS, dimensions.first_commune_mentions(bronze))
+            entries = complete_dimensions(silver, lookups)
+            geography = dimensions.with_unions(entries[DIM_GEOGRAPHIE], update.read(COMMUNE_MENTIONS))
+            return update.replace_all(entries | {DIM_GEOGRAPHIE: geography})
+
+        update.notes = {LAST_IDS: {fact.name: 0 for fact in schemas.FACTS}, FACTS_AGREE: True, **notes}
+        counts = _write_facts(silver, update, update.replace, write_dimensions)
+        _verify_and_note(update.read_all(schemas.FACTS), counts, silver, update)
     report = ((table.name, counts[table], counts.get(REJECTED_FROM.get(table), 0)) for table in CONSTELLATION)
     return constant_table(layer.spark, report, "table_name string, nb_lignes bigint, nb_rejected bigint")
 
 
-def extend_gold(added: Silver, codebook: Codebook, layer: Layer, **notes: Any) -> int:
-    """Append the facts of accidents that Gold lacks, and the days and roads that are new with them.
+def extend_gold(
+    added: Silver,
+    codebook: Codebook,
+    layer: Layer,
+    *,
+    retracted: DataFrame | None = None,
+    bronze: DataFrame | None = None,
+    are_absent: bool = False,
+    **notes: Any,
+) -> int:
+    """Take the facts of some accidents out, and append those of others with the days and roads that they need.
 
-    No stored row changes. New ids follow the highest ones in use. Returns the number of accidents added.
+    An accident that is both retracted and added keeps its id. All other new ids follow the highest ever given, and
+    no key of any other row changes. Returns the number of accidents written.
+
+    Args:
+        retracted: the `num_acc` of the accidents that go. Only the files that hold them are rewritten.
+        bronze: Bronze rows that Gold hasn't seen, which may be the first to name a commune's union or district.
+        are_absent: whether Silver vouches that the added numbers are new. No stored fact is then opened to check.
 
     Raises:
         IntegrityError: as `build_gold`, or if Gold has one of the accidents or person ids already.
     """
     with layer.update() as update:
-        before, stored = update.version - 1, update.read_all(CONSTELLATION)
-
-        def new_entries() -> dict[Table, DataFrame]:
-            days = dimensions.accident_days(added.accidents).join(stored[DIM_DATE], "date_complete", "left_anti")
-            roads = dimensions.further_roads(added.lieux, stored[DIM_ROUTE])
-            return {DIM_DATE: dimensions.describe_days(days), DIM_ROUTE: dimensions.describe_roads(roads, codebook)}
-
-        last_ids = highest(stored[FAIT_ACCIDENTS], "accident_id"), highest(stored[FAIT_VEHICULES], "vehicule_id")
-        counts = _write_facts(added, update, update.append_all, new_entries, *last_ids)
-        new_facts = {fact: update.read_added(fact, before) for fact in schemas.FACTS}
-        _verify(update.read_all(schemas.DIMENSIONS) | new_facts, counts, added)
-        for fact, key in ((FAIT_ACCIDENTS, "num_acc"), (FAIT_USAGERS, "usager_id")):
-            if not narrowed(stored[fact], new_facts[fact], key).join(new_facts[fact], key, "left_semi").isEmpty():
-                raise IntegrityError(f"{fact.name}: an added {key} is stored already")
+
+        def write_dimensions() -> dict[Table, int]:
+            if bronze is not None:
+                _fill_unions(bronze, update)
+            days = dimensions.accident_days(added.accidents).join(update.read(DIM_DATE), "date_complete", "left_anti")
+            roads = dimensions.describe_roads(dimensions.further_roads(added.lieux, update.read(DIM_ROUTE)), codebook)
+            return update.append_all({DIM_DATE: dimensions.describe_days(days), DIM_ROUTE: roads})
+
+        last_person_id = _last_ids(update)[FAIT_USAGERS.name]
+        known_ids = None if retracted is None else _retract(retracted, update)
+        counts = _write_facts(added, update, update.append, write_dimensions, known_ids)
+
+        written = {fact: update.read_changes(fact, update.version - 1)[1] for fact in schemas.FACTS}
+        if retracted is not None:
+            touched = retracted.union(added.accidents.select("num_acc"))
+            written = {fact: rows_of_accidents(fact, rows, touched) for fact, rows in written.items()}
+        _verify_and_note(written, counts, added, update)
+        if not (are_absent and update.notes.get(FACTS_AGREE)):
+            _verify_new(FAIT_ACCIDENTS, "num_acc", written[FAIT_ACCIDENTS], update)
+        if not (reused := written[FAIT_USAGERS].where(F.col("usager_id") <= last_person_id)).isEmpty():
+            _verify_new(FAIT_USAGERS, "usager_id", reused, update)
         update.notes.update(notes)
     return counts[FAIT_ACCIDENTS]
 
 
-def _write_facts(
-    silver: Silver,
-    gold: Update,
-    write: Callable[[dict[Table, DataFrame]], dict[Table, int]],
-    dimension_rows: Callable[[], dict[Table, DataFrame]],
-    last_accident_id: int = 0,
-    last_vehicle_id: int = 0,
-) -> dict[Table, int]:
-    """Accidents and vehicles are numbered once, while the dimensions are written. The three facts then share that."""
+def _last_ids(gold: Update) -> dict[str, int]:
+    if LAST_IDS not in gold.notes:
+        gold.notes[LAST_IDS] = {fact.name: highest(gold.read(fact), *fact.key) for fact in schemas.FACTS}
+    return gold.notes[LAST_IDS]
 
-    def number() -> tuple[DataFrame, facts.Linked]:
-        numbered = materialize(facts.numbered_accidents(silver, last_accident_id).drop("adresse"))
-        return numbered, facts.link_vehicles(silver.vehicules, facts.accident_keys(numbered), last_vehicle_id)
 
-    def upper_facts() -> dict[Table, DataFrame]:
-        return {
-            FAIT_ACCIDENTS: facts.fait_accidents(accidents, silver, AccidentDimensions.stored(gold)),
-            FAIT_VEHICULES: facts.fait_vehicules(vehicles.kept, silver.usagers, gold.read(schemas.DIM_VEHICULE)),
-            REJECTED_VEHICULES: vehicles.rejected,
-        }
+def _arrangement(geography: DataFrame) -> Callable[[Table, DataFrame], DataFrame]:
+    last_geo_id = highest(geography, "geo_id")
+    return lambda table, rows: clustered(table, rows, last_geo_id) if table.searched_by else rows
 
-    def person_fact() -> dict[Table, DataFrame]:
-        persons = facts.link_persons(silver.usagers, vehicles.kept, accidents)
-        return {FAIT_USAGERS: facts.fait_usagers(persons.kept), REJECTED_USAGERS: persons.rejected}
 
-    counts, (accidents, vehicles) = concurrently(gold.spark, [lambda: write(dimension_rows()), number])
-    upper, lower = concurrently(gold.spark, [lambda: write(upper_facts()), lambda: write(person_fact())])
-    return counts | upper | lower
+def _retract(numbers: DataFrame, gold: Update) -> DataFrame:
+    """Remove these accidents from the facts and the rejected rows, and return the ids that they had."""
+    ids = rows_of_accidents(FAIT_ACCIDENTS, gold.read(FAIT_ACCIDENTS), numbers).select("num_acc", "accident_id")
+    tables = [*CLUSTERED.values(), *REJECTED_FROM.values()]
+    remove = partial(remove_accidents, numbers, tables, gold, _arrangement(gold.read(DIM_GEOGRAPHIE)))
+    return concurrently(gold.spark, [partial(materialize, ids), remove])[0]
 
 
-def _verify(written: dict[Table, DataFrame], counts: dict[Table, int], silver: Silver) -> None:
+def _write_facts(
+    silver: Silver,
+    gold: Update,
+    write: Callable[[Table, DataFrame], int],
+    write_dimensions: Callable[[], dict[Table, int]],
+    known_ids: DataFrame | None = None,
+) -> dict[Table, int]:
+    """Accidents are numbered once, while the dimensions are written. Each fact starts as soon as its keys are there."""
+    last_ids = gold.notes[LAST_IDS]
+    numbered = facts.numbered_accidents(silver, last_ids[FAIT_ACCIDENTS.name], known_ids).drop("adresse")
+    counts, accidents = concurrently(gold.spark, [write_dimensions, partial(materialize, numbered)])
+    keyed = AccidentDimensions.stored(gold)
+    arrange = _arrangement(keyed.geography)
+
+    def store(table: Table, build: Callable[[], DataFrame]) -> Callable[[], None]:
+        stored = CLUSTERED.get(table, table)
+        return lambda: counts.update({table: write(stored, arrange(stored, build()))})
+
+    def lower_facts() -> None:
+        geo_ids = keyed.geography.select("com_code", "geo_id")
+        placed = join_to_parents(accidents, geo_ids, ["com_code"], "left", spread_by="num_acc")
+        keys = facts.accident_keys(placed.withColumn("date_id", date_key("date_accident")), "date_id", "geo_id")
+        kept, rejected = facts.link_vehicles(silver.vehicules, keys, last_ids[FAIT_VEHICULES.name])
+        categories = gold.read(schemas.DIM_VEHICULE)
+        fact = partial(facts.fait_vehicules, kept, silver.usagers, categories, CLUSTERED[FAIT_VEHICULES])
+        steps = [partial(person_fact, kept), store(FAIT_VEHICULES, fact), store(REJECTED_VEHICULES, lambda: rejected)]
+        concurrently(gold.spark, steps)
+
+    def person_fact(vehicles: DataFrame) -> None:
+        kept, rejected = facts.link_persons(silver.usagers, vehicles, accidents, "date_id", "geo_id")
+        fact = partial(facts.fait_usagers, kept, CLUSTERED[FAIT_USAGERS])
+        concurrently(gold.spark, [store(FAIT_USAGERS, fact), store(REJECTED_USAGERS, lambda: rejected)])
+
+    accident_fact = partial(facts.fait_accidents, accidents, silver, keyed)
+    concurrently(gold.spark, [lower_facts, store(FAIT_ACCIDENTS, accident_fact)])
+    return counts
+
+
+def _verify_and_note(written: dict[Table, DataFrame], counts: dict[Table, int], silver: Silver, gold: Update) -> None:
+    """Check the fact rows written for `silver`, and note their highest keys."""
+
+    def note_last_id(fact: Table) -> None:
+        gold.notes[LAST_IDS][fact.name] = max(gold.notes[LAST_IDS][fact.name], highest(written[fact], *fact.key))
+
     accounted_for = {fact: counts[fact] + counts.get(REJECTED_FROM.get(fact), 0) for fact in schemas.FACTS}
-    checks = [lambda: verify_keys(written, GOLD_LINKS), lambda: _verify_counts(accounted_for, silver)]
-    concurrently(silver.accidents.sparkSession, checks)
+    steps = [
+        partial(verify_keys, gold.read_all(schemas.DIMENSIONS) | written, GOLD_LINKS),
+        partial(_verify_counts, accounted_for, silver),
+        *(partial(note_last_id, fact) for fact in written),
+    ]
+    concurrently(gold.spark, steps)
+
+
+def _verify_new(fact: Table, column: str, written: DataFrame, gold: Update) -> None:
+    holders = narrowed(gold.read(fact), written, column).join(written, column, "left_semi")
+    if holders.count() > written.count():
+        raise IntegrityError(f"{fact.name}: an added {column} is stored already")
 
 
 def _verify_counts(accounted_for: dict[Table, int], silver: Silver) -> None:
@@ -138,16 +222,24 @@ def store_accident_fact(silver: Silver, keyed: AccidentDimensions, layer: Layer)
     """Start a layer with just the accident fact, divided by year, and the geography that it points to."""
     fact = facts.fait_accidents(facts.numbered_accidents(silver), silver, keyed)
     with layer.update() as update:
-        update.replace_all({FAIT_ACCIDENTS: fact, DIM_GEOGRAPHIE: keyed.geography})
+        table = CLUSTERED[FAIT_ACCIDENTS]
+        update.replace_all({table: _arrangement(keyed.geography)(table, fact), DIM_GEOGRAPHIE: keyed.geography})
+        update.notes = {}
 
 
 def fill_unions(bronze: DataFrame, layer: Layer) -> None:
     """Give each commune of the stored geography the union of communes and the district that Bronze first names."""
     with layer.update() as update:
-        update.replace(DIM_GEOGRAPHIE, dimensions.with_unions(update.read(DIM_GEOGRAPHIE), bronze))
+        _fill_unions(bronze, update)
         verify_keys(update.read_all([DIM_GEOGRAPHIE]))
 
 
+def _fill_unions(bronze: DataFrame, gold: Update) -> None:
+    mentions = gold.read(COMMUNE_MENTIONS).union(COMMUNE_MENTIONS.conform(dimensions.first_commune_mentions(bronze)))
+    gold.replace(COMMUNE_MENTIONS, first_per_key(mentions, COMMUNE_MENTIONS.key, ["source_row_id"]))
+    gold.replace(DIM_GEOGRAPHIE, dimensions.with_unions(gold.read(DIM_GEOGRAPHIE), gold.read(COMMUNE_MENTIONS)))
+
+
 def reload_years(silver: Silver, keyed: AccidentDimensions, years: Iterable[int], layer: Layer) -> int:
     """Rebuild the partitions of the stored accident fact that hold `years`, and touch no other file.
 
@@ -162,12 +254,14 @@ def reload_years(silver: Silver, keyed: AccidentDimensions, years: Iterable[int]
     partitions = {facts.partition_of(year) for year in years}
     accidents = silver.accidents.where(facts.partition_name("date_accident").isin(*partitions))
     with layer.update() as update:
-        stored = update.read(FAIT_ACCIDENTS)
-        ids = materialize(accidents.select("num_acc").join(stored.select("num_acc", "accident_id"), "num_acc", "left"))
-        added = ids.where("accident_id IS NULL").drop("accident_id")
-        new_ids = with_dense_id(added, "accident_id", ["num_acc"], after=highest(stored, "accident_id"))
-        numbered = accidents.join(ids.dropna().unionByName(new_ids), "num_acc")
-        count = update.replace_partitions(FAIT_ACCIDENTS, partitions, facts.fait_accidents(numbered, silver, keyed))
+        last_ids, table = _last_ids(update), CLUSTERED[FAIT_ACCIDENTS]
+        ids = update.read(FAIT_ACCIDENTS).select("num_acc", "accident_id").join(accidents, "num_acc", "left_semi")
+        numbered = facts.numbered_accidents(silver.with_accidents(accidents), last_ids[table.name], materialize(ids))
+        fact = _arrangement(keyed.geography)(table, facts.fait_accidents(numbered, silver, keyed))
+        count = update.replace_partitions(table, partitions, fact)
+        reloaded = update.read_partitions(table, partitions.__contains__)
+        last_ids[table.name] = max(last_ids[table.name], highest(reloaded, "accident_id"))
+        update.notes.pop(FACTS_AGREE, None)
 
         if count != (in_silver := accidents.count()):
             raise IntegrityError(f"{FAIT_ACCIDENTS.name}: reloaded {count} accidents, but Silver has {in_silver}")

@@ -1,4 +1,4 @@
-"""The whole chain from Bronze to the marts, in full or for one delivery, as jobs that resume where they stopped."""
+"""The whole chain from Bronze to the marts: in full, for one delivery, or for corrections. Each job can resume."""
 
 import logging
 from typing import NamedTuple
@@ -7,19 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import schemas
-from roadtoll.plans import marts
+from roadtoll.operators.joins import join_to_parents
+from roadtoll.plans import marts, upkeep
+from roadtoll.plans.corrections import amend_again, amend_silver, changes_since
 from roadtoll.plans.gold import build_gold, extend_gold
 from roadtoll.plans.ingest import LANDED_DELIVERIES, land, open_bronze
 from roadtoll.plans.silver import load_deliveries, refresh_silver
-from roadtoll.quality.indicators import QUALITY_KPIS, accident_fact_kpis
-from roadtoll.schemas import BRONZE, CODE_LABELS, COMMUNES, FAIT_ACCIDENTS, VEHICLE_CATEGORIES, WEEKLY_MART
+from roadtoll.quality.indicators import QUALITY_KPIS
+from roadtoll.schemas import AMENDMENTS, BRONZE, CODE_LABELS, COMMUNES, FAIT_ACCIDENTS, VEHICLE_CATEGORIES, WEEKLY_MART
 from roadtoll.sources.deliveries import Delivery
 from roadtoll.sources.inputs import Inputs, Silver
-from roadtoll.sources.layer import Layer
+from roadtoll.sources.layer import Layer, Snapshot
 from roadtoll.tables.marts import week_of
+from roadtoll.tables.tallies import COMMUNE_YEARS
 
 log = logging.getLogger(__name__)
 
+# A note of Gold: the version of Bronze from which its communes have their unions and districts.
+BRONZE_VERSION = "bronze_version"
+
 
 class Origin(NamedTuple):
     """What a layer was built from: a version of the layer before it, and a fingerprint of the other inputs."""
@@ -44,7 +50,7 @@ class Warehouse(NamedTuple):
         """Make the current version of every table a temporary view of its name, for Spark SQL."""
         contents = {
             self.bronze: (schemas.LANDED, schemas.UNREADABLE),
-            self.silver: (*schemas.SILVER_TABLES, schemas.QUARANTINE),
+            self.silver: (*schemas.SILVER_TABLES, schemas.QUARANTINE, AMENDMENTS),
             self.gold: (*schemas.DIMENSIONS, *schemas.FACTS, schemas.REJECTED_VEHICULES, schemas.REJECTED_USAGERS),
             self.marts: (*schemas.MARTS, QUALITY_KPIS),
         }
@@ -60,7 +66,7 @@ def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
 
     A finished layer notes what it was built from, in the same step that publishes it with its row counts.
     A later run skips the layers whose note still holds: after a stop it resumes, and after a delivery or
-    a change to a lookup it rebuilds the layers concerned.
+    a change to a lookup it rebuilds the layers concerned. Corrections and withdrawals stay in force.
     """
     inputs = Inputs(spark, source, verify=True)
     warehouse = Warehouse.open(inputs, target)
@@ -68,54 +74,104 @@ def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
     bronze = warehouse.bronze.snapshot()
     origin = Origin(bronze.version, inputs.fingerprint(BRONZE, CODE_LABELS))
     if _is_due(warehouse.silver, origin):
-        refresh_silver(bronze.read(BRONZE), inputs.codebook, warehouse.silver, built_from=origin)
+        if warehouse.silver.snapshot().locations(AMENDMENTS):
+            refresh_silver(bronze.read(BRONZE), inputs.codebook, warehouse.silver)
+            amend_again(bronze.read(BRONZE), inputs.codebook, warehouse.silver, built_from=origin)
+        else:
+            refresh_silver(bronze.read(BRONZE), inputs.codebook, warehouse.silver, built_from=origin)
 
     silver = warehouse.silver.snapshot()
     origin = Origin(silver.version, inputs.fingerprint(COMMUNES, VEHICLE_CATEGORIES))
     if _is_due(warehouse.gold, origin):
-        build_gold(Silver(silver.read), inputs, warehouse.gold, built_from=origin)
+        notes = {"built_from": origin, BRONZE_VERSION: bronze.version}
+        build_gold(Silver(silver.read), inputs, warehouse.gold, bronze.read(BRONZE), **notes)
 
-    _update_marts(warehouse)
+    gold = warehouse.gold.snapshot()
+    if _is_due(warehouse.marts, Origin(gold.version)):
+        _rebuild_marts(gold, warehouse.marts)
     return warehouse
 
 
 def run_nightly(delivery: Delivery, name: str, source: str, target: str) -> Warehouse:
-    """Land a delivery under `target`, carry only its rows through Silver and Gold, and refresh the marts.
+    """Land a delivery under `target`, and carry only its rows through Silver, Gold and the marts.
 
-    The layers then equal a full rebuild, except that no key has changed. Each layer takes what the one before it
-    has gained since the version that it notes. So a stopped run resumes, and repeating a finished one does nothing.
-    A warehouse without Gold is built in full first. Changed lookups take effect with the next `run_medallion`.
+    The layers then equal a full rebuild, except that no key has changed. No stored fact is opened. Each layer takes
+    what the one before it has gained or lost since the version that it notes. So a stopped run resumes, and
+    repeating a finished one does nothing. A warehouse without Gold is built in full first. Changed lookups reach the
+    stored rows with the next `run_medallion`.
 
     Raises:
-        RebuildNeededError: if another job has rewritten Bronze or Silver since the layer after it was built.
+        RebuildNeededError: if another job has rewritten Bronze since Silver was built.
     """
-    inputs = Inputs(delivery.records.sparkSession, source, verify=True)
+    inputs, warehouse = _built(delivery.records.sparkSession, source, target)
+    land(delivery, name, warehouse.bronze)
+    _follow_bronze(inputs, warehouse)
+    _follow_silver(inputs, warehouse)
+    _follow_gold(inputs, warehouse)
+    return warehouse
+
+
+def run_corrections(corrections: DataFrame, withdrawn: DataFrame, source: str, target: str) -> Warehouse:
+    """Carry corrected and withdrawn accidents through Silver, Gold and the marts under `target`.
+
+    The layers then equal a rebuild from the rows that stand. Only files that hold one of the accidents are
+    rewritten. A corrected accident keeps its id, and all other accidents and all dimension rows keep every key.
+    The job resumes as `run_nightly` does, and no later job of this module undoes its changes.
+
+    Args:
+        corrections: rows of the warehouse's Bronze, such as its `redeliveries`. See `amend_silver`.
+        withdrawn: the `num_acc` of accidents to delete.
+    """
+    inputs, warehouse = _built(corrections.sparkSession, source, target)
+    _follow_bronze(inputs, warehouse)
+    amend_silver(corrections, withdrawn, inputs.codebook, warehouse.silver)
+    _follow_silver(inputs, warehouse)
+    _follow_gold(inputs, warehouse)
+    return warehouse
+
+
+def _built(spark: SparkSession, source: str, target: str) -> tuple[Inputs, Warehouse]:
+    inputs = Inputs(spark, source, verify=True)
     warehouse = Warehouse.open(inputs, target)
     if not (_origin_of(warehouse.silver) and _origin_of(warehouse.gold)):
-        run_medallion(inputs.spark, source, target)
-    land(delivery, name, warehouse.bronze)
+        run_medallion(spark, source, target)
+    return inputs, warehouse
+
 
+def _follow_bronze(inputs: Inputs, warehouse: Warehouse) -> None:
     bronze, built = warehouse.bronze.snapshot(), _origin_of(warehouse.silver)
     if _is_due(warehouse.silver, origin := built._replace(version=bronze.version)):
         load_deliveries(bronze.read_added(BRONZE, built.version), inputs.codebook, warehouse.silver, built_from=origin)
 
-    silver, built = warehouse.silver.snapshot(), _origin_of(warehouse.gold)
-    if _is_due(warehouse.gold, origin := built._replace(version=silver.version)):
-        added = Silver.of(*(silver.read_added(table, built.version) for table in schemas.SILVER_TABLES))
-        extend_gold(added, inputs.codebook, warehouse.gold, built_from=origin)
 
-    _update_marts(warehouse)
-    return warehouse
+def _follow_silver(inputs: Inputs, warehouse: Warehouse) -> None:
+    bronze, silver, built = warehouse.bronze.snapshot(), warehouse.silver.snapshot(), _origin_of(warehouse.gold)
+    if _is_due(warehouse.gold, origin := built._replace(version=silver.version)):
+        added, retracted = changes_since(silver, built.version)
+        seen = warehouse.gold.snapshot().notes.get(BRONZE_VERSION, 0)
+        unseen = bronze.read_added(BRONZE, seen) if seen < bronze.version else None
+        notes = {"built_from": origin, BRONZE_VERSION: bronze.version}
+        extend_gold(
+            added, inputs.codebook, warehouse.gold, retracted=retracted, bronze=unseen, are_absent=True, **notes
+        )
 
 
-def _update_marts(warehouse: Warehouse) -> None:
-    gold = warehouse.gold.snapshot()
-    if _is_due(warehouse.marts, origin := Origin(gold.version)):
-        statuses = marts.refresh_marts(marts.from_gold(gold), warehouse.marts)
-        marts.raise_on_failure(statuses)
+def _follow_gold(inputs: Inputs, warehouse: Warehouse) -> None:
+    gold, built = warehouse.gold.snapshot(), _origin_of(warehouse.marts)
+    if not built or COMMUNE_YEARS not in warehouse.marts.snapshot():
+        _rebuild_marts(gold, warehouse.marts)
+    elif _is_due(warehouse.marts, origin := Origin(gold.version)):
         with warehouse.marts.update() as update:
-            update.replace(QUALITY_KPIS, accident_fact_kpis(gold.read(FAIT_ACCIDENTS)))
-            update.notes.update(built_from=origin, nb_rows={status.vue_name: status.nb_rows for status in statuses})
+            upkeep.follow_gold(warehouse.gold.snapshot(built.version), gold, inputs, update)
+            update.notes["built_from"] = origin
+
+
+def _rebuild_marts(gold: Snapshot, layer: Layer) -> None:
+    statuses = marts.refresh_marts(marts.from_gold(gold), layer)
+    marts.raise_on_failure(statuses)
+    with layer.update() as update:
+        upkeep.tally_gold(gold, update)
+        update.notes = {"built_from": Origin(gold.version), "nb_rows": {one.vue_name: one.nb_rows for one in statuses}}
 
 
 def _origin_of(layer: Layer) -> Origin | None:
@@ -153,3 +209,26 @@ def accident_lineage(warehouse: Warehouse) -> DataFrame:
             "nb_accidents_semaine",
         )
     )
+
+
+def correction_report(warehouse: Warehouse, gold_before: Snapshot) -> DataFrame:
+    """What has become of each accident of an earlier Gold: its `action`, and what every layer now says of it."""
+    silver, gold, stored_marts = (layer.snapshot() for layer in warehouse[1:])
+    action = F.expr("IF(count(row_id) < count(*), 'deleted', 'corrected') AS action")
+    report = gold_before.read(FAIT_ACCIDENTS).selectExpr("num_acc", "accident_id AS accident_id_before")
+    for part in (
+        silver.read(AMENDMENTS).groupBy("num_acc").agg(action),
+        silver.read(schemas.ACCIDENTS).select("num_acc", "source_row_id", "com_code", *week_of()),
+        gold.read(FAIT_ACCIDENTS),
+        gold.read(schemas.FAIT_VEHICULES).groupBy("num_acc").agg(F.count("*").alias("nb_vehicules_lies")),
+        gold.read(schemas.FAIT_USAGERS).groupBy("num_acc").agg(F.count("*").alias("nb_usagers_lies")),
+    ):
+        report = report.join(part, "num_acc", "left")
+    figures = {WEEKLY_MART: "nb_tues AS nb_tues_semaine", schemas.ZONE_MART: "gravite_max AS gravite_max_commune"}
+    for mart, figure in figures.items():
+        groups = stored_marts.read(mart).selectExpr(*mart.key, figure)
+        report = join_to_parents(report, groups, mart.key, "left", spread_by="num_acc")
+    return report.fillna({"action": "unchanged", "nb_vehicules_lies": 0, "nb_usagers_lies": 0}).select(
+        *("num_acc", "action", "accident_id_before", "accident_id", "source_row_id", "date_id", "heure"),
+        *("score_gravite_total", "nb_tues_semaine", "gravite_max_commune", "nb_vehicules_lies", "nb_usagers_lies"),
+    )

@@ -152,10 +152,10 @@ def registered_geography(communes: DataFrame) -> DataFrame:
     return _geography(communes.withColumns(unknown))
 
 
-def with_unions(geography: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The same communes under the same ids, with district and union from their first mention in Bronze."""
-    mentions = first_commune_mentions(bronze).select("com_code", *UNREGISTERED_COLUMNS)
-    return geography.drop(*UNREGISTERED_COLUMNS).join(mentions, "com_code", "left")
+def with_unions(geography: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The same communes under the same ids, with district and union from their `first_commune_mentions`."""
+    unions = mentions.select("com_code", *UNREGISTERED_COLUMNS)
+    return geography.drop(*UNREGISTERED_COLUMNS).join(unions, "com_code", "left")
 
 
 def _resolve_entries(rows: DataFrame, field: str, entries: DataFrame) -> DataFrame:

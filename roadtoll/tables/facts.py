@@ -16,7 +16,15 @@ from roadtoll.functions.risk import LIGHT_CODES, WEATHER_CODES, is_night
 from roadtoll.functions.values import flag
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.keys import with_dense_id
-from roadtoll.schemas import DIM_CONDITIONS, DIM_GEOGRAPHIE, DIM_ROUTE, FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES
+from roadtoll.schemas import (
+    DIM_CONDITIONS,
+    DIM_GEOGRAPHIE,
+    DIM_ROUTE,
+    FAIT_ACCIDENTS,
+    FAIT_USAGERS,
+    FAIT_VEHICULES,
+    Table,
+)
 from roadtoll.sources.inputs import Silver
 from roadtoll.sources.layer import Snapshot
 from roadtoll.sources.scratch import materialize
@@ -149,14 +157,21 @@ class Linked(NamedTuple):
     rejected: DataFrame
 
 
-def numbered_accidents(silver: Silver, after: int = 0) -> DataFrame:
-    """The accidents with their `accident_id`. Every evaluation of the result gives the same ids."""
-    return with_dense_id(silver.accidents, "accident_id", ["num_acc"], after=after)
+def numbered_accidents(silver: Silver, after: int = 0, known_ids: DataFrame | None = None) -> DataFrame:
+    """The accidents with their `accident_id`. Every evaluation of the result gives the same ids.
 
+    Args:
+        known_ids: `num_acc` and `accident_id` of accidents that keep theirs.
+    """
+    if known_ids is None:
+        return with_dense_id(silver.accidents, "accident_id", ["num_acc"], after=after)
+    unknown = silver.with_accidents(silver.accidents.join(known_ids, "num_acc", "left_anti"))
+    return numbered_accidents(unknown, after).unionByName(silver.accidents.join(known_ids, "num_acc"))
 
-def accident_keys(accidents: DataFrame) -> DataFrame:
-    """What the two lower facts need of `numbered_accidents`."""
-    return accidents.selectExpr("num_acc", "accident_id AS accident_fk", "date_accident")
+
+def accident_keys(accidents: DataFrame, *inherited: str) -> DataFrame:
+    """What the two lower facts need of `numbered_accidents`, and any other columns that they are to inherit."""
+    return accidents.selectExpr("num_acc", "accident_id AS accident_fk", "date_accident", *inherited)
 
 
 def link_vehicles(vehicules: DataFrame, accidents: DataFrame, after: int = 0) -> Linked:
@@ -166,9 +181,9 @@ def link_vehicles(vehicules: DataFrame, accidents: DataFrame, after: int = 0) ->
     return Linked(kept, joined.where("reason IS NOT NULL"))
 
 
-def link_persons(usagers: DataFrame, vehicles: DataFrame, accidents: DataFrame) -> Linked:
+def link_persons(usagers: DataFrame, vehicles: DataFrame, accidents: DataFrame, *inherited: str) -> Linked:
     """Join the persons to the kept vehicles, once. Only those left out are then looked up in `accidents`."""
-    keys = vehicles.select(*VEHICLE_KEY, "vehicule_id", "accident_fk", "date_accident")
+    keys = vehicles.select(*VEHICLE_KEY, "vehicule_id", "accident_fk", "date_accident", *inherited)
     joined = materialize(_with_vehicle(usagers, keys))
     return Linked(_with_age(joined.where(_IS_KEPT)), _left_out(joined, accidents, usagers))
 
@@ -203,18 +218,20 @@ def accidents_between(fact: DataFrame, first: date, last: date) -> DataFrame:
     return fact.where(F.col("partition_name").isin(partitions) & in_range)
 
 
-def fait_vehicules(vehicles: DataFrame, usagers: DataFrame, dim_vehicule: DataFrame) -> DataFrame:
-    """The vehicle fact, from those that `link_vehicles` keeps."""
+def fait_vehicules(
+    vehicles: DataFrame, usagers: DataFrame, dim_vehicule: DataFrame, table: Table = FAIT_VEHICULES
+) -> DataFrame:
+    """The vehicle fact, from those that `link_vehicles` keeps. A wider `table` takes more of their columns."""
     types = by_silver_category(dim_vehicule).selectExpr(
         "categorie_vehicule", "categorie_code", "vehicule_id AS vehicule_type_id"
     )
-    return FAIT_VEHICULES.conform(vehicle_measures(vehicles, usagers).join(types, "categorie_vehicule", "left"))
+    return table.conform(vehicle_measures(vehicles, usagers).join(types, "categorie_vehicule", "left"))
 
 
-def fait_usagers(persons: DataFrame) -> DataFrame:
-    """The person fact, from those that `link_persons` keeps."""
+def fait_usagers(persons: DataFrame, table: Table = FAIT_USAGERS) -> DataFrame:
+    """The person fact, from those that `link_persons` keeps. A wider `table` takes more of their columns."""
     keys = {"id_usager": "usager_id", "vehicule_id": "vehicule_fk"}
-    return FAIT_USAGERS.conform(person_measures(persons).withColumnsRenamed(keys))
+    return table.conform(person_measures(persons).withColumnsRenamed(keys))
 
 
 def rejected_vehicles(silver: Silver) -> DataFrame:

@@ -8,12 +8,13 @@ from roadtoll import schemas
 from roadtoll.errors import RebuildNeededError
 from roadtoll.plans import medallion
 from roadtoll.plans.medallion import Warehouse, accident_lineage, run_medallion, run_nightly
+from roadtoll.quality.indicators import QUALITY_KPIS
 from roadtoll.queries import marts as queries
 from roadtoll.queries import silver_sql
 from roadtoll.schemas import BRONZE, CSV_LINES, EXPORT
 from roadtoll.sources import deliveries
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.datasets import bronze_rows, frame, odd_tables, write_inputs
+from tests.datasets import bronze_rows, frame, odd_tables, unreadable, write_inputs
 
 FREE_COLUMNS = ["id_usager", "date_chargement", "accident_id", "accident_fk", "vehicule_id", "vehicule_fk"]
 FREE_COLUMNS += ["usager_id", "route_id"]
@@ -29,14 +30,14 @@ def contents(warehouse: Warehouse) -> dict[str, list[tuple]]:
     layers = {
         warehouse.silver: (*schemas.SILVER_TABLES, schemas.QUARANTINE),
         warehouse.gold: (*schemas.DIMENSIONS, *schemas.FACTS, schemas.REJECTED_VEHICULES, schemas.REJECTED_USAGERS),
-        warehouse.marts: schemas.MARTS,
+        warehouse.marts: (*schemas.MARTS, QUALITY_KPIS),
     }
     tables = {table.name: layer.read(table) for layer, own in layers.items() for table in own}
     tables["fait_accidents"] = tables["fait_accidents"].join(tables["dim_route"], "route_id", "left")
     return {name: rows_of(rows.drop(*FREE_COLUMNS)) for name, rows in tables.items()}
 
 
-def test_a_night_equals_a_full_rebuild_keeps_keys_and_survives_a_stop(spark, tmp_path, monkeypatch):
+def test_a_night_equals_a_full_rebuild_opens_no_old_fact_keeps_keys_and_survives_a_stop(spark, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
 
@@ -48,7 +49,9 @@ def test_a_night_equals_a_full_rebuild_keeps_keys_and_survives_a_stop(spark, tmp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(medallion, "extend_gold", stop)
         run_nightly(delivery, "monday", home, home)
-    versions = [[layer.snapshot().version for layer in run_nightly(delivery, "monday", home, home)] for _ in range(2)]
+    with unreadable(tmp_path.glob("home/gold/fait_*/**/*.parquet")):
+        nights = (run_nightly(delivery, "monday", home, home) for _ in range(2))
+        versions = [[layer.snapshot().version for layer in layers] for layers in nights]
     assert versions[0] == versions[1]
 
     assert all(rows < set(rows_of(warehouse.gold.read(table))) for table, rows in keyed.items())
