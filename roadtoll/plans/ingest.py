@@ -6,20 +6,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll.errors import IntegrityError
 from roadtoll.functions.dates import is_after
 from roadtoll.functions.text import clean
 from roadtoll.operators.keys import highest
 from roadtoll.plans.dimensions import reload_observed_dimensions
 from roadtoll.quality.integrity import key_report
-from roadtoll.schemas import BRONZE, DIMENSIONS, EXPORT, LANDED, UNKNOWN_MONTH, UNREADABLE
-from roadtoll.sources.deliveries import Delivery, parquet_export
+from roadtoll.schemas import BRONZE, CSV_RECORDS, DIMENSIONS, EXPORT, LANDED, UNKNOWN_MONTH, UNREADABLE
+from roadtoll.sources.deliveries import Delivery, headless_csv_lines, parquet_export
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.layer import Layer, Snapshot
-from roadtoll.tables.bronze import landed_rows
+from roadtoll.sources.nested import ENTRY_VALUES, entry_values, field_report
+from roadtoll.sources.quoted_lines import join_quoted_lines
+from roadtoll.sources.scratch import materialize
+from roadtoll.tables.bronze import in_bronze_layout, landed_rows
 
 log = logging.getLogger(__name__)
 
 LANDED_DELIVERIES = "landed_deliveries"
+LAST_ROW_ID = "last_row_id"
 
 
 def open_bronze(inputs: Inputs, path: str) -> Layer:
@@ -34,6 +39,7 @@ def open_bronze(inputs: Inputs, path: str) -> Layer:
 def import_bronze(rows: DataFrame, bronze: Layer) -> int:
     """Replace Bronze by a copy of `rows`, divided by the month of their load time. They may be the layer's own."""
     with bronze.update() as update:
+        update.notes.pop(LAST_ROW_ID, None)
         return update.replace(LANDED if "source_file" in rows.columns else BRONZE, rows)
 
 
@@ -46,13 +52,45 @@ def land(delivery: Delivery, name: str, bronze: Layer) -> int:
         log.info("%s has landed before", name)
         return 0
     with bronze.update() as update:
-        last_row_id = highest(update.read(LANDED), "row_id")
+        last_row_id = update.notes.get(LAST_ROW_ID) or highest(update.read(LANDED), "row_id")
         counts = update.append_all({LANDED: landed_rows(delivery, last_row_id), UNREADABLE: delivery.unreadable})
         landed = {"first_row_id": last_row_id + 1, "nb_rows": counts[LANDED]}
         update.notes.setdefault(LANDED_DELIVERIES, {})[name] = landed
+        update.notes[LAST_ROW_ID] = last_row_id + counts[LANDED]
     return counts[LANDED]
 
 
+def stage_csv_records(lines: DataFrame, layer: Layer) -> Snapshot:
+    """Store the records of CSV files without a header, whole however many lines they take, and all other lines aside.
+
+    Raises:
+        IntegrityError: if the stored records and lines, read back, don't account for every line.
+    """
+    delivery = headless_csv_lines(materialize(join_quoted_lines(lines)), keep=["nb_lines"])
+    records = in_bronze_layout(delivery.records).withColumnRenamed("position", "first_line")
+    with layer.update() as update:
+        rejected = update.replace_all({CSV_RECORDS: records, UNREADABLE: delivery.unreadable})[UNREADABLE]
+        (in_records,) = update.read(CSV_RECORDS).agg(F.zeroifnull(F.sum("nb_lines"))).first()
+        if in_records + rejected != (delivered := lines.count()):
+            raise IntegrityError(f"{CSV_RECORDS.name}: stored {in_records + rejected} lines of {delivered}")
+    return update
+
+
+def csv_record_report(staged: Snapshot) -> DataFrame:
+    """Each record of `stage_csv_records` with its lines, number and place, and each line that it rejected."""
+    lines = ["source_file", "first_line", "nb_lines"]
+    landed = staged.read(CSV_RECORDS).selectExpr(*lines, "'landed' AS status", "num_acc", "adr", "coordonnees")
+    rejected = staged.read(UNREADABLE).selectExpr("source_file", "position", "1L", "'rejected'").toDF(*lines, "status")
+    return landed.unionByName(rejected, allowMissingColumns=True)
+
+
+def discover_fields(pages: DataFrame, layer: Layer) -> DataFrame:
+    """Store every value of every entry of the saved pages under its path, and report the paths, declared or not."""
+    with layer.update() as update:
+        update.replace(ENTRY_VALUES, entry_values(pages))
+    return field_report(update.read(ENTRY_VALUES))
+
+
 def loaded_after(bronze: Snapshot, mark: datetime | str | None) -> DataFrame:
     """The rows whose load time is after `mark`, or all that have one. Months before the mark's aren't opened."""
     first_month = str(mark or "")[:7]

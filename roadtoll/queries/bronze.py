@@ -43,6 +43,11 @@ def api_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.api_pages(Inputs(spark, data_dir).read(API_PAGES)).records.drop("source_file")
 
 
+def api_field_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the web service's records flattened, whatever their shape, and report every field found in them."""
+    return ingest.discover_fields(Inputs(spark, data_dir, verify=True).read(API_PAGES), new_layer(spark, "bronze"))
+
+
 def unreadable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the CSV lines and web service pages that give no record, with the reason, to ask for them again."""
     inputs = Inputs(spark, data_dir)

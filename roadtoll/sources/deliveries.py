@@ -1,5 +1,6 @@
 """The three forms in which the publisher delivers accidents: Parquet exports, CSV files and web pages."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,8 +23,9 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
 # With a marker for null that no line can hold, only an unquoted empty field is null, and a quoted one stays empty.
 _CSV_OPTIONS = {"sep": CSV_SEPARATOR, "escape": '"', "nullValue": "\n\0"}
 # Spark's CSV parser guesses its way past a stray quote, which would land a changed value.
-_CSV_FIELD = f'(?:"(?:[^"]++|"")*+"|(?!")[^{CSV_SEPARATOR}]*+)'
-_WELL_FORMED_LINE = rf"^{_CSV_FIELD}(?:{CSV_SEPARATOR}{_CSV_FIELD}){{{len(EXPORT.columns) - 1}}}\z"
+CSV_OPEN_FIELD = '"(?:[^"]++|"")*+'
+CSV_FIELD = f'(?:{CSV_OPEN_FIELD}"|(?!")[^{CSV_SEPARATOR}]*+)'
+_WELL_FORMED_LINE = rf"^{CSV_FIELD}(?:{CSV_SEPARATOR}{CSV_FIELD}){{{len(EXPORT.columns) - 1}}}\z"
 
 
 class Delivery(NamedTuple):
@@ -82,22 +84,38 @@ def csv_lines(lines: DataFrame) -> Delivery:
     files = lines.groupBy("source_file").agg(F.bool_and(F.when(is_header, is_expected)).alias("has_header"))
     # Materialized, so that Spark sees how few they are and doesn't shuffle all lines by file.
     foreign_files = materialize(files.where("has_header IS NOT TRUE").selectExpr("source_file", "true AS is_foreign"))
+    body = lines.join(foreign_files, "source_file", "left").where(~is_header | F.col("is_foreign"))
+    return _csv_delivery(body, F.col("is_foreign"))
+
+
+def headless_csv_lines(lines: DataFrame, keep: Sequence[str] = ()) -> Delivery:
+    """As `csv_lines`, for files that have the export's columns but no header. Records also get the columns `keep`."""
+    return _csv_delivery(lines, F.lit(False), keep)
+
+
+def _csv_delivery(lines: DataFrame, is_foreign: Column, keep: Sequence[str] = ()) -> Delivery:
+    text = F.col("line_text")
     reason = (
-        F.when(F.col("is_foreign"), "unexpected_header")
+        F.when(is_foreign, "unexpected_header")
         .when(F.coalesce(F.trim(text), F.lit("")) == "", "empty_line")
         .when(~text.rlike(_WELL_FORMED_LINE), "malformed_line")
     )
-    judged = (
-        lines.join(foreign_files, "source_file", "left")
-        .where(~is_header | F.col("is_foreign"))
-        .withColumn("reason", reason)
-        .withColumnsRenamed({"line_no": "position", "line_text": "content"})
-    )
-    record = F.from_csv("content", EXPORT.ddl, _CSV_OPTIONS)
-    records = judged.where("reason IS NULL").withColumn("record", record).select("source_file", "position", "record.*")
+    judged = lines.withColumn("reason", reason).withColumnsRenamed({"line_no": "position", "line_text": "content"})
+    parsed = judged.where("reason IS NULL").withColumn("record", F.from_csv("content", EXPORT.ddl, _CSV_OPTIONS))
+    records = parsed.select("source_file", "position", *keep, "record.*")
     return _in_file_order(records, UNREADABLE.conform(judged.where("reason IS NOT NULL")))
 
 
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """Saved answers with the JSON text of each entry in `page.records`, or else the `reason` why there is none."""
+    reason = (
+        F.when(F.col("http_status") != HTTP_OK, F.concat(F.lit("http_"), "http_status"))
+        .when(F.isnull("body"), "no_body")
+        .when(F.isnotnull("page._corrupt_record") | F.isnull("page.records"), "malformed_page")
+    )
+    return pages.withColumn("page", F.from_json("body", PAGE_SCHEMA, _JSON_OPTIONS)).withColumn("reason", reason)
+
+
 def api_pages(pages: DataFrame) -> Delivery:
     """Saved answers of the paged web service, flattened to one row per record.
 
@@ -105,14 +123,7 @@ def api_pages(pages: DataFrame) -> Delivery:
     Failed requests and bodies that were cut off are set aside, to be fetched again. So is a record that is no
     object or whose fields are none, without harm to its page. An unreadable coordinate is null.
     """
-    reason = (
-        F.when(F.col("http_status") != HTTP_OK, F.concat(F.lit("http_"), "http_status"))
-        .when(F.isnull("body"), "no_body")
-        .when(F.isnotnull("page._corrupt_record") | F.isnull("page.records"), "malformed_page")
-    )
-    judged = pages.withColumns(
-        {"source_file": F.concat(F.lit("page "), "page_id"), "page": F.from_json("body", PAGE_SCHEMA, _JSON_OPTIONS)}
-    ).withColumn("reason", reason)
+    judged = judged_pages(pages).withColumn("source_file", F.concat(F.lit("page "), "page_id"))
     listed = judged.selectExpr(
         "source_file", "page_id", "posexplode(IF(reason IS NULL, page.records, NULL)) AS (position, content)"
     )

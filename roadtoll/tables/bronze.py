@@ -8,13 +8,13 @@ from roadtoll.schemas import BRONZE_TEXT_COLUMNS, LANDED, PUBLISHER_NAMES
 from roadtoll.sources.deliveries import Delivery
 
 
-def landed_rows(delivery: Delivery, after_row_id: int) -> DataFrame:
-    """A delivery in the Bronze layout, numbered in the order delivered and stamped with the time.
+def in_bronze_layout(records: DataFrame) -> DataFrame:
+    """No value is changed. Columns get their Bronze names, and those the publisher doesn't deliver are null."""
+    records = records.withColumnsRenamed({theirs: ours for ours, theirs in PUBLISHER_NAMES.items()})
+    return records.withColumns(dict.fromkeys(set(BRONZE_TEXT_COLUMNS) - set(records.columns), F.lit(None)))
+
 
-    No value is changed. Columns get their Bronze names, and those the publisher doesn't deliver are null.
-    """
-    records = delivery.records.withColumnsRenamed({theirs: ours for ours, theirs in PUBLISHER_NAMES.items()})
-    not_delivered = set(BRONZE_TEXT_COLUMNS) - set(records.columns)
-    numbered = with_dense_id(records, "row_id", delivery.order, after=after_row_id, block=delivery.block)
-    added = {"load_timestamp": F.localtimestamp(), **dict.fromkeys(not_delivered, F.lit(None))}
-    return LANDED.conform(numbered.withColumns(added))
+def landed_rows(delivery: Delivery, after_row_id: int) -> DataFrame:
+    """A delivery in the Bronze layout, numbered in the order delivered and stamped with the time."""
+    numbered = with_dense_id(delivery.records, "row_id", delivery.order, after=after_row_id, block=delivery.block)
+    return LANDED.conform(in_bronze_layout(numbered).withColumn("load_timestamp", F.localtimestamp()))
