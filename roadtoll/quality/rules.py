@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll import schemas
@@ -87,12 +87,12 @@ SILVER_RANGES = {
     schemas.STORED_USAGERS: [*_PERSON_RULES, between("annee_naissance", 1900, 2025)],
 }
 
+PAIRED_POSITION = [
+    Rule("latitude", "latitude IS NOT NULL OR longitude IS NULL"),
+    Rule("longitude", "longitude IS NOT NULL OR latitude IS NULL"),
+]
 SILVER_PRESENCE = {
-    schemas.STORED_ACCIDENTS: [
-        *required("num_acc", "date_accident"),
-        Rule("latitude", "latitude IS NOT NULL OR longitude IS NULL"),
-        Rule("longitude", "longitude IS NOT NULL OR latitude IS NULL"),
-    ],
+    schemas.STORED_ACCIDENTS: [*required("num_acc", "date_accident"), *PAIRED_POSITION],
     schemas.STORED_LIEUX: required("num_acc"),
     schemas.STORED_VEHICULES: required("num_acc", "num_veh"),
     schemas.STORED_USAGERS: required("id_usager", "num_acc", "num_veh", "gravite", "categorie_usager"),
@@ -173,6 +173,11 @@ def rule_violations(tables: Mapping[Table, DataFrame], rules: Mapping[Table, Seq
     return reduce(DataFrame.union, reports)
 
 
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """The columns whose rule a row breaks even when relaxed, with commas between them."""
+    return F.concat_ws(",", *(F.when(~F.expr(rule.relaxed or rule.condition), rule.column) for rule in rules))
+
+
 def breaches(tables: Mapping[Table, DataFrame], rules: Mapping[Table, Sequence[Rule]]) -> DataFrame:
     """One row per value that breaks its rule even when relaxed, with the key of its row, its parts joined by '/'."""
     reports = []
