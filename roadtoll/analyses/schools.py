@@ -1,6 +1,6 @@
 """Accidents near schools, and during school holidays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.functions import people
@@ -69,3 +69,42 @@ def accidents_by_zone_and_day(periods: DataFrame, zones: DataFrame, accidents: D
     by_zone = by_department.join(zones, "departement_code").groupBy("zone", "date_id")
     counts = by_zone.agg(F.sum("count").alias("nb_accidents"))
     return periods.join(counts, ["zone", "date_id"], "left").fillna(0, "nb_accidents")
+
+
+def holiday_anomalies(silver: Silver, periods: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each zone's school holidays against its days in term, by their accidents per day.
+
+    A day is abnormal above the term's mean plus two deviations. A holiday `est_anormale` if its mean is more than two
+    standard errors from the term's, in either direction.
+
+    Args:
+        periods: the `school_periods` of the days to consider, quiet ones included.
+    """
+    day = date_key("date_accident").alias("date_id")
+    by_department = accident_totals(silver.accidents, silver.usagers, ["departement_code", day], nb_tues=KILLED)
+    by_zone = by_department.join(zones, "departement_code").groupBy("zone", "date_id")
+    days = periods.join(by_zone.agg(*sums("nb_accidents", "nb_tues")), ["zone", "date_id"], "left")
+
+    in_term, zone = F.when(F.isnull("periode_id"), F.col("nb_accidents")), Window.partitionBy("zone")
+    usual = {"moyenne_hors_vacances": F.avg(in_term), "ecart_type_hors_vacances": F.stddev_samp(in_term)}
+    mean, deviation = map(F.col, usual)
+    is_abnormal = F.abs(F.col("accidents_par_jour") - mean) > 2 * deviation / F.sqrt("nb_jours")
+    return (
+        days.fillna(0, ["nb_accidents", "nb_tues"])
+        .withColumns({name: measure.over(zone) for name, measure in usual.items()})
+        .where("periode_id IS NOT NULL")
+        .groupBy("zone", "periode_id", "periode_vacances", *usual)
+        .agg(
+            F.count("*").alias("nb_jours"),
+            F.count_if(F.col("nb_accidents") > mean + 2 * deviation).alias("nb_jours_anormaux"),
+            *sums("nb_accidents", "nb_tues"),
+        )
+        .withColumn("accidents_par_jour", rate("nb_accidents", "nb_jours"))
+        .select(
+            *("zone", "periode_id", "periode_vacances", "nb_jours", "nb_accidents", "nb_tues", "accidents_par_jour"),
+            *usual,
+            rate("accidents_par_jour", mean).alias("ratio"),
+            "nb_jours_anormaux",
+            flag(is_abnormal).alias("est_anormale"),
+        )
+    )

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.analyses import conditions, geography, hotspots, road_users, schools, timing, vehicles
-from roadtoll.schemas import SCHOOLS
+from roadtoll.schemas import SCHOOL_CALENDAR, SCHOOL_ZONES, SCHOOLS
 from roadtoll.sources.inputs import Inputs
+from roadtoll.tables.dimensions import all_days, school_periods
 
 
 def _persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +142,14 @@ def holiday_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def school_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each holiday of the school calendar had unusually many or few accidents in its zone."""
+    inputs = Inputs(spark, data_dir)
+    accidents, zones = inputs.silver.accidents, inputs.read(SCHOOL_ZONES)
+    days = timing.calendar_of(accidents).join(all_days(accidents), "date_complete", "left_semi")
+    return schools.holiday_anomalies(inputs.silver, school_periods(days, zones, inputs.read(SCHOOL_CALENDAR)), zones)
+
+
+def usual_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each school holiday, on its usual dates, had more or fewer accidents than term time."""
     silver = Inputs(spark, data_dir).silver
     return timing.school_holiday_effect(silver, timing.calendar_of(silver.accidents))

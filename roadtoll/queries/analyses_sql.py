@@ -1,6 +1,6 @@
 """What the analyses return, in DuckDB SQL."""
 
-from roadtoll.queries.gold_sql import described_days
+from roadtoll.queries.gold_sql import DIM_DATE_SCHOOL_PERIODS, described_days
 from roadtoll.queries.sql_parts import (
     ACCIDENTS,
     HAS_CONDITIONS_AND_ROAD,
@@ -366,3 +366,27 @@ SELECT source, IF(source = 'recorded', recorded, measured) AS proximite_ecole, c
     100 * avg(severe::INT) AS pct_accidents_graves, avg(score) AS gravite_moyenne
 FROM (SELECT *, unnest(['recorded', 'measured']) AS source FROM classed) GROUP BY 1, 2
 """
+
+SCHOOL_HOLIDAY_EFFECT = f"""
+WITH observed AS (
+    SELECT *, (
+        SELECT count(*) FROM stored_usagers JOIN stored_accidents USING (num_acc)
+        JOIN school_zones z USING (departement_code)
+        WHERE z.zone = d.zone AND date_accident = date_complete AND gravite = 2
+    ) AS killed
+    FROM ({DIM_DATE_SCHOOL_PERIODS}) d
+    WHERE date_complete >= (SELECT min(date_accident) FROM stored_accidents)
+        AND date_complete <= (SELECT max(date_accident) FROM stored_accidents)
+),
+term AS (
+    SELECT zone, avg(nb_accidents) AS usual, stddev_samp(nb_accidents) AS spread
+    FROM observed WHERE periode_id IS NULL GROUP BY zone
+)
+SELECT zone, periode_id, periode_vacances, count(*) AS nb_jours, {total("o.nb_accidents")} AS nb_accidents,
+    {total("killed")} AS nb_tues, avg(o.nb_accidents) AS accidents_par_jour, usual AS moyenne_hors_vacances,
+    spread AS ecart_type_hors_vacances, IF(usual > 0, accidents_par_jour / usual, NULL) AS ratio,
+    {count("o.nb_accidents > usual + 2 * spread")} AS nb_jours_anormaux,
+    coalesce(abs(accidents_par_jour - usual) > 2 * spread / sqrt(nb_jours), false) AS est_anormale
+FROM observed o LEFT JOIN term USING (zone) WHERE periode_id IS NOT NULL
+GROUP BY zone, periode_id, periode_vacances, usual, spread
+"""

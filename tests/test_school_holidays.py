@@ -3,7 +3,7 @@ from datetime import date, timedelta
 import pandas as pd
 
 from roadtoll.analyses import timing
-from roadtoll.queries.analyses import school_holiday_effect
+from roadtoll.queries.analyses import usual_holiday_effect
 from tests.comparison import assert_same_rows, rows_of
 from tests.datasets import silver_of
 
@@ -29,7 +29,7 @@ def test_a_planted_holiday_effect_is_found(spark):
 def test_observed_and_expected_accidents_equal_a_count_day_by_day(spark, sample_dir):
     stored = pd.read_parquet(f"{sample_dir}/stored_accidents.parquet")
     daily = pd.to_datetime(stored["date_accident"]).value_counts().sort_index().asfreq("D", fill_value=0)
-    effect = school_holiday_effect(spark, sample_dir)
+    effect = usual_holiday_effect(spark, sample_dir)
     found = rows_of(effect, "first_day", "last_day", "nb_accidents", "nb_accidents_expected")
 
     holidays = {(first, last): daily[str(first) : str(last)] for first, last, *_ in found}
@@ -44,4 +44,4 @@ def test_observed_and_expected_accidents_equal_a_count_day_by_day(spark, sample_
 
 
 def test_no_accidents_give_no_holidays(spark, empty_dir):
-    assert school_holiday_effect(spark, empty_dir).isEmpty()
+    assert usual_holiday_effect(spark, empty_dir).isEmpty()
