@@ -4,27 +4,42 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtoll.analyses.gold import fetch_accidents
 from roadtoll.plans import marts
+from roadtoll.plans.colocation import colocate
+from roadtoll.plans.constraints import load_constrained, row_statuses
+from roadtoll.plans.corrections import redeliveries
 from roadtoll.plans.gold import build_gold, fill_unions, reload_years
-from roadtoll.plans.ingest import ingest, land, loaded_after
-from roadtoll.plans.medallion import Warehouse, run_medallion, run_nightly
+from roadtoll.plans.ingest import discover_fields, ingest, land, loaded_after
+from roadtoll.plans.medallion import Warehouse, run_corrections, run_medallion, run_nightly
 from roadtoll.plans.reports import audit_links, publish_headlines
-from roadtoll.plans.silver import MARK, load_increment, refresh_silver
+from roadtoll.plans.silver import MARK, load_increment, refresh_silver, row_accounts
 from roadtoll.quality.indicators import QUALITY_KPIS
 from roadtoll.queries import catalogue
-from roadtoll.schemas import API_PAGES, BRONZE
+from roadtoll.schemas import API_PAGES, BRONZE, CSV_LINES
 from roadtoll.session import session_builder
 from roadtoll.sources import deliveries
 from roadtoll.sources.inputs import Inputs, Silver
 from roadtoll.sources.layer import Layer
+from roadtoll.sources.quoted_lines import join_quoted_lines
+from roadtoll.sources.scratch import materialize
 from roadtoll.tables.facts import AccidentDimensions
+from roadtoll.tables.layout import Selection
+
+
+def _multiline_csv(spark: SparkSession, path: str) -> deliveries.Delivery:
+    records = join_quoted_lines(materialize(deliveries.read_lines(spark, path)))
+    return deliveries.csv_lines(materialize(CSV_LINES.conform(records)))
+
 
 DELIVERY_READERS = {
     "parquet": deliveries.parquet_export,
     "csv": lambda spark, path: deliveries.csv_lines(deliveries.read_lines(spark, path)),
+    "multiline-csv": _multiline_csv,
     "api": lambda spark, path: deliveries.api_pages(API_PAGES.conform(spark.read.parquet(path))),
 }
 
@@ -57,18 +72,23 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
         print(load_increment(new_rows, inputs.codebook, warehouse.silver), "accidents inserted")
     else:
         _show(refresh_silver(warehouse.bronze.read(BRONZE), inputs.codebook, warehouse.silver))
+        _show(row_accounts(warehouse.silver.snapshot()))
+
+
+def _silver_of(inputs: Inputs, warehouse: Warehouse) -> Silver:
+    own_silver = warehouse.silver.snapshot()
+    return Silver(own_silver.read) if own_silver.version else inputs.silver
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build Gold from the target's Silver, or if it has none from the source's."""
     inputs, warehouse = _open(spark, args)
-    own_silver = warehouse.silver.snapshot()
-    silver = Silver(own_silver.read) if own_silver.version else inputs.silver
+    silver = _silver_of(inputs, warehouse)
     if args.year:
         keyed = AccidentDimensions.stored(warehouse.gold.snapshot())
         print(reload_years(silver, keyed, args.year, warehouse.gold), "accidents reloaded")
     else:
-        _show(build_gold(silver, inputs, warehouse.gold))
+        _show(build_gold(silver, inputs, warehouse.gold, warehouse.bronze.read(BRONZE)))
     if args.unions:
         fill_unions(warehouse.bronze.read(BRONZE), warehouse.gold)
 
@@ -92,6 +112,37 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(run_nightly(delivery, args.delivery, args.source, args.target or args.source).marts.read(QUALITY_KPIS))
 
 
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace accidents by their latest redelivery, or withdraw them, in Silver, Gold and the marts."""
+    _, warehouse = _open(spark, args)
+    corrections = redeliveries(warehouse.silver.snapshot()) if args.redeliveries else BRONZE.empty(spark)
+    withdrawn = spark.read.text(args.withdraw).toDF("num_acc") if args.withdraw else BRONZE.empty(spark)
+    _show(run_corrections(corrections, withdrawn, args.source, args.target or args.source).marts.read(QUALITY_KPIS))
+
+
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch accidents from stored Gold by commune, period or number, with their place, vehicles and persons."""
+    _, warehouse = _open(spark, args)
+    _output(fetch_accidents(warehouse.gold.snapshot(), Selection(args.commune, args.period, args.number)), args.output)
+
+
+def _enforce(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the source's Silver to `constrained`, setting aside the rows that break a rule or lack a parent."""
+    stored = load_constrained(spark, args.source, f"{args.target or args.source}/constrained")
+    _show(row_statuses(stored).groupBy("table_name", "status").count().orderBy("table_name", "status"))
+
+
+def _colocate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy Silver to `colocated`, in buckets by accident, for joins without a shuffle."""
+    colocate(_silver_of(*_open(spark, args)), Layer(spark, f"{args.target or args.source}/colocated"), args.buckets)
+
+
+def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store saved web service pages flattened in `api_fields`, and show the fields that landing would leave out."""
+    pages = API_PAGES.conform(spark.read.parquet(args.delivery))
+    _show(discover_fields(pages, Layer(spark, f"{args.target or args.source}/api_fields")).where("NOT is_declared"))
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit the links of stored Gold, and publish its headline report."""
     inputs, warehouse = _open(spark, args)
@@ -136,7 +187,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalogue(), metavar="name")
     sql = command("sql", _sql)
     sql.add_argument("statement")
-    for options in (query, sql):
+    fetch = command("fetch", _fetch)
+    fetch.add_argument("--commune", help="a commune's code")
+    fetch.add_argument("--period", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
+    fetch.add_argument("--number", nargs="+", help="accident numbers")
+    for options in (query, sql, fetch):
         options.add_argument("--output", help="a new folder for the result, as Parquet")
     for landing in (command("land", _land), command("nightly", _nightly)):
         landing.add_argument("format", choices=DELIVERY_READERS)
@@ -146,6 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     gold = command("gold", _gold)
     gold.add_argument("--year", type=int, nargs="+", help="reload only these years of the accident fact")
     gold.add_argument("--unions", action="store_true", help="then fill unions of communes and districts from Bronze")
+    correct = command("correct", _correct)
+    correct.add_argument("--redeliveries", action="store_true", help="let later deliveries replace the first")
+    correct.add_argument("--withdraw", help="a text file with an accident number on each line")
+    command("enforce", _enforce)
+    command("colocate", _colocate).add_argument("--buckets", type=int, help="by default the shuffle partitions")
+    command("discover", _discover).add_argument("delivery", help="the saved pages")
     command("report", _report)
     command("marts", _marts)
     command("run", _run)

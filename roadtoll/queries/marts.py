@@ -1,18 +1,33 @@
 """The four marts, and the jobs that refresh them."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtoll.analyses.conditions import highest_composite_risk
 from roadtoll.functions.dates import is_before
 from roadtoll.plans import marts as jobs
-from roadtoll.plans.medallion import accident_lineage, run_medallion, run_nightly
+from roadtoll.plans import upkeep
+from roadtoll.plans.corrections import redeliveries
+from roadtoll.plans.ingest import land
+from roadtoll.plans.medallion import (
+    Warehouse,
+    accident_lineage,
+    correction_report,
+    run_corrections,
+    run_medallion,
+    run_nightly,
+)
+from roadtoll.plans.removal import rows_of_accidents
 from roadtoll.quality.indicators import marts_summary
-from roadtoll.schemas import API_PAGES, CSV_LINES, VEHICLE_MART, WEEKLY_MART
+from roadtoll.schemas import API_PAGES, CSV_LINES, EXPORT, VEHICLE_MART, WEEKLY_MART
+from roadtoll.session import concurrently
 from roadtoll.sources import deliveries
-from roadtoll.sources.inputs import Inputs
-from roadtoll.sources.scratch import new_layer, new_workspace
+from roadtoll.sources.inputs import Inputs, Silver
+from roadtoll.sources.scratch import materialize, new_layer, new_workspace
 from roadtoll.tables import dimensions, facts, marts
 
 
@@ -80,6 +95,25 @@ def mart_weekly_late_refresh(
     return jobs.refresh_weeks(silver, silver.accidents.where(~in_first_load), layer)
 
 
+def _load_of(silver: Silver, accidents: DataFrame) -> Silver:
+    _, *children = silver.by_table().items()
+    own = [accidents, *(rows_of_accidents(table, rows, accidents) for table, rows in children)]
+    return Silver.of(*concurrently(accidents.sparkSession, (partial(materialize, rows) for rows in own)))
+
+
+def marts_incremental_upkeep(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (datetime(2016, 7, 1), datetime(2021, 7, 1))
+) -> DataFrame:
+    """Count the accidents into the four marts load by load, and give the marts' main figures after each."""
+    inputs, layer, digests = Inputs(spark, data_dir, verify=True), new_layer(spark, "marts"), []
+    load_no = sum(((~is_before("date_chargement", cut)).cast("int") for cut in cuts), F.lit(1))
+    arrivals = (inputs.silver.accidents.where(load_no == number) for number in range(1, len(cuts) + 2))
+    for number, load in enumerate(concurrently(spark, (partial(_load_of, inputs.silver, own) for own in arrivals)), 1):
+        stored = upkeep.absorb_load(load, f"load {number}", inputs, layer)
+        digests.append(upkeep.mart_digest(stored).select(F.lit(number).alias("load_no"), "*"))
+    return reduce(DataFrame.union, digests)
+
+
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver, Gold and the marts from Bronze, and return the weekly mart."""
     return run_medallion(spark, data_dir, new_workspace(spark, "warehouse")).marts.read(WEEKLY_MART)
@@ -92,3 +126,13 @@ def medallion_nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, read in ((CSV_LINES, deliveries.csv_lines), (API_PAGES, deliveries.api_pages)):
         run_nightly(read(inputs.read(table)), inputs.fingerprint(table), data_dir, target)
     return accident_lineage(warehouse)
+
+
+def medallion_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct a built warehouse by its redeliveries, withdraw the export's accidents, and trace what became of each."""
+    inputs, target = Inputs(spark, data_dir, verify=True), new_workspace(spark, "warehouse")
+    warehouse = Warehouse.open(inputs, target)
+    land(deliveries.csv_lines(inputs.read(CSV_LINES)), inputs.fingerprint(CSV_LINES), warehouse.bronze)
+    before = run_medallion(spark, data_dir, target).gold.snapshot()
+    run_corrections(redeliveries(warehouse.silver.snapshot()), inputs.read(EXPORT), data_dir, target)
+    return correction_report(warehouse, before)

@@ -7,15 +7,19 @@ from roadtoll.queries.sql_parts import (
     CONDITION_RATING,
     DENSITY,
     HAS_CONDITIONS_AND_ROAD,
+    PERSONS,
     ROAD_CODES,
     ROAD_RATING,
     ROAD_WORDINGS,
+    TRIAGE,
     VEHICLES,
     ZONE_TYPE,
+    clean,
     count,
     main_wording,
     total,
 )
+from roadtoll.schemas import EXPORT
 
 _SEVERITY = f"""{count("killed > 0")} AS nb_accidents_mortels, {count("severe")} AS nb_accidents_graves,
     avg(score) AS gravite_moyenne, max(score) AS gravite_max, {count("weekend")} AS nb_accidents_weekend,
@@ -141,8 +145,76 @@ MARTS_REFRESH = " UNION ALL ".join(
     ]
 )
 
-MEDALLION_END_TO_END = f"""
-WITH stored_accidents AS ({silver_sql.SILVER_ACCIDENTS}), stored_lieux AS ({silver_sql.SILVER_LIEUX}),
-    stored_vehicules AS ({silver_sql.SILVER_VEHICULES}), stored_usagers AS ({silver_sql.SILVER_USAGERS})
-SELECT * FROM ({MART_WEEKLY_STATS})
+_SILVER_FROM_BRONZE = f"""
+    stored_accidents AS ({silver_sql.SILVER_ACCIDENTS}), stored_lieux AS ({silver_sql.SILVER_LIEUX}),
+    stored_vehicules AS ({silver_sql.SILVER_VEHICULES}), stored_usagers AS ({silver_sql.SILVER_USAGERS})"""
+
+MEDALLION_END_TO_END = f"WITH {_SILVER_FROM_BRONZE} SELECT * FROM ({MART_WEEKLY_STATS})"
+
+_SCORES = "gravite_moyenne, ecart_type_gravite, gravite_max"
+_MART_DIGEST = f"""
+SELECT 'mv_stats_hebdomadaires' AS vue_name, concat(annee, '/', semaine_annee) AS cle, nb_accidents, nb_tues, {_SCORES}
+FROM ({MART_WEEKLY_STATS})
+UNION ALL BY NAME
+SELECT 'mv_zones_a_risque' AS vue_name, com_code AS cle, nb_accidents_total AS nb_accidents, nb_tues_total AS nb_tues,
+    gravite_moyenne, gravite_max, nb_annees_observees
+FROM ({MART_RISK_ZONES})
+UNION ALL BY NAME
+SELECT 'mv_profil_risque_conditions' AS vue_name, concat({_SIX_CODES.replace(",", ", '/',")}) AS cle, nb_accidents,
+    nb_tues, {_SCORES}, score_risque_composite
+FROM ({MART_CONDITION_RISK})
+UNION ALL BY NAME
+SELECT 'mv_analyse_vehicules' AS vue_name, concat(categorie_code) AS cle, nb_accidents_impliques AS nb_accidents,
+    nb_tues_total AS nb_tues, manoeuvre_la_plus_frequente
+FROM ({MART_VEHICLE_RISK})
+"""
+
+MARTS_INCREMENTAL_UPKEEP = " UNION ALL ".join(
+    f"""SELECT {load_no} AS load_no, * FROM (
+        WITH loaded AS (FROM stored_accidents WHERE {is_loaded})
+        SELECT * FROM (WITH stored_accidents AS (FROM loaded) SELECT * FROM ({_MART_DIGEST}))
+    )"""
+    for load_no, is_loaded in enumerate(["date_chargement < '2016-07-01'", "date_chargement < '2021-07-01'", "true"], 1)
+)
+
+_CSV_FIELD = '("(?:[^"]|"")*"|(?:[^;"][^;]*)?);'
+_CSV_VALUES = ", ".join(
+    f"""IF(fields[{place}] ^@ '"', replace(fields[{place}][2:-2], '""', '"'), nullif(fields[{place}], ''))
+        AS {"intsect" if column == "int" else column}"""
+    for place, column in enumerate(EXPORT.columns, 1)
+)
+_WITH_CSV_LANDED = f"""
+FROM raw_accidents UNION ALL BY NAME
+SELECT (SELECT coalesce(max(row_id), 0) FROM raw_accidents) + row_number() OVER (ORDER BY source_file, line_no)
+    AS row_id, {_CSV_VALUES}
+FROM (SELECT *, regexp_extract_all(line_text || ';', '{_CSV_FIELD}', 1) AS fields FROM csv_lines)
+WHERE line_no != 1 AND regexp_full_match(line_text || ';', '(?:{_CSV_FIELD}){{{len(EXPORT.columns)}}}')
+    AND source_file IN (
+        SELECT source_file FROM csv_lines
+        WHERE line_no = 1 AND translate(line_text, chr(65279) || chr(13) || '"', '') = '{";".join(EXPORT.columns)}'
+    )
+"""
+
+MEDALLION_CORRECTIONS = f"""
+WITH landed AS MATERIALIZED ({_WITH_CSV_LANDED}),
+judged AS MATERIALIZED (WITH raw_accidents AS (FROM landed), {TRIAGE} FROM triage),
+fates AS MATERIALIZED (
+    SELECT number AS num_acc, max(row_id) AS latest,
+        CASE WHEN number IN (SELECT {clean("num_acc")} FROM export_accidents) THEN 'deleted'
+            WHEN count(*) > 1 THEN 'corrected' ELSE 'unchanged' END AS action
+    FROM judged WHERE year(date_accident) BETWEEN 2005 AND 2030 GROUP BY number HAVING bool_or(status = 'accepted')
+),
+rebuilt AS (
+    WITH raw_accidents AS (FROM landed WHERE row_id IN (SELECT latest FROM fates WHERE action != 'deleted')),
+        {_SILVER_FROM_BRONZE}, {ACCIDENTS}, {PERSONS}
+    SELECT num_acc, source_row_id, strftime(date_accident, '%Y%m%d')::INT AS date_id, heure,
+        score AS score_gravite_total, vehicles, (SELECT count(*) FROM persons p WHERE p.num_acc = a.num_acc) AS linked,
+        (sum(killed) OVER (PARTITION BY year(date_accident), week(date_accident)))::BIGINT AS nb_tues_semaine,
+        IF(com_code IN (SELECT com_code FROM communes) AND count(*) OVER commune >= 3, max(score) OVER commune, NULL)
+            AS gravite_max_commune
+    FROM accidents a WINDOW commune AS (PARTITION BY com_code)
+)
+SELECT * EXCLUDE (latest, vehicles, linked), coalesce(vehicles, 0) AS nb_vehicules_lies,
+    coalesce(linked, 0) AS nb_usagers_lies
+FROM fates LEFT JOIN rebuilt USING (num_acc)
 """

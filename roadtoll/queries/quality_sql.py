@@ -165,6 +165,11 @@ def _violations(table: str, column: str, *limits: str) -> str:
 _RULES = [(table, *rule.split()) for table, rules in _LIMITS.items() for rule in rules.split(",")]
 _ROW_KEYS = {"stored_vehicules": "num_acc || '/' || num_veh", "stored_usagers": "id_usager::VARCHAR"}
 
+
+def breaks_a_limit(table: str) -> str:
+    return " OR ".join(_outside(column, *limits[-2:]) for name, column, *limits in _RULES if name == table)
+
+
 CHECK_RULE_VIOLATIONS = " UNION ALL ".join(_violations(*rule) for rule in _RULES)
 
 OUT_OF_RANGE_VALUES = " UNION ALL ".join(

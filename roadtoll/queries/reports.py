@@ -1,8 +1,10 @@
 """Reports on stored Gold. Each first stores the part of Gold that it reads."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadtoll.analyses import gold as analyses
 from roadtoll.plans import gold as jobs
@@ -11,6 +13,7 @@ from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.layer import Layer, Snapshot
 from roadtoll.sources.scratch import new_layer
 from roadtoll.tables import facts
+from roadtoll.tables.layout import Selection
 
 
 def _stored_accident_fact(inputs: Inputs) -> Layer:
@@ -50,3 +53,18 @@ def gold_headline_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_link_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Gold, and check that its persons reach the same accident directly and through their vehicle."""
     return reports.audit_links(_stored_gold(Inputs(spark, data_dir, verify=True)), new_layer(spark, "reports"))
+
+
+def gold_selective_reads(spark: SparkSession, data_dir: str, **requests: Selection) -> DataFrame:
+    """Build Gold, and fetch the accidents of a commune, of a week, of both, and the worst of each year."""
+    inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "gold")
+    jobs.build_gold(inputs.silver, inputs, layer, inputs.bronze)
+    gold = layer.snapshot()
+    requests = requests or {
+        "commune": Selection(com_code="79001"),
+        "period": Selection(period=(date(2020, 12, 28), date(2021, 1, 3))),
+        "commune_period": Selection(com_code="58001", period=(date(2021, 6, 1), date(2021, 6, 30))),
+        "accident": Selection(numbers=analyses.worst_of_each_year(gold)),
+    }
+    answers = {name: analyses.fetch_accidents(gold, selection) for name, selection in requests.items()}
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("request"), "*") for name, rows in answers.items()))

@@ -77,3 +77,22 @@ FROM (
     FROM ({USER_CATEGORY_VULNERABILITY})
 )
 """
+
+GOLD_SELECTIVE_READS = f"""
+WITH {ACCIDENTS}, {PERSONS},
+described AS (
+    SELECT num_acc, strftime(date_accident, '%Y%m%d')::INT AS date_id, a.score AS score_gravite_total, c.com_code,
+        com_arm_name, epci_code,
+        (SELECT coalesce(string_agg(num_veh, ',' ORDER BY num_veh), '') FROM stored_vehicules v
+            WHERE v.num_acc = a.num_acc) AS vehicules,
+        (SELECT count(*) FROM persons p WHERE p.num_acc = a.num_acc) AS nb_usagers_lies,
+        (SELECT coalesce({total("p.score")}, 0) FROM persons p WHERE p.num_acc = a.num_acc) AS score_usagers
+    FROM accidents a LEFT JOIN communes c ON c.com_code = a.com_code
+    LEFT JOIN ({DIM_GEOGRAPHIE}) g ON g.com_code = c.com_code
+)
+SELECT 'commune' AS request, * FROM described WHERE com_code = '79001'
+UNION ALL SELECT 'period', * FROM described WHERE date_id BETWEEN 20201228 AND 20210103
+UNION ALL SELECT 'commune_period', * FROM described WHERE com_code = '58001' AND date_id // 100 = 202106
+UNION ALL SELECT 'accident', * FROM described
+    QUALIFY row_number() OVER (PARTITION BY date_id // 10000 ORDER BY score_gravite_total DESC, num_acc) = 1
+"""

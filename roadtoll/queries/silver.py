@@ -1,16 +1,39 @@
 """The Silver tables and the jobs that load them."""
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadtoll.analyses import grains
+from roadtoll.functions.dates import is_before
+from roadtoll.operators.membership import separate_by_keys
 from roadtoll.plans import silver as jobs
-from roadtoll.schemas import STORED_TABLES
+from roadtoll.plans.colocation import ColocatedSilver, colocate
+from roadtoll.plans.constraints import load_constrained, row_statuses
+from roadtoll.plans.migration import alter_table, append_converted
+from roadtoll.schemas import STORED_TABLES, STORED_USAGERS, STORED_VEHICULES
+from roadtoll.sources.alterations import Add, Rename, Retype
 from roadtoll.sources.inputs import Inputs, Silver
-from roadtoll.sources.scratch import new_layer
+from roadtoll.sources.scratch import materialize, new_layer, new_workspace
 from roadtoll.tables import silver
 from roadtoll.tables.triage import accepted_rows
 
+_MIGRATION = {
+    STORED_VEHICULES: [
+        Rename("nb_occupants_tc", "nb_occupants"),
+        Retype("nb_occupants", "bigint"),
+        Retype("sens_circulation", "string"),
+        Add("load_no", "int"),
+    ],
+    STORED_USAGERS: [Retype("equipement_securite", "int"), Add("load_no", "int")],
+}
+
+
+def _colocated(spark: SparkSession, data_dir: str) -> ColocatedSilver:
+    return colocate(Inputs(spark, data_dir, verify=True).silver, new_layer(spark, "colocated"))
+
 
 def silver_row_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether Silver accepts each Bronze row, and quarantine the others with the reason."""
@@ -47,6 +70,13 @@ def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_silver(inputs.bronze, inputs.codebook, new_layer(spark, "silver"))
 
 
+def silver_row_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh Silver, and give the rows into and out of each unpacking and deduplication, as counted on the way."""
+    inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "silver")
+    jobs.refresh_silver(inputs.bronze, inputs.codebook, layer)
+    return jobs.row_accounts(layer.snapshot())
+
+
 def silver_incremental_load(spark: SparkSession, data_dir: str, mark: datetime = datetime(2016, 1, 1)) -> DataFrame:
     """Add the accidents loaded after `mark` to a copy of the stored tables, and tell where each came from."""
     inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "silver")
@@ -60,3 +90,45 @@ def silver_cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir, verify=True)
     numbers = jobs.delivered_numbers(inputs.bronze)
     return jobs.delete_accidents(numbers, inputs.silver, new_layer(spark, "silver"), STORED_TABLES)
+
+
+def silver_constrained_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored rows that keep the range rules and foreign keys, and give every row's status."""
+    return row_statuses(load_constrained(spark, data_dir, new_workspace(spark, "silver")))
+
+
+def silver_schema_migration(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = datetime(2020, 1, 1)
+) -> DataFrame:
+    """Store vehicles and persons in two loads, alter their columns in between, and read both loads as one."""
+    stored, layer = Inputs(spark, data_dir, verify=True).silver, new_layer(spark, "silver")
+    early = materialize(stored.accidents.where(is_before("date_chargement", second_load_from)).select("num_acc"))
+    first_load, second_load = {}, {}
+    for table, rows in zip(_MIGRATION, (stored.vehicules, stored.usagers)):
+        first_load[table], second_load[table] = separate_by_keys(rows, early, "num_acc", spread_by=table.key[-1])
+
+    with layer.update() as update:
+        update.replace_all(first_load)
+    altered = [alter_table(layer, table, changes) for table, changes in _MIGRATION.items()]
+    append_converted(layer, second_load, load_no=F.lit(2))
+
+    named = (layer.read(table).withColumn("table_name", F.lit(table.name)) for table in altered)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named).select(
+        *("table_name", "num_acc", "num_veh", "id_usager"),
+        *("load_no", "sens_circulation", "nb_occupants", "equipement_securite"),
+    )
+
+
+def colocated_person_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver in buckets, and join each person to their vehicle, accident and road without a shuffle."""
+    return _colocated(spark, data_dir).per_accident(grains.persons_in_context)
+
+
+def colocated_accident_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver in buckets, and sum persons up to vehicles and both up to accidents without a shuffle."""
+    return _colocated(spark, data_dir).per_accident(grains.accident_totals_by_link)
+
+
+def colocated_department_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver in buckets, and count persons, vehicles, accidents and deaths per department along its links."""
+    return grains.linked_totals_by_department(colocated_accident_totals(spark, data_dir))

@@ -1,10 +1,13 @@
 """What the Silver queries return, in DuckDB SQL."""
 
+from roadtoll.queries.quality_sql import breaks_a_limit
 from roadtoll.queries.sql_parts import (
     ACCEPTED,
+    ACCIDENTS,
     FULL_COMMUNE_CODE,
     HOUR,
     MINUTE,
+    PERSON_SCORE,
     POSITION,
     TRIAGE,
     VALID_POSITION,
@@ -13,6 +16,7 @@ from roadtoll.queries.sql_parts import (
     count,
     number,
     pieces,
+    total,
     whole,
 )
 
@@ -98,6 +102,18 @@ SILVER_FULL_REFRESH = " UNION ALL ".join(
     ]
 )
 
+_ACCEPTED_ROWS = f"WITH {ACCEPTED} SELECT count(*) FROM accepted"
+
+SILVER_ROW_ACCOUNTS = " UNION ALL ".join(
+    f"SELECT '{step}' AS step, ({before}) AS nb_rows_in, ({after}) AS nb_rows_out"
+    for step, before, after in [
+        ("triage", "SELECT count(*) FROM raw_accidents", _ACCEPTED_ROWS),
+        ("unpack_vehicules", _ACCEPTED_ROWS, _accepted_items("num_veh")),
+        ("deduplicate_vehicules", _accepted_items("num_veh"), f"SELECT count(*) FROM ({SILVER_VEHICULES})"),
+        ("unpack_usagers", _ACCEPTED_ROWS, _accepted_items("an_nais")),
+    ]
+)
+
 SILVER_INCREMENTAL_LOAD = f"""
 WITH new_rows AS (FROM raw_accidents WHERE load_timestamp > TIMESTAMP '2016-01-01')
 SELECT num_acc, 'stored' AS origin, NULL::BIGINT AS source_row_id, date_accident, departement_code,
@@ -128,3 +144,74 @@ FROM unnest(['stored_accidents', 'stored_lieux', 'stored_vehicules', 'stored_usa
 LEFT JOIN fates ON fates.table_name = name
 GROUP BY name
 """
+
+
+def _status(table: str, is_orphan: str = "false", has_rejected_parent: str = "false") -> str:
+    return f"""'{table}' AS table_name, CASE WHEN {breaks_a_limit(table)} THEN 'invalid' WHEN {is_orphan} THEN 'orphan'
+        WHEN {has_rejected_parent} THEN 'parent_rejected' ELSE 'published' END AS status"""
+
+
+SILVER_CONSTRAINED_LOAD = f"""
+WITH a AS (
+    SELECT table_name, num_acc, IF((latitude IS NULL) != (longitude IS NULL), 'invalid', status) AS status
+    FROM (SELECT *, {_status("stored_accidents")} FROM stored_accidents)
+),
+l AS (
+    SELECT num_acc, {_status("stored_lieux", "a.status IS NULL", "a.status != 'published'")}
+    FROM stored_lieux LEFT JOIN a USING (num_acc)
+),
+v AS (
+    SELECT num_acc, num_veh, {_status("stored_vehicules", "a.status IS NULL", "a.status != 'published'")}
+    FROM stored_vehicules LEFT JOIN a USING (num_acc)
+),
+u AS (
+    SELECT num_acc, num_veh, id_usager, {_status("stored_usagers", "is_orphan", "has_rejected_parent")}
+    FROM (
+        SELECT p.*, a.status IS NULL OR (p.num_veh IS NOT NULL AND v.status IS NULL) AS is_orphan,
+            a.status != 'published' OR v.status != 'published' AS has_rejected_parent
+        FROM stored_usagers p LEFT JOIN a ON a.num_acc = p.num_acc
+        LEFT JOIN v ON v.num_acc = p.num_acc AND v.num_veh = p.num_veh
+    )
+)
+FROM a UNION ALL BY NAME FROM l UNION ALL BY NAME FROM v UNION ALL BY NAME FROM u
+"""
+
+_LOAD_NO = """IF(
+    num_acc IN (SELECT num_acc FROM stored_accidents WHERE date_chargement < TIMESTAMP '2020-01-01'), NULL, 2
+) AS load_no"""
+
+SILVER_SCHEMA_MIGRATION = f"""
+SELECT 'stored_vehicules' AS table_name, num_acc, num_veh, {_LOAD_NO}, sens_circulation::VARCHAR AS sens_circulation,
+    nb_occupants_tc::BIGINT AS nb_occupants
+FROM stored_vehicules
+UNION ALL BY NAME
+SELECT 'stored_usagers' AS table_name, num_acc, num_veh, id_usager, {_LOAD_NO},
+    {whole("equipement_securite")} AS equipement_securite
+FROM stored_usagers
+"""
+
+COLOCATED_PERSON_CONTEXT = """
+SELECT id_usager, num_acc, num_veh, categorie_usager, gravite, categorie_vehicule, manoeuvre, date_accident,
+    departement_code, luminosite, categorie_route
+FROM stored_usagers JOIN stored_vehicules USING (num_acc, num_veh) JOIN stored_accidents USING (num_acc)
+LEFT JOIN stored_lieux USING (num_acc)
+"""
+
+COLOCATED_ACCIDENT_TOTALS = f"""
+WITH {ACCIDENTS},
+occupied AS (
+    SELECT num_acc, num_veh, count(*) AS seated, {count("gravite = 2")} AS dead, {total(PERSON_SCORE)} AS points
+    FROM ({COLOCATED_PERSON_CONTEXT}) GROUP BY ALL
+)
+SELECT num_acc, departement_code, vehicles AS nb_vehicules, persons AS nb_usagers_total, killed AS nb_tues_total,
+    score AS score_gravite_total, count(num_veh) AS nb_vehicules_occupes,
+    {total("coalesce(seated, 0)")} AS nb_usagers_lies, {total("coalesce(dead, 0)")} AS nb_tues_lies,
+    coalesce(max(points), 0) AS score_pire_vehicule
+FROM accidents LEFT JOIN occupied USING (num_acc) GROUP BY ALL
+"""
+
+COLOCATED_DEPARTMENT_DEATHS = f"""
+SELECT departement_code, count(*) AS nb_lignes, count(DISTINCT (num_acc, num_veh)) AS nb_vehicules,
+    count(DISTINCT num_acc) AS nb_accidents, {count("gravite = 2")} AS nb_tues
+FROM ({COLOCATED_PERSON_CONTEXT}) GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from roadtoll.cli import main
 from roadtoll.queries import catalogue
 from roadtoll.sources.layer import Layer
 from tests.comparison import rows_of
-from tests.datasets import odd_tables, write_file
+from tests.datasets import odd_tables, write_file, write_inputs
 
 
 def test_list_describes_every_query_in_a_line(capsys):
@@ -29,6 +29,8 @@ def test_from_first_delivery_to_analysis(spark, tmp_path):
     roadtoll("run")
     roadtoll("nightly", "csv", tmp_path / "monday.csv")
     roadtoll("report")
+    roadtoll("fetch", "--period", "2016-01-01", "2016-01-31", "--number", "1", "9", "--output", tmp_path / "fetched")
+    assert rows_of(spark.read.parquet(str(tmp_path / "fetched")), "num_acc", "score_gravite_total") == [("1", 110)]
 
     body = json.dumps({"records": [{"fields": record}, {"fields": record | {"num_acc": "2", "hrmn": "2300"}}]})
     write_file(tmp_path / "tuesday.parquet", schemas.API_PAGES, [{"page_id": 1, "http_status": 200, "body": body}])
@@ -45,3 +47,19 @@ def test_from_first_delivery_to_analysis(spark, tmp_path):
     weekly = Layer(spark, str(home / "marts")).read(schemas.WEEKLY_MART)
     assert rows_of(weekly, "annee", "semaine_annee", "nb_accidents", "nb_tues") == [(2016, 1, 2, 2)]
     assert rows_of(spark.read.parquet(str(tmp_path / "hours")), "heure", "nb_victimes") == [(8, 2), (23, 2)]
+
+
+def test_a_record_of_two_lines_lands_and_can_be_withdrawn(spark, tmp_path):
+    """The record is made up."""
+    home = write_inputs(tmp_path / "warehouse", {})
+    record = {"num_acc": "1", "date": "2016-01-04", "adr": '"first line\nsecond line"'}
+    lines = [schemas.EXPORT.columns, [record.get(column, "") for column in schemas.EXPORT.columns]]
+    (tmp_path / "monday.csv").write_text("\n".join(map(";".join, lines)))
+    (tmp_path / "withdrawn.txt").write_text("1\n")
+    main(["land", "multiline-csv", str(tmp_path / "monday.csv"), "--source", home])
+    main(["correct", "--withdraw", str(tmp_path / "withdrawn.txt"), "--source", home])
+
+    silver = Layer(spark, f"{home}/silver")
+    assert rows_of(silver.snapshot(1).read(schemas.ACCIDENTS), "adresse") == [("first line\nsecond line",)]
+    assert silver.read(schemas.ACCIDENTS).isEmpty()
+    assert Layer(spark, f"{home}/marts").read(schemas.WEEKLY_MART).isEmpty()

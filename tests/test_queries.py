@@ -28,6 +28,7 @@ UNSTATED_COLUMNS = {
     "fait_vehicules": ("vehicule_id", "accident_fk", "vehicule_type_id"),
     "fait_usagers": ("vehicule_fk", "accident_fk"),
     "marts_refresh": ("duree_secondes",),
+    "medallion_corrections": ("accident_id_before", "accident_id"),
 }
 
 # These are compared with plain Python, exact figures or held-out data in the other test modules.
@@ -35,9 +36,10 @@ WITHOUT_STATEMENT = {
     "bronze_ingest_csv",
     "bronze_ingest_api",
     "api_records",
+    "api_field_discovery",
     "unreadable_deliveries",
     "medallion_nightly_load",
-    "school_holiday_effect",
+    "usual_holiday_effect",
     "approx_distinct_profile",
     "approx_load_delay_quantiles",
     "gold_rule_violations",
