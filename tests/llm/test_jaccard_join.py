@@ -20,7 +20,7 @@ def families(seed: int) -> list[str]:
     chain, long = [prose(rng, 120)], prose(rng, 160).split()
     for _ in range(50):
         chain.append(edited(rng, chain[-1], rng.randrange(1, 3)))
-    stars = [edited(rng, base, rng.randrange(5)) for base in (prose(rng, size) for size in (40, 150)) for _ in range(30)]
+    stars = [edited(rng, base, rng.randrange(5)) for base in (prose(rng, 40), prose(rng, 150)) for _ in range(30)]
     stretches = [" ".join(long[rng.randrange(30) :][: rng.choice([11, 12, 13, 60, 66, 70, 130])]) for _ in range(70)]
     return chain + stars + stretches
 
