@@ -23,7 +23,7 @@ def record(row_id: int, number: str, day: str, commune: str, injuries: str = "1,
     return {"row_id": row_id, "num_acc": number, "date": day, **coded, **place, **lists, **others}
 
 
-UNTOUCHED = [record(number, f"old {number}", f"2014-05-{number:02}", "01001") for number in range(1, 10)]
+UNTOUCHED = [record(number, f"old {number}", f"2014-05-{number:02}", "01001") for number in range(1, 8)]
 WRONG = [
     record(11, "worst", "2012-01-02", "01001", "2,2"),
     record(12, "moved", "2016-03-01", "01002"),
