@@ -8,7 +8,7 @@ from roadtoll.llm.arrays import mix, offsets_of, owners, pair_hash, ranges, star
 from roadtoll.llm.texts import Texts
 
 
-def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: Texts, width: int, key: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes of each text's runs of `width` words, ignoring the case of A to Z, as offsets and hashes.
 
     Each set is sorted. A text of fewer words has them all as its one shingle, and a text without words has none.
@@ -17,7 +17,7 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     # Blanks after each text complete the shingle of a short one.
     slots = offsets_of(words.counts + width - 1)
     spaced = np.zeros(slots[-1] + width - 1, np.uint64)
-    spaced[ranges(slots[:-1], words.counts)] = words.hashes()
+    spaced[ranges(slots[:-1], words.counts)] = words.hashes(key)
     chained = spaced[: slots[-1]]
     for shift in range(1, width):
         chained = pair_hash(chained, spaced[shift : shift + slots[-1]])

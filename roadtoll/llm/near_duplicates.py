@@ -13,7 +13,7 @@ joins for near duplicate detection", 2008), so no link is lost.
 import itertools
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roadtoll.llm.arrays import list_array, list_sums, mix
 from roadtoll.llm.components import connected_components
 from roadtoll.llm.minhash import band_keys, shingle_sets, signatures
-from roadtoll.llm.tasks import identified, map_slices
+from roadtoll.llm.tasks import corpus_key, identified, map_slices
 from roadtoll.llm.texts import Texts
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
@@ -55,15 +55,15 @@ class Resemblance:
     def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
         return 100 * common >= self.percent * (size + other_size - common)
 
-    def sketch(self, batch: pa.RecordBatch) -> list:
-        offsets, shingles = shingle_sets(Texts.from_arrow(batch["text"]), self.shingle_words)
+    def sketch(self, key: int, batch: pa.RecordBatch) -> list:
+        offsets, shingles = shingle_sets(Texts.from_arrow(batch["text"]), self.shingle_words, key)
         keys = band_keys(signatures(offsets, shingles, self.n_bands * self.band_values), self.n_bands)
         digests = [list_sums(values, offsets).view(np.int64) for values in (shingles, mix(shingles))]
         buckets = list_array(np.arange(len(offsets)) * self.n_bands, keys.ravel().view(np.int64))
         return [batch["doc_id"], np.diff(offsets), *digests, buckets]
 
-    def full_sets(self, batch: pa.RecordBatch) -> list:
-        offsets, shingles = shingle_sets(Texts.from_arrow(batch["text"]), self.shingle_words)
+    def full_sets(self, key: int, batch: pa.RecordBatch) -> list:
+        offsets, shingles = shingle_sets(Texts.from_arrow(batch["text"]), self.shingle_words, key)
         return [batch["doc_id"], list_array(offsets, shingles.view(np.int64))]
 
 
@@ -78,11 +78,12 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
 
 
 def _groups(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    sketches = settle(map_slices(docs, resemblance.sketch, _SKETCH))
+    key = corpus_key(docs)
+    sketches = settle(map_slices(docs, partial(resemblance.sketch, key), _SKETCH))
     representatives = settle(first_per_key(sketches.where("n_shingles > 0"), _SET_DIGEST, ["doc_id"]))
     members = _settle_narrow(_members_of_shared_buckets(representatives))
     candidates = narrowed(docs, members, "doc_id")
-    sets = settle(map_slices(candidates, resemblance.full_sets, "doc_id long, shingles array<long>"))
+    sets = settle(map_slices(candidates, partial(resemblance.full_sets, key), "doc_id long, shingles array<long>"))
 
     groups = representatives.join(_link_by_stars(members, sets, resemblance), "doc_id", "left")
     groups = groups.select(*_SET_DIGEST, F.coalesce("component_id", "doc_id").alias("component_id"))

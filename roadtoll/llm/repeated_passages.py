@@ -3,10 +3,12 @@
 Recompression gives equal passages the same interior symbols. A first census counts the high-level symbols of the
 corpus. A window that holds a symbol seen nowhere else can't be a repeat, which clears most of the text. The
 windows whose symbols are all shared are named as a whole, and a second census finds each one's first document.
+All names stem from a secret key that is drawn for each run, so nobody can publish words that will share a name.
 """
 
+import secrets
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,7 @@ class _Search:
 
     window: int
     n_buckets: int
+    key: int = field(default_factory=lambda: secrets.randbits(64))
 
     def symbol_ballot(self, rows: pa.Table) -> Ballot:
         return _ParsedShard(rows, self).symbol_ballot
@@ -82,7 +85,7 @@ class _ParsedShard:
         self._search = search
         self._ids = rows["doc_id"].to_numpy()
         self.words = Texts.from_arrow(rows["text"]).words()
-        self._tokens = self.words.hashes()
+        self._tokens = self.words.hashes(search.key)
         symbols = interior_symbols(self._tokens, search.window, MIN_SYMBOL_WORDS)
         owners = np.concatenate([[-1], self.words.owners, [-2]])
         self._symbols = symbols.take(np.flatnonzero(owners[symbols.context_starts + 1] == owners[symbols.context_ends]))

@@ -36,6 +36,12 @@ def identified(docs: DataFrame, *others) -> DataFrame:
     return id_and_text(docs, *others).where(F.col("doc_id").isNotNull())
 
 
+def corpus_key(docs: DataFrame) -> int:
+    """A key for hashing words that is the same in every run, but that no author can know: every text changes it."""
+    share = F.conv(F.substring(F.sha2("text", 256), 1, 16), 16, 10).cast("decimal(28, 0)")
+    return int(docs.agg(F.sum(share)).first()[0] or 0) % 2**64
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors. One that was loaded from an archive is there already."""
     context = spark.sparkContext

@@ -90,14 +90,14 @@ class Texts:
             hashes ^= hashes >> 29
         return mix(hashes)
 
-    def hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each whole stretch of `data`."""
-        hashes = pair_hash(mix(self.heads(starts, lengths)), lengths)
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray, key: int = 0) -> np.ndarray:
+        """A 64-bit hash of each whole stretch of `data`. Whoever knows the `key` can write stretches that collide."""
+        hashes = pair_hash(mix(self.heads(starts, lengths), key), lengths)
         long = np.flatnonzero(lengths > 8)
         n_parts = (lengths[long] - 1) // 8
         stretch, skipped = np.repeat(long, n_parts), 8 * ranges(np.ones_like(long), n_parts)
         parts = self.heads(starts[stretch] + skipped, lengths[stretch] - skipped)
-        hashes[long] += list_sums(pair_hash(mix(parts), skipped, seed=1), offsets_of(n_parts))
+        hashes[long] += list_sums(pair_hash(mix(parts, key), skipped, seed=1), offsets_of(n_parts))
         return hashes
 
 
@@ -122,8 +122,8 @@ class Words:
         """The number of each word's text."""
         return owners(self.counts)
 
-    def hashes(self) -> np.ndarray:
-        return self.texts.hashes(self.starts, self.ends - self.starts)
+    def hashes(self, key: int = 0) -> np.ndarray:
+        return self.texts.hashes(self.starts, self.ends - self.starts, key)
 
     def numbered(self) -> tuple[np.ndarray, Texts]:
         """Each word's place among the distinct words, which are compared byte by byte, and those words."""

@@ -12,6 +12,8 @@ Docs = list[tuple[int | None, str | None]]
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Ünï çödé\u00a0nbsp 😀 \u2003 İ ΣΑΣ"]
 ODD_TEXTS += ["a " * 300, "x" * 3000, "\x00 \x1c\x85"]
+# Two words whose hashes are equal under the key 0.
+COLLIDING_WORDS = ["w077188", "JLQNwsby"]
 # Names that the operators use for columns of their own.
 CLASHING = "shard bucket score findings kept n_tokens component_id owner group _salt a.b".split()
 

@@ -11,7 +11,7 @@ from roadtoll.llm.queries import jaccard_join
 from roadtoll.llm.voronoi import ShingleSets, join_region
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, read_docs
+from tests.llm.corpora import COLLIDING_WORDS, ODD_TEXTS, edited, frame, prose, read_docs
 
 
 def families(seed: int) -> list[str]:
@@ -76,8 +76,7 @@ def test_classes_equal_brute_force_when_regions_exceed_a_task(spark, count_links
     rng = random.Random(2)
     words = [f"t{number}" for number in range(12)]
     at_threshold = [" ".join(words), " ".join(words[:-1]).upper(), " ".join(words[:-2]), "x y", "X\ny", "x y z"]
-    # These two words have the same 64-bit hash.
-    colliding = ["one w077188 two", "one JLQNwsby two"]
+    colliding = [f"one {word} two" for word in COLLIDING_WORDS]
     long = prose(rng, 30_000)
     texts = [*families(3), *families(3)[:9], *at_threshold, *colliding, *ODD_TEXTS * 2, long, edited(rng, long, 300)]
     docs = list(zip([-(2**63), 2**63 - 1, *rng.sample(range(-999, 999), len(texts) - 2)], texts))

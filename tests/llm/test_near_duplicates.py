@@ -12,7 +12,7 @@ from roadtoll.llm.queries import near_dedup
 from roadtoll.llm.texts import Texts
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, read_docs
+from tests.llm.corpora import COLLIDING_WORDS, ODD_TEXTS, edited, frame, prose, read_docs
 
 
 @pytest.mark.parametrize("n_shingles", [4, 40, 400])
@@ -33,7 +33,7 @@ def test_groups_equal_brute_force_on_chains_families_and_odd_texts(spark):
         chain.append(edited(rng, chain[-1], 3))
     family = [edited(rng, base, rng.randrange(1, 8)) for _ in range(80)]
     at_threshold = ["a b c d e f g h", "A b c d e f G", "p q r s t u v", "p q r s t u", "x y", "X\ny", "x y z"]
-    texts = [*chain, *family, *family[:5], *at_threshold, *ODD_TEXTS, *ODD_TEXTS, prose(rng, 50_000)]
+    texts = [*chain, *family, *family[:5], *at_threshold, *COLLIDING_WORDS, *ODD_TEXTS, *ODD_TEXTS, prose(rng, 50_000)]
     docs = list(zip(rng.sample(range(-1000, 1000), len(texts)), texts))
     groups = near_duplicate_groups(frame(spark, [*docs, docs[0], (None, base)]))
     assert rows_of(groups) == brute_force.near_duplicate_groups([*docs, docs[0]])

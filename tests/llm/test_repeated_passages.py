@@ -4,13 +4,15 @@ import random
 import numpy as np
 import pytest
 
+from roadtoll.llm import census
 from roadtoll.llm.arrays import mix
 from roadtoll.llm.queries import passage_dedup
 from roadtoll.llm.recompression import interior_symbols
 from roadtoll.llm.repeated_passages import _Search, remove_repeated_passages
 from tests.comparison import rows_of
+from tests.executions import recorded
 from tests.llm import brute_force
-from tests.llm.corpora import documents_table, frame, patchwork, prose, read_docs
+from tests.llm.corpora import COLLIDING_WORDS, documents_table, frame, patchwork, prose, read_docs
 
 
 @pytest.mark.parametrize("alphabet", [2, 3, 1000])
@@ -40,6 +42,21 @@ def test_cuts_what_brute_force_cuts(spark, window, shard_bytes):
         assert row.n_removed or row.text == dict(docs)[row.doc_id]
 
 
+def test_relays_give_the_same_cuts_with_rows_in_proportion_to_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(census, "FAN_OUT", 5)
+    docs = patchwork(seed=1)
+    n_shards = census.Shards(frame(spark, docs), ["doc_id"], 1500).count
+    with recorded(spark) as executions:
+        rows = remove_repeated_passages(frame(spark, docs), shard_bytes=1500).collect()
+    assert sorted((r.doc_id, r.n_words, brute_force.words(r.text)) for r in rows) == brute_force.kept_words(docs, 13)
+    assert n_shards > 25 and max(executions[-1].shuffled_rows()) < 8 * n_shards
+
+
+def test_words_that_were_made_to_collide_are_no_repeat(spark):
+    docs = [(doc_id, f"a b c d e f {word} g h i j k l") for doc_id, word in enumerate(COLLIDING_WORDS)]
+    assert rows_of(remove_repeated_passages(frame(spark, docs)), "doc_id", "text") == docs
+
+
 def test_a_shard_votes_alike_in_whatever_order_its_rows_arrive():
     docs, search = patchwork(seed=0), _Search(window=13, n_buckets=3)
     ballots = [search.symbol_ballot(documents_table(rows)).rows(shard=0) for rows in (docs, docs[::-1])]
