@@ -10,28 +10,26 @@ The counts of all tokens stay in a table. Only the network and a fixed number of
 
 import copy
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import list_array, list_sums, mix, offsets_of, ranges
 from roadtoll.llm.frequent import most_frequent
 from roadtoll.llm.log_bilinear import LogBilinear, Trainer
-from roadtoll.llm.tasks import Output, id_and_text, map_slices, slices
+from roadtoll.llm.tasks import Output, corpus_key, id_and_text, map_slices, slices
 from roadtoll.llm.texts import Texts
+from roadtoll.operators.joins import join_to_parents
 from roadtoll.sources.scratch import settle
 
 SMOOTHING = 0.5
+# The rate falls to a quarter of this by the end of the training.
 LEARNING_RATE = 0.15
-# A corpus with fewer tokens is passed over several times.
-MIN_EXAMPLES, MAX_PASSES = 1_000_000, 4
 
 
 @dataclass(frozen=True)
@@ -55,12 +53,12 @@ class Alphabet:
 class _Tokens:
     """The tokens of some texts: a hash of each, its first bytes, and where each text's tokens begin."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, hash_key: int):
         words = Texts.from_arrow(texts).lower().words()
         self.offsets = offsets_of(words.counts + 1)
         self.keys, self.heads = np.zeros(self.offsets[-1], np.int64), np.zeros(self.offsets[-1], np.uint64)
         places = ranges(self.offsets[:-1], words.counts)
-        self.keys[places] = words.hashes().view(np.int64)
+        self.keys[places] = words.hashes(hash_key).view(np.int64)
         self.heads[places] = words.texts.heads(words.starts, words.ends - words.starts)
 
 
@@ -68,6 +66,7 @@ class _Tokens:
 class _Coder:
     """Turns tokens into the network's symbols. `frequent_keys` and `frequent_counts` are in order of frequency."""
 
+    hash_key: int
     frequent_keys: np.ndarray
     frequent_counts: np.ndarray
     predicted: Alphabet
@@ -98,7 +97,7 @@ class _Scorer:
 
     def partial_scores(self, batch: pa.RecordBatch) -> list:
         """All that needs no count of a rare token, and these tokens."""
-        tokens = _Tokens(batch["text"])
+        tokens = _Tokens(batch["text"], self.coder.hash_key)
         ranks, contexts, symbols = self.coder.code(tokens)
         log_probabilities = self.network.log_scores(contexts, symbols) - self.log_normalisers[tuple(contexts)]
         log_counts = np.append(np.log10(self.coder.frequent_counts + SMOOTHING), 0)[ranks]
@@ -133,8 +132,8 @@ class LanguageModel:
         partial = map_slices(id_and_text(docs), lambda batch: scorer.value.partial_scores(batch), schema)
         partial = settle(partial.withColumn("row", F.monotonically_increasing_id()))
 
-        # No key of this join can be hot in the training corpus: it would be one of the frequent tokens.
-        rare = partial.select("row", F.explode("rare").alias("key")).join(self.counts, "key")
+        rare = partial.select("row", F.explode("rare").alias("key"))
+        rare = join_to_parents(rare, self.counts, ["key"], spread_by="row")
         rare = rare.groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("logs"))
         n_unknown = F.col("n_rare") - F.zeroifnull("n")
         log_counts = F.col("log_counts") + F.zeroifnull("logs") + n_unknown * math.log10(SMOOTHING)
@@ -155,26 +154,30 @@ def train_language_model(
     predicted: Alphabet = Alphabet(3072, 1024, n_bytes=4),
     context: tuple[Alphabet, ...] = (Alphabet(512, 511, n_bytes=3), Alphabet(64, 127, n_bytes=2)),
     dimensions: int = 16,
-    n_averagings: int = 3,
+    n_passes: int = 1,
+    n_averagings: int = 4,
+    tokens_per_shard: int = 1 << 20,
     n_frequent: int = 1 << 18,
 ) -> LanguageModel:
     """Count and learn from every token of `docs`. Without any, all classes are equally likely.
 
-    Each task trains a copy of the network on its documents, and the copies are averaged. The network, unlike the
-    counts, therefore depends slightly on how the documents are partitioned.
+    A hash of each row deals it into a shard and gives it its place there. Each shard trains a copy of the network,
+    and the copies are averaged. So the model depends on the rows alone, not on how they are partitioned.
 
     Args:
         predicted, context: the symbols for a token, and for the tokens before it, nearest first. One normaliser
             is computed and broadcast for each combination of context symbols.
-        n_averagings: the documents are learned in this many parts, with an averaging after each.
+        n_passes: how often every token is learned from.
+        n_averagings: a pass takes the documents in this many parts, with an averaging after each.
         n_frequent: how many counts are broadcast at most. The others are joined.
     """
     docs = id_and_text(docs)
-    counts = settle(_count_tokens(docs, predicted))
+    hash_key = corpus_key(docs)
+    counts = settle(_count_tokens(docs, predicted, hash_key))
     frequent = most_frequent(counts, n_frequent)
     keys, classes, frequent_counts = (frequent[column].to_numpy() for column in ("key", "class", "n"))
     predicted, *context = (replace(one, n_tokens=min(one.n_tokens, len(keys))) for one in (predicted, *context))
-    coder = _Coder(keys, frequent_counts, predicted, tuple(context))
+    coder = _Coder(hash_key, keys, frequent_counts, predicted, tuple(context))
 
     in_class = np.zeros((predicted.n_classes, 2), np.int64)
     for number, *totals in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
@@ -185,16 +188,18 @@ def train_language_model(
     masses = np.concatenate([own_masses, in_class[:, 0] + SMOOTHING * (in_class[:, 1] + 1) - taken_out])
 
     network = LogBilinear([len(alphabet) + 1 for alphabet in context], masses / masses.sum(), dimensions)
-    n_passes = min(math.ceil(MIN_EXAMPLES / max(n_tokens, 1)), MAX_PASSES)
-    for part in range(n_averagings):
-        _learn_and_average(network, coder, docs.where(F.pmod(F.hash("doc_id"), n_averagings) == part), part, n_passes)
+    n_shards, n_steps = max(math.ceil(n_tokens / n_averagings / tokens_per_shard), 1), n_passes * n_averagings
+    dealt = docs.withColumns({"draw": F.xxhash64("doc_id", "text"), "shard": F.pmod("draw", F.lit(n_shards))})
+    for step in range(n_steps):
+        part = dealt.where(F.pmod(F.shiftright("draw", 32), F.lit(n_averagings)) == step % n_averagings)
+        _learn_and_average(network, coder, part, step, LEARNING_RATE / (1 + 3 * step / n_steps))
     scorer = _Scorer(coder, network, masses, _all_log_normalisers(docs.sparkSession, network))
     return LanguageModel(counts, n_tokens, n_distinct, scorer)
 
 
-def _count_tokens(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
+def _count_tokens(docs: DataFrame, alphabet: Alphabet, hash_key: int) -> DataFrame:
     def count(batch: pa.RecordBatch) -> list:
-        parts = (_Tokens(part["text"]) for part in slices([batch]))
+        parts = (_Tokens(part["text"], hash_key) for part in slices([batch]))
         tokens = [pa.table({"key": own.keys, "class": alphabet.classes(own.heads).astype(np.int32)}) for own in parts]
         counted = pa.concat_tables(tokens).group_by(["key", "class"], use_threads=False).aggregate([([], "count_all")])
         return counted.select(["key", "class", "count_all"]).columns
@@ -203,22 +208,21 @@ def _count_tokens(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
     return counts.groupBy("key", "class").agg(F.sum("n").alias("n"))
 
 
-def _learn_and_average(network: LogBilinear, coder: _Coder, docs: DataFrame, part: int, n_passes: int) -> None:
+def _learn_and_average(network: LogBilinear, coder: _Coder, docs: DataFrame, step: int, rate: float) -> None:
     output = Output(docs.sparkSession, "n long, parameters array<float>")
     shared = docs.sparkSession.sparkContext.broadcast((network, coder))
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n_examples = copy.deepcopy(shared.value[0]), 0
-        trainer = Trainer(own, LEARNING_RATE / (1 + part), seed=(part, TaskContext.get().partitionId()))
-        for batch in slices(batches):
-            _, contexts, symbols = shared.value[1].code(_Tokens(batch["text"]))
+    def learn(shard: pa.Table) -> pa.Table:
+        own, own_coder, n_examples = copy.deepcopy(shared.value[0]), shared.value[1], 0
+        trainer = Trainer(own, rate, seed=(step, shard["shard"][0].as_py()))
+        for batch in slices(shard.sort_by("draw").combine_chunks().to_batches()):
+            _, contexts, symbols = own_coder.code(_Tokens(batch["text"], own_coder.hash_key))
             n_examples += len(symbols)
-            for _ in range(n_passes):
-                trainer.learn(contexts, symbols)
-        if n_examples:
-            yield output.batch([[n_examples], [own.parameters]])
+            trainer.learn(contexts, symbols)
+        return output.table([[n_examples], [own.parameters]])
 
-    copies = docs.mapInArrow(learn, output.schema).select("n", F.posexplode("parameters").alias("place", "value"))
+    copies = docs.groupBy("shard").applyInArrow(learn, output.schema)
+    copies = copies.select("n", F.posexplode("parameters").alias("place", "value"))
     average = copies.groupBy("place").agg(F.expr("sum(n * double(value)) / sum(n)").alias("value")).toArrow()
     network.parameters[average["place"].to_numpy()] = average["value"].to_numpy()
     shared.destroy()

@@ -11,7 +11,7 @@ from roadtoll.llm.log_bilinear import LogBilinear
 from roadtoll.llm.queries import language_model_scores
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.brute_force import lower_words
-from tests.llm.corpora import ODD_TEXTS, frame, prose, read_docs
+from tests.llm.corpora import COLLIDING_WORDS, ODD_TEXTS, frame, prose, read_docs
 
 SMALL = {"predicted": Alphabet(30, 8, 2), "context": (Alphabet(30, 4, 2), Alphabet(30, 4, 2)), "n_frequent": 40}
 
@@ -83,6 +83,15 @@ def test_counts_of_frequent_and_rare_tokens_equal_brute_force_on_odd_rows(spark,
     assert all(-math.inf < score < 0 for (score,) in rows_of(scored, "score"))
 
 
+def test_scores_depend_on_the_rows_and_not_on_their_partitions(spark, training):
+    docs = frame(spark, [*training[-400:], (None, COLLIDING_WORDS[0])])
+    settings = {**SMALL, "tokens_per_shard": 4000, "n_averagings": 2}
+    models = (train_language_model(docs.repartition(n_partitions), **settings) for n_partitions in (1, 16))
+    one, other = (rows_of(model.score(frame(spark, [(-1, COLLIDING_WORDS[1]), *training[:20]]))) for model in models)
+    assert np.array(one) == pytest.approx(np.array(other), rel=1e-5)
+    assert one[0][:3] == (-1, 2, 1)
+
+
 def test_empty_tables(spark):
     untrained = train_language_model(frame(spark, []), **SMALL)
     assert rows_of(untrained.score(frame(spark, []))) == []
