@@ -5,7 +5,7 @@ import pytest
 
 from roadtoll.llm.ftrl import FtrlProximal
 from roadtoll.llm.queries import read_table, toxicity_scores
-from roadtoll.llm.toxicity import train_toxicity
+from roadtoll.llm.toxicity import _draw_sample, train_toxicity
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 
@@ -56,6 +56,16 @@ def test_the_model_depends_on_the_sample_bounds_but_not_on_partitions(training):
     assert not len(train_toxicity(docs, labels, max_features=1).weights)
 
 
+def test_a_tight_bound_on_features_keeps_the_rare_toxic_rows_and_the_calibration(spark):
+    docs = frame(spark, [(doc_id, "all texts are alike") for doc_id in range(5000)] * 2)
+    labels = spark.range(5000).selectExpr("id AS doc_id", "int(id % 100 = 0) AS toxic")
+    sample, shares = _draw_sample(docs, labels, max_rows=1000, max_features=100 * 13)
+    assert sorted(sample["toxic"].to_pylist()) == [0] * 100 + [1] * 50
+    assert shares == pytest.approx([100 / 4950, 1])
+    model = train_toxicity(docs, labels, max_rows_per_class=1000, max_features=200 * 13, steps=6000, alpha=0.5)
+    assert docs.select(model.score("text")).first()[0] == pytest.approx(0.01, rel=0.3)
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     model = train_toxicity(frame(spark, []), spark.createDataFrame([], LABELS))
     assert rows_of(frame(spark, [(1, "text")]).select(model.score("text"))) == [(0.5,)]
