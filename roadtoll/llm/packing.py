@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadtoll.llm.arrays import list_sums, pair_hash
 from roadtoll.llm.tasks import Output, id_and_text, map_slices
 from roadtoll.llm.texts import Texts
+from roadtoll.session import shuffle_partitions
 from roadtoll.sources.scratch import settle
 
 _PIECE_COLUMNS = ["doc_id", "source", "cluster_id", "piece_start", "n_tokens"]
@@ -66,7 +67,8 @@ def pack_documents(sized: DataFrame, capacity: int = 1024, *, pieces_per_group:
         return output.table([*group.select(_PIECE_COLUMNS).columns, *placed])
 
     grouped = pieces.withColumn("group", F.pmod(F.hash(*_PIECE_COLUMNS), n_groups))
-    return grouped.repartitionById(n_groups, "group").groupBy("group").applyInArrow(pack, output.schema)
+    n_tasks = min(n_groups, shuffle_partitions(sized.sparkSession))
+    return grouped.repartitionById(n_tasks, "group").groupBy("group").applyInArrow(pack, output.schema)
 
 
 def _in_packing_order(pieces: pa.Table) -> pa.Table:
