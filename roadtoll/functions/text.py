@@ -3,10 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadtoll.functions.values import sql_text
+
 # Space, tab, line breaks and the no-break space.
 PADDING = " \t\r\n\xa0"
 # What publishers write, in any case, where they have no value.
 BLANKS = ("", "nan", "none")
+# Typographic spaces, apostrophes and dashes, and the plain ones that they are read as.
+_TYPOGRAPHIC, _PLAIN = "\xa0’–", " '-"
+_WHOLE_NUMBER = r"(-?\d{1,9})(?:\.0++)?"
 
 
 def unpadded(text: Column | str) -> Column:
@@ -27,9 +32,13 @@ def padded(pattern: str) -> str:
     return any_padding + pattern + any_padding
 
 
+def _entire(pattern: str) -> str:
+    return rf"^{padded(pattern)}\z"
+
+
 def capture(text: Column | str, pattern: str) -> Column:
     """The first group of `pattern` if the whole text matches it, outer padding aside; else null."""
-    return F.nullif(F.regexp_extract(text, rf"^{padded(pattern)}\z", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(text, _entire(pattern), 1), F.lit(""))
 
 
 def number(text: Column | str) -> Column:
@@ -39,7 +48,7 @@ def number(text: Column | str) -> Column:
 
 def whole_number(text: Column | str) -> Column:
     """A number without fraction (`3`, `03`, `3.0`, `-1`), as an int."""
-    return capture(text, r"(-?\d{1,9})(?:\.0++)?").cast("int")
+    return capture(text, _WHOLE_NUMBER).cast("int")
 
 
 def fold_case(text: Column | str) -> Column:
@@ -49,7 +58,17 @@ def fold_case(text: Column | str) -> Column:
 
 def fold_wording(text: Column | str) -> Column:
     """As `fold_case`, also reading typographic apostrophes and dashes as plain ones."""
-    return F.translate(F.lower(unpadded(text)), "\xa0’–", " '-")
+    return F.translate(F.lower(unpadded(text)), _TYPOGRAPHIC, _PLAIN)
+
+
+def fold_wording_sql(text: str) -> str:
+    """`fold_wording` of an SQL expression."""
+    return f"translate(lower(btrim({text}, {sql_text(PADDING)})), {sql_text(_TYPOGRAPHIC)}, {sql_text(_PLAIN)})"
+
+
+def whole_number_sql(text: str) -> str:
+    """`whole_number` of an SQL expression."""
+    return f"int(nullif(regexp_extract({text}, {sql_text(_entire(_WHOLE_NUMBER))}, 1), ''))"
 
 
 def piece(text: Column | str, separator: str, position: int) -> Column:

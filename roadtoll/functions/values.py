@@ -1,7 +1,7 @@
 """Small general expressions: constant lookups, flags, rates and tiers."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,13 +22,24 @@ def lookup(key: Column | str, entries: Mapping, value_type: str) -> Column:
     return F.try_element_at(constant, as_column(key).cast("string"))
 
 
-def out_of_line(value: Column | str, expression: Callable[[Column], Column]) -> Column:
-    """`expression(value)`, interpreted instead of compiled. Meant for bulky branches that are rarely taken.
+def lookup_sql(key: str, entries: Mapping, value_type: str) -> str:
+    """`lookup` of an SQL expression. A bulky expression is built much faster from text than call by call."""
+    constant = f"from_json({sql_text(json.dumps(dict(entries)))}, 'map<string,{value_type}>')"
+    return f"try_element_at({constant}, string({key}))"
+
+
+def sql_text(text: str) -> str:
+    """Any text as an SQL constant, written so that no setting of the parser changes it."""
+    return f"string(X'{text.encode().hex()}')"
+
+
+def out_of_line(value: str, function: str) -> str:
+    """An SQL lambda applied to a value, interpreted instead of compiled. For bulky branches that are rarely taken.
 
     Spark generates one Java method for a whole stage, and the JVM never compiles a method above 8,000 bytes.
     A projection that contains this wrapper gets small methods of its own instead.
     """
-    return F.get(F.transform(F.array(value), expression), 0)
+    return f"get(transform(array({value}), {function}), 0)"
 
 
 def flag(condition: Column | str) -> Column:

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from roadtoll.functions.text import clean, fold_wording, whole_number
-from roadtoll.functions.values import lookup, out_of_line
+from roadtoll.functions.text import clean, fold_wording, fold_wording_sql, whole_number, whole_number_sql
+from roadtoll.functions.values import lookup, lookup_sql, out_of_line
 
 INLINE_LIMIT = 2_000
 
@@ -76,10 +76,11 @@ class Codebook:
         as_spelled = {entry.libelle: by_folded[entry.folded] for entry in worded}
         by_numeral = {entry.code: entry.code for entry in entries}
 
-        def tolerant_code(text: Column) -> Column:
-            worded_code = lookup(fold_wording(text), by_folded, "int")
-            return F.coalesce(worded_code, lookup(whole_number(text), by_numeral, "int"))
+        worded_code = lookup_sql(fold_wording_sql("_text"), by_folded, "int")
+        numeral_code = lookup_sql(whole_number_sql("_text"), by_numeral, "int")
+        tolerant_code = out_of_line(f"`{field}`", f"_text -> coalesce({worded_code}, {numeral_code})")
 
         # Nearly all values are a wording or a code spelled just as in the dictionary.
         exact = as_spelled | {str(code): by_folded.get(str(code), code) for code in by_numeral}
-        return F.coalesce(lookup(field, exact, "int"), F.when(F.isnotnull(field), out_of_line(field, tolerant_code)))
+        exact_code = lookup_sql(f"`{field}`", exact, "int")
+        return F.expr(f"coalesce({exact_code}, CASE WHEN `{field}` IS NOT NULL THEN {tolerant_code} END)")

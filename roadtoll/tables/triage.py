@@ -50,7 +50,9 @@ def validly_dated(bronze: DataFrame) -> DataFrame:
 
 def accepted_rows(bronze: DataFrame) -> DataFrame:
     """The accepted Bronze rows, with a clean `num_acc` and their `date_accident`. Costs one shuffle."""
-    firsts = first_per_key(_with_number_and_day(bronze), ["num_acc"], ["row_id"])
+    # Spark sorts by the first eight bytes of a key, and accident numbers differ only after these. Their hashes don't.
+    hashed = _with_number_and_day(bronze).withColumn("_hash", F.xxhash64("num_acc"))
+    firsts = first_per_key(hashed, ["_hash", "num_acc"], ["row_id"]).drop("_hash")
     return firsts.where(F.isnotnull("num_acc") & _is_in_range())
 
 
