@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadtoll.llm.arrays import list_array, offsets_of, owners, ranges
+from roadtoll.llm.frequent import most_frequent
 from roadtoll.llm.merges import Merges
 from roadtoll.llm.tasks import Output, id_and_text, map_slices
 from roadtoll.llm.texts import Texts
 from roadtoll.llm.transducer import Transducer, compile_transducer
-from roadtoll.sources.scratch import scratch_file
+from roadtoll.sources.scratch import materialized, scratch_file
 
 MAX_LEXICON_WORD_BYTES = 64
 # Each distinct word of a slice is encoded once, so slices are larger than usual.
@@ -131,7 +132,7 @@ class Lexicon:
     def encode(self, docs: DataFrame, *, decoded: bool = False) -> DataFrame:
         """`doc_id` and the `ids` of every row's whole text. No token is added; special tokens in a text are kept.
 
-        With `decoded`, a column of that name holds what `decode` makes of the ids.
+        A null or empty text has no ids. With `decoded`, a column of that name holds what `decode` makes of the ids.
         """
 
         def work(batch: pa.RecordBatch) -> list:
@@ -177,7 +178,8 @@ def _frequent_words(docs: DataFrame, n_words: int) -> list[str]:
 
     counts = map_slices(id_and_text(docs), count, "word string, n long", 4 * _SLICE_BYTES)
     counts = counts.where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.where("n > 1").orderBy(F.desc("n"), "word").limit(n_words).toArrow()["word"].to_pylist()
+    with materialized(counts.where("n > 1")) as repeated:
+        return most_frequent(repeated, n_words)["word"].to_pylist()
 
 
 def _encode(texts: pa.Array, tokenizer: WordBpe, transducer: Transducer) -> pa.ListArray:

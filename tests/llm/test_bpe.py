@@ -1,5 +1,4 @@
 import hashlib
-import os
 import random
 
 import pyarrow as pa
@@ -15,8 +14,8 @@ from tests.llm.corpora import ODD_TEXTS, frame, prose, read_docs
 
 
 @pytest.fixture(scope="module")
-def tokenizer_path() -> str:
-    return f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+def tokenizer_path(tokenizer_dir) -> str:
+    return f"{tokenizer_dir}/word_bpe_49k.json"
 
 
 def test_the_transducer_shares_endings_and_knows_exactly_its_words(tmp_path):
