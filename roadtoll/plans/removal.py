@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from roadtoll.operators.membership import separate_by_keys
+from roadtoll.operators.membership import KeyFilter, separate_by_keys
 from roadtoll.schemas import Table
 from roadtoll.session import concurrently
 from roadtoll.sources.layer import Update
@@ -28,14 +28,16 @@ def remove_accidents(
         accidents: their `num_acc`, read several times.
         arrange: puts the remaining rows of a table in the order in which it is stored.
     """
+    stored = [table for table in tables if update.locations(table)]
+    may_belong = KeyFilter(accidents, "num_acc").may_hold("num_acc") if stored else None
 
     def remaining(table: Table, rows: DataFrame) -> DataFrame:
         return arrange(table, separate_by_keys(rows, accidents, "num_acc", spread_by=table.key[-1])[1])
 
     def remove(table: Table) -> None:
-        located = update.read(table).select("*", "_metadata.file_name")
-        files = rows_of_accidents(table, located, accidents).select("file_name").distinct().collect()
+        suspects = update.read(table).where(may_belong).select("num_acc", "_metadata.file_name").distinct()
+        files = suspects.join(accidents, "num_acc", "left_semi").select("file_name").distinct().collect()
         if files:
             update.rewrite_files(table, {file.file_name for file in files}, partial(remaining, table))
 
-    concurrently(update.spark, (partial(remove, table) for table in tables if update.locations(table)))
+    concurrently(update.spark, (partial(remove, table) for table in stored))
