@@ -1,19 +1,26 @@
 """Nearest neighbours among embeddings, from a vantage-point tree for each shard of them."""
 
 import math
+import pickle
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.tasks import Output
 from roadtoll.llm.vantage_tree import Neighbours, VantageTree
 from roadtoll.operators.ranking import top
 from roadtoll.session import shuffle_partitions
+from roadtoll.sources.scratch import materialize, materialized, settle, temporary_steps
 
 SHARD_BYTES = 16 << 20
 
+_FOUND = "query_id long, vec_id long, distance double"
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, *, relaxation: float = 1.25, shard_bytes: int = SHARD_BYTES
@@ -21,7 +28,8 @@ def nearest_neighbours(
     """Each query's `k` nearest vectors by Euclidean distance: `query_id`, `rank` from 1, `vec_id` and `distance`.
 
     Both inputs have `vec_id` and `embedding`. The vectors are dealt into shards and the queries into blocks, each of
-    about `shard_bytes` or less. Every block searches every shard's tree, and the best of all shards are kept.
+    about `shard_bytes` or less. The vectors are shuffled once, and each shard's tree is built once and stored. One
+    block at a time is then broadcast to a scan of the trees, and the best of all shards are kept.
 
     A query skips vectors with its own id or of another length. Ties go to the smaller id, and a vector that is
     given twice can be found twice. Rows with a null id take no part, nor do vectors that are null, all zero, or
@@ -33,29 +41,55 @@ def nearest_neighbours(
     """
     if relaxation < 1 or k < 1:
         raise ValueError("relaxation and k must be 1 or more.")
-    vectors, queries = _usable(vectors), _usable(queries).distinct()
-    vector_bytes, query_bytes = (8 * (rows.agg(F.sum("length")).first()[0] or 1) for rows in (vectors, queries))
-    n_tasks = min(shuffle_partitions(vectors.sparkSession), math.ceil(64 * vector_bytes / shard_bytes))
-    n_shards, n_blocks = max(math.ceil(vector_bytes / shard_bytes), n_tasks), math.ceil(query_bytes / shard_bytes)
-    output = Output(vectors.sparkSession, "query_id long, vec_id long, distance double")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not (len(shard) and len(block)):
-            return output.table([[], [], []])
-        found = Neighbours(*_as_matrix(block), k)
-        VantageTree(*_as_matrix(shard)).search(found, relaxation)
-        rows, places = np.nonzero(np.isfinite(found.distances))
-        return output.table([found.query_ids[rows], found.ids[rows, places], found.distances[rows, places]])
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        rows = rows.withColumn(own, F.pmod(F.hash("vec_id"), n_own))
-        copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return copies.groupBy("shard", "block", "length")
-
-    shards = dealt(vectors, "shard", n_shards, "block", n_blocks)
-    found = shards.cogroup(dealt(queries, "block", n_blocks, "shard", n_shards)).applyInArrow(search, output.schema)
-    best = top(found, k, ["distance", "vec_id"], per=["query_id"])
-    return best.select("query_id", F.col("rang").alias("rank"), "vec_id", "distance")
+    with temporary_steps(), materialized(_trees(_usable(vectors), shard_bytes), rows_per_file=1) as trees:
+        queries = settle(_usable(queries).distinct())
+        n_blocks = math.ceil(_n_bytes(queries) / shard_bytes)
+        blocks = (queries.where(_part(n_blocks) == number) for number in range(n_blocks))
+        found = reduce(DataFrame.union, [_search(trees, block, k, relaxation) for block in blocks])
+        return materialize(_best(found, k).select("query_id", F.col("rang").alias("rank"), "vec_id", "distance"))
+
+
+def _trees(vectors: DataFrame, shard_bytes: int) -> DataFrame:
+    """A pickled `tree` for the vectors of each `length` in each shard."""
+    n_bytes, output = _n_bytes(vectors), Output(vectors.sparkSession, "length int, tree binary")
+    n_tasks = min(shuffle_partitions(vectors.sparkSession), math.ceil(64 * n_bytes / shard_bytes))
+
+    def build(shard: pa.Table) -> pa.Table:
+        return output.table([shard["length"][:1], [pickle.dumps(VantageTree(*_as_matrix(shard)))]])
+
+    shards = vectors.withColumn("shard", _part(max(math.ceil(n_bytes / shard_bytes), n_tasks)))
+    return shards.repartitionById(n_tasks, "shard").groupBy("shard", "length").applyInArrow(build, output.schema)
+
+
+def _search(trees: DataFrame, block: DataFrame, k: int, relaxation: float) -> DataFrame:
+    output = Output(trees.sparkSession, _FOUND)
+    shared = trees.sparkSession.sparkContext.broadcast(block.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, tree in (row for batch in batches for row in zip(*batch.columns)):
+            if len(queries := shared.value.filter(pc.equal(shared.value["length"], length))):
+                found = Neighbours(*_as_matrix(queries), k)
+                pickle.loads(tree.as_buffer()).search(found, relaxation)
+                rows, places = np.nonzero(np.isfinite(found.distances))
+                yield output.batch([found.query_ids[rows], found.ids[rows, places], found.distances[rows, places]])
+
+    try:
+        return settle(_best(trees.mapInArrow(search, output.schema), k).drop("rang"))
+    finally:
+        shared.destroy()
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top(found, k, ["distance", "vec_id"], per=["query_id"])
+
+
+def _n_bytes(rows: DataFrame) -> int:
+    return 8 * (rows.agg(F.sum("length")).first()[0] or 1)
+
+
+def _part(n_parts: int) -> Column:
+    """The vector counts too, so that many vectors under one id are spread like any others."""
+    return F.pmod(F.hash("vec_id", "embedding"), n_parts)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from roadtoll.llm.neighbours import nearest_neighbours
 from roadtoll.llm.queries import embedding_neighbours
 from roadtoll.llm.vantage_tree import Neighbours, VantageTree
 from tests.comparison import assert_same_rows, rows_of
+from tests.executions import recorded
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -52,6 +53,16 @@ def test_factor_one_is_exact_with_ties_copies_and_unusable_vectors(spark):
     assert_same_rows(rows_of(found), brute_force(usable, asked))
 
 
+def test_each_vector_is_shuffled_once_however_many_blocks_of_queries_there_are(spark):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(1000, 5)).tolist()))
+    vectors = spark.createDataFrame(rows, VECTORS)
+    with recorded(spark) as executions:
+        found = rows_of(nearest_neighbours(vectors, vectors.where("vec_id < 300"), relaxation=1, shard_bytes=4000))
+    assert_same_rows(found, brute_force(rows, rows[:300]))
+    assert [count for one in executions for count in one.shuffled_rows("shard")] == [len(rows)]
+    assert sum(bool(one.matching("MapInArrow")) for one in executions) == 3
+
+
 def test_empty_tables(spark):
     none, one = (spark.createDataFrame(rows, VECTORS) for rows in ([], [(1, [1.0])]))
     assert [rows_of(nearest_neighbours(*pair)) for pair in ((none, one), (one, none), (one, one))] == [[], [], []]
