@@ -5,12 +5,13 @@ symbol that a right one follows becomes one symbol with it. Names and sides are
 tasks agree on them without sharing a dictionary. Equal passages are thus parsed alike except near their ends.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from roadtoll.llm.arrays import mix, pair_hash, run_offsets, starts_run
+from roadtoll.llm.arrays import mix, owners, pair_hash, run_offsets, starts_run
 
 
 @dataclass(frozen=True)
@@ -45,34 +46,76 @@ def interior_symbols(tokens: np.ndarray, window: int, min_length: int) -> Symbol
     ])
 
 
-def _new_symbols(tokens: np.ndarray, n_levels: int) -> Iterator[Symbols]:
+def passage_names(tokens: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two 64-bit names for each passage, from the symbols that make it up. Equal passages, and only those, share both.
+
+    Before each round, a passage sheds the symbols at its ends that could merge with something outside it. What
+    remains is parsed alike wherever the passage stands. The shed symbols rise in level towards its middle and spell
+    it exactly (I, "Longest common extensions with recompression", 2017). The names chain those of either end.
+    """
+    names, passages = np.zeros((2, len(starts)), np.uint64), np.arange(len(starts))
+    rounds = _rounds(tokens)
+    while (remains := starts < ends).any():
+        passages, starts, ends, step = passages[remains], starts[remains], ends[remains], next(rounds)
+        parents = owners(np.diff(step.offsets))
+        firsts, lasts = parents[starts], parents[ends - 1]
+        sheds_first, sheds_last = step.may_follow[starts], step.may_lead[ends - 1]
+        n_first = (np.minimum(step.offsets[firsts + 1], ends) - starts) * sheds_first
+        n_last = (ends - np.maximum(step.offsets[lasts], starts + n_first)) * sheds_last
+        for chain, places, repeats in zip(names, (starts, ends - 1), (n_first, n_last)):
+            chain[passages] = pair_hash(chain[passages] + repeats.astype(np.uint64), step.below[places])
+        starts, ends = firsts + sheds_first, lasts + 1 - sheds_last
+    return names
+
+
+@dataclass(frozen=True)
+class _Round:
+    """Symbol `names[i]` stands for `below[offsets[i]:offsets[i + 1]]`.
+
+    A symbol below `may_follow` if some symbol before it would merge with it, and `may_lead` if one after it would.
+    """
+
+    below: np.ndarray
+    may_follow: np.ndarray
+    may_lead: np.ndarray
+    offsets: np.ndarray
+    names: np.ndarray
+
+
+def _rounds(names: np.ndarray) -> Iterator[_Round]:
     """Pairs are named twice for each naming of runs, since that one widens every context and shortens little."""
-    places = np.arange(len(tokens), dtype=np.int32)
-    symbols = Symbols(tokens, np.ones_like(places), places, places + 1)
-    yield symbols
-    for seed, step in enumerate((_name_runs, _name_pairs, _name_pairs) * n_levels if len(tokens) else ()):
-        symbols, made = step(symbols, seed)
-        yield symbols.take(made)
+    for seed, name in enumerate(itertools.cycle((_name_runs, _name_pairs, _name_pairs)) if len(names) else ()):
+        step = name(names, seed)
+        names = step.names
+        yield step
 
 
-def _name_runs(symbols: Symbols, seed: int) -> tuple[Symbols, np.ndarray]:
-    """Where a run ends is settled only by the different symbols on both its sides."""
-    offsets = run_offsets(starts_run(symbols.names))
-    firsts, repeats = offsets[:-1], np.diff(offsets).astype(np.int32)
-    names, made = symbols.names[firsts], np.flatnonzero(repeats > 1)
+def _name_runs(below: np.ndarray, seed: int) -> _Round:
+    offsets = run_offsets(starts_run(below))
+    names, repeats, always = below[offsets[:-1]], np.diff(offsets), np.ones(len(below), bool)
+    made = np.flatnonzero(repeats > 1)
     names[made] = pair_hash(names[made], repeats[made], seed)
-    return Symbols(names, symbols.lengths[firsts] * repeats, *_context(symbols, firsts - 1, offsets[1:])), made
+    return _Round(below, always, always, offsets, names)
 
 
-def _name_pairs(symbols: Symbols, seed: int) -> tuple[Symbols, np.ndarray]:
-    """That a symbol stays single is settled only by the neighbour with which it could have paired."""
-    is_left = mix(symbols.names, seed).view(np.int64) < 0
+def _name_pairs(below: np.ndarray, seed: int) -> _Round:
+    is_left = mix(below, seed).view(np.int64) < 0
     offsets = run_offsets(np.append(True, ~is_left[:-1] | is_left[1:]))
-    firsts, lasts = offsets[:-1], offsets[1:] - 1
-    names, lengths, made = symbols.names[firsts], symbols.lengths[firsts], np.flatnonzero(lasts > firsts)
-    names[made] = pair_hash(names[made], symbols.names[lasts[made]], seed)
-    lengths[made] += symbols.lengths[lasts[made]]
-    return Symbols(names, lengths, *_context(symbols, firsts - ~is_left[firsts], lasts + is_left[lasts])), made
+    names, made = below[offsets[:-1]], np.flatnonzero(np.diff(offsets) > 1)
+    names[made] = pair_hash(names[made], below[offsets[made] + 1], seed)
+    return _Round(below, ~is_left, is_left, offsets, names)
+
+
+def _new_symbols(tokens: np.ndarray, n_levels: int) -> Iterator[Symbols]:
+    """A symbol is settled only by the neighbours with which its ends could have merged."""
+    places = np.arange(len(tokens) + 1, dtype=np.int32)
+    symbols = Symbols(tokens, np.diff(places), places[:-1], places[1:])
+    yield symbols
+    for step in itertools.islice(_rounds(tokens), 3 * n_levels):
+        firsts, lasts, places = step.offsets[:-1], step.offsets[1:] - 1, places[step.offsets]
+        context = _context(symbols, firsts - step.may_follow[firsts], lasts + step.may_lead[lasts])
+        symbols = Symbols(step.names, np.diff(places), *context)
+        yield symbols.take(np.flatnonzero(lasts > firsts))
 
 
 def _context(symbols: Symbols, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

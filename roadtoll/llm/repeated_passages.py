@@ -2,7 +2,9 @@
 
 Recompression gives equal passages the same interior symbols. A first census counts the high-level symbols of the
 corpus. A window that holds a symbol seen nowhere else can't be a repeat, which clears most of the text. The
-windows whose symbols are all shared are named as a whole, and a second census finds each one's first document.
+windows whose symbols are all shared are verified by a second census, which finds the first document that has the same
+symbols in the same order, up to both ends of the window.
+
 All names stem from a secret key that is drawn for each run, so nobody can publish words that will share a name.
 """
 
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from roadtoll.llm.arrays import covered, list_array, list_sums, pair_hash, run_offsets, starts_run
 from roadtoll.llm.census import SHARD_BYTES, Ballot, Shards
-from roadtoll.llm.recompression import interior_symbols
+from roadtoll.llm.recompression import interior_symbols, passage_names
 from roadtoll.llm.tasks import identified
 from roadtoll.llm.texts import Texts, Words
 
@@ -103,11 +105,10 @@ class _ParsedShard:
         return starts[~is_cleared[starts]]
 
     def window_ballot(self, starts: np.ndarray) -> Ballot:
-        """A window is named by the pair of its two overlapping halves, these by their halves, and so on."""
-        names, width = self._tokens, 1
-        while 2 * width < self._search.window:
-            names, width = pair_hash(names[:-width], names[width:]), 2 * width
-        halves = names[starts], names[starts + self._search.window - width]
+        """A window's symbols don't depend on its surroundings, so only the words of these windows are parsed."""
+        places = np.flatnonzero(covered(starts, starts + self._search.window, len(self.words)))
+        firsts = np.searchsorted(places, starts)
+        halves = passage_names(self._tokens[places], firsts, firsts + self._search.window)
         return Ballot(pair_hash(*halves, 1), pair_hash(*halves, 2), self.claims(starts), self._search.n_buckets)
 
     def claims(self, starts: np.ndarray) -> np.ndarray:

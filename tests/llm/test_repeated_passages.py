@@ -7,7 +7,7 @@ import pytest
 from roadtoll.llm import census
 from roadtoll.llm.arrays import mix
 from roadtoll.llm.queries import passage_dedup
-from roadtoll.llm.recompression import interior_symbols
+from roadtoll.llm.recompression import interior_symbols, passage_names
 from roadtoll.llm.repeated_passages import _Search, remove_repeated_passages
 from tests.comparison import rows_of
 from tests.executions import recorded
@@ -30,6 +30,17 @@ def test_a_passage_has_the_same_interior_symbols_in_any_context(alphabet):
     assert found_any
 
 
+@pytest.mark.parametrize("alphabet", [1, 2, 3, 1000])
+def test_passages_have_the_same_symbols_exactly_if_they_have_the_same_tokens(alphabet):
+    rng = np.random.default_rng(alphabet)
+    pieces = [np.tile(rng.integers(alphabet, size=rng.integers(1, 30)), rng.integers(1, 4)) for _ in range(25)]
+    tokens = np.concatenate([pieces[number] for number in rng.integers(len(pieces), size=80)])
+    spans = [(start, start + length) for length in (*range(16), 50) for start in range(len(tokens) - length + 1)]
+    names = list(zip(*passage_names(mix(tokens), *np.array(spans).T).tolist()))
+    passages = [tokens[start:end].tobytes() for start, end in spans]
+    assert len(set(names)) == len(set(passages)) == len(set(zip(names, passages))) < len(spans)
+
+
 @pytest.mark.parametrize(("window", "shard_bytes"), [(13, 3000), (13, 1 << 20), (1, 20_000), (4, 20_000), (32, 20_000)])
 def test_cuts_what_brute_force_cuts(spark, window, shard_bytes):
     docs = patchwork(seed=window)
