@@ -66,3 +66,12 @@ def band_keys(values: np.ndarray, n_bands: int) -> np.ndarray:
     for column in np.moveaxis(values.reshape(len(values), n_bands, values.shape[1] // n_bands), 2, 0):
         keys = pair_hash(keys, column)
     return keys
+
+
+def signature_bits(values: np.ndarray) -> np.ndarray:
+    """One random bit for each value of each signature, in 64-bit words (Li and König, "b-bit minwise hashing", 2010).
+
+    Two sets with a Jaccard index of J differ in a share of (1 - J) / 2 of their bits.
+    """
+    bits = pair_hash(values, np.arange(values.shape[1])).view(np.int64) < 0
+    return np.packbits(bits, axis=1).view(np.int64)

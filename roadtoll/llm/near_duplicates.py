@@ -8,10 +8,14 @@ and a bucket that still spans several groups gets new hubs, until none does. Boi
 large family, would need many. The documents left open by the first stars therefore move to finer buckets, one for
 each of their rarest shingles. Resembling documents always share one of those (Xiao et al., "Efficient similarity
 joins for near duplicate detection", 2008), so no link is lost.
+
+Texts from one template have no rare shingles. So in these later stars a member first meets a hub with 64 bytes of a
+longer signature, inside the join. Only pairs that pass this screen are shuffled and have their full sets compared.
 """
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -20,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtoll.llm.arrays import list_array, list_sums, mix
+from roadtoll.llm.arrays import list_array, list_sums, mix, offsets_of
 from roadtoll.llm.components import connected_components
-from roadtoll.llm.minhash import band_keys, shingle_sets, signatures
-from roadtoll.llm.tasks import corpus_key, identified, map_slices
+from roadtoll.llm.minhash import band_keys, shingle_sets, signature_bits, signatures
+from roadtoll.llm.tasks import Output, corpus_key, identified, map_slices
 from roadtoll.llm.texts import Texts
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.joins import join_to_parents
@@ -35,8 +39,13 @@ from roadtoll.sources.scratch import materialize, settle, temporary_steps
 # Hubs per bucket in the first passes. The last number holds for all further ones.
 HUBS_BY_PASS = (1, 16, 256)
 PARTITIONS_PER_FILE = 12
+SCREEN_BITS = 512
+# A pair at the threshold passes the screen unless its bits differ by so many standard deviations more than expected.
+SCREEN_DEVIATIONS = 7
 
+_SETS_AT_ONCE = 256
 _SET_DIGEST = ["digest_a", "digest_b"]
+_SCREEN = [f"screen_{word}" for word in range(SCREEN_BITS // 64)]
 _SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, buckets array<long>"
 
 
@@ -44,13 +53,20 @@ _SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, buckets a
 class Resemblance:
     """Two texts resemble each other if `percent` of their shingles, or more, are common to both.
 
-    With 32 bands of 4 values, a pair at exactly 75 percent shares no bucket about five times in a million.
+    With 32 bands of 4 values, a pair at exactly 75 percent shares no bucket about five times in a million. It fails
+    the screen more rarely still. Without `screened`, every pair of a star has its full sets compared.
     """
 
     shingle_words: int = 5
     percent: int = 75
     n_bands: int = 32
     band_values: int = 4
+    screened: bool = True
+
+    @property
+    def max_differing_bits(self) -> int:
+        share = (100 - self.percent) / 200
+        return math.ceil(SCREEN_BITS * share + SCREEN_DEVIATIONS * math.sqrt(SCREEN_BITS * share * (1 - share)))
 
     def is_reached(self, common: Column, size: Column, other_size: Column) -> Column:
         return 100 * common >= self.percent * (size + other_size - common)
@@ -114,27 +130,51 @@ def _members_of_shared_buckets(representatives: DataFrame) -> DataFrame:
 
 
 def _link_by_stars(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    links = []
+    links, screens = [], None
     for n_hubs in itertools.chain(HUBS_BY_PASS, itertools.repeat(HUBS_BY_PASS[-1])):
         hubs = _settle_narrow(top(members.where("may_lead"), n_hubs, ["turn", "doc_id"], per=["bucket"]))
-        links.append(_settle_narrow(_confirm(_stars(members, hubs, resemblance), sets, resemblance)))
+        links.append(_settle_narrow(_confirm(_stars(members, hubs, screens, resemblance), sets, resemblance)))
         groups = connected_components(reduce(DataFrame.union, links))
         members = _still_open(members.join(hubs, ["bucket", "doc_id"], "left_anti"), groups, resemblance)
         if len(links) == 1 and not members.isEmpty():
             members = _still_open(_by_rare_shingles(members, sets), groups, resemblance)
         if members.isEmpty():
             return groups
+        if len(links) == 1 and resemblance.screened:
+            screens = _settle_narrow(_screens(narrowed(sets, members, "doc_id").join(members, "doc_id", "left_semi")))
 
 
-def _stars(members: DataFrame, hubs: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Each member with each hub of its buckets, unless they are in one group already or their counts rule it out."""
-    hubs = hubs.selectExpr(
-        "bucket", "doc_id AS other_id", "n_shingles AS hub_size", "n_shared AS hub_shared", "component_id AS hub_group"
-    )
+def _screens(sets: DataFrame) -> DataFrame:
+    output = Output(sets.sparkSession, ", ".join(f"{column} long" for column in ("doc_id", *_SCREEN)))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _SETS_AT_ONCE):
+                ids, lists = batch.slice(start, _SETS_AT_ONCE).columns
+                offsets, shingles = offsets_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+                words = signature_bits(signatures(offsets, shingles.view(np.uint64), SCREEN_BITS))
+                yield output.batch([ids, *np.ascontiguousarray(words.T)])
+
+    return sets.select("doc_id", "shingles").mapInArrow(sketch, output.schema)
+
+
+def _stars(members: DataFrame, hubs: DataFrame, screens: DataFrame | None, resemblance: Resemblance) -> DataFrame:
+    """Each member with each hub of its buckets, unless they are in one group or their counts or screens rule it out.
+
+    Two hubs that meet each other in several buckets give one pair.
+    """
+    of_hub = ["doc_id AS other_id", "n_shingles AS hub_size", "n_shared AS hub_shared", "component_id AS hub_group"]
     is_possible = resemblance.is_reached(F.least("n_shared", "hub_shared"), F.col("n_shingles"), F.col("hub_size"))
-    pairs = join_to_parents(members, hubs, ["bucket"], spread_by="doc_id")
+    if screens is not None:
+        members, hubs = (rows.join(screens, "doc_id") for rows in (members, hubs))
+        of_hub += [f"{word} AS hub_{word}" for word in _SCREEN]
+        differing = F.expr(" + ".join(f"bit_count({word} ^ hub_{word})" for word in _SCREEN))
+        is_possible &= differing <= resemblance.max_differing_bits
+    pairs = join_to_parents(members, hubs.selectExpr("bucket", *of_hub), ["bucket"], spread_by="doc_id")
     worthwhile = pairs.where(is_possible).where("component_id != hub_group")
-    return _settle_narrow(worthwhile.select("doc_id", "other_id").distinct())
+    ends = worthwhile.groupBy(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b"))
+    once = ends.agg(F.min("other_id").alias("other_id"))
+    return _settle_narrow(once.selectExpr("IF(other_id = a, b, a) AS doc_id", "other_id"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -171,14 +211,19 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     Two documents need to meet only at the rarest shingle that they share. So there they can have no more in common
     than that shingle and their more frequent ones, which for all but a document's rarest shingles is too little.
+    Shingles that the same documents have, such as those of one phrase, share a bucket.
     """
     documents = members.select("doc_id", "component_id").distinct()
     sets = settle(narrowed(sets, members, "doc_id").join(documents, "doc_id"))
     sets = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
     entries = sets.select("doc_id", "component_id", "n_shingles", F.explode("shingles").alias("bucket"))
     shingles = entries.groupBy("bucket").agg(
-        F.count("*").alias("frequency"), (F.min("component_id") < F.max("component_id")).alias("is_mixed")
+        F.count("*").alias("frequency"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("holders"),
+        (F.min("component_id") < F.max("component_id")).alias("is_mixed"),
     )
     shared = join_to_parents(entries, _settle_narrow(shingles.where("is_mixed")), ["bucket"], spread_by="doc_id")
-    from_the_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "bucket")
-    return shared.withColumn("n_shared", F.row_number().over(from_the_commonest).cast("long"))
+    from_the_commonest = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "holders", "bucket")
+    ranked = shared.withColumn("n_shared", F.row_number().over(from_the_commonest).cast("long"))
+    merged = ranked.groupBy("doc_id", "n_shingles", F.col("holders").alias("bucket"))
+    return merged.agg(F.max("n_shared").alias("n_shared"))

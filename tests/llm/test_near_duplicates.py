@@ -6,8 +6,8 @@ import pytest
 
 from roadtoll.llm import near_duplicates
 from roadtoll.llm.components import connected_components
-from roadtoll.llm.minhash import shingle_sets, signatures
-from roadtoll.llm.near_duplicates import Resemblance, near_duplicate_groups
+from roadtoll.llm.minhash import shingle_sets, signature_bits, signatures
+from roadtoll.llm.near_duplicates import SCREEN_BITS, Resemblance, near_duplicate_groups
 from roadtoll.llm.queries import near_dedup
 from roadtoll.llm.texts import Texts
 from tests.comparison import rows_of
@@ -80,6 +80,32 @@ def test_outliers_of_a_large_family_link_through_shared_edits_with_few_compariso
     assert sum(pairs_by_pass) < len(docs) ** 2 / 30
 
 
+def from_a_template(n_docs: int) -> list[tuple[int, str]]:
+    """A common header and 14 slots, each filled by one of four phrases, so that no shingle is rare."""
+    rng = random.Random(5)
+    header, slots = prose(rng, 100), [[prose(rng, 12) for _ in range(4)] for _ in range(14)]
+    return [(doc_id, " ".join([header, *map(rng.choice, slots)])) for doc_id in range(n_docs)]
+
+
+def test_texts_from_a_template_keep_their_links_with_few_comparisons(spark, pairs_by_pass):
+    docs = from_a_template(1000)
+    expected = brute_force.near_duplicate_groups(docs)
+    assert rows_of(near_duplicate_groups(frame(spark, docs))) == expected and not all(row[-1] for row in expected)
+    assert sum(pairs_by_pass) < Resemblance().n_bands * len(docs)
+
+
+@pytest.mark.parametrize("n_shingles", [4, 40, 400, 1200])
+def test_pairs_at_the_threshold_pass_the_screen_by_a_wide_margin(n_shingles):
+    unions = np.random.default_rng(n_shingles).integers(2**64, size=(1000, n_shingles), dtype=np.uint64)
+    own, other = (
+        signature_bits(signatures(np.arange(1001) * size, np.sort(unions[:, :size]).ravel(), SCREEN_BITS))
+        for size in (n_shingles, 3 * n_shingles // 4)
+    )
+    differing = np.bitwise_count((own ^ other).view(np.uint64)).sum(axis=1)
+    assert differing.mean() == pytest.approx(SCREEN_BITS / 8, abs=1.5)
+    assert differing.mean() + 5.5 * differing.std() < Resemblance().max_differing_bits
+
+
 def test_empty_table(spark):
     assert rows_of(near_duplicate_groups(frame(spark, []))) == []
 
