@@ -71,6 +71,30 @@ def pack_documents(sized: DataFrame, capacity: int = 1024, *, pieces_per_group:
     return grouped.repartitionById(n_tasks, "group").groupBy("group").applyInArrow(pack, output.schema)
 
 
+def pack_token_ids(encoded: DataFrame, capacity: int = 1024, **options) -> DataFrame:
+    """The training sequences themselves, as `pack_documents` lays them out. They aren't padded.
+
+    Args:
+        encoded: `doc_id`, `source`, `cluster_id` and `ids`. Each row is packed, whatever its id, unless it has no ids.
+
+    Returns:
+        A row for each bin: `bin_id`, its `ids`, and for each piece in them its `doc_ids` and `offsets`.
+    """
+    rows = encoded.select("doc_id", "source", "cluster_id", "ids").where(F.size("ids") > 0)
+    rows = settle(rows.withColumns({"row": F.monotonically_increasing_id(), "n_tokens": F.size("ids")}))
+    placed = pack_documents(rows.selectExpr("row AS doc_id", "source", "cluster_id", "n_tokens"), capacity, **options)
+    places = placed.selectExpr("doc_id AS row", "piece_start", "bin_id", "bin_offset")
+
+    starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))
+    cut = F.transform(starts, lambda start: F.struct(start, F.slice("ids", start + 1, capacity)))
+    pieces = rows.select("row", "doc_id", F.inline(cut).alias("piece_start", "ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "ids"))).alias("pieces")
+    bins = pieces.join(places, ["row", "piece_start"]).groupBy("bin_id").agg(in_order)
+    return bins.selectExpr(
+        "bin_id", "flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.bin_offset AS offsets"
+    )
+
+
 def _in_packing_order(pieces: pa.Table) -> pa.Table:
     pieces = pieces.sort_by([("n_tokens", "descending"), *((column, "ascending") for column in _PIECE_COLUMNS[:4])])
     sources = pieces["source"].to_pylist()

@@ -1,7 +1,7 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from roadtoll.llm.packing import Bins, conflict_bitmaps, measure_documents, pack_documents
+from roadtoll.llm.packing import Bins, conflict_bitmaps, measure_documents, pack_documents, pack_token_ids
 from roadtoll.llm.queries import packed_sequences
 from tests.comparison import rows_of
 from tests.llm import brute_force
@@ -58,6 +58,36 @@ def test_a_dominant_source_costs_no_bin_beyond_one_for_each_of_its_pieces(spark)
     assert packed.select("bin_id").distinct().count() == 1000
 
 
+def test_a_group_is_packed_as_a_search_of_all_bins_would_pack_it(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice(["hot", "hot", *"abcdef"]), rng.randrange(200), rng.randrange(1, 70)) for i in range(500)]
+    pieces = pack_documents(spark.createDataFrame(rows, SIZED), capacity=100).collect()
+    used, held = defaultdict(int), defaultdict(set)
+    for piece in sorted(pieces, key=lambda piece: (piece.source != "hot", -piece.n_tokens, piece.doc_id)):
+        labels = {piece.source, piece.cluster_id}
+        fitting = [fill for number, fill in used.items() if fill + piece.n_tokens <= 100 and not held[number] & labels]
+        assert piece.bin_offset == used[piece.bin_id] == max(fitting, default=0)
+        used[piece.bin_id] += piece.n_tokens
+        held[piece.bin_id] |= labels
+    assert len(pieces) == len(rows)
+
+
+def test_sequences_hold_every_piece_of_every_row_once(spark):
+    rng, schema = random.Random(4), "doc_id long, source string, cluster_id long, ids array<int>"
+    rows = [(i, f"s{i % 30}", i // 2, rng.choices(range(1000), k=rng.randrange(130))) for i in range(300)]
+    rows += [rows[1], (None, None, None, [7] * 5000), (900, "s1", 1, None), (901, "s1", 1, [])]
+    sequences = pack_token_ids(spark.createDataFrame(rows, schema).selectExpr("*", "0 AS row"), capacity=50).collect()
+    found = Counter(
+        (doc_id, tuple(row.ids[start:end]))
+        for row in sequences
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])
+    )
+    assert found == Counter((i, tuple(ids[at : at + 50])) for i, *_, ids in rows for at in range(0, len(ids or []), 50))
+    lengths = [len(row.ids) for row in sequences]
+    assert max(lengths) == 50 and sum(lengths) > 0.95 * 50 * len(lengths)
+    assert pack_token_ids(spark.createDataFrame([], schema)).isEmpty()
+
+
 def test_documents_without_tokens_are_in_no_bin(spark):
     sized = spark.createDataFrame([(1, "s", 1, 0), (2, "s", 1, None)], SIZED)
     assert rows_of(pack_documents(sized), "doc_id", "n_tokens", "bin_id") == [(1, 0, None), (2, 0, None)]
