@@ -137,6 +137,7 @@ def fingerprint_texts(
     """For every row: the columns in `keep` and the `fingerprint` of its whole `text`, which is the digest in base64.
 
     For each text column `x` in `compare_with`, `x_fingerprint` follows, and `near_x`, its likeness to `text`.
+    A null text counts as empty, and has an empty fingerprint. Ids play no part, so they may be null or repeat.
     """
     kept = [F.col(column).alias(f"kept_{number}") for number, column in enumerate(keep)]
     others = [F.col(column).cast("string").alias(f"other_{number}") for number, column in enumerate(compare_with)]

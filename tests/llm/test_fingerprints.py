@@ -39,6 +39,28 @@ def test_classes_and_features_equal_brute_force_across_blocks(rarity, monkeypatc
     assert np.concatenate(list(rarity._feature_starts(texts_of(text)))).tolist() == expected
 
 
+def test_bloom_chains_and_their_likeness_equal_brute_force_on_sets_of_bits():
+    def chain(features: list[int]) -> list[set[int]]:
+        parts = (features[start : start + 160] for start in range(0, len(features), 160))
+        return [{feature >> 11 * n & 2047 for feature in part for n in range(5)} for part in parts]
+
+    def score(own: set[int], other: set[int]) -> float:
+        chance = len(own) * len(other) / FILTER_BITS
+        return max((len(own & other) - chance) / (math.sqrt(len(own) * len(other)) - chance), 0)
+
+    pool = np.random.default_rng(0).integers(2**64, size=900, dtype=np.uint64)
+    lists = [pool[:500], pool[100:421], pool[600:], pool[:1]]
+    digests = fingerprints._bloom_chains(np.concatenate(lists), np.array([len(own) for own in lists]))
+    chains = {digest: chain(own.tolist()) for digest, own in zip(digests, lists)}
+    for digest, left in chains.items():
+        bits = np.unpackbits(np.frombuffer(digest, np.uint8)).reshape(-1, FILTER_BITS)
+        assert [set(np.flatnonzero(row)) for row in bits] == left
+        for other_digest, right in chains.items():
+            sides = (left, right), (right, left)
+            total = sum(len(own) * max(score(own, other) for other in theirs) for ours, theirs in sides for own in ours)
+            assert likeness(digest, other_digest) == pytest.approx(total / sum(map(len, left + right)))
+
+
 def test_a_digest_depends_on_its_own_text_alone(rarity):
     rng = random.Random(2)
     texts = [*ODD_TEXTS, *(prose(rng, n_words) for n_words in (2, 5, 6, 7, 40, 30_000))]

@@ -4,9 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from roadtoll.llm.language_model import Alphabet, train_language_model
+from roadtoll.llm.language_model import Alphabet, _Tokens, train_language_model
 from roadtoll.llm.log_bilinear import LogBilinear
 from roadtoll.llm.queries import language_model_scores
 from tests.comparison import assert_same_rows, rows_of
@@ -70,6 +71,32 @@ def test_the_probabilities_of_all_tokens_add_up_to_one_in_any_context(model):
         assert np.exp(scores - scorer.log_normalisers[context]) @ shares == pytest.approx(1, abs=1e-5)
 
 
+def test_a_score_is_the_sum_of_a_plain_softmax_for_each_token(spark, model):
+    coder, network, masses = model.scorer.coder, model.scorer.network, model.scorer.masses
+    vectors, offset, turns, *tables = network._tables(network.parameters.astype(float))
+    counts, ranks = dict(model.counts.select("key", "n").collect()), coder.frequent_keys.tolist()
+
+    def symbol(alphabet: Alphabet, token: _Tokens) -> int:
+        if token.keys[0] in ranks[: alphabet.n_tokens]:
+            return ranks.index(token.keys[0])
+        return alphabet.n_tokens + alphabet.classes(token.heads)[0]
+
+    def brute_force(text: str | None) -> float:
+        tokens, score = [_Tokens(pa.array([word]), coder.hash_key) for word in [*lower_words(text), ""]], 0
+        for place, token in enumerate(tokens):
+            prediction = offset[0].copy()
+            for back, (alphabet, table, turn) in enumerate(zip(coder.context, tables, np.split(turns, 2)), 1):
+                prediction += table[symbol(alphabet, tokens[place - back]) if place >= back else -1] @ turn
+            chances, own = masses * np.exp(vectors @ prediction), symbol(coder.predicted, token)
+            score += math.log10(chances[own] / chances.sum() * (counts.get(token.keys[0], 0) + 0.5) / masses[own])
+        return score
+
+    rng = random.Random(7)
+    texts = [*ODD_TEXTS, echoing_text(rng), prose(rng, 80).upper()]
+    scored = rows_of(model.score(frame(spark, list(enumerate(texts)))), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx([brute_force(text) for text in texts], rel=1e-5)
+
+
 def test_the_network_learns_what_counts_cannot(spark, model):
     rng = random.Random(1)
     unseen = model.score(frame(spark, [(doc_id, echoing_text(rng)) for doc_id in range(30)])).collect()

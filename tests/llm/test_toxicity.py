@@ -1,11 +1,16 @@
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from roadtoll.llm.arrays import pair_hash
 from roadtoll.llm.ftrl import FtrlProximal
 from roadtoll.llm.queries import read_table, toxicity_scores
-from roadtoll.llm.toxicity import _draw_sample, train_toxicity
+from roadtoll.llm.texts import Texts
+from roadtoll.llm.toxicity import N_FEATURES, ToxicityModel, _draw_sample, train_toxicity
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 
@@ -84,3 +89,22 @@ def test_query_is_accurate_on_held_out_labels(spark, data_root):
     judged = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     rejected = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert rejected[1] > 0.7 and rejected[0] < 0.01
+
+
+def test_scores_equal_a_sum_over_features_found_word_by_word(spark):
+    weights = np.random.default_rng(0).normal(0, 0.2, N_FEATURES // 2).astype(np.float32)
+    model = ToxicityModel(np.arange(0, N_FEATURES, 2, dtype=np.int32), weights, intercept=-0.5)
+
+    def brute_force(text: str | None) -> float:
+        words = re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower())
+        alone = [Texts.from_arrow(pa.array([word])).words() for word in words]
+        hashes = [word.hashes() for word in alone]
+        pairs = ([pair_hash(*pair) for pair in zip(hashes, hashes[distance:])] for distance in (1, 2))
+        families = zip([1, 1, 0.3, 0.3], [hashes, [word.prefix_hashes(4) for word in alone], *pairs])
+        present = {(n << 20) + (one.item() >> 44): value for n, (value, own) in enumerate(families) for one in own}
+        logit = sum(float(weights[feature // 2]) * value for feature, value in present.items() if feature % 2 == 0)
+        return 1 / (1 + math.exp(0.5 - logit))
+
+    texts = [*ODD_TEXTS, "It's a-b, c. It's A-B", *(text for text, _ in labelled_texts(9, 40))]
+    scored = rows_of(frame(spark, list(enumerate(texts))).select("doc_id", model.score("text")))
+    assert [score for _, score in scored] == pytest.approx([brute_force(text) for text in texts], abs=1e-5)
