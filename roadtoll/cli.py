@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll.analyses.gold import fetch_accidents
 from roadtoll.plans import marts
-from roadtoll.plans.colocation import colocate
+from roadtoll.plans.colocation import SILVER_VERSION, colocate
 from roadtoll.plans.constraints import load_constrained, row_statuses
 from roadtoll.plans.corrections import redeliveries
 from roadtoll.plans.gold import build_gold, fill_unions, reload_years
 from roadtoll.plans.ingest import discover_fields, ingest, land, loaded_after
-from roadtoll.plans.medallion import Warehouse, run_corrections, run_medallion, run_nightly
+from roadtoll.plans.medallion import Warehouse, run_corrections, run_maintenance, run_medallion, run_nightly
 from roadtoll.plans.reports import audit_links, publish_headlines
 from roadtoll.plans.silver import MARK, load_increment, refresh_silver, row_accounts
 from roadtoll.quality.indicators import QUALITY_KPIS
@@ -133,8 +133,16 @@ def _enforce(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _colocate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy Silver to `colocated`, in buckets by accident, for joins without a shuffle."""
-    colocate(_silver_of(*_open(spark, args)), Layer(spark, f"{args.target or args.source}/colocated"), args.buckets)
+    """Copy Silver to `colocated`, in buckets by accident, for joins without a shuffle. Later runs keep it up."""
+    inputs, warehouse = _open(spark, args)
+    notes = {SILVER_VERSION: warehouse.silver.snapshot().version}
+    colocate(_silver_of(inputs, warehouse), warehouse.colocated, args.buckets, **notes)
+
+
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small loads of Gold's facts, so that reads by commune, period or number skip most rows again."""
+    _, warehouse = _open(spark, args)
+    _show(run_maintenance(warehouse))
 
 
 def _discover(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -207,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     command("enforce", _enforce)
     command("colocate", _colocate).add_argument("--buckets", type=int, help="by default the shuffle partitions")
     command("discover", _discover).add_argument("delivery", help="the saved pages")
+    command("maintain", _maintain)
     command("report", _report)
     command("marts", _marts)
     command("run", _run)

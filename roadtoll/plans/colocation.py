@@ -2,39 +2,99 @@
 
 All four tables have the same buckets of `num_acc`, each one sorted file. A bucket is read by one task, so an accident
 with very many rows would hold that task up. Such crowded accidents are kept apart, whole, in plain tables, with the
-rows that have no number. Whatever is computed per accident is computed on both parts.
+rows that have no number. Whatever is computed per accident is computed on each part.
+
+A later load gets bucketed tables of its own, a generation. Accidents that leave a generation are listed beside it, in
+the same buckets, and its readers skip them. So neither a load nor a correction rewrites the bulk of the copy.
 
 The layer records the files and the number of buckets. Each session declares them in its own catalog, which therefore
 needn't outlive it.
 """
 
 import hashlib
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtoll.errors import IntegrityError
+from roadtoll.errors import IntegrityError, RebuildNeededError
 from roadtoll.operators.joins import ParentJoin, join_to_parents
 from roadtoll.operators.membership import separate_by_keys
+from roadtoll.plans.corrections import changes_since
+from roadtoll.plans.removal import remove_accidents, rows_of_accidents
 from roadtoll.quality.integrity import row_counts
-from roadtoll.schemas import SILVER_TABLES, STORED_AS, Table
+from roadtoll.schemas import ACCIDENTS, SILVER_TABLES, STORED_AS, Table
 from roadtoll.session import concurrently, shuffle_partitions
 from roadtoll.sources.files import Folder
 from roadtoll.sources.inputs import Silver
-from roadtoll.sources.layer import Layer, Snapshot
+from roadtoll.sources.layer import Layer, Snapshot, Update
 from roadtoll.sources.scratch import materialize
+from roadtoll.tables.layout import n_left_alone
 
 BUCKETED, CROWDED = (
     {table: replace(stored, name=f"{part}_{table.name}") for table, stored in STORED_AS.items()}
     for part in ("bucketed", "crowded")
 )
+RETRACTED = Table("bucketed_retractions", "num_acc string")
+
+# Notes of the layer.
 N_BUCKETS = "n_buckets"
+GENERATIONS = "generations"
+SILVER_VERSION = "silver_version"
+
+
+class Generation(NamedTuple):
+    """Four bucketed tables that were written together, and the path of the list of accidents that have left them."""
+
+    folder: str
+    n_buckets: int
+    n_accidents: int = 0
+    retractions: str | None = None
+    n_retracted: int = 0
+
+    @property
+    def n_standing(self) -> int:
+        return self.n_accidents - self.n_retracted
+
+    def read(self, spark: SparkSession) -> Silver:
+        """The rows that stand, still in their buckets."""
+
+        def standing(table: Table) -> DataFrame:
+            rows = _read_buckets(spark, BUCKETED[table], f"{self.folder}/{table.name}", self.n_buckets)
+            return rows.join(self.retracted(spark), "num_acc", "left_anti") if self.retractions else rows
 
+        return Silver(lambda table: standing(table).select(*BUCKETED[table].columns))
 
-def colocate(silver: Silver, layer: Layer, n_buckets: int | None = None, crowded_from: int = 200) -> "ColocatedSilver":
+    def retracted(self, spark: SparkSession) -> DataFrame:
+        if not self.retractions:
+            return RETRACTED.empty(spark)
+        return _read_buckets(spark, RETRACTED, self.retractions, self.n_buckets)
+
+
+class ColocatedSilver:
+    """One version of a colocated layer. Every accident is wholly in `crowded`, or in one generation of `bucketed`."""
+
+    def __init__(self, stored: Snapshot):
+        self.generations = _generations(stored)
+        self.bucketed = [generation.read(stored.spark) for generation in self.generations]
+        self.crowded = Silver(lambda table: stored.read(CROWDED[table]))
+
+    def per_accident(self, compute: Callable[[Silver, ParentJoin], DataFrame]) -> DataFrame:
+        """What `compute` gives for all of Silver, provided that each of its rows depends on one accident only.
+
+        It is called for each part, with the join that suits the part.
+        """
+        parts = [compute(generation, join_in_buckets) for generation in self.bucketed]
+        return reduce(DataFrame.unionByName, [*parts, compute(self.crowded, join_to_parents)])
+
+
+def colocate(
+    silver: Silver, layer: Layer, n_buckets: int | None = None, crowded_from: int = 200, **notes: Any
+) -> ColocatedSilver:
     """Replace the layer's tables by a copy of `silver`, at the cost of the one shuffle that its readers are spared.
 
     Args:
@@ -44,58 +104,128 @@ def colocate(silver: Silver, layer: Layer, n_buckets: int | None = None, crowded
     Raises:
         IntegrityError: if the two parts of a table, read back, don't add up to it.
     """
-    n_buckets = n_buckets or shuffle_partitions(layer.spark)
+    with layer.update() as update:
+        update.notes = {N_BUCKETS: n_buckets or shuffle_partitions(layer.spark), **notes}
+        update.notes[GENERATIONS] = [_store(silver, layer, update.notes[N_BUCKETS], crowded_from, update.replace)]
+    return ColocatedSilver(update)
+
+
+def extend_colocated(
+    added: Silver, layer: Layer, retracted: DataFrame | None = None, crowded_from: int = 200, **notes: Any
+) -> ColocatedSilver:
+    """Take some accidents out of the copy and add others, in one step for its readers.
+
+    The new generation absorbs the latest ones as long as they aren't much larger than it, and any that has lost
+    most of its accidents. Its share of the layer's buckets is its share of the accidents, so its files aren't small.
+
+    Args:
+        added: accidents with all their rows. The copy may hold no other rows of theirs, unless they are retracted.
+        retracted: the `num_acc` of the accidents that go, read several times. Unknown numbers are ignored.
+
+    Raises:
+        RebuildNeededError: if `colocate` hasn't started the layer.
+        IntegrityError: as `colocate`.
+    """
+    with layer.update() as update:
+        generations = _generations(update)
+        if retracted is not None:
+            generations = _retract(retracted, generations, layer, update)
+        sizes = [*(generation.n_standing for generation in generations), added.accidents.count()]
+        n_sound = next((n for n, one in enumerate(generations) if one.n_retracted > one.n_standing), len(generations))
+        n_kept = n_left_alone([*sizes[:n_sound], sum(sizes[n_sound:])])
+
+        parts = [added, *(generation.read(layer.spark) for generation in generations[n_kept:])]
+        merged = Silver(lambda table: reduce(DataFrame.union, (_stored_columns(table, part) for part in parts)))
+        n_buckets = math.ceil(update.notes[N_BUCKETS] * (sum(sizes[n_kept:]) + 1) / (sum(sizes) + 1))
+        latest = _store(merged, layer, n_buckets, crowded_from, update.append)
+        update.notes |= {GENERATIONS: [*generations[:n_kept], latest], **notes}
+        for table in CROWDED.values():
+            update.compact(table)
+    return ColocatedSilver(update)
+
+
+def follow_silver(silver: Snapshot, layer: Layer) -> ColocatedSilver:
+    """Bring the copy to this version of a Silver layer, from the files that Silver has gained and lost meanwhile.
+
+    A copy that is current stays as it is. One that wasn't made from an earlier version is made anew.
+    """
+    stored, notes = layer.snapshot(), {SILVER_VERSION: silver.version}
+    copied = stored.notes.get(SILVER_VERSION)
+    if copied == silver.version:
+        return ColocatedSilver(stored)
+    if not copied or copied > silver.version:
+        return colocate(Silver(silver.read), layer, stored.notes.get(N_BUCKETS), **notes)
+    added, retracted = changes_since(silver, copied)
+    return extend_colocated(added, layer, retracted, **notes)
+
+
+def _generations(stored: Snapshot) -> list[Generation]:
+    if GENERATIONS not in stored.notes:
+        raise RebuildNeededError("The layer lists no bucketed tables. Colocate Silver first.")
+    return [Generation(*noted) for noted in stored.notes[GENERATIONS]]
+
+
+def _stored_columns(table: Table, silver: Silver) -> DataFrame:
+    return BUCKETED[table].conform(silver.by_table()[table])
+
+
+def _store(
+    silver: Silver, layer: Layer, n_buckets: int, crowded_from: int, write_apart: Callable[[Table, DataFrame], int]
+) -> Generation:
     sizes = silver.vehicules.select("num_acc").union(silver.usagers.select("num_acc")).groupBy("num_acc").count()
     crowded = materialize(sizes.where(F.col("count") >= crowded_from).dropna())
+    folder, expected = Folder(layer.spark, layer.path).new_subfolder("generation"), row_counts(silver.by_table())
 
-    with layer.update() as update:
+    def store(table: Table, rows: DataFrame) -> int:
+        numbered = rows.where("num_acc IS NOT NULL")
+        apart, ordinary = separate_by_keys(numbered, crowded, "num_acc", spread_by=table.key[-1])
+        n_ordinary = _write_buckets(BUCKETED[table], ordinary, f"{folder}/{table.name}", n_buckets)
+        count = n_ordinary + write_apart(CROWDED[table], apart.unionByName(rows.where("num_acc IS NULL")))
+        if count != expected[table]:
+            raise IntegrityError(f"{table.name}: read back {count} rows of {expected[table]}")
+        return n_ordinary
 
-        def store(table: Table, rows: DataFrame) -> None:
-            numbered = rows.where("num_acc IS NOT NULL")
-            apart, ordinary = separate_by_keys(numbered, crowded, "num_acc", spread_by=table.key[-1])
-            path = Folder(layer.spark, f"{layer.path}/{BUCKETED[table].name}").new_subfolder("buckets")
-            writer = BUCKETED[table].conform(ordinary).repartition(n_buckets, "num_acc").write
-            writer = writer.bucketBy(n_buckets, "num_acc").sortBy(*_order(table))
-            writer.saveAsTable(_catalog_name(table, path), format="parquet", path=path)
-            update.attach(BUCKETED[table], [path], alone=True)
-            n_apart = update.replace(CROWDED[table], apart.unionByName(rows.where("num_acc IS NULL")))
-            if (count := n_apart + update.read(BUCKETED[table]).count()) != expected[table]:
-                raise IntegrityError(f"{table.name}: read back {count} rows of {expected[table]}")
-
-        expected = row_counts(silver.by_table())
-        concurrently(layer.spark, (partial(store, *table) for table in silver.by_table().items()))
-        update.notes[N_BUCKETS] = n_buckets
-    return ColocatedSilver(update)
+    counts = concurrently(layer.spark, (partial(store, *table) for table in silver.by_table().items()))
+    return Generation(folder, n_buckets, counts[SILVER_TABLES.index(ACCIDENTS)])
 
 
-def _order(table: Table) -> list[str]:
-    return [column for column in ("num_acc", "num_veh") if column in table.columns]
+def _retract(numbers: DataFrame, generations: list[Generation], layer: Layer, update: Update) -> list[Generation]:
+    """Of the bucketed tables, only the accidents' numbers are read."""
 
+    def listed(generation: Generation) -> Generation:
+        standing = generation.read(layer.spark).accidents.select("num_acc")
+        leaving = materialize(rows_of_accidents(ACCIDENTS, standing, numbers))
+        if leaving.isEmpty():
+            return generation
+        path = Folder(layer.spark, generation.folder).new_subfolder("retractions")
+        count = _write_buckets(RETRACTED, leaving.union(generation.retracted(layer.spark)), path, generation.n_buckets)
+        return generation._replace(retractions=path, n_retracted=count)
 
-def _catalog_name(table: Table, path: str) -> str:
-    return f"{BUCKETED[table].name}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+    crowded = rows_of_accidents(ACCIDENTS, update.read(CROWDED[ACCIDENTS]).select("num_acc"), numbers)
+    remove_accidents(materialize(crowded), list(CROWDED.values()), update)
+    return concurrently(layer.spark, (partial(listed, generation) for generation in generations))
 
 
-class ColocatedSilver:
-    """One version of a layer that `colocate` wrote. Every accident is wholly in `bucketed` or wholly in `crowded`."""
+def _write_buckets(table: Table, rows: DataFrame, path: str, n_buckets: int) -> int:
+    """Returns the number of rows read back."""
+    writer = table.conform(rows).repartition(n_buckets, "num_acc").write.bucketBy(n_buckets, "num_acc")
+    writer.sortBy(*_order(table)).saveAsTable(_catalog_name(table, path), format="parquet", path=path)
+    return rows.sparkSession.table(_catalog_name(table, path)).count()
 
-    def __init__(self, stored: Snapshot):
-        names = {}
-        for table in SILVER_TABLES:
-            (path,) = stored.locations(BUCKETED[table])
-            names[table] = _catalog_name(table, path)
-            layout = f"CLUSTERED BY (num_acc) SORTED BY ({', '.join(_order(table))}) INTO {stored.notes[N_BUCKETS]}"
-            declared = f"{names[table]} ({BUCKETED[table].ddl}) USING parquet {layout} BUCKETS LOCATION :path"
-            stored.spark.sql(f"CREATE TABLE IF NOT EXISTS {declared}", {"path": path})
-        self.bucketed = Silver(lambda table: stored.spark.table(names[table]))
-        self.crowded = Silver(lambda table: stored.read(CROWDED[table]))
 
-    def per_accident(self, compute: Callable[[Silver, ParentJoin], DataFrame]) -> DataFrame:
-        """What `compute` gives for all of Silver, provided that each of its rows depends on one accident only.
+def _read_buckets(spark: SparkSession, table: Table, path: str, n_buckets: int) -> DataFrame:
+    name = _catalog_name(table, path)
+    layout = f"CLUSTERED BY (num_acc) SORTED BY ({', '.join(_order(table))}) INTO {n_buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet {layout} LOCATION :path", {"path": path})
+    return spark.table(name)
 
-        It is called for each part, with the join that suits the part.
-        """
-        return compute(self.bucketed, join_in_buckets).unionByName(compute(self.crowded, join_to_parents))
+
+def _order(table: Table) -> list[str]:
+    return [column for column in ("num_acc", "num_veh") if column in table.columns]
+
+
+def _catalog_name(table: Table, path: str) -> str:
+    return f"{table.name}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
 
 
 def join_in_buckets(

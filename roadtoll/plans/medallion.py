@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.operators.joins import join_to_parents
-from roadtoll.plans import marts, upkeep
+from roadtoll.plans import colocation, marts, upkeep
 from roadtoll.plans.corrections import amend_again, amend_silver, changes_since
 from roadtoll.plans.gold import build_gold, extend_gold
 from roadtoll.plans.ingest import LANDED_DELIVERIES, land, open_bronze
+from roadtoll.plans.reclustering import recluster_facts
 from roadtoll.plans.silver import load_deliveries, refresh_silver
 from roadtoll.quality.indicators import QUALITY_KPIS
 from roadtoll.schemas import AMENDMENTS, BRONZE, CODE_LABELS, COMMUNES, FAIT_ACCIDENTS, VEHICLE_CATEGORIES, WEEKLY_MART
@@ -46,6 +47,11 @@ class Warehouse(NamedTuple):
         derived = (Layer(inputs.spark, f"{path}/{name}") for name in ("silver", "gold", "marts"))
         return cls(open_bronze(inputs, f"{path}/bronze"), *derived)
 
+    @property
+    def colocated(self) -> Layer:
+        """Silver's optional copy in buckets. Once it exists, the jobs of this module keep it current."""
+        return Layer(self.silver.spark, f"{self.silver.path.rpartition('/')[0]}/colocated")
+
     def create_views(self) -> None:
         """Make the current version of every table a temporary view of its name, for Spark SQL."""
         contents = {
@@ -89,6 +95,7 @@ def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
     gold = warehouse.gold.snapshot()
     if _is_due(warehouse.marts, Origin(gold.version)):
         _rebuild_marts(gold, warehouse.marts)
+    _keep_colocated(warehouse)
     return warehouse
 
 
@@ -108,6 +115,7 @@ def run_nightly(delivery: Delivery, name: str, source: str, target: str) -> Ware
     _follow_bronze(inputs, warehouse)
     _follow_silver(inputs, warehouse)
     _follow_gold(inputs, warehouse)
+    _keep_colocated(warehouse)
     return warehouse
 
 
@@ -127,9 +135,25 @@ def run_corrections(corrections: DataFrame, withdrawn: DataFrame, source: str, t
     amend_silver(corrections, withdrawn, inputs.codebook, warehouse.silver)
     _follow_silver(inputs, warehouse)
     _follow_gold(inputs, warehouse)
+    _keep_colocated(warehouse)
     return warehouse
 
 
+def run_maintenance(warehouse: Warehouse) -> DataFrame:
+    """Merge what the nights have left in small pieces: the loads of the facts, and the marts' tally by day.
+
+    No figure changes, so marts that were current count as current afterwards without reading a fact. After a stop
+    between the two layers, the next night finds that out from the merged files. Returns what `recluster_facts` does.
+    """
+    were_current = _origin_of(warehouse.marts) == Origin(warehouse.gold.snapshot().version)
+    report = recluster_facts(warehouse.gold)
+    if were_current and _is_due(warehouse.marts, origin := Origin(warehouse.gold.snapshot().version)):
+        with warehouse.marts.update() as update:
+            upkeep.sum_up_days(update)
+            update.notes["built_from"] = origin
+    return report
+
+
 def _built(spark: SparkSession, source: str, target: str) -> tuple[Inputs, Warehouse]:
     inputs = Inputs(spark, source, verify=True)
     warehouse = Warehouse.open(inputs, target)
@@ -166,6 +190,11 @@ def _follow_gold(inputs: Inputs, warehouse: Warehouse) -> None:
             update.notes["built_from"] = origin
 
 
+def _keep_colocated(warehouse: Warehouse) -> None:
+    if warehouse.colocated.snapshot().version:
+        colocation.follow_silver(warehouse.silver.snapshot(), warehouse.colocated)
+
+
 def _rebuild_marts(gold: Snapshot, layer: Layer) -> None:
     statuses = marts.refresh_marts(marts.from_gold(gold), layer)
     marts.raise_on_failure(statuses)

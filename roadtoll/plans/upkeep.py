@@ -77,6 +77,11 @@ def follow_gold(tallied: Snapshot, gold: Snapshot, lookups: Inputs, update: Upda
     _store_marts(update, lookups)
 
 
+def sum_up_days(update: Update) -> None:
+    """Replace the changes that the loads have appended for each commune and day by their sum."""
+    update.replace(BY_COMMUNE_AND_DAY, tallies.total(BY_COMMUNE_AND_DAY, update.read(BY_COMMUNE_AND_DAY)))
+
+
 def _add(change: Tallies, update: Update, has_losses: bool = False) -> None:
     summed = {tally: tallies.total(tally, update.read(tally), change[tally]) for tally in SMALL_TALLIES}
     steps = [lambda: update.replace_all(summed), lambda: _add_days(change[BY_COMMUNE_AND_DAY], update, has_losses)]

@@ -1,6 +1,7 @@
 """Reports on stored Gold. Each first stores the part of Gold that it reads."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 from roadtoll.analyses import gold as analyses
 from roadtoll.plans import gold as jobs
 from roadtoll.plans import reports
+from roadtoll.plans.reclustering import recluster_facts
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.layer import Layer, Snapshot
 from roadtoll.sources.scratch import new_layer
 from roadtoll.tables import facts
 from roadtoll.tables.layout import Selection
+from roadtoll.tables.loads import split_by_load_time
 
 
 def _stored_accident_fact(inputs: Inputs) -> Layer:
@@ -59,7 +62,23 @@ def gold_selective_reads(spark: SparkSession, data_dir: str, **requests: Selecti
     """Build Gold, and fetch the accidents of a commune, of a week, of both, and the worst of each year."""
     inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "gold")
     jobs.build_gold(inputs.silver, inputs, layer, inputs.bronze)
-    gold = layer.snapshot()
+    return _answers(layer.snapshot(), requests)
+
+
+def gold_reclustered_reads(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (datetime(2015, 1, 1),), **requests: Selection
+) -> DataFrame:
+    """Build Gold load by load, merge the loads along the curve, and fetch accidents by commune, period and number."""
+    inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "gold")
+    first, *later = split_by_load_time(inputs.silver, cuts)
+    jobs.build_gold(first, inputs, layer, inputs.bronze)
+    for load in later:
+        jobs.extend_gold(load, inputs.codebook, layer, are_absent=True)
+    recluster_facts(layer)
+    return _answers(layer.snapshot(), requests)
+
+
+def _answers(gold: Snapshot, requests: dict[str, Selection]) -> DataFrame:
     requests = requests or {
         "commune": Selection(com_code="79001"),
         "period": Selection(period=(date(2020, 12, 28), date(2021, 1, 3))),

@@ -96,3 +96,6 @@ UNION ALL SELECT 'commune_period', * FROM described WHERE com_code = '58001' AND
 UNION ALL SELECT 'accident', * FROM described
     QUALIFY row_number() OVER (PARTITION BY date_id // 10000 ORDER BY score_gravite_total DESC, num_acc) = 1
 """
+
+# Neither the loads nor their merging may show in an answer.
+GOLD_RECLUSTERED_READS = GOLD_SELECTIVE_READS

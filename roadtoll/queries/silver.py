@@ -1,5 +1,6 @@
 """The Silver tables and the jobs that load them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
 
@@ -10,7 +11,7 @@ from roadtoll.analyses import grains
 from roadtoll.functions.dates import is_before
 from roadtoll.operators.membership import separate_by_keys
 from roadtoll.plans import silver as jobs
-from roadtoll.plans.colocation import ColocatedSilver, colocate
+from roadtoll.plans.colocation import ColocatedSilver, colocate, extend_colocated
 from roadtoll.plans.constraints import load_constrained, row_statuses
 from roadtoll.plans.migration import alter_table, append_converted
 from roadtoll.schemas import STORED_TABLES, STORED_USAGERS, STORED_VEHICULES
@@ -18,6 +19,7 @@ from roadtoll.sources.alterations import Add, Rename, Retype
 from roadtoll.sources.inputs import Inputs, Silver
 from roadtoll.sources.scratch import materialize, new_layer, new_workspace
 from roadtoll.tables import silver
+from roadtoll.tables.loads import split_by_load_time
 from roadtoll.tables.triage import accepted_rows
 
 _MIGRATION = {
@@ -132,3 +134,16 @@ def colocated_accident_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def colocated_department_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver in buckets, and count persons, vehicles, accidents and deaths per department along its links."""
     return grains.linked_totals_by_department(colocated_accident_totals(spark, data_dir))
+
+
+def colocated_incremental_totals(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (datetime(2021, 1, 1),)
+) -> DataFrame:
+    """Keep Silver's buckets up load by load, retract the accidents that Bronze delivers again, and total the rest."""
+    inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "colocated")
+    first, *later = split_by_load_time(inputs.silver, cuts)
+    colocate(first, layer)
+    for load in later:
+        extend_colocated(load, layer)
+    nothing, redelivered = Silver(lambda table: table.empty(spark)), materialize(jobs.delivered_numbers(inputs.bronze))
+    return extend_colocated(nothing, layer, redelivered).per_accident(grains.accident_totals_by_link)

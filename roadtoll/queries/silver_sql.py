@@ -215,3 +215,8 @@ SELECT departement_code, count(*) AS nb_lignes, count(DISTINCT (num_acc, num_veh
     count(DISTINCT num_acc) AS nb_accidents, {count("gravite = 2")} AS nb_tues
 FROM ({COLOCATED_PERSON_CONTEXT}) GROUP BY ALL
 """
+
+COLOCATED_INCREMENTAL_TOTALS = f"""
+SELECT * FROM ({COLOCATED_ACCIDENT_TOTALS})
+ANTI JOIN (SELECT {clean("num_acc")} AS num_acc FROM raw_accidents) USING (num_acc)
+"""

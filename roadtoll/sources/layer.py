@@ -131,10 +131,9 @@ class Update(Snapshot):
         self.version += 1
         self.run_log = {}
 
-    def attach(self, table: Table, paths: Iterable[str], *, alone: bool = False) -> None:
-        """Make existing Parquet files part, or all, of a table with no partition column, without a copy."""
-        kept = [] if alone else self._folders.get(table.name, [])
-        self._folders[table.name] = kept + [Folder(self.spark, path).path for path in paths]
+    def attach(self, table: Table, paths: Iterable[str]) -> None:
+        """Make existing Parquet files part of a table with no partition column, without a copy."""
+        self._folders.setdefault(table.name, []).extend(Folder(self.spark, path).path for path in paths)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         self._folders[table.name], count = self._write(table, rows)

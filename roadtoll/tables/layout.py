@@ -42,6 +42,20 @@ def clustered(fact: Table, rows: DataFrame, last_geo_id: int) -> DataFrame:
     return placed.repartitionByRange(*order).sortWithinPartitions(*filter(None, [fact.partition_by]), *order)
 
 
+def n_left_alone(sizes: Sequence[int]) -> int:
+    """How many of the first loads stay as they are, while the others are merged with the last.
+
+    A load stays if it is larger than all that follow it together. The loads are therefore no more than the binary
+    digits of their total size, and a large one is rewritten only once as many rows have come after it.
+    """
+    following = sum(sizes)
+    for number, size in enumerate(sizes[:-1]):
+        following -= size
+        if size <= following:
+            return number
+    return len(sizes[:-1])
+
+
 @dataclass(frozen=True)
 class Selection:
     """The accidents that meet all conditions given. A `period` includes both its days."""

@@ -36,7 +36,8 @@ def test_buckets_are_joined_and_summed_without_a_shuffle_also_in_a_later_session
     configure(NO_BROADCASTS)
     for table in spark.catalog.listTables(pattern="bucketed_*"):
         spark.sql(f"DROP TABLE {table.name}")
-    rows = compute(ColocatedSilver(colocated.snapshot()).bucketed, join_in_buckets)
+    (bucketed,) = ColocatedSilver(colocated.snapshot()).bucketed
+    rows = compute(bucketed, join_in_buckets)
     assert rows.collect() and "Join" in plan_of(rows) and "Exchange" not in plan_of(rows)
 
 
@@ -44,7 +45,7 @@ def test_a_crowded_accident_stays_out_of_the_buckets_whole(odd, colocated):
     stored = ColocatedSilver(colocated.snapshot())
     for apart, whole in zip(stored.crowded.by_table().values(), odd.silver.by_table().values()):
         assert apart.count() == whole.where("num_acc = '20' OR num_acc IS NULL").count() > 0
-    sizes = [count for _, count in stored.bucketed.usagers.groupBy(F.input_file_name()).count().collect()]
+    sizes = [count for _, count in stored.bucketed[0].usagers.groupBy(F.input_file_name()).count().collect()]
     assert len(sizes) == 5 and max(sizes) < 1.5 * min(sizes)
 
 
