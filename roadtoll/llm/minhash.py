@@ -1,18 +1,24 @@
 """Shingle sets, and their sketches by one-permutation hashing with optimal densification (Shrivastava, 2017)."""
 
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 
 from roadtoll.llm.arrays import mix, offsets_of, owners, pair_hash, ranges, starts_run
+from roadtoll.llm.blocks import Sets, sets_in_blocks
 from roadtoll.llm.texts import Texts
 
 
-def shingle_sets(texts: Texts, width: int, key: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: Texts, width: int, key: int = 0) -> Sets:
     """The distinct hashes of each text's runs of `width` words, ignoring the case of A to Z, as offsets and hashes.
 
     Each set is sorted. A text of fewer words has them all as its one shingle, and a text without words has none.
+    A long text is read in blocks, so only its set grows with it, by eight bytes for each distinct shingle.
     """
+    return sets_in_blocks(texts, partial(_shingle_sets, width=width, key=key), width)
+
+
+def _shingle_sets(texts: Texts, width: int, key: int) -> Sets:
     words = texts.lower().words()
     # Blanks after each text complete the shingle of a short one.
     slots = offsets_of(words.counts + width - 1)

@@ -5,30 +5,38 @@ corpus. A window that holds a symbol seen nowhere else can't be a repeat, which
 windows whose symbols are all shared are verified by a second census, which finds the first document that has the same
 symbols in the same order, up to both ends of the window.
 
+A text that is larger than a shard is searched as overlapping blocks, which are dealt over all shards.
+
 All names stem from a secret key that is drawn for each run, so nobody can publish words that will share a name.
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadtoll.llm.arrays import covered, list_array, list_sums, pair_hash, run_offsets, starts_run
+from roadtoll.llm.arrays import covered, list_array, list_sums, merge_intervals, pair_hash, run_offsets, starts_run
+from roadtoll.llm.blocks import word_blocks
 from roadtoll.llm.census import SHARD_BYTES, Ballot, Shards
 from roadtoll.llm.recompression import interior_symbols, passage_names
-from roadtoll.llm.tasks import identified
+from roadtoll.llm.tasks import Output, identified
 from roadtoll.llm.texts import Texts, Words
+from roadtoll.sources.scratch import settle
 
 # Shorter symbols are nearly all common phrases, and would clear nothing.
 MIN_SYMBOL_WORDS = 3
+# Blocks are dealt by hash, so they have to be small beside a shard to fill the shards evenly.
+BLOCKS_PER_SHARD = 16
 
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
+_BLOCKS = "doc_id long, text string, row long, first_word long"
 
 
 def remove_repeated_passages(
@@ -37,7 +45,8 @@ def remove_repeated_passages(
     """Cut each word that lies in `window` consecutive words which a document with a smaller id has too.
 
     Words are compared exactly, on the input. Repeats within one document stay, and so do those between rows with
-    the same id, each of which is returned. Rows without an id are left out. A null text stays null.
+    the same id, each of which is returned. Rows without an id are left out. A null text stays null. However long
+    a text is, a task parses about `shard_bytes` at a time.
 
     Returns:
         `doc_id`; `text` without the cut words and the white space after each; `n_words` and `n_removed`; `removed`,
@@ -47,12 +56,69 @@ def remove_repeated_passages(
     rows = identified(docs, *carried)
     shards = Shards(rows, ["doc_id"], shard_bytes)
     search = _Search(window, shards.count)
+    if shards.has_oversized_text:
+        cut = _cut_with_blocks(rows, shards, search, shard_bytes)
+    else:
+        cut = _cut(rows, shards, search)
+    return cut.toDF(*StructType.fromDDL(_RESULT).names, *keep)
+
+
+def _result_of(rows: DataFrame) -> StructType:
+    return StructType(StructType.fromDDL(_RESULT).fields + rows.schema.fields[2:])
+
 
+def _cut(rows: DataFrame, shards: Shards, search: "_Search") -> DataFrame:
     symbols = shards.census(search.symbol_ballot).withColumn("about_symbols", F.lit(True))
     windows = shards.census(search.window_ballot, symbols).withColumn("about_symbols", F.lit(False))
-    result = StructType.fromDDL(_RESULT)
-    cut = shards.apply(search.cut, symbols.union(windows), StructType(result.fields + rows.schema.fields[2:]))
-    return cut.toDF(*result.names, *keep)
+    return shards.apply(search.cut, symbols.union(windows), _result_of(rows))
+
+
+def _cut_with_blocks(rows: DataFrame, shards: Shards, search: "_Search", shard_bytes: int) -> DataFrame:
+    """Each window of a long text lies in one of its blocks, so the text loses the union of what its blocks lose."""
+    spark, block_bytes = rows.sparkSession, shard_bytes // BLOCKS_PER_SHARD + 1
+    is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > shard_bytes
+    long = settle(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()))
+    blocks = long.mapInArrow(partial(_blocks, Output(spark, _BLOCKS), search.window, block_bytes), _BLOCKS)
+    parts = rows.where(~is_long).unionByName(blocks, allowMissingColumns=True)
+    cut = settle(_cut(parts, shards.holding(parts, ["doc_id", "row", "first_word"]), search))
+
+    def in_whole_text(edge: str) -> Column:
+        shifted = F.transform(F.col("removed")[edge], lambda word: word + F.col("first_word"))
+        return F.flatten(F.collect_list(shifted)).alias(f"{edge}s")
+
+    n_words = F.max(F.col("first_word") + F.col("n_words")).alias("n_words")
+    losses = cut.dropna(subset="row").groupBy("row").agg(n_words, in_whole_text("start"), in_whole_text("end"))
+    output = Output(spark, _result_of(rows))
+    judged = long.join(losses.hint("merge"), "row").drop("row")
+    shortened = judged.mapInArrow(partial(_cut_long_texts, output, block_bytes), output.schema)
+    return cut.where(F.isnull("row")).drop("row", "first_word").union(shortened)
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(number, 1) for batch in batches for number in range(len(batch)))
+
+
+def _blocks(
+    output: Output, window: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in _single_rows(batches):
+        for first_word, block in word_blocks(Texts.from_arrow(row["text"]), window - 1, block_bytes):
+            yield output.batch([row["doc_id"], block.to_arrow(pa.string()), row["row"], [first_word]])
+
+
+def _cut_long_texts(output: Output, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _single_rows(batches):
+        starts, ends = merge_intervals(row["starts"].flatten().to_numpy(), row["ends"].flatten().to_numpy())
+        kept = []
+        for first_word, block in word_blocks(Texts.from_arrow(row["text"]), 0, block_bytes):
+            words = block.words()
+            own = slice(np.searchsorted(ends, first_word), np.searchsorted(starts, first_word + len(words)))
+            edges = (np.clip(edge[own] - first_word, 0, len(words)) for edge in (starts, ends))
+            kept.append(Texts.from_arrow(_without_words(words, covered(*edges, len(words)))[0]).data)
+        text = Texts.single(np.concatenate(kept)).to_arrow(pa.string())
+        spans = list_array([0, len(starts)], pa.StructArray.from_arrays([starts, ends], ["start", "end"]))
+        carried = row.drop_columns(["doc_id", "text", "n_words", "starts", "ends"]).columns
+        yield output.batch([row["doc_id"], text, row["n_words"], [(ends - starts).sum()], spans, *carried])
 
 
 @dataclass(frozen=True)

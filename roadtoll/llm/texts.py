@@ -28,6 +28,15 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def single(cls, data: np.ndarray) -> "Texts":
+        return cls(data, np.array([0, len(data)]))
+
+    def between(self, start: int, end: int) -> "Texts":
+        """The texts with these numbers, end excluded, without a copy."""
+        offsets = self.offsets[start : end + 1]
+        return Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def to_arrow(self, kind: pa.DataType) -> pa.Array:
         """As `pa.string()` or `pa.binary()`."""
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]

@@ -82,6 +82,18 @@ def test_repeated_and_missing_ids_and_a_very_long_text(spark):
     assert rows_of(cut, "doc_id", "text", "shard") == [(1, text, "extra"), (1, text, "extra"), (2, rest, "extra")]
 
 
+@pytest.mark.parametrize("window", [1, 13])
+def test_texts_larger_than_a_shard_are_spread_in_blocks_and_lose_the_same_words(spark, window):
+    rng, docs = random.Random(3), patchwork(seed=3, n_docs=40)
+    long = " \n".join(f"{prose(rng, 150, 10**6)} {text or ''}" for _, text in docs)
+    docs += [(0, long), (0, long), (1, f" {long[2000:]} end"), (2, " " * 20_000), (3, "é" * 20_000), (None, long)]
+    whole = remove_repeated_passages(frame(spark, docs), window, keep=["source"])
+    with recorded(spark) as executions:
+        in_blocks = remove_repeated_passages(frame(spark, docs), window, keep=["source"], shard_bytes=16_000).collect()
+    assert sorted(in_blocks, key=repr) == sorted(whole.collect(), key=repr)
+    assert max(rows for execution in executions for rows in execution.scanned_rows()) > len(docs) + 3 * len(long) / 1100
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_nothing_to_cut(spark, docs):
     assert rows_of(remove_repeated_passages(frame(spark, docs)), "doc_id", "text") == docs
