@@ -7,6 +7,7 @@ maps into memory. All other words are merged exactly, so the lexicon affects onl
 import hashlib
 import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from roadtoll.llm.arrays import list_array, offsets_of, owners, ranges
@@ -129,19 +131,21 @@ class Lexicon:
         table = compile_transducer((word.encode(), tuple(own)) for word, own in zip(words, id_lists))
         return cls(*(_distribute(docs.sparkSession, content) for content in (definition, table.tobytes())))
 
-    def encode(self, docs: DataFrame, *, decoded: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame, *, decoded: bool = False, keep: Sequence[str] = ()) -> DataFrame:
         """`doc_id` and the `ids` of every row's whole text. No token is added; special tokens in a text are kept.
 
         A null or empty text has no ids. With `decoded`, a column of that name holds what `decode` makes of the ids.
+        The columns in `keep`, which need other names, follow unchanged.
         """
 
         def work(batch: pa.RecordBatch) -> list:
             tokenizer, transducer = _open(self)
             id_lists = _encode(batch["text"], tokenizer, transducer)
-            return [batch["doc_id"], id_lists, *([tokenizer.decode(id_lists)] if decoded else [])]
+            return [batch["doc_id"], id_lists, *([tokenizer.decode(id_lists)] if decoded else []), *batch.columns[2:]]
 
-        schema = "doc_id long, ids array<int>" + ", decoded string" * decoded
-        return map_slices(id_and_text(docs), work, schema, _SLICE_BYTES)
+        rows = id_and_text(docs, *keep)
+        own = StructType.fromDDL("doc_id long, ids array<int>" + ", decoded string" * decoded)
+        return map_slices(rows, work, StructType(own.fields + rows.schema.fields[2:]), _SLICE_BYTES)
 
     def decode(self, encoded: DataFrame, *, readable: bool = False) -> DataFrame:
         """`doc_id` and `decoded` for each row's `ids`. Null and unknown ids are skipped, and a null list is empty.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import list_sums, pair_hash
+from roadtoll.llm.bpe import Lexicon
 from roadtoll.llm.tasks import Output, id_and_text, map_slices
 from roadtoll.llm.texts import Texts
 from roadtoll.session import shuffle_partitions
@@ -95,6 +96,24 @@ def pack_token_ids(encoded: DataFrame, capacity: int = 1024, **options) -> DataF
     )
 
 
+def pack_texts(
+    docs: DataFrame, lexicon: Lexicon, capacity: int = 1024, *, cluster: str | None = None, mix_sources: bool = True
+) -> DataFrame:
+    """The sequences of `pack_token_ids` for the texts as `lexicon` encodes them. Every row is packed, whatever its id.
+
+    A null or empty text has no tokens and is in no sequence.
+
+    Args:
+        docs: `doc_id`, `text` and `source`.
+        cluster: a column of numbers, such as the `component_id` of near duplicates. By default equal texts form one.
+        mix_sources: turn this off for a corpus of few sources, which would otherwise leave most of each bin empty.
+    """
+    cluster_id = F.col(cluster).cast("long") if cluster else F.xxhash64("text")
+    source = (F.col("source") if mix_sources else F.lit(None)).cast("string")
+    labelled = id_and_text(docs, source.alias("source"), cluster_id.alias("cluster_id"))
+    return pack_token_ids(lexicon.encode(labelled, keep=["source", "cluster_id"]), capacity)
+
+
 def _in_packing_order(pieces: pa.Table) -> pa.Table:
     pieces = pieces.sort_by([("n_tokens", "descending"), *((column, "ascending") for column in _PIECE_COLUMNS[:4])])
     sources = pieces["source"].to_pylist()

@@ -1,7 +1,10 @@
 import random
 from collections import Counter, defaultdict
 
-from roadtoll.llm.packing import Bins, conflict_bitmaps, measure_documents, pack_documents, pack_token_ids
+from pyspark.sql import functions as F
+
+from roadtoll.llm.bpe import Lexicon
+from roadtoll.llm.packing import Bins, conflict_bitmaps, measure_documents, pack_documents, pack_texts, pack_token_ids
 from roadtoll.llm.queries import packed_sequences
 from tests.comparison import rows_of
 from tests.llm import brute_force
@@ -88,6 +91,18 @@ def test_sequences_hold_every_piece_of_every_row_once(spark):
     assert pack_token_ids(spark.createDataFrame([], schema)).isEmpty()
 
 
+def test_texts_of_one_source_fill_their_bins_unless_sources_must_mix_and_clusters_stay_apart(spark, tokenizer_dir):
+    texts = [*(f"{'word ' * (doc_id % 17)}end" for doc_id in range(200)), None, ""]
+    docs = frame(spark, list(enumerate(texts))).withColumns({"source": F.lit("only"), "family": F.col("doc_id") % 50})
+    lexicon = Lexicon.compile(docs, f"{tokenizer_dir}/word_bpe_49k.json")
+    assert [len(row.doc_ids) for row in pack_texts(docs, lexicon, 64).collect()] == [1] * 200
+
+    sequences = pack_texts(docs, lexicon, 64, cluster="family", mix_sources=False).collect()
+    assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == list(range(200))
+    assert all(len({doc_id % 50 for doc_id in row.doc_ids}) == len(row.doc_ids) for row in sequences)
+    assert sum(len(row.ids) for row in sequences) > 0.9 * 64 * len(sequences)
+
+
 def test_documents_without_tokens_are_in_no_bin(spark):
     sized = spark.createDataFrame([(1, "s", 1, 0), (2, "s", 1, None)], SIZED)
     assert rows_of(pack_documents(sized), "doc_id", "n_tokens", "bin_id") == [(1, 0, None), (2, 0, None)]
