@@ -8,8 +8,9 @@ stage and end in no sequence. Rows without an id, and all but one row of an id,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadtoll.llm.bpe import Lexicon
 from roadtoll.llm.near_duplicates import near_duplicate_groups
-from roadtoll.llm.packing import measure_documents, pack_documents
+from roadtoll.llm.packing import measure_documents, pack_documents, pack_texts
 from roadtoll.llm.queries import TOXIC_FROM, read_table, toxicity_model
 from roadtoll.llm.repeated_passages import remove_repeated_passages
 from roadtoll.llm.secrets import masked, with_findings
@@ -69,7 +70,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet under `spark.checkpoint.dir`."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, tokenizer_path: str, **packing) -> DataFrame:
+    """As `run`, but the cleaned texts are encoded, and the result holds the token ids of each sequence.
+
+    Args:
+        packing: the options of `pack_texts`, such as `capacity` and `mix_sources`.
+    """
+    docs = _after(STAGES[:-1], spark, sf_dir)
+    return pack_texts(docs, Lexicon.compile(docs, tokenizer_path), **packing)
+
+
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
