@@ -2,6 +2,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roadtoll.sources.scratch import materialize
@@ -45,5 +46,20 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_the_rest_alone(spark, t
     assert dict(packed.collect()) == {doc_id: len(words(text)) for doc_id, text in final.items()}
 
 
+def test_training_sequences_hold_the_token_ids_of_the_cleaned_texts(spark, tmp_path, tokenizer_dir):
+    rng, path = random.Random(1), f"{tokenizer_dir}/word_bpe_49k.json"
+    clean = {doc_id: prose(rng, 8) for doc_id in range(30)}
+    # The password is made up for the test.
+    docs = [*clean.items(), (40, clean[1]), (41, "my password=tr0ub4dor"), (42, None), (43, "")]
+    sequences = corpus_pipeline.training_sequences(spark, write_inputs(tmp_path, docs, {}), path, capacity=128)
+    found = sorted(
+        (doc_id, row.ids[start:end])
+        for row in sequences.collect()
+        for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])
+    )
+    tokenizer, kept = Tokenizer.from_file(path), clean | {41: "my password=<secret>"}
+    assert found == [(doc_id, tokenizer.encode(text, add_special_tokens=False).ids) for doc_id, text in kept.items()]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_inputs(tmp_path, [], {}))) == []
