@@ -81,3 +81,14 @@ def signature_bits(values: np.ndarray) -> np.ndarray:
     """
     bits = pair_hash(values, np.arange(values.shape[1])).view(np.int64) < 0
     return np.packbits(bits, axis=1).view(np.int64)
+
+
+def parity_bits(offsets: np.ndarray, shingles: np.ndarray, n_bits: int) -> np.ndarray:
+    """`n_bits` for each set, in 64-bit words, one of which each shingle flips (Mitzenmacher et al., 2014).
+
+    Common shingles cancel out, so two sets always differ in at least as many shingles as bits.
+    """
+    sizes = np.diff(offsets)
+    cells = owners(sizes) * n_bits + (shingles % np.uint64(n_bits)).view(np.int64)
+    flips = np.bincount(cells, minlength=len(sizes) * n_bits).reshape(len(sizes), n_bits)
+    return np.packbits(flips % 2 == 1, axis=1).view(np.int64)

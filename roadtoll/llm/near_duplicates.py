@@ -9,8 +9,10 @@ large family, would need many. The documents left open by the first stars theref
 each of their rarest shingles. Resembling documents always share one of those (Xiao et al., "Efficient similarity
 joins for near duplicate detection", 2008), so no link is lost.
 
-Texts from one template have no rare shingles. So in these later stars a member first meets a hub with 64 bytes of a
-longer signature, inside the join. Only pairs that pass this screen are shuffled and have their full sets compared.
+Texts from one template have no rare shingles. So in these later stars a member first meets a hub with two screens of
+64 bytes, inside the join. Parities give a certain bound on what two sets share, which is tight for sets of some
+hundred shingles. Bits of a longer signature give an estimate for sets of any size. Only pairs that pass both are
+shuffled and have their full sets compared.
 """
 
 import itertools
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from roadtoll.llm.arrays import list_array, list_sums, mix, offsets_of
 from roadtoll.llm.components import connected_components
-from roadtoll.llm.minhash import band_keys, shingle_sets, signature_bits, signatures
+from roadtoll.llm.minhash import band_keys, parity_bits, shingle_sets, signature_bits, signatures
 from roadtoll.llm.tasks import Output, corpus_key, identified, map_slices
 from roadtoll.llm.texts import Texts
 from roadtoll.operators.dedup import first_per_key
@@ -46,6 +48,7 @@ SCREEN_DEVIATIONS = 7
 _SETS_AT_ONCE = 256
 _SET_DIGEST = ["digest_a", "digest_b"]
 _SCREEN = [f"screen_{word}" for word in range(SCREEN_BITS // 64)]
+_PARITY = [f"parity_{word}" for word in range(SCREEN_BITS // 64)]
 _SKETCH = "doc_id long, n_shingles long, digest_a long, digest_b long, buckets array<long>"
 
 
@@ -145,14 +148,14 @@ def _link_by_stars(members: DataFrame, sets: DataFrame, resemblance: Resemblance
 
 
 def _screens(sets: DataFrame) -> DataFrame:
-    output = Output(sets.sparkSession, ", ".join(f"{column} long" for column in ("doc_id", *_SCREEN)))
+    output = Output(sets.sparkSession, ", ".join(f"{column} long" for column in ("doc_id", *_SCREEN, *_PARITY)))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _SETS_AT_ONCE):
                 ids, lists = batch.slice(start, _SETS_AT_ONCE).columns
-                offsets, shingles = offsets_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
-                words = signature_bits(signatures(offsets, shingles.view(np.uint64), SCREEN_BITS))
+                own = offsets_of(lists.value_lengths().to_numpy()), lists.flatten().to_numpy().view(np.uint64)
+                words = np.hstack([signature_bits(signatures(*own, SCREEN_BITS)), parity_bits(*own, SCREEN_BITS)])
                 yield output.batch([ids, *np.ascontiguousarray(words.T)])
 
     return sets.select("doc_id", "shingles").mapInArrow(sketch, output.schema)
@@ -167,9 +170,10 @@ def _stars(members: DataFrame, hubs: DataFrame, screens: DataFrame | None, resem
     is_possible = resemblance.is_reached(F.least("n_shared", "hub_shared"), F.col("n_shingles"), F.col("hub_size"))
     if screens is not None:
         members, hubs = (rows.join(screens, "doc_id") for rows in (members, hubs))
-        of_hub += [f"{word} AS hub_{word}" for word in _SCREEN]
-        differing = F.expr(" + ".join(f"bit_count({word} ^ hub_{word})" for word in _SCREEN))
-        is_possible &= differing <= resemblance.max_differing_bits
+        of_hub += [f"{word} AS hub_{word}" for word in (*_SCREEN, *_PARITY)]
+        most_common = (F.col("n_shingles") + F.col("hub_size") - _bits_unlike_hub(_PARITY)) / 2
+        is_possible &= resemblance.is_reached(most_common, F.col("n_shingles"), F.col("hub_size"))
+        is_possible &= _bits_unlike_hub(_SCREEN) <= resemblance.max_differing_bits
     pairs = join_to_parents(members, hubs.selectExpr("bucket", *of_hub), ["bucket"], spread_by="doc_id")
     worthwhile = pairs.where(is_possible).where("component_id != hub_group")
     ends = worthwhile.groupBy(F.least("doc_id", "other_id").alias("a"), F.greatest("doc_id", "other_id").alias("b"))
@@ -177,6 +181,10 @@ def _stars(members: DataFrame, hubs: DataFrame, screens: DataFrame | None, resem
     return _settle_narrow(once.selectExpr("IF(other_id = a, b, a) AS doc_id", "other_id"))
 
 
+def _bits_unlike_hub(words: list[str]) -> Column:
+    return F.expr(" + ".join(f"bit_count({word} ^ hub_{word})" for word in words))
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     own, others = narrowed(sets, pairs, "doc_id"), narrowed(sets.toDF("other_id", "other_shingles"), pairs, "other_id")
     both = join_to_parents(pairs.join(own, "doc_id"), others, ["other_id"], spread_by="doc_id", sample_from=pairs)

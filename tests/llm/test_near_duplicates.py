@@ -6,7 +6,7 @@ import pytest
 
 from roadtoll.llm import near_duplicates
 from roadtoll.llm.components import connected_components
-from roadtoll.llm.minhash import shingle_sets, signature_bits, signatures
+from roadtoll.llm.minhash import parity_bits, shingle_sets, signature_bits, signatures
 from roadtoll.llm.near_duplicates import SCREEN_BITS, Resemblance, near_duplicate_groups
 from roadtoll.llm.queries import near_dedup
 from roadtoll.llm.texts import Texts
@@ -92,6 +92,7 @@ def test_texts_from_a_template_keep_their_links_with_few_comparisons(spark, pair
     expected = brute_force.near_duplicate_groups(docs)
     assert rows_of(near_duplicate_groups(frame(spark, docs))) == expected and not all(row[-1] for row in expected)
     assert sum(pairs_by_pass) < Resemblance().n_bands * len(docs)
+    assert sum(pairs_by_pass[1:]) < len(docs) / 20
 
 
 @pytest.mark.parametrize("n_shingles", [4, 40, 400, 1200])
@@ -106,6 +107,17 @@ def test_pairs_at_the_threshold_pass_the_screen_by_a_wide_margin(n_shingles):
     assert differing.mean() + 5.5 * differing.std() < Resemblance().max_differing_bits
 
 
+@pytest.mark.parametrize("n_differing", [0, 1, 10, 75, 2000])
+def test_parities_never_differ_in_more_bits_than_their_sets_in_shingles(n_differing):
+    unions = np.random.default_rng(n_differing).integers(2**64, size=(500, 225 + n_differing), dtype=np.uint64)
+    own, other = (
+        parity_bits(np.arange(501) * part.shape[1], part.ravel(), SCREEN_BITS)
+        for part in (unions[:, : 225 + n_differing // 2], unions[:, n_differing // 2 :])
+    )
+    differing = np.bitwise_count((own ^ other).view(np.uint64)).sum(axis=1)
+    assert differing.max() <= n_differing and differing.mean() >= 0.85 * min(n_differing, 75)
+
+
 def test_empty_table(spark):
     assert rows_of(near_duplicate_groups(frame(spark, []))) == []
 
