@@ -1,6 +1,6 @@
 """Moving between persons, vehicles and accidents along the links of the normalised tables.
 
-Each row of a result depends on one accident only, so these functions suit `ColocatedSilver.per_accident`.
+Each row of a result depends on one accident only, so the functions of Silver suit `ColocatedSilver.per_accident`.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from roadtoll.functions.values import sums
 from roadtoll.operators.joins import ParentJoin, join_to_parents
+from roadtoll.schemas import DIM_GEOGRAPHIE, FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES
 from roadtoll.sources.inputs import Silver
+from roadtoll.sources.layer import Snapshot
 from roadtoll.tables.casualties import KILLED, PERSONS, SCORE, totals
 from roadtoll.tables.facts import VEHICLE_KEY, accident_measures
 
@@ -23,6 +25,21 @@ def persons_in_context(silver: Silver, join: ParentJoin = join_to_parents) -> Da
     )
 
 
+def persons_along_keys(gold: Snapshot) -> DataFrame:
+    """Each person of stored Gold with the vehicle, accident and commune to which the surrogate keys alone lead."""
+    persons = gold.read(FAIT_USAGERS).select("usager_id", "vehicule_fk", "age", "score_gravite_usager")
+    vehicles = gold.read(FAIT_VEHICULES).selectExpr(
+        "vehicule_id AS vehicule_fk", "accident_fk AS accident_id", "num_veh", "nb_occupants", "nb_tues_vehicule"
+    )
+    rows = join_to_parents(persons, vehicles, ["vehicule_fk"], spread_by="usager_id")
+    rows = join_to_parents(rows, gold.read(FAIT_ACCIDENTS), ["accident_id"], spread_by="usager_id")
+    communes = gold.read(DIM_GEOGRAPHIE).select("geo_id", "com_code")
+    return join_to_parents(rows, communes, ["geo_id"], "left", spread_by="usager_id").select(
+        *("usager_id", "age", "score_gravite_usager", "num_veh", "nb_occupants", "nb_tues_vehicule"),
+        *("num_acc", "date_id", "nb_vehicules", "nb_usagers_total", "score_gravite_total", "com_code"),
+    )
+
+
 def accident_totals_by_link(silver: Silver, join: ParentJoin = join_to_parents) -> DataFrame:
     """Each accident with all its vehicles and persons, and with what remains if persons are summed by vehicle first.
 

@@ -25,9 +25,7 @@ def with_dense_id(
         block: by default a hash of the key, which gives even blocks and ids in no particular order.
             An expression that never decreases along the key gives ids in key order.
     """
-    if block is None:
-        block = F.pmod(F.xxhash64(*key), F.lit(BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
-    dealt = rows.withColumn("_block", block)
+    dealt = rows.withColumn("_block", _hashed_block(rows, key) if block is None else block)
     offsets = (
         dealt.groupBy("_block")
         .count()
@@ -41,6 +39,26 @@ def with_dense_id(
     )
 
 
+def with_id_ranges(rows: DataFrame, key: Sequence[str], **sizes: Column) -> DataFrame:
+    """Reserve as many consecutive ids for each row as each of `sizes` says, without gaps and in no particular order.
+
+    Each keyword names a new column: the number of ids before the row's own. The work is dealt as in `with_dense_id`.
+    """
+    dealt = rows.withColumn("_block", _hashed_block(rows, key))
+    totals = dealt.groupBy("_block").agg(*(F.sum(size).alias(f"_{name}") for name, size in sizes.items()))
+    before = (f"sum(_{name}) OVER (ORDER BY _block) - _{name} AS _{name}" for name in sizes)
+    so_far = Window.partitionBy("_block").orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        dealt.withColumns({name: F.sum(size).over(so_far) - size for name, size in sizes.items()})
+        .join(totals.selectExpr("_block", *before), "_block", "left")
+        .selectExpr(*rows.columns, *(f"_{name} + {name} AS {name}" for name in sizes))
+    )
+
+
+def _hashed_block(rows: DataFrame, key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+
+
 def with_list_id(entries: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
     """Number the entries of a code list from 1, in key order. They meet in one task: a lookup must bound them."""
     return entries.select(F.row_number().over(Window.orderBy(*key)).alias(name), "*")

@@ -13,7 +13,7 @@ needn't outlive it.
 
 import hashlib
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 from typing import Any, NamedTuple
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll.errors import IntegrityError, RebuildNeededError
-from roadtoll.operators.joins import ParentJoin, join_to_parents
+from roadtoll.operators.joins import ParentJoin, join_in_buckets, join_to_parents
 from roadtoll.operators.membership import separate_by_keys
 from roadtoll.plans.corrections import changes_since
 from roadtoll.plans.removal import remove_accidents, rows_of_accidents
@@ -226,18 +226,3 @@ def _order(table: Table) -> list[str]:
 
 def _catalog_name(table: Table, path: str) -> str:
     return f"{table.name}_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
-
-
-def join_in_buckets(
-    children: DataFrame, parents: DataFrame, key: Sequence[str], how: str = "inner", **_spreading
-) -> DataFrame:
-    """As `join_to_parents`, for tables in the same buckets of the key's first column.
-
-    Spark shuffles again if a join has equal columns that aren't those of the buckets. So the rest of the key is
-    stated as a range, and tested within the few rows of each accident.
-    """
-    theirs = {column: f"_parent_{column}" for column in key}
-    first, *others = key
-    conditions = [f"{first} = {theirs[first]}"]
-    conditions += [f"{name} BETWEEN {theirs[name]} AND {theirs[name]}" for name in others]
-    return children.join(parents.withColumnsRenamed(theirs), [*map(F.expr, conditions)], how).drop(*theirs.values())

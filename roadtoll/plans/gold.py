@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from roadtoll import schemas
 from roadtoll.errors import IntegrityError
-from roadtoll.functions.dates import date_key
 from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.dedup import first_per_key
-from roadtoll.operators.joins import join_to_parents
+from roadtoll.operators.joins import join_in_buckets
 from roadtoll.operators.keys import highest
 from roadtoll.operators.membership import narrowed
+from roadtoll.plans.colocation import ColocatedSilver
 from roadtoll.plans.removal import remove_accidents, rows_of_accidents
 from roadtoll.quality.integrity import GOLD_LINKS, row_counts, verify_keys
 from roadtoll.schemas import (
@@ -58,13 +58,23 @@ def complete_dimensions(silver: Silver, lookups: Inputs) -> dict[Table, DataFram
 
 
 def build_gold(
-    silver: Silver, lookups: Inputs, layer: Layer, bronze: DataFrame | None = None, **notes: Any
+    silver: Silver,
+    lookups: Inputs,
+    layer: Layer,
+    bronze: DataFrame | None = None,
+    *,
+    colocated: ColocatedSilver | None = None,
+    **notes: Any,
 ) -> DataFrame:
     """Replace the dimensions, the facts and the rejected rows, and publish them together once verified.
 
     Communes get their union and district from `bronze`; without it they keep those that they have. Returns, per
     table, the rows read back and the rows of its Silver source that it leaves out.
 
+    Args:
+        colocated: a current copy of `silver`. The facts are then joined, summed and numbered in its buckets, and
+            their rows are shuffled only once, into the order in which they are stored.
+
     Raises:
         IntegrityError: if a key repeats, a link finds no row, or a Silver row is neither kept nor rejected.
     """
@@ -78,7 +88,10 @@ def build_gold(
             return update.replace_all(entries | {DIM_GEOGRAPHIE: geography})
 
         update.notes = {LAST_IDS: {fact.name: 0 for fact in schemas.FACTS}, FACTS_AGREE: True, **notes}
-        counts = _write_facts(silver, update, update.replace, write_dimensions)
+        if colocated is None:
+            counts = _write_facts(silver, update, update.replace, write_dimensions)
+        else:
+            counts = write_dimensions() | _write_colocated_facts(colocated, update)
         _verify_and_note(update.read_all(schemas.FACTS), counts, silver, update)
     report = ((table.name, counts[table], counts.get(REJECTED_FROM.get(table), 0)) for table in CONSTELLATION)
     return constant_table(layer.spark, report, "table_name string, nb_lignes bigint, nb_rejected bigint")
@@ -171,9 +184,7 @@ def _write_facts(
         return lambda: counts.update({table: write(stored, arrange(stored, build()))})
 
     def lower_facts() -> None:
-        geo_ids = keyed.geography.select("com_code", "geo_id")
-        placed = join_to_parents(accidents, geo_ids, ["com_code"], "left", spread_by="num_acc")
-        keys = facts.accident_keys(placed.withColumn("date_id", date_key("date_accident")), "date_id", "geo_id")
+        keys = facts.placed_accident_keys(accidents, keyed.geography)
         kept, rejected = facts.link_vehicles(silver.vehicules, keys, last_ids[FAIT_VEHICULES.name])
         categories = gold.read(schemas.DIM_VEHICULE)
         fact = partial(facts.fait_vehicules, kept, silver.usagers, categories, CLUSTERED[FAIT_VEHICULES])
@@ -181,7 +192,7 @@ def _write_facts(
         concurrently(gold.spark, steps)
 
     def person_fact(vehicles: DataFrame) -> None:
-        kept, rejected = facts.link_persons(silver.usagers, vehicles, accidents, "date_id", "geo_id")
+        kept, rejected = facts.link_persons(silver.usagers, vehicles, accidents, *facts.PLACE_KEYS)
         fact = partial(facts.fait_usagers, kept, CLUSTERED[FAIT_USAGERS])
         concurrently(gold.spark, [store(FAIT_USAGERS, fact), store(REJECTED_USAGERS, lambda: rejected)])
 
@@ -190,6 +201,43 @@ def _write_facts(
     return counts
 
 
+def _write_colocated_facts(colocated: ColocatedSilver, gold: Update) -> dict[Table, int]:
+    """All buckets make one load. The crowded accidents follow as a second, by the joins that spread hot keys."""
+    keyed, last_ids, parts = AccidentDimensions.stored(gold), gold.notes[LAST_IDS], []
+    for generation in colocated.bucketed:
+        after = last_ids[FAIT_ACCIDENTS.name], last_ids[FAIT_VEHICULES.name]
+        reserved = materialize(facts.reserved_keys(generation, keyed.geography, *after))
+        parts.append(facts_in_buckets(generation, reserved, keyed, gold.read(schemas.DIM_VEHICULE)))
+        n_accidents, n_vehicles = reserved.selectExpr("count(*)", "zeroifnull(sum(n_vehicles))").first()
+        last_ids[FAIT_ACCIDENTS.name] += n_accidents
+        last_ids[FAIT_VEHICULES.name] += n_vehicles
+    arrange = _arrangement(keyed.geography)
+
+    def store(table: Table) -> int:
+        stored, rows = CLUSTERED.get(table, table), reduce(DataFrame.unionByName, (part[table] for part in parts))
+        return gold.replace(stored, arrange(stored, rows))
+
+    counts = concurrently(gold.spark, (partial(store, table) for table in parts[0]))
+    crowded = _write_facts(colocated.crowded, gold, gold.append, write_dimensions=dict)
+    return {table: count + crowded[table] for table, count in zip(parts[0], counts)}
+
+
+def facts_in_buckets(
+    generation: Silver, reserved: DataFrame, keyed: AccidentDimensions, categories: DataFrame
+) -> dict[Table, DataFrame]:
+    """The three facts and the rejected rows of tables in the same buckets, under their `reserved_keys`."""
+    accidents, vehicles, persons = facts.link_in_buckets(generation, reserved)
+    return {
+        FAIT_ACCIDENTS: facts.fait_accidents(accidents, generation, keyed),
+        FAIT_VEHICULES: facts.fait_vehicules(
+            vehicles.kept, generation.usagers, categories, CLUSTERED[FAIT_VEHICULES], join_in_buckets
+        ),
+        FAIT_USAGERS: facts.fait_usagers(persons.kept, CLUSTERED[FAIT_USAGERS]),
+        REJECTED_VEHICULES: REJECTED_VEHICULES.conform(vehicles.rejected),
+        REJECTED_USAGERS: REJECTED_USAGERS.conform(persons.rejected),
+    }
+
+
 def _verify_and_note(written: dict[Table, DataFrame], counts: dict[Table, int], silver: Silver, gold: Update) -> None:
     """Check the fact rows written for `silver`, and note their highest keys."""
 

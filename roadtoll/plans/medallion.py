@@ -49,7 +49,7 @@ class Warehouse(NamedTuple):
 
     @property
     def colocated(self) -> Layer:
-        """Silver's optional copy in buckets. Once it exists, the jobs of this module keep it current."""
+        """Silver's optional copy in buckets. Once it exists, these jobs keep it current and rebuild Gold from it."""
         return Layer(self.silver.spark, f"{self.silver.path.rpartition('/')[0]}/colocated")
 
     def create_views(self) -> None:
@@ -86,16 +86,15 @@ def run_medallion(spark: SparkSession, source: str, target: str) -> Warehouse:
         else:
             refresh_silver(bronze.read(BRONZE), inputs.codebook, warehouse.silver, built_from=origin)
 
-    silver = warehouse.silver.snapshot()
+    silver, colocated = warehouse.silver.snapshot(), _keep_colocated(warehouse)
     origin = Origin(silver.version, inputs.fingerprint(COMMUNES, VEHICLE_CATEGORIES))
     if _is_due(warehouse.gold, origin):
         notes = {"built_from": origin, BRONZE_VERSION: bronze.version}
-        build_gold(Silver(silver.read), inputs, warehouse.gold, bronze.read(BRONZE), **notes)
+        build_gold(Silver(silver.read), inputs, warehouse.gold, bronze.read(BRONZE), colocated=colocated, **notes)
 
     gold = warehouse.gold.snapshot()
     if _is_due(warehouse.marts, Origin(gold.version)):
         _rebuild_marts(gold, warehouse.marts)
-    _keep_colocated(warehouse)
     return warehouse
 
 
@@ -190,9 +189,10 @@ def _follow_gold(inputs: Inputs, warehouse: Warehouse) -> None:
             update.notes["built_from"] = origin
 
 
-def _keep_colocated(warehouse: Warehouse) -> None:
-    if warehouse.colocated.snapshot().version:
-        colocation.follow_silver(warehouse.silver.snapshot(), warehouse.colocated)
+def _keep_colocated(warehouse: Warehouse) -> colocation.ColocatedSilver | None:
+    if not warehouse.colocated.snapshot().version:
+        return None
+    return colocation.follow_silver(warehouse.silver.snapshot(), warehouse.colocated)
 
 
 def _rebuild_marts(gold: Snapshot, layer: Layer) -> None:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadtoll import schemas
 from roadtoll.analyses.conditions import accidents_by_conditions
+from roadtoll.analyses.grains import persons_along_keys
 from roadtoll.analyses.schools import accidents_by_zone_and_day
 from roadtoll.functions.dates import is_before
 from roadtoll.plans import dimensions as dimension_jobs
 from roadtoll.plans import gold as jobs
+from roadtoll.plans.colocation import colocate
 from roadtoll.schemas import Table
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.layer import Layer
@@ -140,3 +142,10 @@ def gold_constellation_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and verify the five dimensions and three facts, and report their sizes."""
     inputs = Inputs(spark, data_dir, verify=True)
     return jobs.build_gold(inputs.silver, inputs, new_layer(spark, "gold"))
+
+
+def colocated_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build Gold within Silver's buckets, and follow each stored person's keys to their vehicle, accident and place."""
+    inputs, layer = Inputs(spark, data_dir, verify=True), new_layer(spark, "gold")
+    jobs.build_gold(inputs.silver, inputs, layer, colocated=colocate(inputs.silver, new_layer(spark, "colocated")))
+    return persons_along_keys(layer.snapshot())

@@ -185,6 +185,13 @@ SELECT id_usager AS usager_id, num_acc, num_veh, place_vehicule, categorie_usage
 FROM persons
 """
 
+COLOCATED_GOLD_BUILD = f"""
+SELECT usager_id, age, score_gravite_usager, num_veh, nb_occupants, nb_tues_vehicule,
+    num_acc, date_id, nb_vehicules, nb_usagers_total, score_gravite_total, com_code
+FROM ({FAIT_USAGERS}) JOIN ({FAIT_VEHICULES}) USING (num_acc, num_veh) JOIN ({FAIT_ACCIDENTS}) USING (num_acc)
+LEFT JOIN (SELECT num_acc, com_code FROM stored_accidents JOIN communes USING (com_code)) USING (num_acc)
+"""
+
 FAIT_ACCIDENTS_YEAR_PARTITIONS = f"""
 SELECT IF(date_id // 10000 BETWEEN 2005 AND 2020, (date_id // 10000)::VARCHAR, 'default') AS partition_name,
     count(*) AS nb_accidents, min(date_id) AS min_date_id, max(date_id) AS max_date_id,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtoll.functions import people
+from roadtoll.operators.joins import ParentJoin
 
 
 class Measure(NamedTuple):
@@ -39,7 +40,11 @@ def totals(**measures: Measure) -> list[Column]:
 
 
 def with_casualties(
-    parents: DataFrame, persons: DataFrame, on: Sequence[str] = ("num_acc",), **measures: Measure
+    parents: DataFrame,
+    persons: DataFrame,
+    on: Sequence[str] = ("num_acc",),
+    join: ParentJoin = DataFrame.join,
+    **measures: Measure,
 ) -> DataFrame:
     """Add the measures of each parent's persons, 0 where it has none.
 
@@ -50,7 +55,7 @@ def with_casualties(
         counted = sorted({injury for measure in measures.values() for injury in measure.injuries})
         persons = persons.where(F.col("gravite").isin(counted))
     summed = persons.groupBy(*on).agg(*totals(**measures))
-    return parents.join(summed, list(on), "left").fillna(0, list(measures))
+    return join(parents, summed, list(on), "left").fillna(0, list(measures))
 
 
 def accident_totals(

@@ -7,15 +7,15 @@ Silver use these and don't pay for surrogate keys, which the `fait_*` functions
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtoll.functions import people
 from roadtoll.functions.dates import date_key, is_weekend
 from roadtoll.functions.risk import LIGHT_CODES, WEATHER_CODES, is_night
 from roadtoll.functions.values import flag
-from roadtoll.operators.joins import join_to_parents
-from roadtoll.operators.keys import with_dense_id
+from roadtoll.operators.joins import ParentJoin, join_in_buckets, join_to_parents
+from roadtoll.operators.keys import with_dense_id, with_id_ranges
 from roadtoll.schemas import (
     DIM_CONDITIONS,
     DIM_GEOGRAPHIE,
@@ -33,6 +33,7 @@ from roadtoll.tables.casualties import with_casualties
 from roadtoll.tables.dimensions import CONDITION_CODES, ROAD_CODES, by_silver_category, road_codes
 
 VEHICLE_KEY = ["num_acc", "num_veh"]
+PLACE_KEYS = ["date_id", "geo_id"]
 NO_JUNCTION = 1
 PEDESTRIAN_OBSTACLE = 2
 
@@ -85,12 +86,13 @@ def linked_vehicles(vehicules: DataFrame, accidents: DataFrame, *inherited: str)
     return join_to_parents(vehicules.where("num_veh IS NOT NULL"), parents, ["num_acc"], spread_by="num_veh")
 
 
-def vehicle_measures(vehicles: DataFrame, usagers: DataFrame) -> DataFrame:
+def vehicle_measures(vehicles: DataFrame, usagers: DataFrame, join: ParentJoin = DataFrame.join) -> DataFrame:
     """Each vehicle with the casualties among its persons, pedestrians it hit included, and its flags."""
     counted = with_casualties(
         vehicles,
         usagers,
         VEHICLE_KEY,
+        join,
         nb_occupants=casualties.PERSONS,
         nb_tues_vehicule=casualties.KILLED,
         nb_blesses_vehicule=casualties.INJURED,
@@ -183,11 +185,47 @@ def link_vehicles(vehicules: DataFrame, accidents: DataFrame, after: int = 0) ->
 
 def link_persons(usagers: DataFrame, vehicles: DataFrame, accidents: DataFrame, *inherited: str) -> Linked:
     """Join the persons to the kept vehicles, once. Only those left out are then looked up in `accidents`."""
-    keys = vehicles.select(*VEHICLE_KEY, "vehicule_id", "accident_fk", "date_accident", *inherited)
-    joined = materialize(_with_vehicle(usagers, keys))
+    joined = materialize(_with_vehicle(usagers, _vehicle_keys(vehicles, *inherited)))
     return Linked(_with_age(joined.where(_IS_KEPT)), _left_out(joined, accidents, usagers))
 
 
+def placed_accident_keys(accidents: DataFrame, geography: DataFrame, *inherited: str) -> DataFrame:
+    """`accident_keys` with the `PLACE_KEYS`, by which all three facts are laid out."""
+    geo_ids = geography.select("com_code", "geo_id")
+    placed = join_to_parents(accidents, geo_ids, ["com_code"], "left", spread_by="num_acc")
+    return accident_keys(placed.withColumn("date_id", date_key("date_accident")), *PLACE_KEYS, *inherited)
+
+
+def reserved_keys(silver: Silver, geography: DataFrame, last_accident_id: int, last_vehicle_id: int) -> DataFrame:
+    """`placed_accident_keys`, each with the ids of its `n_vehicles`, which follow `vehicles_before`."""
+    vehicles = silver.vehicules.groupBy("num_acc").agg(F.count("num_veh").alias("n_vehicles"))
+    sized = silver.accidents.select("num_acc", "date_accident", "com_code").join(vehicles, "num_acc", "left").fillna(0)
+    ranges = with_id_ranges(sized, ["num_acc"], accidents_before=F.lit(1), vehicles_before=F.col("n_vehicles"))
+    ids = {
+        "accident_id": F.col("accidents_before") + last_accident_id + 1,
+        "vehicles_before": F.col("vehicles_before") + last_vehicle_id,
+    }
+    return placed_accident_keys(ranges.withColumns(ids), geography, "vehicles_before", "n_vehicles")
+
+
+def link_in_buckets(silver: Silver, reserved: DataFrame) -> tuple[DataFrame, Linked, Linked]:
+    """What `numbered_accidents`, `link_vehicles` and `link_persons` give, for tables in the same buckets.
+
+    Only the `reserved_keys` are shuffled. Each accident then numbers its own few vehicles where they lie.
+    """
+    ids = reserved.selectExpr("num_acc", "accident_fk AS accident_id")
+    judged = _judged_vehicles(silver.vehicules, reserved, join_in_buckets)
+    vehicle_id = F.col("vehicles_before") + F.row_number().over(Window.partitionBy("num_acc").orderBy("num_veh"))
+    vehicles = judged.where("reason IS NULL").drop("reason").withColumn("vehicule_id", vehicle_id)
+    persons = _with_vehicle(silver.usagers, _vehicle_keys(vehicles, *PLACE_KEYS), join_in_buckets)
+    left_out = _left_out(persons, silver.accidents, silver.usagers, join_in_buckets)
+    return (
+        join_in_buckets(silver.accidents, ids, ["num_acc"], "left"),
+        Linked(vehicles, judged.where("reason IS NOT NULL")),
+        Linked(_with_age(persons.where(_IS_KEPT)), left_out),
+    )
+
+
 def fait_accidents(accidents: DataFrame, silver: Silver, keyed: AccidentDimensions) -> DataFrame:
     """The accident fact, from `numbered_accidents`. One that a dimension doesn't cover stays, with a null key."""
     road = F.struct(*ROAD_CODES).alias("road")
@@ -219,13 +257,17 @@ def accidents_between(fact: DataFrame, first: date, last: date) -> DataFrame:
 
 
 def fait_vehicules(
-    vehicles: DataFrame, usagers: DataFrame, dim_vehicule: DataFrame, table: Table = FAIT_VEHICULES
+    vehicles: DataFrame,
+    usagers: DataFrame,
+    dim_vehicule: DataFrame,
+    table: Table = FAIT_VEHICULES,
+    join: ParentJoin = DataFrame.join,
 ) -> DataFrame:
     """The vehicle fact, from those that `link_vehicles` keeps. A wider `table` takes more of their columns."""
     types = by_silver_category(dim_vehicule).selectExpr(
         "categorie_vehicule", "categorie_code", "vehicule_id AS vehicule_type_id"
     )
-    return table.conform(vehicle_measures(vehicles, usagers).join(types, "categorie_vehicule", "left"))
+    return table.conform(vehicle_measures(vehicles, usagers, join).join(types, "categorie_vehicule", "left"))
 
 
 def fait_usagers(persons: DataFrame, table: Table = FAIT_USAGERS) -> DataFrame:
@@ -245,19 +287,25 @@ def rejected_persons(silver: Silver) -> DataFrame:
     return _left_out(_with_vehicle(silver.usagers, vehicles), silver.accidents, silver.usagers)
 
 
-def _judged_vehicles(vehicules: DataFrame, accidents: DataFrame) -> DataFrame:
+def _judged_vehicles(vehicules: DataFrame, accidents: DataFrame, join: ParentJoin = join_to_parents) -> DataFrame:
     marked = accidents.withColumn("has_accident", F.lit(True))
-    joined = join_to_parents(vehicules, marked, ["num_acc"], "left", spread_by="num_veh")
+    joined = join(vehicules, marked, ["num_acc"], "left", spread_by="num_veh")
     reason = F.when(F.isnull("has_accident"), "no_accident").when(F.isnull("num_veh"), "no_num_veh")
     return joined.withColumn("reason", reason).drop("has_accident")
 
 
-def _with_vehicle(usagers: DataFrame, vehicles: DataFrame) -> DataFrame:
+def _vehicle_keys(vehicles: DataFrame, *inherited: str) -> DataFrame:
+    return vehicles.select(*VEHICLE_KEY, "vehicule_id", "accident_fk", "date_accident", *inherited)
+
+
+def _with_vehicle(usagers: DataFrame, vehicles: DataFrame, join: ParentJoin = join_to_parents) -> DataFrame:
     marked = vehicles.withColumn("is_linked", F.lit(True))
-    return join_to_parents(usagers, marked, VEHICLE_KEY, "left", spread_by="id_usager")
+    return join(usagers, marked, VEHICLE_KEY, "left", spread_by="id_usager")
 
 
-def _left_out(joined: DataFrame, accidents: DataFrame, usagers: DataFrame) -> DataFrame:
+def _left_out(
+    joined: DataFrame, accidents: DataFrame, usagers: DataFrame, join: ParentJoin = join_to_parents
+) -> DataFrame:
     reason = (
         F.when(F.isnull("has_accident"), "no_accident")
         .when(F.isnull("is_linked"), "no_vehicule")
@@ -266,5 +314,5 @@ def _left_out(joined: DataFrame, accidents: DataFrame, usagers: DataFrame) -> Da
     )
     left_out = joined.where(f"({_IS_KEPT}) IS NOT TRUE")
     marked = accidents.selectExpr("num_acc", "true AS has_accident")
-    judged = join_to_parents(left_out, marked, ["num_acc"], "left", spread_by="id_usager", sample_from=usagers)
+    judged = join(left_out, marked, ["num_acc"], "left", spread_by="id_usager", sample_from=usagers)
     return judged.withColumn("reason", reason).drop("has_accident", "is_linked")
