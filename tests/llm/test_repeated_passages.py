@@ -60,7 +60,7 @@ def test_relays_give_the_same_cuts_with_rows_in_proportion_to_the_shards(spark,
     with recorded(spark) as executions:
         rows = remove_repeated_passages(frame(spark, docs), shard_bytes=1500).collect()
     assert sorted((r.doc_id, r.n_words, brute_force.words(r.text)) for r in rows) == brute_force.kept_words(docs, 13)
-    assert n_shards > 25 and max(executions[-1].shuffled_rows()) < 8 * n_shards
+    assert n_shards > 25 and max(rows for one in executions for rows in one.shuffled_rows()) < 8 * n_shards
 
 
 def test_words_that_were_made_to_collide_are_no_repeat(spark):
