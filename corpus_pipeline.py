@@ -5,6 +5,8 @@ but the last return the five columns of `documents`; any other column is dropped
 stage and end in no sequence. Rows without an id, and all but one row of an id, go with the near duplicates.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from roadtoll.llm.repeated_passages import remove_repeated_passages
 from roadtoll.llm.secrets import masked, with_findings
 from roadtoll.operators.dedup import first_per_key
 from roadtoll.operators.membership import narrowed, split_by_keys
-from roadtoll.sources.scratch import settle
+from roadtoll.sources.scratch import settle, settled, temporary_steps
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -84,7 +86,11 @@ def training_sequences(spark: SparkSession, sf_dir: str, tokenizer_path: str, **
 
 
 def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Once a stage's result is written, its working files and the result before it go."""
+    *earlier, (_, last) = stages
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in stages:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as files:
+        for _, stage in earlier:
+            with files.pop_all(), temporary_steps():
+                docs = files.enter_context(settled(stage(spark, docs, sf_dir)))
+        return settle(last(spark, docs, sf_dir))

@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from roadtoll.sources.scratch import materialize
+from roadtoll.sources.files import Folder
+from roadtoll.sources.scratch import materialize, settle
 from tests.comparison import rows_of
 from tests.llm.brute_force import words
 from tests.llm.corpora import ODD_TEXTS, edited, frame, prose, write_docs
@@ -63,3 +64,16 @@ def test_training_sequences_hold_the_token_ids_of_the_cleaned_texts(spark, tmp_p
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_inputs(tmp_path, [], {}))) == []
+
+
+def test_a_stage_s_files_go_once_the_next_stage_is_written(spark, tmp_path, monkeypatch):
+    shared, stored = tmp_path / "shared", []
+    monkeypatch.setattr("roadtoll.sources.scratch._shared_folder", lambda _: Folder(spark, str(shared)))
+
+    def stage(_spark, docs, _folder):
+        stored.append(len(list(shared.glob("*/rows-0"))))
+        return settle(docs)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    result = corpus_pipeline.run(spark, write_docs(tmp_path, [(1, "one")]))
+    assert stored == [0, 1, 1, 1] and rows_of(result, "doc_id", "text") == [(1, "one")]

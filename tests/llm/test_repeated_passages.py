@@ -63,6 +63,16 @@ def test_relays_give_the_same_cuts_with_rows_in_proportion_to_the_shards(spark,
     assert n_shards > 25 and max(rows for one in executions for rows in one.shuffled_rows()) < 8 * n_shards
 
 
+def test_relayed_ballots_are_shuffled_a_part_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(census, "FAN_OUT", 15)
+    docs = [(doc_id, prose(random.Random(doc_id % 50), 30)) for doc_id in range(200)]
+    with recorded(spark) as executions:
+        rows = remove_repeated_passages(frame(spark, docs), shard_bytes=4000).collect()
+    assert sorted(row.doc_id for row in rows if row.n_removed) == list(range(50, 200))
+    by_job = [sum(one.shuffled_rows("bucket")) for one in executions]
+    assert 0 < max(by_job) < sum(by_job) / 4
+
+
 def test_words_that_were_made_to_collide_are_no_repeat(spark):
     docs = [(doc_id, f"a b c d e f {word} g h i j k l") for doc_id, word in enumerate(COLLIDING_WORDS)]
     assert rows_of(remove_repeated_passages(frame(spark, docs)), "doc_id", "text") == docs
