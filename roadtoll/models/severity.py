@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions import people
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.sources.inputs import Silver
+from roadtoll.sources.scratch import new_workspace
 from roadtoll.tables.facts import VEHICLE_KEY
 
 LABEL = "est_blesse_grave"
@@ -42,11 +43,14 @@ def labelled_persons(silver: Silver) -> DataFrame:
     )
 
 
-def train(persons: DataFrame) -> PipelineModel | None:
+def train(persons: DataFrame, path: str | None = None) -> PipelineModel | None:
     """A logistic regression on the hashed predictors, or None if there is nobody to learn from.
 
     Hashing needs no vocabulary, so missing values and codes first seen when scoring simply add nothing.
     Persons who are alike become one weighted row, so the iterations don't grow with the data.
+
+    The model is stored at `path`, or in a new workspace, and returned as it is read back. A freshly fitted one holds
+    the session in its training summary, and can't be sent to tasks once that session has observed any metric.
     """
     if persons.isEmpty():
         return None
@@ -55,7 +59,9 @@ def train(persons: DataFrame) -> PipelineModel | None:
     )
     regression = LogisticRegression(weightCol="count", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
     alike = persons.groupBy(*PREDICTORS, F.col(LABEL).cast("double").alias("label")).count()
-    return Pipeline(stages=[hasher, regression]).fit(alike)
+    path = path or f"{new_workspace(persons.sparkSession, 'severity')}/model"
+    Pipeline(stages=[hasher, regression]).fit(alike).save(path)
+    return PipelineModel.load(path)
 
 
 def score(persons: DataFrame, model: PipelineModel | None) -> DataFrame:

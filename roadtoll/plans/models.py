@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from roadtoll.models import segments, severity
 from roadtoll.schemas import Table
-from roadtoll.session import concurrently
 from roadtoll.sources.files import Folder
 from roadtoll.sources.inputs import Silver
 from roadtoll.sources.layer import Layer
@@ -39,25 +38,16 @@ def train_and_score_severity(silver: Silver, scored_from: date, layer: Layer) ->
     """
     persons = materialize(severity.labelled_persons(silver))
     is_scored = F.col("date_accident") >= scored_from
-    model = severity.train(persons.where(~is_scored))
+    path = f"{Folder(layer.spark, layer.path).new_subfolder('severity')}/model"
+    model = severity.train(persons.where(~is_scored), path)
     with layer.update() as update:
-
-        def store_scores() -> float | None:
-            update.replace(SEVERITY_SCORES, severity.score(persons.where(is_scored), model))
-            return severity.area_under_roc(update.read(SEVERITY_SCORES))
-
-        path, area = concurrently(layer.spark, [lambda: model and _store_model(model, layer), store_scores])
-        update.notes.update(severity_model=path, area_under_roc=area)
+        update.replace(SEVERITY_SCORES, severity.score(persons.where(is_scored), model))
+        area = severity.area_under_roc(update.read(SEVERITY_SCORES))
+        update.notes.update(severity_model=model and path, area_under_roc=area)
     log.info("area under the ROC curve from %s: %s", scored_from, area)
     return update.read(SEVERITY_SCORES)
 
 
-def _store_model(model: PipelineModel, layer: Layer) -> str:
-    folder = Folder(layer.spark, layer.path).new_subfolder("severity")
-    model.save(f"{folder}/model")
-    return f"{folder}/model"
-
-
 def load_severity_model(layer: Layer) -> PipelineModel | None:
     """The stored model, for `severity.score`; None if there was nothing to learn from."""
     path = layer.snapshot().notes["severity_model"]

@@ -4,6 +4,7 @@ from datetime import date
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from roadtoll.models import segments, severity
@@ -87,6 +88,13 @@ def test_a_history_with_one_outcome_predicts_that_outcome(spark, layer, injury,
     assert rows_of(jobs.train_and_score_severity(silver, SCORED_FROM, layer)) == [(2, "new", False, probability)]
 
 
+def test_a_model_scores_in_a_session_that_has_observed_a_metric(spark, odd):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    persons = severity.labelled_persons(odd.silver)
+    scores = rows_of(severity.score(persons, severity.train(persons)), "probability")
+    assert len(scores) == persons.count() > 0 and all(0 <= probability <= 1 for (probability,) in scores)
+
+
 def test_without_history_every_probability_is_a_half(spark, layer):
     persons = [{"id_usager": n, "num_acc": number, "gravite": n} for n, number in [(2, "1"), (3, "orphan"), (9, "1")]]
     silver = silver_of(spark, accidents=[("1", SCORED_FROM)], usagers=persons)
