@@ -1,14 +1,16 @@
 """Taking accidents out of stored tables, at the cost of the files that hold them."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadtoll.operators.membership import KeyFilter, separate_by_keys
 from roadtoll.schemas import Table
-from roadtoll.session import concurrently
+from roadtoll.session import concurrently, is_small
 from roadtoll.sources.layer import Update
+from roadtoll.sources.scratch import materialized
 
 
 def rows_of_accidents(table: Table, rows: DataFrame, accidents: DataFrame) -> DataFrame:
@@ -29,15 +31,26 @@ def remove_accidents(
         arrange: puts the remaining rows of a table in the order in which it is stored.
     """
     stored = [table for table in tables if update.locations(table)]
-    may_belong = KeyFilter(accidents, "num_acc").may_hold("num_acc") if stored else None
+    if not stored:
+        return
+    with materialized(_whereabouts(accidents.select("num_acc"), stored, update)) as found:
+        files = dict(found.groupBy("table_name").agg(F.collect_set("file_name")).collect())
 
-    def remaining(table: Table, rows: DataFrame) -> DataFrame:
-        return arrange(table, separate_by_keys(rows, accidents, "num_acc", spread_by=table.key[-1])[1])
+        def remaining(table: Table, rows: DataFrame) -> DataFrame:
+            held = found.where(F.col("table_name") == table.name)
+            return arrange(table, separate_by_keys(rows, held, "num_acc", spread_by=table.key[-1])[1])
 
-    def remove(table: Table) -> None:
-        suspects = update.read(table).where(may_belong).select("num_acc", "_metadata.file_name").distinct()
-        files = suspects.join(accidents, "num_acc", "left_semi").select("file_name").distinct().collect()
-        if files:
-            update.rewrite_files(table, {file.file_name for file in files}, partial(remaining, table))
+        def remove(table: Table) -> None:
+            update.rewrite_files(table, set(files[table.name]), partial(remaining, table))
 
-    concurrently(update.spark, (partial(remove, table) for table in stored))
+        concurrently(update.spark, (partial(remove, table) for table in stored if table.name in files))
+
+
+def _whereabouts(numbers: DataFrame, tables: Sequence[Table], update: Update) -> DataFrame:
+    """Each `table_name` and `file_name` in which one of the numbers occurs. One key filter serves all tables."""
+    placed = (
+        update.read(table).select("num_acc", F.lit(table.name).alias("table_name"), "_metadata.file_name")
+        for table in tables
+    )
+    suspects = reduce(DataFrame.union, placed).where(KeyFilter(numbers, "num_acc").may_hold("num_acc")).distinct()
+    return suspects.join(numbers if is_small(numbers) else numbers.hint("merge"), "num_acc", "left_semi")

@@ -18,7 +18,7 @@ from roadtoll.functions.text import clean
 from roadtoll.operators.codebook import Codebook
 from roadtoll.operators.joins import join_to_parents
 from roadtoll.operators.keys import highest
-from roadtoll.operators.membership import narrowed
+from roadtoll.operators.membership import narrowed, separate_by_keys
 from roadtoll.operators.meters import Meters
 from roadtoll.operators.packed import item_count, items
 from roadtoll.plans.removal import remove_accidents
@@ -138,8 +138,8 @@ def load_increment(bronze: DataFrame, codebook: Codebook, layer: Layer) -> int:
         return 0
     accepted, rejected = triage.Sorting(new_rows, materialize).accepted_and_rejected(SOURCE_COLUMNS)
     with layer.update() as update:
-        stored = narrowed(update.read(ACCIDENTS).select("num_acc"), accepted, "num_acc")
-        absent = materialize(accepted.join(stored, "num_acc", "left_anti"))
+        stored = materialize(narrowed(update.read(ACCIDENTS).select("num_acc"), accepted, "num_acc"))
+        absent = materialize(separate_by_keys(accepted, stored, "num_acc", spread_by="row_id")[1])
         inserted = _insert(absent, rejected, codebook, update, SILVER_TABLES)
         update.notes[MARK] = new_mark
     return inserted

@@ -20,6 +20,10 @@ class Execution(NamedTuple):
         exchanges = (rows for description, rows in self.operators if re.match(f"Exchange .*{pattern}", description))
         return [rows.get("shuffle records written", 0) for rows in exchanges]
 
+    def broadcast_rows(self) -> list[int]:
+        broadcasts = (rows for description, rows in self.operators if description.startswith("BroadcastExchange"))
+        return [rows.get("number of output rows", 0) for rows in broadcasts]
+
     def scanned_rows(self, pattern: str = "") -> list[int]:
         scans = (rows for description, rows in self.operators if re.match(f"FileScan .*{pattern}", description))
         return [rows.get("number of output rows", 0) for rows in scans]
