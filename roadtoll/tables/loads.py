@@ -4,23 +4,37 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from roadtoll.functions.dates import is_before
-from roadtoll.operators.membership import separate_by_keys
-from roadtoll.session import concurrently
+from roadtoll.operators.joins import join_to_parents
+from roadtoll.schemas import Table
+from roadtoll.session import concurrently, is_small
 from roadtoll.sources.inputs import Silver
 from roadtoll.sources.scratch import materialize
 
+_LOAD = "_load"
+
 
 def split_by_load_time(silver: Silver, cuts: Sequence[datetime]) -> list[Silver]:
     """The accidents loaded before the first cut, and those from each cut on, each with all its rows.
 
     Every row is in exactly one load. Rows without an accident are in the first, accidents without a time in the last.
+    Each table is joined to its accidents' loads once and stored, so reading a load again repeats no shuffle.
     """
-    loads = []
-    for cut in sorted(cuts):
-        later = materialize(silver.accidents.where(~is_before("date_chargement", cut)).select("num_acc"))
-        tables = silver.by_table().items()
-        parts = [separate_by_keys(rows, later, "num_acc", spread_by=table.key[-1]) for table, rows in tables]
-        loads.append(Silver.of(*(before for _, before in parts)))
-        silver = Silver.of(*concurrently(later.sparkSession, (partial(materialize, after) for after, _ in parts)))
-    return [*loads, silver]
+    if not cuts:
+        return [silver]
+    cuts_passed = sum((~is_before("date_chargement", cut)).cast("int") for cut in cuts)
+    later = materialize(silver.accidents.where(cuts_passed > 0).groupBy("num_acc").agg(F.max(cuts_passed).alias(_LOAD)))
+
+    def with_load(table: Table, rows: DataFrame) -> DataFrame:
+        joined = join_to_parents(rows, later, ["num_acc"], "left", spread_by=table.key[-1], many_parents=are_many)
+        return materialize(joined.select(*rows.columns, F.zeroifnull(_LOAD).alias(_LOAD)))
+
+    are_many = not is_small(later)
+    tables = concurrently(later.sparkSession, (partial(with_load, *entry) for entry in silver.by_table().items()))
+    return [
+        Silver.of(*(rows.where(F.col(_LOAD) == number).drop(_LOAD) for rows in tables))
+        for number in range(len(cuts) + 1)
+    ]

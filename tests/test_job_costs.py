@@ -1,5 +1,6 @@
 """What the jobs scan, shuffle and rewrite when nothing is small enough to be broadcast."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -14,6 +15,7 @@ from roadtoll.sources.scratch import materialize
 from roadtoll.streaming import reports
 from roadtoll.streaming.runner import read_arrivals
 from roadtoll.tables import triage
+from roadtoll.tables.loads import split_by_load_time
 from tests.comparison import rows_of
 from tests.datasets import frame, write_file
 from tests.executions import recorded
@@ -72,6 +74,14 @@ def test_an_orphan_in_the_way_costs_only_the_files_that_hold_it(spark, inputs, l
     assert rows_of(layer.read(USAGERS).where(f"NOT {is_other}"), "annee_naissance") == [(1801,)]
 
 
+def test_reading_a_load_again_repeats_no_shuffle(spark, inputs):
+    loads = split_by_load_time(inputs.silver, [datetime(2015, 1, 1), datetime(2019, 1, 1)])
+    with recorded(spark) as executions:
+        persons = [rows_of(load.usagers) for load in loads]
+    assert all(persons) and not any(one.shuffled_rows() for one in executions)
+    assert Counter(row for rows in persons for row in rows) == Counter(rows_of(inputs.silver.usagers))
+
+
 def test_a_late_accident_sums_only_the_persons_of_its_week(spark, inputs, layer):
     late = frame(spark, STORED_ACCIDENTS, [("late", date(2016, 3, 9))])
     with recorded(spark) as executions:
