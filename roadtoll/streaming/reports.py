@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from roadtoll.functions import people
 from roadtoll.functions.text import clean
 from roadtoll.functions.values import percent, sums
-from roadtoll.operators.membership import narrowed
+from roadtoll.operators.membership import split_by_keys
 from roadtoll.quality.indicators import MIN_PCT_LOCATED
 from roadtoll.schemas import Table
+from roadtoll.session import is_small
 from roadtoll.sources.layer import Layer
 from roadtoll.sources.scratch import materialize
 from roadtoll.streaming.runner import add_each_batch, upsert_each_batch
@@ -77,8 +78,10 @@ def count_department_weeks(
 
 
 def department_weeks(accidents: DataFrame, casualties: DataFrame) -> DataFrame:
+    if not is_small(casualties):
+        casualties = split_by_keys(casualties, accidents, "num_acc")[0].hint("merge")
     return (
-        accidents.join(narrowed(casualties, accidents, "num_acc"), "num_acc", "left")
+        accidents.join(casualties, "num_acc", "left")
         .fillna(0, list(_WEEKLY_MEASURES))
         .groupBy("departement_code", F.trunc("date_accident", "week").alias("week_start"))
         .agg(F.count("*").alias("nb_accidents"), *sums(*_WEEKLY_MEASURES))

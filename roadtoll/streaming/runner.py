@@ -73,7 +73,8 @@ def add_each_batch(
         added = summarise(batch)
         both = added.unionByName(update.read(table).select(*added.columns))
         totals = both.groupBy(*table.key).agg(*sums(*added.drop(*table.key).columns))
-        update.replace(table, totals.withColumns(derived).coalesce(1))
+        # Without a shuffle of its own, the task that writes the file would also add up every other task's sums.
+        update.replace(table, totals.withColumns(derived).repartition(1))
 
     return start(stream, "append", store, table.name, layer, every)
 

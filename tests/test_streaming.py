@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 from roadtoll import schemas
 from roadtoll.queries import silver_sql
 from roadtoll.schemas import BRONZE, STORED_ACCIDENTS, STORED_USAGERS
+from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.layer import Update
 from roadtoll.streaming import reports, reports_sql
 from roadtoll.streaming.runner import latest_rows, read_arrivals
 from roadtoll.streaming.silver import feed_silver
 from tests.comparison import assert_matches_sql
 from tests.datasets import odd_tables, write_file
+from tests.executions import recorded
 
 ARRIVALS = 3
 TABLES = odd_tables()
@@ -75,6 +77,17 @@ def test_department_weeks(replay, layer, odd, odd_dir):
     assert_matches_sql(layer.read(reports.DEPARTMENT_WEEKS), reports_sql.DEPARTMENT_WEEKS, odd_dir)
 
 
+def test_no_task_of_the_weekly_stream_holds_a_whole_batch(spark, sample_dir, layer, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    silver, inbox = Inputs(spark, sample_dir).silver, str(tmp_path / "inbox")
+    silver.accidents.write.parquet(inbox)
+    accidents = read_arrivals(spark, STORED_ACCIDENTS, inbox)
+    with recorded(spark) as executions:
+        reports.count_department_weeks(accidents, silver.usagers, layer).awaitTermination()
+    assert not any(one.matching("^BroadcastExchange|^Coalesce 1") for one in executions)
+    assert_matches_sql(layer.read(reports.DEPARTMENT_WEEKS), reports_sql.DEPARTMENT_WEEKS, sample_dir)
+
+
 def test_severe_accidents(replay, layer, odd_dir, monkeypatch):
     monkeypatch.setattr("roadtoll.streaming.runner.BATCHES_PER_COMPACTION", 2)
     arriving = {table: shuffled(table) for table in (STORED_ACCIDENTS, STORED_USAGERS)}
