@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from roadtoll.llm.arrays import pair_hash
 from roadtoll.llm.ftrl import FtrlProximal
 from roadtoll.llm.queries import read_table, toxicity_scores
 from roadtoll.llm.texts import Texts
-from roadtoll.llm.toxicity import N_FEATURES, ToxicityModel, _draw_sample, train_toxicity
+from roadtoll.llm.toxicity import N_FEATURES, ToxicityModel, _draw_sample, hashed_features, train_toxicity
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, frame, prose
 
@@ -71,6 +72,24 @@ def test_a_tight_bound_on_features_keeps_the_rare_toxic_rows_and_the_calibration
     assert docs.select(model.score("text")).first()[0] == pytest.approx(0.01, rel=0.3)
 
 
+def test_a_large_sample_arrives_whole_without_being_held_in_memory(spark):
+    texts = [None, "", *(" ".join(f"w{doc}x{word}" for word in range(2000)) for doc in range(400))]
+    docs = frame(spark, list(enumerate(texts)))
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    held_by_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        sample, _ = _draw_sample(docs, labels, max_rows=1000, max_features=10**7)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - held_by_arrow
+    finally:
+        tracemalloc.stop()
+    assert held < sample.nbytes / 2
+
+    offsets, features = hashed_features(Texts.from_arrow(pa.array(texts)))
+    expected = [(own.tolist(), doc_id % 2) for doc_id, own in enumerate(np.split(features, offsets[1:-1]))]
+    assert sorted(zip(sample["features"].to_pylist(), sample["toxic"].to_pylist())) == sorted(expected)
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     model = train_toxicity(frame(spark, []), spark.createDataFrame([], LABELS))
     assert rows_of(frame(spark, [(1, "text")]).select(model.score("text"))) == [(0.5,)]
