@@ -92,7 +92,9 @@ def changes_since(silver: Snapshot, version: int) -> SilverChanges:
     def kept(*tables: DataFrame) -> list[DataFrame]:
         return concurrently(silver.spark, (partial(materialize, rows) for rows in tables))
 
-    before, after = lost[0].select(*_EDITION), gained[0].select(*_EDITION)
-    went, came = kept(before.subtract(after).select("num_acc"), after.subtract(before).select("num_acc"))
+    editions = lost[0].selectExpr(*_EDITION, "false AS is_new").union(gained[0].selectExpr(*_EDITION, "true"))
+    sides = editions.groupBy(*_EDITION).agg(*map(F.expr, ("bool_or(NOT is_new) AS was", "bool_or(is_new) AS stands")))
+    changed = materialize(sides.where("was != stands"))
+    went, came = kept(changed.where("was").select("num_acc"), changed.where("stands").select("num_acc"))
     added = kept(*(rows_of_accidents(table, rows, came) for table, rows in zip(SILVER_TABLES, gained)))
     return SilverChanges(Silver.of(*added), went)

@@ -161,7 +161,7 @@ def _retract(numbers: DataFrame, gold: Update) -> DataFrame:
     """Remove these accidents from the facts and the rejected rows, and return the ids that they had."""
     ids = rows_of_accidents(FAIT_ACCIDENTS, gold.read(FAIT_ACCIDENTS), numbers).select("num_acc", "accident_id")
     tables = [*CLUSTERED.values(), *REJECTED_FROM.values()]
-    remove = partial(remove_accidents, numbers, tables, gold, _arrangement(gold.read(DIM_GEOGRAPHIE)))
+    remove = partial(remove_accidents, numbers, tables, gold)
     return concurrently(gold.spark, [partial(materialize, ids), remove])[0]
 
 

@@ -1,56 +1,79 @@
 """Taking accidents out of stored tables, at the cost of the files that hold them."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtoll.operators.membership import KeyFilter, separate_by_keys
+from roadtoll.operators.bitmaps import flag_rows, origin
+from roadtoll.operators.joins import join_to_parents
+from roadtoll.operators.membership import KeyFilter, matching_rows
 from roadtoll.schemas import Table
-from roadtoll.session import concurrently, is_small
+from roadtoll.session import concurrently, is_small, setting
 from roadtoll.sources.layer import Update
 from roadtoll.sources.scratch import materialized
 
+_ROW, _IS_REMOVED = "_row", "_is_removed"
+
 
 def rows_of_accidents(table: Table, rows: DataFrame, accidents: DataFrame) -> DataFrame:
     """Those of a table's `rows` that have the `num_acc` of one of the accidents."""
-    return separate_by_keys(rows, accidents, "num_acc", spread_by=table.key[-1])[0]
+    return matching_rows(rows, accidents, "num_acc", spread_by=table.key[-1])
 
 
-def remove_accidents(
-    accidents: DataFrame,
-    tables: Sequence[Table],
-    update: Update,
-    arrange: Callable[[Table, DataFrame], DataFrame] = lambda _, rows: rows,
-) -> None:
+def remove_accidents(accidents: DataFrame, tables: Sequence[Table], update: Update) -> None:
     """Rewrite the files that hold a row of these accidents, without those rows. All other files stay.
 
+    The rows are found by their numbers alone, and dropped by their places in the files. So each file is copied in
+    one pass and in its own order, and no remaining row is shuffled, however many accidents go.
+
     Args:
         accidents: their `num_acc`, read several times.
-        arrange: puts the remaining rows of a table in the order in which it is stored.
     """
-    stored = [table for table in tables if update.locations(table)]
+    spark, stored = update.spark, [table for table in tables if update.locations(table)]
     if not stored:
         return
-    with materialized(_whereabouts(accidents.select("num_acc"), stored, update)) as found:
+    with ExitStack() as scratch:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(rows))
+
+        found = keep(_whereabouts(accidents.select("num_acc"), stored, update, keep))
         files = dict(found.groupBy("table_name").agg(F.collect_set("file_name")).collect())
 
-        def remaining(table: Table, rows: DataFrame) -> DataFrame:
-            held = found.where(F.col("table_name") == table.name)
-            return arrange(table, separate_by_keys(rows, held, "num_acc", spread_by=table.key[-1])[1])
+        def remaining(table: Table, rows: DataFrame) -> list[DataFrame]:
+            held = found.where(F.col("table_name") == table.name).withColumn(_IS_REMOVED, F.lit(True))
+            flagged = flag_rows(_placed(rows), held, _ROW, [_IS_REMOVED], keep)
+            parts = [part.where(~F.col(_IS_REMOVED)) for part in flagged]
+            if table.partition_by in table.columns:
+                # The writer would otherwise sort by the partition alone, which need not keep the order.
+                return [part.sortWithinPartitions(table.partition_by, _ROW) for part in parts]
+            return parts
 
         def remove(table: Table) -> None:
             update.rewrite_files(table, set(files[table.name]), partial(remaining, table))
 
-        concurrently(update.spark, (partial(remove, table) for table in stored if table.name in files))
+        # A task for each file. Files that were read together would lose the narrow ranges by which scans skip them.
+        with setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")):
+            concurrently(spark, (partial(remove, table) for table in stored if table.name in files))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_ROW, F.col("_metadata.row_index"))
+
+
+def _whereabouts(
+    numbers: DataFrame, tables: Sequence[Table], update: Update, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The `table_name`, `file_name` and place of each row with one of the numbers. One key filter serves all tables."""
 
+    def places_in(table: Table) -> DataFrame:
+        rows, name = _placed(update.read(table)), F.lit(table.name).alias("table_name")
+        return rows.select("num_acc", name, "_metadata.file_name", origin(rows, _ROW), _ROW)
 
-def _whereabouts(numbers: DataFrame, tables: Sequence[Table], update: Update) -> DataFrame:
-    """Each `table_name` and `file_name` in which one of the numbers occurs. One key filter serves all tables."""
-    placed = (
-        update.read(table).select("num_acc", F.lit(table.name).alias("table_name"), "_metadata.file_name")
-        for table in tables
-    )
-    suspects = reduce(DataFrame.union, placed).where(KeyFilter(numbers, "num_acc").may_hold("num_acc")).distinct()
-    return suspects.join(numbers if is_small(numbers) else numbers.hint("merge"), "num_acc", "left_semi")
+    suspects = reduce(DataFrame.union, map(places_in, tables)).where(KeyFilter(numbers, "num_acc").may_hold("num_acc"))
+    if is_small(numbers):
+        return suspects.join(numbers, "num_acc", "left_semi")
+    return join_to_parents(keep(suspects), numbers, ["num_acc"], "left_semi", spread_by=_ROW, many_parents=True)

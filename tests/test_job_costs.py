@@ -3,13 +3,15 @@
 from collections import Counter
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadtoll.operators import bitmaps
 from roadtoll.plans import marts as mart_jobs
 from roadtoll.plans import silver as silver_jobs
+from roadtoll.plans.removal import remove_accidents
 from roadtoll.queries import catalogue
-from roadtoll.schemas import BRONZE, SILVER_TABLES, STORED_ACCIDENTS, USAGERS
+from roadtoll.schemas import BRONZE, SILVER_TABLES, STORED_ACCIDENTS, USAGERS, Table
 from roadtoll.sources.inputs import Inputs
 from roadtoll.sources.scratch import materialize
 from roadtoll.streaming import reports
@@ -74,6 +76,30 @@ def test_an_orphan_in_the_way_costs_only_the_files_that_hold_it(spark, inputs, l
     assert rows_of(layer.read(USAGERS).where(f"NOT {is_other}"), "annee_naissance") == [(1801,)]
 
 
+@pytest.mark.parametrize(("partition_by", "blocks_per_group"), [(None, 1000), ("year", 12)])
+def test_a_large_removal_copies_each_file_once_and_in_its_order(
+    spark, inputs, layer, request, monkeypatch, partition_by, blocks_per_group
+):
+    def ids_by_file() -> list[list[int]]:
+        files = (pq.ParquetFile(path.removeprefix("file:")) for path in layer.read(table).inputFiles())
+        return sorted(file.read()["id"].to_pylist() for file in files if file.metadata.num_rows)
+
+    monkeypatch.setattr(bitmaps, "BLOCKS_PER_GROUP", blocks_per_group)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.minPartitionNum"))
+    table = Table("fact", "id bigint, num_acc string, year string", ("id",), partition_by, searched_by="num_acc")
+    number = "IF(id % 1000 = 0, NULL, string(id % 4000)) AS num_acc"
+    with layer.update() as update:
+        update.replace(table, spark.range(0, 12_000, numPartitions=6).selectExpr("id", number, "id DIV 6000 AS year"))
+    before = ids_by_file()
+    with recorded(spark) as executions, layer.update() as update:
+        remove_accidents(spark.range(0, 4000, 5).selectExpr("string(id) AS num_acc"), [table], update)
+    assert ids_by_file() == [[one for one in ids if one % 5 or one % 1000 == 0] for ids in before]
+    copying = [one for one in executions if one.scanned_rows(r"\[id#")]
+    assert sum(sum(one.scanned_rows(r"\[id#")) for one in copying) == 12_000
+    assert not any(one.shuffled_rows() for one in copying)
+
+
 def test_reading_a_load_again_repeats_no_shuffle(spark, inputs):
     loads = split_by_load_time(inputs.silver, [datetime(2015, 1, 1), datetime(2019, 1, 1)])
     with recorded(spark) as executions:
