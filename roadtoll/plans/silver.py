@@ -31,7 +31,14 @@ from roadtoll.sources.layer import Layer, Snapshot, Update
 from roadtoll.sources.scratch import materialize, materialized
 from roadtoll.tables import triage
 from roadtoll.tables.facts import VEHICLE_KEY, accident_measures
-from roadtoll.tables.silver import SOURCE_COLUMNS, UNPACKED_VEHICLES, normalise, with_derived_columns
+from roadtoll.tables.silver import (
+    ACCIDENT_SOURCE_COLUMNS,
+    SOURCE_COLUMNS,
+    UNPACKED_VEHICLES,
+    normalise,
+    with_derived_columns,
+)
+from roadtoll.tables.silver import accidents as decoded_accidents
 
 # Notes saved with the layer: the latest Bronze load time read, the highest person id ever given, and the rows that
 # went into and came out of each step of the last full refresh.
@@ -167,12 +174,12 @@ def append_deliveries(
         def keep(rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
             return scratch.enter_context(materialized(rows, rows_per_file))
 
-        numbers = keep(delivered_numbers(new_rows))
         badly_dated = update.read(QUARANTINE).where(F.col("status").isin(triage.NO_DATE, triage.YEAR_OUT_OF_RANGE))
         withdrawn = update.read(AMENDMENTS).where("row_id IS NULL").select("num_acc")
         seen = update.read(ACCIDENTS).select("num_acc").union(badly_dated.select(clean("num_acc"))).union(withdrawn)
-        sorting = triage.Sorting(new_rows, keep, delivered_before=narrowed(seen, numbers, "num_acc"))
-        return _insert(*sorting.accepted_and_rejected(SOURCE_COLUMNS), codebook, update, tables)
+        sorting = triage.Sorting(new_rows, keep, delivered_before=seen)
+        columns = ACCIDENT_SOURCE_COLUMNS if set(tables) == {ACCIDENTS} else SOURCE_COLUMNS
+        return _insert(*sorting.accepted_and_rejected(columns), codebook, update, tables)
 
 
 def _insert(
@@ -180,8 +187,11 @@ def _insert(
 ) -> int:
     """Append accidents that Silver lacks, with road, vehicles and persons in place of any orphans of their numbers."""
     first_person_id = note_last_person_id(update, update.read(USAGERS)) + 1 if USAGERS in update else 1
-    remove_accidents(accepted, [table for table in tables if table != ACCIDENTS], update)
-    built = normalise(accepted, codebook, first_person_id).by_table()
+    if children := [table for table in tables if table != ACCIDENTS]:
+        remove_accidents(accepted, children, update)
+        built = normalise(accepted, codebook, first_person_id).by_table()
+    else:
+        built = {ACCIDENTS: decoded_accidents(accepted, codebook)}
     return update.append_all({table: built[table] for table in tables} | {QUARANTINE: rejected})[ACCIDENTS]
 
 

@@ -54,11 +54,14 @@ PERSON_FIELDS = {
     "equipment_use": "secu_utl",
 }
 
-# All that the four tables read from an accepted row.
+# All that the accident table reads from an accepted row, and all that the four tables do.
+ACCIDENT_SOURCE_COLUMNS = sorted(
+    {*"row_id num_acc date_accident hrmn dep com agg adr lat long".split(), *CIRCUMSTANCE_FIELDS.values()}
+)
 SOURCE_COLUMNS = sorted(
     {
-        *"row_id num_acc date_accident hrmn dep com agg adr lat long voie nbv lartpc larrout env1".split(),
-        *CIRCUMSTANCE_FIELDS.values(),
+        *ACCIDENT_SOURCE_COLUMNS,
+        *"voie nbv lartpc larrout env1".split(),
         *ROAD_FIELDS.values(),
         *VEHICLE_LISTS,
         *PERSON_LISTS,

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadtoll import schemas
+from roadtoll.plans.silver import append_deliveries
 from roadtoll.queries import silver_sql
 from roadtoll.schemas import BRONZE, STORED_ACCIDENTS, STORED_USAGERS
 from roadtoll.sources.inputs import Inputs
@@ -93,3 +94,13 @@ def test_severe_accidents(replay, layer, odd_dir, monkeypatch):
     arriving = {table: shuffled(table) for table in (STORED_ACCIDENTS, STORED_USAGERS)}
     replay(arriving, lambda accidents, usagers: reports.list_severe_accidents(accidents, usagers, layer))
     assert_matches_sql(latest_rows(layer, reports.SEVERE_ACCIDENTS), reports_sql.SEVERE_ACCIDENTS, odd_dir)
+
+
+def test_feeding_accidents_alone_takes_three_scans_and_stores_no_list(spark, odd, odd_dir, layer, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    with recorded(spark) as executions, layer.update() as update:
+        append_deliveries(odd.bronze, odd.codebook, update, [schemas.ACCIDENTS])
+    scans = [scan for one in executions for scan in one.matching("FileScan.*raw_accidents")]
+    # Only the quarantine keeps whole rows.
+    assert len(scans) == 3 and sum("num_veh#" in scan for scan in scans) == 1
+    assert_matches_sql(layer.read(schemas.ACCIDENTS).drop("date_chargement"), silver_sql.SILVER_ACCIDENTS, odd_dir)
