@@ -152,9 +152,9 @@ def _last_ids(gold: Update) -> dict[str, int]:
     return gold.notes[LAST_IDS]
 
 
-def _arrangement(geography: DataFrame) -> Callable[[Table, DataFrame], DataFrame]:
+def _arrangement(geography: DataFrame) -> Callable[..., DataFrame]:
     last_geo_id = highest(geography, "geo_id")
-    return lambda table, rows: clustered(table, rows, last_geo_id) if table.searched_by else rows
+    return lambda table, rows, places=None: clustered(table, rows, last_geo_id, places) if table.searched_by else rows
 
 
 def _retract(numbers: DataFrame, gold: Update) -> DataFrame:
@@ -172,32 +172,32 @@ def _write_facts(
     write_dimensions: Callable[[], dict[Table, int]],
     known_ids: DataFrame | None = None,
 ) -> dict[Table, int]:
-    """Accidents are numbered once, while the dimensions are written. Each fact starts as soon as its keys are there."""
+    """Accidents are numbered once, while the dimensions are written. Persons take their keys from the vehicle fact."""
     last_ids = gold.notes[LAST_IDS]
-    numbered = facts.numbered_accidents(silver, last_ids[FAIT_ACCIDENTS.name], known_ids).drop("adresse")
+    numbered = facts.numbered_accidents(silver, last_ids[FAIT_ACCIDENTS.name], known_ids)
+    numbered = numbered.select("accident_id", *facts.ACCIDENT_COLUMNS)
     counts, accidents = concurrently(gold.spark, [write_dimensions, partial(materialize, numbered)])
     keyed = AccidentDimensions.stored(gold)
-    arrange = _arrangement(keyed.geography)
+    arrange, keys = _arrangement(keyed.geography), facts.placed_accident_keys(accidents, keyed.geography)
 
-    def store(table: Table, build: Callable[[], DataFrame]) -> Callable[[], None]:
+    def store(table: Table, build: Callable[[], DataFrame], places: DataFrame | None = None) -> Callable[[], None]:
         stored = CLUSTERED.get(table, table)
-        return lambda: counts.update({table: write(stored, arrange(stored, build()))})
+        return lambda: counts.update({table: write(stored, arrange(stored, build(), places))})
 
     def lower_facts() -> None:
-        keys = facts.placed_accident_keys(accidents, keyed.geography)
         kept, rejected = facts.link_vehicles(silver.vehicules, keys, last_ids[FAIT_VEHICULES.name])
         categories = gold.read(schemas.DIM_VEHICULE)
-        fact = partial(facts.fait_vehicules, kept, silver.usagers, categories, CLUSTERED[FAIT_VEHICULES])
-        steps = [partial(person_fact, kept), store(FAIT_VEHICULES, fact), store(REJECTED_VEHICULES, lambda: rejected)]
-        concurrently(gold.spark, steps)
+        fact = partial(facts.fait_vehicules, kept, silver.usagers, categories, CLUSTERED[FAIT_VEHICULES], by_hash=True)
+        concurrently(gold.spark, [store(FAIT_VEHICULES, fact, kept), store(REJECTED_VEHICULES, lambda: rejected)])
+        person_fact(facts.with_accident_date(gold.read_last_written(CLUSTERED[FAIT_VEHICULES])))
 
     def person_fact(vehicles: DataFrame) -> None:
         kept, rejected = facts.link_persons(silver.usagers, vehicles, accidents, *facts.PLACE_KEYS)
         fact = partial(facts.fait_usagers, kept, CLUSTERED[FAIT_USAGERS])
-        concurrently(gold.spark, [store(FAIT_USAGERS, fact), store(REJECTED_USAGERS, lambda: rejected)])
+        concurrently(gold.spark, [store(FAIT_USAGERS, fact, kept), store(REJECTED_USAGERS, lambda: rejected)])
 
-    accident_fact = partial(facts.fait_accidents, accidents, silver, keyed)
-    concurrently(gold.spark, [lower_facts, store(FAIT_ACCIDENTS, accident_fact)])
+    accident_fact = partial(facts.fait_accidents, accidents, silver, keyed, by_hash=True)
+    concurrently(gold.spark, [lower_facts, store(FAIT_ACCIDENTS, accident_fact, keys)])
     return counts
 
 

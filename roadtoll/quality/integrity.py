@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -52,14 +53,19 @@ def _key_counts(tables: Mapping[Table, DataFrame], links: Sequence[Link]) -> Dat
     """Every key, held or pointed to, goes into one aggregation.
 
     So each table is read once and there is one large shuffle, however many links there are, and a key that
-    many rows point to is summed before it.
+    many rows point to is summed before it. Tables go by number and keys as plain columns, which keeps rows short.
     """
     key_types = {table.types[column] for table in tables for column in table.key}
     key_type = "bigint" if key_types <= {"int", "bigint"} else "string"
+    mentioned = [*tables, *(link.parent for link in links)]
+    names = [table.name for table in mentioned]
+    parts = [f"key_{number}" for number in range(max(len(table.key) for table in mentioned))]
 
     def mention(of: Table, columns: Sequence[str], is_held: bool) -> str:
-        key = ", ".join(f"CAST({column} AS {key_type})" for column in columns)
-        return f"struct('{of.name}' AS table_name, array({key}) AS key, {is_held} AS is_held)"
+        values = zip_longest(columns, parts, fillvalue="NULL")
+        key = "".join(f"CAST({value} AS {key_type}) AS {part}, " for value, part in values)
+        is_set = "true" if is_held else " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        return f"struct({names.index(of.name)} AS table_no, {key}IF({is_set}, {is_held}, NULL) AS is_held)"
 
     def mentions_in(table: Table) -> DataFrame:
         pointed_to = [mention(link.parent, link.columns, False) for link in links if link.child == table]
@@ -67,15 +73,16 @@ def _key_counts(tables: Mapping[Table, DataFrame], links: Sequence[Link]) -> Dat
 
     return (
         reduce(DataFrame.union, map(mentions_in, tables))
-        .where("is_held OR get(sort_array(key), 0) IS NOT NULL")
-        .groupBy("table_name", "key")
+        .where("is_held IS NOT NULL")
+        .groupBy("table_no", *parts)
         .agg(F.count_if("is_held").alias("holders"), F.count("*").alias("mentions"))
-        .groupBy("table_name")
+        .groupBy("table_no")
         .agg(
             F.expr("sum(holders) AS nb_rows"),
             F.expr("count_if(holders > 0) AS nb_distinct_ids"),
             F.expr("sum(IF(holders = 0, mentions, 0)) AS nb_dangling"),
         )
+        .select(F.lit(names)[F.col("table_no")].alias("table_name"), "nb_rows", "nb_distinct_ids", "nb_dangling")
     )
 
 

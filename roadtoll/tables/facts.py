@@ -4,6 +4,7 @@ The `*_measures` functions give a fact's content under its natural keys. Marts a
 Silver use these and don't pay for surrogate keys, which the `fait_*` functions add.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from roadtoll.functions import people
 from roadtoll.functions.dates import date_key, is_weekend
 from roadtoll.functions.risk import LIGHT_CODES, WEATHER_CODES, is_night
 from roadtoll.functions.values import flag
-from roadtoll.operators.joins import ParentJoin, join_in_buckets, join_to_parents
+from roadtoll.operators.joins import KEY_HASH, ParentJoin, join_in_buckets, join_to_parents, with_key_hash
 from roadtoll.operators.keys import with_dense_id, with_id_ranges
 from roadtoll.schemas import (
     DIM_CONDITIONS,
@@ -42,16 +43,22 @@ PARTITIONED_YEARS = range(2005, 2021)
 DEFAULT_PARTITION = "default"
 
 _CONDITION_COLUMNS = ["luminosite", "conditions_atmospheriques"]
+# All that the facts read from a Silver accident.
+ACCIDENT_COLUMNS = [
+    *"num_acc date_accident heure com_code en_agglomeration latitude longitude".split(),
+    *("type_intersection", "type_collision", *_CONDITION_COLUMNS),
+]
 HAS_VALID_CODES = "categorie_usager BETWEEN 1 AND 4 AND gravite BETWEEN 1 AND 4"
 _IS_KEPT = f"is_linked AND {HAS_VALID_CODES}"
 
 
-def accident_measures(silver: Silver) -> DataFrame:
+def accident_measures(silver: Silver, key: Sequence[str] = ("num_acc",)) -> DataFrame:
     """Each accident with its context flags, vehicle and casualty counts and severity score."""
-    vehicles = silver.vehicules.groupBy("num_acc").agg(F.count("num_veh").alias("nb_vehicules"))
+    vehicles = silver.vehicules.groupBy(*key).agg(F.count("num_veh").alias("nb_vehicules"))
     counted = with_casualties(
-        silver.accidents.join(vehicles, "num_acc", "left"),
+        silver.accidents.join(vehicles, list(key), "left"),
         silver.usagers,
+        key,
         nb_usagers_total=casualties.PERSONS,
         nb_tues_total=casualties.KILLED,
         nb_blesses_hosp_total=casualties.HOSPITALISED,
@@ -86,12 +93,14 @@ def linked_vehicles(vehicules: DataFrame, accidents: DataFrame, *inherited: str)
     return join_to_parents(vehicules.where("num_veh IS NOT NULL"), parents, ["num_acc"], spread_by="num_veh")
 
 
-def vehicle_measures(vehicles: DataFrame, usagers: DataFrame, join: ParentJoin = DataFrame.join) -> DataFrame:
+def vehicle_measures(
+    vehicles: DataFrame, usagers: DataFrame, join: ParentJoin = DataFrame.join, key: Sequence[str] = VEHICLE_KEY
+) -> DataFrame:
     """Each vehicle with the casualties among its persons, pedestrians it hit included, and its flags."""
     counted = with_casualties(
         vehicles,
         usagers,
-        VEHICLE_KEY,
+        key,
         join,
         nb_occupants=casualties.PERSONS,
         nb_tues_vehicule=casualties.KILLED,
@@ -196,6 +205,12 @@ def placed_accident_keys(accidents: DataFrame, geography: DataFrame, *inherited:
     return accident_keys(placed.withColumn("date_id", date_key("date_accident")), *PLACE_KEYS, *inherited)
 
 
+def with_accident_date(fact: DataFrame) -> DataFrame:
+    """Rows that have a `date_id`, with the `date_accident` that it stands for."""
+    day = "make_date(floor(date_id / 10000), pmod(date_id, 10000) DIV 100, pmod(date_id, 100))"
+    return fact.withColumn("date_accident", F.expr(day))
+
+
 def reserved_keys(silver: Silver, geography: DataFrame, last_accident_id: int, last_vehicle_id: int) -> DataFrame:
     """`placed_accident_keys`, each with the ids of its `n_vehicles`, which follow `vehicles_before`."""
     vehicles = silver.vehicules.groupBy("num_acc").agg(F.count("num_veh").alias("n_vehicles"))
@@ -226,14 +241,22 @@ def link_in_buckets(silver: Silver, reserved: DataFrame) -> tuple[DataFrame, Lin
     )
 
 
-def fait_accidents(accidents: DataFrame, silver: Silver, keyed: AccidentDimensions) -> DataFrame:
-    """The accident fact, from `numbered_accidents`. One that a dimension doesn't cover stays, with a null key."""
+def fait_accidents(accidents: DataFrame, silver: Silver, keyed: AccidentDimensions, by_hash: bool = False) -> DataFrame:
+    """The accident fact, from `numbered_accidents`. One that a dimension doesn't cover stays, with a null key.
+
+    Args:
+        by_hash: whether to join `with_key_hash`, which is faster unless the tables lie in buckets.
+    """
     road = F.struct(*ROAD_CODES).alias("road")
     route_ids = road_codes(silver.lieux).select("num_acc", road).join(keyed.roads.select(road, "route_id"), "road")
     condition_ids = keyed.conditions.select("condition_id", *CONDITION_CODES).toDF("condition_id", *_CONDITION_COLUMNS)
+    tables, key = silver.with_accidents(accidents), ["num_acc"]
+    if by_hash:
+        tables = Silver.of(*(with_key_hash(rows, key) for rows in tables.by_table().values()))
+        route_ids, key = with_key_hash(route_ids, key), [KEY_HASH, *key]
     fact = (
-        accident_measures(silver.with_accidents(accidents))
-        .join(route_ids.drop("road"), "num_acc", "left")
+        accident_measures(tables, key)
+        .join(route_ids.drop("road"), key, "left")
         .join(keyed.geography.select("com_code", "geo_id"), "com_code", "left")
         .join(condition_ids, _CONDITION_COLUMNS, "left")
         .withColumns({"date_id": date_key("date_accident"), "partition_name": partition_name("date_accident")})
@@ -262,12 +285,16 @@ def fait_vehicules(
     dim_vehicule: DataFrame,
     table: Table = FAIT_VEHICULES,
     join: ParentJoin = DataFrame.join,
+    by_hash: bool = False,
 ) -> DataFrame:
     """The vehicle fact, from those that `link_vehicles` keeps. A wider `table` takes more of their columns."""
     types = by_silver_category(dim_vehicule).selectExpr(
         "categorie_vehicule", "categorie_code", "vehicule_id AS vehicule_type_id"
     )
-    return table.conform(vehicle_measures(vehicles, usagers, join).join(types, "categorie_vehicule", "left"))
+    key = VEHICLE_KEY
+    if by_hash:
+        vehicles, usagers, key = with_key_hash(vehicles, key), with_key_hash(usagers, key), [KEY_HASH, *key]
+    return table.conform(vehicle_measures(vehicles, usagers, join, key).join(types, "categorie_vehicule", "left"))
 
 
 def fait_usagers(persons: DataFrame, table: Table = FAIT_USAGERS) -> DataFrame:
@@ -289,7 +316,7 @@ def rejected_persons(silver: Silver) -> DataFrame:
 
 def _judged_vehicles(vehicules: DataFrame, accidents: DataFrame, join: ParentJoin = join_to_parents) -> DataFrame:
     marked = accidents.withColumn("has_accident", F.lit(True))
-    joined = join(vehicules, marked, ["num_acc"], "left", spread_by="num_veh")
+    joined = join(vehicules, marked, ["num_acc"], "left", spread_by="num_veh", by_hash=True)
     reason = F.when(F.isnull("has_accident"), "no_accident").when(F.isnull("num_veh"), "no_num_veh")
     return joined.withColumn("reason", reason).drop("has_accident")
 
@@ -300,7 +327,7 @@ def _vehicle_keys(vehicles: DataFrame, *inherited: str) -> DataFrame:
 
 def _with_vehicle(usagers: DataFrame, vehicles: DataFrame, join: ParentJoin = join_to_parents) -> DataFrame:
     marked = vehicles.withColumn("is_linked", F.lit(True))
-    return join(usagers, marked, VEHICLE_KEY, "left", spread_by="id_usager")
+    return join(usagers, marked, VEHICLE_KEY, "left", spread_by="id_usager", by_hash=True)
 
 
 def _left_out(
@@ -314,5 +341,5 @@ def _left_out(
     )
     left_out = joined.where(f"({_IS_KEPT}) IS NOT TRUE")
     marked = accidents.selectExpr("num_acc", "true AS has_accident")
-    judged = join(left_out, marked, ["num_acc"], "left", spread_by="id_usager", sample_from=usagers)
+    judged = join(left_out, marked, ["num_acc"], "left", spread_by="id_usager", sample_from=usagers, by_hash=True)
     return judged.withColumn("reason", reason).drop("has_accident", "is_linked")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadtoll.functions.dates import date_key
 from roadtoll.operators.curves import SIDE, hilbert_index
 from roadtoll.operators.joins import join_to_parents
+from roadtoll.operators.ranges import deal_into_ranges
 from roadtoll.schemas import DIM_GEOGRAPHIE, FAIT_ACCIDENTS, FAIT_USAGERS, FAIT_VEHICULES, Table
 from roadtoll.sources.layer import Snapshot
 from roadtoll.tables.facts import accidents_between
@@ -30,16 +31,27 @@ CLUSTERED = {
 FACTS_AGREE = "facts_agree"
 # Months count as 31 days, which keeps days in order without a calendar.
 _DAYS = 12 * 31
+# The rows of one day and commune can be shared among this many tasks.
+_LOTS = 256
 
 
-def clustered(fact: Table, rows: DataFrame, last_geo_id: int) -> DataFrame:
-    """A fact's rows in stretches of the curve. The key breaks ties, so that even one accident can span tasks."""
+def clustered(fact: Table, rows: DataFrame, last_geo_id: int, places: DataFrame | None = None) -> DataFrame:
+    """A fact's rows in stretches of the curve. The key breaks ties, so that even one accident can span tasks.
+
+    Args:
+        places: the rows' `date_id` and `geo_id` from a table that is cheaper to read. `rows` is then computed once.
+    """
     day = F.expr(f"(pmod(date_id DIV 100, 100) * 31 + pmod(date_id, 100) - 32) * {SIDE} DIV {_DAYS}")
     commune = F.expr(f"bigint(geo_id) * {SIDE} DIV {last_geo_id + 1}")
     cell = (F.pmod(F.zeroifnull(axis), F.lit(SIDE)) for axis in (day, commune))
-    placed = rows.withColumn("_place", F.expr("date_id DIV 10000") * SIDE**2 + hilbert_index(*cell))
-    order = ["_place", *fact.key]
-    return placed.repartitionByRange(*order).sortWithinPartitions(*filter(None, [fact.partition_by]), *order)
+    place = F.expr("date_id DIV 10000") * SIDE**2 + hilbert_index(*cell)
+    placed, order = rows.withColumn("_place", place), ["_place", *fact.key]
+    if places is None:
+        dealt = placed.repartitionByRange(*order)
+    else:
+        like = places.select(place.alias("_place"), *(F.monotonically_increasing_id().alias(key) for key in fact.key))
+        dealt = deal_into_ranges(placed, F.zeroifnull("_place") * _LOTS + F.pmod(F.hash(*fact.key), F.lit(_LOTS)), like)
+    return dealt.sortWithinPartitions(*filter(None, [fact.partition_by]), *order)
 
 
 def n_left_alone(sizes: Sequence[int]) -> int:

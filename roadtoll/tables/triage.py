@@ -82,7 +82,7 @@ def _with_verdicts(rows: DataFrame, delivered_before: DataFrame | None) -> DataF
         numbers = numbers.union(delivered_before.select("num_acc", F.lit(BEFORE_ALL_ROWS)))
     repeated = repeated_accidents(numbers).withColumnRenamed("clean_num_acc", "num_acc")
     return (
-        join_to_parents(rows, repeated, ["num_acc"], "left", spread_by="row_id")
+        join_to_parents(rows, repeated, ["num_acc"], "left", spread_by="row_id", by_hash=True)
         .withColumn("first_row_id", F.when(F.isnotnull("num_acc"), F.coalesce("first_row_id", "row_id")))
         .withColumn("status", _status(F.col("num_acc"), F.expr("row_id != first_row_id")))
     )
