@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtoll import schemas
-from roadtoll.operators.joins import join_to_parents
+from roadtoll.operators.joins import join_by_hash, join_to_parents
 from roadtoll.plans import colocation, marts, upkeep
 from roadtoll.plans.corrections import amend_again, amend_silver, changes_since
 from roadtoll.plans.gold import build_gold, extend_gold
@@ -225,8 +225,7 @@ def accident_lineage(warehouse: Warehouse) -> DataFrame:
     persons = gold.read(schemas.FAIT_USAGERS).groupBy(F.col("accident_fk").alias("accident_id")).count()
     weeks = warehouse.marts.read(WEEKLY_MART).selectExpr(*WEEKLY_MART.key, "nb_accidents AS nb_accidents_semaine")
     return (
-        gold.read(FAIT_ACCIDENTS)
-        .join(sources, "num_acc")
+        join_by_hash(gold.read(FAIT_ACCIDENTS), sources, ["num_acc"])
         .join(persons, "accident_id", "left")
         .join(weeks, list(WEEKLY_MART.key), "left")
         .select(

@@ -19,6 +19,7 @@ PAGE_SCHEMA = "records array<string>, _corrupt_record string"
 RECORD_SCHEMA = f"""
     recordid string, fields struct<{EXPORT.ddl}>, record_timestamp string, geometry string, _corrupt_record string"""
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
+_MALFORMED_RECORD = "malformed_record"
 
 # With a marker for null that no line can hold, only an unquoted empty field is null, and a quoted one stays empty.
 _CSV_OPTIONS = {"sep": CSV_SEPARATOR, "escape": '"', "nullValue": "\n\0"}
@@ -122,15 +123,18 @@ def api_pages(pages: DataFrame) -> Delivery:
     Paging over a changing dataset repeats records, so each `recordid` is kept from its first page only.
     Failed requests and bodies that were cut off are set aside, to be fetched again. So is a record that is no
     object or whose fields are none, without harm to its page. An unreadable coordinate is null.
+
+    The pages are parsed right away, once, into a working copy from which records and rejects are both read.
     """
     judged = judged_pages(pages).withColumn("source_file", F.concat(F.lit("page "), "page_id"))
-    listed = judged.selectExpr(
-        "source_file", "page_id", "posexplode(IF(reason IS NULL, page.records, NULL)) AS (position, content)"
-    )
-    # Through a generator, so that the filters below don't make Spark parse each record again.
-    listed = listed.select("*", F.inline(F.array(F.from_json("content", RECORD_SCHEMA, _JSON_OPTIONS))))
-    is_readable = F.isnotnull("fields") & F.isnull("_corrupt_record")
-    records = listed.where(is_readable).selectExpr(
+    contents = "posexplode(IF(reason IS NULL, page.records, array(body))) AS (position, content)"
+    listed = judged.selectExpr("source_file", "page_id", "reason", contents)
+    # Through a generator, so that Spark doesn't parse each record again for every use of it.
+    record = F.from_json(F.when(F.isnull("reason"), F.col("content")), RECORD_SCHEMA, _JSON_OPTIONS)
+    is_readable = "fields IS NOT NULL AND _corrupt_record IS NULL"
+    parsed = listed.select("*", F.inline_outer(F.array(record))).selectExpr(
+        f"IF({is_readable}, NULL, coalesce(reason, '{_MALFORMED_RECORD}')) AS reason",
+        f"IF({is_readable}, NULL, content) AS content",
         "source_file",
         "page_id",
         "position",
@@ -139,10 +143,11 @@ def api_pages(pages: DataFrame) -> Delivery:
         "try_cast(get_json_object(geometry, '$.coordinates[1]') AS double) AS geometry_latitude",
         "try_cast(get_json_object(geometry, '$.coordinates[0]') AS double) AS geometry_longitude",
         "fields.*",
-        "IF(recordid IS NULL, struct(page_id, position), NULL) AS _if_unidentified",
     )
-    order = ("page_id", "position")
+    entries, order = materialize(parsed), ("page_id", "position")
+    records = entries.where("reason IS NULL").drop("reason", "content")
+    records = records.withColumn("_if_unidentified", F.when(F.isnull("recordid"), F.struct(*order)))
     once = first_per_key(records, ["recordid", "_if_unidentified"], order).drop("_if_unidentified")
-    failed = judged.where("reason IS NOT NULL").withColumnsRenamed({"page_id": "position", "body": "content"})
-    odd = listed.where(~is_readable).withColumn("reason", F.lit("malformed_record"))
-    return Delivery(once, order, F.shiftright("page_id", 10), UNREADABLE.conform(failed).union(UNREADABLE.conform(odd)))
+    position = F.expr(f"IF(reason = '{_MALFORMED_RECORD}', position, page_id)")
+    unreadable = entries.where("reason IS NOT NULL").withColumn("position", position)
+    return Delivery(once, order, F.shiftright("page_id", 10), UNREADABLE.conform(unreadable))
